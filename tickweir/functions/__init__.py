@@ -16,9 +16,14 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def unpack(struct: Column) -> Column:
-    """Select the fields of a costly struct as columns, evaluating it once per row.
+def once(value: Column) -> Column:
+    """A costly column that is evaluated once per row, whatever is done with it afterwards.
 
     Spark copies a projected expression into every later filter on it, but never a generator's input.
     """
+    return F.explode(F.array(value))
+
+
+def unpack(struct: Column) -> Column:
+    """Like ``once``, selecting the fields of a struct as columns."""
     return F.inline(F.array(struct))

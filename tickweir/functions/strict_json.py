@@ -6,7 +6,7 @@ Left alone, ``from_json`` takes single quotes and bare NaN, and ignores text aft
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickweir.functions import column, let
+from tickweir.functions import column
 
 _OPTIONS = {
     "mode": "PERMISSIVE",
@@ -14,6 +14,7 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flaw",
 }
+_WHITE_SPACE = " \t\r\n"
 
 
 def parse_members(text: Column | str, members: str) -> Column:
@@ -21,20 +22,23 @@ def parse_members(text: Column | str, members: str) -> Column:
     return F.from_json(text, f"{members}, flaw STRING", _OPTIONS)
 
 
-def parse_object(text: Column | str, members: str) -> Column:
-    """Decode members of an object; null unless the text is exactly one object and they have these types.
+def parse_document(text: Column | str, members: str) -> Column:
+    """Decode members of text that should be exactly one object; ``is_sound`` says whether it was.
 
-    The text is parsed inside an envelope that ends with its checksum. Anything after the object
-    either keeps the parser from reaching the checksum or shows as a second item.
+    A last member, holding the text's length, is slipped in before the final brace. The parser reaches
+    it only if that brace closes the object that the text began with.
     """
-    checksum = F.hash(text)
-    envelope = F.concat(F.lit('{"items":['), column(text), F.lit('],"sum":'), checksum.cast("string"), F.lit("}"))
+    text = column(text)
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
+    unclosed = F.when(trimmed.endswith("}"), F.substring(trimmed.cast("binary"), F.lit(1), F.octet_length(trimmed) - 1))
+    separator = F.when(text.contains('"'), ",").otherwise("")
+    seal = F.concat(separator, F.lit('"sealed_at":'), F.octet_length(text).cast("string"), F.lit("}"))
+    return parse_members(F.concat(unclosed.cast("string"), seal), f"{members}, sealed_at INT")
 
-    def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        return F.when(parsed["flaw"].isNull() & (parsed["sum"] == checksum) & (F.size(items) == 1), items[0])
 
-    return let(parse_members(envelope, f"items ARRAY<STRUCT<{members}>>, sum INT"), only_item)
+def is_sound(document: Column, text: Column | str) -> Column:
+    """Whether the text of ``parse_document`` was one object with members of the given types. Never null."""
+    return document["flaw"].isNull() & (document["sealed_at"] == F.octet_length(text)).eqNullSafe(True)
 
 
 def value_kind(variant: Column | str) -> Column:

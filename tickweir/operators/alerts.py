@@ -7,7 +7,7 @@ These summaries are chained per symbol, and each slice is then replayed from its
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,23 +32,24 @@ def price_moves(ticks: DataFrame, anchors: DataFrame | None = None, threshold: f
     usable = priced(ticks).selectExpr(
         "symbol", "unix_micros(received_at) AS received_us", "unix_micros(trade_ts) AS traded_us", "price"
     )
-    sliced = Slices(usable, ["symbol"], _ARRIVAL_ORDER).assign(usable.distinct())
+    slices = Slices(usable, ["symbol"], _ARRIVAL_ORDER)
+    sliced = slices.assign(slices.combine(usable))
     piece = ["symbol", SLICE]
 
-    summaries = sliced.groupBy(*piece).applyInPandas(
+    summaries = sliced.groupBy(*piece).applyInArrow(
         lambda rows: _summarize(rows, threshold),
-        f"symbol STRING, {SLICE} INT, openings ARRAY<DOUBLE>, endings ARRAY<DOUBLE>, moves ARRAY<BIGINT>",
+        f"symbol STRING, {SLICE} BIGINT, openings ARRAY<DOUBLE>, endings ARRAY<DOUBLE>, moves ARRAY<BIGINT>",
     )
     if anchors is not None:
         as_first_slice = f"-1 AS {SLICE}", "array(price) AS openings", "array(price) AS endings"
         summaries = summaries.union(anchors.selectExpr("symbol", *as_first_slice, "array(alert_no + 1) AS moves"))
-    entries = summaries.groupBy("symbol").applyInPandas(
-        lambda rows: _chain(rows, threshold), f"symbol STRING, {SLICE} INT, anchor DOUBLE, moves_before BIGINT"
+    entries = summaries.groupBy("symbol").applyInArrow(
+        lambda rows: _chain(rows, threshold), f"symbol STRING, {SLICE} BIGINT, anchor DOUBLE, moves_before BIGINT"
     )
     moves = (
-        sliced.join(entries, piece)
+        sliced.join(entries.withColumn(SLICE, F.col(SLICE).cast("int")), piece)
         .groupBy(*piece)
-        .applyInPandas(lambda rows: _replay(rows, threshold), MOVES.replace("TIMESTAMP", "BIGINT"))
+        .applyInArrow(lambda rows: _replay(rows, threshold), MOVES.replace("TIMESTAMP", "BIGINT"))
     )
     return moves.withColumn("received_at", F.timestamp_micros("received_at"))
 
@@ -82,9 +83,13 @@ class _Path:
         return self.next_move((next_block + int(later.argmax())) * _BLOCK, anchor) if later.any() else None
 
 
-def _summarize(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def _as_arrived(rows: pa.Table) -> pa.Table:
+    return rows.select(_ARRIVAL_ORDER).combine_chunks().sort_by([(name, "ascending") for name in _ARRIVAL_ORDER])
+
+
+def _summarize(rows: pa.Table, threshold: float) -> pa.Table:
     """For each price that could be a slice's first move, its last move and the number of moves."""
-    prices = rows.sort_values(_ARRIVAL_ORDER)["price"].to_numpy()
+    prices = _as_arrived(rows)["price"].to_numpy()
     path = _Path(prices, threshold)
     low, high = np.minimum.accumulate(prices)[:-1], np.maximum.accumulate(prices)[:-1]
     # Once prices span over two thresholds, one of them has replaced any anchor. The rest is slack.
@@ -101,32 +106,36 @@ def _summarize(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
         outcomes.update((step, (ending, moves + count)) for count, step in enumerate(reversed(trail), 1))
 
     endings, moves = zip(*(outcomes[index] for index in openings))
-    return rows[["symbol", SLICE]].head(1).assign(openings=[prices[openings]], endings=[endings], moves=[moves])
+    piece = rows.select(["symbol", SLICE])[:1].to_pydict()
+    return pa.table({**piece, "openings": [prices[openings]], "endings": [endings], "moves": [moves]})
 
 
-def _chain(summaries: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def _chain(summaries: pa.Table, threshold: float) -> pa.Table:
     """The anchor and the count of moves with which each slice that has a move is entered."""
     entries, anchor, moves = [], np.nan, 0
-    for summary in summaries.sort_values(SLICE).itertuples(index=False):
-        opened = _moved(summary.openings, anchor, threshold)
+    for summary in summaries.sort_by(SLICE).to_struct_array():
+        opened = _moved(summary["openings"].values.to_numpy(), anchor, threshold)
         if opened.any():
-            entries.append((summary.symbol, getattr(summary, SLICE), anchor, moves))
-            anchor = summary.endings[opened.argmax()]
-            moves += summary.moves[opened.argmax()]
-    return pd.DataFrame(entries, columns=["symbol", SLICE, "anchor", "moves_before"])
+            entries.append({"symbol": summary["symbol"], SLICE: summary[SLICE], "anchor": anchor, "moves_before": moves})
+            anchor = summary["endings"][opened.argmax()].as_py()
+            moves += summary["moves"][opened.argmax()].as_py()
+    return pa.Table.from_pylist(entries)
 
 
-def _replay(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def _replay(rows: pa.Table, threshold: float) -> pa.Table:
     """The moves of one slice, given the anchor it is entered with."""
-    rows = rows.sort_values(_ARRIVAL_ORDER)
-    path = _Path(rows["price"].to_numpy(), threshold)
-    found, anchors, index = [], [rows["anchor"].iloc[0]], -1
+    (entry,), ticks = rows[:1].to_pylist(), _as_arrived(rows)
+    path = _Path(ticks["price"].to_numpy(), threshold)
+    found, anchors, index = [], [entry["anchor"]], -1
     while (index := path.next_move(index + 1, anchors[-1])) is not None:
         found.append(index)
         anchors.append(path.prices[index])
-    moves = rows.iloc[found]
-    return moves[["symbol", "price"]].assign(
-        alert_no=moves["moves_before"] + np.arange(len(found)),
-        received_at=moves["received_us"],
-        anchor_price=anchors[:-1],
+    return pa.table(
+        {
+            "symbol": pa.repeat(entry["symbol"], len(found)),
+            "alert_no": entry["moves_before"] + np.arange(len(found)),
+            "received_at": ticks["received_us"].take(found),
+            "price": anchors[1:],
+            "anchor_price": pa.array(np.array(anchors[:-1]), from_pandas=True),
+        }
     )

@@ -67,20 +67,16 @@ def time_bars(ticks: DataFrame, widths: Sequence[timedelta] = BAR_WIDTHS) -> Dat
 def volume_bars(ticks: DataFrame, bars: int = 50) -> DataFrame:
     """Cut each symbol's day into ``bars`` of about equal volume, never splitting a tick.
 
-    A tick's bar follows from the exact volume traded before it. Equal ticks travel as one row with
-    a count, which is divided arithmetically where it crosses into the next bars.
+    A tick's bar follows from the exact volume traded before it. Equal ticks may travel as one row
+    with a count, which is divided arithmetically where it crosses into the next bars.
     """
     day, order = ("symbol", "trade_date"), (*TRADE_ORDER, "volume")
     usable = traded(ticks).withColumn("trade_date", utc_date("trade_ts"))
     units = F.greatest(nearest_whole(F.least(F.col("volume") * _UNITS_PER_VOLUME, F.lit(_MAX_UNITS))), F.lit(1))
-    runs = (
-        usable.groupBy(*day, *order)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("units", units.cast("decimal(27, 0)"))
-    )
+    slices = Slices(usable, day, order)
+    runs = slices.combine(usable, copies=F.lit(1)).withColumn("units", units.cast("decimal(27, 0)"))
     placed = (
-        Slices(usable, day, order)
-        .running_sum(runs, traded=F.expr("units * copies"))
+        slices.running_sum(runs, traded=F.expr("units * copies"))
         .withColumn("before", F.expr("traded - units * copies"))
         .withColumn("first_bar", F.expr(f"{bars} * before DIV traded_total"))
         .withColumn("last_bar", F.expr(f"if(copies = 1, first_bar, {bars} * (traded - units) DIV traded_total)"))

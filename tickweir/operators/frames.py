@@ -9,13 +9,14 @@ Apart from ``schema_drift`` nothing here keeps state, so it serves batches and s
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.functions import let, unpack
 from tickweir.functions.instants import MAX_MILLIS, MIN_MILLIS
-from tickweir.functions.strict_json import parse_members, parse_object, value_kind
+from tickweir.functions.strict_json import is_sound, parse_document, parse_members, value_kind
 from tickweir.operators.wire import with_event_time
 from tickweir.schemas import TICK_COLUMNS
 
@@ -40,22 +41,8 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     Nearly all frames are plain and are parsed once. Only the others are taken apart element by
     element, because one typed parse cannot tell a missing key from a null.
     """
-
-    def decode(frame: Column) -> Column:
-        data = frame["data"]
-        plain = data.isNull() | F.forall(data, lambda element: _is_plain(element, "fault"))
-        return F.when(frame.isNotNull() & plain, frame).otherwise(_examine_frame(F.col("raw")))
-
-    def describe(frame: Column) -> Column:
-        return F.struct(
-            frame.isNull().alias("corrupt"),
-            frame["type"].alias("frame_type"),
-            frame["type"].eqNullSafe("trade").alias("is_trade"),
-            frame["data"].alias("data"),
-        )
-
-    typed = parse_object("raw", f"type STRING, data ARRAY<STRUCT<{_TRADE}, fault STRING, raw STRING>>")
-    return frames.select("*", unpack(let(let(typed, decode), describe)))
+    typed = parse_document("raw", f"type STRING, data ARRAY<STRUCT<{_TRADE}, fault STRING, raw STRING>>")
+    return frames.withColumn("typed", typed).select(*frames.columns, unpack(_judged_frame()))
 
 
 def keep_trades(parsed: DataFrame) -> DataFrame:
@@ -125,8 +112,10 @@ def mark_beats(frames: DataFrame) -> DataFrame:
 
 def schema_drift(frames: DataFrame) -> DataFrame:
     """Which keys and kinds of value the trade elements carry: how often, on how many feeds, and when."""
-    typed = frames.where(parse_object("raw", "type STRING")["type"].eqNullSafe("trade"))
-    objects = typed.select("feed_id", "received_at", F.explode(_element_texts(F.col("raw"))).alias("text"))
+    outline = F.col("outline")
+    texts = F.when(is_sound(outline, "raw") & (outline["type"] == "trade"), _element_texts(F.col("raw")))
+    outlined = frames.withColumn("outline", parse_document("raw", "type STRING"))
+    objects = outlined.select("feed_id", "received_at", F.explode(texts).alias("text"))
 
     def last_of_each_key(members: Column) -> Column:
         names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
@@ -192,19 +181,38 @@ def _examine_element(text: Column) -> Column:
     return let(parse_members(text, _TRADE), judge)
 
 
-def _examine_frame(raw: Column) -> Column:
-    """Any frame as ``(type, data)`` with a verdict on each element, or null if it is corrupt."""
+def _spoil_the_rest(elements: Column) -> Column:
+    """Mark all that follows the first element with a fatal fault."""
+
+    def after(last_read: Column) -> Column:
+        def spoil(element: Column, pos: Column) -> Column:
+            lost = element.withField("fault", F.lit("after_bad_element"))
+            return F.when(last_read.between(1, pos), lost).otherwise(element)
 
-    def spoil_the_rest(elements: Column) -> Column:
-        def after(last_read: Column) -> Column:
-            def spoil(element: Column, pos: Column) -> Column:
-                lost = element.withField("fault", F.lit("after_bad_element"))
-                return F.when(last_read.between(1, pos), lost).otherwise(element)
+        return F.transform(elements, spoil)
 
-            return F.transform(elements, spoil)
+    fatal = F.transform(elements["fault"], lambda fault: fault.isin(*_FATAL_FAULTS))
+    return let(F.array_position(fatal, True), after)
+
+
+@cache
+def _judged_frame() -> Column:
+    """The columns that ``parse_frames`` adds: from the ``typed`` parse if that is plain, else from ``raw``."""
+    raw, typed = F.col("raw"), F.col("typed")
+
+    def describe(sound: Column, frame_type: Column, data: Column) -> Column:
+        return F.struct(
+            (~sound).alias("corrupt"),
+            F.when(sound, frame_type).alias("frame_type"),
+            (sound & frame_type.eqNullSafe("trade")).alias("is_trade"),
+            F.when(sound, data).alias("data"),
+        )
 
-        fatal = F.transform(elements["fault"], lambda fault: fault.isin(*_FATAL_FAULTS))
-        return let(F.array_position(fatal, True), after)
+    def examine(outline: Column) -> Column:
+        elements = let(F.transform(_element_texts(raw), _examine_element), _spoil_the_rest)
+        return describe(is_sound(outline, raw), outline["type"], elements)
 
-    data = let(F.transform(_element_texts(raw), _examine_element), spoil_the_rest)
-    return let(parse_object(raw, "type STRING"), lambda frame: frame.withField("data", data))
+    all_plain = F.coalesce(F.forall(typed["data"], lambda trade: _is_plain(trade, "fault")), F.lit(True))
+    as_parsed = describe(F.lit(True), typed["type"], typed["data"])
+    examined = let(parse_document(raw, "type STRING"), examine)
+    return F.when(is_sound(typed, raw) & all_plain, as_parsed).otherwise(examined)

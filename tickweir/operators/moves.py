@@ -22,8 +22,8 @@ def price_spikes(ticks: DataFrame, reach: int = 10, threshold: float = 0.05) ->
     usable = priced(ticks)
     slices = Slices(usable, ["symbol"], TRADE_ORDER)
     copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(reach + 1))))
-    rows = slices.assign(usable.groupBy("symbol", *TRADE_ORDER).count()).withColumn("copy", copies)
-    in_slice = slices.window.orderBy(*TRADE_ORDER, "copy")
+    rows = slices.assign(slices.combine(usable, count=F.lit(1))).withColumn("count", copies).drop("count")
+    in_slice = slices.window
 
     def near_an_end(distance: int) -> Column:
         return (F.lag("price", distance).over(in_slice) + F.lead("price", distance).over(in_slice)).isNull()
@@ -37,8 +37,10 @@ def price_spikes(ticks: DataFrame, reach: int = 10, threshold: float = 0.05) ->
             .where(F.expr("abs(ln(price / local_median))") > threshold)
         )
 
-    marked = rows.withColumns({"at_end": near_an_end(reach), "seen_from_end": near_an_end(2 * reach)})
-    across_slices = Window.partitionBy("symbol").orderBy(*TRADE_ORDER, "copy")
+    marked = rows.withColumns(
+        {"place": F.row_number().over(in_slice), "at_end": near_an_end(reach), "seen_from_end": near_an_end(2 * reach)}
+    )
+    across_slices = Window.partitionBy("symbol").orderBy(SLICE, "place")
     return spikes(marked, in_slice, "NOT at_end").union(spikes(marked.where("seen_from_end"), across_slices, "at_end"))
 
 
@@ -49,11 +51,11 @@ def order_flow(ticks: DataFrame) -> DataFrame:
     price change depends on earlier ticks, and that is settled from the pieces' summaries.
     """
     usable = traded(ticks)
-    piece = ("symbol", SLICE, "hour_start")
+    slices = Slices(usable, ["symbol"], TRADE_ORDER)
+    piece = ("hour_start", "symbol", SLICE)
     in_piece = Window.partitionBy(*piece).orderBy(*TRADE_ORDER)
     pieces = (
-        Slices(usable, ["symbol"], TRADE_ORDER)
-        .assign(usable.groupBy("symbol", *TRADE_ORDER).agg(F.sum("volume").alias("volume")))
+        slices.assign(slices.combine(usable, volume="volume"))
         .withColumn("hour_start", floor_to("trade_ts", HOUR))
         .withColumn("change", _direction(F.lag("price").over(in_piece), F.col("price")))
         .withColumn("side", F.last("change", ignorenulls=True).over(in_piece))
@@ -95,11 +97,11 @@ def realized_volatility(ticks: DataFrame, period: timedelta = timedelta(minutes=
 
 def max_drawdown(ticks: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak; the first one if several are as deep."""
-    usable = priced(ticks).select("symbol", *TRADE_ORDER)
+    usable = priced(ticks)
+    slices = Slices(usable, ["symbol"], TRADE_ORDER)
     first_highest = F.expr("struct(price, -unix_micros(trade_ts) AS earliness)")
     return (
-        Slices(usable, ["symbol"], TRADE_ORDER)
-        .running_max(usable.distinct(), "peak", first_highest)
+        slices.running_max(slices.combine(usable), "peak", first_highest)
         .withColumn("change", F.expr("price / peak.price - 1"))
         .groupBy("symbol")
         .agg(F.min(F.struct("change", *TRADE_ORDER, "peak")).alias("trough"))

@@ -1,18 +1,19 @@
 """Running totals and neighbours in key order, for keys too large for one task.
 
 ``Window.partitionBy("symbol")`` sorts all of a symbol's rows in one task, and fixed time buckets
-only help until a burst fills one of them. Here the ordered rows are cut into slices of about equal
-size wherever they happen to be dense. Each slice is windowed by itself, and what it needs from
+only help until a burst fills one of them. Here large keys are cut into slices of about equal size,
+wherever their rows happen to be dense. Each slice is windowed by itself, and what it needs from
 earlier slices comes from a summary with one row per key and slice.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickweir.functions import let
+from tickweir.functions import column, once
 from tickweir.session import shuffle_partitions
 
 SLICE = "slice_no"
@@ -26,32 +27,64 @@ class Slices:
     """A way to cut rows, ordered by ``order`` within ``keys``, into consecutive slices.
 
     The cuts are chosen in one scan of ``rows``. They decide only how evenly the work spreads, never
-    the result, so they also serve any table derived from ``rows`` that has the same columns.
+    the result, so they also serve any table derived from ``rows`` that has the same columns. Their
+    number follows ``spark.sql.shuffle.partitions``.
 
     Keys must not be null, and the order columns must be numbers or timestamps. Rows that are equal
-    in all of them share a slice, so aggregate such copies before calling the methods.
+    in all of them share a slice, so pass them through ``combine`` or an aggregation first. If one
+    column already tells the keys apart, naming it as ``key_id`` spares the scan the others.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None):
-        self.keys = list(keys)
-        self.order = list(order)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], key_id: str | None = None):
+        self.keys, self.order = list(keys), list(order)
         self.window = Window.partitionBy(*keys, SLICE).orderBy(*order)
 
         types = dict(rows.dtypes)
-        parts = [F.xxhash64(*keys)] if keys else []
-        parts += [F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order]
-        parts = [part.alias(f"part_{number}") for number, part in enumerate(parts)]
-        count = count or min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-        self._slice_no = _cuts_passed(F.struct(*parts), _choose_cuts(rows.select(*parts), count), count)
+        parts = [f"xxhash64({key_id or ', '.join(keys) or 0}) AS key_hash"]
+        parts += [f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in order]
+        self._position = F.expr(f"struct({', '.join(parts)})")
+
+        tasks = shuffle_partitions(rows.sparkSession)
+        positions = rows.selectExpr(*parts)
+        probes = _probe(positions, min(_SLICES_PER_TASK * tasks, _MAX_SLICES) * _PROBES_PER_SLICE)
+        probes_of_key = Counter(probe.position.key_hash for probe in probes)
+        cuts = [
+            probe.text
+            for probe in probes[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
+            if probes_of_key[probe.position.key_hash] > _PROBES_PER_SLICE
+        ]
+        self._cut_count = len(cuts)
+        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema)))
+        weights = [probe.weight for probe in probes]
+        self._has_many_copies = max(weights, default=0) > sum(weights) / tasks / 2
+
+    def combine(self, rows: DataFrame, merge: Callable = F.sum, /, **values: Column | str) -> DataFrame:
+        """The keys, the order columns and ``values``, with equal positions merged if one could swamp a task.
+
+        Merging costs a shuffle, so it is skipped when the scan saw no such position. Callers must get
+        the same result either way.
+        """
+        narrow = rows.select(*self.keys, *self.order, *(column(value).alias(name) for name, value in values.items()))
+        if not self._has_many_copies:
+            return narrow
+        merged = [merge(name).alias(name) for name in values]
+        return narrow.groupBy(*self.keys, *self.order).agg(*merged) if merged else narrow.distinct()
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``, which never falls along a key's order."""
-        return rows if SLICE in rows.columns else rows.withColumn(SLICE, self._slice_no)
+        """Add ``SLICE``: how many cuts lie at or before the row, found by binary search."""
+        if SLICE in rows.columns:
+            return rows
+        search = rows.withColumns({"position": self._position, SLICE: F.lit(0)})
+        for power in reversed(range(self._cut_count.bit_length())):
+            further = F.expr(f"{SLICE} + {2**power}")
+            passed = F.try_element_at(self._cuts, further) <= F.col("position")
+            search = search.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+        return search.withColumn(SLICE, once(F.col(SLICE))).drop("position")
 
     def running_sum(self, rows: DataFrame, **amounts: Column | str) -> DataFrame:
         """For each amount add ``NAME``, its sum up to and including the row, and ``NAME_total``, the key's."""
         scanned = self._scan(rows, F.sum, amounts, self._so_far(F.sum))
-        sums = {name: F.col(name) + F.coalesce(f"{name}_earlier", F.lit(0)) for name in amounts}
+        sums = {name: F.expr(f"{name} + coalesce({name}_earlier, 0)") for name in amounts}
         return scanned.withColumns(sums).drop(*(f"{name}_earlier" for name in amounts))
 
     def running_max(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
@@ -76,52 +109,40 @@ class Slices:
     ) -> DataFrame:
         """Window each value within its slice, and attach its aggregate over earlier and over all slices."""
         sliced = self.assign(rows)
-        whole_key = Window.partitionBy(*self.keys).orderBy(SLICE)
+        windowed = {name: in_slice(value) for name, value in values.items()}
+        if not self._cut_count:
+            whole_slice = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            for name, value in values.items():
+                windowed |= {f"{name}_earlier": F.lit(None), f"{name}_total": aggregate(value).over(whole_slice)}
+            return sliced.withColumns(windowed)
+
+        slices_of_key = Window.partitionBy(*self.keys).orderBy(SLICE)
         frames = {
-            "earlier": whole_key.rowsBetween(Window.unboundedPreceding, -1),
-            "total": whole_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+            "earlier": slices_of_key.rowsBetween(Window.unboundedPreceding, -1),
+            "total": slices_of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
         }
         carried = [
-            aggregate(name).over(frame).alias(f"{name}_{reach}")
-            for name in values
-            for reach, frame in frames.items()
+            aggregate(name).over(frame).alias(f"{name}_{reach}") for name in values for reach, frame in frames.items()
         ]
         summary = (
-            sliced.groupBy(*self.keys, SLICE)
+            sliced.groupBy(SLICE, *self.keys)
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
             .select(*self.keys, SLICE, *carried)
         )
-        windowed = sliced.withColumns({name: in_slice(value) for name, value in values.items()})
-        return windowed.join(summary, [*self.keys, SLICE], "left")
+        return sliced.withColumns(windowed).join(summary, [*self.keys, SLICE], "left")
 
 
-def _choose_cuts(positions: DataFrame, count: int) -> Column:
-    """A sorted constant array of at most ``count`` positions, evenly spread over the distinct ones.
+def _probe(positions: DataFrame, cells: int) -> list[Row]:
+    """At most ``cells`` positions in order, drawn evenly from the distinct ones.
 
-    Each of a fixed number of hash cells nominates its position with the least hash. That gives the
-    same weight to a row and to a million copies of it, and bounds what is collected.
+    Each hash cell nominates its position with the least hash, so a million copies of a row draw no
+    more cuts than one. They show instead in the cell's ``weight``, its number of rows.
     """
-    names = positions.columns
-    fingerprint = F.xxhash64(*names)
+    fingerprint = f"xxhash64({', '.join(positions.columns)})"
+    nominee = ", ".join(f"min_by({name}, {fingerprint}) AS {name}" for name in positions.columns)
     probes = (
-        positions.groupBy(F.pmod(fingerprint, count * _PROBES_PER_SLICE))
-        .agg(F.struct(*(F.min_by(name, fingerprint).alias(name) for name in names)).alias("position"))
-        .select("position", F.to_json("position").alias("text"))
-        .collect()
+        positions.groupBy(F.expr(f"pmod({fingerprint}, {cells})"))
+        .agg(F.expr(f"struct({nominee}) AS position"), F.expr("count(*) AS weight"))
+        .selectExpr("position", "to_json(position) AS text", "weight")
     )
-    probes.sort(key=lambda probe: [(part is not None, part) for part in probe.position])
-    cuts = ",".join(probe.text for probe in probes[_PROBES_PER_SLICE::_PROBES_PER_SLICE])
-    return F.sort_array(F.from_json(F.lit(f"[{cuts}]"), ArrayType(positions.schema)))
-
-
-def _cuts_passed(position: Column, cuts: Column, count: int) -> Column:
-    """How many of the sorted cuts lie at or before the position, by binary search."""
-    strides = F.array(*(F.lit(1 << power) for power in reversed(range(max(count - 1, 1).bit_length()))))
-
-    def search(sought: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + stride) <= sought, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    return let(position, search)
+    return sorted(probes.collect(), key=lambda probe: [(part is not None, part) for part in probe.position])

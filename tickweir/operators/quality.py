@@ -89,9 +89,9 @@ def lateness(ticks: DataFrame) -> DataFrame:
     # Ticks that arrive together are taken oldest first, so they never make each other late.
     order = ("received_at", "timestamp_ms")
     named = ticks.where("symbol IS NOT NULL")
+    slices = Slices(named, ["symbol"], order)
     return (
-        Slices(named, ["symbol"], order)
-        .running_max(named.groupBy("symbol", *order).count(), "newest_ms", "timestamp_ms")
+        slices.running_max(slices.combine(named, count=F.lit(1)), "newest_ms", "timestamp_ms")
         .withColumn("behind_ms", F.expr("newest_ms - timestamp_ms"))
         .groupBy("symbol")
         .agg(

@@ -63,7 +63,7 @@ def series_columns(series: DataFrame) -> list[str]:
 def sliced_series(samples: DataFrame, *labels: str) -> tuple[DataFrame, Slices]:
     """``to_series``, and slices for following each series through all of its time."""
     named = name_series(samples)
-    return to_series(samples, *labels), Slices(named, series_columns(named), ["ts"])
+    return to_series(samples, *labels), Slices(named, series_columns(named), ["ts"], key_id="series_id")
 
 
 def range_windows(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_STEP) -> DataFrame:

@@ -17,12 +17,11 @@ def greatest_as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], at
     merged into one ordered scan, so the work is linear however many events precede a probe.
     """
     extras = [name for name in probes.columns if name not in (*keys, at)]
-    events = events.dropna(subset=list(keys)).select(*keys, at, value)
+    events = events.dropna(subset=list(keys)).selectExpr(*keys, at, "bigint(NULL) AS turn", value)
     # Events have no turn and so sort first. Turns let the probes of one instant spread over slices.
     queued = probes.withColumn("turn", F.xxhash64(at, *extras))
     slices = Slices(queued.unionByName(events, allowMissingColumns=True), keys, [at, "turn"])
-    instants = events.groupBy(at, *keys).agg(F.max(value).alias(value))
-    timeline = queued.unionByName(instants, allowMissingColumns=True)
+    timeline = queued.unionByName(slices.combine(events, F.max, **{value: value}), allowMissingColumns=True)
     answered = slices.running_max(timeline, value, value).where(F.col("turn").isNotNull())
     return answered.select(*probes.columns, value)
 

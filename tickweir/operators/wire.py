@@ -1,13 +1,13 @@
 """The topic's wire format: one keyless record per tick, holding a UTF-8 JSON object of six fields."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import TICK_TOPIC
-from tickweir.functions import let, unpack
+from tickweir.functions import once, unpack
 from tickweir.functions.amounts import finite_or_null
 from tickweir.functions.instants import from_iso, from_millis, to_iso
-from tickweir.functions.strict_json import parse_object, value_kind
+from tickweir.functions.strict_json import is_sound, parse_document, value_kind
 from tickweir.schemas import TICK_COLUMNS
 
 # The fields of a published tick, in the order in which they are written.
@@ -56,26 +56,24 @@ def decode_records(records: DataFrame) -> DataFrame:
     A tick needs an integer ``timestamp_ms`` and a zoned ``received_at``. Its symbol must be text and
     its amounts numbers, but these may be null or absent. Other fields are ignored.
     """
-
-    def typed(message: Column) -> Column:
-        tick = F.struct(
-            from_millis(message["timestamp_ms"]).alias("trade_ts"),
-            message["timestamp_ms"].alias("timestamp_ms"),
-            message["symbol"].cast("string").alias("symbol"),
-            message["price"].alias("price"),
-            message["volume"].alias("volume"),
-            from_iso(message["received_at"]).alias("received_at"),
-        )
-        return F.when(F.coalesce(value_kind(message["symbol"]), F.lit("null")).isin("string", "null"), tick)
-
-    def if_timed(tick: Column) -> Column:
-        return F.when(tick["trade_ts"].isNotNull() & tick["received_at"].isNotNull(), tick)
-
-    text = F.try_validate_utf8(F.col("record_value").cast("string"))
+    text = F.col("record_value").cast("string")
     members = "timestamp_ms BIGINT, symbol VARIANT, price DOUBLE, volume DOUBLE, received_at STRING"
-    message = let(text, lambda valid: parse_object(valid, members))
-    decoded = records.select("*", unpack(let(let(message, typed), if_timed)))
-    return decoded.withColumn("is_tick", F.col("timestamp_ms").isNotNull())
+    message = F.col("message")
+    well_typed = (
+        is_sound(message, text)
+        & F.is_valid_utf8(text)
+        & F.coalesce(value_kind("message.symbol"), F.lit("null")).isin("string", "null")
+        & from_millis("message.timestamp_ms").isNotNull()
+    )
+    fields = {name: f"message.{name}" for name in ("timestamp_ms", "price", "volume")}
+    fields["symbol"] = "string(message.symbol)"
+    decoded = (
+        records.withColumn("message", once(parse_document(text, members)))
+        .withColumn("received_at", once(F.when(well_typed, from_iso("message.received_at"))))
+        .withColumn("is_tick", F.isnotnull("received_at"))
+        .withColumns({name: F.expr(f"if(is_tick, {field}, NULL)") for name, field in fields.items()})
+    )
+    return with_event_time(decoded).select(*records.columns, "is_tick", *TICK_COLUMNS)
 
 
 def split_ticks(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -25,7 +25,7 @@ def keep_subscribed(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_history(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Append the ticks to a history table laid out by trade date, and return the table."""
     history = History(spark, f"{home or work_folder(spark, 'history')}/history")
-    history.add(load(spark, data_dir, "tick_history"), rebalance=False)
+    history.add(load(spark, data_dir, "tick_history"))
     return history.read().drop(*_PLACE)
 
 
@@ -47,7 +47,7 @@ def history_backfill_merge(spark: SparkSession, data_dir: str, home: str | None
     home = home or work_folder(spark, "backfill")
     history, quarantine = History(spark, f"{home}/history"), record_quarantine(spark, f"{home}/bad_records")
     if not history.folders():
-        history.add(with_event_time(load(spark, data_dir, "tick_history")), rebalance=False)
+        history.add(with_event_time(load(spark, data_dir, "tick_history")))
     before = set(history.folders())
     backfill(history, quarantine, load_decoded(spark, data_dir))
 

@@ -25,7 +25,7 @@ def ohlcv_bars(spark: SparkSession, data_dir: str, home: str | None = None) -> D
     """Store open, high, low, close and volume bars of one minute, five minutes, one hour and one day."""
     built = bars.time_bars(_ticks(spark, data_dir))
     table = Table(spark, f"{home or work_folder(spark, 'bars')}/bars", built.schema, "width_s")
-    table.commit(table.stage(built, rebalance=False), table.folders())
+    table.replace(built)
     return table.read()
 
 

@@ -16,22 +16,23 @@ from tickweir.sources.table import Batch, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-_PLACED_TICKS = f"partition_id BIGINT, record_offset BIGINT, {schemas.TICKS}"
+_PLACE = "partition_id BIGINT, record_offset BIGINT"
+_PLACED_TICKS = f"{_PLACE}, {schemas.TICKS}"
 
 
 def frame_quarantine(spark: SparkSession, path: str) -> Table:
     """Frames and trade elements that could not be published."""
-    return Table(spark, path, "frame_id BIGINT, pos INT, reason STRING, raw STRING")
+    return Table(spark, path, "frame_id BIGINT, pos INT, reason STRING, raw STRING", sparse=True)
 
 
 def record_quarantine(spark: SparkSession, path: str) -> Table:
     """Records of the tick topic that are no ticks."""
-    return Table(spark, path, "partition_id BIGINT, record_offset BIGINT, sent_at TIMESTAMP, record_value BINARY")
+    return Table(spark, path, f"{_PLACE}, sent_at TIMESTAMP, record_value BINARY", sparse=True)
 
 
 def scrape_quarantine(spark: SparkSession, path: str) -> Table:
     """Lines that are no samples, and scrapes of unknown targets."""
-    return Table(spark, path, "scrape_id BIGINT, line_no INT, reason STRING, raw STRING")
+    return Table(spark, path, "scrape_id BIGINT, line_no INT, reason STRING, raw STRING", sparse=True)
 
 
 class History(Table):
@@ -44,9 +45,9 @@ class History(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{_PLACED_TICKS}, trade_date DATE", "trade_date")
 
-    def add(self, ticks: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
+    def add(self, ticks: DataFrame, batch: Batch | None = None) -> None:
         """Append ticks, with or without their places in the log."""
-        self.append(_placed(ticks).withColumn("trade_date", utc_date("trade_ts")), batch, rebalance)
+        self.append(_placed(ticks).withColumn("trade_date", utc_date("trade_ts")), batch)
 
     def load_in_parts(self, ticks: DataFrame, parts: int, name: str = "initial-load") -> None:
         """Append a large set of ticks as several spans of arrival time. A rerun skips the finished ones."""
@@ -56,7 +57,7 @@ class History(Table):
             length = (last - first) // parts + 1
             for number, start in enumerate(range(first, last + 1, length)):
                 span = (F.timestamp_micros(F.lit(edge)) for edge in (start, start + length - 1))
-                self.add(ticks.where(F.col("received_at").between(*span)), Batch(name, number), rebalance=False)
+                self.add(ticks.where(F.col("received_at").between(*span)), Batch(name, number))
 
     def backfill(self, ticks: DataFrame) -> None:
         """Add as many copies of each tick as the table lacks. Only the ticks' own dates are read."""
@@ -97,7 +98,7 @@ class History(Table):
         stretch = F.expr("xxhash64(_metadata.file_path, _metadata.row_index DIV 1024)")
         dealt = self.read_folders(outdated).withColumn("file_no", (run[0] + F.pmod(stretch, run[1])).cast("int"))
         ordered = dealt.repartitionById(total, "file_no").sortWithinPartitions("trade_date", "symbol", "trade_ts")
-        staged = self.stage(ordered, rebalance=False)
+        staged = self.stage(ordered)
 
         written = self.read_folders(staged).groupBy(F.col("trade_date").cast("string")).count().collect()
         if dict(written) != {name: day.ticks for name, day in crowded.items()}:

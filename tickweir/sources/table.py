@@ -26,10 +26,20 @@ class Batch(NamedTuple):
 
 
 class Table:
-    """A table at ``path``, optionally laid out by one column. It expects one commit at a time."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None):
-        self.spark = spark
+    """A table at ``path``, optionally laid out by one column. It expects one commit at a time.
+
+    A ``sparse`` table gets few rows from many tasks, so they are gathered into few files first.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: str | None = None,
+        sparse: bool = False,
+    ):
+        self.spark, self._sparse = spark, sparse
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._layout = [partition_by] if partition_by else []
         self._root = Folder(spark, path)
@@ -65,10 +75,10 @@ class Table:
             reader = reader.option("basePath", self._root / "data")
         return reader.parquet(*(self._root / folder for folder in folders)).select(*self.schema.names)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless this batch has been applied before."""
         if not self.has_applied(batch):
-            self.commit(self.stage(rows, rebalance), batch=batch)
+            self.commit(self.stage(rows), batch=batch)
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None, batch: Batch | None = None) -> None:
         """Swap the table, or the given partitions, for ``rows``, which may be computed from the table."""
@@ -79,11 +89,11 @@ class Table:
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and _last_commit(self._root)["batches"].get(batch.query_id, -1) >= batch.number
 
-    def stage(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        """Write rows where readers do not see them yet. Rebalancing evens out the file sizes."""
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write rows where readers do not see them yet."""
         write = f"data/write_id={uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names).to(self.schema)
-        if rebalance:
+        if self._sparse:
             rows = rows.hint("rebalance", *self._layout)
         rows.write.partitionBy(*self._layout).parquet(self._root / write)
         return [f"{write}/{name}" for name in self._root.subfolders(write)] if self._layout else [write]

@@ -17,7 +17,7 @@ class MoveAlerts:
 
     def __init__(self, spark: SparkSession, home: str, threshold: float = MOVE_THRESHOLD):
         self.home, self.threshold = home, threshold
-        self.alerts = Table(spark, f"{home}/alerts", MOVES)
+        self.alerts = Table(spark, f"{home}/alerts", MOVES, sparse=True)
         self.anchors = Table(spark, f"{home}/anchors", MOVES)
 
     def start(self, ticks: DataFrame) -> Service:

@@ -52,7 +52,7 @@ class ClosedBars:
     def __init__(self, spark: SparkSession, home: str, patience: timedelta = MINUTE):
         self.home, self.patience = home, patience
         self.bars = Table(spark, f"{home}/bars", _BAR.format("open_price DOUBLE", "close_price DOUBLE"))
-        self.late_ticks = Table(spark, f"{home}/late_ticks", schemas.TICKS)
+        self.late_ticks = Table(spark, f"{home}/late_ticks", schemas.TICKS, sparse=True)
         self.clock = Clock(spark, f"{home}/clock")
 
     def start(self, ticks: DataFrame, disorder: timedelta = timedelta()) -> Service:

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickweir.operators.wire import decode_records, split_ticks
 from tickweir.session import cached
-from tickweir.sources.captures import spread
 from tickweir.sources.stores import History, LatestPrices, frame_quarantine, record_quarantine
 from tickweir.sources.table import Batch, Table
 from tickweir.sources.topic import read_topic
@@ -40,7 +39,7 @@ def start_latest_prices(records: DataFrame, prices: LatestPrices, checkpoint: st
     """Keep each symbol's latest price in a table. A record delivered twice changes nothing."""
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        ticks, _ = split_ticks(decode_records(spread(rows)))
+        ticks, _ = split_ticks(decode_records(rows))
         prices.upsert(ticks, batch)
 
     return Service([each_batch(records, upsert, checkpoint)])

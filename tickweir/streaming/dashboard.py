@@ -19,7 +19,6 @@ from tickweir.operators.throughput import (
     throughput_line,
 )
 from tickweir.session import cached
-from tickweir.sources.captures import spread
 from tickweir.sources.stores import SampleStore, scrape_quarantine
 from tickweir.sources.table import Batch
 from tickweir.streaming.revisions import PeriodTable, reach_of
@@ -65,7 +64,7 @@ class Dashboard:
 
         def take(rows: DataFrame, batch: Batch) -> None:
             now = clock()
-            with cached(parse_scrapes(spread(rows), targets)) as parsed:
+            with cached(parse_scrapes(rows, targets)) as parsed:
                 samples, rejects = split_samples(parsed)
                 samples = retain_by_age(samples, now, max_age, "ts")
                 self.samples.add(samples, batch)

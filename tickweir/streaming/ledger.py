@@ -16,7 +16,6 @@ from tickweir.defaults import HOUR
 from tickweir.functions.instants import period_number
 from tickweir.operators.wire import decode_capture
 from tickweir.session import cached
-from tickweir.sources.captures import spread
 from tickweir.sources.table import Batch
 from tickweir.streaming.revisions import PeriodTable, Reach, reach_of
 from tickweir.streaming.service import each_batch
@@ -45,7 +44,7 @@ def each_record_once(
         if ledger.has_applied(batch):
             return
         reach = reach_of(rows.where("record_offset IS NOT NULL"), "sent_at", period)
-        decoded = decode_capture(spread(rows))
+        decoded = decode_capture(rows)
         with cached(unseen(decoded, reach) if reach else decoded) as fresh:
             handle(fresh, batch)
             if reach:

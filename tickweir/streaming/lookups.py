@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickweir.defaults import HOUR
 from tickweir.operators.prices import MAX_WAIT, next_price
-from tickweir.operators.ticks import TRADE_ORDER, first_tick, priced
+from tickweir.operators.ticks import TRADE_ORDER, priced
 from tickweir.sources.table import Batch
 from tickweir.streaming.revisions import PeriodTable, reach_of
 from tickweir.streaming.service import Service, each_batch
@@ -42,8 +42,7 @@ class NextPrices:
         reach = reach_of(times, "at", self.answers.width, back=self.max_wait)
         if not reach:
             return
-        firsts = rows.where("asked_at IS NULL").groupBy("received_at", "symbol").agg(first_tick().alias("tick"))
-        self.arrivals.revise(firsts.select("symbol", "tick.*"), (), batch)
+        self.arrivals.revise(rows.where("asked_at IS NULL"), (), batch)
 
         stored, affected = self.answers.rows(reach.periods), F.col("asked_at") >= reach.earliest
         lookups = stored.where(affected).select(*_LOOKUP).union(rows.where("asked_at IS NOT NULL").select(*_LOOKUP))

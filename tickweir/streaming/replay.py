@@ -13,6 +13,8 @@ from tickweir.streaming.service import Service
 
 ROWS_PER_CORE = 10_000_000
 
+_ROWS_WORTH_A_TASK = 5_000
+
 
 class Replay:
     """Tables, each given with its time column, cut at the same instants into deliveries of files.
@@ -28,11 +30,14 @@ class Replay:
         self._folder = Folder(self._spark, path)
 
         size, first, last = times.selectExpr("count(*)", "coalesce(min(at), 0)", "coalesce(max(at), 0)").first()
-        self.deliveries = max(math.ceil(size / ROWS_PER_CORE / self._spark.sparkContext.defaultParallelism), 2)
+        cores = self._spark.sparkContext.defaultParallelism
+        self.deliveries = max(math.ceil(size / ROWS_PER_CORE / cores), 2)
         length = (last - first) // self.deliveries + 1
         for name, (rows, at) in tables.items():
-            delivery = F.expr(f"coalesce((unix_micros({at}) - {first}) DIV {length}, 0)")
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._folder / f"waiting/{name}")
+            if rows.rdd.getNumPartitions() < cores * self.deliveries:
+                rows = rows.repartition(min(cores, size // _ROWS_WORTH_A_TASK + 1))
+            dated = rows.selectExpr("*", f"coalesce((unix_micros({at}) - {first}) DIV {length}, 0) AS delivery")
+            dated.write.partitionBy("delivery").parquet(self._folder / f"waiting/{name}")
 
     def inbox(self, name: str) -> str:
         """The folder in which a table's files arrive."""

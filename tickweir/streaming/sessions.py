@@ -8,7 +8,6 @@ from tickweir.defaults import DAY, STALL_GAP
 from tickweir.operators.frames import mark_beats
 from tickweir.operators.liveness import beat_spans, merge_sessions
 from tickweir.session import cached
-from tickweir.sources.captures import spread
 from tickweir.sources.table import Batch
 from tickweir.streaming.revisions import PeriodTable, reach_of
 from tickweir.streaming.service import Service, each_batch
@@ -28,7 +27,7 @@ def start_sessions(frames: DataFrame, sessions: PeriodTable, checkpoint: str, ga
     """
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        with cached(beat_spans(mark_beats(spread(rows)), gap)) as spans:
+        with cached(beat_spans(mark_beats(rows), gap)) as spans:
             if reach := reach_of(spans, "started_at", sessions.width, back=gap):
                 periods = [period for period in sessions.partitions() if int(period) >= min(reach.periods)]
                 sessions.revise(merge_sessions(sessions.rows(periods).unionByName(spans), gap), periods, batch)

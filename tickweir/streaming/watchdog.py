@@ -26,7 +26,7 @@ _DUE_SCHEMA = ", ".join(f"{name} BIGINT" for name in _DUE)
 
 
 def alert_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, "feed_id BIGINT, last_seen TIMESTAMP, fired_at TIMESTAMP")
+    return Table(spark, path, "feed_id BIGINT, last_seen TIMESTAMP, fired_at TIMESTAMP", sparse=True)
 
 
 def start_watchdog(
