@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results without depending on any time zone."""
 
+import json
 import math
 import os
 from collections.abc import Iterable
@@ -10,6 +11,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tickweir.defaults import TICK_TOPIC
+from tickweir.functions.instants import EPOCH
 from tickweir.plans.catalog import plain_sql
 from tickweir.sources.dataset import TABLES, table_path
 
@@ -21,6 +24,23 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def tick(symbol: str | None, second: float, price: float | None, volume: float | None = 1.0, delay: float = 0) -> tuple:
+    """A tick traded at ``second`` that arrives ``delay`` seconds later."""
+    return at(second), (at(second) - EPOCH) // timedelta(milliseconds=1), symbol, price, volume, at(second + delay)
+
+
+def trade_frame(*elements: object) -> str:
+    return json.dumps({"type": "trade", "data": elements})
+
+
+def record(partition: int, offset: int, value: tuple | bytes | None, second: float = 0, topic: str = TICK_TOPIC) -> tuple:
+    """A record sent at ``second`` that holds a tick, as another producer would encode it, or raw bytes."""
+    if isinstance(value, tuple):
+        names = ("timestamp", "timestamp_ms", "symbol", "price", "volume", "received_at")
+        value = json.dumps(dict(zip(names, value)), default=datetime.isoformat).encode()
+    return topic, partition, offset, None, value, at(second)
+
+
 def data_dir(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 

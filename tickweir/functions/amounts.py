@@ -31,6 +31,6 @@ def finite_or_null(amount: Column | str) -> Column:
 
 
 def nearest_whole(amount: Column) -> Column:
-    """The nearest whole number, halves going up, without the decimal conversion that ``round`` makes."""
+    """The nearest whole number, halves going up, without a slow conversion to decimal."""
     nearest_even = F.rint(amount)
     return nearest_even + F.when(amount - nearest_even == 0.5, 1).otherwise(0)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweir.defaults import MINUTE
+from tickweir.defaults import CURRENT_RANGE, MINUTE
 from tickweir.functions.instants import floor_to
 from tickweir.operators.hosts import cpu_usage, memory_readings
-from tickweir.operators.throughput import throughput_line
+from tickweir.operators.series import instant_rate, sum_by, to_series
+from tickweir.operators.throughput import select_offsets
 from tickweir.session import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -19,10 +20,12 @@ _LEAST_SPREAD = "if(signal = 'throughput', 0.1D, 0.005D)"
 
 def health_signals(samples: DataFrame) -> DataFrame:
     """``(instance, signal, ts, value)`` per minute: messages per second, and shares of processor and memory."""
-    throughput = throughput_line(samples, by="instance").where("instance IS NOT NULL")
+    # The dashboard's rate would ramp up and down at the ends of a series and smear a spike over ten minutes.
+    rates = instant_rate(to_series(select_offsets(samples), "instance"), CURRENT_RANGE)
+    throughput = sum_by(rates, "instance").where("instance IS NOT NULL")
     memory = memory_readings(samples).groupBy("instance", floor_to("ts", MINUTE).alias("ts"))
     return (
-        throughput.selectExpr("instance", "'throughput' AS signal", "ts", "messages_per_second AS value")
+        throughput.selectExpr("instance", "'throughput' AS signal", "ts", "sample_value AS value")
         .union(cpu_usage(samples, MINUTE).selectExpr("instance", "'cpu'", "period_start", "busy_share"))
         .union(memory.agg(F.avg("used_share").alias("value")).selectExpr("instance", "'memory'", "ts", "value"))
     )

@@ -11,7 +11,7 @@ from tickweir.functions.instants import micros, micros_between, period_number, p
 from tickweir.models.linear import exact_least_squares, least_absolute_error, linear_term
 from tickweir.operators.correlation import MIN_HOURS
 from tickweir.operators.hosts import DISK_AVAILABLE
-from tickweir.operators.series import select_series, to_series
+from tickweir.operators.series import SERIES_ID, select_series, to_series, with_names
 from tickweir.operators.ticks import last_tick, priced
 from tickweir.session import materialize
 
@@ -116,10 +116,11 @@ def volatility_forecast(ticks: DataFrame, test_from: datetime, min_hours: int =
 
 def disk_fill_forecast(samples: DataFrame, now: datetime, horizon: timedelta = DAY) -> DataFrame:
     """Each file system's trend in free bytes, its value ``horizon`` from now, and the hours until it is 0."""
-    return (
-        to_series(select_series(samples, DISK_AVAILABLE))
+    disks = select_series(samples, DISK_AVAILABLE)
+    trends = (
+        to_series(disks)
         .withColumn("hours", micros_between(F.lit(now), "ts") / micros(HOUR))
-        .groupBy("series_id", "series")
+        .groupBy(*SERIES_ID)
         .agg(
             F.count("*").alias("samples"),
             F.expr("if(min(sample_value) = max(sample_value), 0, regr_slope(sample_value, hours)) AS bytes_per_hour"),
@@ -129,10 +130,11 @@ def disk_fill_forecast(samples: DataFrame, now: datetime, horizon: timedelta = D
         .where("samples > 1")
         .withColumn("bytes_now", F.expr("mean_bytes - bytes_per_hour * mean_hours"))
         .selectExpr(
-            "series",
+            *SERIES_ID,
             "samples",
             "bytes_per_hour",
             f"bytes_now + bytes_per_hour * {horizon / HOUR}D AS predicted_bytes",
             "if(bytes_per_hour < 0, -bytes_now / bytes_per_hour, NULL) AS hours_left",
         )
     )
+    return with_names(trends, disks).drop("metric")

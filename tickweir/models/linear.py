@@ -15,9 +15,9 @@ def linear_term(features: Sequence[str], weights: Sequence[float]) -> str:
 def exact_least_squares(examples: DataFrame, features: dict[str, Fraction], target: str) -> list[float] | None:
     """The weights of least squared error and, among those, of least norm; None without examples.
 
-    Each feature is an integer expression times an exact scale. The sums are exact too, and conjugate
-    gradients in rational arithmetic reach the least-norm solution in one step per feature. So
-    collinear features need no tolerance.
+    Each feature is an integer expression times an exact scale, which the returned weight includes.
+    The sums are exact too, and conjugate gradients in rational arithmetic reach the least-norm
+    solution in one step per feature. So collinear features need no tolerance.
     """
     terms = [f"CAST({term} AS DECIMAL(18, 0))" for term in (*features, target)]
     sums = _sums_of_products(examples, terms, "")
@@ -31,7 +31,7 @@ def exact_least_squares(examples: DataFrame, features: dict[str, Fraction], targ
         step = size / (direction @ gram @ direction)
         weights, residual = weights + step * direction, residual - step * (gram @ direction)
         direction = residual + (residual @ residual) / size * direction
-    return [float(weight) for weight in weights]
+    return [float(weight) for weight in weights * scales[:-1]]
 
 
 def least_absolute_error(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickweir.operators.ordered import SLICE, Slices
 from tickweir.operators.ticks import priced
+from tickweir.session import shuffle_partitions
 
 MOVE_THRESHOLD = 0.01
 MOVES = "symbol STRING, alert_no BIGINT, received_at TIMESTAMP, price DOUBLE, anchor_price DOUBLE"
@@ -33,8 +34,8 @@ def price_moves(ticks: DataFrame, anchors: DataFrame | None = None, threshold: f
         "symbol", "unix_micros(received_at) AS received_us", "unix_micros(trade_ts) AS traded_us", "price"
     )
     slices = Slices(usable, ["symbol"], _ARRIVAL_ORDER)
-    sliced = slices.assign(slices.combine(usable))
     piece = ["symbol", SLICE]
+    sliced = slices.assign(slices.combine(usable)).repartition(shuffle_partitions(ticks.sparkSession), *piece)
 
     summaries = sliced.groupBy(*piece).applyInArrow(
         lambda rows: _summarize(rows, threshold),

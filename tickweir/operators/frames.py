@@ -151,13 +151,15 @@ def _element_texts(raw: Column) -> Column:
     """The JSON text of each element of a well-formed frame's list."""
     texts = parse_members(raw, "data ARRAY<STRING>")["data"]
 
-    # A string element comes back without its quotes, so one that spells out a trade would pass for
-    # an object. Such frames are rare and get a second parse that restores the quotes.
-    def quote_strings(text: Column, value: Column) -> Column:
-        return F.when(value_kind(value) == "string", F.to_json(value)).otherwise(text)
-
-    quoted = F.zip_with(texts, parse_members(raw, "data ARRAY<VARIANT>")["data"], quote_strings)
-    return F.coalesce(F.when(raw.contains("\\"), quoted), texts)
+    # A string element comes back without its quotes, so one that spells out a trade would pass for an
+    # object. Blanks put before all braces tell them apart: the parser keeps those only inside strings.
+    def restore_quotes(text: Column, padded: Column) -> Column:
+        disguised = text.rlike(r"\A\s*\{") & ~padded.startswith("{")
+        return F.when(disguised, F.to_json(text.cast("variant"))).otherwise(text)
+
+    padded_raw = F.regexp_replace(F.regexp_replace(raw, r"\{", " {"), "u007[bB]", "u0020")
+    restored = F.zip_with(texts, parse_members(padded_raw, "data ARRAY<STRING>")["data"], restore_quotes)
+    return F.when(raw.contains("\\"), restored).otherwise(texts)
 
 
 def _examine_element(text: Column) -> Column:

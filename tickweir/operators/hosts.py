@@ -9,7 +9,15 @@ from tickweir.defaults import HOUR, SAMPLE_BLOCK
 from tickweir.functions.amounts import is_finite
 from tickweir.functions.instants import floor_to
 from tickweir.functions.labels import label, label_set
-from tickweir.operators.series import growth, select_counters, select_series, sliced_series
+from tickweir.operators.series import (
+    SERIES_ID,
+    growth,
+    select_counters,
+    select_series,
+    series_slices,
+    to_series,
+    with_names,
+)
 
 # The metrics that hosts report.
 CPU_SECONDS = "node_cpu_seconds_total"
@@ -23,34 +31,36 @@ _SKETCH_BITS = 14
 
 def counter_resets(samples: DataFrame) -> DataFrame:
     """Each sample at which a counter fell below its previous one, however long before that was."""
-    counters, slices = sliced_series(select_counters(samples))
-    return (
-        slices.with_previous(counters, "sample_value")
+    counters = select_counters(samples)
+    resets = (
+        series_slices(counters)
+        .with_previous(to_series(counters), "sample_value")
         .where("sample_value < previous.sample_value")
         .selectExpr(
-            "metric",
-            "series",
+            *SERIES_ID,
             "ts",
             "previous.ts AS previous_ts",
             "previous.sample_value AS value_before",
             "sample_value AS value_after",
         )
     )
+    return with_names(resets, counters)
 
 
 def target_outages(samples: DataFrame) -> DataFrame:
     """Each run of failed scrapes of a target, with the first good scrape after it if there is one."""
-    scrapes, slices = sliced_series(select_series(samples, "up"))
+    scrapes = select_series(samples, "up")
+    slices = series_slices(scrapes)
     failed = F.col("sample_value") == 0
     good = (~failed).cast("int")
 
     # Only failures and the scrapes right after them matter; a slice's first scrape may be such a one.
     relevant = failed | F.lag(failed, default=True).over(slices.window)
-    changes = slices.assign(scrapes).withColumn("relevant", relevant).where("relevant")
+    changes = slices.assign(to_series(scrapes)).withColumn("relevant", relevant).where("relevant")
     failed_at = F.when(failed, F.col("ts"))
-    return (
+    outages = (
         slices.running_sum(changes, good_scrapes=good)
-        .groupBy("series_id", "series", (F.col("good_scrapes") - good).alias("outage"))
+        .groupBy(*SERIES_ID, (F.col("good_scrapes") - good).alias("outage"))
         .agg(
             F.min(failed_at).alias("down_at"),
             F.max(failed_at).alias("last_failed_at"),
@@ -58,16 +68,16 @@ def target_outages(samples: DataFrame) -> DataFrame:
             F.min(F.when(~failed, F.col("ts"))).alias("recovered_at"),
         )
         .where("failed_scrapes > 0")
-        .drop("series_id", "outage")
     )
+    return with_names(outages, scrapes).drop("metric", "outage")
 
 
 def cpu_usage(samples: DataFrame, period: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Per host and period, the processor seconds counted and the share of them not spent idle."""
     labelled = select_series(samples, CPU_SECONDS).where(label("instance").isNotNull() & label("mode").isNotNull())
-    counters, slices = sliced_series(labelled, "instance", "mode")
     return (
-        slices.with_previous(counters, "sample_value")
+        series_slices(labelled)
+        .with_previous(to_series(labelled, "instance", "mode"), "sample_value")
         .withColumn("seconds", growth(F.col("previous.sample_value")))
         .groupBy("instance", floor_to("ts", period).alias("period_start"))
         .agg(F.sum("seconds").alias("cpu_seconds"), F.expr("sum(if(mode = 'idle', 0, seconds)) AS busy"))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickweir.defaults import HOUR
-from tickweir.functions import let
 from tickweir.functions.instants import floor_to, utc_date
 from tickweir.operators.ordered import SLICE, Slices
 from tickweir.operators.ticks import TRADE_ORDER, closes, first_tick, last_tick, priced, traded
@@ -23,25 +22,27 @@ def price_spikes(ticks: DataFrame, reach: int = 10, threshold: float = 0.05) ->
     slices = Slices(usable, ["symbol"], TRADE_ORDER)
     copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(reach + 1))))
     rows = slices.assign(slices.combine(usable, count=F.lit(1))).withColumn("count", copies).drop("count")
-    in_slice = slices.window
 
-    def near_an_end(distance: int) -> Column:
-        return (F.lag("price", distance).over(in_slice) + F.lead("price", distance).over(in_slice)).isNull()
-
-    def spikes(candidates: DataFrame, window: WindowSpec, judged_here: str) -> DataFrame:
-        near = F.array(*(F.lag("price", offset).over(window) for offset in range(-reach, reach + 1)))
-        return (
-            candidates.withColumn("near", near)
-            .where(F.expr(judged_here) & (F.expr("ln(array_max(near) / array_min(near))") > threshold / 2))
-            .select("symbol", *TRADE_ORDER, let(F.sort_array(F.array_compact("near")), _median).alias("local_median"))
-            .where(F.expr("abs(ln(price / local_median))") > threshold)
-        )
+    def neighbours(window: WindowSpec) -> Column:
+        return F.collect_list("price").over(window.rowsBetween(-reach, reach))
 
-    marked = rows.withColumns(
-        {"place": F.row_number().over(in_slice), "at_end": near_an_end(reach), "seen_from_end": near_an_end(2 * reach)}
+    def near_an_end(distance: int) -> Column:
+        return F.lag("price", distance).over(slices.window).isNull() | F.lead("price", distance).over(slices.window).isNull()
+
+    inner = rows.withColumn("near", neighbours(slices.window)).where(F.size("near") > 2 * reach)
+    marks = {"place": F.row_number().over(slices.window), "at_end": near_an_end(reach), "needed": near_an_end(2 * reach)}
+    ends = (
+        rows.withColumns(marks)
+        .where("needed")
+        .withColumn("near", neighbours(Window.partitionBy("symbol").orderBy(SLICE, "place")))
+        .where("at_end")
+    )
+    return (
+        inner.union(ends.select(*inner.columns))
+        .where(F.expr("ln(array_max(near) / array_min(near))") > threshold / 2)
+        .select("symbol", *TRADE_ORDER, _median(F.sort_array("near")).alias("local_median"))
+        .where(F.expr("abs(ln(price / local_median))") > threshold)
     )
-    across_slices = Window.partitionBy("symbol").orderBy(SLICE, "place")
-    return spikes(marked, in_slice, "NOT at_end").union(spikes(marked.where("seen_from_end"), across_slices, "at_end"))
 
 
 def order_flow(ticks: DataFrame) -> DataFrame:

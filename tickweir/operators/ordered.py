@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickweir.functions import column, once
+from tickweir.functions import column, once, unpack
 from tickweir.session import shuffle_partitions
 
 SLICE = "slice_no"
 
-_SLICES_PER_TASK = 8
-_MAX_SLICES = 65_536
-_PROBES_PER_SLICE = 4
+# A key is cut if it is more than an eighth of a task's share and has more than this many rows.
+MAX_UNCUT_ROWS = 10_000
+
+_PROBES_PER_TASK = 64
+_PROBES_PER_SLICE = 2
+_MAX_PROBES = 131_072
 
 
 class Slices:
@@ -31,32 +34,32 @@ class Slices:
     number follows ``spark.sql.shuffle.partitions``.
 
     Keys must not be null, and the order columns must be numbers or timestamps. Rows that are equal
-    in all of them share a slice, so pass them through ``combine`` or an aggregation first. If one
-    column already tells the keys apart, naming it as ``key_id`` spares the scan the others.
+    in all of them share a slice, so pass them through ``combine`` or an aggregation first.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], key_id: str | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
         self.window = Window.partitionBy(*keys, SLICE).orderBy(*order)
 
         types = dict(rows.dtypes)
-        parts = [f"xxhash64({key_id or ', '.join(keys) or 0}) AS key_hash"]
+        parts = [f"xxhash64({', '.join(keys) or 0}) AS key_hash"]
         parts += [f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in order]
         self._position = F.expr(f"struct({', '.join(parts)})")
 
-        tasks = shuffle_partitions(rows.sparkSession)
         positions = rows.selectExpr(*parts)
-        probes = _probe(positions, min(_SLICES_PER_TASK * tasks, _MAX_SLICES) * _PROBES_PER_SLICE)
+        cells = min(_PROBES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_PROBES)
+        probes = _probe(positions, cells)
+        size = sum(probe.weight for probe in probes)
+        limit = max(size / cells * _PROBES_PER_TASK / 8, MAX_UNCUT_ROWS)
         probes_of_key = Counter(probe.position.key_hash for probe in probes)
         cuts = [
             probe.text
-            for probe in probes[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
-            if probes_of_key[probe.position.key_hash] > _PROBES_PER_SLICE
+            for probe in probes[::_PROBES_PER_SLICE]
+            if probes_of_key[probe.position.key_hash] * size / len(probes) > limit
         ]
         self._cut_count = len(cuts)
         self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema)))
-        weights = [probe.weight for probe in probes]
-        self._has_many_copies = max(weights, default=0) > sum(weights) / tasks / 2
+        self._has_many_copies = any(probe.weight > limit for probe in probes)
 
     def combine(self, rows: DataFrame, merge: Callable = F.sum, /, **values: Column | str) -> DataFrame:
         """The keys, the order columns and ``values``, with equal positions merged if one could swamp a task.
@@ -128,6 +131,8 @@ class Slices:
             sliced.groupBy(SLICE, *self.keys)
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
             .select(*self.keys, SLICE, *carried)
+            # Keeping the join's null filters out of this branch lets both branches share their shuffles.
+            .select(unpack(F.struct("*")))
         )
         return sliced.withColumns(windowed).join(summary, [*self.keys, SLICE], "left")
 

@@ -17,6 +17,8 @@ from tickweir.functions.instants import micros
 from tickweir.functions.labels import label, label_set, series_text
 from tickweir.operators.ordered import Slices
 
+SERIES_ID = ("series_high", "series_low")
+
 # A series is evaluated in blocks this many times as long as the range, each in a task of its own.
 _RANGES_PER_BLOCK = 12
 
@@ -34,25 +36,30 @@ def select_counters(samples: DataFrame) -> DataFrame:
     return samples.where((F.col("metric") == OFFSET_METRIC) | F.col("metric").endswith("_total"))
 
 
-def name_series(samples: DataFrame, *labels: str) -> DataFrame:
-    """Replace the label map by ``series_id``, the text ``series`` and a column for each named label.
+def name_series(samples: DataFrame) -> DataFrame:
+    """The samples with their label map replaced by its text, ``series``."""
+    return samples.select("metric", series_text(label_set()).alias("series"), "ts", "sample_value")
+
+
+def to_series(samples: DataFrame, *labels: str) -> DataFrame:
+    """The series table of the finite samples, with a column for each named label.
 
-    The id keeps apart label sets that read alike, such as those with commas in their values.
+    Of several values at one time, the highest counts. A series is known by ``SERIES_ID``, a 128-bit
+    fingerprint of its metric and labels, which is far cheaper to shuffle and compare than they are.
     """
-    return samples.withColumn("labels_in_order", label_set()).select(
-        F.xxhash64("metric", "labels_in_order").alias("series_id"),
-        "metric",
-        series_text("labels_in_order").alias("series"),
-        *(label(name).alias(name) for name in labels),
-        "ts",
-        "sample_value",
+    return (
+        samples.where(is_finite("sample_value"))
+        .select(*_fingerprint(label_set()), *(label(name).alias(name) for name in labels), "ts", "sample_value")
+        .groupBy(*SERIES_ID, *labels, "ts")
+        .agg(F.max("sample_value").alias("sample_value"))
     )
 
 
-def to_series(samples: DataFrame, *labels: str) -> DataFrame:
-    """The series table of the finite samples. Of several values at one time, the highest counts."""
-    named = name_series(samples.where(is_finite("sample_value")), *labels)
-    return named.groupBy(*series_columns(named), "ts").agg(F.max("sample_value").alias("sample_value"))
+def with_names(results: DataFrame, samples: DataFrame) -> DataFrame:
+    """Replace ``SERIES_ID`` by ``metric`` and the text ``series``, as found in the samples behind the results."""
+    series = samples.select("metric", label_set().alias("entries")).distinct()
+    names = series.select(*_fingerprint(F.col("entries")), "metric", series_text("entries").alias("series"))
+    return results.join(names, list(SERIES_ID)).select("metric", "series", *results.drop(*SERIES_ID).columns)
 
 
 def series_columns(series: DataFrame) -> list[str]:
@@ -60,18 +67,17 @@ def series_columns(series: DataFrame) -> list[str]:
     return [name for name in series.columns if name not in ("ts", "sample_value")]
 
 
-def sliced_series(samples: DataFrame, *labels: str) -> tuple[DataFrame, Slices]:
-    """``to_series``, and slices for following each series through all of its time."""
-    named = name_series(samples)
-    return to_series(samples, *labels), Slices(named, series_columns(named), ["ts"], key_id="series_id")
+def series_slices(samples: DataFrame) -> Slices:
+    """Slices for following each series of the samples through all of its time."""
+    return Slices(samples.select(*_fingerprint(label_set()), "ts"), SERIES_ID, ["ts"])
 
 
 def range_windows(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_STEP) -> DataFrame:
     """One row per sample and step ``ts`` whose range holds it; the sample's own time becomes ``sampled_at``.
 
-    ``growth`` is the rise since the range's previous sample, counted from zero after a drop, and is
-    null for its first. Samples are shuffled to blocks of steps before they are repeated, so grouping
-    by the series, ``block`` and ``ts`` needs no further shuffle.
+    ``growth`` is the rise in the ``growth_seconds`` since the range's previous sample, counted from
+    zero after a drop, and is null for its first. Samples are shuffled to blocks of steps before they
+    are repeated, so grouping by the series, ``block`` and ``ts`` needs no further shuffle.
     """
     keys = series_columns(series)
     span_us, step_us = micros(span), micros(step)
@@ -98,6 +104,7 @@ def range_windows(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_S
         "sampled_at",
         "sample_value",
         F.when(F.expr(f"previous_at > step - {span_us}"), growth(F.col("before"))).alias("growth"),
+        F.expr("(at - previous_at) / 1e6 AS growth_seconds"),
     )
 
 
@@ -168,6 +175,12 @@ def rate(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_STEP) -> D
     return per_second(increase(series, span, step), span)
 
 
+def instant_rate(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_STEP) -> DataFrame:
+    """Each counter's growth per second between the last two samples of each range."""
+    newest = F.max_by(F.expr("growth / growth_seconds"), "sampled_at")
+    return over_time(series, span, step, sample_value=newest).where("sample_value IS NOT NULL")
+
+
 def sum_by(series: DataFrame, *labels: str, **extras: Column) -> DataFrame:
     """Add up the series at each time, keeping only the named label columns and any extra aggregates."""
     results = {"sample_value": F.sum("sample_value"), **extras}
@@ -190,3 +203,7 @@ def last_not_null(series: DataFrame) -> DataFrame:
     keys = series_columns(series)
     last = F.max(F.struct("ts", "sample_value"))
     return series.where(is_number("sample_value")).groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
+
+
+def _fingerprint(entries: Column) -> list[Column]:
+    return [F.xxhash64(F.lit(half), "metric", entries).alias(half) for half in SERIES_ID]

@@ -9,6 +9,7 @@ import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,16 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name, area by area."""
-    modules = [importlib.import_module(f"{__package__}.{area}.jobs") for area in AREAS]
+    modules = (importlib.import_module(f"{__package__}.{area}.jobs") for area in AREAS)
+    return {name: job for module in modules for name, job in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module itself defines for others to use, in their order."""
     return {
-        name: job
-        for module in modules
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

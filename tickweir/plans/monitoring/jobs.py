@@ -23,7 +23,7 @@ from tickweir.streaming.replay import Replay
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples in the targets' raw answers, labelled with job and instance, without storing them."""
     samples = captures.read_samples(spark, table_path(data_dir, "scrapes"), load(spark, data_dir, "scrape_targets"))
-    return series.name_series(samples).drop("series_id")
+    return series.name_series(samples)
 
 
 def collect_samples(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def sample_retention(
 
 def time_range(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The raw samples of all metrics in the dashboard's 24 hours."""
-    return series.name_series(retention.time_range(_samples(spark, data_dir), now)).drop("series_id")
+    return series.name_series(retention.time_range(_samples(spark, data_dir), now))
 
 
 def select_series(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -65,44 +65,49 @@ def select_series(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
 
 def range_windows(spark: SparkSession, data_dir: str, span: timedelta = SERIES_RANGE) -> DataFrame:
     """The count, least, greatest and mean of every series over a trailing ten minutes, at each minute."""
-    return series.over_time(
-        series.to_series(_samples(spark, data_dir)),
+    samples = _samples(spark, data_dir)
+    summaries = series.over_time(
+        series.to_series(samples),
         span,
         samples=F.count("*"),
         min_value=F.min("sample_value"),
         max_value=F.max("sample_value"),
         avg_value=F.avg("sample_value"),
-    ).drop("series_id")
+    )
+    return series.with_names(summaries, samples)
 
 
 def last_over_time(spark: SparkSession, data_dir: str, span: timedelta = CURRENT_RANGE) -> DataFrame:
     """Every series on the minute grid, its newest value carried forward for up to five minutes."""
+    samples = _samples(spark, data_dir)
     newest = {"sample_value": series.newest_value(), "sampled_at": F.max("sampled_at")}
-    return series.over_time(series.to_series(_samples(spark, data_dir)), span, **newest).drop("series_id")
+    return series.with_names(series.over_time(series.to_series(samples), span, **newest), samples)
 
 
 def increase(spark: SparkSession, data_dir: str, span: timedelta = SERIES_RANGE) -> DataFrame:
     """The messages that each partition of the tick topic gained in a trailing ten minutes."""
-    gained = series.increase(_offset_series(spark, data_dir), span)
+    samples = throughput.select_offsets(_samples(spark, data_dir))
+    gained = series.with_names(series.increase(series.to_series(samples), span), samples)
     return gained.selectExpr("series", "ts", "sample_value AS increase")
 
 
 def per_second(spark: SparkSession, data_dir: str, span: timedelta = CURRENT_RANGE) -> DataFrame:
     """The messages per second of each partition of the tick topic over a trailing five minutes."""
-    rates = series.rate(_offset_series(spark, data_dir), span)
+    samples = throughput.select_offsets(_samples(spark, data_dir))
+    rates = series.with_names(series.rate(series.to_series(samples), span), samples)
     return rates.selectExpr("series", "ts", "sample_value AS messages_per_second")
 
 
 def counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counter's growth over five and over ten minutes at each minute, corrected for resets."""
-    counters = series.to_series(series.select_counters(_samples(spark, data_dir)))
+    samples = series.select_counters(_samples(spark, data_dir))
+    counters = series.to_series(samples)
     ranges = (
-        series.increase(counters, span).selectExpr(
-            "metric", "series", f"{span.seconds} AS range_s", "ts", "sample_value AS increase"
-        )
+        series.increase(counters, span).withColumn("range_s", F.lit(span.seconds))
         for span in (CURRENT_RANGE, SERIES_RANGE)
     )
-    return reduce(DataFrame.union, ranges)
+    named = series.with_names(reduce(DataFrame.union, ranges), samples)
+    return named.selectExpr("metric", "series", "range_s", "ts", "sample_value AS increase")
 
 
 def sum_by(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,19 +119,21 @@ def sum_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest and the peak of each partition's five-minute rate over a trailing five minutes."""
-    return series.subquery(
-        _offset_series(spark, data_dir),
+    samples = throughput.select_offsets(_samples(spark, data_dir))
+    rates = series.subquery(
+        series.to_series(samples),
         lambda counters, step: series.rate(counters, CURRENT_RANGE, step),
         CURRENT_RANGE,
         points=F.count("*"),
         last_rate=series.newest_value(),
         peak_rate=F.max("sample_value"),
-    ).drop("series_id", "metric")
+    )
+    return series.with_names(rates, samples).drop("metric")
 
 
 def last_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' last real value, as a single-number panel shows it."""
-    return series.last_not_null(series.name_series(_samples(spark, data_dir))).drop("series_id")
+    return series.last_not_null(series.name_series(_samples(spark, data_dir)))
 
 
 def current_throughput(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -210,7 +217,3 @@ def health_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "metric_samples")
-
-
-def _offset_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.to_series(throughput.select_offsets(_samples(spark, data_dir)))

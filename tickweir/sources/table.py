@@ -39,7 +39,7 @@ class Table:
         partition_by: str | None = None,
         sparse: bool = False,
     ):
-        self.spark, self._sparse = spark, sparse
+        self.spark, self.path, self._sparse = spark, str(path), sparse
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._layout = [partition_by] if partition_by else []
         self._root = Folder(spark, path)
@@ -102,7 +102,7 @@ class Table:
         """Make staged folders part of the table and retire others, in one step."""
         last, removed = _last_commit(self._root), set(removed)
         if not removed.issubset(last["folders"]):
-            raise RuntimeError(f"Another writer has replaced the same rows of {self._root.path}")
+            raise RuntimeError(f"Another writer has replaced the same rows of {self.path}")
         commit = {
             "version": last["version"] + 1,
             "schema": self.schema.jsonValue(),

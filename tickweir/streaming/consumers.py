@@ -1,11 +1,12 @@
 """The topic's consumers, and the application that runs them together with the producer."""
 
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickweir.defaults import HOUR
 from tickweir.operators.wire import decode_records, split_ticks
 from tickweir.session import cached
 from tickweir.sources.stores import History, LatestPrices, frame_quarantine, record_quarantine
@@ -16,7 +17,9 @@ from tickweir.streaming.producer import start_producer
 from tickweir.streaming.service import Service, each_batch
 
 
-def start_history(records: DataFrame, history: History, quarantine: Table, checkpoint: str) -> Service:
+def start_history(
+    records: DataFrame, history: History, quarantine: Table, checkpoint: str, period: timedelta = HOUR
+) -> Service:
     """Append every tick to the history exactly once, however late, and quarantine the other records."""
 
     def store(decoded: DataFrame, batch: Batch) -> None:
@@ -24,7 +27,7 @@ def start_history(records: DataFrame, history: History, quarantine: Table, check
         history.add(ticks, batch)
         quarantine.append(others, batch)
 
-    return Service([each_record_once(records, store, checkpoint)])
+    return Service([each_record_once(records, store, checkpoint, period)])
 
 
 def backfill(history: History, quarantine: Table, decoded: DataFrame) -> None:

@@ -13,7 +13,7 @@ from tickweir.streaming.service import Service
 
 ROWS_PER_CORE = 10_000_000
 
-_ROWS_WORTH_A_TASK = 5_000
+_ROWS_WORTH_A_TASK = 2_000
 
 
 class Replay:
@@ -33,11 +33,11 @@ class Replay:
         cores = self._spark.sparkContext.defaultParallelism
         self.deliveries = max(math.ceil(size / ROWS_PER_CORE / cores), 2)
         length = (last - first) // self.deliveries + 1
+        rows_per_file = max(size // (self.deliveries * cores) + 1, _ROWS_WORTH_A_TASK)
         for name, (rows, at) in tables.items():
-            if rows.rdd.getNumPartitions() < cores * self.deliveries:
-                rows = rows.repartition(min(cores, size // _ROWS_WORTH_A_TASK + 1))
             dated = rows.selectExpr("*", f"coalesce((unix_micros({at}) - {first}) DIV {length}, 0) AS delivery")
-            dated.write.partitionBy("delivery").parquet(self._folder / f"waiting/{name}")
+            writer = dated.write.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(self._folder / f"waiting/{name}")
 
     def inbox(self, name: str) -> str:
         """The folder in which a table's files arrive."""

@@ -1,6 +1,5 @@
 """Starting, draining and stopping the streaming queries that make up a service."""
 
-import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable
@@ -42,10 +41,9 @@ class Service:
         for query in self.queries:
             query.processAllAvailable()
 
-    def run_until(self, done: threading.Event | Callable[[], bool], poll_seconds: float = 0.5) -> None:
-        """Wait for the event or condition. Returns early if a query is stopped, and raises if one fails."""
-        is_done = done.is_set if isinstance(done, threading.Event) else done
-        while not is_done() and all(query.isActive for query in self.queries):
+    def run_until(self, done: Callable[[], bool], poll_seconds: float = 0.5) -> None:
+        """Wait until ``done()`` holds. Returns early if a query is stopped, and raises if one fails."""
+        while not done() and all(query.isActive for query in self.queries):
             time.sleep(poll_seconds)
         for query in self.queries:
             if failure := query.exception():
