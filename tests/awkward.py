@@ -103,7 +103,8 @@ def _lookups(chance: random.Random, history: list[tuple]) -> list[tuple]:
 def _frames(chance: random.Random) -> list[tuple]:
     def element() -> object:
         good = {"s": chance.choice(SYMBOLS), "p": chance.choice([1, 2.5]), "v": 1e-05, "t": chance.choice([5000, 5001])}
-        changes = [{"p": None}, {"v": "1"}, {"t": None}, {"t": 1.0}, {"t": -1}, {"t": 10**17}, {"s": 7}, {"c": [{"p": 1}]}]
+        changes = [{"p": None}, {"v": "1"}, {"t": None}, {"t": 1.0}, {"t": -1}, {"t": 10**17}]
+        changes += [{"s": 7}, {"c": [{"p": 1}]}]
         dirty = [7, None, {"s": "X:AD"}, json.dumps(good), *(good | change for change in changes)]
         return chance.choice(dirty) if chance.random() < 0.15 else good
 
@@ -145,7 +146,8 @@ def _commits(chance: random.Random) -> list[tuple]:
 
 
 def _scrapes(chance: random.Random) -> list[tuple]:
-    lines = ["# note", "", "up 1", "up{} -0.5e+3", "wait NaN", "wait +Inf", r'text{a="x\\n\"y\"\n",b="{c=1}, d",ab=""} 2']
+    lines = ["# note", "", "up 1", "up{} -0.5e+3", "wait NaN", "wait +Inf"]
+    lines += [r'text{a="x\\n\"y\"\n",b="{c=1}, d",ab=""} 2']
     lines += ['own{job="j",exported_job="old",exported_instance="kept"} 3', 'twice{a="1",a="2"} 4', "up 01", "up  1"]
     lines += ["up 1\r", "bare{a=1} 5", r'escape{a="\t"} 6', 'comma{a="1",} 7', 'blank{a="1", b="2"} 8', 'cut{a="1']
     rows = []
@@ -158,7 +160,8 @@ def _scrapes(chance: random.Random) -> list[tuple]:
 
 def _samples(chance: random.Random) -> list[tuple]:
     series = [(OFFSET_METRIC, {"topic": "price_ticks", "partition": name, "instance": "a"}) for name in "01"]
-    series += [(OFFSET_METRIC, {"topic": "price_ticks"}), (OFFSET_METRIC, {}), ("requests_total", {"a": "1", "a0": "2"})]
+    series += [(OFFSET_METRIC, {"topic": "price_ticks"}), (OFFSET_METRIC, {})]
+    series += [("requests_total", {"a": "1", "a0": "2"})]
     series += [(hosts.CPU_SECONDS, {"instance": "a", **mode}) for mode in ({"mode": "idle"}, {"mode": "Idle"}, {})]
     series += [(name, {"instance": "a"}) for name in ("up", hosts.DISK_AVAILABLE, hosts.MEMORY_TOTAL)]
     rows = []

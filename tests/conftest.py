@@ -15,8 +15,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Tiny inputs spend their time compiling code and on checkpoint files, which the rest cuts down.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

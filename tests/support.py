@@ -33,7 +33,9 @@ def trade_frame(*elements: object) -> str:
     return json.dumps({"type": "trade", "data": elements})
 
 
-def record(partition: int, offset: int, value: tuple | bytes | None, second: float = 0, topic: str = TICK_TOPIC) -> tuple:
+def record(
+    partition: int, offset: int, value: tuple | bytes | None, second: float = 0, topic: str = TICK_TOPIC
+) -> tuple:
     """A record sent at ``second`` that holds a tick, as another producer would encode it, or raw bytes."""
     if isinstance(value, tuple):
         names = ("timestamp", "timestamp_ms", "symbol", "price", "volume", "received_at")
@@ -52,7 +54,7 @@ def run_sql(name: str, folder: str) -> pa.Table:
             path = table_path(folder, table)
             files = f"{path}/*.parquet" if Path(path).is_dir() else path
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return database.execute(plain_sql(name)).to_arrow_table()
+        return database.sql(plain_sql(name)).to_arrow_table()
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -87,8 +89,8 @@ def _in_utc(table: pa.Table) -> pa.Table:
 def _sort_key(row: tuple) -> list:
     """Exact values first and floats last, so that rounding noise cannot reorder rows that have a key."""
     exact = [(False, 0) if value is None or isinstance(value, float) else (True, value) for value in row]
-    floats = [(place, math.isnan(value), 0 if math.isnan(value) else value) for place, value in enumerate(row) if isinstance(value, float)]
-    return [exact, floats]
+    floats = {place: value for place, value in enumerate(row) if isinstance(value, float)}
+    return [exact, [(place, 1, 0) if math.isnan(value) else (place, 0, value) for place, value in floats.items()]]
 
 
 def _close(found: tuple, expected: tuple, tolerance: float) -> bool:

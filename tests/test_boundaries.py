@@ -70,8 +70,8 @@ def test_last_not_null_skips_null_and_nan_but_not_infinity(spark):
 
 
 def test_the_watchdog_is_strict_and_rearms(spark):
-    beats = [(1, at(second), True) for second in (0, 60, 121, 241, 422)]
-    marks = spark.createDataFrame([*beats, (1, at(300), False)], "feed_id BIGINT, received_at TIMESTAMP, is_beat BOOLEAN")
+    beats = [(1, at(second), True) for second in (0, 60, 121, 241, 422)] + [(1, at(300), False)]
+    marks = spark.createDataFrame(beats, "feed_id BIGINT, received_at TIMESTAMP, is_beat BOOLEAN")
     stalls = [(1, at(start), at(end), (end - start) * 1000) for start, end in [(60, 121), (121, 241), (241, 422)]]
     assert_rows(liveness.detect_stalls(marks, at(482)), stalls)
     assert rows(liveness.stall_alerts(marks, at(482)), "fired_at") == [(at(t),) for t in (120, 181, 301, 361, 421)]

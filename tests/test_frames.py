@@ -99,15 +99,16 @@ def test_drift_counts_the_last_value_of_a_repeated_key(spark):
     assert_rows(drift, [(*kind, 1) for kind in kinds])
 
 
-VALUES = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text("a\"\\é")
-ELEMENTS = VALUES | st.dictionaries(st.sampled_from("spvtx"), VALUES) | st.fixed_dictionaries(
-    {"s": st.text("aé"), "p": VALUES, "v": st.floats(0, 1), "t": st.integers(-(10**14), 10**15)}
-)
+NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
+VALUES = st.none() | st.booleans() | NUMBERS | st.text('a"\\é')
+TRADE = {"s": st.text("aé"), "p": VALUES, "v": NUMBERS, "t": st.integers(-(10**14), 10**15)}
+ELEMENTS = VALUES | st.dictionaries(st.sampled_from("spvtx"), VALUES) | st.fixed_dictionaries(TRADE)
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(ELEMENTS, max_size=4), min_size=20, max_size=30))
 def test_each_element_is_one_tick_or_one_reject(spark, lists):
-    accepted, rejects = frames.split_rejects(frames.parse_frames(capture(spark, *(trade_frame(*data) for data in lists))))
+    captured = capture(spark, *(trade_frame(*data) for data in lists))
+    accepted, rejects = frames.split_rejects(frames.parse_frames(captured))
     places = accepted.select("frame_id", "pos").union(rejects.select("frame_id", "pos"))
     assert_rows(places, [(number, pos) for number, data in enumerate(lists) for pos in range(len(data))])

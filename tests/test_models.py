@@ -25,13 +25,17 @@ def test_throughput_forecast_is_the_least_squares_fit(spark, awkward_dir):
     counts = Counter((partition, int((sent - at(0)).total_seconds() // 600)) for partition, sent in records)
     partitions, periods = map(set, zip(*counts))
     examples = {
-        (partition, period): [1, counts[partition, period - 1], np.mean([counts[partition, period - n - 1] for n in range(6)])]
-        for partition in partitions
+        (part, period): [1, counts[part, period - 1], np.mean([counts[part, period - n] for n in range(1, 7)])]
+        for part in partitions
         for period in range(min(periods) + 6, max(periods) + 1)
     }
     training = [key for key in examples if key[1] < 0]
     weights = np.linalg.lstsq([examples[key] for key in training], [counts[key] for key in training])[0]
-    expected = [(key[0], at(key[1] * 600), counts[key], max(weights @ x, 0.0)) for key, x in examples.items() if key[1] >= 0]
+    expected = [
+        (part, at(period * 600), counts[part, period], max(weights @ features, 0.0))
+        for (part, period), features in examples.items()
+        if period >= 0
+    ]
     assert_rows(throughput_forecast(spark, awkward_dir), expected)
     assert set(rows(throughput_forecast(spark, awkward_dir, at(-(10**6))), "predicted")) == {(None,)}
 
@@ -137,7 +141,8 @@ def test_factors_are_the_principal_components(awkward_dir, awkward_ticks, subspa
 
 
 def test_factors_stay_orthonormal_when_symbols_move_as_one(spark):
-    ticks = [tick(name, hour * 3600, 5.0 + hour % 3 * (name != "flat")) for name in ("A", "B", "flat") for hour in range(30)]
+    swings = {"A": 1, "B": 1, "flat": 0}
+    ticks = [tick(name, hour * 3600, 5.0 + hour % 3 * swing) for name, swing in swings.items() for hour in range(30)]
     found = np.array(rows(factors.market_factors(spark.createDataFrame(ticks, schemas.TICKS))), dtype=object)
     loadings = found[:, 2].astype(float).reshape(2, 2)
     assert loadings.T @ loadings == pytest.approx(np.eye(2))

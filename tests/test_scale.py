@@ -12,7 +12,7 @@ from tickweir.operators.ordered import SLICE, Slices
 from tickweir.plans.catalog import jobs
 from tickweir.session import shared_folder, work_folder
 
-ROWS = 300_000
+ROWS = 600_000
 
 # Expressions for (key, second, price), each putting a third of all rows in one place.
 HOT_SPOTS = {
@@ -38,11 +38,13 @@ def test_no_slice_is_large(spark, spot):
 
 
 def test_sliced_scans_equal_whole_windows(spark, fine_slices):
-    rows = spark.range(3000).selectExpr("id % 7 % 4 AS key", "id * 7919 % 3001 AS place", "nullif(id % 97, 5) AS amount")
+    columns = "id % 7 % 4 AS key", "id * 7919 % 3001 AS place", "nullif(id % 97, 5) AS amount"
+    rows = spark.range(3000).selectExpr(*columns)
     slices, whole = Slices(rows, ["key"], ["place"]), Window.partitionBy("key").orderBy("place")
     sums = {"sum": F.sum("place").over(whole), "sum_total": F.sum("place").over(Window.partitionBy("key"))}
     assert_same(slices.running_sum(rows, sum="place").drop(SLICE), rows.withColumns(sums))
-    assert_same(slices.running_max(rows, "top", "amount").drop(SLICE), rows.withColumn("top", F.max("amount").over(whole)))
+    tops = rows.withColumn("top", F.max("amount").over(whole))
+    assert_same(slices.running_max(rows, "top", "amount").drop(SLICE), tops)
     previous = F.lag(F.struct("place", "amount")).over(whole).cast("string")
     found = slices.with_previous(rows, "amount").select("place", F.col("previous").cast("string"))
     assert_same(found, rows.select("place", previous.alias("previous")))

@@ -41,7 +41,7 @@ def test_moving_averages(awkward_ticks, spark, lengths):
     expected = []
     for symbol, trades in by_symbol(ticks, "trade_ts", "received_at").items():
         closes = {time.replace(second=0, microsecond=0): price for time, _, price in trades}
-        averages = [list(accumulate(closes.values(), lambda old, new: old + (new - old) * 2 / (k + 1))) for k in lengths]
+        averages = [list(accumulate(closes.values(), lambda ema, x: ema + (x - ema) * 2 / (k + 1))) for k in lengths]
         expected += [(symbol, *row) for row in zip(closes, closes.values(), *averages)]
     assert_rows(prices.moving_averages(ticks, lengths), expected)
 
@@ -50,11 +50,11 @@ def test_streamed_alerts_equal_one_pass(spark, awkward_dir, awkward_ticks, fine_
     assert_rows(jobs.price_move_alerts_stream(spark, awkward_dir), direct_alerts(awkward_ticks))
 
 
-@pytest.mark.parametrize("length", [5_000, 30_000], ids=["one slice", "many slices"])
+@pytest.mark.parametrize("length", [5_000, 60_000], ids=["one slice", "many slices"])
 def test_alerts_on_a_long_quiet_walk(spark, tmp_path, length):
     chance = random.Random(1)
     walk = accumulate(chance.gauss(0, 0.0004) for _ in range(length))
-    awkward.write_file(tmp_path / "walk", schemas.TICKS, [tick("A", n, math.exp(level)) for n, level in enumerate(walk)])
+    awkward.write_file(tmp_path / "walk", schemas.TICKS, [tick("A", n, math.exp(x)) for n, x in enumerate(walk)])
     ticks = spark.read.parquet(str(tmp_path / "walk"))
     assert_rows(alerts.price_moves(ticks).where("alert_no > 0"), direct_alerts(ticks))
 

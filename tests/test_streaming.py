@@ -16,15 +16,16 @@ from tickweir.plans import AS_OF
 from tickweir.plans.feed.jobs import live_stall_alerts
 from tickweir.sources.captures import read_files, read_samples
 from tickweir.sources.dataset import TABLES, load, table_path
-from tickweir.sources.stores import History, record_quarantine
 from tickweir.sources.table import Table
 from tickweir.sources.topic import read_topic
-from tickweir.streaming import consumers, sessions, watchdog
 from tickweir.streaming.alerts import MoveAlerts
 from tickweir.streaming.bars import ClosedBars, RevisedBars
+from tickweir.streaming.consumers import HistoryConsumer
 from tickweir.streaming.dashboard import Dashboard
 from tickweir.streaming.lookups import NextPrices
-from tickweir.streaming.service import Clock, Service, each_batch
+from tickweir.streaming.service import each_batch
+from tickweir.streaming.sessions import FeedSessions
+from tickweir.streaming.watchdog import Watchdog
 
 SHUFFLED = awkward.tables()
 
@@ -54,14 +55,16 @@ def thirds(table):
     return [SHUFFLED[table][part::3] for part in range(3)]
 
 
-def crash_before_commit(monkeypatch, start, table_name):
-    """Run the service until it is about to commit to the named table, and fail it there."""
+def crash_at_commit(monkeypatch, start, table_name, committed=False):
+    """Run the service and fail it just before, or just after, it commits to the named table."""
     commit = Table.commit
 
     def failing(table, *arguments, **options):
-        if table.path.endswith(table_name):
+        doomed = table.path.endswith(table_name)
+        if committed or not doomed:
+            commit(table, *arguments, **options)
+        if doomed:
             raise OSError("the connection was lost")
-        commit(table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="connection was lost"):
         patch.setattr(Table, "commit", failing)
@@ -70,21 +73,19 @@ def crash_before_commit(monkeypatch, start, table_name):
 
 
 def test_history_counts_redelivered_records_once_across_crashes(spark, tmp_path, awkward_dir, monkeypatch):
-    inbox = Inbox(spark, tmp_path, "topic_records")
-    history, quarantine = History(spark, tmp_path / "history"), record_quarantine(spark, tmp_path / "bad_records")
+    inbox, consumer = Inbox(spark, tmp_path, "topic_records"), HistoryConsumer(spark, tmp_path)
 
     def start():
-        records = read_topic(spark, inbox.path, streaming=True)
-        return consumers.start_history(records, history, quarantine, tmp_path / "checkpoint", period=DAY)
+        return consumer.start(read_topic(spark, inbox.path, streaming=True))
 
     for data, table_name in zip(thirds("topic_records"), ["history", "bad_records", "ledger"]):
         inbox.deliver(data)
-        crash_before_commit(monkeypatch, start, table_name)
+        crash_at_commit(monkeypatch, start, table_name)
         with start() as service:
             service.drain()
     expected = run_sql("write_history_stream", awkward_dir)
-    assert_same(history.read().select(*expected.column_names), expected)
-    assert quarantine.read().count() == run_sql("read_ticks", awkward_dir).num_rows - expected.num_rows
+    assert_same(consumer.history.read().select(*expected.column_names), expected)
+    assert consumer.bad_records.read().count() == run_sql("read_ticks", awkward_dir).num_rows - expected.num_rows
 
 
 def test_a_late_tick_revises_its_bar_and_a_repeated_record_does_not(spark, tmp_path):
@@ -106,48 +107,49 @@ def test_bars_close_by_arrival_time_and_late_ticks_are_set_aside(spark, tmp_path
 
 
 def test_sessions_ignore_the_order_of_arrival(spark, tmp_path, awkward_dir):
-    inbox, table = Inbox(spark, tmp_path, "feed_frames"), sessions.session_table(spark, tmp_path / "sessions")
-    inbox.feed(lambda: sessions.start_sessions(inbox.stream, table, tmp_path / "checkpoint"), *thirds("feed_frames"))
-    assert_same(table.rows(), run_sql("feed_sessions_stream", awkward_dir))
+    inbox, grouper = Inbox(spark, tmp_path, "feed_frames"), FeedSessions(spark, tmp_path)
+    inbox.feed(lambda: grouper.start(inbox.stream), *thirds("feed_frames"))
+    assert_same(grouper.sessions.read(), run_sql("feed_sessions_stream", awkward_dir))
 
 
 def test_the_watchdog_ignores_order_within_its_allowance(spark, tmp_path, awkward_dir, monkeypatch):
-    inbox, clock = Inbox(spark, tmp_path, "feed_frames"), Clock(spark, tmp_path / "clock")
-    alerts, frames = watchdog.alert_table(spark, tmp_path / "alerts"), inbox.stream.where(F.col("received_at") <= AS_OF)
+    inbox, watchdog = Inbox(spark, tmp_path, "feed_frames"), Watchdog(spark, tmp_path)
 
     def start():
-        return watchdog.start_watchdog(frames, alerts, tmp_path / "checkpoint", clock, disorder=DAY)
+        return watchdog.start(inbox.stream.where(F.col("received_at") <= AS_OF), disorder=DAY)
 
     inbox.feed(start, *thirds("feed_frames"))
-    clock.advance(AS_OF)
-    crash_before_commit(monkeypatch, start, "alerts")
+    watchdog.clock.advance(AS_OF)
+    crash_at_commit(monkeypatch, start, "alerts", committed=True)
     inbox.feed(start, [])
-    assert_same(alerts.read(), run_sql("stall_alerts", awkward_dir))
+    assert_same(watchdog.alerts.read(), run_sql("stall_alerts", awkward_dir))
 
 
 def test_the_live_watchdog_alerts_on_silent_feeds_only(spark, tmp_path):
-    inbox, alerts = Inbox(spark, tmp_path, "feed_frames"), watchdog.alert_table(spark, tmp_path / "alerts")
-    gap, deadline = timedelta(seconds=5), time.monotonic() + 90
+    inbox, watchdog = Inbox(spark, tmp_path, "feed_frames"), Watchdog(spark, tmp_path, timedelta(seconds=10))
+    deadline = time.monotonic() + 120
 
     def keep_one_feed_alive():
         inbox.deliver([(0, 1, trade_frame(), None), (0, 2, '{"type":"ping"}', None)])
-        return time.monotonic() > deadline or {(2,), (3,)} <= set(rows(alerts.read(), "feed_id"))
+        time.sleep(0.5)
+        return time.monotonic() > deadline or {(2,), (3,)} <= set(rows(watchdog.alerts.read(), "feed_id"))
 
-    with watchdog.start_live_watchdog(inbox.stream, alerts, tmp_path / "checkpoint", [3], gap) as service:
-        service.run_until(keep_one_feed_alive, poll_seconds=0.2)
-    assert set(rows(alerts.read(), "feed_id")) == {(2,), (3,)}
+    with watchdog.start_live(inbox.stream, expected_feeds=[3]) as service:
+        service.run_until(keep_one_feed_alive)
+    assert set(rows(watchdog.alerts.read(), "feed_id")) == {(2,), (3,)}
 
 
 def test_the_drill_rearms_for_every_feed(spark, awkward_dir):
     gap = timedelta(seconds=1)
-    waits = {(feed, (fired_at - last_seen) / gap) for feed, last_seen, fired_at in rows(live_stall_alerts(spark, awkward_dir, gap))}
+    alerts = rows(live_stall_alerts(spark, awkward_dir, gap))
+    waits = {(feed, (fired_at - last_seen) / gap) for feed, last_seen, fired_at in alerts}
     assert waits >= {(feed, number) for feed in range(1, 7) for number in (1, 2)}
 
 
 def test_move_alerts_are_not_repeated_after_a_crash(spark, tmp_path, monkeypatch):
     inbox, watcher = Inbox(spark, tmp_path, "tick_history"), MoveAlerts(spark, tmp_path)
     inbox.deliver([tick("A", 0, 100.0), tick("A", 1, 102.0), tick("A", 2, 102.9)])
-    crash_before_commit(monkeypatch, lambda: watcher.start(inbox.stream), "anchors")
+    crash_at_commit(monkeypatch, lambda: watcher.start(inbox.stream), "anchors")
     inbox.feed(lambda: watcher.start(inbox.stream), [tick("A", 3, 103.1), tick("B", 3, 1.0), tick("B", 4, None)])
     assert_rows(watcher.alerts.read(), [("A", 1, at(1), 102.0, 100.0), ("A", 2, at(3), 103.1, 102.0)])
 
@@ -158,7 +160,7 @@ def test_requests_and_ticks_may_arrive_in_any_order(spark, tmp_path, awkward_dir
     for asked, traded in zip(thirds("price_lookups"), thirds("tick_history")):
         lookups.deliver(asked)
         ticks.feed(lambda: matcher.start(lookups.stream, ticks.stream), traded)
-    assert_same(matcher.answers.rows(), run_sql("next_tick_stream", awkward_dir))
+    assert_same(matcher.answers.read(), run_sql("next_tick_stream", awkward_dir))
 
 
 def test_late_samples_revise_the_line(spark, tmp_path, awkward_dir):
@@ -166,7 +168,7 @@ def test_late_samples_revise_the_line(spark, tmp_path, awkward_dir):
     late = [row for row in SHUFFLED["metric_samples"] if at(14_000) < row[2] < at(14_400)]
     others = [row for row in SHUFFLED["metric_samples"] if not at(14_000) < row[2] < at(14_400)]
     inbox.feed(lambda: dashboard.follow_samples(inbox.stream), others[::2], others[1::2], late)
-    assert_same(dashboard.line.rows(), run_sql("throughput_series_stream", awkward_dir))
+    assert_same(dashboard.line.read(), run_sql("throughput_series_stream", awkward_dir))
 
 
 def test_panels_from_scrapes_equal_the_batch_queries_and_old_samples_expire(spark, tmp_path, awkward_dir):
@@ -195,7 +197,7 @@ def test_stopping_finishes_the_batch_in_progress(spark, tmp_path):
         finished.append(data.count())
 
     def start():
-        return Service([each_batch(inbox.stream, slow_write, tmp_path / "checkpoint")])
+        return each_batch(inbox.stream, slow_write, tmp_path / "checkpoint")
 
     inbox.deliver([("A",)])
     with start():

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.support import assert_rows, assert_same, at, rows, run_sql, tick
 from tickweir import schemas
+from tickweir.defaults import SAMPLE_MAX_AGE
 from tickweir.plans.catalog import jobs
 from tickweir.sources import captures
 from tickweir.sources.dataset import load
-from tickweir.sources.stores import History, LatestPrices, SampleStore
+from tickweir.sources.stores import History, LatestPrices, sample_store
 from tickweir.sources.table import Batch, Table
 
 JOBS = jobs()
@@ -112,7 +113,8 @@ def test_the_compaction_report(spark, awkward_dir):
     ticks = run_sql("write_history", awkward_dir).to_pandas().groupby("trade_date")
     times = [edge.dt.tz_localize("UTC") for edge in (ticks.trade_ts.min(), ticks.trade_ts.max())]
     report = JOBS["history_compaction"](spark, awkward_dir)
-    assert_rows(report.drop("files_before", "files_after"), zip(ticks.groups, ticks.size(), ticks.symbol.nunique(), *times))
+    expected = zip(ticks.groups, ticks.size(), ticks.symbol.nunique(), *times)
+    assert_rows(report.drop("files_before", "files_after"), expected)
     assert all(1 == after <= before for before, after in rows(report, "files_before", "files_after"))
 
 
@@ -150,9 +152,9 @@ def test_a_repeated_or_stale_upsert_changes_no_price(spark, tmp_path):
 def test_sample_retention_is_repeatable_and_blocks_expire_whole(spark, awkward_dir, tmp_path):
     first, second = (JOBS["sample_retention"](spark, awkward_dir, tmp_path) for _ in range(2))
     assert_same(first, second)
-    store = SampleStore(spark, tmp_path / "samples")
+    store = sample_store(spark, tmp_path)
     newer = store.read().where(F.col("ts") >= at(4 * awkward.HOUR)).count()
-    store.expire(at(17 * awkward.HOUR))
+    store.expire(at(17 * awkward.HOUR), SAMPLE_MAX_AGE)
     assert 0 < store.read().count() == newer
 
 
@@ -165,7 +167,8 @@ def test_topic_retention_stores_what_it_reports(spark, awkward_dir, tmp_path):
 def test_bad_lines_and_unknown_targets_are_quarantined(spark, tmp_path):
     # The broken line is made up for the test.
     long_label = r"a\"" * 50_000
-    scrapes = [(1, 1, at(0), f'# note\nup{{a=1}} 1\nup{{a="{long_label}"}} 1'), (2, 9, at(0), "up 1"), (3, 1, at(0), None)]
+    body = f'# note\nup{{a=1}} 1\nup{{a="{long_label}"}} 1'
+    scrapes = [(1, 1, at(0), body), (2, 9, at(0), "up 1"), (3, 1, at(0), None)]
     folder = awkward.write_tables(tmp_path, {"scrapes": scrapes, "scrape_targets": [(1, "job", "host.invalid:1")]})
     assert rows(JOBS["collect_samples"](spark, folder, tmp_path), "scrape_id", "line_no") == [(1, 3)]
     expected = [(1, 2, "bad_line", "up{a=1} 1"), (2, None, "unknown_target", "up 1")]

@@ -4,21 +4,24 @@ A topic is a folder or ``kafka://HOST:PORT``. The functions that return a servic
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweir import schemas
 from tickweir.defaults import STALL_GAP, TICK_TOPIC
 from tickweir.operators.wire import decode_capture
-from tickweir.sources.captures import read_files, read_frames
-from tickweir.sources.stores import TARGET_FILE_BYTES, History, LatestPrices, frame_quarantine, record_quarantine
+from tickweir.sources.captures import read_files, read_frames, spread
+from tickweir.sources.stores import TARGET_FILE_BYTES
 from tickweir.sources.table import Table
 from tickweir.sources.topic import broker_options, read_topic
-from tickweir.streaming import consumers, producer, watchdog
 from tickweir.streaming.bars import RevisedBars
+from tickweir.streaming.consumers import Application, HistoryConsumer, PriceConsumer
 from tickweir.streaming.dashboard import Dashboard, wall_clock
+from tickweir.streaming.producer import Producer
 from tickweir.streaming.service import Service
+from tickweir.streaming.sessions import FeedSessions
+from tickweir.streaming.watchdog import Watchdog
 
 # A service that has fallen behind catches up in batches of at most this size.
 FILE_BATCH = {"maxBytesPerTrigger": str(16 * 2**30)}
@@ -33,10 +36,10 @@ def publish(
     topic: str = TICK_TOPIC,
     format: str = "parquet",
     symbols: Sequence[str] | None = None,
+    now: datetime | None = None,
 ) -> dict[str, int]:
     """Publish the ticks of a finished capture of frames to a topic."""
-    quarantine = frame_quarantine(spark, f"{home}/lost_frames")
-    return producer.publish(read_frames(spark, source, format), target, quarantine, topic, symbols)
+    return Producer(spark, home, target, topic, symbols, now).publish(spread(read_frames(spark, source, format)))
 
 
 def produce(
@@ -47,23 +50,20 @@ def produce(
     topic: str = TICK_TOPIC,
     format: str = "parquet",
     symbols: Sequence[str] | None = None,
+    now: datetime | None = None,
 ) -> Service:
     """Publish ticks to a topic as files of frames arrive."""
-    frames, quarantine = _arriving_frames(spark, source, format), frame_quarantine(spark, f"{home}/lost_frames")
-    return producer.start_producer(frames, target, quarantine, f"{home}/checkpoints/producer", topic, symbols)
+    return Producer(spark, home, target, topic, symbols, now).start(_arriving_frames(spark, source, format))
 
 
 def keep_history(spark: SparkSession, source: str, home: str, topic: str = TICK_TOPIC) -> Service:
     """Append a topic's ticks to the history table."""
-    history, quarantine = History(spark, f"{home}/history"), record_quarantine(spark, f"{home}/bad_records")
-    records = _arriving_records(spark, source, topic)
-    return consumers.start_history(records, history, quarantine, f"{home}/checkpoints/history")
+    return HistoryConsumer(spark, home).start(_arriving_records(spark, source, topic))
 
 
 def keep_prices(spark: SparkSession, source: str, home: str, topic: str = TICK_TOPIC) -> Service:
     """Keep the table of latest prices current from a topic."""
-    records, prices = _arriving_records(spark, source, topic), LatestPrices(spark, f"{home}/prices")
-    return consumers.start_latest_prices(records, prices, f"{home}/checkpoints/prices")
+    return PriceConsumer(spark, home).start(_arriving_records(spark, source, topic))
 
 
 def keep_bars(spark: SparkSession, source: str, home: str, topic: str = TICK_TOPIC) -> Service:
@@ -71,16 +71,21 @@ def keep_bars(spark: SparkSession, source: str, home: str, topic: str = TICK_TOP
     return RevisedBars(spark, home).start(_arriving_records(spark, source, topic))
 
 
+def keep_sessions(spark: SparkSession, source: str, home: str, format: str = "parquet") -> Service:
+    """Keep the table of each feed's unbroken sessions current as files of frames arrive."""
+    return FeedSessions(spark, home).start(_arriving_frames(spark, source, format))
+
+
 def application(
     spark: SparkSession,
     source: str,
     home: str,
-    broker: str | None = None,
+    target: str | None = None,
     format: str = "parquet",
     symbols: Sequence[str] | None = None,
 ) -> Service:
     """Run the producer, the history consumer and the price consumer together."""
-    return consumers.Application(spark, home, broker).start(_arriving_frames(spark, source, format), symbols)
+    return Application(Producer(spark, home, target, symbols=symbols)).start(_arriving_frames(spark, source, format))
 
 
 def watch(
@@ -92,8 +97,7 @@ def watch(
     gap: timedelta = STALL_GAP,
 ) -> Service:
     """Alert by the wall clock when a feed stalls, or when one of the listed feeds never starts."""
-    frames, alerts = _arriving_frames(spark, source, format), watchdog.alert_table(spark, f"{home}/stall_alerts")
-    return watchdog.start_live_watchdog(frames, alerts, f"{home}/checkpoints/watchdog", feeds, gap)
+    return Watchdog(spark, home, gap).start_live(_arriving_frames(spark, source, format), feeds)
 
 
 def monitor(spark: SparkSession, source: str, targets: str, home: str, topic: str = TICK_TOPIC) -> Service:
@@ -109,13 +113,12 @@ def panels(spark: SparkSession, home: str) -> DataFrame:
 
 def backfill(spark: SparkSession, source: str, home: str, topic: str = TICK_TOPIC) -> None:
     """Add to the history the ticks of a topic or a capture that it lacks."""
-    history, quarantine = History(spark, f"{home}/history"), record_quarantine(spark, f"{home}/bad_records")
-    consumers.backfill(history, quarantine, decode_capture(read_topic(spark, source, topic)))
+    HistoryConsumer(spark, home).backfill(decode_capture(read_topic(spark, source, topic)))
 
 
 def compact(spark: SparkSession, home: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the history's small files into large ones, and list each date's files."""
-    history = History(spark, f"{home}/history")
+    history = HistoryConsumer(spark, home).history
     history.compact(file_bytes)
     return history.files()
 

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 
-def sum_over_rows(rows: DataFrame, contribution: Callable[[pd.DataFrame], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_over_rows(rows: DataFrame, contribution: Callable[[pd.DataFrame], np.ndarray], shape: tuple) -> np.ndarray:
     """Add up ``contribution`` over all batches of rows. Spark merges the tasks' sums cell by cell."""
 
     def task_sum(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -30,7 +30,7 @@ def symbol_features(ticks: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("ticks"),
             F.expr("sum(ln(price) + ln(volume)) AS log_values"),
-            F.expr("ln(max(price)) - ln(min(price)) AS log_range"),
+            F.expr("ln(max(price) / min(price)) AS log_range"),
         )
         .groupBy("symbol")
         .agg(

@@ -51,7 +51,8 @@ def price_direction(ticks: DataFrame, test_from: datetime, penalty: float = 0.00
     training = examples.where(F.col("next_start") < test_from)
     probability = "double(NULL)"
     if training.selectExpr("any(went_up) AND NOT every(went_up)").first()[0]:
-        labelled = training.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("double(went_up) AS label"))
+        features = array_to_vector(F.array(*FEATURES)).alias("features")
+        labelled = training.select(features, F.expr("double(went_up) AS label"))
         # MLlib halves its penalty.
         model = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12).fit(labelled)
         log_odds = linear_term(("1", *FEATURES), (model.intercept, *model.coefficients.toArray()))

@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.defaults import DAY, HOUR
@@ -11,6 +11,7 @@ from tickweir.functions.instants import micros, micros_between, period_number, p
 from tickweir.models.linear import exact_least_squares, least_absolute_error, linear_term
 from tickweir.operators.correlation import MIN_HOURS
 from tickweir.operators.hosts import DISK_AVAILABLE
+from tickweir.operators.offsets import offset_bit, offset_word
 from tickweir.operators.series import SERIES_ID, select_series, to_series, with_names
 from tickweir.operators.ticks import last_tick, priced
 from tickweir.session import materialize
@@ -18,6 +19,10 @@ from tickweir.session import materialize
 # A close this far in log price from its hour's mean is taken for a misprint that will be undone.
 _STRAY_CLOSE = 0.04
 
+# One symbol's move counts towards the market's unrest as at most this many of its typical moves.
+_MAX_UNREST = 4
+_RECENT_HOURS = 5
+
 
 def throughput_forecast(
     records: DataFrame, test_from: datetime, period: timedelta = timedelta(minutes=10), memory: int = 6
@@ -27,30 +32,8 @@ def throughput_forecast(
     One linear model for all partitions of the topic learns, on earlier periods, from the previous
     count and the mean of the previous ``memory``. Empty periods count as 0.
     """
-    counts = materialize(
-        records.select("partition_id", "record_offset", period_number("sent_at", period).alias("period"))
-        .groupBy("partition_id", "period", F.shiftright("record_offset", 6))
-        .agg(F.expr("bit_count(bit_or(shiftleft(1L, int(record_offset & 63)))) AS distinct_offsets"))
-        .groupBy("partition_id", "period")
-        .agg(F.sum("distinct_offsets").alias("records"))
-    )
-    first, last = counts.selectExpr("coalesce(min(period), 0)", "coalesce(max(period), 0)").first()
-    in_order = Window.partitionBy("partition_id").orderBy("period")
-    examples = (
-        counts.select("partition_id")
-        .distinct()
-        .selectExpr("*", f"explode(sequence({first}L, {last}L)) AS period")
-        .join(counts, ["partition_id", "period"], "left")
-        .fillna(0, "records")
-        .withColumns(
-            {
-                "period_start": period_start("period", period),
-                "previous": F.lag("records").over(in_order),
-                "recent": F.sum("records").over(in_order.rowsBetween(-memory, -1)),
-            }
-        )
-        .where(F.col("period") >= first + memory)
-    )
+    examples = _count_features(materialize(_period_counts(records, period)), memory)
+    examples = examples.withColumn("period_start", period_start("period", period))
     features = {"1": Fraction(1), "previous": Fraction(1), "recent": Fraction(1, memory)}
     tested = F.col("period_start") >= test_from
     weights = exact_least_squares(examples.where(~tested), features, "records")
@@ -65,45 +48,8 @@ def volatility_forecast(ticks: DataFrame, test_from: datetime, min_hours: int =
     whole market was an hour earlier, and the way back from a stray close. Sizes have heavy tails, so
     the blend is fitted for least absolute error, on the hours that end by ``test_from``.
     """
-    in_order = Window.partitionBy("symbol").orderBy("hour")
-    close, previous_close = F.col("close"), F.lag("close").over(in_order)
-    sizes = materialize(
-        priced(ticks)
-        .groupBy(period_number("trade_ts", HOUR).alias("hour"), "symbol")
-        .agg(last_tick()["price"].alias("close"), F.avg(F.log("price")).alias("level"))
-        .select(
-            "symbol",
-            "hour",
-            F.when(F.lag("hour").over(in_order) == F.col("hour") - 1, F.abs(F.log(close / previous_close))).alias("actual"),
-            F.abs(F.log(previous_close) - F.lag("level").over(in_order)).alias("stray"),
-        )
-        .where("actual IS NOT NULL")
-    )
     trained = F.col("hour") < period_number(F.lit(test_from), HOUR)
-    symbol = Window.partitionBy("symbol")
-    known = (
-        sizes.withColumns(
-            {
-                "typical": F.percentile_approx(F.when(trained, F.col("actual")), 0.5).over(symbol),
-                "trained_hours": F.count_if(trained).over(symbol),
-                "recent": F.percentile("actual", 0.5).over(in_order.rowsBetween(-5, -1)),
-            }
-        )
-    ).where(F.col("trained_hours") >= min_hours)
-    market = known.groupBy((F.col("hour") + 1).alias("hour")).agg(
-        F.expr("avg(if(typical > 0, least(actual / typical, 4), NULL)) AS unrest")
-    )
-    examples = materialize(
-        known.join(market, "hour", "left").selectExpr(
-            "symbol",
-            "hour",
-            "actual",
-            "typical",
-            "coalesce(recent, typical) AS recent",
-            "typical * coalesce(unrest, 1) AS market",
-            f"if(stray > {_STRAY_CLOSE}, stray, 0) AS rebound",
-        )
-    )
+    examples = materialize(_move_features(materialize(_move_sizes(ticks)), trained, min_hours))
     start = {"typical": 1, "recent": 0, "market": 0, "rebound": 1}
     weights = least_absolute_error(examples.where(trained), start, "actual")
     return examples.select(
@@ -138,3 +84,64 @@ def disk_fill_forecast(samples: DataFrame, now: datetime, horizon: timedelta = D
         )
     )
     return with_names(trends, disks).drop("metric")
+
+
+def _period_counts(records: DataFrame, period: timedelta) -> DataFrame:
+    """Distinct records per partition and period. Offsets are shuffled as bits, 64 to a row."""
+    return (
+        records.groupBy("partition_id", period_number("sent_at", period).alias("period"), offset_word())
+        .agg(F.bit_count(F.bit_or(offset_bit())).alias("distinct_offsets"))
+        .groupBy("partition_id", "period")
+        .agg(F.sum("distinct_offsets").alias("records"))
+    )
+
+
+def _count_features(counts: DataFrame, memory: int) -> DataFrame:
+    """Every period with ``memory`` before it: its count, the ``previous`` one, and the ``recent`` ones' sum."""
+    first, last = counts.selectExpr("coalesce(min(period), 0)", "coalesce(max(period), 0)").first()
+    grid = counts.select("partition_id").distinct().selectExpr("*", f"explode(sequence({first}L, {last}L)) AS period")
+    in_order = Window.partitionBy("partition_id").orderBy("period")
+    return (
+        grid.join(counts, ["partition_id", "period"], "left")
+        .fillna(0, "records")
+        .withColumn("previous", F.lag("records").over(in_order))
+        .withColumn("recent", F.sum("records").over(in_order.rowsBetween(-memory, -1)))
+        .where(F.col("period") >= first + memory)
+    )
+
+
+def _move_sizes(ticks: DataFrame) -> DataFrame:
+    """The ``actual`` size of each hourly return, and how far the close before it had strayed from its hour."""
+    in_order = Window.partitionBy("symbol").orderBy("hour")
+    return (
+        priced(ticks)
+        .groupBy(period_number("trade_ts", HOUR).alias("hour"), "symbol")
+        .agg(last_tick()["price"].alias("close"), F.avg(F.log("price")).alias("level"))
+        .withColumn("before", F.lag(F.struct("hour", "close", "level")).over(in_order))
+        .where("before.hour = hour - 1")
+        .selectExpr(
+            "symbol", "hour", "abs(ln(close / before.close)) AS actual", "abs(ln(before.close) - before.level) AS stray"
+        )
+    )
+
+
+def _move_features(sizes: DataFrame, trained: Column, min_hours: int) -> DataFrame:
+    """What was known before each return, for symbols with at least ``min_hours`` returns in training."""
+    symbol = Window.partitionBy("symbol")
+    known = sizes.select(
+        "*",
+        F.percentile(F.when(trained, F.col("actual")), 0.5).over(symbol).alias("typical"),
+        F.count_if(trained).over(symbol).alias("trained_hours"),
+        F.percentile("actual", 0.5).over(symbol.orderBy("hour").rowsBetween(-_RECENT_HOURS, -1)).alias("recent"),
+    ).where(F.col("trained_hours") >= min_hours)
+    unrest = F.expr(f"avg(if(typical > 0, least(actual / typical, {_MAX_UNREST}), NULL)) AS unrest")
+    market = known.groupBy(F.expr("hour + 1 AS hour")).agg(unrest)
+    return known.join(market, "hour", "left").selectExpr(
+        "symbol",
+        "hour",
+        "actual",
+        "typical",
+        "coalesce(recent, typical) AS recent",
+        "typical * coalesce(unrest, 1) AS market",
+        f"if(stray > {_STRAY_CLOSE}, stray, 0) AS rebound",
+    )

@@ -117,7 +117,8 @@ def _chain(summaries: pa.Table, threshold: float) -> pa.Table:
     for summary in summaries.sort_by(SLICE).to_struct_array():
         opened = _moved(summary["openings"].values.to_numpy(), anchor, threshold)
         if opened.any():
-            entries.append({"symbol": summary["symbol"], SLICE: summary[SLICE], "anchor": anchor, "moves_before": moves})
+            piece = {name: summary[name] for name in ("symbol", SLICE)}
+            entries.append({**piece, "anchor": anchor, "moves_before": moves})
             anchor = summary["endings"][opened.argmax()].as_py()
             moves += summary["moves"][opened.argmax()].as_py()
     return pa.Table.from_pylist(entries)

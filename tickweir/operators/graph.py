@@ -37,18 +37,13 @@ def shortest_products(links: DataFrame, origin: str) -> DataFrame:
     reached = links.sparkSession.range(1, numPartitions=1).select(
         F.lit(origin).alias("node"), F.expr("0 AS hops"), F.expr("string(NULL) AS via"), F.expr("1D AS product")
     )
-    frontier = reached
-    for hops in count(1):
-        frontier = materialize(
-            links.join(frontier.selectExpr("node AS source", "product"), "source")
-            .join(reached, "node", "left_anti")
-            .groupBy("node")
-            .agg(F.expr("min(struct(via, product * factor AS product)) AS best"))
-            .select("node", F.lit(hops).alias("hops"), "best.*")
-        )
+    for hops in count():
+        frontier = reached.where(F.col("hops") == hops).withColumnRenamed("node", "source").drop("via")
         if frontier.isEmpty():
             return reached
-        reached = reached.union(frontier)
+        offers = links.join(frontier, "source").selectExpr("node", "hops + 1", "via", "product * factor")
+        best = reached.union(offers).groupBy("node").agg(F.expr("min(struct(hops, via, product)) AS best"))
+        reached = materialize(best.select("node", "best.*"))
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
@@ -57,5 +52,5 @@ def _with_least_neighbour(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points to a root has no other link."""
-    ends = links.selectExpr("inline(array(struct(node AS name, true AS points), struct(root AS name, false AS points)))")
+    ends = links.selectExpr("node AS name", "true AS points").union(links.selectExpr("root", "false"))
     return ends.groupBy("name").agg(F.expr("any(points) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()

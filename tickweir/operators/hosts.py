@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import HOUR, SAMPLE_BLOCK
@@ -89,7 +89,7 @@ def cpu_usage(samples: DataFrame, period: timedelta = timedelta(minutes=5)) -> D
 def memory_readings(samples: DataFrame) -> DataFrame:
     """``(instance, ts, used_share)`` wherever a host reported both its total and its available memory."""
 
-    def reported(metric: str):
+    def reported(metric: str) -> Column:
         return F.max(F.when(F.col("metric") == metric, F.col("sample_value")))
 
     return (

@@ -28,10 +28,8 @@ def venue_spreads(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
             F.max("price").alias("high_price"),
         )
         .where("venues > 1")
-        .selectExpr(
-            "base_asset", "quote_asset", "* EXCEPT (base_asset, quote_asset)",
-            "(high_price - low_price) / low_price AS spread",
-        )
+        .selectExpr("base_asset", "quote_asset", "* EXCEPT (base_asset, quote_asset)")
+        .withColumn("spread", F.expr("(high_price - low_price) / low_price"))
     )
 
 

@@ -27,12 +27,13 @@ def price_spikes(ticks: DataFrame, reach: int = 10, threshold: float = 0.05) ->
         return F.collect_list("price").over(window.rowsBetween(-reach, reach))
 
     def near_an_end(distance: int) -> Column:
-        return F.lag("price", distance).over(slices.window).isNull() | F.lead("price", distance).over(slices.window).isNull()
+        before, after = (F.lag("price", offset).over(slices.window) for offset in (distance, -distance))
+        return before.isNull() | after.isNull()
 
     inner = rows.withColumn("near", neighbours(slices.window)).where(F.size("near") > 2 * reach)
-    marks = {"place": F.row_number().over(slices.window), "at_end": near_an_end(reach), "needed": near_an_end(2 * reach)}
+    place = F.row_number().over(slices.window)
     ends = (
-        rows.withColumns(marks)
+        rows.withColumns({"place": place, "at_end": near_an_end(reach), "needed": near_an_end(2 * reach)})
         .where("needed")
         .withColumn("near", neighbours(Window.partitionBy("symbol").orderBy(SLICE, "place")))
         .where("at_end")

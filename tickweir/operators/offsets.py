@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.defaults import HOUR, OFFSET_METRIC, SAMPLE_STEP, TOPIC_MAX_AGE
@@ -14,6 +14,16 @@ PARTITION = ("topic", "partition_id")
 READER = ("consumer_group", *PARTITION)
 
 
+def offset_word() -> Column:
+    """Which run of 64 offsets a record is in. Offsets are dense, so sets of them pack well as bits."""
+    return F.shiftright("record_offset", 6)
+
+
+def offset_bit() -> Column:
+    """The bit that stands for a record within its ``offset_word``."""
+    return F.expr("shiftleft(1L, int(record_offset & 63))")
+
+
 def record_sizes(records: DataFrame) -> DataFrame:
     """Each record once, with its value replaced by its ``size`` in bytes."""
     size = F.coalesce(F.octet_length("record_value"), F.lit(0)).cast("bigint")

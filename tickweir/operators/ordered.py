@@ -19,7 +19,7 @@ from tickweir.session import shuffle_partitions
 SLICE = "slice_no"
 
 # A key is cut if it is more than an eighth of a task's share and has more than this many rows.
-MAX_UNCUT_ROWS = 10_000
+MAX_UNCUT_ROWS = 50_000
 
 _PROBES_PER_TASK = 64
 _PROBES_PER_SLICE = 2

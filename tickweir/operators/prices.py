@@ -160,13 +160,13 @@ def downsample(ticks: DataFrame, band_width: float = 0.004) -> DataFrame:
     the latest point kept before it.
     """
     band = F.floor(F.log("price") / band_width)
-    hour = period_number("trade_ts", HOUR)
-    ends = priced(ticks).groupBy("symbol").agg(F.max("trade_ts").alias("trade_ts"))
+    piece, hour = ["hour", "symbol"], period_number("trade_ts", HOUR)
+    ends = priced(ticks).groupBy("symbol").agg(F.max(hour).alias("hour"), F.max("trade_ts").alias("last_ts"))
     return (
         price_points(ticks)
         .withColumn("hour", hour)
-        .withColumn("moved", ~band.eqNullSafe(F.lag(band).over(Window.partitionBy("hour", "symbol").orderBy("trade_ts"))))
-        .join(ends.select(hour.alias("hour"), "symbol", F.col("trade_ts").alias("last_ts")), ["hour", "symbol"], "left")
+        .withColumn("moved", ~band.eqNullSafe(F.lag(band).over(Window.partitionBy(*piece).orderBy("trade_ts"))))
+        .join(ends, piece, "left")
         .where("moved OR trade_ts = last_ts")
         .select("symbol", "trade_ts", "price")
     )

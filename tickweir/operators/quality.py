@@ -18,6 +18,9 @@ TICK_IDENTITY = ("timestamp_ms", "symbol", "price", "volume", "received_at")
 
 _LOT = 100_000
 
+# Sketches of this size are off by less than 0.0004 in rank 99 times out of 100.
+_SKETCH_SIZE = 8192
+
 
 def subscription_coverage(ticks: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """For every symbol asked for or stored: whether it was asked for, and how much and when it delivered."""
@@ -72,14 +75,24 @@ def exact_delays(ticks: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> Da
     )
 
 
-def estimated_delays(ticks: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2000) -> DataFrame:
-    """Percentiles of the delay per hour of arrival and overall, within ``1 / accuracy`` of their rank."""
-    quantiles = F.percentile_approx("delay_us", [pct / 100 for pct in percents], accuracy)
-    delays = ticks.select(floor_to("received_at", HOUR).alias("hour_start"), _delay())
+def estimated_delays(ticks: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of the delay per hour of arrival and overall, from mergeable KLL sketches.
+
+    Each tick enters only its hour's sketch, and the overall figures come from merging those.
+    """
+    hours = (
+        ticks.select(floor_to("received_at", HOUR).alias("hour_start"), _delay())
+        .groupBy("hour_start")
+        .agg(F.count("*").alias("ticks"), F.kll_sketch_agg_bigint("delay_us", _SKETCH_SIZE).alias("sketch"))
+    )
+    readings = [
+        F.expr(f"struct({pct} AS pct, kll_sketch_get_quantile_bigint(sketch, {pct / 100}D) AS delay_us)")
+        for pct in percents
+    ]
     return (
-        delays.rollup("hour_start")
-        .agg(F.count("*").alias("ticks"), quantiles.alias("delay_us"))
-        .select("hour_start", "ticks", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "delay_us")))
+        hours.rollup("hour_start")
+        .agg(F.sum("ticks").alias("ticks"), F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE).alias("sketch"))
+        .select("hour_start", "ticks", F.inline(F.array(*readings)))
         .select("hour_start", "pct", "ticks", "delay_us")
     )
 
@@ -136,9 +149,19 @@ def tally_sides(topic_ticks: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def reconcile(topic_ticks: DataFrame, history: DataFrame) -> DataFrame:
-    """Per hour of arrival, the ticks found on both sides and each side's surplus."""
+    """Per hour of arrival, the ticks found on both sides and each side's surplus.
+
+    History usually reaches much further back than the topic. Its ticks from outside the topic's span
+    can match nothing, so they lose their identity and are merely counted before the shuffle.
+    """
+    span = topic_ticks.selectExpr("struct(min(received_at) AS first, max(received_at) AS last)").scalar()
+    comparable = history.withColumn("span", span).selectExpr(
+        *(f"if(received_at BETWEEN span.first AND span.last, {name}, NULL) AS {name}" for name in TICK_IDENTITY[:-1]),
+        "received_at",
+    )
+    arrival = F.when(F.isnull("timestamp_ms"), floor_to("received_at", HOUR)).otherwise(F.col("received_at"))
     return (
-        tally_sides(topic_ticks, history)
+        tally_sides(topic_ticks, comparable.withColumn("received_at", arrival))
         .withColumn("matched", F.least("in_topic", "in_history"))
         .groupBy(floor_to("received_at", HOUR).alias("hour_start"))
         .agg(

@@ -92,7 +92,8 @@ def range_windows(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_S
             f"at + {span_us - 1} - pmod(at + {span_us - 1}, {step_us}) AS last_step",
         )
         .where("first_step <= last_step")
-        .selectExpr("*", f"explode(sequence(first_step - pmod(first_step, {block_us}), last_step, {block_us})) AS block")
+        .withColumn("first_block", F.expr(f"first_step - pmod(first_step, {block_us})"))
+        .withColumn("block", F.expr(f"explode(sequence(first_block, last_step, {block_us}))"))
         .repartition(*keys, "block")
         .withColumns({"previous_at": F.lag("at").over(in_block), "before": F.lag("sample_value").over(in_block)})
     )

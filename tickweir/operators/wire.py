@@ -8,7 +8,7 @@ from tickweir.functions import once, unpack
 from tickweir.functions.amounts import finite_or_null
 from tickweir.functions.instants import from_iso, from_millis, to_iso
 from tickweir.functions.strict_json import is_sound, parse_document, value_kind
-from tickweir.schemas import TICK_COLUMNS
+from tickweir.schemas import PLACE_COLUMNS, TICK_COLUMNS
 
 # The fields of a published tick, in the order in which they are written.
 WIRE_FIELDS = (
@@ -78,9 +78,8 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def split_ticks(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ticks with their places in the log, and the records that are no ticks."""
-    place = ("partition_id", "record_offset")
-    ticks = decoded.where("is_tick").select(*place, *TICK_COLUMNS)
-    return ticks, decoded.where("NOT is_tick").select(*place, "sent_at", "record_value")
+    ticks = decoded.where("is_tick").select(*PLACE_COLUMNS, *TICK_COLUMNS)
+    return ticks, decoded.where("NOT is_tick").select(*PLACE_COLUMNS, "sent_at", "record_value")
 
 
 def decode_capture(records: DataFrame) -> DataFrame:

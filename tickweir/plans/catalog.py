@@ -39,5 +39,7 @@ def plain_sql(name: str) -> str | None:
     if path is None:
         return None
     text = path.read_text()
-    used = [f"{other} AS MATERIALIZED (\n{plain_sql(other)})" for line in _USES.findall(text) for other in line.split(", ")]
-    return f"WITH {', '.join(used)}\nSELECT * FROM (\n{text})" if used else text
+    if not (uses := _USES.search(text)):
+        return text
+    parts = ", ".join(f"{other} AS MATERIALIZED (\n{plain_sql(other)})" for other in uses[1].split(", "))
+    return f"WITH {parts}\nSELECT * FROM (\n{text})"

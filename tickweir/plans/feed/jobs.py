@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweir import commands
 from tickweir.defaults import TICK_TOPIC
 from tickweir.operators import frames, liveness, wire
 from tickweir.plans import AS_OF
@@ -13,10 +14,11 @@ from tickweir.sources import captures
 from tickweir.sources.dataset import load, table_path
 from tickweir.sources.stores import frame_quarantine
 from tickweir.sources.topic import broker_options, read_topic
-from tickweir.streaming import producer, sessions, watchdog
 from tickweir.streaming.consumers import Application
+from tickweir.streaming.producer import Producer
 from tickweir.streaming.replay import Replay
-from tickweir.streaming.service import Clock
+from tickweir.streaming.sessions import FeedSessions
+from tickweir.streaming.watchdog import Watchdog
 
 BROKER_SETTING = "spark.tickweir.broker"
 
@@ -41,7 +43,8 @@ def parse_frames(spark: SparkSession, data_dir: str, home: str | None = None) ->
     capture = f"{home or work_folder(spark, 'capture')}/frames"
     captures.write_frames(read_frames(spark, data_dir), capture)
     parsed = frames.parse_frames(captures.spread(captures.read_frames(spark, capture, "json")))
-    return parsed.selectExpr("frame_id", "received_at", "corrupt", "frame_type", "is_trade", "array_size(data) AS elements")
+    elements = F.array_size("data").alias("elements")
+    return parsed.select("frame_id", "received_at", "corrupt", "frame_type", "is_trade", elements)
 
 
 def keep_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def project_ticks(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
 
 def split_rejects(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Quarantine every frame and element that the producer loses, and list them with the reason."""
-    quarantine = frame_quarantine(spark, f"{home or work_folder(spark, 'rejects')}/lost_frames")
+    quarantine = frame_quarantine(spark, home or work_folder(spark, "rejects"))
     _, rejects = frames.split_rejects(frames.parse_frames(_frames(spark, data_dir)))
     quarantine.replace(rejects)
     return quarantine.read().drop("raw")
@@ -79,8 +82,7 @@ def publish_ticks(
 ) -> DataFrame:
     """Publish all ticks of the capture to a topic folder, and return the records as written."""
     home = home or work_folder(spark, "producer")
-    quarantine = frame_quarantine(spark, f"{home}/lost_frames")
-    producer.publish(_frames(spark, data_dir), f"{home}/topic", quarantine, topic, now=now)
+    commands.publish(spark, table_path(data_dir, "feed_frames"), f"{home}/topic", home, topic, now=now)
     return _published(spark, f"{home}/topic", topic)
 
 
@@ -94,32 +96,30 @@ def publish_to_broker(
     """
     home = home or work_folder(spark, "producer")
     target = broker or spark.conf.get(BROKER_SETTING, None) or f"{home}/topic"
-    sent = producer.publish(_frames(spark, data_dir), target, frame_quarantine(spark, f"{home}/lost_frames"), now=now)
-    report = {"topic": TICK_TOPIC, "dry_run": broker_options(target) is None}
-    return spark.range(1, numPartitions=1).select(
-        *(F.lit(value).alias(name) for name, value in report.items()),
-        *(F.lit(count).cast("bigint").alias(name) for name, count in sent.items()),
+    sent = commands.publish(spark, table_path(data_dir, "feed_frames"), target, home, now=now)
+    return spark.sql(
+        "SELECT :topic AS topic, :dry_run AS dry_run, bigint(:records) AS records, bigint(:value_bytes) AS value_bytes",
+        {"topic": TICK_TOPIC, "dry_run": broker_options(target) is None, **sent},
     )
 
 
 def publish_ticks_stream(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Publish ticks as frames arrive, each exactly once, and return the records as written."""
     home = work_folder(spark, "producer")
-    replay, quarantine = _replay(read_frames(spark, data_dir), home), frame_quarantine(spark, f"{home}/lost_frames")
-    replay.play(
-        lambda: producer.start_producer(replay.stream("frames"), f"{home}/topic", quarantine, f"{home}/checkpoint", now=now)
-    )
+    replay = _replay(read_frames(spark, data_dir), home)
+    replay.play(lambda: commands.produce(spark, replay.inbox("frames"), f"{home}/topic", home, now=now))
     return _published(spark, f"{home}/topic", TICK_TOPIC)
 
 
 def feed_to_consumers_stream(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run the producer and both consumers as one application, and give each symbol's count and latest price."""
     home = work_folder(spark, "application")
-    replay, application = _replay(read_frames(spark, data_dir), home), Application(spark, home)
-    replay.play(lambda: application.start(replay.stream("frames"), load(spark, data_dir, "subscriptions"), now))
-    stored = application.history.read().groupBy("symbol").agg(F.count("*").alias("history_ticks"))
-    latest = application.prices.read().selectExpr("symbol", "timestamp_ms AS latest_ms", "price AS latest_price")
-    return stored.join(latest, "symbol", "left")
+    replay = _replay(read_frames(spark, data_dir), home)
+    application = Application(Producer(spark, home, symbols=load(spark, data_dir, "subscriptions"), now=now))
+    replay.play(lambda: application.start(replay.stream("frames")))
+    history, prices = application.history_consumer.history.read(), application.price_consumer.prices.read()
+    latest = prices.selectExpr("symbol", "timestamp_ms AS latest_ms", "price AS latest_price")
+    return history.groupBy("symbol").agg(F.count("*").alias("history_ticks")).join(latest, "symbol", "left")
 
 
 def detect_stalls(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -141,12 +141,9 @@ def stall_alerts_stream(spark: SparkSession, data_dir: str, now: datetime = AS_O
     """Run the watchdog over the feeds until ``now``: an alert after each 60 seconds without a beat."""
     home = work_folder(spark, "watchdog")
     replay = _replay(read_frames(spark, data_dir).where(F.col("received_at") <= now), home)
-    alerts, clock = watchdog.alert_table(spark, f"{home}/alerts"), Clock(spark, f"{home}/clock")
-    replay.play(
-        lambda: watchdog.start_watchdog(replay.stream("frames"), alerts, f"{home}/checkpoint", clock),
-        at_end=lambda: clock.advance(now),
-    )
-    return alerts.read()
+    watchdog = Watchdog(spark, home)
+    replay.play(lambda: watchdog.start(replay.stream("frames")), at_end=lambda: watchdog.clock.advance(now))
+    return watchdog.alerts.read()
 
 
 def live_stall_alerts(spark: SparkSession, data_dir: str, gap: timedelta = timedelta(seconds=2)) -> DataFrame:
@@ -155,19 +152,19 @@ def live_stall_alerts(spark: SparkSession, data_dir: str, gap: timedelta = timed
     The service itself waits 60 seconds. The drill's shorter ``gap`` only spares the wait.
     """
     home = work_folder(spark, "watchdog")
-    replay, alerts = _replay(read_frames(spark, data_dir), home), watchdog.alert_table(spark, f"{home}/alerts")
+    replay, watchdog = _replay(read_frames(spark, data_dir), home), Watchdog(spark, home, gap)
     replay.deliver_all()
-    with watchdog.start_live_watchdog(replay.stream("frames"), alerts, f"{home}/checkpoint", gap=gap) as service:
-        service.run_until(lambda: service.time_covered() > 2 * gap, poll_seconds=0.1)
-    return alerts.read()
+    with watchdog.start_live(replay.stream("frames")) as service:
+        service.run_for(2 * gap)
+    return watchdog.alerts.read()
 
 
 def feed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each feed's arriving beats into sessions, which a silence of more than 60 seconds ends."""
     home = work_folder(spark, "sessions")
-    replay, table = _replay(read_frames(spark, data_dir), home), sessions.session_table(spark, f"{home}/sessions")
-    replay.play(lambda: sessions.start_sessions(replay.stream("frames"), table, f"{home}/checkpoint"))
-    return table.rows()
+    replay, grouper = _replay(read_frames(spark, data_dir), home), FeedSessions(spark, home)
+    replay.play(lambda: grouper.start(replay.stream("frames")))
+    return grouper.sessions.read()
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweir import commands
 from tickweir.operators import frames, prices
 from tickweir.operators.wire import split_ticks, with_event_time
-from tickweir.schemas import TICK_COLUMNS
+from tickweir.schemas import PLACE_COLUMNS, TICK_COLUMNS
 from tickweir.session import work_folder
 from tickweir.sources.dataset import load, load_decoded
-from tickweir.sources.stores import History, LatestPrices, record_quarantine
-from tickweir.sources.topic import read_topic
-from tickweir.streaming.consumers import backfill, start_history, start_latest_prices
+from tickweir.sources.stores import History, LatestPrices
+from tickweir.streaming.consumers import HistoryConsumer, PriceConsumer
 from tickweir.streaming.replay import Replay
 
 _PRICE = ("symbol", "price", "volume", "timestamp_ms", "received_at")
-_PLACE = ["partition_id", "record_offset"]
 
 
 def keep_subscribed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +25,16 @@ def write_history(spark: SparkSession, data_dir: str, home: str | None = None) -
     """Append the ticks to a history table laid out by trade date, and return the table."""
     history = History(spark, f"{home or work_folder(spark, 'history')}/history")
     history.add(load(spark, data_dir, "tick_history"))
-    return history.read().drop(*_PLACE)
+    return history.read().drop(*PLACE_COLUMNS)
 
 
 def write_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic as it arrives and append every tick, exactly once, to the history table."""
     home = work_folder(spark, "history")
     replay = _replay(spark, data_dir, home)
-    history, quarantine = History(spark, f"{home}/history"), record_quarantine(spark, f"{home}/bad_records")
-    records = read_topic(spark, replay.inbox("records"), streaming=True)
-    replay.play(lambda: start_history(records, history, quarantine, f"{home}/checkpoint"))
-    return history.read().select(*_PLACE, "trade_date", "trade_ts", "symbol", "price", "volume", "received_at")
+    replay.play(lambda: commands.keep_history(spark, replay.inbox("records"), home))
+    history = HistoryConsumer(spark, home).history
+    return history.read().select(*PLACE_COLUMNS, "trade_date", "trade_ts", "symbol", "price", "volume", "received_at")
 
 
 def history_backfill_merge(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -44,12 +42,12 @@ def history_backfill_merge(spark: SparkSession, data_dir: str, home: str | None
 
     Run again in the same ``home``, also after an interruption, it ends in the same table.
     """
-    home = home or work_folder(spark, "backfill")
-    history, quarantine = History(spark, f"{home}/history"), record_quarantine(spark, f"{home}/bad_records")
+    consumer = HistoryConsumer(spark, home or work_folder(spark, "backfill"))
+    history = consumer.history
     if not history.folders():
         history.add(with_event_time(load(spark, data_dir, "tick_history")))
     before = set(history.folders())
-    backfill(history, quarantine, load_decoded(spark, data_dir))
+    consumer.backfill(load_decoded(spark, data_dir))
 
     old = history.read_folders(before).withColumn("added", F.lit(False))
     new = history.read_folders(set(history.folders()) - before).withColumn("added", F.lit(True))
@@ -85,10 +83,9 @@ def latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each symbol's latest price up to date from the topic."""
     home = work_folder(spark, "prices")
-    replay, table = _replay(spark, data_dir, home), LatestPrices(spark, f"{home}/prices")
-    records = read_topic(spark, replay.inbox("records"), streaming=True)
-    replay.play(lambda: start_latest_prices(records, table, f"{home}/checkpoint"))
-    return table.read().select(*_PRICE)
+    replay = _replay(spark, data_dir, home)
+    replay.play(lambda: commands.keep_prices(spark, replay.inbox("records"), home))
+    return PriceConsumer(spark, home).prices.read().select(*_PRICE)
 
 
 def latest_price_upsert(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

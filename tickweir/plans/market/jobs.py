@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickweir import commands
 from tickweir.defaults import DAY
 from tickweir.models import clusters, direction, factors, forecasts
 from tickweir.operators import bars, correlation, markets, moves, prices
@@ -11,7 +12,6 @@ from tickweir.plans import CASH
 from tickweir.session import work_folder
 from tickweir.sources.dataset import load
 from tickweir.sources.table import Table
-from tickweir.sources.topic import read_topic
 from tickweir.streaming.alerts import MoveAlerts
 from tickweir.streaming.bars import ClosedBars, RevisedBars
 from tickweir.streaming.lookups import NextPrices
@@ -33,9 +33,8 @@ def minute_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain one-minute bars straight from the topic, revising a stored bar when a late tick arrives."""
     home = work_folder(spark, "bars")
     replay = Replay(f"{home}/replay", records=(load(spark, data_dir, "topic_records"), "sent_at"))
-    records, revised = read_topic(spark, replay.inbox("records"), streaming=True), RevisedBars(spark, home)
-    replay.play(lambda: revised.start(records))
-    return revised.read()
+    replay.play(lambda: commands.keep_bars(spark, replay.inbox("records"), home))
+    return RevisedBars(spark, home).read()
 
 
 def closed_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def next_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(f"{home}/replay", lookups=(lookups, "asked_at"), ticks=(ticks, "received_at"))
     matcher = NextPrices(spark, home, period=DAY)
     replay.play(lambda: matcher.start(replay.stream("lookups"), replay.stream("ticks")))
-    return matcher.answers.rows()
+    return matcher.answers.read()
 
 
 def rolling_vwap(spark: SparkSession, data_dir: str) -> DataFrame:

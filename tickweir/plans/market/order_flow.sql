@@ -1,7 +1,8 @@
 -- Volume by the direction of the last price change.
 -- uses: traded_ticks
 WITH changes AS (
-    SELECT *, nullif(sign(price - lag(price) OVER (PARTITION BY symbol ORDER BY tick_no)), 0) AS change FROM traded_ticks
+    SELECT *, nullif(sign(price - lag(price) OVER (PARTITION BY symbol ORDER BY tick_no)), 0) AS change
+    FROM traded_ticks
 ), sides AS (
     SELECT *, last_value(change IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY tick_no) AS side FROM changes
 )

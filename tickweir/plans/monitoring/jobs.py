@@ -15,7 +15,7 @@ from tickweir.plans import AS_OF
 from tickweir.session import cached, work_folder
 from tickweir.sources import captures
 from tickweir.sources.dataset import load, table_path
-from tickweir.sources.stores import SampleStore, scrape_quarantine
+from tickweir.sources.stores import sample_store, scrape_quarantine
 from tickweir.streaming.dashboard import Dashboard
 from tickweir.streaming.replay import Replay
 
@@ -29,12 +29,12 @@ def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_samples(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Append the samples of all targets to one table, and quarantine bad lines and unknown targets."""
     home = home or work_folder(spark, "samples")
-    store = SampleStore(spark, f"{home}/samples", schemas.SCRAPED_SAMPLES)
+    store = sample_store(spark, home, schemas.SCRAPED_SAMPLES)
     scrapes = captures.spread(load(spark, data_dir, "scrapes"))
     with cached(exposition.parse_scrapes(scrapes, load(spark, data_dir, "scrape_targets"))) as parsed:
         samples, rejects = exposition.split_samples(parsed)
-        store.add(samples)
-        scrape_quarantine(spark, f"{home}/bad_lines").append(rejects)
+        store.append(samples)
+        scrape_quarantine(spark, home).append(rejects)
     text = series_text(label_set()).alias("series")
     return store.read().select("scrape_id", "line_no", "metric", text, "ts", "sample_value")
 
@@ -47,8 +47,8 @@ def sample_retention(
     max_age: timedelta = SAMPLE_MAX_AGE,
 ) -> DataFrame:
     """Store the last 12 hours of samples in two-hour blocks, and report what each block holds."""
-    store = SampleStore(spark, f"{home or work_folder(spark, 'samples')}/samples")
-    store.keep_recent(_samples(spark, data_dir), now, max_age)
+    store = sample_store(spark, home or work_folder(spark, "samples"))
+    store.replace(retention.retain_by_age(_samples(spark, data_dir), now, max_age, "ts"))
     return hosts.block_contents(store.read())
 
 
@@ -148,10 +148,9 @@ def throughput_series(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 
 def topic_throughput(spark: SparkSession, data_dir: str, home: str | None = None, now: datetime = AS_OF) -> DataFrame:
     """The dashboard's line from the log itself: store each minute's end offsets as samples, then read those."""
-    store = SampleStore(spark, f"{home or work_folder(spark, 'offsets')}/samples")
+    store = sample_store(spark, home or work_folder(spark, "offsets"))
     records = load(spark, data_dir, "topic_records").where(F.col("topic") == TICK_TOPIC)
-    needed = DASHBOARD_SPAN + SERIES_RANGE
-    store.keep_recent(offsets.offset_samples(records, now - needed, now), now, needed)
+    store.replace(offsets.offset_samples(records, now - DASHBOARD_SPAN - SERIES_RANGE, now))
     return throughput.throughput_series(store.read(), now)
 
 
@@ -160,7 +159,7 @@ def throughput_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     home = work_folder(spark, "dashboard")
     replay, dashboard = Replay(f"{home}/replay", samples=(_samples(spark, data_dir), "ts")), Dashboard(spark, home)
     replay.play(lambda: dashboard.follow_samples(replay.stream("samples")))
-    return dashboard.line.rows()
+    return dashboard.line.read()
 
 
 def scrapes_to_dashboard_stream(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

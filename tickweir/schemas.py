@@ -21,3 +21,4 @@ SAMPLES = "metric STRING, labels MAP<STRING, STRING>, ts TIMESTAMP, sample_value
 SCRAPED_SAMPLES = f"scrape_id BIGINT, line_no INT, {SAMPLES}"
 
 TICK_COLUMNS = ("trade_ts", "timestamp_ms", "symbol", "price", "volume", "received_at")
+PLACE_COLUMNS = ("partition_id", "record_offset")

@@ -12,7 +12,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # These two only slow down the building and compiling of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -22,7 +22,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
-def read_frames(spark: SparkSession, path: str, format: str = "parquet", streaming: bool = False, **options) -> DataFrame:
+def read_frames(
+    spark: SparkSession, path: str, format: str = "parquet", streaming: bool = False, **options
+) -> DataFrame:
     """Read captured frames from ``parquet``, ``json`` lines, or ``text`` with one bare message per line.
 
     Bare messages belong to feed 0 and have neither an id nor an arrival time.
@@ -30,7 +32,9 @@ def read_frames(spark: SparkSession, path: str, format: str = "parquet", streami
     if format != "text":
         return read_files(spark, path, schemas.FRAMES, format, streaming, **options)
     lines = read_files(spark, path, "value STRING", format, streaming, **options)
-    return lines.selectExpr("bigint(NULL) AS frame_id", "0L AS feed_id", "value AS raw", "timestamp(NULL) AS received_at")
+    return lines.selectExpr(
+        "bigint(NULL) AS frame_id", "0L AS feed_id", "value AS raw", "timestamp(NULL) AS received_at"
+    )
 
 
 def write_frames(frames: DataFrame, path: str) -> None:

@@ -17,6 +17,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of this name."""
         return self._files.exists(self._at(name))
 
     def create(self, name: str = "") -> str:
@@ -29,10 +30,12 @@ class Folder:
         return len(self._files.listStatus(self._at(name))) if self.exists(name) else 0
 
     def subfolders(self, name: str = "") -> list[str]:
+        """The names of the folders directly inside a folder."""
         entries = self._files.listStatus(self._at(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self, name: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._files.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -54,7 +57,8 @@ class Folder:
         target = self._at(name)
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._at(draft), target):
-            raise FileExistsError(self / name)
+            failure = FileExistsError if self._files.exists(target) else OSError
+            raise failure(f"Could not create {self / name}")
 
     def _at(self, name: str):
         return self._hadoop_path(self / name)

@@ -1,18 +1,16 @@
 """The service's stored tables and their upkeep."""
 
 import math
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweir import schemas
-from tickweir.defaults import SAMPLE_BLOCK, SAMPLE_MAX_AGE
-from tickweir.functions.instants import EPOCH, period_number, utc_date
+from tickweir.defaults import SAMPLE_BLOCK
+from tickweir.functions.instants import utc_date
 from tickweir.operators.prices import latest_price
 from tickweir.operators.quality import missing_ticks
-from tickweir.operators.retention import retain_by_age
-from tickweir.sources.table import Batch, Table
+from tickweir.sources.table import Batch, PeriodTable, SideTable, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -20,19 +18,24 @@ _PLACE = "partition_id BIGINT, record_offset BIGINT"
 _PLACED_TICKS = f"{_PLACE}, {schemas.TICKS}"
 
 
-def frame_quarantine(spark: SparkSession, path: str) -> Table:
+def frame_quarantine(spark: SparkSession, home: str) -> Table:
     """Frames and trade elements that could not be published."""
-    return Table(spark, path, "frame_id BIGINT, pos INT, reason STRING, raw STRING", sparse=True)
+    return SideTable(spark, f"{home}/lost_frames", "frame_id BIGINT, pos INT, reason STRING, raw STRING")
 
 
-def record_quarantine(spark: SparkSession, path: str) -> Table:
+def record_quarantine(spark: SparkSession, home: str) -> Table:
     """Records of the tick topic that are no ticks."""
-    return Table(spark, path, f"{_PLACE}, sent_at TIMESTAMP, record_value BINARY", sparse=True)
+    return SideTable(spark, f"{home}/bad_records", f"{_PLACE}, sent_at TIMESTAMP, record_value BINARY")
 
 
-def scrape_quarantine(spark: SparkSession, path: str) -> Table:
+def scrape_quarantine(spark: SparkSession, home: str) -> Table:
     """Lines that are no samples, and scrapes of unknown targets."""
-    return Table(spark, path, "scrape_id BIGINT, line_no INT, reason STRING, raw STRING", sparse=True)
+    return SideTable(spark, f"{home}/bad_lines", "scrape_id BIGINT, line_no INT, reason STRING, raw STRING")
+
+
+def sample_store(spark: SparkSession, home: str, schema: str = schemas.SAMPLES) -> PeriodTable:
+    """Monitoring samples in blocks of two hours, which begin at even UTC hours."""
+    return PeriodTable(spark, f"{home}/samples", schema, "ts", SAMPLE_BLOCK)
 
 
 class History(Table):
@@ -117,30 +120,7 @@ class LatestPrices(Table):
         self.replace(latest_price(self.read().unionByName(_placed(ticks))), batch=batch)
 
 
-class SampleStore(Table):
-    """Monitoring samples in blocks of two hours, which begin at even UTC hours."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str = schemas.SAMPLES):
-        super().__init__(spark, path, f"{schema}, block_no BIGINT", "block_no")
-
-    def add(self, samples: DataFrame, batch: Batch | None = None) -> None:
-        self.append(_in_blocks(samples), batch)
-
-    def keep_recent(self, samples: DataFrame, now: datetime, max_age: timedelta = SAMPLE_MAX_AGE) -> None:
-        """Make the store hold exactly those of ``samples`` that are at most ``max_age`` old."""
-        self.replace(_in_blocks(retain_by_age(samples, now, max_age, "ts")))
-
-    def expire(self, now: datetime, max_age: timedelta = SAMPLE_MAX_AGE) -> None:
-        """Retire the blocks whose samples are all older than ``max_age``, without reading any."""
-        oldest_kept = (now - EPOCH - max_age) // SAMPLE_BLOCK
-        if expired := [block for block in self.partitions() if int(block) < oldest_kept]:
-            self.commit(removed=self.folders(expired))
-
-
 def _placed(ticks: DataFrame) -> DataFrame:
-    place = [name if name in ticks.columns else f"bigint(NULL) AS {name}" for name in ("partition_id", "record_offset")]
-    return ticks.selectExpr(*place, *schemas.TICK_COLUMNS)
-
-
-def _in_blocks(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("block_no", period_number("ts", SAMPLE_BLOCK))
+    """The ticks with their place in the log, which is null if they have none."""
+    absent = {name: F.expr("bigint(NULL)") for name in schemas.PLACE_COLUMNS if name not in ticks.columns}
+    return ticks.withColumns(absent).select(*schemas.PLACE_COLUMNS, *schemas.TICK_COLUMNS)

@@ -10,53 +10,48 @@ Nothing is deleted. ``Table.unused`` names the folders that an operator may remo
 import json
 import uuid
 from collections.abc import Collection, Iterable
+from contextlib import suppress
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickweir.functions.instants import EPOCH, period_number
+from tickweir.session import cached
 from tickweir.sources.files import Folder
 
 
 class Batch(NamedTuple):
-    """One micro-batch of one streaming query. A table applies each at most once."""
+    """One numbered batch of one writer, such as a streaming query. A table applies each at most once."""
 
-    query_id: str
+    writer: str
     number: int
 
 
 class Table:
-    """A table at ``path``, optionally laid out by one column. It expects one commit at a time.
-
-    A ``sparse`` table gets few rows from many tasks, so they are gathered into few files first.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        partition_by: str | None = None,
-        sparse: bool = False,
-    ):
-        self.spark, self.path, self._sparse = spark, str(path), sparse
+    """A table at ``path``, optionally laid out by one column."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None):
+        self.spark, self.path = spark, str(path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._layout = [partition_by] if partition_by else []
         self._root = Folder(spark, path)
+        self._log = _CommitLog(self._root)
 
     @staticmethod
     def open(spark: SparkSession, path: str) -> "Table":
         """An existing table, with the schema and layout of its last commit."""
-        commit = _last_commit(Folder(spark, path))
+        commit = _CommitLog(Folder(spark, path)).last()
         if not commit["version"]:
-            raise FileNotFoundError(f"No table at {path}")
+            raise FileNotFoundError(f"Nothing has been committed to {path}")
         return Table(spark, path, StructType.fromJson(commit["schema"]), *commit["layout"])
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
         """The folders that now make up the table, or the given partitions of it."""
-        folders = _last_commit(self._root)["folders"]
+        folders = self._log.last()["folders"]
         if partitions is None:
-            return folders
+            return list(folders)
         wanted = set(map(str, partitions))
         return [folder for folder in folders if _partition(folder) in wanted]
 
@@ -77,8 +72,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless this batch has been applied before."""
-        if not self.has_applied(batch):
-            self.commit(self.stage(rows), batch=batch)
+        self.replace(rows, (), batch)
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None, batch: Batch | None = None) -> None:
         """Swap the table, or the given partitions, for ``rows``, which may be computed from the table."""
@@ -86,47 +80,106 @@ class Table:
             outdated = self.folders(partitions)
             self.commit(self.stage(rows), outdated, batch)
 
+    def rewrite(self) -> None:
+        """Merge the files that many appends have left. Rows appended meanwhile stay."""
+        outdated = self.folders()
+        self.commit(self.stage(self.read_folders(outdated).hint("rebalance")), outdated)
+
     def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and _last_commit(self._root)["batches"].get(batch.query_id, -1) >= batch.number
+        """Whether this batch of its writer, or a later one, is committed."""
+        return batch is not None and self._log.last()["batches"].get(batch.writer, -1) >= batch.number
 
     def stage(self, rows: DataFrame) -> list[str]:
-        """Write rows where readers do not see them yet."""
+        """Write rows where readers do not see them yet, and return the new folders."""
         write = f"data/write_id={uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names).to(self.schema)
-        if self._sparse:
-            rows = rows.hint("rebalance", *self._layout)
-        rows.write.partitionBy(*self._layout).parquet(self._root / write)
-        return [f"{write}/{name}" for name in self._root.subfolders(write)] if self._layout else [write]
+        rows.select(*self.schema.names).to(self.schema).write.partitionBy(*self._layout).parquet(self._root / write)
+        return self._leaves(write)
 
     def commit(self, added: Collection[str] = (), removed: Collection[str] = (), batch: Batch | None = None) -> None:
         """Make staged folders part of the table and retire others, in one step."""
-        last, removed = _last_commit(self._root), set(removed)
-        if not removed.issubset(last["folders"]):
-            raise RuntimeError(f"Another writer has replaced the same rows of {self.path}")
-        commit = {
-            "version": last["version"] + 1,
-            "schema": self.schema.jsonValue(),
-            "layout": self._layout,
-            "batches": last["batches"] | dict([batch] if batch else []),
-            "folders": [folder for folder in last["folders"] if folder not in removed] + list(added),
-        }
-        self._root.publish_text(_commit_file(commit["version"]), json.dumps(commit))
+        removed = set(removed)
+        while True:
+            last = self._log.last()
+            if not removed.issubset(last["folders"]):
+                raise RuntimeError(f"Another writer has replaced the same rows of {self.path}")
+            commit = {
+                "version": last["version"] + 1,
+                "schema": self.schema.jsonValue(),
+                "layout": self._layout,
+                "batches": last["batches"] | ({batch.writer: batch.number} if batch else {}),
+                "folders": [folder for folder in last["folders"] if folder not in removed] + list(added),
+            }
+            # If another writer took this number first, try again on top of its commit.
+            with suppress(FileExistsError):
+                return self._log.add(commit)
 
     def unused(self) -> list[str]:
         """Paths of the folders that were replaced or never committed. A running job may still use them."""
-        folders = [f"data/{write}" for write in self._root.subfolders("data")] if self._root.exists("data") else []
-        if self._layout:
-            folders = [f"{write}/{name}" for write in folders for name in self._root.subfolders(write)]
-        return [self._root / folder for folder in sorted(set(folders) - set(self.folders()))]
+        writes = self._root.subfolders("data") if self._root.exists("data") else []
+        stored = {folder for write in writes for folder in self._leaves(f"data/{write}")}
+        return [self._root / folder for folder in sorted(stored - set(self.folders()))]
+
+    def _leaves(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._root.subfolders(write)] if self._layout else [write]
+
+
+class SideTable(Table):
+    """A table of rare rows, such as rejects or alerts. Few files are written, and none for an empty append."""
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        with cached(rows):
+            if rows.count():
+                super().append(rows, batch)
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        return super().stage(rows.hint("rebalance"))
 
 
-def _last_commit(root: Folder) -> dict:
-    version = root.count("_commits")
-    return json.loads(root.read_text(_commit_file(version))) if version else {"version": 0, "batches": {}, "folders": []}
+class PeriodTable(Table):
+    """A table laid out by the numbered period of ``width`` that holds its time column ``at``."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, at: str, width: timedelta):
+        super().__init__(spark, path, f"{schema}, period_no BIGINT", "period_no")
+        self.at, self.width = at, width
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:012d}.json"
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        return super().read_folders(folders).drop("period_no")
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        return super().stage(rows.withColumn("period_no", period_number(self.at, self.width)))
+
+    def periods(self) -> list[int]:
+        """The numbers of the periods that hold rows."""
+        return sorted(map(int, self.partitions()))
+
+    def expire(self, now: datetime, max_age: timedelta) -> None:
+        """Retire the periods whose rows are all older than ``max_age``, without reading any."""
+        oldest_kept = (now - EPOCH - max_age) // self.width
+        if expired := [period for period in self.periods() if period < oldest_kept]:
+            self.commit(removed=self.folders(expired))
+
+
+class _CommitLog:
+    """A table's commit files, numbered from 1."""
+
+    def __init__(self, root: Folder):
+        self._root = root
+        self._last = {"version": 0, "batches": {}, "folders": []}
+
+    def last(self) -> dict:
+        version = self._last["version"] or self._root.count("_commits")
+        while self._root.exists(self._name(version + 1)):
+            version += 1
+        if version > self._last["version"]:
+            self._last = json.loads(self._root.read_text(self._name(version)))
+        return self._last
+
+    def add(self, commit: dict) -> None:
+        self._root.publish_text(self._name(commit["version"]), json.dumps(commit))
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"_commits/{version:012d}.json"
 
 
 def _partition(folder: str) -> str:

@@ -1 +1,5 @@
-"""Long-running services. Each takes streaming DataFrames, writes tables and resumes from its checkpoint."""
+"""Long-running services.
+
+Each is a class that keeps its tables and checkpoints under a ``home`` folder, which several may
+share. Its ``start`` takes streaming DataFrames and resumes from where the service last stopped.
+"""

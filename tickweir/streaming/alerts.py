@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickweir.operators.alerts import MOVE_THRESHOLD, MOVES, last_moves, price_moves
 from tickweir.session import cached
-from tickweir.sources.table import Batch, Table
+from tickweir.sources.table import Batch, SideTable, Table
 from tickweir.streaming.service import Service, each_batch
 
 
@@ -17,12 +17,12 @@ class MoveAlerts:
 
     def __init__(self, spark: SparkSession, home: str, threshold: float = MOVE_THRESHOLD):
         self.home, self.threshold = home, threshold
-        self.alerts = Table(spark, f"{home}/alerts", MOVES, sparse=True)
-        self.anchors = Table(spark, f"{home}/anchors", MOVES)
+        self.alerts = SideTable(spark, f"{home}/move_alerts", MOVES)
+        self.anchors = Table(spark, f"{home}/move_anchors", MOVES)
 
     def start(self, ticks: DataFrame) -> Service:
         """Consume ticks whose micro-batches come in order of ``received_at``."""
-        return Service([each_batch(ticks, self._advance, f"{self.home}/checkpoint")])
+        return each_batch(ticks, self._advance, f"{self.home}/checkpoints/move_alerts")
 
     def _advance(self, ticks: DataFrame, batch: Batch) -> None:
         # The anchors move last, so a batch that fails halfway is repeated from the same anchors.

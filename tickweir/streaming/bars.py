@@ -1,10 +1,8 @@
 """One-minute bars from a stream: either revised when late ticks arrive, or final once closed."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tickweir import schemas
 from tickweir.defaults import DAY, MINUTE
@@ -12,28 +10,34 @@ from tickweir.functions.instants import floor_to, interval, shifted
 from tickweir.operators.bars import bar_columns, bar_state, merged_bar_state
 from tickweir.operators.ticks import traded
 from tickweir.operators.wire import split_ticks
-from tickweir.sources.table import Batch, Table
+from tickweir.sources.table import Batch, PeriodTable, SideTable, Table
 from tickweir.streaming.ledger import each_record_once
-from tickweir.streaming.revisions import PeriodTable, reach_of
+from tickweir.streaming.revisions import reach_of
 from tickweir.streaming.service import Clock, Service, append_results, each_batch
 
 _LOG_ORDER = ("timestamp_ms", "received_at", "partition_id", "record_offset", "price")
-_EDGE = "STRUCT<timestamp_ms BIGINT, received_at TIMESTAMP, partition_id BIGINT, record_offset BIGINT, price DOUBLE>"
-_BAR = "symbol STRING, bar_start TIMESTAMP, {}, high_price DOUBLE, low_price DOUBLE, {}, volume DOUBLE, ticks BIGINT"
+_TICK = "STRUCT<timestamp_ms BIGINT, received_at TIMESTAMP, partition_id BIGINT, record_offset BIGINT, price DOUBLE>"
+_REVISED_BARS = f"""
+    symbol STRING, bar_start TIMESTAMP, open_tick {_TICK}, high_price DOUBLE, low_price DOUBLE,
+    close_tick {_TICK}, volume DOUBLE, ticks BIGINT, turnover DOUBLE"""
+_CLOSED_BARS = """
+    symbol STRING, bar_start TIMESTAMP, open_price DOUBLE, high_price DOUBLE, low_price DOUBLE,
+    close_price DOUBLE, volume DOUBLE, ticks BIGINT"""
 
 
 class RevisedBars:
     """Bars built straight from the topic. No tick is too late: it is merged into its stored bar."""
 
     def __init__(self, spark: SparkSession, home: str, period: timedelta = DAY):
-        state = _BAR.format(f"open_tick {_EDGE}", f"close_tick {_EDGE}")
         self.home = home
-        self.table = PeriodTable(spark, f"{home}/bars", f"{state}, turnover DOUBLE", "bar_start", period)
+        self.table = PeriodTable(spark, f"{home}/minute_bars", _REVISED_BARS, "bar_start", period)
 
     def start(self, records: DataFrame) -> Service:
-        return Service([each_record_once(records, self._merge, f"{self.home}/checkpoint")])
+        """Count each arriving record once, rewriting only the periods whose bars change."""
+        return each_record_once(records, self._merge, f"{self.home}/checkpoints/minute_bars")
 
     def read(self) -> DataFrame:
+        """The bars as they stand."""
         return self.table.read().select("symbol", "bar_start", *bar_columns())
 
     def _merge(self, decoded: DataFrame, batch: Batch) -> None:
@@ -41,8 +45,8 @@ class RevisedBars:
         ticks = traded(ticks).withColumn("bar_start", floor_to("trade_ts", MINUTE))
         if reach := reach_of(ticks, "bar_start", self.table.width):
             parts = ticks.groupBy("bar_start", "symbol").agg(*bar_state(_LOG_ORDER))
-            both = parts.unionByName(self.table.rows(reach.periods))
-            self.table.revise(both.groupBy("bar_start", "symbol").agg(*merged_bar_state()), reach.periods, batch)
+            both = parts.unionByName(self.table.read(reach.periods))
+            self.table.replace(both.groupBy("bar_start", "symbol").agg(*merged_bar_state()), reach.periods, batch)
 
 
 class ClosedBars:
@@ -50,35 +54,35 @@ class ClosedBars:
 
     def __init__(self, spark: SparkSession, home: str, patience: timedelta = MINUTE):
         self.home, self.patience = home, patience
-        self.bars = Table(spark, f"{home}/bars", _BAR.format("open_price DOUBLE", "close_price DOUBLE"))
-        self.late_ticks = Table(spark, f"{home}/late_ticks", schemas.TICKS, sparse=True)
-        self.clock = Clock(spark, f"{home}/clock")
+        self.bars = Table(spark, f"{home}/closed_bars", _CLOSED_BARS)
+        self.late_ticks = SideTable(spark, f"{home}/late_ticks", schemas.TICKS)
+        self.clock = Clock(spark, f"{home}/clocks/closed_bars")
 
     def start(self, ticks: DataFrame, disorder: timedelta = timedelta()) -> Service:
-        """Consume ticks that come in order of ``received_at``, give or take ``disorder``.
+        """Consume ticks whose micro-batches come in order of ``received_at``, give or take ``disorder``.
 
         Bars must close by arrival time, since one trade dated in the future would otherwise close
         them all. So a second watermark follows the arrivals, and Spark goes by the slower of the two.
         """
-        usable = traded(ticks).withColumn("closes_at", shifted(floor_to("trade_ts", MINUTE), MINUTE + self.patience))
+        open_for = MINUTE + self.patience
+        usable = traded(ticks).withColumn("closes_at", shifted(floor_to("trade_ts", MINUTE), open_for))
+        on_time, late = usable.where("received_at < closes_at"), usable.where("received_at >= closes_at")
+        last_closing = shifted(floor_to(shifted("received_at", -open_for), MINUTE), open_for)
+        arrivals = ticks.select(last_closing.alias("closes_at"))
         announced = self.clock.stream().toDF("closes_at")
 
         def watermarked(rows: DataFrame) -> DataFrame:
             return rows.unionByName(announced, allowMissingColumns=True).withWatermark("closes_at", interval(disorder))
 
-        arrivals = ticks.select(floor_to("received_at", timedelta(seconds=1)).alias("closes_at"))
         closed = (
-            watermarked(usable.where("received_at < closes_at"))
+            watermarked(on_time)
             .unionByName(watermarked(arrivals), allowMissingColumns=True)
             .groupBy("closes_at", "symbol")
             .agg(*bar_state())
             .where("ticks > 0")
-            .select("symbol", shifted("closes_at", -MINUTE - self.patience).alias("bar_start"), *bar_columns())
+            .select("symbol", shifted("closes_at", -open_for).alias("bar_start"), *bar_columns())
+        )
+        return Service.of(
+            lambda: append_results(closed, self.bars, f"{self.home}/checkpoints/closed_bars"),
+            lambda: each_batch(late, self.late_ticks.append, f"{self.home}/checkpoints/late_ticks"),
         )
-
-        def queries() -> Iterator[StreamingQuery]:
-            yield append_results(closed, self.bars, f"{self.home}/checkpoints/bars")
-            late = usable.where("received_at >= closes_at")
-            yield each_batch(late, self.late_ticks.append, f"{self.home}/checkpoints/late_ticks")
-
-        return Service(queries())

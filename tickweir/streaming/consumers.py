@@ -1,78 +1,66 @@
 """The topic's consumers, and the application that runs them together with the producer."""
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from tickweir.defaults import HOUR
 from tickweir.operators.wire import decode_records, split_ticks
 from tickweir.session import cached
-from tickweir.sources.stores import History, LatestPrices, frame_quarantine, record_quarantine
-from tickweir.sources.table import Batch, Table
-from tickweir.sources.topic import read_topic
+from tickweir.sources.stores import History, LatestPrices, record_quarantine
+from tickweir.sources.table import Batch
 from tickweir.streaming.ledger import each_record_once
-from tickweir.streaming.producer import start_producer
+from tickweir.streaming.producer import Producer
 from tickweir.streaming.service import Service, each_batch
 
 
-def start_history(
-    records: DataFrame, history: History, quarantine: Table, checkpoint: str, period: timedelta = HOUR
-) -> Service:
-    """Append every tick to the history exactly once, however late, and quarantine the other records."""
+class HistoryConsumer:
+    """Stores every tick of the topic in the history table, and quarantines the other records."""
 
-    def store(decoded: DataFrame, batch: Batch) -> None:
-        ticks, others = split_ticks(decoded)
-        history.add(ticks, batch)
-        quarantine.append(others, batch)
+    def __init__(self, spark: SparkSession, home: str):
+        self.home = home
+        self.history = History(spark, f"{home}/history")
+        self.bad_records = record_quarantine(spark, home)
 
-    return Service([each_record_once(records, store, checkpoint, period)])
+    def start(self, records: DataFrame) -> Service:
+        """Append each arriving record exactly once, however late."""
+        return each_record_once(records, self._store, f"{self.home}/checkpoints/history")
 
+    def backfill(self, decoded: DataFrame) -> None:
+        """Catch up from distinct decoded records, adding only what the tables lack. Safe to repeat."""
+        with cached(decoded):
+            ticks, others = split_ticks(decoded)
+            self.bad_records.append(others.exceptAll(self.bad_records.read()))
+            self.history.backfill(ticks)
 
-def backfill(history: History, quarantine: Table, decoded: DataFrame) -> None:
-    """Catch the history up from distinct decoded records after its consumer stopped. Safe to repeat."""
-    with cached(decoded):
+    def _store(self, decoded: DataFrame, batch: Batch) -> None:
         ticks, others = split_ticks(decoded)
-        quarantine.append(others.exceptAll(quarantine.read()))
-        history.backfill(ticks)
+        self.history.add(ticks, batch)
+        self.bad_records.append(others, batch)
 
 
-def start_latest_prices(records: DataFrame, prices: LatestPrices, checkpoint: str) -> Service:
-    """Keep each symbol's latest price in a table. A record delivered twice changes nothing."""
+class PriceConsumer:
+    """Keeps each symbol's latest price in a table. A record delivered twice changes nothing."""
 
-    def upsert(rows: DataFrame, batch: Batch) -> None:
-        ticks, _ = split_ticks(decode_records(rows))
-        prices.upsert(ticks, batch)
+    def __init__(self, spark: SparkSession, home: str):
+        self.home = home
+        self.prices = LatestPrices(spark, f"{home}/prices")
 
-    return Service([each_batch(records, upsert, checkpoint)])
+    def start(self, records: DataFrame) -> Service:
+        """Upsert the prices of each micro-batch."""
+        ticks, _ = split_ticks(decode_records(records))
+        return each_batch(ticks, self.prices.upsert, f"{self.home}/checkpoints/prices")
 
 
 class Application:
-    """The whole chain: frames to the topic, and the topic to the history and the latest prices.
+    """The whole chain under the producer's home: frames to the topic, and the topic to both consumers."""
 
-    Tables and checkpoints live under ``home``, and so does the topic unless a broker is given.
-    """
+    def __init__(self, producer: Producer):
+        self.producer = producer
+        self.history_consumer = HistoryConsumer(producer.spark, producer.home)
+        self.price_consumer = PriceConsumer(producer.spark, producer.home)
 
-    def __init__(self, spark: SparkSession, home: str, broker: str | None = None):
-        self.spark, self.home = spark, home
-        self.topic = broker or f"{home}/topic"
-        self.history = History(spark, f"{home}/history")
-        self.prices = LatestPrices(spark, f"{home}/prices")
-        self.lost_frames = frame_quarantine(spark, f"{home}/lost_frames")
-        self.bad_records = record_quarantine(spark, f"{home}/bad_records")
-
-    def start(
-        self, frames: DataFrame, symbols: DataFrame | Sequence[str] | None = None, now: datetime | None = None
-    ) -> Service:
+    def start(self, frames: DataFrame) -> Service:
         """Start all three stages, each from where it last stopped."""
-        checkpoints = f"{self.home}/checkpoints"
-
-        def queries() -> Iterator[StreamingQuery]:
-            producer = start_producer(frames, self.topic, self.lost_frames, f"{checkpoints}/producer", symbols=symbols, now=now)
-            yield from producer.queries
-            records = read_topic(self.spark, self.topic, streaming=True)
-            yield from start_history(records, self.history, self.bad_records, f"{checkpoints}/history").queries
-            yield from start_latest_prices(records, self.prices, f"{checkpoints}/prices").queries
-
-        return Service(queries())
+        return Service.of(
+            lambda: self.producer.start(frames),
+            lambda: self.history_consumer.start(self.producer.published(streaming=True)),
+            lambda: self.price_consumer.start(self.producer.published(streaming=True)),
+        )

@@ -19,9 +19,9 @@ from tickweir.operators.throughput import (
     throughput_line,
 )
 from tickweir.session import cached
-from tickweir.sources.stores import SampleStore, scrape_quarantine
-from tickweir.sources.table import Batch
-from tickweir.streaming.revisions import PeriodTable, reach_of
+from tickweir.sources.stores import sample_store, scrape_quarantine
+from tickweir.sources.table import Batch, PeriodTable
+from tickweir.streaming.revisions import reach_of
 from tickweir.streaming.service import Service, each_batch
 
 
@@ -38,19 +38,19 @@ class Dashboard:
 
     def __init__(self, spark: SparkSession, home: str, topic: str = TICK_TOPIC):
         self.home, self.topic = home, topic
-        self.samples = SampleStore(spark, f"{home}/samples")
-        self.bad_lines = scrape_quarantine(spark, f"{home}/bad_lines")
-        self.line = PeriodTable(spark, f"{home}/line", PANEL, "ts", SAMPLE_BLOCK)
-        self.number = PeriodTable(spark, f"{home}/number", PANEL, "ts", SAMPLE_BLOCK)
+        self.samples = sample_store(spark, home)
+        self.bad_lines = scrape_quarantine(spark, home)
+        self.line = PeriodTable(spark, f"{home}/throughput_line", PANEL, "ts", SAMPLE_BLOCK)
+        self.number = PeriodTable(spark, f"{home}/throughput_number", PANEL, "ts", SAMPLE_BLOCK)
 
     def follow_samples(self, samples: DataFrame) -> Service:
         """Keep the line current from a stream of samples."""
 
         def take(offsets: DataFrame, batch: Batch) -> None:
-            self.samples.add(offsets, batch)
+            self.samples.append(offsets, batch)
             self._refresh(offsets, {self.line: throughput_line}, batch)
 
-        return Service([each_batch(select_offsets(samples, self.topic), take, f"{self.home}/checkpoints/samples")])
+        return each_batch(select_offsets(samples, self.topic), take, f"{self.home}/checkpoints/samples")
 
     def follow_scrapes(
         self,
@@ -67,19 +67,19 @@ class Dashboard:
             with cached(parse_scrapes(rows, targets)) as parsed:
                 samples, rejects = split_samples(parsed)
                 samples = retain_by_age(samples, now, max_age, "ts")
-                self.samples.add(samples, batch)
+                self.samples.append(samples, batch)
                 self.bad_lines.append(rejects, batch)
                 panels = {self.line: throughput_line, self.number: carried_rate}
                 self._refresh(select_offsets(samples, self.topic), panels, batch)
             # The oldest sample that is still accepted needs its lookback to revise its minutes.
             self.samples.expire(now, max_age + LOOKBACK)
 
-        return Service([each_batch(scrapes, take, f"{self.home}/checkpoints/scrapes", every)])
+        return each_batch(scrapes, take, f"{self.home}/checkpoints/scrapes", every)
 
     def panels(self, now: datetime) -> DataFrame:
         """What the dashboard shows at ``now``: the ``line`` of the last 24 hours and the ``current`` number."""
-        line = time_range(self.line.rows(), now).selectExpr("'line' AS panel", "*")
-        return line.unionByName(latest_reading(self.number.rows(), now).selectExpr("'current' AS panel", "*"))
+        line = time_range(self.line.read(), now).selectExpr("'line' AS panel", "*")
+        return line.unionByName(latest_reading(self.number.read(), now).selectExpr("'current' AS panel", "*"))
 
     def _refresh(self, offsets: DataFrame, panels: dict[PeriodTable, Callable], batch: Batch) -> None:
         reach = reach_of(offsets, "ts", SAMPLE_BLOCK, ahead=LOOKBACK)
@@ -89,5 +89,5 @@ class Dashboard:
         inputs = stored.where(F.col("ts") > shifted(reach.earliest, -LOOKBACK))
         affected = (F.col("ts") >= reach.earliest) & period_number("ts", SAMPLE_BLOCK).isin(reach.periods)
         for table, compute in panels.items():
-            kept = table.rows(reach.periods).where(~affected)
-            table.revise(compute(inputs, self.topic).where(affected).unionByName(kept), reach.periods, batch)
+            kept = table.read(reach.periods).where(~affected)
+            table.replace(compute(inputs, self.topic).where(affected).unionByName(kept), reach.periods, batch)

@@ -10,24 +10,22 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickweir.defaults import HOUR
 from tickweir.functions.instants import period_number
+from tickweir.operators.offsets import offset_bit, offset_word
 from tickweir.operators.wire import decode_capture
 from tickweir.session import cached
-from tickweir.sources.table import Batch
-from tickweir.streaming.revisions import PeriodTable, Reach, reach_of
-from tickweir.streaming.service import each_batch
+from tickweir.sources.table import Batch, PeriodTable
+from tickweir.streaming.revisions import Reach, reach_of
+from tickweir.streaming.service import Service, each_batch
 
 _ENTRIES = "partition_id BIGINT, word BIGINT, seen BIGINT, last_sent_at TIMESTAMP"
-_WORD = "shiftright(record_offset, 6)"
-_BIT = "shiftleft(1L, int(record_offset & 63))"
 
 
 def each_record_once(
     records: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint: str, period: timedelta = HOUR
-) -> StreamingQuery:
+) -> Service:
     """Call ``handle`` with the decoded records of each micro-batch that no earlier batch has had.
 
     The ledger is written last. A batch that fails before that comes again with the same records.
@@ -35,10 +33,10 @@ def each_record_once(
     ledger = PeriodTable(records.sparkSession, f"{checkpoint}/ledger", _ENTRIES, "last_sent_at", period)
 
     def unseen(decoded: DataFrame, reach: Reach) -> DataFrame:
-        entries = ledger.rows(reach.periods).where(F.col("last_sent_at") >= reach.earliest)
+        entries = ledger.read(reach.periods).where(F.col("last_sent_at") >= reach.earliest)
         words = entries.groupBy("partition_id", "word").agg(F.bit_or("seen").alias("seen"))
-        checked = decoded.withColumn("word", F.expr(_WORD)).join(words, ["partition_id", "word"], "left")
-        return checked.where(f"coalesce(seen & {_BIT}, 0) = 0").select(*decoded.columns)
+        checked = decoded.withColumn("word", offset_word()).join(words, ["partition_id", "word"], "left")
+        return checked.where(F.expr("coalesce(seen, 0)").bitwiseAND(offset_bit()) == 0).select(*decoded.columns)
 
     def consume(rows: DataFrame, batch: Batch) -> None:
         if ledger.has_applied(batch):
@@ -48,7 +46,7 @@ def each_record_once(
         with cached(unseen(decoded, reach) if reach else decoded) as fresh:
             handle(fresh, batch)
             if reach:
-                ledger.revise(_entries(fresh, period), (), batch)
+                ledger.append(_entries(fresh, period), batch)
 
     return each_batch(records, consume, f"{checkpoint}/progress")
 
@@ -56,6 +54,6 @@ def each_record_once(
 def _entries(records: DataFrame, period: timedelta) -> DataFrame:
     return (
         records.where("record_offset IS NOT NULL")
-        .groupBy("partition_id", F.expr(_WORD).alias("word"), period_number("sent_at", period))
-        .agg(F.expr(f"bit_or({_BIT}) AS seen"), F.max("sent_at").alias("last_sent_at"))
+        .groupBy("partition_id", offset_word().alias("word"), period_number("sent_at", period))
+        .agg(F.bit_or(offset_bit()).alias("seen"), F.max("sent_at").alias("last_sent_at"))
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickweir.defaults import HOUR
 from tickweir.operators.prices import MAX_WAIT, next_price
 from tickweir.operators.ticks import TRADE_ORDER, priced
-from tickweir.sources.table import Batch
-from tickweir.streaming.revisions import PeriodTable, reach_of
+from tickweir.sources.table import Batch, PeriodTable
+from tickweir.streaming.revisions import reach_of
 from tickweir.streaming.service import Service, each_batch
 
 _LOOKUP = ("lookup_id", "symbol", "asked_at")
@@ -33,19 +33,20 @@ class NextPrices:
         self.answers = PeriodTable(spark, f"{home}/answers", _ANSWERS, "asked_at", period)
 
     def start(self, lookups: DataFrame, ticks: DataFrame) -> Service:
+        """Keep ``answers`` current; a request has nulls there until a price for it arrives."""
         prices = priced(ticks).select("symbol", *TRADE_ORDER)
         both = lookups.select(*_LOOKUP).unionByName(prices, allowMissingColumns=True)
-        return Service([each_batch(both, self._match, f"{self.home}/checkpoint")])
+        return each_batch(both, self._match, f"{self.home}/checkpoints/answers")
 
     def _match(self, rows: DataFrame, batch: Batch) -> None:
         times = rows.select(F.coalesce("asked_at", "received_at").alias("at"))
         reach = reach_of(times, "at", self.answers.width, back=self.max_wait)
         if not reach:
             return
-        self.arrivals.revise(rows.where("asked_at IS NULL"), (), batch)
+        self.arrivals.append(rows.where("asked_at IS NULL"), batch)
 
-        stored, affected = self.answers.rows(reach.periods), F.col("asked_at") >= reach.earliest
+        stored, affected = self.answers.read(reach.periods), F.col("asked_at") >= reach.earliest
         lookups = stored.where(affected).select(*_LOOKUP).union(rows.where("asked_at IS NOT NULL").select(*_LOOKUP))
-        arrivals = self.arrivals.rows(reach.periods | {period + 1 for period in reach.periods})
+        arrivals = self.arrivals.read(reach.periods | {period + 1 for period in reach.periods})
         answers = next_price(lookups, arrivals.where(F.col("received_at") > reach.earliest), self.max_wait)
-        self.answers.revise(answers.unionByName(stored.where(~affected)), reach.periods, batch)
+        self.answers.replace(answers.unionByName(stored.where(~affected)), reach.periods, batch)

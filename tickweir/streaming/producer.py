@@ -1,52 +1,61 @@
 """The producer: frames in, tick records out, and whatever is lost into quarantine."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickweir.defaults import TICK_TOPIC
 from tickweir.operators.frames import normalize_ticks, parse_frames, split_rejects
 from tickweir.operators.wire import encode_ticks
-from tickweir.sources.table import Table
-from tickweir.sources.topic import write_topic
+from tickweir.sources.stores import frame_quarantine
+from tickweir.sources.topic import read_topic, write_topic
 from tickweir.streaming.service import Service, each_batch
 
 
-def publish(
-    frames: DataFrame,
-    target: str,
-    quarantine: Table,
-    topic: str = TICK_TOPIC,
-    symbols: DataFrame | Sequence[str] | None = None,
-    now: datetime | None = None,
-) -> dict[str, int]:
-    """Publish a finished capture in one batch. Returns the number of ``records`` and their ``value_bytes``."""
-    _, rejects = split_rejects(parse_frames(frames))
-    staged = quarantine.stage(rejects)
-    sent = Observation()
-    totals = F.expr("count(*) AS records"), F.expr("coalesce(sum(octet_length(record_value)), 0) AS value_bytes")
-    write_topic(encode_ticks(normalize_ticks(frames, symbols, now), topic).observe(sent, *totals), target)
-    quarantine.commit(staged)
-    return sent.get
-
-
-def start_producer(
-    frames: DataFrame,
-    target: str,
-    quarantine: Table,
-    checkpoint: str,
-    topic: str = TICK_TOPIC,
-    symbols: DataFrame | Sequence[str] | None = None,
-    now: datetime | None = None,
-) -> Service:
-    """Publish frames as they arrive. The quarantine is a query of its own, so it never delays a tick."""
-
-    def queries() -> Iterator[StreamingQuery]:
-        yield write_topic(encode_ticks(normalize_ticks(frames, symbols, now), topic), target, f"{checkpoint}/topic")
+class Producer:
+    """Publishes ticks to ``target``, a broker or a folder; by default a folder under ``home``.
+
+    With ``symbols`` only those are published. ``now`` stands in for missing arrival times.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        home: str,
+        target: str | None = None,
+        topic: str = TICK_TOPIC,
+        symbols: DataFrame | Sequence[str] | None = None,
+        now: datetime | None = None,
+    ):
+        self.spark, self.home, self.topic, self.symbols, self.now = spark, home, topic, symbols, now
+        self.target = target or f"{home}/topic"
+        self.lost_frames = frame_quarantine(spark, home)
+
+    def publish(self, frames: DataFrame) -> dict[str, int]:
+        """Publish a finished capture in one batch. Returns the number of ``records`` and their ``value_bytes``."""
+        staged = self.lost_frames.stage(self._rejects(frames))
+        sent = Observation()
+        totals = F.expr("count(*) AS records"), F.expr("coalesce(sum(octet_length(record_value)), 0) AS value_bytes")
+        write_topic(self._records(frames).observe(sent, *totals), self.target)
+        self.lost_frames.commit(staged)
+        return sent.get
+
+    def start(self, frames: DataFrame) -> Service:
+        """Publish frames as they arrive. The quarantine is a query of its own, so no tick waits for it."""
+        return Service.of(
+            lambda: Service(write_topic(self._records(frames), self.target, f"{self.home}/checkpoints/topic")),
+            lambda: each_batch(self._rejects(frames), self.lost_frames.append, f"{self.home}/checkpoints/lost_frames"),
+        )
+
+    def published(self, streaming: bool = False) -> DataFrame:
+        """The topic's records, as a consumer reads them."""
+        return read_topic(self.spark, self.target, self.topic, streaming)
+
+    def _records(self, frames: DataFrame) -> DataFrame:
+        return encode_ticks(normalize_ticks(frames, self.symbols, self.now), self.topic)
+
+    def _rejects(self, frames: DataFrame) -> DataFrame:
         _, rejects = split_rejects(parse_frames(frames))
-        yield each_batch(rejects, quarantine.append, f"{checkpoint}/quarantine")
-
-    return Service(queries())
+        return rejects

@@ -1,14 +1,12 @@
-"""Tables that late input can revise, at a cost that follows the input rather than the table."""
+"""Which stored rows a micro-batch can change, so that revising a table costs no more than that."""
 
-from collections.abc import Iterable
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.functions.instants import period_number, shifted
-from tickweir.sources.table import Batch, Table
 
 
 class Reach(NamedTuple):
@@ -27,19 +25,3 @@ def reach_of(
     affected = rows.select(periods.alias("period"), F.unix_micros(start).alias("start"))
     starts = dict(affected.groupBy("period").min("start").collect())
     return Reach(set(starts), F.timestamp_micros(F.lit(min(starts.values())))) if starts else None
-
-
-class PeriodTable(Table):
-    """A table laid out by the period of ``width`` that holds its time column ``at``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, at: str, width: timedelta):
-        super().__init__(spark, path, f"{schema}, period_no BIGINT", "period_no")
-        self.at, self.width = at, width
-
-    def rows(self, periods: Iterable[int] | None = None) -> DataFrame:
-        """The rows of all or some periods, without the layout column."""
-        return self.read(periods).drop("period_no")
-
-    def revise(self, rows: DataFrame, periods: Iterable[int], batch: Batch) -> None:
-        """Write ``rows`` in place of the given periods. With no periods, this appends."""
-        self.replace(rows.withColumn("period_no", period_number(self.at, self.width)), periods, batch)

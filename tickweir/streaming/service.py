@@ -2,7 +2,8 @@
 
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +13,28 @@ from tickweir.functions.instants import interval
 from tickweir.sources.files import Folder
 from tickweir.sources.table import Batch, Table
 
-_POLL_SECONDS = 0.02
+# The session setting, such as "10 seconds", for how often services without a pace of their own take a batch.
+TRIGGER_SETTING = "spark.tickweir.trigger"
+
+_POLL_SECONDS = 0.05
+
+# How the status of a query begins while it only looks for input.
+_IDLE = ("Getting offsets", "Waiting for")
 
 
 class Service:
-    """Streaming queries that run and stop together, listed from upstream to downstream.
+    """Streaming queries that run and stop together, listed from upstream to downstream."""
 
-    ``queries`` may be a generator that starts them. If one cannot start, the others are stopped.
-    """
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
 
-    def __init__(self, queries: Iterable[StreamingQuery]):
-        self.queries: list[StreamingQuery] = []
-        try:
-            for query in queries:
-                self.queries.append(query)
-        except BaseException:
-            self.stop()
-            raise
+    @staticmethod
+    def of(*starters: Callable[[], "Service"]) -> "Service":
+        """Start several services as one. If one cannot start, those before it are stopped again."""
+        with ExitStack() as started:
+            parts = [started.enter_context(start()) for start in starters]
+            started.pop_all()
+        return Service(*(query for part in parts for query in part.queries))
 
     def __enter__(self) -> "Service":
         return self
@@ -41,24 +47,26 @@ class Service:
         for query in self.queries:
             query.processAllAvailable()
 
-    def run_until(self, done: Callable[[], bool], poll_seconds: float = 0.5) -> None:
+    def run_until(self, done: Callable[[], bool]) -> None:
         """Wait until ``done()`` holds. Returns early if a query is stopped, and raises if one fails."""
         while not done() and all(query.isActive for query in self.queries):
-            time.sleep(poll_seconds)
+            time.sleep(_POLL_SECONDS)
         for query in self.queries:
             if failure := query.exception():
                 raise failure
 
-    def time_covered(self) -> timedelta:
-        """The wall-clock time between the oldest and the newest batch that every query recently finished."""
-        starts = [[datetime.fromisoformat(batch["timestamp"]) for batch in query.recentProgress] for query in self.queries]
-        return min(times[-1] - times[0] if times else timedelta() for times in starts)
+    def run_for(self, duration: timedelta) -> None:
+        """Wait until the last query has finished batches that began more than ``duration`` apart."""
+        query = self.queries[-1]
+        self.run_until(lambda: _last_batch_start(query) is not None)
+        first = _last_batch_start(query)
+        self.run_until(lambda: not first or _last_batch_start(query) - first > duration)
 
     def stop(self, grace: timedelta = timedelta(seconds=30)) -> None:
         """Let each query finish the batch that it is writing. One that takes too long is redone on restart."""
         for query in self.queries:
-            deadline, finished = time.monotonic() + grace.total_seconds(), _last_batch(query)
-            while _is_writing(query) and _last_batch(query) == finished and time.monotonic() < deadline:
+            deadline, finished = time.monotonic() + grace.total_seconds(), _last_batch_start(query)
+            while _is_writing(query) and _last_batch_start(query) == finished and time.monotonic() < deadline:
                 time.sleep(_POLL_SECONDS)
             query.stop()
 
@@ -75,6 +83,7 @@ class Clock:
         self._folder = Folder(spark, path)
 
     def advance(self, instant: datetime) -> None:
+        """Announce that all input up to the instant has arrived."""
         self._folder.publish_text(f"instants/{uuid.uuid4().hex}.txt", instant.isoformat())
 
     def finish(self) -> None:
@@ -89,8 +98,8 @@ class Clock:
 
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint: str, every: timedelta | None = None
-) -> StreamingQuery:
-    """Call ``handle(rows, batch)`` for each micro-batch, as fast as possible or ``every`` so often.
+) -> Service:
+    """Call ``handle(rows, batch)`` for each micro-batch, at most ``every`` so often.
 
     After a failure the last batch comes again under the same ``Batch``, which tables recognize.
     """
@@ -99,11 +108,12 @@ def each_batch(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, Batch(query_id or str(checkpoint), number))
 
-    writer = stream.writeStream.foreachBatch(identified).option("checkpointLocation", str(checkpoint))
-    return (writer.trigger(processingTime=interval(every)) if every else writer).start()
+    pause = interval(every) if every else stream.sparkSession.conf.get(TRIGGER_SETTING, "0 seconds")
+    writer = stream.writeStream.foreachBatch(identified).trigger(processingTime=pause)
+    return Service(writer.start(checkpointLocation=str(checkpoint)))
 
 
-def append_results(stream: DataFrame, table: Table, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+def append_results(stream: DataFrame, table: Table, checkpoint: str, every: timedelta | None = None) -> Service:
     """Append a stateful query's output to a table exactly once."""
 
     def append(rows: DataFrame, batch: Batch) -> None:
@@ -117,10 +127,9 @@ def append_results(stream: DataFrame, table: Table, checkpoint: str, every: time
 
 
 def _is_writing(query: StreamingQuery) -> bool:
-    status = query.status
-    return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
+    return query.isActive and query.status["isTriggerActive"] and not query.status["message"].startswith(_IDLE)
 
 
-def _last_batch(query: StreamingQuery) -> str | None:
+def _last_batch_start(query: StreamingQuery) -> datetime | None:
     progress = query.lastProgress
-    return progress and progress["timestamp"]
+    return datetime.fromisoformat(progress["timestamp"]) if progress else None

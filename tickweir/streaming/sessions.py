@@ -8,28 +8,31 @@ from tickweir.defaults import DAY, STALL_GAP
 from tickweir.operators.frames import mark_beats
 from tickweir.operators.liveness import beat_spans, merge_sessions
 from tickweir.session import cached
-from tickweir.sources.table import Batch
-from tickweir.streaming.revisions import PeriodTable, reach_of
+from tickweir.sources.table import Batch, PeriodTable
+from tickweir.streaming.revisions import reach_of
 from tickweir.streaming.service import Service, each_batch
 
-SESSIONS = "feed_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, beats BIGINT, elements BIGINT"
+_SESSIONS = "feed_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, beats BIGINT, elements BIGINT"
 
 
-def session_table(spark: SparkSession, path: str) -> PeriodTable:
-    return PeriodTable(spark, path, SESSIONS, "ended_at", DAY)
-
-
-def start_sessions(frames: DataFrame, sessions: PeriodTable, checkpoint: str, gap: timedelta = STALL_GAP) -> Service:
-    """Merge each batch's beats into the stored sessions, open ones included.
+class FeedSessions:
+    """Groups each feed's beats into sessions, which a silence of more than ``gap`` ends.
 
     A late beat can extend or join sessions long after they seemed over, so there is no watermark.
-    Only sessions that end after a gap before the batch's earliest beat can change.
+    Open and closed sessions alike live in the table.
     """
 
-    def merge(rows: DataFrame, batch: Batch) -> None:
-        with cached(beat_spans(mark_beats(rows), gap)) as spans:
-            if reach := reach_of(spans, "started_at", sessions.width, back=gap):
-                periods = [period for period in sessions.partitions() if int(period) >= min(reach.periods)]
-                sessions.revise(merge_sessions(sessions.rows(periods).unionByName(spans), gap), periods, batch)
+    def __init__(self, spark: SparkSession, home: str, gap: timedelta = STALL_GAP):
+        self.home, self.gap = home, gap
+        self.sessions = PeriodTable(spark, f"{home}/sessions", _SESSIONS, "ended_at", DAY)
+
+    def start(self, frames: DataFrame) -> Service:
+        """Merge each batch's beats into the sessions that end late enough to be affected."""
+        return each_batch(mark_beats(frames), self._merge, f"{self.home}/checkpoints/sessions")
 
-    return Service([each_batch(frames, merge, checkpoint)])
+    def _merge(self, marks: DataFrame, batch: Batch) -> None:
+        with cached(beat_spans(marks, self.gap)) as spans:
+            if reach := reach_of(spans, "started_at", self.sessions.width, back=self.gap):
+                periods = [period for period in self.sessions.periods() if period >= min(reach.periods)]
+                merged = merge_sessions(self.sessions.read(periods).unionByName(spans), self.gap)
+                self.sessions.replace(merged, periods, batch)

@@ -17,82 +17,78 @@ from tickweir.functions.instants import interval, micros, shifted
 from tickweir.operators.frames import mark_beats
 from tickweir.operators.liveness import number_alerts
 from tickweir.sources.files import Folder
-from tickweir.sources.table import Table
+from tickweir.sources.table import SideTable
 from tickweir.streaming.service import Clock, Service, append_results
 
+_ALERTS = "feed_id BIGINT, last_seen TIMESTAMP, fired_at TIMESTAMP"
 _SPAN = ["feed_id", "is_beat", "first_us", "last_us"]
 _DUE = ["feed_id", "last_seen", "first_alert", "last_alert"]
 _DUE_SCHEMA = ", ".join(f"{name} BIGINT" for name in _DUE)
 
 
-def alert_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, "feed_id BIGINT, last_seen TIMESTAMP, fired_at TIMESTAMP", sparse=True)
-
-
-def start_watchdog(
-    frames: DataFrame,
-    alerts: Table,
-    checkpoint: str,
-    clock: Clock,
-    gap: timedelta = STALL_GAP,
-    disorder: timedelta = timedelta(minutes=5),
-) -> Service:
-    """Watch feeds by the arrival times in their frames, which gives the same alerts on every replay.
-
-    An alert cannot be taken back, so it is written only once frames have moved ``disorder`` past it,
-    or the clock has. Within that allowance the order of frames does not matter.
-    """
-    gap_us = micros(gap)
-    spans = _spans(frames, gap).withColumn("seen_at", F.timestamp_micros("last_us"))
-    announced = clock.stream().select(shifted("received_at", disorder).alias("seen_at"))
-    due = (
-        spans.unionByName(announced, allowMissingColumns=True)
-        .withWatermark("seen_at", interval(disorder))
-        .groupBy("feed_id")
-        .applyInPandasWithState(
-            lambda key, arrivals, state: _follow_arrivals(*key, arrivals, state, gap_us),
-            _DUE_SCHEMA,
-            "last_seen BIGINT, fired BIGINT, waiting ARRAY<ARRAY<BIGINT>>",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+class Watchdog:
+    """Appends an alert to a table after each ``gap`` in which a feed has had no beat."""
+
+    def __init__(self, spark: SparkSession, home: str, gap: timedelta = STALL_GAP):
+        self.spark, self.home, self.gap = spark, home, gap
+        self.alerts = SideTable(spark, f"{home}/stall_alerts", _ALERTS)
+        self.clock = Clock(spark, f"{home}/clocks/watchdog")
+
+    def start(self, frames: DataFrame, disorder: timedelta = timedelta(minutes=5)) -> Service:
+        """Watch feeds by the arrival times in their frames, which gives the same alerts on every replay.
+
+        An alert cannot be taken back, so it is written only once frames have moved ``disorder`` past
+        it, or the clock has. Within that allowance the order of frames does not matter.
+        """
+        gap_us = micros(self.gap)
+        spans = _spans(frames, self.gap).withColumn("seen_at", F.timestamp_micros("last_us"))
+        announced = self.clock.stream().select(shifted("received_at", disorder).alias("seen_at"))
+        due = (
+            spans.unionByName(announced, allowMissingColumns=True)
+            .withWatermark("seen_at", interval(disorder))
+            .groupBy("feed_id")
+            .applyInPandasWithState(
+                lambda key, arrivals, state: _follow_arrivals(*key, arrivals, state, gap_us),
+                outputStructType=_DUE_SCHEMA,
+                stateStructType="last_seen BIGINT, fired BIGINT, waiting ARRAY<ARRAY<BIGINT>>",
+                outputMode="append",
+                timeoutConf=GroupStateTimeout.EventTimeTimeout,
+            )
         )
-    )
-    return Service([append_results(_alerts(due, gap), alerts, checkpoint)])
-
-
-def start_live_watchdog(
-    frames: DataFrame,
-    alerts: Table,
-    checkpoint: str,
-    expected_feeds: Sequence[int] = (),
-    gap: timedelta = STALL_GAP,
-    every: timedelta = timedelta(seconds=1),
-) -> Service:
-    """Watch feeds by the wall clock, checking ``every`` so often even when nothing arrives at all.
-
-    A feed's clock starts with its first frame. That of an expected feed starts with the service, so
-    a feed that never connects is reported too.
-    """
-    gap_us = micros(gap)
-    roster = Folder(frames.sparkSession, f"{checkpoint}/roster")
-    for feed_id in expected_feeds:
-        if not roster.exists(name := f"feeds/{feed_id}.txt"):
-            roster.publish_text(name, str(feed_id))
-    expected = frames.sparkSession.readStream.text(roster.create("feeds"))
-    due = (
-        _spans(frames.withColumn("received_at", F.current_timestamp()), gap)
-        .select("feed_id", "is_beat")
-        .union(expected.selectExpr("bigint(value)", "false"))
-        .groupBy("feed_id")
-        .applyInPandasWithState(
-            lambda key, arrivals, state: _follow_wall_clock(*key, arrivals, state, gap_us),
-            _DUE_SCHEMA,
-            "last_seen BIGINT, fired BIGINT",
-            "append",
-            GroupStateTimeout.ProcessingTimeTimeout,
+        return self._record(due, f"{self.home}/checkpoints/watchdog")
+
+    def start_live(
+        self, frames: DataFrame, expected_feeds: Sequence[int] = (), every: timedelta = timedelta(seconds=1)
+    ) -> Service:
+        """Watch feeds by the wall clock, checking ``every`` so often even when nothing arrives at all.
+
+        A feed's clock starts with its first frame. That of an expected feed starts with the service,
+        so a feed that never connects is reported too.
+        """
+        gap_us = micros(self.gap)
+        roster = Folder(self.spark, f"{self.home}/roster")
+        for feed_id in expected_feeds:
+            if not roster.exists(name := f"feeds/{feed_id}.txt"):
+                roster.publish_text(name, str(feed_id))
+        expected = self.spark.readStream.text(roster.create("feeds"))
+        due = (
+            _spans(frames.withColumn("received_at", F.current_timestamp()), self.gap)
+            .select("feed_id", "is_beat")
+            .union(expected.selectExpr("bigint(value)", "false"))
+            .groupBy("feed_id")
+            .applyInPandasWithState(
+                lambda key, arrivals, state: _follow_wall_clock(*key, arrivals, state, gap_us),
+                outputStructType=_DUE_SCHEMA,
+                stateStructType="last_seen BIGINT, fired BIGINT",
+                outputMode="append",
+                timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
+            )
         )
-    )
-    return Service([append_results(_alerts(due, gap), alerts, f"{checkpoint}/progress", every)])
+        return self._record(due, f"{self.home}/checkpoints/live_watchdog", every)
+
+    def _record(self, due: DataFrame, checkpoint: str, every: timedelta | None = None) -> Service:
+        alerts = number_alerts(due.withColumn("last_seen", F.timestamp_micros("last_seen")), self.gap)
+        return append_results(alerts, self.alerts, checkpoint, every)
 
 
 def _spans(frames: DataFrame, gap: timedelta) -> DataFrame:
@@ -111,10 +107,6 @@ def _spans(frames: DataFrame, gap: timedelta) -> DataFrame:
     return marks.mapInPandas(combine, "feed_id BIGINT, is_beat BOOLEAN, first_us BIGINT, last_us BIGINT")
 
 
-def _alerts(due: DataFrame, gap: timedelta) -> DataFrame:
-    return number_alerts(due.withColumn("last_seen", F.timestamp_micros("last_seen")), gap)
-
-
 class _Timer:
     """One feed's clock in epoch microseconds, collecting the alerts that fall due as time passes."""
 
@@ -147,7 +139,10 @@ def _follow_arrivals(
     feed_id: int | None, arrivals: Iterable[pd.DataFrame], state: GroupState, gap_us: int
 ) -> Iterator[pd.DataFrame]:
     """Run a feed's timer up to the watermark; spans beyond it wait in the state."""
-    spans = [span for rows in arrivals for span in rows[["first_us", "last_us", "is_beat"]].dropna().to_numpy("int64").tolist()]
+    spans = []
+    for rows in arrivals:
+        # The clock's announcements have no span; they only move the watermark.
+        spans += rows[["first_us", "last_us", "is_beat"]].dropna().to_numpy("int64").tolist()
     if not spans and not state.exists:
         return
     last_seen, fired, waiting = state.getOption or (None, 0, [])
