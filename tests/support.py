@@ -72,7 +72,7 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], toleran
     assert len(found) == len(expected), f"unmatched: {(found[len(expected):] or expected[len(found):])[:3]}"
 
 
-def assert_same(result: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same column names, types and rows."""
     tables = [_in_utc(side.toArrow() if isinstance(side, DataFrame) else side) for side in (result, expected)]
     shapes = [[(field.name, field.type) for field in table.schema] for table in tables]

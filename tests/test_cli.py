@@ -21,7 +21,7 @@ def run(spark, monkeypatch):
         handlers[signal.SIGTERM]()
         run_until(service, done)
 
-    monkeypatch.setattr(cli, "get_session", lambda: spark)
+    monkeypatch.setattr(cli, "get_session", lambda master, settings: spark)
     monkeypatch.setattr(signal, "signal", handlers.__setitem__)
     monkeypatch.setattr(Service, "run_until", terminated)
     return lambda *words: cli.main([str(word) for word in words])

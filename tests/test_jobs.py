@@ -1,34 +1,61 @@
-"""Every job that has plain SQL beside it returns what that SQL does."""
+"""Every job that has plain SQL beside it returns what that SQL does, and every job copes with no input."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same, data_dir, run_sql
+from tests.support import assert_same, data_dir, rows, run_sql
+from tickweir.operators import ordered
 from tickweir.plans.catalog import jobs, plain_sql
 
 JOBS = jobs()
 WITH_SQL = [name for name in JOBS if plain_sql(name)]
 
-# These jobs look at their input before they plan, so having none is a case of its own.
-PLANNED_FROM_DATA = """
-    asset_cross_rates correlated_symbol_groups health_anomalies history_backfill_merge history_compaction
-    latest_price_upsert market_factors max_drawdown price_direction publish_ticks_stream stall_alerts_stream
-    symbol_clusters throughput_forecast topic_throughput volatility_forecast write_history_stream
-""".split()
+TOTALS_OF_NOTHING = {
+    "publish_to_broker": [("price_ticks", True, 0, 0)],
+    "turnover_rollup": [(None, None, None, 0, 0, 0.0)],
+}
+
+
+def run_all(spark, folder, names):
+    """Each job's finished future. On so little data a job cannot fill the cores, so several run at once."""
+
+    def run(name):
+        return JOBS[name](spark.newSession(), folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_recorded_data(spark):
+    return run_all(spark, data_dir("sf0.001"), WITH_SQL)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(spark, awkward_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "MAX_UNCUT_ROWS", 0)
+        return run_all(spark, awkward_dir, WITH_SQL)
+
+
+@pytest.fixture(scope="module")
+def on_no_data(spark, empty_dir):
+    return run_all(spark, empty_dir, JOBS)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_recorded_data(spark, name):
-    folder = data_dir("sf0.001")
-    assert_same(JOBS[name](spark, folder), run_sql(name, folder))
+def test_matches_sql_on_recorded_data(on_recorded_data, name):
+    assert_same(on_recorded_data[name].result(), run_sql(name, data_dir("sf0.001")))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_data(spark, awkward_dir, fine_slices, name):
+def test_matches_sql_on_awkward_data(on_awkward_data, awkward_dir, name):
     expected = run_sql(name, awkward_dir)
     assert expected.num_rows
-    assert_same(JOBS[name](spark, awkward_dir), expected)
+    assert_same(on_awkward_data[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", PLANNED_FROM_DATA)
-def test_no_input_gives_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", JOBS)
+def test_no_input(on_no_data, name):
+    assert rows(on_no_data[name].result()) == TOTALS_OF_NOTHING.get(name, [])

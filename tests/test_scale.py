@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, data_dir
 from tickweir.operators.ordered import SLICE, Slices
 from tickweir.plans.catalog import jobs
-from tickweir.session import shared_folder, work_folder
+from tickweir.session import broadcast_if_small, shared_folder, work_folder
 
 ROWS = 600_000
 
@@ -77,6 +77,12 @@ def test_time_ranges_need_no_nested_loop(spark, capsys, fine_slices, name):
     assert not re.search("NestedLoop|Cartesian", plan(jobs()[name](spark, data_dir("sf0.001")), capsys))
 
 
+def test_a_broadcast_is_hinted_only_below_the_size_limit(spark, capsys):
+    for max_bytes, hinted in [(10_000, True), (100, False)]:
+        broadcast_if_small(spark.range(100), max_bytes).explain("extended")
+        assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+
+
 def test_work_goes_to_the_shared_folder(spark):
     assert work_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 

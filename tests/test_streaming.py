@@ -18,6 +18,7 @@ from tickweir.sources.captures import read_files, read_samples
 from tickweir.sources.dataset import TABLES, load, table_path
 from tickweir.sources.table import Table
 from tickweir.sources.topic import read_topic
+from tickweir.streaming import ledger
 from tickweir.streaming.alerts import MoveAlerts
 from tickweir.streaming.bars import ClosedBars, RevisedBars
 from tickweir.streaming.consumers import HistoryConsumer
@@ -88,7 +89,8 @@ def test_history_counts_redelivered_records_once_across_crashes(spark, tmp_path,
     assert consumer.bad_records.read().count() == run_sql("read_ticks", awkward_dir).num_rows - expected.num_rows
 
 
-def test_a_late_tick_revises_its_bar_and_a_repeated_record_does_not(spark, tmp_path):
+def test_a_late_tick_revises_its_bar_and_a_repeated_record_does_not(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "_APPENDS_BEFORE_MERGING", 0)
     inbox, bars = Inbox(spark, tmp_path, "topic_records"), RevisedBars(spark, tmp_path)
     first, next_week = record(0, 63, tick("A", 30, 2.0)), record(0, 64, tick("A", 604_800, 9.0), 604_800)
     late = [record(0, offset, tick("A", 10, 3.0), 604_801) for offset in (65, 66)]

@@ -12,8 +12,9 @@ from tickweir.defaults import SAMPLE_MAX_AGE
 from tickweir.plans.catalog import jobs
 from tickweir.sources import captures
 from tickweir.sources.dataset import load
+from tickweir.sources.files import Folder
 from tickweir.sources.stores import History, LatestPrices, sample_store
-from tickweir.sources.table import Batch, Table
+from tickweir.sources.table import Batch, SideTable, Table
 
 JOBS = jobs()
 
@@ -66,6 +67,28 @@ def test_two_writers_cannot_replace_the_same_rows(spark, table):
         table.commit(removed=outdated)
 
 
+def test_a_commit_that_loses_a_race_goes_on_top_of_the_winner(spark, table, monkeypatch):
+    publish_text = Folder.publish_text
+
+    def after_a_rival(folder, name, text):
+        monkeypatch.undo()
+        Table(spark, table.path, table.schema, "part").append(numbers(spark, 1))
+        publish_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "publish_text", after_a_rival)
+    table.append(numbers(spark, 1, 2))
+    assert_rows(table.read(), [(0, 0), (1, 1)])
+
+
+def test_a_side_table_skips_empty_appends_and_can_be_merged(spark, tmp_path):
+    rejects = SideTable(spark, tmp_path, "id BIGINT")
+    for count in (1, 0, 2):
+        rejects.append(spark.range(count))
+    assert len(rejects.folders()) == 2
+    rejects.rewrite()
+    assert len(rejects.folders()) == 1 and rows(rejects.read()) == [(0,), (0,), (1,)]
+
+
 def test_a_table_can_be_opened_by_its_path_alone(spark, table, tmp_path):
     table.append(numbers(spark, 3))
     assert_rows(Table.open(spark, tmp_path / "table").read([0]), [(0, 0), (2, 0)])

@@ -24,7 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A service runs until SIGTERM or SIGINT and then finishes its pending writes."""
     arguments = vars(_parser().parse_args(argv))
     function, output = arguments.pop("function"), arguments.pop("output", None)
-    result = function(get_session(), **arguments)
+    spark = get_session(arguments.pop("master"), dict(setting.split("=", 1) for setting in arguments.pop("conf")))
+    result = function(spark, **arguments)
     if isinstance(result, Service):
         stop = threading.Event()
         for number in (signal.SIGTERM, signal.SIGINT):
@@ -41,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickweir", description="Ingest, store, monitor and analyze trade ticks.")
+    parser.add_argument("--master", help="the Spark master; by default that of Spark's own configuration")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_commands(choices, {name.replace("_", "-"): function for name, function in public_functions(commands).items()})
     job = choices.add_parser("job", help="Run a job over a data folder; 'job --help' lists them.")

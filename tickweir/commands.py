@@ -128,6 +128,11 @@ def show(spark: SparkSession, table: str) -> DataFrame:
     return Table.open(spark, table).read()
 
 
+def rewrite(spark: SparkSession, table: str) -> None:
+    """Merge the small files of any stored table, such as a quarantine."""
+    Table.open(spark, table).rewrite()
+
+
 def unused(spark: SparkSession, table: str) -> str:
     """List the folders that a table no longer needs."""
     return "\n".join(Table.open(spark, table).unused())

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tickweir.operators.ordered import SLICE, Slices
 from tickweir.operators.ticks import priced
-from tickweir.session import shuffle_partitions
 
 MOVE_THRESHOLD = 0.01
 MOVES = "symbol STRING, alert_no BIGINT, received_at TIMESTAMP, price DOUBLE, anchor_price DOUBLE"
@@ -35,7 +34,7 @@ def price_moves(ticks: DataFrame, anchors: DataFrame | None = None, threshold: f
     )
     slices = Slices(usable, ["symbol"], _ARRIVAL_ORDER)
     piece = ["symbol", SLICE]
-    sliced = slices.assign(slices.combine(usable)).repartition(shuffle_partitions(ticks.sparkSession), *piece)
+    sliced = slices.assign(slices.combine(usable)).repartition(*piece)
 
     summaries = sliced.groupBy(*piece).applyInArrow(
         lambda rows: _summarize(rows, threshold),

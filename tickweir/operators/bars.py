@@ -72,15 +72,21 @@ def volume_bars(ticks: DataFrame, bars: int = 50) -> DataFrame:
     """
     day, order = ("symbol", "trade_date"), (*TRADE_ORDER, "volume")
     usable = traded(ticks).withColumn("trade_date", utc_date("trade_ts"))
-    units = F.greatest(nearest_whole(F.least(F.col("volume") * _UNITS_PER_VOLUME, F.lit(_MAX_UNITS))), F.lit(1))
     slices = Slices(usable, day, order)
-    runs = slices.combine(usable, copies=F.lit(1)).withColumn("units", units.cast("decimal(27, 0)"))
+
+    def bar_at(position: str) -> str:
+        # Decimal division is slow, so it decides only where floating point comes close to a boundary.
+        estimate = f"{bars} * double({position}) / double(traded_total)"
+        exact = f"{bars} * ({position}) DIV traded_total"
+        return f"int(if(abs({estimate} - rint({estimate})) > 1e-6, floor({estimate}), {exact}))"
+
+    runs = slices.combine(usable, copies=F.lit(1)).withColumn("units", _units("volume"))
     placed = (
         slices.running_sum(runs, traded=F.expr("units * copies"))
         .withColumn("before", F.expr("traded - units * copies"))
-        .withColumn("first_bar", F.expr(f"{bars} * before DIV traded_total"))
-        .withColumn("last_bar", F.expr(f"if(copies = 1, first_bar, {bars} * (traded - units) DIV traded_total)"))
-        .withColumn("bar_no", F.explode(F.expr("sequence(int(first_bar), int(last_bar))")))
+        .withColumn("first_bar", F.expr(bar_at("before")))
+        .withColumn("last_bar", F.expr(f"if(copies = 1, first_bar, {bar_at('traded - units')})"))
+        .withColumn("bar_no", F.explode(F.sequence("first_bar", "last_bar")))
     )
 
     def copies_before(bar: str) -> str:
@@ -114,3 +120,9 @@ def volume_profile(ticks: DataFrame, instruments: DataFrame, steps_per_band: int
         .agg(F.count("*").alias("ticks"), F.sum("volume").alias("volume"))
         .withColumn("volume_share", F.col("volume") / F.sum("volume").over(Window.partitionBy("symbol", "trade_date")))
     )
+
+
+def _units(volume: str) -> Column:
+    """A volume as an exact whole number of units, at least 1. Going through a long is much the faster way."""
+    units = F.greatest(nearest_whole(F.least(F.col(volume) * _UNITS_PER_VOLUME, F.lit(_MAX_UNITS))), F.lit(1))
+    return F.coalesce(units.try_cast("bigint"), units.cast("decimal(27, 0)"))

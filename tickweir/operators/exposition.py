@@ -3,10 +3,13 @@
 A sample line is ``name{label="text",...} number`` or ``name number``.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweir.functions import let, unpack
+from tickweir.functions import once
 from tickweir.functions.amounts import finite_or_null
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
@@ -34,22 +37,17 @@ def parse_scrapes(scrapes: DataFrame, targets: DataFrame) -> DataFrame:
         .select("scrape_id", "scraped_at", *_TARGET_LABELS, F.posexplode(pieces).alias("index", "line"))
         .where(~known | ((line != "") & ~line.startswith("#")))
     )
-    sample = F.struct(
-        F.substring_index(F.substring_index(line, " ", 1), "{", 1).alias("metric"),
-        F.regexp_extract_all(line, F.lit(_LABEL), 1).alias("names"),
-        F.regexp_extract_all(line, F.lit(_LABEL), 2).alias("texts"),
-        finite_or_null(F.substring_index(line, " ", -1).try_cast("double")).alias("sample_value"),
-    )
-    names, texts = F.col("names"), F.col("texts")
-    valid = (F.array_size(F.array_distinct(names)) == F.array_size(names)).eqNullSafe(True)
-    own_labels = F.map_from_arrays(names, F.when(line.contains("\\"), F.transform(texts, _unescape)).otherwise(texts))
-    return lines.select("*", unpack(F.when(known & line.rlike(_SAMPLE_LINE), sample))).select(
+    names = F.when(known & line.rlike(_SAMPLE_LINE), F.regexp_extract_all(line, F.lit(_LABEL), 1))
+    valid = F.expr("(array_size(array_distinct(names)) = array_size(names)) <=> true")
+    texts = F.regexp_extract_all(line, F.lit(_LABEL), 2)
+    unescaped = F.when(line.contains("\\"), F.transform(texts, _unescape)).otherwise(texts)
+    return lines.withColumn("names", once(names)).select(
         "scrape_id",
         F.when(known, F.col("index") + 1).alias("line_no"),
-        "metric",
-        F.when(valid, with_target_labels(own_labels, F.col("job"), F.col("instance"))).alias("labels"),
+        F.when(valid, F.substring_index(F.substring_index(line, "{", 1), " ", 1)).alias("metric"),
+        F.when(valid, _with_target_labels(F.col("names"), unescaped)).alias("labels"),
         F.col("scraped_at").alias("ts"),
-        "sample_value",
+        F.when(valid, finite_or_null(F.substring_index(line, " ", -1).try_cast("double"))).alias("sample_value"),
         F.when(~known, "unknown_target").when(~valid, "bad_line").alias("reason"),
         F.when(~valid, line).alias("raw"),
     )
@@ -62,21 +60,21 @@ def split_samples(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return samples, parsed.where("reason IS NOT NULL").select(*origin, "reason", "raw")
 
 
-def with_target_labels(labels: Column, job: Column, instance: Column) -> Column:
-    """Add the target's ``job`` and ``instance``. A sample's own ones are kept as ``exported_*``."""
-
-    def set_aside(own: Column) -> Column:
-        def survives(name: Column, _: Column) -> Column:
-            replaced = [(name == f"exported_{key}") & F.map_contains_key(own, key) for key in _TARGET_LABELS]
-            return ~(replaced[0] | replaced[1])
+def _with_target_labels(names: Column, texts: Column) -> Column:
+    """A line's labels plus the target's. Its own ``job`` and ``instance`` take the place of ``exported_*``."""
 
-        def rename(name: Column, _: Column) -> Column:
-            return F.when(name.isin(*_TARGET_LABELS), F.concat(F.lit("exported_"), name)).otherwise(name)
+    def survives(name: Column, _: Column) -> Column:
+        replaced = [(name == f"exported_{key}") & F.array_contains(names, key) for key in _TARGET_LABELS]
+        return ~reduce(or_, replaced)
 
-        clashes = F.arrays_overlap(F.map_keys(own), F.lit(list(_TARGET_LABELS)))
-        return F.when(clashes, F.transform_keys(F.map_filter(own, survives), rename)).otherwise(own)
+    def rename(name: Column, _: Column) -> Column:
+        return F.when(name.isin(*_TARGET_LABELS), F.concat(F.lit("exported_"), name)).otherwise(name)
 
-    return F.map_concat(let(labels, set_aside), F.create_map(F.lit("job"), job, F.lit("instance"), instance))
+    target_names, target_texts = F.lit(list(_TARGET_LABELS)), F.array(*_TARGET_LABELS)
+    set_aside = F.transform_keys(F.map_filter(F.map_from_arrays(names, texts), survives), rename)
+    with_clash = F.map_concat(set_aside, F.map_from_arrays(target_names, target_texts))
+    without_clash = F.map_from_arrays(F.concat(names, target_names), F.concat(texts, target_texts))
+    return F.when(F.arrays_overlap(names, target_names), with_clash).otherwise(without_clash)
 
 
 def _unescape(text: Column) -> Column:

@@ -21,6 +21,7 @@ from tickweir.operators.wire import with_event_time
 from tickweir.schemas import TICK_COLUMNS
 
 _TRADE = "s STRING, p DOUBLE, v DOUBLE, t BIGINT"
+_ANY_OBJECT = "MAP<STRING, VARIANT>"
 _FATAL_FAULTS = ("missing_key", "bad_time")
 
 
@@ -112,25 +113,18 @@ def mark_beats(frames: DataFrame) -> DataFrame:
 
 def schema_drift(frames: DataFrame) -> DataFrame:
     """Which keys and kinds of value the trade elements carry: how often, on how many feeds, and when."""
-    outline = F.col("outline")
-    texts = F.when(is_sound(outline, "raw") & (outline["type"] == "trade"), _element_texts(F.col("raw")))
-    outlined = frames.withColumn("outline", parse_document("raw", "type STRING"))
-    objects = outlined.select("feed_id", "received_at", F.explode(texts).alias("text"))
+    document = F.col("document")
 
-    def last_of_each_key(members: Column) -> Column:
-        names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
-
-        def field(name: Column) -> Column:
-            value = F.element_at(values, F.array_position(names, name).cast("int"))
-            return F.struct(name.alias("key"), value.alias("value"))
-
-        distinct = F.array_distinct(F.map_keys(members))
-        repeats = F.size(distinct) < F.size(members)
-        return F.when(repeats, F.transform(distinct, field)).otherwise(F.map_entries(members))
+    def examine(outline: Column) -> Column:
+        objects = F.transform(_element_texts(F.col("raw")), lambda text: F.from_json(text, _ANY_OBJECT))
+        return F.when(is_sound(outline, "raw") & (outline["type"] == "trade"), objects)
 
-    fields = F.inline(let(F.from_json("text", "MAP<STRING, VARIANT>"), last_of_each_key))
+    as_parsed = F.when(document["type"] == "trade", document["data"])
+    objects = F.when(is_sound(document, "raw"), as_parsed).otherwise(let(parse_document("raw", "type STRING"), examine))
     return (
-        objects.select("feed_id", "received_at", fields)
+        frames.withColumn("document", parse_document("raw", f"type STRING, data ARRAY<{_ANY_OBJECT}>"))
+        .select("feed_id", "received_at", F.explode(objects).alias("members"))
+        .select("feed_id", "received_at", F.inline(_last_of_each_key(F.col("members"))))
         .groupBy(F.col("key").alias("field_name"), value_kind("value").alias("value_kind"))
         .agg(
             F.count("*").alias("elements"),
@@ -141,6 +135,17 @@ def schema_drift(frames: DataFrame) -> DataFrame:
     )
 
 
+def _last_of_each_key(members: Column) -> Column:
+    """The entries of a decoded object, in which a key that the text repeats is there several times."""
+    keys = F.map_keys(members)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats, F.filter(F.map_entries(members), is_last)).otherwise(F.map_entries(members))
+
+
 def _is_plain(trade: Column, error_field: str) -> Column:
     """Whether a typed parse gave all four values, so that no closer look is needed. Never null."""
     filled = trade["s"].isNotNull() & trade["p"].isNotNull() & trade["v"].isNotNull()

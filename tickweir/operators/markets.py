@@ -8,6 +8,7 @@ from tickweir.functions.amounts import is_positive
 from tickweir.functions.instants import floor_to, utc_date
 from tickweir.operators.graph import shortest_products
 from tickweir.operators.ticks import last_tick, priced, traded
+from tickweir.session import materialize
 
 
 def venue_spreads(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def turnover_rollup(ticks: DataFrame, instruments: DataFrame, cash: str) -> Data
     Other quote assets convert at their own volume-weighted cash price of the same hour. Ticks whose
     quote asset had none are counted as unvalued.
     """
-    hours = (
+    hours = materialize(
         traded(ticks)
         .groupBy("symbol", floor_to("trade_ts", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("ticks"), F.sum("volume").alias("volume"), F.expr("sum(price * volume) AS value"))
@@ -51,15 +52,20 @@ def turnover_rollup(ticks: DataFrame, instruments: DataFrame, cash: str) -> Data
         .groupBy(F.col("base_asset").alias("quote_asset"), "hour_start")
         .agg(F.expr("sum(value) / sum(volume) AS rate"))
     )
+    valued = hours.join(rates, ["quote_asset", "hour_start"], "left").withColumns(
+        {"rate": F.when(in_cash, 1.0).otherwise(F.col("rate")), "trade_date": utc_date("hour_start")}
+    )
+    # Spark's rollup of no rows has no grand total, so a row of no ticks stands by for it.
+    nothing = ticks.sparkSession.sql("SELECT 0L AS ticks")
     return (
-        hours.join(rates, ["quote_asset", "hour_start"], "left")
-        .withColumns({"rate": F.when(in_cash, 1.0).otherwise(F.col("rate")), "trade_date": utc_date("hour_start")})
+        valued.unionByName(nothing, allowMissingColumns=True)
         .rollup("trade_date", "venue", "base_asset")
         .agg(
             F.sum("ticks").alias("ticks"),
             F.expr("sum(if(rate IS NULL, ticks, 0)) AS unvalued_ticks"),
             F.expr("coalesce(sum(value * rate), 0) AS turnover"),
         )
+        .where("ticks > 0 OR grouping(trade_date) = 1")
     )
 
 

@@ -9,6 +9,7 @@ from tickweir.defaults import HOUR, OFFSET_METRIC, SAMPLE_STEP, TOPIC_MAX_AGE
 from tickweir.functions.instants import ceil_to, floor_to, period_number, period_start, shifted
 from tickweir.operators.ordered import Slices
 from tickweir.operators.temporal import greatest_as_of
+from tickweir.session import broadcast_if_small, materialize
 
 PARTITION = ("topic", "partition_id")
 READER = ("consumer_group", *PARTITION)
@@ -74,10 +75,9 @@ def offset_samples(records: DataFrame, start: datetime, end: datetime, step: tim
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The stretches of offsets missing between a partition's records, and when the log resumed."""
-    places = records.select(*PARTITION, "record_offset", "sent_at")
+    slices = Slices(records, PARTITION, ["record_offset"])
     return (
-        Slices(places, PARTITION, ["record_offset"])
-        .with_previous(places.distinct())
+        slices.with_previous(slices.combine(records, F.min, sent_at="sent_at"))
         .selectExpr(
             *PARTITION,
             "previous.record_offset + 1 AS first_missing",
@@ -123,19 +123,29 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
 def retention_risk(
     commits: DataFrame, records: DataFrame, now: datetime, max_age: timedelta = TOPIC_MAX_AGE
 ) -> DataFrame:
-    """Per group and partition, the records that expired by ``now`` before any commit had passed them."""
-    readers = commits.select(*READER).distinct()
-    due = (
-        records.where(F.col("sent_at") <= shifted(F.lit(now), -max_age))
-        .select(*PARTITION, "record_offset", shifted("sent_at", max_age).alias("expires_at"))
-        .distinct()
-    )
+    """Per group and partition, the records that expired by ``now`` before any commit had passed them.
+
+    Records are counted as bits, so that one captured twice counts once without a shuffle of its own.
+    """
+    readers = materialize(commits.select(*READER).distinct())
+    expired = records.where(F.col("sent_at") <= shifted(F.lit(now), -max_age))
+    due = expired.select(*PARTITION, "record_offset", shifted("sent_at", max_age).alias("expires_at"))
+    owed = due.join(broadcast_if_small(readers), list(PARTITION))
     progress = commits.withColumnRenamed("committed_at", "expires_at")
-    judged = greatest_as_of(due.join(readers, list(PARTITION)), progress, READER, "expires_at", "next_offset")
-    missed = F.expr("if(next_offset > record_offset, NULL, record_offset)")
-    counts = judged.groupBy(*READER).agg(
-        F.count("*").alias("due_records"),
-        F.count(missed).alias("missed_records"),
-        F.min(missed).alias("first_missed_offset"),
+    missed = F.expr("next_offset IS NULL OR next_offset <= record_offset")
+    counts = (
+        greatest_as_of(owed, progress, READER, "expires_at", "next_offset")
+        .groupBy(*READER, offset_word())
+        .agg(
+            F.bit_or(offset_bit()).alias("due"),
+            F.bit_or(F.when(missed, offset_bit())).alias("missed"),
+            F.min(F.when(missed, F.col("record_offset"))).alias("first_missed"),
+        )
+        .groupBy(*READER)
+        .agg(
+            F.sum(F.bit_count("due")).alias("due_records"),
+            F.sum(F.bit_count("missed")).alias("missed_records"),
+            F.min("first_missed").alias("first_missed_offset"),
+        )
     )
     return readers.join(counts, list(READER), "left").fillna(0, ["due_records", "missed_records"])

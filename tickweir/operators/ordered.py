@@ -57,9 +57,8 @@ class Slices:
             for probe in probes[::_PROBES_PER_SLICE]
             if probes_of_key[probe.position.key_hash] * size / len(probes) > limit
         ]
-        self._cut_count = len(cuts)
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema)))
-        self._has_many_copies = any(probe.weight > limit for probe in probes)
+        self._levels = _search_levels(cuts, ArrayType(positions.schema))
+        self.has_many_copies = any(probe.weight > limit for probe in probes)
 
     def combine(self, rows: DataFrame, merge: Callable = F.sum, /, **values: Column | str) -> DataFrame:
         """The keys, the order columns and ``values``, with equal positions merged if one could swamp a task.
@@ -68,7 +67,7 @@ class Slices:
         the same result either way.
         """
         narrow = rows.select(*self.keys, *self.order, *(column(value).alias(name) for name, value in values.items()))
-        if not self._has_many_copies:
+        if not self.has_many_copies:
             return narrow
         merged = [merge(name).alias(name) for name in values]
         return narrow.groupBy(*self.keys, *self.order).agg(*merged) if merged else narrow.distinct()
@@ -78,10 +77,9 @@ class Slices:
         if SLICE in rows.columns:
             return rows
         search = rows.withColumns({"position": self._position, SLICE: F.lit(0)})
-        for power in reversed(range(self._cut_count.bit_length())):
-            further = F.expr(f"{SLICE} + {2**power}")
-            passed = F.try_element_at(self._cuts, further) <= F.col("position")
-            search = search.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+        for level in self._levels:
+            passed = F.when(F.get(level, SLICE) <= F.col("position"), 1).otherwise(0)
+            search = search.withColumn(SLICE, F.col(SLICE) * 2 + passed)
         return search.withColumn(SLICE, once(F.col(SLICE))).drop("position")
 
     def running_sum(self, rows: DataFrame, **amounts: Column | str) -> DataFrame:
@@ -113,7 +111,7 @@ class Slices:
         """Window each value within its slice, and attach its aggregate over earlier and over all slices."""
         sliced = self.assign(rows)
         windowed = {name: in_slice(value) for name, value in values.items()}
-        if not self._cut_count:
+        if not self._levels:
             whole_slice = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             for name, value in values.items():
                 windowed |= {f"{name}_earlier": F.lit(None), f"{name}_total": aggregate(value).over(whole_slice)}
@@ -151,3 +149,9 @@ def _probe(positions: DataFrame, cells: int) -> list[Row]:
         .selectExpr("position", "to_json(position) AS text", "weight")
     )
     return sorted(probes.collect(), key=lambda probe: [(part is not None, part) for part in probe.position])
+
+
+def _search_levels(cuts: list[str], array_type: ArrayType) -> list[Column]:
+    """Sorted cuts, given as JSON, as the levels of a binary search tree: one constant array each, root first."""
+    strides = (2**power for power in reversed(range(len(cuts).bit_length())))
+    return [F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), array_type) for stride in strides]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.defaults import HOUR, MINUTE
+from tickweir.functions import once
 from tickweir.functions.instants import ceil_to, micros, micros_between, period_number, shifted
 from tickweir.operators.temporal import greatest_as_of, micros_inside, trailing_sums, with_periods
 from tickweir.operators.ticks import closes, last_tick, priced, quoted, traded
@@ -125,7 +126,7 @@ def moving_averages(ticks: DataFrame, lengths: Sequence[int] = (12, 26)) -> Data
     in_block = Window.partitionBy("block", "symbol").orderBy("minute_start")
     minutes = (
         closes(ticks, MINUTE, "minute_start")
-        .withColumn("block", period_number("minute_start", _EMA_BLOCK))
+        .withColumn("block", once(period_number("minute_start", _EMA_BLOCK)))
         .withColumns({"place": F.row_number().over(in_block), "opening": F.first("close_price").over(in_block)})
     )
     for name, share in keep.items():

@@ -83,6 +83,7 @@ def range_windows(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_S
     span_us, step_us = micros(span), micros(step)
     block_us = -(-span_us // step_us) * step_us * _RANGES_PER_BLOCK
     in_block = Window.partitionBy(*keys, "block").orderBy("sampled_at")
+    in_some_range = F.expr("first_step <= last_step")
     blocks = (
         series.withColumnRenamed("ts", "sampled_at")
         .withColumn("at", F.unix_micros("sampled_at"))
@@ -91,9 +92,8 @@ def range_windows(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_S
             f"at + pmod(-at, {step_us}) AS first_step",
             f"at + {span_us - 1} - pmod(at + {span_us - 1}, {step_us}) AS last_step",
         )
-        .where("first_step <= last_step")
         .withColumn("first_block", F.expr(f"first_step - pmod(first_step, {block_us})"))
-        .withColumn("block", F.expr(f"explode(sequence(first_block, last_step, {block_us}))"))
+        .withColumn("block", F.explode(F.when(in_some_range, F.sequence("first_block", "last_step", F.lit(block_us)))))
         .repartition(*keys, "block")
         .withColumns({"previous_at": F.lag("at").over(in_block), "before": F.lag("sample_value").over(in_block)})
     )

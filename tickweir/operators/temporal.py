@@ -13,14 +13,16 @@ from tickweir.operators.ordered import Slices
 def greatest_as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
     """Give each probe the greatest ``value`` among its key's events at or before it, else null.
 
-    Both sides have the ``keys`` and ``at``, a time or number; probes must be distinct rows. They are
-    merged into one ordered scan, so the work is linear however many events precede a probe.
+    Both sides have the ``keys`` and ``at``, a time or number. They are merged into one ordered scan,
+    so the work is linear however many events precede a probe. Copies of a probe may be answered once.
     """
     extras = [name for name in probes.columns if name not in (*keys, at)]
     events = events.dropna(subset=list(keys)).selectExpr(*keys, at, "bigint(NULL) AS turn", value)
     # Events have no turn and so sort first. Turns let the probes of one instant spread over slices.
     queued = probes.withColumn("turn", F.xxhash64(at, *extras))
     slices = Slices(queued.unionByName(events, allowMissingColumns=True), keys, [at, "turn"])
+    if slices.has_many_copies:
+        queued = queued.distinct()
     timeline = queued.unionByName(slices.combine(events, F.max, **{value: value}), allowMissingColumns=True)
     answered = slices.running_max(timeline, value, value).where(F.col("turn").isNotNull())
     return answered.select(*probes.columns, value)

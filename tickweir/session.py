@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -51,10 +52,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = 32 * 2**20) -> DataFrame:
+    """Hint a broadcast if the rows measure at most ``max_bytes``; otherwise leave the join to shuffle.
+
+    For aggregates of large tables, whose size Spark learns only after it has shuffled the other side.
+    """
+    (size,) = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+
+
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: str | int | bool) -> Iterator[None]:
+    """Change one setting of the session for the duration of a block."""
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several writes. Lost blocks are computed again."""
-    rows.persist()
+    with configured(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+        rows.persist()
     try:
         yield rows
     finally:

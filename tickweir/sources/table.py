@@ -65,10 +65,7 @@ class Table:
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows of particular folders, committed or only staged."""
-        reader = self.spark.read.schema(StructType([*self.schema]).add("write_id", "string"))
-        if folders:
-            reader = reader.option("basePath", self._root / "data")
-        return reader.parquet(*(self._root / folder for folder in folders)).select(*self.schema.names)
+        return self._scan(folders)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless this batch has been applied before."""
@@ -80,10 +77,10 @@ class Table:
             outdated = self.folders(partitions)
             self.commit(self.stage(rows), outdated, batch)
 
-    def rewrite(self) -> None:
+    def rewrite(self, partitions: Iterable | None = None) -> None:
         """Merge the files that many appends have left. Rows appended meanwhile stay."""
-        outdated = self.folders()
-        self.commit(self.stage(self.read_folders(outdated).hint("rebalance")), outdated)
+        outdated = self.folders(partitions)
+        self.commit(self.stage(self._scan(outdated).hint("rebalance", *self._layout)), outdated)
 
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether this batch of its writer, or a later one, is committed."""
@@ -119,6 +116,12 @@ class Table:
         stored = {folder for write in writes for folder in self._leaves(f"data/{write}")}
         return [self._root / folder for folder in sorted(stored - set(self.folders()))]
 
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema]).add("write_id", "string"))
+        if folders:
+            reader = reader.option("basePath", self._root / "data")
+        return reader.parquet(*(self._root / folder for folder in folders)).select(*self.schema.names)
+
     def _leaves(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._root.subfolders(write)] if self._layout else [write]
 

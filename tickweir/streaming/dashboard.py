@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweir.defaults import DASHBOARD_REFRESH, SAMPLE_BLOCK, SAMPLE_MAX_AGE, TICK_TOPIC
+from tickweir.defaults import DASHBOARD_REFRESH, DASHBOARD_SPAN, SAMPLE_BLOCK, SAMPLE_MAX_AGE, TICK_TOPIC
 from tickweir.functions.instants import period_number, shifted
 from tickweir.operators.exposition import parse_scrapes, split_samples
 from tickweir.operators.retention import retain_by_age, time_range
@@ -73,6 +73,8 @@ class Dashboard:
                 self._refresh(select_offsets(samples, self.topic), panels, batch)
             # The oldest sample that is still accepted needs its lookback to revise its minutes.
             self.samples.expire(now, max_age + LOOKBACK)
+            for table in panels:
+                table.expire(now, DASHBOARD_SPAN)
 
         return each_batch(scrapes, take, f"{self.home}/checkpoints/scrapes", every)
 

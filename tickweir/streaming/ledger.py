@@ -21,6 +21,7 @@ from tickweir.streaming.revisions import Reach, reach_of
 from tickweir.streaming.service import Service, each_batch
 
 _ENTRIES = "partition_id BIGINT, word BIGINT, seen BIGINT, last_sent_at TIMESTAMP"
+_APPENDS_BEFORE_MERGING = 32
 
 
 def each_record_once(
@@ -47,6 +48,8 @@ def each_record_once(
             handle(fresh, batch)
             if reach:
                 ledger.append(_entries(fresh, period), batch)
+        if reach and len(ledger.folders(reach.periods)) > _APPENDS_BEFORE_MERGING * len(reach.periods):
+            ledger.rewrite(reach.periods)
 
     return each_batch(records, consume, f"{checkpoint}/progress")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickweir.defaults import HOUR
 from tickweir.operators.prices import MAX_WAIT, next_price
 from tickweir.operators.ticks import TRADE_ORDER, priced
+from tickweir.session import cached
 from tickweir.sources.table import Batch, PeriodTable
 from tickweir.streaming.revisions import reach_of
 from tickweir.streaming.service import Service, each_batch
@@ -48,5 +49,6 @@ class NextPrices:
         stored, affected = self.answers.read(reach.periods), F.col("asked_at") >= reach.earliest
         lookups = stored.where(affected).select(*_LOOKUP).union(rows.where("asked_at IS NOT NULL").select(*_LOOKUP))
         arrivals = self.arrivals.read(reach.periods | {period + 1 for period in reach.periods})
-        answers = next_price(lookups, arrivals.where(F.col("received_at") > reach.earliest), self.max_wait)
-        self.answers.replace(answers.unionByName(stored.where(~affected)), reach.periods, batch)
+        with cached(lookups):
+            answers = next_price(lookups, arrivals.where(F.col("received_at") > reach.earliest), self.max_wait)
+            self.answers.replace(answers.unionByName(stored.where(~affected)), reach.periods, batch)

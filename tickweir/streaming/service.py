@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickweir.functions.instants import interval
+from tickweir.session import configured, shuffle_partitions
 from tickweir.sources.files import Folder
 from tickweir.sources.table import Batch, Table
 
@@ -114,7 +115,11 @@ def each_batch(
 
 
 def append_results(stream: DataFrame, table: Table, checkpoint: str, every: timedelta | None = None) -> Service:
-    """Append a stateful query's output to a table exactly once."""
+    """Append a stateful query's output to a table exactly once.
+
+    Every batch commits every partition of the state, which here is small and already aggregated. So
+    the query gets at most one partition per core, however many the session allots to a shuffle.
+    """
 
     def append(rows: DataFrame, batch: Batch) -> None:
         if table.has_applied(batch):
@@ -123,7 +128,10 @@ def append_results(stream: DataFrame, table: Table, checkpoint: str, every: time
         else:
             table.append(rows, batch)
 
-    return each_batch(stream, append, checkpoint, every)
+    spark = stream.sparkSession
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with configured(spark, "spark.sql.shuffle.partitions", partitions):
+        return each_batch(stream, append, checkpoint, every)
 
 
 def _is_writing(query: StreamingQuery) -> bool:

@@ -6,6 +6,7 @@ not grow with its traffic. The state functions decide which alerts are due; Spar
 
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -135,19 +136,28 @@ class _Timer:
             yield pd.DataFrame(self._due, columns=_DUE)
 
 
+def _one_per_period(spans: Iterable[Sequence[int]], gap_us: int) -> list[tuple[int, int, int]]:
+    """``(first, last, is_beat)`` spans in order, with those of the same period and kind merged."""
+    merged = {}
+    for first, last, is_beat in spans:
+        period = first // gap_us, is_beat
+        earliest, latest, _ = merged.get(period, (first, last, is_beat))
+        merged[period] = min(first, earliest), max(last, latest), is_beat
+    return sorted(merged.values())
+
+
 def _follow_arrivals(
     feed_id: int | None, arrivals: Iterable[pd.DataFrame], state: GroupState, gap_us: int
 ) -> Iterator[pd.DataFrame]:
     """Run a feed's timer up to the watermark; spans beyond it wait in the state."""
-    spans = []
-    for rows in arrivals:
-        # The clock's announcements have no span; they only move the watermark.
-        spans += rows[["first_us", "last_us", "is_beat"]].dropna().to_numpy("int64").tolist()
+    last_seen, fired, waiting = state.getOption or (None, 0, [])
+    # The clock's announcements have no span; they only move the watermark.
+    arrived = (rows[["first_us", "last_us", "is_beat"]].dropna().to_numpy("int64").tolist() for rows in arrivals)
+    spans, waiting = _one_per_period(chain(waiting, chain.from_iterable(arrived)), gap_us), []
     if not spans and not state.exists:
         return
-    last_seen, fired, waiting = state.getOption or (None, 0, [])
+
     timer, watermark_ms = _Timer(feed_id, gap_us, last_seen, fired), state.getCurrentWatermarkMs()
-    spans, waiting = sorted([*waiting, *spans]), []
     for first, last, is_beat in spans:
         if first > watermark_ms * 1000:
             waiting.append([first, last, is_beat])
