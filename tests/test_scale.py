@@ -18,6 +18,7 @@ ROWS = 600_000
 HOT_SPOTS = {
     "key": ("if(id % 3 = 0, 0, id % 1000)", "id", "1"),
     "instant": ("if(id % 3 = 0, 0, id % 1000)", "if(id % 3 = 0, 5, id)", "id"),
+    "few rows": ("if(id % 3 = 0, -1, id % 1000)", "if(id % 3 = 0, id % 200, id)", "1"),
     "row": ("if(id % 3 = 0, 0, id % 1000)", "if(id % 3 = 0, 5, id)", "1"),
 }
 

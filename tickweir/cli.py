@@ -23,7 +23,8 @@ from tickweir.streaming.service import Service
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A service runs until SIGTERM or SIGINT and then finishes its pending writes."""
     arguments = vars(_parser().parse_args(argv))
-    function, output = arguments.pop("function"), arguments.pop("output", None)
+    function = arguments.pop("function")
+    output = arguments.pop("output", None)
     spark = get_session(arguments.pop("master"), dict(setting.split("=", 1) for setting in arguments.pop("conf")))
     result = function(spark, **arguments)
     if isinstance(result, Service):
@@ -53,7 +54,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_commands(choices, functions: Mapping[str, Callable]) -> None:
     for name, function in functions.items():
-        purpose, signature = inspect.getdoc(function), inspect.signature(function)
+        purpose = inspect.getdoc(function)
+        signature = inspect.signature(function)
         command = choices.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(function=function)
         for parameter in list(signature.parameters.values())[1:]:

@@ -29,7 +29,7 @@ def parse_document(text: Column | str, members: str) -> Column:
     it only if that brace closes the object that the text began with.
     """
     text = column(text)
-    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
     unclosed = F.when(trimmed.endswith("}"), F.substring(trimmed.cast("binary"), F.lit(1), F.octet_length(trimmed) - 1))
     separator = F.when(text.contains('"'), ",").otherwise("")
     seal = F.concat(separator, F.lit('"sealed_at":'), F.octet_length(text).cast("string"), F.lit("}"))

@@ -81,21 +81,26 @@ def _seeds(points: DataFrame, kinds: int, runs: int, seed: int) -> np.ndarray:
 
 def _best_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Move every run's centres until the best run that uses all of its centres stops improving."""
-    best, least_cost = centres[0], np.inf
+    best = centres[0]
+    least_cost = np.inf
     for _ in range(_MAX_PASSES):
         tallies = sum_over_rows(points, lambda batch: _tally(batch, centres), (*centres.shape[:2], len(_AXES) + 2))
-        sums, members, costs = tallies[..., :-2], tallies[..., -2:-1], tallies[..., -1].sum(axis=1)
+        sums = tallies[..., :-2]
+        members = tallies[..., -2:-1]
+        costs = tallies[..., -1].sum(axis=1)
         costs[(members == 0).any(axis=(1, 2))] = np.inf
         if costs.min() >= least_cost * (1 - 1e-3):
             break
-        best, least_cost = centres[costs.argmin()], costs.min()
+        best = centres[costs.argmin()]
+        least_cost = costs.min()
         centres = np.where(members > 0, sums / np.maximum(members, 1), centres)
     return best
 
 
 def _tally(batch: pd.DataFrame, runs: np.ndarray) -> np.ndarray:
     """Per run and centre: the sum, the count and the summed squared distance of the points nearest to it."""
-    points, tallies = batch.to_numpy(), []
+    points = batch.to_numpy()
+    tallies = []
     for centres in runs:
         distances = _squared_distances(points, centres)
         membership = np.eye(len(centres))[distances.argmin(axis=1)]

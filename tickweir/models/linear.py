@@ -25,11 +25,14 @@ def exact_least_squares(examples: DataFrame, features: dict[str, Fraction], targ
         return None
     scales = np.array([*features.values(), Fraction(1)])
     sums = np.vectorize(Fraction)(sums) * np.outer(scales[:-1], scales)
-    gram, residual = sums[:, :-1], sums[:, -1]
-    weights, direction = 0 * residual, residual
+    gram = sums[:, :-1]
+    residual = sums[:, -1]
+    weights = 0 * residual
+    direction = residual
     while size := residual @ residual:
         step = size / (direction @ gram @ direction)
-        weights, residual = weights + step * direction, residual - step * (gram @ direction)
+        weights = weights + step * direction
+        residual = residual - step * (gram @ direction)
         direction = residual + (residual @ residual) / size * direction
     return [float(weight) for weight in weights * scales[:-1]]
 
@@ -38,7 +41,8 @@ def least_absolute_error(
     examples: DataFrame, start: dict[str, float], target: str, passes: int = 6, smallest_error: float = 1e-4
 ) -> list[float]:
     """Improve the features' ``start`` weights towards least absolute error, by reweighted least squares."""
-    features, weights = list(start), np.array(list(start.values()), dtype=float)
+    features = list(start)
+    weights = np.array(list(start.values()), dtype=float)
     for _ in range(passes):
         error = f"greatest(abs({target} - ({linear_term(features, weights)})), {smallest_error}D)"
         sums = _sums_of_products(examples.selectExpr("*", f"{error} AS error"), [*features, target], " / error")

@@ -69,7 +69,8 @@ class _Path:
     """The prices of one slice, with the extremes of each block for skipping quiet stretches."""
 
     def __init__(self, prices: np.ndarray, threshold: float):
-        self.prices, self.threshold = prices, threshold
+        self.prices = prices
+        self.threshold = threshold
         starts = np.arange(0, len(prices), _BLOCK)
         self.extremes = np.stack([np.minimum.reduceat(prices, starts), np.maximum.reduceat(prices, starts)])
 
@@ -91,7 +92,8 @@ def _summarize(rows: pa.Table, threshold: float) -> pa.Table:
     """For each price that could be a slice's first move, its last move and the number of moves."""
     prices = _as_arrived(rows)["price"].to_numpy()
     path = _Path(prices, threshold)
-    low, high = np.minimum.accumulate(prices)[:-1], np.maximum.accumulate(prices)[:-1]
+    low = np.minimum.accumulate(prices)[:-1]
+    high = np.maximum.accumulate(prices)[:-1]
     # Once prices span over two thresholds, one of them has replaced any anchor. The rest is slack.
     undecided = np.log(high / low) < 2.001 * threshold
     openings = np.flatnonzero(np.r_[True, undecided & ((prices[1:] < low) | (prices[1:] > high))])
@@ -112,7 +114,9 @@ def _summarize(rows: pa.Table, threshold: float) -> pa.Table:
 
 def _chain(summaries: pa.Table, threshold: float) -> pa.Table:
     """The anchor and the count of moves with which each slice that has a move is entered."""
-    entries, anchor, moves = [], np.nan, 0
+    entries = []
+    anchor = np.nan
+    moves = 0
     for summary in summaries.sort_by(SLICE).to_struct_array():
         opened = _moved(summary["openings"].values.to_numpy(), anchor, threshold)
         if opened.any():
@@ -125,9 +129,12 @@ def _chain(summaries: pa.Table, threshold: float) -> pa.Table:
 
 def _replay(rows: pa.Table, threshold: float) -> pa.Table:
     """The moves of one slice, given the anchor it is entered with."""
-    (entry,), ticks = rows[:1].to_pylist(), _as_arrived(rows)
+    (entry,) = rows[:1].to_pylist()
+    ticks = _as_arrived(rows)
     path = _Path(ticks["price"].to_numpy(), threshold)
-    found, anchors, index = [], [entry["anchor"]], -1
+    found = []
+    anchors = [entry["anchor"]]
+    index = -1
     while (index := path.next_move(index + 1, anchors[-1])) is not None:
         found.append(index)
         anchors.append(path.prices[index])

@@ -42,7 +42,8 @@ def merged_bar_state() -> list[Column]:
 
 def bar_columns() -> list[Column | str]:
     """What readers see of a bar's state: its four prices, volume and tick count."""
-    opening, closing = F.expr("open_tick.price AS open_price"), F.expr("close_tick.price AS close_price")
+    opening = F.expr("open_tick.price AS open_price")
+    closing = F.expr("close_tick.price AS close_price")
     return [opening, "high_price", "low_price", closing, "volume", "ticks"]
 
 
@@ -70,7 +71,8 @@ def volume_bars(ticks: DataFrame, bars: int = 50) -> DataFrame:
     A tick's bar follows from the exact volume traded before it. Equal ticks may travel as one row
     with a count, which is divided arithmetically where it crosses into the next bars.
     """
-    day, order = ("symbol", "trade_date"), (*TRADE_ORDER, "volume")
+    day = ("symbol", "trade_date")
+    order = (*TRADE_ORDER, "volume")
     usable = traded(ticks).withColumn("trade_date", utc_date("trade_ts"))
     slices = Slices(usable, day, order)
 

@@ -82,16 +82,21 @@ def _correlate_tile(members: pd.DataFrame, row_band: int, column_band: int, min_
     values, present = np.zeros((2, len(members), len(hours)))
     for index, member in enumerate(members.itertuples()):
         places = np.searchsorted(hours, member.hours)
-        values[index, places], present[index, places] = member.returns, 1
+        values[index, places] = member.returns
+        present[index, places] = 1
 
     left, right = (np.flatnonzero(members["band"] == band) for band in (row_band, column_band))
-    x, y, has_x, has_y = values[left], values[right].T, present[left], present[right].T
+    x = values[left]
+    y = values[right].T
+    has_x = present[left]
+    has_y = present[right].T
     shared = has_x @ has_y
     wanted = (shared >= min_hours) & ((row_band != column_band) | (left[:, None] < right))
     n, sum_x, sum_y, xx, yy, xy = (
         sums[wanted] for sums in (shared, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y)
     )
-    spread_x, spread_y = xx - sum_x**2 / n, yy - sum_y**2 / n
+    spread_x = xx - sum_x**2 / n
+    spread_y = yy - sum_y**2 / n
     with np.errstate(divide="ignore", invalid="ignore"):
         correlation = (xy - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
 

@@ -70,7 +70,8 @@ def _with_target_labels(names: Column, texts: Column) -> Column:
     def rename(name: Column, _: Column) -> Column:
         return F.when(name.isin(*_TARGET_LABELS), F.concat(F.lit("exported_"), name)).otherwise(name)
 
-    target_names, target_texts = F.lit(list(_TARGET_LABELS)), F.array(*_TARGET_LABELS)
+    target_names = F.lit(list(_TARGET_LABELS))
+    target_texts = F.array(*_TARGET_LABELS)
     set_aside = F.transform_keys(F.map_filter(F.map_from_arrays(names, texts), survives), rename)
     with_clash = F.map_concat(set_aside, F.map_from_arrays(target_names, target_texts))
     without_clash = F.map_from_arrays(F.concat(names, target_names), F.concat(texts, target_texts))

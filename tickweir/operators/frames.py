@@ -205,7 +205,8 @@ def _spoil_the_rest(elements: Column) -> Column:
 @cache
 def _judged_frame() -> Column:
     """The columns that ``parse_frames`` adds: from the ``typed`` parse if that is plain, else from ``raw``."""
-    raw, typed = F.col("raw"), F.col("typed")
+    raw = F.col("raw")
+    typed = F.col("typed")
 
     def describe(sound: Column, frame_type: Column, data: Column) -> Column:
         return F.struct(

@@ -18,8 +18,9 @@ from tickweir.session import shuffle_partitions
 
 SLICE = "slice_no"
 
-# A key is cut if it is more than an eighth of a task's share and has more than this many rows.
+# A key is cut if it has more than this many rows and more than this share of a task's load.
 MAX_UNCUT_ROWS = 50_000
+_MAX_UNCUT_SHARE = 1 / 8
 
 _PROBES_PER_TASK = 64
 _PROBES_PER_SLICE = 2
@@ -38,7 +39,8 @@ class Slices:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self.keys, self.order = list(keys), list(order)
+        self.keys = list(keys)
+        self.order = list(order)
         self.window = Window.partitionBy(*keys, SLICE).orderBy(*order)
 
         types = dict(rows.dtypes)
@@ -49,14 +51,13 @@ class Slices:
         positions = rows.selectExpr(*parts)
         cells = min(_PROBES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_PROBES)
         probes = _probe(positions, cells)
-        size = sum(probe.weight for probe in probes)
-        limit = max(size / cells * _PROBES_PER_TASK / 8, MAX_UNCUT_ROWS)
-        probes_of_key = Counter(probe.position.key_hash for probe in probes)
-        cuts = [
-            probe.text
-            for probe in probes[::_PROBES_PER_SLICE]
-            if probes_of_key[probe.position.key_hash] * size / len(probes) > limit
-        ]
+        key_sizes = Counter()
+        for probe in probes:
+            key_sizes[probe.position.key_hash] += probe.weight
+        task_load = key_sizes.total() / cells * _PROBES_PER_TASK
+        limit = max(task_load * _MAX_UNCUT_SHARE, MAX_UNCUT_ROWS)
+
+        cuts = [probe.text for probe in probes[::_PROBES_PER_SLICE] if key_sizes[probe.position.key_hash] > limit]
         self._levels = _search_levels(cuts, ArrayType(positions.schema))
         self.has_many_copies = any(probe.weight > limit for probe in probes)
 
@@ -136,15 +137,15 @@ class Slices:
 
 
 def _probe(positions: DataFrame, cells: int) -> list[Row]:
-    """At most ``cells`` positions in order, drawn evenly from the distinct ones.
+    """At most ``cells`` positions in order, each standing for ``weight`` rows.
 
-    Each hash cell nominates its position with the least hash, so a million copies of a row draw no
-    more cuts than one. They show instead in the cell's ``weight``, its number of rows.
+    Rows are hashed into cells, and each cell nominates one of its rows at random. All copies of a
+    position fall into one cell, so a position with very many of them shows as a heavy probe.
     """
-    fingerprint = f"xxhash64({', '.join(positions.columns)})"
-    nominee = ", ".join(f"min_by({name}, {fingerprint}) AS {name}" for name in positions.columns)
+    nominee = ", ".join(f"min_by({name}, lot) AS {name}" for name in positions.columns)
     probes = (
-        positions.groupBy(F.expr(f"pmod({fingerprint}, {cells})"))
+        positions.withColumn("lot", F.rand(0))
+        .groupBy(F.pmod(F.xxhash64(*positions.columns), cells))
         .agg(F.expr(f"struct({nominee}) AS position"), F.expr("count(*) AS weight"))
         .selectExpr("position", "to_json(position) AS text", "weight")
     )

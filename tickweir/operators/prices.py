@@ -161,7 +161,8 @@ def downsample(ticks: DataFrame, band_width: float = 0.004) -> DataFrame:
     the latest point kept before it.
     """
     band = F.floor(F.log("price") / band_width)
-    piece, hour = ["hour", "symbol"], period_number("trade_ts", HOUR)
+    piece = ["hour", "symbol"]
+    hour = period_number("trade_ts", HOUR)
     ends = priced(ticks).groupBy("symbol").agg(F.max(hour).alias("hour"), F.max("trade_ts").alias("last_ts"))
     return (
         price_points(ticks)

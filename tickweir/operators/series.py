@@ -80,7 +80,8 @@ def range_windows(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_S
     are repeated, so grouping by the series, ``block`` and ``ts`` needs no further shuffle.
     """
     keys = series_columns(series)
-    span_us, step_us = micros(span), micros(step)
+    span_us = micros(span)
+    step_us = micros(step)
     block_us = -(-span_us // step_us) * step_us * _RANGES_PER_BLOCK
     in_block = Window.partitionBy(*keys, "block").orderBy("sampled_at")
     in_some_range = F.expr("first_step <= last_step")

@@ -42,7 +42,8 @@ def trailing_sums(rows: DataFrame, keys: Sequence[str], at: str, span: timedelta
         .withColumn("phase", F.pmod(F.unix_micros(at), micros(span)))
     )
     period = Window.partitionBy("period", *keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    head, tail = period.orderBy("phase"), period.orderBy(F.desc("phase"), "carried")
+    head = period.orderBy("phase")
+    tail = period.orderBy(F.desc("phase"), "carried")
     carried = F.col("carried")
     sums = [
         (

@@ -117,7 +117,8 @@ def feed_to_consumers_stream(spark: SparkSession, data_dir: str, now: datetime =
     replay = _replay(read_frames(spark, data_dir), home)
     application = Application(Producer(spark, home, symbols=load(spark, data_dir, "subscriptions"), now=now))
     replay.play(lambda: application.start(replay.stream("frames")))
-    history, prices = application.history_consumer.history.read(), application.price_consumer.prices.read()
+    history = application.history_consumer.history.read()
+    prices = application.price_consumer.prices.read()
     latest = prices.selectExpr("symbol", "timestamp_ms AS latest_ms", "price AS latest_price")
     return history.groupBy("symbol").agg(F.count("*").alias("history_ticks")).join(latest, "symbol", "left")
 
@@ -152,7 +153,8 @@ def live_stall_alerts(spark: SparkSession, data_dir: str, gap: timedelta = timed
     The service itself waits 60 seconds. The drill's shorter ``gap`` only spares the wait.
     """
     home = work_folder(spark, "watchdog")
-    replay, watchdog = _replay(read_frames(spark, data_dir), home), Watchdog(spark, home, gap)
+    replay = _replay(read_frames(spark, data_dir), home)
+    watchdog = Watchdog(spark, home, gap)
     replay.deliver_all()
     with watchdog.start_live(replay.stream("frames")) as service:
         service.run_for(2 * gap)
@@ -162,7 +164,8 @@ def live_stall_alerts(spark: SparkSession, data_dir: str, gap: timedelta = timed
 def feed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each feed's arriving beats into sessions, which a silence of more than 60 seconds ends."""
     home = work_folder(spark, "sessions")
-    replay, grouper = _replay(read_frames(spark, data_dir), home), FeedSessions(spark, home)
+    replay = _replay(read_frames(spark, data_dir), home)
+    grouper = FeedSessions(spark, home)
     replay.play(lambda: grouper.start(replay.stream("frames")))
     return grouper.sessions.read()
 

@@ -40,7 +40,8 @@ def minute_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit one-minute bars that are never revised, and set aside the ticks that come too late for theirs."""
     home = work_folder(spark, "bars")
-    replay, closed = Replay(f"{home}/replay", ticks=(_ticks(spark, data_dir), "received_at")), ClosedBars(spark, home)
+    replay = Replay(f"{home}/replay", ticks=(_ticks(spark, data_dir), "received_at"))
+    closed = ClosedBars(spark, home)
     replay.play(lambda: closed.start(replay.stream("ticks")), at_end=closed.clock.finish)
     return closed.bars.read()
 
@@ -68,7 +69,8 @@ def price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving price requests with arriving ticks: each gets the first price of the next 60 seconds."""
     home = work_folder(spark, "lookups")
-    lookups, ticks = load(spark, data_dir, "price_lookups"), _ticks(spark, data_dir)
+    lookups = load(spark, data_dir, "price_lookups")
+    ticks = _ticks(spark, data_dir)
     replay = Replay(f"{home}/replay", lookups=(lookups, "asked_at"), ticks=(ticks, "received_at"))
     matcher = NextPrices(spark, home, period=DAY)
     replay.play(lambda: matcher.start(replay.stream("lookups"), replay.stream("ticks")))
@@ -98,7 +100,8 @@ def price_downsampling(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_move_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert whenever an arriving price has moved one percent since its symbol's last alert."""
     home = work_folder(spark, "moves")
-    replay, watcher = Replay(f"{home}/replay", ticks=(_ticks(spark, data_dir), "received_at")), MoveAlerts(spark, home)
+    replay = Replay(f"{home}/replay", ticks=(_ticks(spark, data_dir), "received_at"))
+    watcher = MoveAlerts(spark, home)
     replay.play(lambda: watcher.start(replay.stream("ticks")))
     return watcher.alerts.read()
 

@@ -157,7 +157,8 @@ def topic_throughput(spark: SparkSession, data_dir: str, home: str | None = None
 def throughput_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dashboard's line current as samples arrive, and return all of it."""
     home = work_folder(spark, "dashboard")
-    replay, dashboard = Replay(f"{home}/replay", samples=(_samples(spark, data_dir), "ts")), Dashboard(spark, home)
+    replay = Replay(f"{home}/replay", samples=(_samples(spark, data_dir), "ts"))
+    dashboard = Dashboard(spark, home)
     replay.play(lambda: dashboard.follow_samples(replay.stream("samples")))
     return dashboard.line.read()
 
@@ -169,7 +170,8 @@ def scrapes_to_dashboard_stream(spark: SparkSession, data_dir: str, now: datetim
     """
     home = work_folder(spark, "dashboard")
     replay = Replay(f"{home}/replay", scrapes=(load(spark, data_dir, "scrapes"), "scraped_at"))
-    dashboard, targets = Dashboard(spark, home), load(spark, data_dir, "scrape_targets")
+    dashboard = Dashboard(spark, home)
+    targets = load(spark, data_dir, "scrape_targets")
     replay.play(lambda: dashboard.follow_scrapes(replay.stream("scrapes"), targets, every=None, clock=lambda: now))
     return dashboard.panels(now)
 

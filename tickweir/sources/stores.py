@@ -92,7 +92,8 @@ class History(Table):
 
         # Each date gets its own run of output files. Stretches of rows are dealt out by where they
         # are stored, which is repeatable after a lost task and spreads even identical ticks.
-        runs, total = [], 0
+        runs = []
+        total = 0
         for name, day in crowded.items():
             count = math.ceil(day.bytes / file_bytes)
             runs.append(f"DATE '{name}', array({total}, {count})")

@@ -33,7 +33,8 @@ class Table:
     """A table at ``path``, optionally laid out by one column."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None):
-        self.spark, self.path = spark, str(path)
+        self.spark = spark
+        self.path = str(path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._layout = [partition_by] if partition_by else []
         self._root = Folder(spark, path)
@@ -143,7 +144,8 @@ class PeriodTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, at: str, width: timedelta):
         super().__init__(spark, path, f"{schema}, period_no BIGINT", "period_no")
-        self.at, self.width = at, width
+        self.at = at
+        self.width = width
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         return super().read_folders(folders).drop("period_no")

@@ -60,10 +60,13 @@ def write_topic(records: DataFrame, target: str, checkpoint: str | None = None)
     if records.isStreaming and not checkpoint:
         raise ValueError("Publishing a stream needs a checkpoint folder.")
     if connection := broker_options(target):
-        records, format, options = to_kafka_rows(records), "kafka", connection | PRODUCER_OPTIONS
+        records = to_kafka_rows(records)
+        format = "kafka"
+        options = connection | PRODUCER_OPTIONS
     else:
         _check_one_kind_of_writer(Folder(records.sparkSession, target), records.isStreaming)
-        format, options = "parquet", {"path": str(target)}
+        format = "parquet"
+        options = {"path": str(target)}
     if records.isStreaming:
         return records.writeStream.start(format=format, checkpointLocation=str(checkpoint), **options)
     return records.write.save(format=format, mode="append", **options)

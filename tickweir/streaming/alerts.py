@@ -16,7 +16,8 @@ class MoveAlerts:
     """
 
     def __init__(self, spark: SparkSession, home: str, threshold: float = MOVE_THRESHOLD):
-        self.home, self.threshold = home, threshold
+        self.home = home
+        self.threshold = threshold
         self.alerts = SideTable(spark, f"{home}/move_alerts", MOVES)
         self.anchors = Table(spark, f"{home}/move_anchors", MOVES)
 

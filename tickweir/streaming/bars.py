@@ -53,7 +53,8 @@ class ClosedBars:
     """Bars that are appended once, ``patience`` after their minute ends, and the ticks that missed them."""
 
     def __init__(self, spark: SparkSession, home: str, patience: timedelta = MINUTE):
-        self.home, self.patience = home, patience
+        self.home = home
+        self.patience = patience
         self.bars = Table(spark, f"{home}/closed_bars", _CLOSED_BARS)
         self.late_ticks = SideTable(spark, f"{home}/late_ticks", schemas.TICKS)
         self.clock = Clock(spark, f"{home}/clocks/closed_bars")
@@ -66,7 +67,8 @@ class ClosedBars:
         """
         open_for = MINUTE + self.patience
         usable = traded(ticks).withColumn("closes_at", shifted(floor_to("trade_ts", MINUTE), open_for))
-        on_time, late = usable.where("received_at < closes_at"), usable.where("received_at >= closes_at")
+        on_time = usable.where("received_at < closes_at")
+        late = usable.where("received_at >= closes_at")
         last_closing = shifted(floor_to(shifted("received_at", -open_for), MINUTE), open_for)
         arrivals = ticks.select(last_closing.alias("closes_at"))
         announced = self.clock.stream().toDF("closes_at")

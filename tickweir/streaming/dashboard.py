@@ -37,7 +37,8 @@ class Dashboard:
     """
 
     def __init__(self, spark: SparkSession, home: str, topic: str = TICK_TOPIC):
-        self.home, self.topic = home, topic
+        self.home = home
+        self.topic = topic
         self.samples = sample_store(spark, home)
         self.bad_lines = scrape_quarantine(spark, home)
         self.line = PeriodTable(spark, f"{home}/throughput_line", PANEL, "ts", SAMPLE_BLOCK)

@@ -29,7 +29,8 @@ class NextPrices:
     def __init__(self, spark: SparkSession, home: str, max_wait: timedelta = MAX_WAIT, period: timedelta = HOUR):
         if period < max_wait:
             raise ValueError("The storage period must be at least as long as the wait.")
-        self.home, self.max_wait = home, max_wait
+        self.home = home
+        self.max_wait = max_wait
         self.arrivals = PeriodTable(spark, f"{home}/arrivals", _ARRIVALS, "received_at", period)
         self.answers = PeriodTable(spark, f"{home}/answers", _ANSWERS, "asked_at", period)
 
@@ -46,7 +47,8 @@ class NextPrices:
             return
         self.arrivals.append(rows.where("asked_at IS NULL"), batch)
 
-        stored, affected = self.answers.read(reach.periods), F.col("asked_at") >= reach.earliest
+        stored = self.answers.read(reach.periods)
+        affected = F.col("asked_at") >= reach.earliest
         lookups = stored.where(affected).select(*_LOOKUP).union(rows.where("asked_at IS NOT NULL").select(*_LOOKUP))
         arrivals = self.arrivals.read(reach.periods | {period + 1 for period in reach.periods})
         with cached(lookups):

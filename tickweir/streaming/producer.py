@@ -29,7 +29,11 @@ class Producer:
         symbols: DataFrame | Sequence[str] | None = None,
         now: datetime | None = None,
     ):
-        self.spark, self.home, self.topic, self.symbols, self.now = spark, home, topic, symbols, now
+        self.spark = spark
+        self.home = home
+        self.topic = topic
+        self.symbols = symbols
+        self.now = now
         self.target = target or f"{home}/topic"
         self.lost_frames = frame_quarantine(spark, home)
 

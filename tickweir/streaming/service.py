@@ -66,7 +66,8 @@ class Service:
     def stop(self, grace: timedelta = timedelta(seconds=30)) -> None:
         """Let each query finish the batch that it is writing. One that takes too long is redone on restart."""
         for query in self.queries:
-            deadline, finished = time.monotonic() + grace.total_seconds(), _last_batch_start(query)
+            deadline = time.monotonic() + grace.total_seconds()
+            finished = _last_batch_start(query)
             while _is_writing(query) and _last_batch_start(query) == finished and time.monotonic() < deadline:
                 time.sleep(_POLL_SECONDS)
             query.stop()

@@ -23,7 +23,8 @@ class FeedSessions:
     """
 
     def __init__(self, spark: SparkSession, home: str, gap: timedelta = STALL_GAP):
-        self.home, self.gap = home, gap
+        self.home = home
+        self.gap = gap
         self.sessions = PeriodTable(spark, f"{home}/sessions", _SESSIONS, "ended_at", DAY)
 
     def start(self, frames: DataFrame) -> Service:

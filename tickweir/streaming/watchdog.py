@@ -31,7 +31,9 @@ class Watchdog:
     """Appends an alert to a table after each ``gap`` in which a feed has had no beat."""
 
     def __init__(self, spark: SparkSession, home: str, gap: timedelta = STALL_GAP):
-        self.spark, self.home, self.gap = spark, home, gap
+        self.spark = spark
+        self.home = home
+        self.gap = gap
         self.alerts = SideTable(spark, f"{home}/stall_alerts", _ALERTS)
         self.clock = Clock(spark, f"{home}/clocks/watchdog")
 
@@ -112,7 +114,10 @@ class _Timer:
     """One feed's clock in epoch microseconds, collecting the alerts that fall due as time passes."""
 
     def __init__(self, feed_id: int, gap_us: int, last_seen: int | None = None, fired: int = 0):
-        self.feed_id, self.gap_us, self.last_seen, self.fired = feed_id, gap_us, last_seen, fired
+        self.feed_id = feed_id
+        self.gap_us = gap_us
+        self.last_seen = last_seen
+        self.fired = fired
         self._due: list[tuple[int, int, int, int]] = []
 
     def run_to(self, instant: int) -> None:
@@ -126,7 +131,8 @@ class _Timer:
 
     def beat(self, instant: int) -> None:
         if instant > self.last_seen:
-            self.last_seen, self.fired = instant, 0
+            self.last_seen = instant
+            self.fired = 0
 
     def next_alert_ms(self) -> int:
         return (self.last_seen + (self.fired + 1) * self.gap_us) // 1000
@@ -153,11 +159,13 @@ def _follow_arrivals(
     last_seen, fired, waiting = state.getOption or (None, 0, [])
     # The clock's announcements have no span; they only move the watermark.
     arrived = (rows[["first_us", "last_us", "is_beat"]].dropna().to_numpy("int64").tolist() for rows in arrivals)
-    spans, waiting = _one_per_period(chain(waiting, chain.from_iterable(arrived)), gap_us), []
+    spans = _one_per_period(chain(waiting, chain.from_iterable(arrived)), gap_us)
+    waiting = []
     if not spans and not state.exists:
         return
 
-    timer, watermark_ms = _Timer(feed_id, gap_us, last_seen, fired), state.getCurrentWatermarkMs()
+    timer = _Timer(feed_id, gap_us, last_seen, fired)
+    watermark_ms = state.getCurrentWatermarkMs()
     for first, last, is_beat in spans:
         if first > watermark_ms * 1000:
             waiting.append([first, last, is_beat])
@@ -180,7 +188,8 @@ def _follow_wall_clock(
     feed_id: int, arrivals: Iterable[pd.DataFrame], state: GroupState, gap_us: int
 ) -> Iterator[pd.DataFrame]:
     """Run a feed's timer up to the time of the micro-batch."""
-    timer, now_ms = _Timer(feed_id, gap_us, *(state.getOption or ())), state.getCurrentProcessingTimeMs()
+    timer = _Timer(feed_id, gap_us, *(state.getOption or ()))
+    now_ms = state.getCurrentProcessingTimeMs()
     timer.run_to(now_ms * 1000)
     if sum(rows["is_beat"].any() for rows in arrivals):
         timer.beat(now_ms * 1000)
