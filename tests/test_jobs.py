@@ -11,19 +11,26 @@ from tickweir.plans.catalog import jobs, plain_sql
 JOBS = jobs()
 WITH_SQL = [name for name in JOBS if plain_sql(name)]
 
+# These jobs cut large keys into slices, which the recorded data is too small to bring about by itself.
+SLICED = """
+    consumer_lag consumer_retention_risk counter_resets host_cpu_usage ingest_latency max_drawdown offset_gaps
+    order_flow out_of_order_ticks price_asof price_spikes retain_by_size symbol_silences target_outages volume_bars
+""".split()
+
 TOTALS_OF_NOTHING = {
     "publish_to_broker": [("price_ticks", True, 0, 0)],
     "turnover_rollup": [(None, None, None, 0, 0, 0.0)],
 }
 
 
-def run_all(spark, folder, names):
+def run_all(spark, folder, names, max_uncut_rows=ordered.MAX_UNCUT_ROWS):
     """Each job's finished future. On so little data a job cannot fill the cores, so several run at once."""
 
     def run(name):
         return JOBS[name](spark.newSession(), folder).toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(ordered, "MAX_UNCUT_ROWS", max_uncut_rows)
         return {name: pool.submit(run, name) for name in names}
 
 
@@ -32,11 +39,14 @@ def on_recorded_data(spark):
     return run_all(spark, data_dir("sf0.001"), WITH_SQL)
 
 
+@pytest.fixture(scope="module")
+def in_slices(spark):
+    return run_all(spark, data_dir("sf0.01"), SLICED, max_uncut_rows=0)
+
+
 @pytest.fixture(scope="module")
 def on_awkward_data(spark, awkward_dir):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(ordered, "MAX_UNCUT_ROWS", 0)
-        return run_all(spark, awkward_dir, WITH_SQL)
+    return run_all(spark, awkward_dir, WITH_SQL, max_uncut_rows=0)
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +59,11 @@ def test_matches_sql_on_recorded_data(on_recorded_data, name):
     assert_same(on_recorded_data[name].result(), run_sql(name, data_dir("sf0.001")))
 
 
+@pytest.mark.parametrize("name", SLICED)
+def test_matches_sql_in_slices(in_slices, name):
+    assert_same(in_slices[name].result(), run_sql(name, data_dir("sf0.01")))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_awkward_data(on_awkward_data, awkward_dir, name):
     expected = run_sql(name, awkward_dir)

@@ -12,19 +12,21 @@ from tests import awkward
 from tests.support import assert_rows, assert_same, at, record, rows, run_sql, tick, trade_frame
 from tickweir.defaults import DAY
 from tickweir.operators import throughput
+from tickweir.operators.prices import latest_price
+from tickweir.operators.series import name_series
 from tickweir.plans import AS_OF
 from tickweir.plans.feed.jobs import live_stall_alerts
 from tickweir.sources.captures import read_files, read_samples
 from tickweir.sources.dataset import TABLES, load, table_path
 from tickweir.sources.table import Table
-from tickweir.sources.topic import read_topic
+from tickweir.sources.topic import read_ticks, read_topic
 from tickweir.streaming import ledger
 from tickweir.streaming.alerts import MoveAlerts
 from tickweir.streaming.bars import ClosedBars, RevisedBars
 from tickweir.streaming.consumers import HistoryConsumer
 from tickweir.streaming.dashboard import Dashboard
 from tickweir.streaming.lookups import NextPrices
-from tickweir.streaming.service import each_batch
+from tickweir.streaming.service import Service, each_batch
 from tickweir.streaming.sessions import FeedSessions
 from tickweir.streaming.watchdog import Watchdog
 
@@ -190,6 +192,29 @@ def test_panels_from_scrapes_equal_the_batch_queries_and_old_samples_expire(spar
     assert rows(dashboard.samples.read(), "metric") == [("up",)]
 
 
+def test_readers_and_the_latest_price_work_on_streams(spark, tmp_path, awkward_dir):
+    records, scrapes = Inbox(spark, tmp_path, "topic_records"), Inbox(spark, tmp_path, "scrapes")
+    records.deliver(SHUFFLED["topic_records"])
+    scrapes.deliver(SHUFFLED["scrapes"])
+    samples = read_samples(spark, scrapes.path, load(spark, awkward_dir, "scrape_targets"), streaming=True)
+    streams = {
+        "latest_price_stream": (latest_price(read_ticks(spark, records.path, streaming=True)), "complete"),
+        "read_samples": (name_series(samples), "append"),
+    }
+    for name, (stream, mode) in streams.items():
+        writer = stream.writeStream.option("checkpointLocation", str(tmp_path / name)).trigger(availableNow=True)
+        writer.start(format="memory", outputMode=mode, queryName=name).awaitTermination()
+        expected = run_sql(name, awkward_dir)
+        assert_same(spark.table(name).select(*expected.column_names), expected)
+
+
+def test_a_service_that_cannot_start_leaves_nothing_running(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "subscriptions")
+    with pytest.raises(ZeroDivisionError):
+        Service.of(lambda: each_batch(inbox.stream, print, tmp_path / "checkpoint"), lambda: 1 / 0)
+    assert not spark.streams.active
+
+
 def test_stopping_finishes_the_batch_in_progress(spark, tmp_path):
     inbox, began, finished = Inbox(spark, tmp_path, "subscriptions"), threading.Event(), []
 

@@ -112,6 +112,12 @@ def test_compaction_keeps_every_row_and_then_has_nothing_to_do(history, awkward_
     assert history.folders() == compacted
 
 
+def test_compaction_sizes_files_by_rows_too(history, awkward_ticks):
+    history.compact(file_rows=1500)
+    files, ticks = zip(*rows(history.files(), "files", "ticks"))
+    assert max(files) <= 3 and sum(ticks) == awkward_ticks.count()
+
+
 def test_compaction_refuses_files_that_lack_rows(history, monkeypatch):
     before, stage = history.folders(), history.stage
     monkeypatch.setattr(history, "stage", lambda ticks: stage(ticks.where("symbol IS NOT NULL")))

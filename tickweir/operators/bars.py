@@ -75,30 +75,9 @@ def volume_bars(ticks: DataFrame, bars: int = 50) -> DataFrame:
     order = (*TRADE_ORDER, "volume")
     usable = traded(ticks).withColumn("trade_date", utc_date("trade_ts"))
     slices = Slices(usable, day, order)
-
-    def bar_at(position: str) -> str:
-        # Decimal division is slow, so it decides only where floating point comes close to a boundary.
-        estimate = f"{bars} * double({position}) / double(traded_total)"
-        exact = f"{bars} * ({position}) DIV traded_total"
-        return f"int(if(abs({estimate} - rint({estimate})) > 1e-6, floor({estimate}), {exact}))"
-
     runs = slices.combine(usable, copies=F.lit(1)).withColumn("units", _units("volume"))
-    placed = (
-        slices.running_sum(runs, traded=F.expr("units * copies"))
-        .withColumn("before", F.expr("traded - units * copies"))
-        .withColumn("first_bar", F.expr(bar_at("before")))
-        .withColumn("last_bar", F.expr(f"if(copies = 1, first_bar, {bar_at('traded - units')})"))
-        .withColumn("bar_no", F.explode(F.sequence("first_bar", "last_bar")))
-    )
-
-    def copies_before(bar: str) -> str:
-        return f"(({bar}) * traded_total - {bars} * before - 1) DIV ({bars} * units) + 1"
-
-    through = f"if(bar_no = last_bar, copies, {copies_before('bar_no + 1')})"
-    earlier = f"if(bar_no = first_bar, 0, {copies_before('bar_no')})"
     return (
-        placed.withColumn("copies", F.expr(f"{through} - {earlier}"))
-        .where("copies > 0")
+        _divide_among_bars(slices.running_sum(runs, traded=F.expr("units * copies")), bars)
         .groupBy(*day, "bar_no")
         .agg(
             first_tick()["trade_ts"].alias("first_ts"),
@@ -124,6 +103,30 @@ def volume_profile(ticks: DataFrame, instruments: DataFrame, steps_per_band: int
     )
 
 
+def _divide_among_bars(runs: DataFrame, bars: int) -> DataFrame:
+    """One row per run of equal ticks and ``bar_no``, with the ``copies`` that begin in that bar."""
+
+    def bar_at(position: str) -> str:
+        # Decimal division is slow, so it decides only where floating point comes close to a boundary.
+        estimate = f"{bars} * double({position}) / double(traded_total)"
+        exact = f"{bars} * ({position}) DIV traded_total"
+        return f"int(if(abs({estimate} - rint({estimate})) > 1e-6, floor({estimate}), {exact}))"
+
+    def copies_before(bar: str) -> str:
+        return f"(({bar}) * traded_total - {bars} * before - 1) DIV ({bars} * units) + 1"
+
+    through = f"if(bar_no = last_bar, copies, {copies_before('bar_no + 1')})"
+    earlier = f"if(bar_no = first_bar, 0, {copies_before('bar_no')})"
+    return (
+        runs.withColumn("before", F.expr("traded - units * copies"))
+        .withColumn("first_bar", F.expr(bar_at("before")))
+        .withColumn("last_bar", F.expr(f"if(copies = 1, first_bar, {bar_at('traded - units')})"))
+        .withColumn("bar_no", F.explode(F.sequence("first_bar", "last_bar")))
+        .withColumn("copies", F.expr(f"{through} - {earlier}"))
+        .where("copies > 0")
+    )
+
+
 def _units(volume: str) -> Column:
     """A volume as an exact whole number of units, at least 1. Going through a long is much the faster way."""
     units = F.greatest(nearest_whole(F.least(F.col(volume) * _UNITS_PER_VOLUME, F.lit(_MAX_UNITS))), F.lit(1))

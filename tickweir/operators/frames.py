@@ -39,8 +39,8 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     - ``data``: its list as ``(s, p, v, t, fault, raw)`` elements, or null if it has none. ``fault``
       is null for a tick; otherwise it is one of the reasons of ``split_rejects``.
 
-    Nearly all frames are plain and are parsed once. Only the others are taken apart element by
-    element, because one typed parse cannot tell a missing key from a null.
+    Nearly all frames are plain and are parsed once. Those with nulls get a second parse, since a typed
+    one cannot tell a null from a missing key. Only faulty frames are taken apart element by element.
     """
     typed = parse_document("raw", f"type STRING, data ARRAY<STRUCT<{_TRADE}, fault STRING, raw STRING>>")
     return frames.withColumn("typed", typed).select(*frames.columns, unpack(_judged_frame()))
@@ -146,10 +146,12 @@ def _last_of_each_key(members: Column) -> Column:
     return F.when(repeats, F.filter(F.map_entries(members), is_last)).otherwise(F.map_entries(members))
 
 
-def _is_plain(trade: Column, error_field: str) -> Column:
-    """Whether a typed parse gave all four values, so that no closer look is needed. Never null."""
-    filled = trade["s"].isNotNull() & trade["p"].isNotNull() & trade["v"].isNotNull()
-    return filled & trade[error_field].isNull() & trade["t"].between(MIN_MILLIS, MAX_MILLIS).eqNullSafe(True)
+def _is_filled(trade: Column) -> Column:
+    return trade["s"].isNotNull() & trade["p"].isNotNull() & trade["v"].isNotNull()
+
+
+def _is_timed(trade: Column) -> Column:
+    return trade["t"].between(MIN_MILLIS, MAX_MILLIS).eqNullSafe(True)
 
 
 def _element_texts(raw: Column) -> Column:
@@ -173,15 +175,15 @@ def _examine_element(text: Column) -> Column:
     def judge(trade: Column) -> Column:
         def fault(members: Column) -> Column:
             kinds = {key: value_kind(members[key]) for key in "spvt"}
-            timely = (kinds["t"] == "number") & trade["t"].between(MIN_MILLIS, MAX_MILLIS)
             return (
                 F.when(F.concat(*kinds.values()).isNull(), "missing_key")
-                .when(~timely.eqNullSafe(True), "bad_time")
+                .when((kinds["t"] != "number") | ~_is_timed(trade), "bad_time")
                 .when(~(kinds["p"].isin("number", "null") & kinds["v"].isin("number", "null")), "bad_type")
             )
 
         members = parse_members(text, "s VARIANT, p VARIANT, v VARIANT, t VARIANT")
-        verdict = F.when(~_is_plain(trade, "flaw"), let(members, fault))
+        plain = trade["flaw"].isNull() & _is_filled(trade) & _is_timed(trade)
+        verdict = F.when(~plain, let(members, fault))
         values = (trade[key].alias(key) for key in "spvt")
         return F.struct(*values, verdict.alias("fault"), F.coalesce(text, F.lit("null")).alias("raw"))
 
@@ -220,7 +222,10 @@ def _judged_frame() -> Column:
         elements = let(F.transform(_element_texts(raw), _examine_element), _spoil_the_rest)
         return describe(is_sound(outline, raw), outline["type"], elements)
 
-    all_plain = F.coalesce(F.forall(typed["data"], lambda trade: _is_plain(trade, "fault")), F.lit(True))
+    # As variants, keys that hold null differ from absent ones.
+    keyed = parse_members(raw, "data ARRAY<STRUCT<s VARIANT, p VARIANT, v VARIANT>>")["data"]
+    timed = F.forall(typed["data"], lambda trade: _is_timed(trade) & trade["fault"].isNull())
+    all_plain = typed["data"].isNull() | (timed & (F.forall(typed["data"], _is_filled) | F.forall(keyed, _is_filled)))
     as_parsed = describe(F.lit(True), typed["type"], typed["data"])
     examined = let(parse_document(raw, "type STRING"), examine)
     return F.when(is_sound(typed, raw) & all_plain, as_parsed).otherwise(examined)

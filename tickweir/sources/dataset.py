@@ -22,6 +22,7 @@ TABLES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 

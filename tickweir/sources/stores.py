@@ -1,6 +1,6 @@
 """The service's stored tables and their upkeep."""
 
-import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tickweir.operators.quality import missing_ticks
 from tickweir.sources.table import Batch, PeriodTable, SideTable, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
+TARGET_FILE_ROWS = 5_000_000
 
 _PLACE = "partition_id BIGINT, record_offset BIGINT"
 _PLACED_TICKS = f"{_PLACE}, {schemas.TICKS}"
@@ -78,34 +79,22 @@ class History(Table):
             .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("ticks"))
         )
 
-    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite each date that has more files than its size needs.
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES, file_rows: int = TARGET_FILE_ROWS) -> None:
+        """Rewrite each date that has more files than its bytes and rows need.
 
         The new files take over only after their row counts are confirmed. Ticks appended meanwhile stay.
         """
         snapshot = self.folders()
-        dates = self.files(snapshot).withColumn("trade_date", F.col("trade_date").cast("string")).collect()
-        crowded = {day.trade_date: day for day in dates if day.files > math.ceil(day.bytes / file_bytes)}
+        needed = f"greatest(ceil(bytes / {file_bytes}), ceil(ticks / {file_rows})) AS needed"
+        dates = self.files(snapshot).selectExpr("string(trade_date) AS name", "files", "ticks", needed)
+        crowded = dates.where("files > needed").collect()
         if not crowded:
             return
-        outdated = sorted(set(snapshot) & set(self.folders(crowded)))
-
-        # Each date gets its own run of output files. Stretches of rows are dealt out by where they
-        # are stored, which is repeatable after a lost task and spreads even identical ticks.
-        runs = []
-        total = 0
-        for name, day in crowded.items():
-            count = math.ceil(day.bytes / file_bytes)
-            runs.append(f"DATE '{name}', array({total}, {count})")
-            total += count
-        run = F.expr(f"map({', '.join(runs)})[trade_date]")
-        stretch = F.expr("xxhash64(_metadata.file_path, _metadata.row_index DIV 1024)")
-        dealt = self.read_folders(outdated).withColumn("file_no", (run[0] + F.pmod(stretch, run[1])).cast("int"))
-        ordered = dealt.repartitionById(total, "file_no").sortWithinPartitions("trade_date", "symbol", "trade_ts")
-        staged = self.stage(ordered)
-
-        written = self.read_folders(staged).groupBy(F.col("trade_date").cast("string")).count().collect()
-        if dict(written) != {name: day.ticks for name, day in crowded.items()}:
+
+        outdated = sorted(set(snapshot) & set(self.folders(day.name for day in crowded)))
+        staged = self.stage(_deal_to_files(self.read_folders(outdated), {day.name: day.needed for day in crowded}))
+        written = self.read_folders(staged).groupBy(F.expr("string(trade_date)")).count().collect()
+        if dict(written) != {day.name: day.ticks for day in crowded}:
             raise RuntimeError("Compaction changed the row counts; the table was left as it was.")
         self.commit(staged, outdated)
 
@@ -121,6 +110,20 @@ class LatestPrices(Table):
         self.replace(latest_price(self.read().unionByName(_placed(ticks))), batch=batch)
 
 
+def _deal_to_files(stored: DataFrame, files_per_date: dict[str, int]) -> DataFrame:
+    """Stored ticks in one sorted partition per output file.
+
+    Stretches of rows are dealt out by where they are stored, which is repeatable after a lost task
+    and spreads even identical ticks.
+    """
+    starts = [0, *accumulate(files_per_date.values())]
+    runs = (f"DATE '{day}', array({start}, {count})" for (day, count), start in zip(files_per_date.items(), starts))
+    run = F.expr(f"map({', '.join(runs)})[trade_date]")
+    stretch = F.expr("xxhash64(_metadata.file_path, _metadata.row_index DIV 1024)")
+    dealt = stored.withColumn("file_no", (run[0] + F.pmod(stretch, run[1])).cast("int"))
+    return dealt.repartitionById(starts[-1], "file_no").sortWithinPartitions("trade_date", "symbol", "trade_ts")
+
+
 def _placed(ticks: DataFrame) -> DataFrame:
     """The ticks with their place in the log, which is null if they have none."""
     absent = {name: F.expr("bigint(NULL)") for name in schemas.PLACE_COLUMNS if name not in ticks.columns}

@@ -172,6 +172,7 @@ class _CommitLog:
         self._last = {"version": 0, "batches": {}, "folders": []}
 
     def last(self) -> dict:
+        """The newest commit. The folder is listed only the first time."""
         version = self._last["version"] or self._root.count("_commits")
         while self._root.exists(self._name(version + 1)):
             version += 1
@@ -180,6 +181,7 @@ class _CommitLog:
         return self._last
 
     def add(self, commit: dict) -> None:
+        """Write a commit, or raise ``FileExistsError`` if its number is taken."""
         self._root.publish_text(self._name(commit["version"]), json.dumps(commit))
 
     @staticmethod

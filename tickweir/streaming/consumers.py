@@ -24,7 +24,10 @@ class HistoryConsumer:
         return each_record_once(records, self._store, f"{self.home}/checkpoints/history")
 
     def backfill(self, decoded: DataFrame) -> None:
-        """Catch up from distinct decoded records, adding only what the tables lack. Safe to repeat."""
+        """Catch up from distinct decoded records, adding only what the tables lack. Safe to repeat.
+
+        This is for records that ``start`` will not see, such as those that expired while it was down.
+        """
         with cached(decoded):
             ticks, others = split_ticks(decoded)
             self.bad_records.append(others.exceptAll(self.bad_records.read()))

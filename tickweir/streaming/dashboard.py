@@ -26,6 +26,7 @@ from tickweir.streaming.service import Service, each_batch
 
 
 def wall_clock() -> datetime:
+    """The present instant."""
     return datetime.now(timezone.utc)
 
 

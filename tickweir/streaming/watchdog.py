@@ -130,14 +130,17 @@ class _Timer:
             self.fired = count
 
     def beat(self, instant: int) -> None:
-        if instant > self.last_seen:
+        """Restart the clock, unless it already runs from a later instant."""
+        if self.last_seen is None or instant > self.last_seen:
             self.last_seen = instant
             self.fired = 0
 
     def next_alert_ms(self) -> int:
+        """When the next alert falls, in the epoch milliseconds that timeouts take."""
         return (self.last_seen + (self.fired + 1) * self.gap_us) // 1000
 
     def due(self) -> Iterator[pd.DataFrame]:
+        """The runs of alerts raised so far."""
         if self._due:
             yield pd.DataFrame(self._due, columns=_DUE)
 
@@ -187,12 +190,17 @@ def _follow_arrivals(
 def _follow_wall_clock(
     feed_id: int, arrivals: Iterable[pd.DataFrame], state: GroupState, gap_us: int
 ) -> Iterator[pd.DataFrame]:
-    """Run a feed's timer up to the time of the micro-batch."""
+    """Run a feed's timer up to the time of the micro-batch.
+
+    A beat may have waited since the previous batch, so it clears that whole time: a slow batch or a
+    restart of the watchdog is not blamed on the feed.
+    """
     timer = _Timer(feed_id, gap_us, *(state.getOption or ()))
     now_ms = state.getCurrentProcessingTimeMs()
-    timer.run_to(now_ms * 1000)
-    if sum(rows["is_beat"].any() for rows in arrivals):
+    beats = sum(rows["is_beat"].sum() for rows in arrivals)
+    if beats:
         timer.beat(now_ms * 1000)
+    timer.run_to(now_ms * 1000)
     state.update((timer.last_seen, timer.fired))
     state.setTimeoutDuration(max(timer.next_alert_ms() - now_ms, 1))
     yield from timer.due()
