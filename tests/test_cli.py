@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_same, at, rows, trade_frame
 from tickweir import cli
+from tickweir.plans.catalog import jobs
 from tickweir.plans.feed.jobs import detect_stalls
 from tickweir.sources.table import Table
 from tickweir.streaming.service import Service
@@ -57,3 +58,9 @@ def test_publish_backfill_and_compact(spark, run, capture, tmp_path):
 def test_a_job_takes_its_parameters_as_options(spark, run, awkward_dir, tmp_path):
     run("job", "detect_stalls", awkward_dir, "--now", "2024-03-10T05:00", "--output", tmp_path / "stalls")
     assert_same(spark.read.parquet(str(tmp_path / "stalls")), detect_stalls(spark, awkward_dir, at(5 * 3600)))
+
+
+def test_help_lists_every_job(run, capsys):
+    with pytest.raises(SystemExit):
+        run("job", "--help")
+    assert set(jobs()) <= set(capsys.readouterr().out.split())

@@ -1,7 +1,7 @@
 """A symbol's price at a moment, on a grid, and averaged over time.
 
-Windows here run over ticks already reduced to one row per symbol and minute, or over the distinct
-trade times of one symbol and hour. Neither grows with the number of trades.
+Windows here hold one block of a symbol's time, after its ticks have been reduced to one row per
+minute or per distinct trade time. So they do not grow with the number of trades or with history.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,8 @@ MAX_WAIT = timedelta(seconds=60)
 
 _RECENCY = ("timestamp_ms", "received_at", "partition_id", "record_offset", "frame_id", "pos", "price", "volume")
 
+_STEPS_PER_BLOCK = 1440
+
 # Short enough that the weights inside one block stay far from overflow for any length above 1.
 _EMA_BLOCK = timedelta(hours=4)
 
@@ -75,13 +77,20 @@ def next_price(lookups: DataFrame, ticks: DataFrame, max_wait: timedelta = MAX_W
 
 def price_grid(ticks: DataFrame, step: timedelta = MINUTE, max_carry: timedelta = MAX_CARRY) -> DataFrame:
     """Each symbol's last price at every multiple of ``step`` that has a tick less than ``max_carry`` back."""
-    replaced_at = F.lead("shown_from").over(Window.partitionBy("symbol").orderBy("shown_from"))
-    stale_at = F.least(replaced_at, shifted("tick.trade_ts", max_carry))
-    shown = (
+    block = _STEPS_PER_BLOCK * step
+    instant = timedelta(microseconds=1)
+    newest = (
         priced(ticks)
-        .groupBy(ceil_to("trade_ts", step).alias("shown_from"), "symbol")
+        .groupBy(ceil_to("trade_ts", step).alias("due_at"), "symbol")
         .agg(last_tick().alias("tick"))
-        .withColumn("shown_until", shifted(stale_at, -timedelta(microseconds=1)))
+        .withColumn("stale_at", shifted("tick.trade_ts", max_carry))
+        .where("due_at < stale_at")
+    )
+    replaced_at = F.lead("due_at").over(Window.partitionBy("block_start", "symbol").orderBy("due_at"))
+    shown = (
+        with_periods(newest, "block_start", "due_at", "stale_at", block)
+        .withColumn("shown_from", F.greatest("due_at", "block_start"))
+        .withColumn("shown_until", shifted(F.least(replaced_at, "stale_at", shifted("block_start", block)), -instant))
         .where("shown_from <= shown_until")
     )
     grid = with_periods(shown, "ts", "shown_from", "shown_until", step)

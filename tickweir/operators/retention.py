@@ -11,6 +11,7 @@ from tickweir.functions.instants import shifted
 from tickweir.operators.offsets import PARTITION, record_sizes
 from tickweir.operators.ordered import Slices
 from tickweir.operators.temporal import trailing_sums
+from tickweir.session import broadcast_if_small, materialize
 
 
 def time_range(rows: DataFrame, now: datetime, span: timedelta = DASHBOARD_SPAN, at: str = "ts") -> DataFrame:
@@ -55,14 +56,14 @@ def retention_report(
 
 def from_offsets(records: DataFrame, report: DataFrame) -> DataFrame:
     """The distinct records from each partition's ``first_kept_offset`` on, given a report for one budget."""
-    starts = report.select(*PARTITION, "first_kept_offset")
+    starts = broadcast_if_small(report.select(*PARTITION, "first_kept_offset"))
     kept = records.join(starts, list(PARTITION)).where("record_offset >= first_kept_offset")
     return kept.select(*records.columns).distinct()
 
 
 def retain_by_size(records: DataFrame, max_bytes: int = TOPIC_MAX_BYTES) -> DataFrame:
     """Keep the newest ``max_bytes`` of each partition. The cut is found from sizes alone, without the values."""
-    return from_offsets(records, retention_report(records, [max_bytes]))
+    return from_offsets(records, materialize(retention_report(records, [max_bytes])))
 
 
 def fullest_spans(
