@@ -26,6 +26,7 @@ CASES = {
     "{ }": (0, [], False),
     '{"type":"trade"}': (0, ["no_data"], False),
     '{"data":G,"type":"trade"}': (0, ["no_data"], False),
+    '{"type":"trade","data":[G],"data":3}': (0, ["no_data"], False),
     '{"type":"trade","data":"[]"}': (0, ["no_data"], False),
     '{"type":"trade","data":[G': (0, ["bad_json"], False),
     '{"type":"trade","data":[G]} trailing': (0, ["bad_json"], False),

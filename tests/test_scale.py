@@ -53,7 +53,7 @@ def test_sliced_scans_equal_whole_windows(spark, fine_slices):
 
 def test_plain_frames_are_parsed_once(spark, capsys):
     text = plan(jobs()["normalize_ticks"](spark, data_dir("sf0.001")), capsys)
-    assert len(re.findall(r"from_json\(StructField\(type,StringType,true\), StructField\(data", text)) == 1
+    assert text.count("from_json(StructField(type,StringType,true), StructField(data,ArrayType") == 1
     assert "Python" not in text
 
 

@@ -14,7 +14,11 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MIN_MILLIS = -62_135_596_800_000
 MAX_MILLIS = 253_402_300_799_999
 
-_ZONED_ISO = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# With all separators or with none: year, month, day, hour, minute, optional second and fraction, and zone.
+_ZONED_ISO = (
+    r"\A(?=\d{4}-\d\d-\d\d[T ]\d\d:\d\d\D|\d{8}T\d{4}[^:])"
+    r"(\d{4})-?(\d\d)-?(\d\d).(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 
 
 def micros(duration: timedelta) -> int:
@@ -82,7 +86,5 @@ def to_iso(instant: Column | str) -> Column:
 def from_iso(text: Column | str) -> Column:
     """The instant named by ISO-8601 text with a zone, or null for any other text."""
     text = column(text)
-    with_seconds = F.overlay(text, F.lit(":00"), 17, 0)
-    return F.when(
-        text.rlike(_ZONED_ISO), F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
-    )
+    spelled_out = F.replace(F.regexp_replace(text, _ZONED_ISO, r"$1-$2-$3T$4:$5:$6.$7\0$8"), F.lit(":."), F.lit(":00."))
+    return F.when(text.rlike(_ZONED_ISO), F.coalesce(text.try_cast("timestamp"), spelled_out.try_cast("timestamp")))

@@ -220,12 +220,12 @@ def _judged_frame() -> Column:
 
     def examine(outline: Column) -> Column:
         elements = let(F.transform(_element_texts(raw), _examine_element), _spoil_the_rest)
-        return describe(is_sound(outline, raw), outline["type"], elements)
+        return describe(is_sound(outline, raw), outline["type"], F.when(outline["data"].startswith("["), elements))
 
     # As variants, keys that hold null differ from absent ones.
     keyed = parse_members(raw, "data ARRAY<STRUCT<s VARIANT, p VARIANT, v VARIANT>>")["data"]
     timed = F.forall(typed["data"], lambda trade: _is_timed(trade) & trade["fault"].isNull())
     all_plain = typed["data"].isNull() | (timed & (F.forall(typed["data"], _is_filled) | F.forall(keyed, _is_filled)))
     as_parsed = describe(F.lit(True), typed["type"], typed["data"])
-    examined = let(parse_document(raw, "type STRING"), examine)
+    examined = let(parse_document(raw, "type STRING, data STRING"), examine)
     return F.when(is_sound(typed, raw) & all_plain, as_parsed).otherwise(examined)

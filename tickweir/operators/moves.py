@@ -40,6 +40,7 @@ def price_spikes(ticks: DataFrame, reach: int = 10, threshold: float = 0.05) ->
     )
     return (
         inner.union(ends.select(*inner.columns))
+        # Most neighbourhoods are too narrow to hold a spike, and need no sorting.
         .where(F.expr("ln(array_max(near) / array_min(near))") > threshold / 2)
         .select("symbol", *TRADE_ORDER, _median(F.sort_array("near")).alias("local_median"))
         .where(F.expr("abs(ln(price / local_median))") > threshold)

@@ -140,7 +140,8 @@ def _probe(positions: DataFrame, cells: int) -> list[Row]:
     """At most ``cells`` positions in order, each standing for ``weight`` rows.
 
     Rows are hashed into cells, and each cell nominates one of its rows at random. All copies of a
-    position fall into one cell, so a position with very many of them shows as a heavy probe.
+    position fall into one cell, so a position with very many of them shows as a heavy probe. The
+    draw happens once; the job itself sees only constants, so a repeated task slices its rows alike.
     """
     nominee = ", ".join(f"min_by({name}, lot) AS {name}" for name in positions.columns)
     probes = (

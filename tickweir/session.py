@@ -75,6 +75,7 @@ def configured(spark: SparkSession, setting: str, value: str | int | bool) -> It
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several writes. Lost blocks are computed again."""
+    # Without this setting a small cached result keeps all of its shuffle partitions, and writes a file for each.
     with configured(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
         rows.persist()
     try:
