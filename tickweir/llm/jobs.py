@@ -1,10 +1,23 @@
 """Jobs over the corpus tables of a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweir.llm import decontamination, language_model, packing, quality, simhash
+from tickweir.llm import decontamination, extraction, language_model, packing, pseudonyms, quality, sharding, simhash
 from tickweir.llm.tables import load
+from tickweir.session import work_folder
+
+KEY_SETTING = "spark.tickweir.pseudonyms.secret"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's key for pseudonyms. Without one, a public key for trying things out is used, with a warning."""
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms.", stacklevel=2)
+    return "public trial key"
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +60,25 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicates(load(spark, data_dir, "documents"))
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return groups.select("doc_id", fingerprint, "component_id")
+
+
+def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with its personal data replaced, how many values that were, and of which kinds."""
+    rewritten = pseudonyms.replacements(load(spark, data_dir, "documents"), pseudonym_key(spark))
+    kinds = F.array_join(F.sort_array(F.array_distinct("replaced.kind")), ",").alias("kinds")
+    return rewritten.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), kinds)
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    texts = extraction.extract(load(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as shards of at most 64 MiB to the shared folder, and list where each one went."""
+    docs = load(spark, data_dir, "documents")
+    written = sharding.write_shards(docs, work_folder(spark, "shards"))
+    shard = F.col(written.columns[-1])
+    depth = (F.instr(shard, "-") - 2).alias("depth")
+    return written.select("doc_id", shard.alias("shard"), depth, sharding.row_bytes(docs).alias("n_bytes"))
