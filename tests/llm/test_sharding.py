@@ -36,7 +36,8 @@ def test_the_directory_equals_that_of_inserting_row_by_row(spark):
     assert dict(sizes.collect()) == {f"h{prefix}-0": size for prefix, size in expected.items()}
 
 
-def test_odd_rows_hot_keys_and_copies_all_fit(spark, no_broadcasts):
+def test_odd_rows_hot_keys_and_copies_all_fit(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_BROADCAST_BUCKETS", 0)
     hot_key, copies = [(None, prose(20, n)) for n in range(100)], [(77, "the same row")] * 300
     docs = documents(spark, ODD_DOCUMENTS + hot_key + copies).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
     placed = sharding.assign(docs, sharding.build_directory(docs, 5000), 5000).collect()

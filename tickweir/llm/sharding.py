@@ -16,6 +16,8 @@ from tickweir.llm.tables import named, stored, unused_name
 from tickweir.session import broadcast_if_small
 
 SHARD_BYTES = 64 * 2**20
+# A directory of this size takes about 150 MB on an executor, and covers 200 TB in shards of the usual size.
+MAX_BROADCAST_BUCKETS = 2**22
 
 # The leading bits hash the key. The rest hash the whole row, so that a key too large for one shard still splits.
 _ADDRESS_BITS, _KEY_BITS = 62, 40
@@ -57,14 +59,16 @@ def assign(rows: DataFrame, directory: DataFrame, max_bytes: int = SHARD_BYTES,
     then has a shard to itself. A null key is a key like any other. All columns travel inside ``row``, whatever their
     names, and an empty table has no shards.
     """
-    depths, largest = directory.agg(F.collect_set("depth"), F.max("n_bytes")).first()
-    prefixes = F.array(*(F.shiftright("address", _ADDRESS_BITS - depth) for depth in depths or [0]))
+    depths, largest, size = directory.agg(F.collect_set("depth"), F.max("n_bytes"), F.count("*")).first()
+    bucket = F.explode(F.array(*(F.shiftright("address", _ADDRESS_BITS - depth) for depth in depths or [0])))
     buckets = directory.select("bucket", (F.col("n_bytes") > max_bytes).alias("overflows"))
-    placed = (
-        rows.select(_address(rows, key).alias("address"), row_bytes(rows).alias("n_bytes"), F.struct("*").alias("row"))
-        .withColumn("bucket", F.explode(prefixes))
-        .join(broadcast_if_small(buckets, tables.MAX_BROADCAST_BYTES), "bucket")
-    )
+    addressed = rows.select(_address(rows, key), row_bytes(rows), F.struct("*")).toDF("address", "n_bytes", "row")
+    if size <= MAX_BROADCAST_BUCKETS:
+        placed = addressed.withColumn("bucket", bucket).join(F.broadcast(buckets), "bucket")
+    else:
+        # Only the addresses are tried at every depth, so that the rows themselves are shuffled once.
+        located = addressed.select("address").distinct().withColumn("bucket", bucket).join(buckets, "bucket")
+        placed = addressed.join(located, "address")
     paged = placed.where("NOT overflows").select("bucket", F.lit(0).alias("page"), "n_bytes", "row")
     if (largest or 0) > max_bytes:
         paged = paged.union(_overflow_pages(placed.where("overflows"), max_bytes))
