@@ -19,6 +19,10 @@ CASES = {
     '{"type":"trade","data":[{"s":"X","p":7,"v":1e-05,"t":5,"c":null,"fault":"own"}]}': (1, [], True),
     '{"type":"trade","data":[{"s":null,"p":null,"v":-1,"t":5}]}': (1, [], True),
     '{"type":"trade","data":[{"s":"X","p":"old","p":1,"v":1,"t":5}]}': (1, [], True),
+    '{"type":"trade","data":[G],"sealed_at":"2024-01-01"}': (1, [], True),
+    '{"sealed_at":1700000000000,"type":"trade","data":[G],"flaw":"own"}': (1, [], True),
+    '{"type":"trade","data":[{"s":"A","p":1,"v":1,"t":1}],"sealed_at":74} junk}': (0, ["bad_json"], False),
+    '{"type":"trade","data":[{"s":"A","p":{"a":1,"a":2},"v":1,"t":1},G]}': (1, ["bad_type"], True),
     '{"type":"trade","data":[]}': (0, [], True),
     '{"type":"ping"}': (0, [], False),
     '{"type":"TRADE","data":[G]}': (0, [], False),
@@ -100,6 +104,13 @@ def test_drift_counts_the_last_value_of_a_repeated_key(spark):
     assert_rows(drift, [(*kind, 1) for kind in kinds])
 
 
+def test_drift_sees_an_element_whose_nested_object_repeats_a_key(spark):
+    text = r'{"type":"trade","data":[{"s":"1","p":null,"v":-1e3,"\"":"\\","n":false,"l":["x"],"c":{"a":1,"a":2}},"x"]}'
+    drift = frames.schema_drift(capture(spark, text)).select("field_name", "value_kind")
+    kinds = {"s": "string", "p": "null", "v": "number", '"': "string", "n": "boolean", "l": "array", "c": "object"}
+    assert_rows(drift, kinds.items())
+
+
 NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 VALUES = st.none() | st.booleans() | NUMBERS | st.text('a"\\é')
 TRADE = {"s": st.text("aé"), "p": VALUES, "v": NUMBERS, "t": st.integers(-(10**14), 10**15)}

@@ -25,20 +25,21 @@ def parse_members(text: Column | str, members: str) -> Column:
 def parse_document(text: Column | str, members: str) -> Column:
     """Decode members of text that should be exactly one object; ``is_sound`` says whether it was.
 
-    A last member, holding the text's length, is slipped in before the final brace. The parser reaches
-    it only if that brace closes the object that the text began with.
+    A last member, holding a hash of the text, is slipped in before the final brace. The parser reaches
+    it only if that brace closes the object that the text began with. The member is read as text, so one
+    of the same name in the document does no harm, whatever it holds.
     """
     text = column(text)
     trimmed = F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
     unclosed = F.when(trimmed.endswith("}"), F.substring(trimmed.cast("binary"), F.lit(1), F.octet_length(trimmed) - 1))
     separator = F.when(text.contains('"'), ",").otherwise("")
-    seal = F.concat(separator, F.lit('"sealed_at":'), F.octet_length(text).cast("string"), F.lit("}"))
-    return parse_members(F.concat(unclosed.cast("string"), seal), f"{members}, sealed_at INT")
+    seal = F.concat(separator, F.lit('"sealed_at":'), _seal(text), F.lit("}"))
+    return parse_members(F.concat(unclosed.cast("string"), seal), f"{members}, sealed_at STRING")
 
 
 def is_sound(document: Column, text: Column | str) -> Column:
     """Whether the text of ``parse_document`` was one object with members of the given types. Never null."""
-    return document["flaw"].isNull() & (document["sealed_at"] == F.octet_length(text)).eqNullSafe(True)
+    return document["flaw"].isNull() & (document["sealed_at"] == _seal(text)).eqNullSafe(True)
 
 
 def value_kind(variant: Column | str) -> Column:
@@ -48,3 +49,23 @@ def value_kind(variant: Column | str) -> Column:
         "'VOID', 'null', 'ARRA', 'array', 'OBJE', 'object')"
     )
     return F.try_element_at(kinds, F.substring(F.schema_of_variant(variant), 1, 4))
+
+
+def member_kinds(text: Column) -> Column:
+    """``(key, kind)`` for each member of well-formed JSON, repeated keys included; null unless it is an object.
+
+    Unlike a variant, this copes with repeated keys at any depth. Values are read as text, with a mark put at
+    the start of every string beforehand, so that a value's first character tells its kind.
+    """
+    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', '"s$1')
+    kinds = F.expr("map('s', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null', '[', 'array', '{', 'object')")
+
+    def describe(member: Column) -> Column:
+        kind = F.try_element_at(kinds, F.substring(F.coalesce(member["value"], F.lit("null")), 1, 1))
+        return F.struct(F.substr(member["key"], F.lit(2)).alias("key"), F.coalesce(kind, F.lit("number")).alias("kind"))
+
+    return F.transform(F.map_entries(F.from_json(marked, "MAP<STRING, STRING>", _OPTIONS)), describe)
+
+
+def _seal(text: Column | str) -> Column:
+    return F.xxhash64(text).cast("string")

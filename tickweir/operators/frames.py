@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from tickweir.functions import let, unpack
 from tickweir.functions.instants import MAX_MILLIS, MIN_MILLIS
-from tickweir.functions.strict_json import is_sound, parse_document, parse_members, value_kind
+from tickweir.functions.strict_json import is_sound, member_kinds, parse_document, parse_members, value_kind
 from tickweir.operators.wire import with_event_time
 from tickweir.schemas import TICK_COLUMNS
 
 _TRADE = "s STRING, p DOUBLE, v DOUBLE, t BIGINT"
-_ANY_OBJECT = "MAP<STRING, VARIANT>"
 _FATAL_FAULTS = ("missing_key", "bad_time")
 
 
@@ -115,17 +114,21 @@ def schema_drift(frames: DataFrame) -> DataFrame:
     """Which keys and kinds of value the trade elements carry: how often, on how many feeds, and when."""
     document = F.col("document")
 
+    def kinds_of(members: Column) -> Column:
+        kinds = F.transform(F.map_values(members), value_kind)
+        return F.arrays_zip(F.map_keys(members), kinds).cast("ARRAY<STRUCT<key STRING, kind STRING>>")
+
     def examine(outline: Column) -> Column:
-        objects = F.transform(_element_texts(F.col("raw")), lambda text: F.from_json(text, _ANY_OBJECT))
+        objects = F.transform(_element_texts(F.col("raw")), member_kinds)
         return F.when(is_sound(outline, "raw") & (outline["type"] == "trade"), objects)
 
-    as_parsed = F.when(document["type"] == "trade", document["data"])
+    as_parsed = F.when(document["type"] == "trade", F.transform(document["data"], kinds_of))
     objects = F.when(is_sound(document, "raw"), as_parsed).otherwise(let(parse_document("raw", "type STRING"), examine))
     return (
-        frames.withColumn("document", parse_document("raw", f"type STRING, data ARRAY<{_ANY_OBJECT}>"))
+        frames.withColumn("document", parse_document("raw", "type STRING, data ARRAY<MAP<STRING, VARIANT>>"))
         .select("feed_id", "received_at", F.explode(objects).alias("members"))
         .select("feed_id", "received_at", F.inline(_last_of_each_key(F.col("members"))))
-        .groupBy(F.col("key").alias("field_name"), value_kind("value").alias("value_kind"))
+        .groupBy(F.col("key").alias("field_name"), F.col("kind").alias("value_kind"))
         .agg(
             F.count("*").alias("elements"),
             F.count_distinct("feed_id").alias("feeds"),
@@ -136,14 +139,14 @@ def schema_drift(frames: DataFrame) -> DataFrame:
 
 
 def _last_of_each_key(members: Column) -> Column:
-    """The entries of a decoded object, in which a key that the text repeats is there several times."""
-    keys = F.map_keys(members)
+    """The members of an object, without those whose key the text repeats later."""
+    keys = members["key"]
 
     def is_last(entry: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
 
     repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(repeats, F.filter(F.map_entries(members), is_last)).otherwise(F.map_entries(members))
+    return F.when(repeats, F.filter(members, is_last)).otherwise(members)
 
 
 def _is_filled(trade: Column) -> Column:
@@ -174,14 +177,15 @@ def _examine_element(text: Column) -> Column:
 
     def judge(trade: Column) -> Column:
         def fault(members: Column) -> Column:
-            kinds = {key: value_kind(members[key]) for key in "spvt"}
+            places = {key: F.array_position(members["key"], key).cast("int") for key in "spvt"}
+            kinds = {key: F.get(members["kind"], place - 1) for key, place in places.items()}
             return (
                 F.when(F.concat(*kinds.values()).isNull(), "missing_key")
                 .when((kinds["t"] != "number") | ~_is_timed(trade), "bad_time")
                 .when(~(kinds["p"].isin("number", "null") & kinds["v"].isin("number", "null")), "bad_type")
             )
 
-        members = parse_members(text, "s VARIANT, p VARIANT, v VARIANT, t VARIANT")
+        members = F.reverse(member_kinds(text))
         plain = trade["flaw"].isNull() & _is_filled(trade) & _is_timed(trade)
         verdict = F.when(~plain, let(members, fault))
         values = (trade[key].alias(key) for key in "spvt")
