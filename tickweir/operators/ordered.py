@@ -25,6 +25,7 @@ _MAX_UNCUT_SHARE = 1 / 8
 _PROBES_PER_TASK = 64
 _PROBES_PER_SLICE = 2
 _MAX_PROBES = 131_072
+_COPIES_PER_LOT = 100_000
 
 
 class Slices:
@@ -136,6 +137,17 @@ class Slices:
         return sliced.withColumns(windowed).join(summary, [*self.keys, SLICE], "left")
 
 
+def repeat_rows(rows: DataFrame, copies: str, share_out: bool = True) -> DataFrame:
+    """Each row as many times as its positive count ``copies`` says, without that column.
+
+    Copies are made in lots. If these are shared out first, no task has to make all copies of one row.
+    """
+    lots = rows.withColumn(copies, F.expr(f"explode(sequence({copies}, 1, -{_COPIES_PER_LOT}))"))
+    if share_out:
+        lots = lots.repartition(shuffle_partitions(rows.sparkSession), *lots.columns)
+    return lots.withColumn(copies, F.expr(f"explode(sequence(1, least({copies}, {_COPIES_PER_LOT})))")).drop(copies)
+
+
 def _probe(positions: DataFrame, cells: int) -> list[Row]:
     """At most ``cells`` positions in order, each standing for ``weight`` rows.
 

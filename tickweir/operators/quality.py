@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from tickweir.defaults import HOUR, MINUTE, STALL_GAP
 from tickweir.functions.amounts import is_positive
 from tickweir.functions.instants import floor_to, micros, micros_between, period_number, utc_date
-from tickweir.operators.ordered import Slices
+from tickweir.operators.ordered import Slices, repeat_rows
 from tickweir.operators.wire import with_event_time
 from tickweir.schemas import TICK_COLUMNS
-from tickweir.session import shuffle_partitions
+from tickweir.session import materialize
 
 TICK_IDENTITY = ("timestamp_ms", "symbol", "price", "volume", "received_at")
 
-_LOT = 100_000
-
 # Sketches of this size are off by less than 0.0004 in rank 99 times out of 100.
 _SKETCH_SIZE = 8192
 
@@ -154,6 +152,7 @@ def reconcile(topic_ticks: DataFrame, history: DataFrame) -> DataFrame:
     History usually reaches much further back than the topic. Its ticks from outside the topic's span
     can match nothing, so they lose their identity and are merely counted before the shuffle.
     """
+    topic_ticks = materialize(topic_ticks.select(*TICK_IDENTITY))
     span = topic_ticks.selectExpr("struct(min(received_at) AS first, max(received_at) AS last)").scalar()
     comparable = history.withColumn("span", span).selectExpr(
         *(f"if(received_at BETWEEN span.first AND span.last, {name}, NULL) AS {name}" for name in TICK_IDENTITY[:-1]),
@@ -173,18 +172,9 @@ def reconcile(topic_ticks: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def missing_ticks(topic_ticks: DataFrame, history: DataFrame) -> DataFrame:
-    """The topic's surplus: each tick as many times as the topic has it more often than history.
-
-    Copies are made in lots that are shared out first, so no task has to make all copies of one tick.
-    """
-    lots = (
-        tally_sides(topic_ticks, history)
-        .where("in_topic > in_history")
-        .selectExpr(*TICK_IDENTITY, f"explode(sequence(in_topic - in_history, 1, -{_LOT})) AS to_make")
-        .repartition(shuffle_partitions(history.sparkSession), *TICK_IDENTITY, "to_make")
-    )
-    copies = lots.withColumn("copy", F.expr(f"explode(sequence(1, least(to_make, {_LOT})))"))
-    return with_event_time(copies).select(*TICK_COLUMNS)
+    """The topic's surplus: each tick as many times as the topic has it more often than history."""
+    surplus = tally_sides(topic_ticks, history).selectExpr(*TICK_IDENTITY, "in_topic - in_history AS missing")
+    return with_event_time(repeat_rows(surplus.where("missing > 0"), "missing")).select(*TICK_COLUMNS)
 
 
 def _arrival_spans(ticks: DataFrame, width: timedelta) -> DataFrame:

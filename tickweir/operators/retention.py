@@ -10,7 +10,6 @@ from tickweir.defaults import DASHBOARD_SPAN, TOPIC_MAX_AGE, TOPIC_MAX_BYTES
 from tickweir.functions.instants import shifted
 from tickweir.operators.offsets import PARTITION, record_sizes
 from tickweir.operators.ordered import Slices
-from tickweir.operators.temporal import trailing_sums
 from tickweir.session import broadcast_if_small, materialize
 
 
@@ -69,11 +68,24 @@ def retain_by_size(records: DataFrame, max_bytes: int = TOPIC_MAX_BYTES) -> Data
 def fullest_spans(
     records: DataFrame, max_age: timedelta = TOPIC_MAX_AGE, max_bytes: int = TOPIC_MAX_BYTES
 ) -> DataFrame:
-    """The most that each partition ever held under the age limit alone, as a share of the byte budget."""
-    both_ends = max_age + timedelta(microseconds=1)
-    held = trailing_sums(
-        record_sizes(records), PARTITION, "sent_at", both_ends, peak_bytes=F.col("size"), peak_records=F.lit(1)
+    """The most that each partition ever held under the age limit alone, as a share of the byte budget.
+
+    A record adds to a running total when it is sent and is taken off when it expires. Those instants are cut
+    into slices by their number, so a burst on one partition is shared by many tasks.
+    """
+    instants = F.array("sent_at", shifted("sent_at", max_age + timedelta(microseconds=1)))
+    slices = Slices(records.withColumn("sent_at", F.explode(instants)), PARTITION, ["sent_at"])
+    changes = (
+        record_sizes(records)
+        .select(*PARTITION, "size", F.posexplode(instants).alias("expires", "sent_at"))
+        .groupBy(*PARTITION, "sent_at")
+        .agg(
+            F.expr("sum(if(expires = 1, -size, size)) AS bytes"),
+            F.expr("sum(if(expires = 1, -1, 1)) AS records"),
+            F.expr("any(expires = 0) AS is_send_time"),
+        )
     )
+    held = slices.running_sum(changes, peak_bytes="bytes", peak_records="records").where("is_send_time")
     fullest_first = F.struct(-F.col("peak_bytes"), F.col("sent_at").alias("peak_at"), "peak_bytes", "peak_records")
     return (
         held.groupBy(*PARTITION)

@@ -5,7 +5,7 @@ with every other column describing the series. The range operators take and retu
 they compose. They evaluate at every multiple ``T`` of ``step``, over the samples in ``(T - span, T]``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -143,28 +143,37 @@ def increase(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_STEP)
     or more away means that the series began or ended, and gets half a spacing. The extension never
     reaches back past the point where the counter would have been zero.
     """
-    seen = over_time(
-        series,
-        span,
-        step,
-        intervals=F.count("growth"),
-        delta=F.sum("growth"),
-        first_value=F.min_by("sample_value", "sampled_at"),
-        first_at=F.min(F.unix_micros("sampled_at")),
-        last_at=F.max(F.unix_micros("sampled_at")),
-    )
+    return increases(series, [span], step).drop("range_s")
+
+
+def increases(series: DataFrame, spans: Sequence[timedelta], step: timedelta = SAMPLE_STEP) -> DataFrame:
+    """``increase`` for several spans, told apart by ``range_s``. One pass over the longest serves them all."""
 
     def reach(distance: str) -> str:
         return f"if(10 * ({distance}) * intervals >= 11 * covered, covered / intervals / 2, {distance})"
 
+    at = F.unix_micros("sampled_at")
+    age = F.unix_micros("ts") - at
+    inside = F.when(age + F.rint(F.col("growth_seconds") * 1e6) < F.col("span"), F.col("growth"))
     extended = (
-        seen.where("intervals > 0")
+        range_windows(series, max(spans), step)
+        .withColumn("span", F.explode(F.lit(sorted(set(map(micros, spans))))))
+        .where(age < F.col("span"))
+        .groupBy(*series_columns(series), "block", "ts", "span")
+        .agg(
+            F.count(inside).alias("intervals"),
+            F.sum(inside).alias("delta"),
+            F.min_by("sample_value", at).alias("first_value"),
+            F.min(at).alias("first_at"),
+            F.max(at).alias("last_at"),
+        )
+        .where("intervals > 0")
         .selectExpr("*", "last_at - first_at AS covered", "unix_micros(ts) AS edge")
-        .selectExpr("*", f"{reach(f'first_at - edge + {micros(span)}')} AS head", f"{reach('edge - last_at')} AS tail")
+        .selectExpr("*", f"{reach('first_at - edge + span')} AS head", f"{reach('edge - last_at')} AS tail")
     )
     head = "if(delta > 0 AND first_value >= 0, least(head, covered * first_value / delta), head)"
-    value = F.expr(f"delta * ((covered + {head} + tail) / covered)")
-    return extended.select(*series_columns(series), "ts", value.alias("sample_value"))
+    value = F.expr(f"delta * ((covered + {head} + tail) / covered) AS sample_value")
+    return extended.select(*series_columns(series), F.expr("int(span DIV 1000000) AS range_s"), "ts", value)
 
 
 def per_second(series: DataFrame, span: timedelta) -> DataFrame:

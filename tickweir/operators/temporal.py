@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.functions.instants import micros, period_number, period_start, shifted
-from tickweir.operators.ordered import Slices
+from tickweir.operators.ordered import Slices, repeat_rows
 
 
 def greatest_as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
     """Give each probe the greatest ``value`` among its key's events at or before it, else null.
 
     Both sides have the ``keys`` and ``at``, a time or number. They are merged into one ordered scan,
-    so the work is linear however many events precede a probe. Copies of a probe may be answered once.
+    so the work is linear however many events precede a probe. Very many copies of a probe travel as
+    one row with a count, and are written out again at the end.
     """
     extras = [name for name in probes.columns if name not in (*keys, at)]
     events = events.dropna(subset=list(keys)).selectExpr(*keys, at, "bigint(NULL) AS turn", value)
@@ -22,9 +23,11 @@ def greatest_as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], at
     queued = probes.withColumn("turn", F.xxhash64(at, *extras))
     slices = Slices(queued.unionByName(events, allowMissingColumns=True), keys, [at, "turn"])
     if slices.has_many_copies:
-        queued = queued.distinct()
+        queued = queued.groupBy(*queued.columns).agg(F.count("*").alias("equal_probes"))
     timeline = queued.unionByName(slices.combine(events, F.max, **{value: value}), allowMissingColumns=True)
     answered = slices.running_max(timeline, value, value).where(F.col("turn").isNotNull())
+    if slices.has_many_copies:
+        return repeat_rows(answered.select(*probes.columns, value, "equal_probes"), "equal_probes")
     return answered.select(*probes.columns, value)
 
 

@@ -8,6 +8,7 @@ from tickweir.functions import once, unpack
 from tickweir.functions.amounts import finite_or_null
 from tickweir.functions.instants import from_iso, from_millis, to_iso
 from tickweir.functions.strict_json import is_sound, parse_document, value_kind
+from tickweir.operators.ordered import repeat_rows
 from tickweir.schemas import PLACE_COLUMNS, TICK_COLUMNS
 
 # The fields of a published tick, in the order in which they are written.
@@ -90,4 +91,5 @@ def decode_capture(records: DataFrame) -> DataFrame:
     """
     decoded = decode_records(records.drop("topic", "record_key"))
     decoded = decoded.withColumn("record_value", F.when(~F.col("is_tick"), F.col("record_value")))
-    return decoded.where("record_offset IS NOT NULL").distinct().union(decoded.where("record_offset IS NULL"))
+    counted = decoded.groupBy(*decoded.columns).agg(F.expr("if(record_offset IS NULL, count(*), 1) AS copies"))
+    return repeat_rows(counted, "copies", share_out=False)
