@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +15,11 @@ from tickweir.operators.ticks import TRADE_ORDER, first_tick, last_tick, traded
 
 BAR_WIDTHS = (MINUTE, 5 * MINUTE, HOUR, DAY)
 
-# Volumes are counted in millionths. The ceiling keeps a day's sum exact whatever a misprint says.
-_UNITS_PER_VOLUME = 1e6
-_MAX_UNITS = 1e26
+# Volumes are counted in millionths, and those too large for one decimal in limbs of this many bits.
+_UNITS_PER_VOLUME = 1_000_000
+_LIMB_BITS = 60
+# Below this volume a floating-point number can hold every count of units.
+_FINE_VOLUME = 2**33
 
 
 def bar_state(order: Sequence[str] = TRADE_ORDER) -> list[Column]:
@@ -75,18 +78,21 @@ def volume_bars(ticks: DataFrame, bars: int = 50) -> DataFrame:
     order = (*TRADE_ORDER, "volume")
     usable = traded(ticks).withColumn("trade_date", utc_date("trade_ts"))
     slices = Slices(usable, day, order)
-    runs = slices.combine(usable, copies=F.lit(1)).withColumn("units", _units("volume"))
-    return (
-        _divide_among_bars(slices.running_sum(runs, traded=F.expr("units * copies")), bars)
-        .groupBy(*day, "bar_no")
-        .agg(
-            first_tick()["trade_ts"].alias("first_ts"),
-            last_tick()["trade_ts"].alias("last_ts"),
-            first_tick()["price"].alias("open_price"),
-            last_tick()["price"].alias("close_price"),
-            F.expr("sum(volume * copies) AS volume"),
-            F.sum("copies").alias("ticks"),
-        )
+    (largest,) = usable.agg(F.max("volume")).first()
+    limbs = {f"limb_{bit}": _limb(bit) for bit in range(_LIMB_BITS, int(largest or 0).bit_length(), _LIMB_BITS)}
+    runs = slices.running_sum(
+        slices.combine(usable, copies=F.lit(1)).withColumn("units", _units()),
+        traded=F.expr("units * copies"),
+        **{name: limb * F.col("copies") for name, limb in limbs.items()},
+    )
+    placed = _divide_with_limbs(runs, limbs, bars) if limbs else _divide_among_bars(runs, bars)
+    return placed.groupBy(*day, "bar_no").agg(
+        first_tick()["trade_ts"].alias("first_ts"),
+        last_tick()["trade_ts"].alias("last_ts"),
+        first_tick()["price"].alias("open_price"),
+        last_tick()["price"].alias("close_price"),
+        F.expr("sum(volume * copies) AS volume"),
+        F.sum("copies").alias("ticks"),
     )
 
 
@@ -127,7 +133,38 @@ def _divide_among_bars(runs: DataFrame, bars: int) -> DataFrame:
     )
 
 
-def _units(volume: str) -> Column:
-    """A volume as an exact whole number of units, at least 1. Going through a long is much the faster way."""
-    units = F.greatest(nearest_whole(F.least(F.col(volume) * _UNITS_PER_VOLUME, F.lit(_MAX_UNITS))), F.lit(1))
-    return F.coalesce(units.try_cast("bigint"), units.cast("decimal(27, 0)"))
+def _divide_with_limbs(runs: DataFrame, limbs: dict[str, Column], bars: int) -> DataFrame:
+    """``_divide_among_bars``, with the days whose volume fills several limbs done in Python's unbounded integers."""
+
+    def divide(copies: int, *amounts: Sequence) -> list[dict]:
+        units, traded, total = (sum(int(limb) << at * _LIMB_BITS for at, limb in enumerate(some)) for some in amounts)
+        before, shares = traded - units * copies, []
+        while copies:
+            bar = bars * before // total
+            taken = min(copies, ((bar + 1) * total - bars * before - 1) // (bars * units) + 1)
+            shares.append({"bar_no": bar, "copies": taken})
+            before, copies = before + taken * units, copies - taken
+        return shares
+
+    @F.pandas_udf("ARRAY<STRUCT<bar_no INT, copies BIGINT>>")
+    def divide_all(copies: pd.Series, units: pd.Series, traded: pd.Series, total: pd.Series) -> pd.Series:
+        return pd.Series(map(divide, copies.tolist(), units, traded, total))
+
+    totals = [f"{name}_total" for name in limbs]
+    is_wide = F.array_max(F.array(*totals)) > 0
+    amounts = F.array("units", *limbs.values()), F.array("traded", *limbs), F.array("traded_total", *totals)
+    wide = runs.where(is_wide).select(*runs.drop("copies").columns, F.inline(divide_all("copies", *amounts)))
+    return _divide_among_bars(runs.where(~is_wide), bars).unionByName(wide, allowMissingColumns=True)
+
+
+def _units() -> Column:
+    """The volume, or its lowest limb, as an exact whole number of units. Every tick has at least one."""
+    volume = F.col("volume")
+    fine = F.greatest(nearest_whole(volume * _UNITS_PER_VOLUME), F.lit(1)).cast("bigint")
+    coarse = _limb(0) + nearest_whole(volume % 1 * _UNITS_PER_VOLUME).cast("bigint")
+    return F.when(volume < _FINE_VOLUME, fine).otherwise(coarse).cast("decimal(27, 0)")
+
+
+def _limb(bit: int) -> Column:
+    """The units in the bits of the volume's whole part from ``bit`` on. Powers of two divide it exactly."""
+    return (F.col("volume") / 2.0**bit % 2.0**_LIMB_BITS).cast("bigint").cast("decimal(19, 0)") * _UNITS_PER_VOLUME
