@@ -92,7 +92,16 @@ def test_price_direction_is_the_penalized_logistic_fit(awkward_dir, awkward_tick
         p = 1 / (1 + np.exp(-x @ weights))
         weights -= np.linalg.solve(x.T * (p - p * p) @ x / len(y) + penalty, x.T @ (p - y) / len(y) + penalty @ weights)
     expected = [(*row, 1 / (1 + math.exp(-weights @ features))) for *row, features in tested]
-    assert_rows(direction.price_direction(awkward_ticks, TEST_FROM), expected, tolerance=1e-6)
+    assert_rows(direction.price_direction(awkward_ticks, TEST_FROM), expected, tolerance=1e-9)
+
+
+def test_a_fit_that_does_not_settle_is_an_error(awkward_ticks, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_PASSES", 1)
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        direction.price_direction(awkward_ticks, TEST_FROM)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clusters.symbol_clusters(awkward_ticks)
 
 
 def test_price_direction_needs_both_outcomes(spark):
@@ -122,6 +131,15 @@ def test_clusters_are_close_to_the_best_grouping(awkward_dir, awkward_ticks):
     assert set(chosen) == {0, 1, 2, 3} and costs[0] <= 1.25 * costs.min()
 
 
+def test_thousands_of_symbols_fall_into_their_planted_kinds(spark):
+    kind = "CASE WHEN id < 3000 THEN 0 WHEN id < 4500 THEN 1 WHEN id < 4995 THEN 2 ELSE 3 END AS kind"
+    trades = spark.range(5000).selectExpr("id", kind).selectExpr("*", "explode(sequence(0, if(kind = 1, 9, 1))) AS n")
+    amounts = "if(kind = 3, 1D + n, 1D) AS price", "exp(if(kind = 2, 5, 0) + id % 97 / 97) AS volume"
+    ticks = trades.selectExpr("concat(kind, ':', id) AS symbol", "timestamp_seconds(0) AS trade_ts", *amounts)
+    pairs = {(symbol[0], number) for symbol, number in rows(clusters.symbol_clusters(ticks), "symbol", "cluster_no")}
+    assert len(pairs) == len({number for _, number in pairs}) == 4
+
+
 def test_fewer_distinct_symbols_than_kinds(spark):
     ticks = spark.createDataFrame([tick("A", 0, 1.0), tick("B", 0, 1.0), tick("C", 0, 9.0)], schemas.TICKS)
     a, b, c = (number for _, number in rows(clusters.symbol_clusters(ticks), "symbol", "cluster_no"))
@@ -149,6 +167,11 @@ def test_factors_stay_orthonormal_when_symbols_move_as_one(spark):
     assert found[:, 3].astype(float) == pytest.approx([1, 0, 1, 0])
 
 
+def test_a_signal_too_short_for_a_baseline_is_not_judged(spark):
+    signals = spark.createDataFrame([("a", "cpu", at(0), 0.5)], ["instance", "signal", "ts", "value"])
+    assert rows(anomalies.score_signals(signals, anomalies.learn_baselines(signals)), "is_anomaly") == [(None,)]
+
+
 def test_planted_anomalies_are_the_only_ones_flagged(spark):
     samples, offset, idle, busy = [], 1e6, 0.0, 0.0
     for minute in range(200):

@@ -47,11 +47,14 @@ def learn_baselines(signals: DataFrame, min_minutes: int = 30) -> DataFrame:
 
 
 def score_signals(signals: DataFrame, baselines: DataFrame, threshold: float = 4) -> DataFrame:
-    """Each minute's ``score``, its distance from normal in spreads, and whether that exceeds ``threshold``."""
+    """Each minute's ``score``, its distance from normal in spreads, and whether that exceeds ``threshold``.
+
+    Both are null for a signal without a baseline.
+    """
     return (
         signals.join(baselines, ["instance", "signal"], "left")
         .withColumn("score", F.expr("(value - normal) / spread"))
-        .withColumn("is_anomaly", (F.abs("score") > threshold).eqNullSafe(True))
+        .withColumn("is_anomaly", F.abs("score") > threshold)
     )
 
 

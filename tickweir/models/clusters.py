@@ -4,6 +4,8 @@ One run of k-means often ends far from the best grouping. Here many runs share e
 symbols, so restarts cost no extra Spark jobs, and the best of them is kept.
 """
 
+import json
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,8 +20,7 @@ from tickweir.session import materialize
 FEATURES = ("log_ticks", "log_trade_value", "hourly_range")
 
 _AXES = [f"scaled_{name}" for name in FEATURES]
-_SEED_POOL = 1024
-_MAX_PASSES = 50
+_MAX_PASSES = 300
 
 
 def symbol_features(ticks: DataFrame) -> DataFrame:
@@ -65,17 +66,24 @@ def _standardize(symbols: DataFrame) -> DataFrame:
 
 
 def _seeds(points: DataFrame, kinds: int, runs: int, seed: int) -> np.ndarray:
-    """Distinct starting centres for each run, by k-means++ from a pool that favours outlying points."""
-    chance = (F.pmod(F.xxhash64(*_AXES, F.lit(seed)), 2**30) + 1) / 2**30
-    weight = F.expr(" + ".join(["1", *(f"{axis} * {axis}" for axis in _AXES)]))
-    pool = np.array(points.distinct().orderBy(-F.log(chance) / weight, *_AXES).take(_SEED_POOL))
-    random = np.random.default_rng(seed)
-    seeds = np.empty((runs, min(kinds, len(pool)), len(_AXES)))
-    for centres in seeds:
-        odds = np.ones(len(pool))
-        for number in range(len(centres)):
-            centres[number] = random.choice(pool, p=odds / odds.sum())
-            odds = _squared_distances(pool, centres[: number + 1]).min(axis=1)
+    """Distinct starting centres for each run by k-means++. One pass over all points draws every run's next."""
+    distance = " + ".join(f"pow({axis} - centre[{at}], 2)" for at, axis in enumerate(_AXES))
+    seeds = np.empty((runs, 0, len(_AXES)))
+    for number in range(kinds):
+        chosen = F.from_json(F.lit(json.dumps(seeds.tolist())), "ARRAY<ARRAY<ARRAY<DOUBLE>>>")
+        chance = (F.pmod(F.xxhash64(*_AXES, "run", F.lit(number), F.lit(seed)), 2**52) + 0.5) / 2**52
+        drawn = (
+            points.select("*", F.posexplode(chosen).alias("run", "centres"))
+            .withColumn("odds", F.expr(f"coalesce(array_min(transform(centres, centre -> {distance})), 1)"))
+            .where("odds > 0")
+            .withColumn("wait", -F.log(chance) / F.col("odds"))
+            .groupBy("run")
+            .agg(*(F.min_by(axis, "wait") for axis in _AXES))
+            .collect()
+        )
+        if len(drawn) < runs:
+            break
+        seeds = np.concatenate([seeds, np.array(sorted(drawn))[:, None, 1:]], axis=1)
     return seeds
 
 
@@ -90,11 +98,11 @@ def _best_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         costs = tallies[..., -1].sum(axis=1)
         costs[(members == 0).any(axis=(1, 2))] = np.inf
         if costs.min() >= least_cost * (1 - 1e-3):
-            break
+            return best
         best = centres[costs.argmin()]
         least_cost = costs.min()
         centres = np.where(members > 0, sums / np.maximum(members, 1), centres)
-    return best
+    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes.")
 
 
 def _tally(batch: pd.DataFrame, runs: np.ndarray) -> np.ndarray:

@@ -2,14 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.defaults import MINUTE
 from tickweir.functions.instants import floor_to
-from tickweir.models.linear import linear_term
+from tickweir.models.linear import linear_term, logistic_fit
 from tickweir.operators.ticks import last_tick, priced
 from tickweir.session import materialize
 
@@ -51,11 +49,7 @@ def price_direction(ticks: DataFrame, test_from: datetime, penalty: float = 0.00
     training = examples.where(F.col("next_start") < test_from)
     probability = "double(NULL)"
     if training.selectExpr("any(went_up) AND NOT every(went_up)").first()[0]:
-        features = array_to_vector(F.array(*FEATURES)).alias("features")
-        labelled = training.select(features, F.expr("double(went_up) AS label"))
-        # MLlib halves its penalty.
-        model = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12).fit(labelled)
-        log_odds = linear_term(("1", *FEATURES), (model.intercept, *model.coefficients.toArray()))
-        probability = f"1 / (1 + exp(-({log_odds})))"
+        penalties = {"1": 0.0, **dict.fromkeys(FEATURES, penalty)}
+        probability = f"1 / (1 + exp(-({linear_term(penalties, logistic_fit(training, penalties, 'went_up'))})))"
     tested = examples.where(F.col("minute_start") >= test_from)
     return tested.selectExpr("symbol", "minute_start", "went_up", f"{probability} AS probability")

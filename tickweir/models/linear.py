@@ -6,6 +6,8 @@ from fractions import Fraction
 import numpy as np
 from pyspark.sql import DataFrame
 
+_MAX_PASSES = 200
+
 
 def linear_term(features: Sequence[str], weights: Sequence[float]) -> str:
     """The SQL text of a weighted sum of features."""
@@ -38,19 +40,40 @@ def exact_least_squares(examples: DataFrame, features: dict[str, Fraction], targ
 
 
 def least_absolute_error(
-    examples: DataFrame, start: dict[str, float], target: str, passes: int = 6, smallest_error: float = 1e-4
+    examples: DataFrame, start: dict[str, float], target: str, tolerance: float = 1e-4, smallest_error: float = 1e-4
 ) -> list[float]:
-    """Improve the features' ``start`` weights towards least absolute error, by reweighted least squares."""
+    """Improve the features' ``start`` weights by reweighted least squares, until the absolute error stops falling."""
     features = list(start)
-    weights = np.array(list(start.values()), dtype=float)
-    for _ in range(passes):
-        error = f"greatest(abs({target} - ({linear_term(features, weights)})), {smallest_error}D)"
-        sums = _sums_of_products(examples.selectExpr("*", f"{error} AS error"), [*features, target], " / error")
-        if sums is None:
-            break
+    weights, loss = np.array(list(start.values()), dtype=float), np.inf
+    for _ in range(_MAX_PASSES):
+        error = f"greatest(abs({target} - ({linear_term(features, weights)})), {smallest_error}D) AS error"
+        sums = _sums_of_products(examples.selectExpr("*", error), ["error", *features, target], " / error")
+        if sums is None or sums[0, 0] > loss * (1 - tolerance):
+            return weights.tolist()
         sums = sums.astype(float)
-        weights = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-12)[0]
-    return weights.tolist()
+        weights, loss = np.linalg.lstsq(sums[1:, 1:-1], sums[1:, -1], rcond=1e-12)[0], sums[0, 0]
+    raise RuntimeError(f"The fit did not settle in {_MAX_PASSES} passes.")
+
+
+def logistic_fit(
+    examples: DataFrame, penalties: dict[str, float], outcome: str, tolerance: float = 1e-11
+) -> list[float]:
+    """The weights of least mean log loss plus each feature's penalty times its squared weight, by Newton's method.
+
+    It ends only when no part of the gradient exceeds ``tolerance``.
+    """
+    features, count = list(penalties), examples.count()
+    weights, curvature = np.zeros(len(features)), np.diag([2 * penalty for penalty in penalties.values()])
+    for _ in range(_MAX_PASSES):
+        scored = examples.selectExpr("*", f"1 / (1 + exp(-({linear_term(features, weights)}))) AS chance")
+        terms = [f"{feature} * chance * (1 - chance)" for feature in features] + [f"(chance - int({outcome}))"]
+        sums = scored.selectExpr(*(f"sum({feature} * {term})" for feature in features for term in terms)).first()
+        means = np.reshape(sums, (len(features), -1)) / count
+        gradient = means[:, -1] + curvature @ weights
+        if np.abs(gradient).max() <= tolerance:
+            return weights.tolist()
+        weights -= np.linalg.solve(means[:, :-1] + curvature, gradient)
+    raise RuntimeError(f"The fit did not settle in {_MAX_PASSES} passes.")
 
 
 def _sums_of_products(examples: DataFrame, terms: Sequence[str], weighting: str) -> np.ndarray | None:
