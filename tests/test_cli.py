@@ -18,6 +18,7 @@ def run(spark, monkeypatch):
     run_until, handlers = Service.run_until, {}
 
     def terminated(service, done):
+        monkeypatch.setattr(Service, "run_until", run_until)
         service.drain()
         handlers[signal.SIGTERM]()
         run_until(service, done)

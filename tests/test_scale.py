@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, data_dir
 from tickweir.operators.ordered import SLICE, Slices
+from tickweir.operators.retention import fullest_spans
+from tickweir.operators.temporal import greatest_as_of
 from tickweir.plans.catalog import jobs
 from tickweir.session import broadcast_if_small, shared_folder, work_folder
 
@@ -51,6 +53,33 @@ def test_sliced_scans_equal_whole_windows(spark, fine_slices):
     assert_same(found, rows.select("place", previous.alias("previous")))
 
 
+def test_every_copy_of_a_probe_is_answered(spark):
+    probes = spark.range(60_000).selectExpr("1 AS key", "5 AS second")
+    events = spark.range(10).selectExpr("1 AS key", "int(id) AS second", "id AS amount")
+    answered = greatest_as_of(probes, events, ["key"], "second", "amount")
+    assert answered.groupBy("amount").count().collect() == [(5, 60_000)]
+
+
+def test_a_burst_on_one_partition_is_sized_in_many_slices(spark, monkeypatch):
+    sizes, running_sum = [], Slices.running_sum
+
+    def measured(slices, rows, **amounts):
+        sizes.extend(row["count"] for row in slices.assign(rows).groupBy(*slices.keys, SLICE).count().collect())
+        return running_sum(slices, rows, **amounts)
+
+    monkeypatch.setattr(Slices, "running_sum", measured)
+    place = "'t' AS topic", "if(id % 3 = 0, -1, id % 100) AS partition_id", "id AS record_offset"
+    sent = "binary('x') AS record_value", "timestamp_millis(if(id % 3 = 0, id, id * 1000)) AS sent_at"
+    peaks = fullest_spans(spark.range(ROWS).selectExpr(*place, *sent))
+    assert peaks.where("partition_id = -1").first().peak_bytes == ROWS // 3
+    assert sizes and max(sizes) < sum(sizes) / 30
+
+
+@pytest.mark.parametrize("name, scans", [("read_ticks", 1), ("topic_history_reconcile", 1), ("counter_increase", 2)])
+def test_costly_inputs_are_not_scanned_again(spark, capsys, name, scans):
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan(jobs()[name](spark, data_dir("sf0.001")), capsys))) == scans
+
+
 def test_plain_frames_are_parsed_once(spark, capsys):
     text = plan(jobs()["normalize_ticks"](spark, data_dir("sf0.001")), capsys)
     assert text.count("from_json(StructField(type,StringType,true), StructField(data,ArrayType") == 1

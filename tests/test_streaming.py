@@ -20,13 +20,14 @@ from tickweir.sources.captures import read_files, read_samples
 from tickweir.sources.dataset import TABLES, load, table_path
 from tickweir.sources.table import Table
 from tickweir.sources.topic import read_ticks, read_topic
-from tickweir.streaming import ledger
+from tickweir.streaming import replay
 from tickweir.streaming.alerts import MoveAlerts
 from tickweir.streaming.bars import ClosedBars, RevisedBars
-from tickweir.streaming.consumers import HistoryConsumer
-from tickweir.streaming.dashboard import Dashboard
+from tickweir.streaming.consumers import Application, HistoryConsumer
+from tickweir.streaming.dashboard import Dashboard, wall_clock
 from tickweir.streaming.lookups import NextPrices
-from tickweir.streaming.service import Service, each_batch
+from tickweir.streaming.producer import Producer
+from tickweir.streaming.service import STATE_PARTITIONS_SETTING, Service, each_batch
 from tickweir.streaming.sessions import FeedSessions
 from tickweir.streaming.watchdog import Watchdog
 
@@ -92,7 +93,7 @@ def test_history_counts_redelivered_records_once_across_crashes(spark, tmp_path,
 
 
 def test_a_late_tick_revises_its_bar_and_a_repeated_record_does_not(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ledger, "_APPENDS_BEFORE_MERGING", 0)
+    monkeypatch.setattr("tickweir.sources.table.APPENDS_BEFORE_FOLDING", 1)
     inbox, bars = Inbox(spark, tmp_path, "topic_records"), RevisedBars(spark, tmp_path)
     first, next_week = record(0, 63, tick("A", 30, 2.0)), record(0, 64, tick("A", 604_800, 9.0), 604_800)
     late = [record(0, offset, tick("A", 10, 3.0), 604_801) for offset in (65, 66)]
@@ -100,6 +101,29 @@ def test_a_late_tick_revises_its_bar_and_a_repeated_record_does_not(spark, tmp_p
     assert_rows(bars.read(), [("A", at(0), 3.0, 3.0, 2.0, 2.0, 3.0, 3), ("A", at(604_800), 9.0, 9.0, 9.0, 9.0, 1.0, 1)])
 
 
+def test_a_tick_against_a_full_day_of_bars_writes_one_row(spark, tmp_path):
+    inbox, bars = Inbox(spark, tmp_path, "topic_records"), RevisedBars(spark, tmp_path)
+    day = [record(0, minute, tick("A", 60 * minute, 1.0)) for minute in range(1440)]
+    inbox.feed(lambda: bars.start(inbox.stream), day)
+    before = set(bars.table.folders())
+    inbox.feed(lambda: bars.start(inbox.stream), [record(0, 5000, tick("A", 630, 2.0))])
+    assert bars.table.read_folders(set(bars.table.folders()) - before).count() == 1
+    assert_rows(bars.read().where("ticks > 1"), [("A", at(600), 1.0, 2.0, 1.0, 2.0, 2.0, 2)])
+
+
+def test_no_tick_is_lost_between_closed_bars_and_late_ticks(spark, tmp_path, awkward_dir, monkeypatch):
+    inbox, closed = Inbox(spark, tmp_path, "tick_history"), ClosedBars(spark, tmp_path)
+    first, second, third = thirds("tick_history")
+    inbox.deliver(first)
+    crash_at_commit(monkeypatch, lambda: closed.start(inbox.stream), "open_bars")
+    closed.clock.finish()
+    inbox.feed(lambda: closed.start(inbox.stream), second, third)
+    bars = rows(closed.bars.read(), "symbol", "bar_start", "ticks")
+    assert len({bar[:2] for bar in bars}) == len(bars)
+    in_bars, set_aside = sum(bar[2] for bar in bars), closed.late_ticks.read().count()
+    assert in_bars and in_bars + set_aside == run_sql("traded_ticks", awkward_dir).num_rows
+
+
 def test_bars_close_by_arrival_time_and_late_ticks_are_set_aside(spark, tmp_path):
     inbox, closed = Inbox(spark, tmp_path, "tick_history"), ClosedBars(spark, tmp_path)
     from_the_future, too_late = tick("B", 9000, 7.0, delay=-8990), tick("A", 20, 5.0, delay=100)
@@ -116,11 +140,11 @@ def test_sessions_ignore_the_order_of_arrival(spark, tmp_path, awkward_dir):
     assert_same(grouper.sessions.read(), run_sql("feed_sessions_stream", awkward_dir))
 
 
-def test_the_watchdog_ignores_order_within_its_allowance(spark, tmp_path, awkward_dir, monkeypatch):
+def test_the_watchdog_ignores_the_order_of_arrival(spark, tmp_path, awkward_dir, monkeypatch):
     inbox, watchdog = Inbox(spark, tmp_path, "feed_frames"), Watchdog(spark, tmp_path)
 
     def start():
-        return watchdog.start(inbox.stream.where(F.col("received_at") <= AS_OF), disorder=DAY)
+        return watchdog.start(inbox.stream.where(F.col("received_at") <= AS_OF))
 
     inbox.feed(start, *thirds("feed_frames"))
     watchdog.clock.advance(AS_OF)
@@ -129,6 +153,67 @@ def test_the_watchdog_ignores_order_within_its_allowance(spark, tmp_path, awkwar
     assert_same(watchdog.alerts.read(), run_sql("stall_alerts", awkward_dir))
 
 
+def test_beats_delivered_long_after_later_ones_raise_no_alert(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(STATE_PARTITIONS_SETTING, 3)
+    inbox, watchdog = Inbox(session, tmp_path, "feed_frames"), Watchdog(session, tmp_path)
+    first, *between, last = [(beat, 1, trade_frame(), at(30 * beat)) for beat in range(61)]
+    inbox.feed(lambda: watchdog.start(inbox.stream), [first, last], between)
+    watchdog.clock.advance(at(1861))
+    inbox.feed(lambda: watchdog.start(inbox.stream), [])
+    assert_rows(watchdog.alerts.read(), [(1, at(1800), at(1860))])
+    assert len(list(tmp_path.glob("checkpoints/watchdog/state/0/[0-9]*"))) == 3
+
+
+def test_the_producer_reads_each_frame_once_and_repeats_nothing_after_a_crash(spark, tmp_path, monkeypatch):
+    inbox, producer = Inbox(spark, tmp_path, "feed_frames"), Producer(spark, tmp_path)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def start():
+        return producer.start(inbox.stream.mapInArrow(counted, inbox.schema))
+
+    # The second frame is cut off on purpose.
+    frames = [(1, 1, trade_frame({"s": "A", "p": 1, "v": 1, "t": 1}), at(0)), (2, 1, '{"type":', at(0))]
+    inbox.feed(start, frames)
+    assert reads.value == 2
+    inbox.deliver(frames * 2)
+    crash_at_commit(monkeypatch, start, "producer_batches")
+    with start() as service:
+        service.drain()
+    assert producer.published().count() == producer.lost_frames.read().count() == 3
+    assert rows(producer.batches.read(), "batch_no", "records", "rejects") == [(0, 1, 1), (1, 2, 2)]
+
+
+def test_the_application_alerts_on_a_silent_feed_across_a_restart(spark, tmp_path):
+    inbox, parts = Inbox(spark, tmp_path, "feed_frames"), Application(Producer(spark, tmp_path), timedelta(seconds=3))
+    inbox.feed(lambda: parts.start(inbox.stream), [(1, 7, trade_frame({"s": "A", "p": 1, "v": 1, "t": 1}), None)])
+    stopped_at = wall_clock()
+    with parts.start(inbox.stream) as service:
+        service.run_for(parts.watchdog.gap)
+    alerts = rows(parts.watchdog.alerts.read())
+    assert len({alert[:2] for alert in alerts}) == 1 and len(set(alerts)) == len(alerts)
+    assert alerts[-1][0] == 7 and alerts[-1][1] < stopped_at < alerts[-1][2]
+    assert parts.history_consumer.history.read().count() == parts.price_consumer.prices.read().count() == 1
+
+
+def test_a_replay_restarts_once_and_cuts_evenly_at_any_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_CORE", 201 / spark.sparkContext.defaultParallelism)
+    times = spark.range(1000).selectExpr("timestamp_seconds(if(id = 0, -1e9, id)) AS at")
+    played, starts, sizes = replay.Replay(f"{tmp_path}/replay", times=(times, "at")), [], []
+
+    def start():
+        starts.append(len(sizes))
+        return each_batch(played.stream("times"), lambda data, _: sizes.append(data.count()), tmp_path / "checkpoint")
+
+    played.play(start)
+    assert starts == [0, 2] and sum(sizes) == 1000 and sizes == pytest.approx([200] * 5, abs=10)
+
+
 def test_the_live_watchdog_alerts_on_silent_feeds_only(spark, tmp_path):
     inbox, watchdog = Inbox(spark, tmp_path, "feed_frames"), Watchdog(spark, tmp_path, timedelta(seconds=10))
     deadline = time.monotonic() + 120
@@ -143,9 +228,9 @@ def test_the_live_watchdog_alerts_on_silent_feeds_only(spark, tmp_path):
     assert set(rows(watchdog.alerts.read(), "feed_id")) == {(2,), (3,)}
 
 
-def test_the_drill_rearms_for_every_feed(spark, awkward_dir):
+def test_the_live_watchdog_rearms_for_every_feed(spark, awkward_dir):
     gap = timedelta(seconds=1)
-    alerts = rows(live_stall_alerts(spark, awkward_dir, gap))
+    alerts = rows(live_stall_alerts(spark, awkward_dir, gap, silences=2))
     waits = {(feed, (fired_at - last_seen) / gap) for feed, last_seen, fired_at in alerts}
     assert waits >= {(feed, number) for feed in range(1, 7) for number in (1, 2)}
 
@@ -158,13 +243,23 @@ def test_move_alerts_are_not_repeated_after_a_crash(spark, tmp_path, monkeypatch
     assert_rows(watcher.alerts.read(), [("A", 1, at(1), 102.0, 100.0), ("A", 2, at(3), 103.1, 102.0)])
 
 
-def test_requests_and_ticks_may_arrive_in_any_order(spark, tmp_path, awkward_dir):
+def test_requests_and_ticks_may_arrive_in_any_order(spark, tmp_path, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tickweir.sources.table.APPENDS_BEFORE_FOLDING", 2)
     lookups, ticks = Inbox(spark, tmp_path, "price_lookups"), Inbox(spark, tmp_path, "tick_history")
     matcher = NextPrices(spark, tmp_path, period=DAY)
     for asked, traded in zip(thirds("price_lookups"), thirds("tick_history")):
         lookups.deliver(asked)
         ticks.feed(lambda: matcher.start(lookups.stream, ticks.stream), traded)
-    assert_same(matcher.answers.read(), run_sql("next_tick_stream", awkward_dir))
+    assert_same(matcher.read(), run_sql("next_tick_stream", awkward_dir))
+
+
+def test_a_tick_revises_only_the_requests_just_before_it(spark, tmp_path):
+    lookups, ticks = Inbox(spark, tmp_path, "price_lookups"), Inbox(spark, tmp_path, "tick_history")
+    matcher = NextPrices(spark, tmp_path, period=DAY)
+    lookups.deliver([(minute, None, "A", at(60 * minute)) for minute in range(1440)])
+    ticks.feed(lambda: matcher.start(lookups.stream, ticks.stream), [], [tick("A", -(10**6), 1.0), tick("A", 630, 2.0)])
+    assert matcher.answers.read().count() == 1440 + 1
+    assert rows(matcher.read().dropna(), "lookup_id", "price") == [(10, 2.0)]
 
 
 def test_late_samples_revise_the_line(spark, tmp_path, awkward_dir):
@@ -180,7 +275,7 @@ def test_panels_from_scrapes_equal_the_batch_queries_and_old_samples_expire(spar
     targets, scrapes = load(spark, awkward_dir, "scrape_targets"), SHUFFLED["scrapes"]
 
     def starter(now):
-        return lambda: dashboard.follow_scrapes(inbox.stream, targets, every=None, clock=lambda: now)
+        return lambda: dashboard.follow_scrapes(inbox.stream, targets, timedelta(seconds=1), clock=lambda: now)
 
     inbox.feed(starter(AS_OF), scrapes[::2], scrapes[1::2])
     samples, panels = read_samples(spark, table_path(awkward_dir, "scrapes"), targets), dashboard.panels(AS_OF)
@@ -188,6 +283,10 @@ def test_panels_from_scrapes_equal_the_batch_queries_and_old_samples_expire(spar
     assert_same(panels.where("panel = 'current'").drop("panel"), throughput.current_throughput(samples, AS_OF))
     assert dashboard.samples.read().count() == samples.count()
 
+    deadline = time.monotonic() + 60
+    with starter(AS_OF + DAY)() as idle:
+        idle.run_until(lambda: not dashboard.samples.folders() or time.monotonic() > deadline)
+    assert dashboard.samples.read().isEmpty()
     inbox.feed(starter(AS_OF + DAY), [(999, 1, AS_OF + DAY, "up 1")])
     assert rows(dashboard.samples.read(), "metric") == [("up",)]
 

@@ -1,5 +1,6 @@
 """Stored tables: atomic changes, safe repeats, and upkeep that loses nothing."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -51,12 +52,54 @@ def test_replacing_a_partition_leaves_the_others_and_earlier_readers_alone(spark
     table.replace(numbers(spark, 10, 11), [0])
     assert_rows(table.read(), [(1, 1), (3, 1), (10, 0)])
     assert table.folders([1]) == odd_folders and earlier.count() == 4
-    assert [path.rsplit("/", 1)[1] for path in table.unused()] == ["part=0"]
+    assert [path.split("/")[-2] for path in table.unused() if "_drafts" not in path] == ["part=0"]
 
 
 def test_staged_rows_are_invisible(spark, table):
-    table.stage(numbers(spark, 2))
-    assert table.read().isEmpty() and len(table.unused()) == 2
+    draft = table.stage(numbers(spark, 2))
+    assert table.read().isEmpty() and table.unused() == [f"{table.path}/{draft}"]
+
+
+def test_appends_write_no_metadata_however_many_there_are(spark, table, tmp_path):
+    def metadata_bytes():
+        return sum(path.stat().st_size for path in tmp_path.rglob("*.json"))
+
+    draft = table.stage(numbers(spark, 1))
+    for number in range(100):
+        shutil.copytree(f"{table.path}/{draft}", f"{table.path}/{draft}-copy")
+        table.commit(f"{draft}-copy", batch=Batch("writer", number))
+        if number == 0:
+            after_one = metadata_bytes()
+    assert metadata_bytes() == after_one and table.read().count() == 100
+
+
+def test_the_number_of_files_does_not_follow_the_number_of_tasks(spark, table):
+    table.append(numbers(spark, 1000).repartition(32))
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_swap_that_fails_between_two_partitions_is_finished_by_its_repeat(spark, table, monkeypatch):
+    table.append(numbers(spark, 2))
+    publish, raised = Folder.publish, table.read().withColumn("id", F.col("id") + 10)
+
+    def failing(folder, draft, name):
+        (interrupt if name.startswith("data/part=1") else publish)(folder, draft, name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish", failing)
+        table.replace(raised, batch=Batch("writer", 0))
+    table.replace(table.read().withColumn("id", F.col("id") + 10), batch=Batch("writer", 0))
+    assert_rows(table.read(), [(10, 0), (11, 1)])
+
+
+def test_removing_the_unused_folders_changes_nothing(spark, table):
+    table.append(numbers(spark, 4), Batch("writer", 0))
+    table.rewrite()
+    table.replace(numbers(spark, 0), [1])
+    for path in table.unused():
+        shutil.rmtree(path)
+    table.append(numbers(spark, 4), Batch("writer", 0))
+    assert_rows(table.read(), [(0, 0), (2, 0)])
 
 
 def test_two_writers_cannot_replace_the_same_rows(spark, table):
@@ -67,7 +110,7 @@ def test_two_writers_cannot_replace_the_same_rows(spark, table):
         table.commit(removed=outdated)
 
 
-def test_a_commit_that_loses_a_race_goes_on_top_of_the_winner(spark, table, monkeypatch):
+def test_two_writers_can_create_and_append_to_a_table_at_once(spark, table, monkeypatch):
     publish_text = Folder.publish_text
 
     def after_a_rival(folder, name, text):

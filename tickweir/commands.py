@@ -83,9 +83,12 @@ def application(
     target: str | None = None,
     format: str = "parquet",
     symbols: Sequence[str] | None = None,
+    feeds: Sequence[int] = (),
+    gap: timedelta = STALL_GAP,
 ) -> Service:
-    """Run the producer, the history consumer and the price consumer together."""
-    return Application(Producer(spark, home, target, symbols=symbols)).start(_arriving_frames(spark, source, format))
+    """Run the producer, its watchdog, the history consumer and the price consumer together."""
+    parts = Application(Producer(spark, home, target, symbols=symbols), gap)
+    return parts.start(_arriving_frames(spark, source, format), feeds)
 
 
 def watch(

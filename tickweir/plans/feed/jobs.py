@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweir import commands
-from tickweir.defaults import TICK_TOPIC
+from tickweir.defaults import STALL_GAP, TICK_TOPIC
 from tickweir.operators import frames, liveness, wire
 from tickweir.plans import AS_OF
 from tickweir.session import work_folder
@@ -112,7 +112,7 @@ def publish_ticks_stream(spark: SparkSession, data_dir: str, now: datetime = AS_
 
 
 def feed_to_consumers_stream(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Run the producer and both consumers as one application, and give each symbol's count and latest price."""
+    """Run producer, watchdog and consumers as one application, and give each symbol's count and latest price."""
     home = work_folder(spark, "application")
     replay = _replay(read_frames(spark, data_dir), home)
     application = Application(Producer(spark, home, symbols=load(spark, data_dir, "subscriptions"), now=now))
@@ -147,17 +147,18 @@ def stall_alerts_stream(spark: SparkSession, data_dir: str, now: datetime = AS_O
     return watchdog.alerts.read()
 
 
-def live_stall_alerts(spark: SparkSession, data_dir: str, gap: timedelta = timedelta(seconds=2)) -> DataFrame:
-    """Drill the wall-clock watchdog: the capture arrives, then nothing, until every feed has alerted twice.
+def live_stall_alerts(spark: SparkSession, data_dir: str, gap: timedelta = STALL_GAP, silences: int = 1) -> DataFrame:
+    """Watch the captured feeds by the wall clock: their frames arrive, and then nothing for ``silences`` gaps.
 
-    The service itself waits 60 seconds. The drill's shorter ``gap`` only spares the wait.
+    This takes as long as it says, a minute by default. The ``watch`` command runs the same service without end.
     """
     home = work_folder(spark, "watchdog")
-    replay = _replay(read_frames(spark, data_dir), home)
-    watchdog = Watchdog(spark, home, gap)
-    replay.deliver_all()
-    with watchdog.start_live(replay.stream("frames")) as service:
-        service.run_for(2 * gap)
+    captured, watchdog = read_frames(spark, data_dir), Watchdog(spark, home, gap)
+    if not captured.isEmpty():
+        replay = _replay(captured, home)
+        replay.deliver_all()
+        with watchdog.start_live(replay.stream("frames")) as service:
+            service.run_for(silences * gap)
     return watchdog.alerts.read()
 
 

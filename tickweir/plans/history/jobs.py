@@ -10,6 +10,7 @@ from tickweir.schemas import PLACE_COLUMNS, TICK_COLUMNS
 from tickweir.session import work_folder
 from tickweir.sources.dataset import load, load_decoded
 from tickweir.sources.stores import History, LatestPrices
+from tickweir.sources.table import Batch
 from tickweir.streaming.consumers import HistoryConsumer, PriceConsumer
 from tickweir.streaming.replay import Replay
 
@@ -44,8 +45,7 @@ def history_backfill_merge(spark: SparkSession, data_dir: str, home: str | None
     """
     consumer = HistoryConsumer(spark, home or work_folder(spark, "backfill"))
     history = consumer.history
-    if not history.folders():
-        history.add(with_event_time(load(spark, data_dir, "tick_history")))
+    history.add(with_event_time(load(spark, data_dir, "tick_history")), Batch("initial-load", 0))
     before = set(history.folders())
     consumer.backfill(load_decoded(spark, data_dir))
 

@@ -5,7 +5,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweir import commands
-from tickweir.defaults import DAY
 from tickweir.models import clusters, direction, factors, forecasts
 from tickweir.operators import bars, correlation, markets, moves, prices
 from tickweir.plans import CASH
@@ -72,9 +71,9 @@ def next_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups = load(spark, data_dir, "price_lookups")
     ticks = _ticks(spark, data_dir)
     replay = Replay(f"{home}/replay", lookups=(lookups, "asked_at"), ticks=(ticks, "received_at"))
-    matcher = NextPrices(spark, home, period=DAY)
+    matcher = NextPrices(spark, home)
     replay.play(lambda: matcher.start(replay.stream("lookups"), replay.stream("ticks")))
-    return matcher.answers.read()
+    return matcher.read()
 
 
 def rolling_vwap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that read ``scrapes`` and ``metric_samples``."""
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,12 +100,7 @@ def per_second(spark: SparkSession, data_dir: str, span: timedelta = CURRENT_RAN
 def counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counter's growth over five and over ten minutes at each minute, corrected for resets."""
     samples = series.select_counters(_samples(spark, data_dir))
-    counters = series.to_series(samples)
-    ranges = (
-        series.increase(counters, span).withColumn("range_s", F.lit(span.seconds))
-        for span in (CURRENT_RANGE, SERIES_RANGE)
-    )
-    named = series.with_names(reduce(DataFrame.union, ranges), samples)
+    named = series.with_names(series.increases(series.to_series(samples), [CURRENT_RANGE, SERIES_RANGE]), samples)
     return named.selectExpr("metric", "series", "range_s", "ts", "sample_value AS increase")
 
 
@@ -164,15 +158,12 @@ def throughput_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrapes_to_dashboard_stream(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Run monitoring as one service from raw scrapes, and return both panels as they stand at ``now``.
-
-    The replay does not wait out the ten seconds that the live service leaves between refreshes.
-    """
+    """Run monitoring as one service from raw scrapes, and return both panels as they stand at ``now``."""
     home = work_folder(spark, "dashboard")
     replay = Replay(f"{home}/replay", scrapes=(load(spark, data_dir, "scrapes"), "scraped_at"))
     dashboard = Dashboard(spark, home)
     targets = load(spark, data_dir, "scrape_targets")
-    replay.play(lambda: dashboard.follow_scrapes(replay.stream("scrapes"), targets, every=None, clock=lambda: now))
+    replay.play(lambda: dashboard.follow_scrapes(replay.stream("scrapes"), targets, clock=lambda: now))
     return dashboard.panels(now)
 
 

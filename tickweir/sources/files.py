@@ -5,12 +5,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def new_draft() -> str:
+    """A name for something that is still being written. Spark's readers skip it."""
+    return f"_drafts/{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder, with operations on names relative to it. None of them removes or overwrites anything."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -25,14 +31,13 @@ class Folder:
         self._files.mkdirs(self._at(name))
         return self / name
 
-    def count(self, name: str = "") -> int:
-        """How many entries a folder has; none if it does not exist."""
-        return len(self._files.listStatus(self._at(name))) if self.exists(name) else 0
-
-    def subfolders(self, name: str = "") -> list[str]:
-        """The names of the folders directly inside a folder."""
-        entries = self._files.listStatus(self._at(name))
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    def names(self, name: str = "") -> list[str]:
+        """The names directly inside a folder; none if it does not exist. They leave the JVM as one text."""
+        if not self.exists(name):
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._at(name)))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
@@ -44,7 +49,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
-        draft = f"_drafts/{uuid.uuid4().hex}"
+        draft = new_draft()
         stream = self._files.create(self._at(draft), False)
         try:
             stream.write(bytearray(text.encode()))

@@ -19,7 +19,7 @@ _PLACE = "partition_id BIGINT, record_offset BIGINT"
 _PLACED_TICKS = f"{_PLACE}, {schemas.TICKS}"
 
 
-def frame_quarantine(spark: SparkSession, home: str) -> Table:
+def frame_quarantine(spark: SparkSession, home: str) -> SideTable:
     """Frames and trade elements that could not be published."""
     return SideTable(spark, f"{home}/lost_frames", "frame_id BIGINT, pos INT, reason STRING, raw STRING")
 
@@ -93,7 +93,7 @@ class History(Table):
 
         outdated = sorted(set(snapshot) & set(self.folders(day.name for day in crowded)))
         staged = self.stage(_deal_to_files(self.read_folders(outdated), {day.name: day.needed for day in crowded}))
-        written = self.read_folders(staged).groupBy(F.expr("string(trade_date)")).count().collect()
+        written = self.read_staged(staged).groupBy(F.expr("string(trade_date)")).count().collect()
         if dict(written) != {day.name: day.ticks for day in crowded}:
             raise RuntimeError("Compaction changed the row counts; the table was left as it was.")
         self.commit(staged, outdated)

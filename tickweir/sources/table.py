@@ -1,17 +1,19 @@
-"""Parquet tables whose appends and replacements take effect all at once.
+"""Parquet tables whose appends are safe to repeat, and whose partitions can be swapped at once.
 
-Plain Parquet folders cannot swap a partition safely: an overwrite that is interrupted loses rows,
-and a repeated append doubles them. So every write goes to a new folder, and a small numbered commit
-file then lists the folders that make up the table. A write that never commits is never seen.
+Every write is a folder of its own inside its partition, ``data/PARTITION/write_id=NAME``, which Spark's writer
+fills and one rename brings into view. An append needs nothing more, and is named after its batch. A swap is
+numbered and carries a note of the appends that it absorbs; a partition is its newest swap and the other appends.
 
 Nothing is deleted. ``Table.unused`` names the folders that an operator may remove.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from contextlib import suppress
 from datetime import datetime, timedelta
+from itertools import groupby
+from posixpath import basename, dirname
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,11 @@ from pyspark.sql.types import StructType
 
 from tickweir.functions.instants import EPOCH, period_number
 from tickweir.session import cached
-from tickweir.sources.files import Folder
+from tickweir.sources.files import Folder, new_draft
+
+APPENDS_BEFORE_FOLDING = 32
+
+_DESCRIPTION, _NOTE, _SWAP = "_table.json", "_swap.json", "write_id=swap-"
 
 
 class Batch(NamedTuple):
@@ -28,6 +34,11 @@ class Batch(NamedTuple):
     writer: str
     number: int
 
+    @property
+    def name(self) -> str:
+        """What the batch's folders are called."""
+        return f"{uuid.uuid5(uuid.NAMESPACE_URL, self.writer).hex}-{self.number:012d}"
+
 
 class Table:
     """A table at ``path``, optionally laid out by one column."""
@@ -38,35 +49,38 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._layout = [partition_by] if partition_by else []
         self._root = Folder(spark, path)
-        self._log = _CommitLog(self._root)
 
     @staticmethod
     def open(spark: SparkSession, path: str) -> "Table":
-        """An existing table, with the schema and layout of its last commit."""
-        commit = _CommitLog(Folder(spark, path)).last()
-        if not commit["version"]:
-            raise FileNotFoundError(f"Nothing has been committed to {path}")
-        return Table(spark, path, StructType.fromJson(commit["schema"]), *commit["layout"])
+        """An existing table, with the schema and layout that it was first written with."""
+        root = Folder(spark, path)
+        if not root.exists(_DESCRIPTION):
+            raise FileNotFoundError(f"Nothing has been written to {path}")
+        schema, layout = json.loads(root.read_text(_DESCRIPTION))
+        return Table(spark, path, StructType.fromJson(schema), *layout)
+
+    def partitions(self) -> list[str]:
+        """The values, as text, of the partitions that have been written to."""
+        return [name.partition("=")[2] for name in self._root.names("data")] if self._layout else []
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
         """The folders that now make up the table, or the given partitions of it."""
-        folders = self._log.last()["folders"]
-        if partitions is None:
-            return list(folders)
-        wanted = set(map(str, partitions))
-        return [folder for folder in folders if _partition(folder) in wanted]
-
-    def partitions(self) -> list[str]:
-        """The values, as text, of the partitions that hold rows."""
-        return sorted({_partition(folder) for folder in self.folders()})
+        return [folder for place in self._places(partitions) for folder in self._live(place, self._root.names(place))]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The table or some of its partitions as they are now; later commits do not change the result."""
+        """The table or some of its partitions as they are now; later writes do not change the result."""
         return self.read_folders(self.folders(partitions))
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
-        """The rows of particular folders, committed or only staged."""
-        return self._scan(folders)
+        """The rows of particular folders."""
+        reader = self.spark.read.schema(StructType([*self.schema]).add("write_id", "string"))
+        if folders:
+            reader = reader.option("basePath", self._root / "data")
+        return reader.parquet(*(self._root / folder for folder in folders)).select(*self.schema.names)
+
+    def read_staged(self, draft: str) -> DataFrame:
+        """The rows that ``stage`` has written."""
+        return self.spark.read.schema(self.schema).parquet(self._root / f"{draft}/data")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless this batch has been applied before."""
@@ -76,67 +90,100 @@ class Table:
         """Swap the table, or the given partitions, for ``rows``, which may be computed from the table."""
         if not self.has_applied(batch):
             outdated = self.folders(partitions)
-            self.commit(self.stage(rows), outdated, batch)
+            self.commit(self.stage(self._arranged(rows)), outdated, batch)
 
-    def rewrite(self, partitions: Iterable | None = None) -> None:
-        """Merge the files that many appends have left. Rows appended meanwhile stay."""
+    def rewrite(self, partitions: Iterable | None = None, merge: Callable = lambda rows: rows) -> None:
+        """Join the files that many appends have left, and ``merge`` their rows. Rows appended meanwhile stay."""
         outdated = self.folders(partitions)
-        self.commit(self.stage(self._scan(outdated).hint("rebalance", *self._layout)), outdated)
+        self.commit(self.stage(self._arranged(merge(self.read_folders(outdated)).hint("rebalance"))), outdated)
 
     def has_applied(self, batch: Batch | None) -> bool:
-        """Whether this batch of its writer, or a later one, is committed."""
-        return batch is not None and self._log.last()["batches"].get(batch.writer, -1) >= batch.number
-
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write rows where readers do not see them yet, and return the new folders."""
-        write = f"data/write_id={uuid.uuid4().hex}"
-        rows.select(*self.schema.names).to(self.schema).write.partitionBy(*self._layout).parquet(self._root / write)
-        return self._leaves(write)
-
-    def commit(self, added: Collection[str] = (), removed: Collection[str] = (), batch: Batch | None = None) -> None:
-        """Make staged folders part of the table and retire others, in one step."""
-        removed = set(removed)
-        while True:
-            last = self._log.last()
-            if not removed.issubset(last["folders"]):
-                raise RuntimeError(f"Another writer has replaced the same rows of {self.path}")
-            commit = {
-                "version": last["version"] + 1,
-                "schema": self.schema.jsonValue(),
-                "layout": self._layout,
-                "batches": last["batches"] | ({batch.writer: batch.number} if batch else {}),
-                "folders": [folder for folder in last["folders"] if folder not in removed] + list(added),
-            }
-            # If another writer took this number first, try again on top of its commit.
+        """Whether this batch is committed. If a failure kept some of its folders from view, they are moved in."""
+        if batch is None or not self._root.exists(applied := f"_applied/{batch.name}"):
+            return False
+        self._move_in(applied)
+        return True
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows, task by task, where readers do not see them yet, and return the draft's name."""
+        draft = new_draft()
+        writer = rows.select(*self.schema.names).to(self.schema).write.partitionBy(*self._layout)
+        writer.parquet(self._root / f"{draft}/data")
+        return draft
+
+    def commit(self, draft: str | None = None, removed: Collection[str] = (), batch: Batch | None = None) -> None:
+        """Bring a draft into view in place of the ``removed`` folders. Each partition changes in one step."""
+        draft = draft or new_draft()
+        for place, folders in groupby(sorted(removed), dirname):
+            self._note_swap(draft, place, set(folders))
+        if not self._root.exists(_DESCRIPTION):
             with suppress(FileExistsError):
-                return self._log.add(commit)
+                self._root.publish_text(_DESCRIPTION, json.dumps([self.schema.jsonValue(), self._layout]))
+        if batch:
+            self._root.publish(draft, draft := f"_applied/{batch.name}")
+        self._move_in(draft)
 
     def unused(self) -> list[str]:
         """Paths of the folders that were replaced or never committed. A running job may still use them."""
-        writes = self._root.subfolders("data") if self._root.exists("data") else []
-        stored = {folder for write in writes for folder in self._leaves(f"data/{write}")}
-        return [self._root / folder for folder in sorted(stored - set(self.folders()))]
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema]).add("write_id", "string"))
-        if folders:
-            reader = reader.option("basePath", self._root / "data")
-        return reader.parquet(*(self._root / folder for folder in folders)).select(*self.schema.names)
-
-    def _leaves(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._root.subfolders(write)] if self._layout else [write]
+        unused = [f"_drafts/{name}" for name in self._root.names("_drafts")]
+        for place in self._places():
+            names = self._root.names(place)
+            needed = {*map(basename, self._live(place, names)), _newest_swap(names)}
+            unused += [f"{place}/{name}" for name in names if name not in needed]
+        return [self._root / folder for folder in unused]
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows gathered by partition, so that the number of files follows their size and not the number of tasks."""
+        return rows.hint("rebalance", *self._layout) if self._layout else rows
+
+    def _places(self, partitions: Iterable | None = None) -> list[str]:
+        if not self._layout:
+            return ["data"] if partitions is None else []
+        values = self.partitions() if partitions is None else sorted(set(map(str, partitions)))
+        return [f"data/{self._layout[0]}={value}" for value in values]
+
+    def _live(self, place: str, names: list[str]) -> list[str]:
+        live = {name for name in names if not name.startswith(_SWAP)}
+        if swap := _newest_swap(names):
+            note = json.loads(self._root.read_text(f"{place}/{swap}/{_NOTE}"))
+            live = live - set(note["absorbed"]) | ({swap} if note["has_rows"] else set())
+        return [f"{place}/{name}" for name in sorted(live)]
+
+    def _note_swap(self, draft: str, place: str, removed: set[str]) -> None:
+        """Two writers that both pass the check here choose the same name, and only one can take it."""
+        names = self._root.names(place)
+        live = set(self._live(place, names))
+        if not removed <= live:
+            raise RuntimeError(f"Another writer has replaced the same rows of {self.path}")
+        staying = set(map(basename, live - removed))
+        note = {
+            "name": f"{_SWAP}{int(_newest_swap(names).removeprefix(_SWAP) or 0) + 1:012d}",
+            "absorbed": [name for name in names if not name.startswith(_SWAP) and name not in staying],
+            "has_rows": self._root.exists(f"{draft}/{place}"),
+        }
+        self._root.publish_text(f"{draft}/{place}/{_NOTE}", json.dumps(note))
+
+    def _move_in(self, draft: str) -> None:
+        places = [f"data/{name}" for name in self._root.names(f"{draft}/data") if "=" in name]
+        for place in places if self._layout else self._root.names(draft):
+            name = f"write_id={basename(draft)}"
+            if self._root.exists(note := f"{draft}/{place}/{_NOTE}"):
+                name = json.loads(self._root.read_text(note))["name"]
+            self._root.publish(f"{draft}/{place}", f"{place}/{name}")
 
 
 class SideTable(Table):
     """A table of rare rows, such as rejects or alerts. Few files are written, and none for an empty append."""
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Add rows, unless this batch has been applied before, and return their number."""
         with cached(rows):
-            if rows.count():
+            if count := rows.count():
                 super().append(rows, batch)
+        return count
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        return super().stage(rows.hint("rebalance"))
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
 
 
 class PeriodTable(Table):
@@ -150,44 +197,24 @@ class PeriodTable(Table):
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         return super().read_folders(folders).drop("period_no")
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        return super().stage(rows.withColumn("period_no", period_number(self.at, self.width)))
-
     def periods(self) -> list[int]:
-        """The numbers of the periods that hold rows."""
+        """The numbers of the periods that have been written to."""
         return sorted(map(int, self.partitions()))
 
+    def fold(self, periods: Iterable[int], merge: Callable = lambda rows: rows) -> None:
+        """``rewrite`` those of some periods that many appends have piled up in."""
+        if crowded := [period for period in periods if len(self.folders([period])) > APPENDS_BEFORE_FOLDING]:
+            self.rewrite(crowded, merge)
+
     def expire(self, now: datetime, max_age: timedelta) -> None:
         """Retire the periods whose rows are all older than ``max_age``, without reading any."""
         oldest_kept = (now - EPOCH - max_age) // self.width
-        if expired := [period for period in self.periods() if period < oldest_kept]:
-            self.commit(removed=self.folders(expired))
+        if expired := self.folders(period for period in self.periods() if period < oldest_kept):
+            self.commit(removed=expired)
 
-
-class _CommitLog:
-    """A table's commit files, numbered from 1."""
-
-    def __init__(self, root: Folder):
-        self._root = root
-        self._last = {"version": 0, "batches": {}, "folders": []}
-
-    def last(self) -> dict:
-        """The newest commit. The folder is listed only the first time."""
-        version = self._last["version"] or self._root.count("_commits")
-        while self._root.exists(self._name(version + 1)):
-            version += 1
-        if version > self._last["version"]:
-            self._last = json.loads(self._root.read_text(self._name(version)))
-        return self._last
-
-    def add(self, commit: dict) -> None:
-        """Write a commit, or raise ``FileExistsError`` if its number is taken."""
-        self._root.publish_text(self._name(commit["version"]), json.dumps(commit))
-
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"_commits/{version:012d}.json"
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return super()._arranged(rows.withColumn("period_no", period_number(self.at, self.width)))
 
 
-def _partition(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _newest_swap(names: list[str]) -> str:
+    return max((name for name in names if name.startswith(_SWAP)), default="")

@@ -4,6 +4,8 @@ A folder holds the same records as Parquet. Only a broker assigns partitions and
 are null in records published to a folder. Kafka needs Spark's ``spark-sql-kafka-0-10`` package.
 """
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from tickweir import schemas
 from tickweir.defaults import TICK_TOPIC
 from tickweir.operators.wire import decode_capture, decode_records, split_ticks
 from tickweir.sources.captures import read_files
-from tickweir.sources.files import Folder
+from tickweir.sources.files import Folder, new_draft
 
 # The producer's batching, retry and timeout settings.
 PRODUCER_OPTIONS = {
@@ -72,6 +74,17 @@ def write_topic(records: DataFrame, target: str, checkpoint: str | None = None)
     return records.write.save(format=format, mode="append", **options)
 
 
+def write_topic_once(records: DataFrame, target: str, name: str) -> None:
+    """Append a named batch of records. A folder takes each name once and whole; a broker cannot tell a repeat."""
+    if broker_options(target):
+        return write_topic(records, target)
+    folder, draft = Folder(records.sparkSession, target), new_draft()
+    _check_one_kind_of_writer(folder, streaming=False)
+    records.write.parquet(folder / draft)
+    with suppress(FileExistsError):
+        folder.publish(draft, name)
+
+
 def read_topic(
     spark: SparkSession, source: str, topic: str = TICK_TOPIC, streaming: bool = False, **options
 ) -> DataFrame:
@@ -92,5 +105,5 @@ def read_ticks(spark: SparkSession, source: str, topic: str = TICK_TOPIC, stream
 
 def _check_one_kind_of_writer(folder: Folder, streaming: bool) -> None:
     """Readers of a stream's folder see only the files in its log, so other files would be lost silently."""
-    if folder.count() and folder.exists(_STREAM_LOG) != streaming:
+    if folder.exists(_STREAM_LOG) != streaming and folder.names():
         raise ValueError(f"Streams and batch jobs cannot both publish to {folder.path}")

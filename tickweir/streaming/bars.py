@@ -3,88 +3,103 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickweir import schemas
-from tickweir.defaults import DAY, MINUTE
-from tickweir.functions.instants import floor_to, interval, shifted
+from tickweir.defaults import HOUR, MINUTE
+from tickweir.functions.instants import floor_to, shifted
 from tickweir.operators.bars import bar_columns, bar_state, merged_bar_state
 from tickweir.operators.ticks import traded
 from tickweir.operators.wire import split_ticks
+from tickweir.session import cached
 from tickweir.sources.table import Batch, PeriodTable, SideTable, Table
 from tickweir.streaming.ledger import each_record_once
 from tickweir.streaming.revisions import reach_of
-from tickweir.streaming.service import Clock, Service, append_results, each_batch
+from tickweir.streaming.service import Clock, Service, each_batch
 
 _LOG_ORDER = ("timestamp_ms", "received_at", "partition_id", "record_offset", "price")
-_TICK = "STRUCT<timestamp_ms BIGINT, received_at TIMESTAMP, partition_id BIGINT, record_offset BIGINT, price DOUBLE>"
-_REVISED_BARS = f"""
-    symbol STRING, bar_start TIMESTAMP, open_tick {_TICK}, high_price DOUBLE, low_price DOUBLE,
-    close_tick {_TICK}, volume DOUBLE, ticks BIGINT, turnover DOUBLE"""
+_LOGGED_TICK = "timestamp_ms BIGINT, received_at TIMESTAMP, partition_id BIGINT, record_offset BIGINT, price DOUBLE"
+_STORED_TICK = "trade_ts TIMESTAMP, received_at TIMESTAMP, price DOUBLE"
+_PARTIAL_BARS = """
+    symbol STRING, bar_start TIMESTAMP, open_tick STRUCT<{tick}>, high_price DOUBLE, low_price DOUBLE,
+    close_tick STRUCT<{tick}>, volume DOUBLE, ticks BIGINT, turnover DOUBLE"""
 _CLOSED_BARS = """
     symbol STRING, bar_start TIMESTAMP, open_price DOUBLE, high_price DOUBLE, low_price DOUBLE,
     close_price DOUBLE, volume DOUBLE, ticks BIGINT"""
 
 
 class RevisedBars:
-    """Bars built straight from the topic. No tick is too late: it is merged into its stored bar."""
+    """Bars built straight from the topic. No tick is too late: it is merged into its stored bar.
 
-    def __init__(self, spark: SparkSession, home: str, period: timedelta = DAY):
+    A batch appends just its own part of each bar. Parts are merged on reading, and for good once
+    their period has many.
+    """
+
+    def __init__(self, spark: SparkSession, home: str, period: timedelta = HOUR):
         self.home = home
-        self.table = PeriodTable(spark, f"{home}/minute_bars", _REVISED_BARS, "bar_start", period)
+        schema = _PARTIAL_BARS.format(tick=_LOGGED_TICK)
+        self.table = PeriodTable(spark, f"{home}/minute_bars", schema, "bar_start", period)
 
     def start(self, records: DataFrame) -> Service:
-        """Count each arriving record once, rewriting only the periods whose bars change."""
-        return each_record_once(records, self._merge, f"{self.home}/checkpoints/minute_bars")
+        """Count each arriving record once."""
+        return each_record_once(records, self._upsert, f"{self.home}/checkpoints/minute_bars")
 
     def read(self) -> DataFrame:
         """The bars as they stand."""
-        return self.table.read().select("symbol", "bar_start", *bar_columns())
+        return _merged(self.table.read()).select("symbol", "bar_start", *bar_columns())
 
-    def _merge(self, decoded: DataFrame, batch: Batch) -> None:
-        ticks, _ = split_ticks(decoded)
-        ticks = traded(ticks).withColumn("bar_start", floor_to("trade_ts", MINUTE))
+    def _upsert(self, decoded: DataFrame, batch: Batch) -> None:
+        ticks = _in_minutes(split_ticks(decoded)[0])
         if reach := reach_of(ticks, "bar_start", self.table.width):
-            parts = ticks.groupBy("bar_start", "symbol").agg(*bar_state(_LOG_ORDER))
-            both = parts.unionByName(self.table.read(reach.periods))
-            self.table.replace(both.groupBy("bar_start", "symbol").agg(*merged_bar_state()), reach.periods, batch)
+            self.table.append(ticks.groupBy("bar_start", "symbol").agg(*bar_state(_LOG_ORDER)), batch)
+            self.table.fold(reach.periods, _merged)
 
 
 class ClosedBars:
-    """Bars that are appended once, ``patience`` after their minute ends, and the ticks that missed them."""
+    """Bars that are appended once, ``patience`` after their minute ends, and the ticks that missed them.
+
+    Bars close by arrival time, since one trade dated in the future would otherwise close them all. Open
+    bars wait in a table, where a row without a symbol holds the start up to which all have closed. A
+    watermark would drop the ticks delivered behind it; here each tick ends in a bar or in ``late_ticks``.
+    """
 
     def __init__(self, spark: SparkSession, home: str, patience: timedelta = MINUTE):
         self.home = home
         self.patience = patience
-        self.bars = Table(spark, f"{home}/closed_bars", _CLOSED_BARS)
+        self.bars = SideTable(spark, f"{home}/closed_bars", _CLOSED_BARS)
+        self.open_bars = Table(spark, f"{home}/open_bars", _PARTIAL_BARS.format(tick=_STORED_TICK))
         self.late_ticks = SideTable(spark, f"{home}/late_ticks", schemas.TICKS)
         self.clock = Clock(spark, f"{home}/clocks/closed_bars")
 
     def start(self, ticks: DataFrame, disorder: timedelta = timedelta()) -> Service:
-        """Consume ticks whose micro-batches come in order of ``received_at``, give or take ``disorder``.
-
-        Bars must close by arrival time, since one trade dated in the future would otherwise close
-        them all. So a second watermark follows the arrivals, and Spark goes by the slower of the two.
-        """
-        open_for = MINUTE + self.patience
-        usable = traded(ticks).withColumn("closes_at", shifted(floor_to("trade_ts", MINUTE), open_for))
-        on_time = usable.where("received_at < closes_at")
-        late = usable.where("received_at >= closes_at")
-        last_closing = shifted(floor_to(shifted("received_at", -open_for), MINUTE), open_for)
-        arrivals = ticks.select(last_closing.alias("closes_at"))
-        announced = self.clock.stream().toDF("closes_at")
-
-        def watermarked(rows: DataFrame) -> DataFrame:
-            return rows.unionByName(announced, allowMissingColumns=True).withWatermark("closes_at", interval(disorder))
-
-        closed = (
-            watermarked(on_time)
-            .unionByName(watermarked(arrivals), allowMissingColumns=True)
-            .groupBy("closes_at", "symbol")
-            .agg(*bar_state())
-            .where("ticks > 0")
-            .select("symbol", shifted("closes_at", -open_for).alias("bar_start"), *bar_columns())
-        )
-        return Service.of(
-            lambda: append_results(closed, self.bars, f"{self.home}/checkpoints/closed_bars"),
-            lambda: each_batch(late, self.late_ticks.append, f"{self.home}/checkpoints/late_ticks"),
-        )
+        """Consume ticks whose micro-batches come in order of ``received_at``, give or take ``disorder``."""
+        arrivals = ticks.withColumn("reached", shifted("received_at", -disorder))
+        both = arrivals.unionByName(self.clock.stream().toDF("reached"), allowMissingColumns=True)
+        return each_batch(both, self._advance, f"{self.home}/checkpoints/closed_bars")
+
+    def _advance(self, rows: DataFrame, batch: Batch) -> None:
+        # The open bars change last, so a batch that fails halfway is repeated from the same state.
+        if self.open_bars.has_applied(batch):
+            return
+        open_for, stored = MINUTE + self.patience, self.open_bars.read()
+        (before,) = stored.where("symbol IS NULL").selectExpr("max(unix_micros(bar_start))").first()
+        (reached,) = rows.select(F.max(F.unix_micros(shifted("reached", -open_for)))).first()
+        was_closed = F.timestamp_micros(F.lit(before).cast("long"))
+        is_closed = F.greatest(was_closed, F.timestamp_micros(F.lit(reached).cast("long")))
+
+        ticks, start = _in_minutes(rows), F.col("bar_start")
+        is_late = start <= F.greatest(shifted("received_at", -open_for), was_closed)
+        self.late_ticks.append(ticks.where(is_late), batch)
+        parts = ticks.where(~is_late).groupBy("bar_start", "symbol").agg(*bar_state())
+        with cached(_merged(parts.unionByName(stored.where("symbol IS NOT NULL")))) as bars:
+            self.bars.append(bars.where(start <= is_closed).select("symbol", "bar_start", *bar_columns()), batch)
+            mark = rows.sparkSession.range(1, numPartitions=1).select(is_closed.alias("bar_start"))
+            self.open_bars.replace(bars.where(start > is_closed).unionByName(mark, True), batch=batch)
+
+
+def _in_minutes(ticks: DataFrame) -> DataFrame:
+    return traded(ticks).withColumn("bar_start", floor_to("trade_ts", MINUTE))
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("bar_start", "symbol").agg(*merged_bar_state())

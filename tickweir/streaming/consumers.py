@@ -1,7 +1,11 @@
 """The topic's consumers, and the application that runs them together with the producer."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickweir.defaults import STALL_GAP
 from tickweir.operators.wire import decode_records, split_ticks
 from tickweir.session import cached
 from tickweir.sources.stores import History, LatestPrices, record_quarantine
@@ -9,6 +13,7 @@ from tickweir.sources.table import Batch
 from tickweir.streaming.ledger import each_record_once
 from tickweir.streaming.producer import Producer
 from tickweir.streaming.service import Service, each_batch
+from tickweir.streaming.watchdog import Watchdog
 
 
 class HistoryConsumer:
@@ -53,17 +58,19 @@ class PriceConsumer:
 
 
 class Application:
-    """The whole chain under the producer's home: frames to the topic, and the topic to both consumers."""
+    """The whole chain under the producer's home: frames to the topic and the watchdog, the topic to consumers."""
 
-    def __init__(self, producer: Producer):
+    def __init__(self, producer: Producer, gap: timedelta = STALL_GAP):
         self.producer = producer
         self.history_consumer = HistoryConsumer(producer.spark, producer.home)
         self.price_consumer = PriceConsumer(producer.spark, producer.home)
+        self.watchdog = Watchdog(producer.spark, producer.home, gap)
 
-    def start(self, frames: DataFrame) -> Service:
-        """Start all three stages, each from where it last stopped."""
+    def start(self, frames: DataFrame, expected_feeds: Sequence[int] = ()) -> Service:
+        """Start all four parts, each from where it last stopped."""
         return Service.of(
             lambda: self.producer.start(frames),
             lambda: self.history_consumer.start(self.producer.published(streaming=True)),
             lambda: self.price_consumer.start(self.producer.published(streaming=True)),
+            lambda: self.watchdog.start_live(frames, expected_feeds),
         )

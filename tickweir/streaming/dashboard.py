@@ -4,10 +4,8 @@ from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickweir.defaults import DASHBOARD_REFRESH, DASHBOARD_SPAN, SAMPLE_BLOCK, SAMPLE_MAX_AGE, TICK_TOPIC
-from tickweir.functions.instants import period_number, shifted
 from tickweir.operators.exposition import parse_scrapes, split_samples
 from tickweir.operators.retention import retain_by_age, time_range
 from tickweir.operators.throughput import (
@@ -22,7 +20,7 @@ from tickweir.session import cached
 from tickweir.sources.stores import sample_store, scrape_quarantine
 from tickweir.sources.table import Batch, PeriodTable
 from tickweir.streaming.revisions import reach_of
-from tickweir.streaming.service import Service, each_batch
+from tickweir.streaming.service import Service, each_batch, on_schedule
 
 
 def wall_clock() -> datetime:
@@ -58,27 +56,31 @@ class Dashboard:
         self,
         scrapes: DataFrame,
         targets: DataFrame,
-        every: timedelta | None = DASHBOARD_REFRESH,
+        every: timedelta = DASHBOARD_REFRESH,
         max_age: timedelta = SAMPLE_MAX_AGE,
         clock: Callable[[], datetime] = wall_clock,
     ) -> Service:
-        """Take in raw scrapes, keep ``max_age`` of their samples, and refresh both panels ``every`` so often."""
+        """Take in raw scrapes and refresh both panels ``every`` so often. Samples expire even while none arrive."""
 
         def take(rows: DataFrame, batch: Batch) -> None:
-            now = clock()
             with cached(parse_scrapes(rows, targets)) as parsed:
                 samples, rejects = split_samples(parsed)
-                samples = retain_by_age(samples, now, max_age, "ts")
+                samples = retain_by_age(samples, clock(), max_age, "ts")
                 self.samples.append(samples, batch)
                 self.bad_lines.append(rejects, batch)
                 panels = {self.line: throughput_line, self.number: carried_rate}
                 self._refresh(select_offsets(samples, self.topic), panels, batch)
+
+        def expire() -> None:
             # The oldest sample that is still accepted needs its lookback to revise its minutes.
-            self.samples.expire(now, max_age + LOOKBACK)
-            for table in panels:
-                table.expire(now, DASHBOARD_SPAN)
+            self.samples.expire(clock(), max_age + LOOKBACK)
+            for table in (self.line, self.number):
+                table.expire(clock(), max(DASHBOARD_SPAN, max_age + LOOKBACK))
 
-        return each_batch(scrapes, take, f"{self.home}/checkpoints/scrapes", every)
+        return Service.of(
+            lambda: each_batch(scrapes, take, f"{self.home}/checkpoints/scrapes", every),
+            lambda: on_schedule(scrapes.sparkSession, expire, f"{self.home}/checkpoints/expiry", every),
+        )
 
     def panels(self, now: datetime) -> DataFrame:
         """What the dashboard shows at ``now``: the ``line`` of the last 24 hours and the ``current`` number."""
@@ -90,8 +92,8 @@ class Dashboard:
         if not reach:
             return
         stored = self.samples.read(reach.periods | {block - 1 for block in reach.periods})
-        inputs = stored.where(F.col("ts") > shifted(reach.earliest, -LOOKBACK))
-        affected = (F.col("ts") >= reach.earliest) & period_number("ts", SAMPLE_BLOCK).isin(reach.periods)
+        inputs = stored.where(reach.covers("ts", back=LOOKBACK))
+        affected = reach.covers("ts")
         for table, compute in panels.items():
             kept = table.read(reach.periods).where(~affected)
             table.replace(compute(inputs, self.topic).where(affected).unionByName(kept), reach.periods, batch)

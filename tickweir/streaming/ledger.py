@@ -2,7 +2,7 @@
 
 ``dropDuplicates`` would need either a state entry for every record ever seen or a watermark that
 drops late ones. The ledger stores one bit per offset in a table instead. Copies of a record share
-its send time, so a batch reads only the entries from its own earliest send time on.
+its send time, so a batch reads only the entries of the periods in which its records were sent.
 """
 
 from collections.abc import Callable
@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from tickweir.defaults import HOUR
 from tickweir.functions.instants import period_number
 from tickweir.operators.offsets import offset_bit, offset_word
-from tickweir.operators.wire import decode_capture
+from tickweir.operators.wire import decode_capture, decode_records
 from tickweir.session import cached
 from tickweir.sources.table import Batch, PeriodTable
 from tickweir.streaming.revisions import Reach, reach_of
 from tickweir.streaming.service import Service, each_batch
 
 _ENTRIES = "partition_id BIGINT, word BIGINT, seen BIGINT, last_sent_at TIMESTAMP"
-_APPENDS_BEFORE_MERGING = 32
 
 
 def each_record_once(
@@ -34,7 +33,7 @@ def each_record_once(
     ledger = PeriodTable(records.sparkSession, f"{checkpoint}/ledger", _ENTRIES, "last_sent_at", period)
 
     def unseen(decoded: DataFrame, reach: Reach) -> DataFrame:
-        entries = ledger.read(reach.periods).where(F.col("last_sent_at") >= reach.earliest)
+        entries = ledger.read(reach.periods).where(reach.covers("last_sent_at", ahead=period))
         words = entries.groupBy("partition_id", "word").agg(F.bit_or("seen").alias("seen"))
         checked = decoded.withColumn("word", offset_word()).join(words, ["partition_id", "word"], "left")
         return checked.where(F.expr("coalesce(seen, 0)").bitwiseAND(offset_bit()) == 0).select(*decoded.columns)
@@ -43,13 +42,11 @@ def each_record_once(
         if ledger.has_applied(batch):
             return
         reach = reach_of(rows.where("record_offset IS NOT NULL"), "sent_at", period)
-        decoded = decode_capture(rows)
-        with cached(unseen(decoded, reach) if reach else decoded) as fresh:
+        with cached(unseen(decode_capture(rows), reach) if reach else decode_records(rows)) as fresh:
             handle(fresh, batch)
             if reach:
                 ledger.append(_entries(fresh, period), batch)
-        if reach and len(ledger.folders(reach.periods)) > _APPENDS_BEFORE_MERGING * len(reach.periods):
-            ledger.rewrite(reach.periods)
+                ledger.fold(reach.periods)
 
     return each_batch(records, consume, f"{checkpoint}/progress")
 

@@ -23,7 +23,7 @@ class NextPrices:
 
     A stream-stream join would pair a request with every tick in its range, and drop late rows.
     Instead each batch stores its prices and answers again the requests that it can affect, so
-    either stream may run ahead of the other.
+    either stream may run ahead of the other. Answers are appended, and a request's newest counts.
     """
 
     def __init__(self, spark: SparkSession, home: str, max_wait: timedelta = MAX_WAIT, period: timedelta = HOUR):
@@ -32,14 +32,18 @@ class NextPrices:
         self.home = home
         self.max_wait = max_wait
         self.arrivals = PeriodTable(spark, f"{home}/arrivals", _ARRIVALS, "received_at", period)
-        self.answers = PeriodTable(spark, f"{home}/answers", _ANSWERS, "asked_at", period)
+        self.answers = PeriodTable(spark, f"{home}/answers", f"{_ANSWERS}, revision BIGINT", "asked_at", period)
 
     def start(self, lookups: DataFrame, ticks: DataFrame) -> Service:
-        """Keep ``answers`` current; a request has nulls there until a price for it arrives."""
+        """Answer each arriving request, and revise the answer as ticks arrive."""
         prices = priced(ticks).select("symbol", *TRADE_ORDER)
         both = lookups.select(*_LOOKUP).unionByName(prices, allowMissingColumns=True)
         return each_batch(both, self._match, f"{self.home}/checkpoints/answers")
 
+    def read(self) -> DataFrame:
+        """Each request with its answer, which is null until a price for it arrives."""
+        return _newest(self.answers.read()).drop("revision")
+
     def _match(self, rows: DataFrame, batch: Batch) -> None:
         times = rows.select(F.coalesce("asked_at", "received_at").alias("at"))
         reach = reach_of(times, "at", self.answers.width, back=self.max_wait)
@@ -47,10 +51,17 @@ class NextPrices:
             return
         self.arrivals.append(rows.where("asked_at IS NULL"), batch)
 
-        stored = self.answers.read(reach.periods)
-        affected = F.col("asked_at") >= reach.earliest
-        lookups = stored.where(affected).select(*_LOOKUP).union(rows.where("asked_at IS NOT NULL").select(*_LOOKUP))
+        affected = self.answers.read(reach.periods).where(reach.covers("asked_at"))
+        lookups = rows.where("asked_at IS NOT NULL").select(*_LOOKUP).union(affected.select(*_LOOKUP)).distinct()
         arrivals = self.arrivals.read(reach.periods | {period + 1 for period in reach.periods})
+        arrivals = arrivals.where(reach.covers("received_at", ahead=self.max_wait))
         with cached(lookups):
-            answers = next_price(lookups, arrivals.where(F.col("received_at") > reach.earliest), self.max_wait)
-            self.answers.replace(answers.unionByName(stored.where(~affected)), reach.periods, batch)
+            answers = next_price(lookups, arrivals, self.max_wait)
+            self.answers.append(answers.withColumn("revision", F.lit(batch.number)), batch)
+        self.arrivals.fold(reach.periods)
+        self.answers.fold(reach.periods, _newest)
+
+
+def _newest(answers: DataFrame) -> DataFrame:
+    latest = (F.max_by(name, "revision").alias(name) for name in answers.columns if name not in _LOOKUP)
+    return answers.groupBy(*_LOOKUP).agg(*latest)

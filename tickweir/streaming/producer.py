@@ -1,5 +1,6 @@
 """The producer: frames in, tick records out, and whatever is lost into quarantine."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -7,12 +8,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickweir.defaults import TICK_TOPIC
-from tickweir.operators.frames import normalize_ticks, parse_frames, split_rejects
+from tickweir.operators.frames import keep_subscribed, parse_frames, project_ticks, split_rejects, stamp_arrival
 from tickweir.operators.wire import encode_ticks
+from tickweir.session import cached
+from tickweir.sources.files import Folder
 from tickweir.sources.stores import frame_quarantine
-from tickweir.sources.topic import read_topic, write_topic
+from tickweir.sources.table import Batch, Table
+from tickweir.sources.topic import broker_options, read_topic, write_topic_once
 from tickweir.streaming.service import Service, each_batch
 
+_REPORT = "batch_no BIGINT, finished_at TIMESTAMP, records BIGINT, value_bytes BIGINT, rejects BIGINT"
+
 
 class Producer:
     """Publishes ticks to ``target``, a broker or a folder; by default a folder under ``home``.
@@ -36,30 +42,36 @@ class Producer:
         self.now = now
         self.target = target or f"{home}/topic"
         self.lost_frames = frame_quarantine(spark, home)
+        self.batches = Table(spark, f"{home}/producer_batches", _REPORT)
 
-    def publish(self, frames: DataFrame) -> dict[str, int]:
-        """Publish a finished capture in one batch. Returns the number of ``records`` and their ``value_bytes``."""
-        staged = self.lost_frames.stage(self._rejects(frames))
-        sent = Observation()
+    def publish(self, frames: DataFrame, batch: Batch | None = None) -> dict[str, int]:
+        """Publish frames, parsing each once. Returns the ``records``, their ``value_bytes`` and the ``rejects``."""
+        batch, sent = batch or Batch(uuid.uuid4().hex, 0), Observation()
         totals = F.expr("count(*) AS records"), F.expr("coalesce(sum(octet_length(record_value)), 0) AS value_bytes")
-        write_topic(self._records(frames).observe(sent, *totals), self.target)
-        self.lost_frames.commit(staged)
-        return sent.get
+        # Only a frame that has no list is quarantined whole, so the text of the others need not be kept.
+        parsed = parse_frames(stamp_arrival(frames, self.now)).withColumn("raw", F.expr("if(data IS NULL, raw, NULL)"))
+        with cached(parsed):
+            accepted, rejects = split_rejects(parsed)
+            write_topic_once(self._records(accepted).observe(sent, *totals), self.target, batch.name)
+            lost = self.lost_frames.append(rejects, batch)
+        return {**sent.get, "rejects": lost}
 
     def start(self, frames: DataFrame) -> Service:
-        """Publish frames as they arrive. The quarantine is a query of its own, so no tick waits for it."""
-        return Service.of(
-            lambda: Service(write_topic(self._records(frames), self.target, f"{self.home}/checkpoints/topic")),
-            lambda: each_batch(self._rejects(frames), self.lost_frames.append, f"{self.home}/checkpoints/lost_frames"),
-        )
+        """Publish frames as they arrive, and record in ``batches`` what each micro-batch sent and lost."""
+        if not broker_options(self.target):
+            Folder(self.spark, self.target).create()
+        return each_batch(frames, self._publish_and_report, f"{self.home}/checkpoints/producer")
 
     def published(self, streaming: bool = False) -> DataFrame:
         """The topic's records, as a consumer reads them."""
         return read_topic(self.spark, self.target, self.topic, streaming)
 
-    def _records(self, frames: DataFrame) -> DataFrame:
-        return encode_ticks(normalize_ticks(frames, self.symbols, self.now), self.topic)
+    def _publish_and_report(self, frames: DataFrame, batch: Batch) -> None:
+        if not self.batches.has_applied(batch):
+            report = {"batch_no": batch.number, **self.publish(frames, batch), "finished_at": F.current_timestamp()}
+            columns = (F.lit(value).alias(name) for name, value in report.items())
+            self.batches.append(self.spark.range(1, numPartitions=1).select(*columns), batch)
 
-    def _rejects(self, frames: DataFrame) -> DataFrame:
-        _, rejects = split_rejects(parse_frames(frames))
-        return rejects
+    def _records(self, accepted: DataFrame) -> DataFrame:
+        ticks = project_ticks(accepted)
+        return encode_ticks(ticks if self.symbols is None else keep_subscribed(ticks, self.symbols), self.topic)

@@ -14,13 +14,14 @@ from tickweir.streaming.service import Service
 ROWS_PER_CORE = 10_000_000
 
 _ROWS_WORTH_A_TASK = 2_000
+_QUANTILES = 256
 
 
 class Replay:
     """Tables, each given with its time column, cut at the same instants into deliveries of files.
 
-    There are at least two deliveries, and more as the data grows. Rows are copied unchanged, and
-    those without a time come first.
+    There are at least two deliveries of about equal size, and more as the data grows. Rows are
+    copied unchanged, and those without a time come first.
     """
 
     def __init__(self, path: str, **tables: tuple[DataFrame, str]):
@@ -29,13 +30,16 @@ class Replay:
         self._spark = times.sparkSession
         self._folder = Folder(self._spark, path)
 
-        size, first, last = times.selectExpr("count(*)", "coalesce(min(at), 0)", "coalesce(max(at), 0)").first()
+        steps = [step / _QUANTILES for step in range(_QUANTILES)]
+        size, quantiles = times.selectExpr("count(*)", f"percentile_approx(at, array{tuple(steps)}, 1000)").first()
         cores = self._spark.sparkContext.defaultParallelism
         self.deliveries = max(math.ceil(size / ROWS_PER_CORE / cores), 2)
-        length = (last - first) // self.deliveries + 1
+        places = (delivery * _QUANTILES // self.deliveries for delivery in range(1, self.deliveries))
+        cuts = [quantiles[place] for place in places] if quantiles else [0]
         rows_per_file = max(size // (self.deliveries * cores) + 1, _ROWS_WORTH_A_TASK)
         for name, (rows, at) in tables.items():
-            dated = rows.selectExpr("*", f"coalesce((unix_micros({at}) - {first}) DIV {length}, 0) AS delivery")
+            cuts_passed = " + ".join(f"int(unix_micros({at}) > {cut})" for cut in cuts)
+            dated = rows.selectExpr("*", f"coalesce({cuts_passed}, 0) AS delivery")
             writer = dated.write.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file)
             writer.parquet(self._folder / f"waiting/{name}")
 
@@ -48,13 +52,18 @@ class Replay:
         return read_files(self._spark, self.inbox(name), self._tables[name].schema, streaming=True)
 
     def play(self, start: Callable[[], Service], at_end: Callable[[], None] | None = None) -> None:
-        """Start the service for each delivery and stop it again. ``at_end`` runs once all files have arrived."""
-        for delivery in range(self.deliveries):
-            self._deliver(delivery)
-            if at_end and delivery == self.deliveries - 1:
-                at_end()
+        """Hand the deliveries to the service, restarting it once halfway. ``at_end`` runs when it has taken all."""
+        halfway = self.deliveries // 2
+        for deliveries in (range(halfway), range(halfway, self.deliveries)):
+            self._deliver(deliveries[0])
             with start() as service:
                 service.drain()
+                for delivery in deliveries[1:]:
+                    self._deliver(delivery)
+                    service.drain()
+                if at_end and deliveries.stop == self.deliveries:
+                    at_end()
+                    service.drain()
 
     def deliver_all(self) -> None:
         """Let all files arrive at once."""

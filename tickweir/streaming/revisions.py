@@ -6,22 +6,35 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweir.functions.instants import period_number, shifted
+from tickweir.functions.instants import micros, period_number, shifted
 
 
 class Reach(NamedTuple):
-    """The numbered periods that some rows affect, and the earliest instant that they do."""
+    """What some rows affect: in each numbered period, a first and a last instant in epoch microseconds."""
 
-    periods: set[int]
-    earliest: Column
+    spans: dict[int, tuple[int, int]]
+
+    @property
+    def periods(self) -> set[int]:
+        """The numbers of the affected periods."""
+        return set(self.spans)
+
+    def covers(self, at: str, back: timedelta = timedelta(), ahead: timedelta = timedelta()) -> Column:
+        """Whether a time lies in an affected span, or at most ``back`` before or ``ahead`` after one."""
+        tests = (
+            f"{at} >= timestamp_micros({first - micros(back)}) AND {at} <= timestamp_micros({last + micros(ahead)})"
+            for first, last in self.spans.values()
+        )
+        return F.expr(" OR ".join(tests))
 
 
 def reach_of(
     rows: DataFrame, at: str, width: timedelta, back: timedelta = timedelta(), ahead: timedelta = timedelta()
 ) -> Reach | None:
     """What rows affect if each matters from ``back`` before its time to ``ahead`` after; None without rows."""
-    start = shifted(at, -back)
-    periods = F.explode(F.sequence(period_number(start, width), period_number(shifted(at, ahead), width)))
-    affected = rows.select(periods.alias("period"), F.unix_micros(start).alias("start"))
-    starts = dict(affected.groupBy("period").min("start").collect())
-    return Reach(set(starts), F.timestamp_micros(F.lit(min(starts.values())))) if starts else None
+    start, end = shifted(at, -back), shifted(at, ahead)
+    affected = rows.withColumn("period", F.explode(F.sequence(period_number(start, width), period_number(end, width))))
+    spans = affected.groupBy("period").agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(end))).collect()
+    length = micros(width)
+    inside = {n: (max(first, n * length), min(last, (n + 1) * length - 1)) for n, first, last in spans}
+    return Reach(inside) if inside else None

@@ -2,7 +2,7 @@
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextlib import ExitStack
 from datetime import datetime, timedelta, timezone
 
@@ -16,18 +16,25 @@ from tickweir.sources.table import Batch, Table
 
 # The session setting, such as "10 seconds", for how often services without a pace of their own take a batch.
 TRIGGER_SETTING = "spark.tickweir.trigger"
+# The session setting for the partitions of keyed state. A checkpoint keeps the number that it began with.
+STATE_PARTITIONS_SETTING = "spark.tickweir.statePartitions"
 
 _POLL_SECONDS = 0.05
+_USUAL_STATE_PARTITIONS = 16
 
 # How the status of a query begins while it only looks for input.
 _IDLE = ("Getting offsets", "Waiting for")
 
 
 class Service:
-    """Streaming queries that run and stop together, listed from upstream to downstream."""
+    """Streaming queries that run and stop together, listed from upstream to downstream.
 
-    def __init__(self, *queries: StreamingQuery):
+    Those that are also ``timers`` go by the wall clock and so never run out of work.
+    """
+
+    def __init__(self, *queries: StreamingQuery, timers: Collection[StreamingQuery] = ()):
         self.queries = queries
+        self.timers = timers
 
     @staticmethod
     def of(*starters: Callable[[], "Service"]) -> "Service":
@@ -35,7 +42,12 @@ class Service:
         with ExitStack() as started:
             parts = [started.enter_context(start()) for start in starters]
             started.pop_all()
-        return Service(*(query for part in parts for query in part.queries))
+        timers = [timer for part in parts for timer in part.timers]
+        return Service(*(query for part in parts for query in part.queries), timers=timers)
+
+    def as_timers(self) -> "Service":
+        """The same queries, all marked as timers."""
+        return Service(*self.queries, timers=self.queries)
 
     def __enter__(self) -> "Service":
         return self
@@ -44,9 +56,14 @@ class Service:
         self.stop()
 
     def drain(self) -> None:
-        """Wait until everything that has arrived has passed through every query."""
+        """Wait until everything that has arrived has passed through every query, and each timer has run."""
         for query in self.queries:
-            query.processAllAvailable()
+            if query not in self.timers:
+                # The first wait may be ended by a look for input that began before this call.
+                was_looking = query.status["isTriggerActive"] and _last_batch_start(query)
+                for _ in range(2 if was_looking else 1):
+                    query.processAllAvailable()
+        self.run_until(lambda: all(map(_last_batch_start, self.timers)))
 
     def run_until(self, done: Callable[[], bool]) -> None:
         """Wait until ``done()`` holds. Returns early if a query is stopped, and raises if one fails."""
@@ -115,11 +132,16 @@ def each_batch(
     return Service(writer.start(checkpointLocation=str(checkpoint)))
 
 
+def on_schedule(spark: SparkSession, chore: Callable[[], None], checkpoint: str, every: timedelta) -> Service:
+    """Call ``chore`` ``every`` so often, whether or not any input arrives."""
+    return each_batch(spark.readStream.format("rate").load(), lambda *_: chore(), checkpoint, every).as_timers()
+
+
 def append_results(stream: DataFrame, table: Table, checkpoint: str, every: timedelta | None = None) -> Service:
     """Append a stateful query's output to a table exactly once.
 
     Every batch commits every partition of the state, which here is small and already aggregated. So
-    the query gets at most one partition per core, however many the session allots to a shuffle.
+    the query gets few partitions, unless ``STATE_PARTITIONS_SETTING`` asks for more.
     """
 
     def append(rows: DataFrame, batch: Batch) -> None:
@@ -130,8 +152,8 @@ def append_results(stream: DataFrame, table: Table, checkpoint: str, every: time
             table.append(rows, batch)
 
     spark = stream.sparkSession
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    with configured(spark, "spark.sql.shuffle.partitions", partitions):
+    usual = min(shuffle_partitions(spark), _USUAL_STATE_PARTITIONS)
+    with configured(spark, "spark.sql.shuffle.partitions", spark.conf.get(STATE_PARTITIONS_SETTING, str(usual))):
         return each_batch(stream, append, checkpoint, every)
 
 

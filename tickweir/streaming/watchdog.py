@@ -4,6 +4,7 @@ Each task first reduces its frames to a row per feed and period, so what reaches
 not grow with its traffic. The state functions decide which alerts are due; Spark writes them out.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 from itertools import chain
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickweir.defaults import STALL_GAP
-from tickweir.functions.instants import interval, micros, shifted
+from tickweir.functions.instants import micros
 from tickweir.operators.frames import mark_beats
 from tickweir.operators.liveness import number_alerts
 from tickweir.sources.files import Folder
@@ -37,18 +38,17 @@ class Watchdog:
         self.alerts = SideTable(spark, f"{home}/stall_alerts", _ALERTS)
         self.clock = Clock(spark, f"{home}/clocks/watchdog")
 
-    def start(self, frames: DataFrame, disorder: timedelta = timedelta(minutes=5)) -> Service:
+    def start(self, frames: DataFrame) -> Service:
         """Watch feeds by the arrival times in their frames, which gives the same alerts on every replay.
 
-        An alert cannot be taken back, so it is written only once frames have moved ``disorder`` past
-        it, or the clock has. Within that allowance the order of frames does not matter.
+        An alert cannot be taken back, so it is written only once ``clock`` announces that all frames up
+        to its time have come. Frames never move time themselves, and so their order does not matter.
         """
         gap_us = micros(self.gap)
-        spans = _spans(frames, self.gap).withColumn("seen_at", F.timestamp_micros("last_us"))
-        announced = self.clock.stream().select(shifted("received_at", disorder).alias("seen_at"))
         due = (
-            spans.unionByName(announced, allowMissingColumns=True)
-            .withWatermark("seen_at", interval(disorder))
+            _spans(frames, self.gap)
+            .unionByName(self.clock.stream().toDF("announced"), allowMissingColumns=True)
+            .withWatermark("announced", "0 seconds")
             .groupBy("feed_id")
             .applyInPandasWithState(
                 lambda key, arrivals, state: _follow_arrivals(*key, arrivals, state, gap_us),
@@ -70,10 +70,9 @@ class Watchdog:
         """
         gap_us = micros(self.gap)
         roster = Folder(self.spark, f"{self.home}/roster")
-        for feed_id in expected_feeds:
-            if not roster.exists(name := f"feeds/{feed_id}.txt"):
-                roster.publish_text(name, str(feed_id))
-        expected = self.spark.readStream.text(roster.create("feeds"))
+        # A restarted query runs no timers until it has had input, so every start delivers a roster, even an empty one.
+        roster.publish_text(f"feeds/{uuid.uuid4().hex}.txt", "\n".join(map(str, expected_feeds)) + "\n")
+        expected = self.spark.readStream.text(roster / "feeds").where("value != ''")
         due = (
             _spans(frames.withColumn("received_at", F.current_timestamp()), self.gap)
             .select("feed_id", "is_beat")
@@ -87,7 +86,7 @@ class Watchdog:
                 timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
             )
         )
-        return self._record(due, f"{self.home}/checkpoints/live_watchdog", every)
+        return self._record(due, f"{self.home}/checkpoints/live_watchdog", every).as_timers()
 
     def _record(self, due: DataFrame, checkpoint: str, every: timedelta | None = None) -> Service:
         alerts = number_alerts(due.withColumn("last_seen", F.timestamp_micros("last_seen")), self.gap)
@@ -170,7 +169,7 @@ def _follow_arrivals(
     timer = _Timer(feed_id, gap_us, last_seen, fired)
     watermark_ms = state.getCurrentWatermarkMs()
     for first, last, is_beat in spans:
-        if first > watermark_ms * 1000:
+        if not watermark_ms or first > watermark_ms * 1000:
             waiting.append([first, last, is_beat])
             continue
         timer.run_to(first)
