@@ -24,10 +24,12 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{ARTICLE}</main><footer>{CHATTER}</footer>",
     "classes": f"<div id=topMenu>{CHATTER}</div><div>{ARTICLE}</div><div class='site-footer'><p>{CHATTER}</p></div>",
     "bare": f"<div>{LINKS}</div><div>We use biscuits.</div><div>{ARTICLE}</div><div><div><p>{CHATTER}</p></div></div>",
+    "flat": f"{LINKS}<div>We use cookies.</div>{ARTICLE}<div>&copy; 2024 The site</div>",
+    "line breaks": "<div>Good day!</div><div class=has-ads><div>" + ARTICLE_TEXT.replace("\n", "<br>") + "</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>Made by us</table>",
     "long comments": f"<main><article>{ARTICLE}</article><div id=comments>{f'<article><p>{CHATTER * 9}</article>' * 9}",
     "inserts": f"<article><div class=ad><p>{CHATTER}</div>{ARTICLE}{LINKS}<form>Write <textarea>us</textarea></form>",
-    "wrappers": f"<form><div class='with-sidebar'><div>{ARTICLE}</div><aside><p>{CHATTER}</aside></div></form>",
+    "wrappers": f"<form><div class='left-sidebar'><div>{ARTICLE}</div><aside><p>{CHATTER}</aside></div></form>",
     "own header": "<article><header>" + ARTICLE.replace("</h1>", "</h1></header>") + "<footer>Filed under x</footer>",
     "teasers": f"<article><p>{CHATTER}</article><article>{ARTICLE}</article><article><p>{CHATTER}</article>",
     "sections": "<div><section>" + ARTICLE.replace("<h2>", "</section><section><h2>") + f"</section></div>{LINKS}",

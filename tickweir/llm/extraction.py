@@ -7,6 +7,7 @@ odds; pages with such markup also teach the classifier how the blocks of pages w
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -25,6 +26,7 @@ PRIOR_WEIGHTS = {
     "log_words": 0.6,
     "link_share": -9.0,
     "ends_sentence": 0.4,
+    "sounds_like_notice": -3.5,
     "is_paragraph": 0.5,
     "is_heading": 0.8,
     "is_title": 2.5,
@@ -39,6 +41,10 @@ _BOILERPLATE_LABELS = frozenset(
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
+# A class such as "has-sidebar" says what lies beside the article, not what the element is.
+_DESCRIBING_LABELS = frozenset(["has", "no", "with", "without"])
+_NOTICE = re.compile("©|all rights reserved|privacy policy|cookies|subscribe|newsletter|advertisement|sponsored")
+_MAX_NOTICE_CHARS = 300
 _BOILERPLATE_ODDS, _ARTICLE_ODDS = -30.0, 4.0
 _NEIGHBOUR_TIE, _SIBLING_TIE, _MAX_TREE_DISTANCE = 1.5, 0.5, 8
 _CAPACITY_PER_ODDS = 1000
@@ -114,12 +120,7 @@ class Layout:
         in_landmark = self._with_descendants(landmarks)
         self._boilerplate = self._find_boilerplate(landmarks, in_landmark)
 
-        sizes = Counter()
-        for block in self.blocks:
-            if block.element not in self._boilerplate:
-                holder = block.element.block.parent or block.element.block
-                sizes[holder] += _plain_size(block) * (1 + 7 * (holder in in_landmark)) * (1 + (holder in self._titled))
-        core = article = max(sizes, key=sizes.get, default=page.elements[0])
+        core = article = self._find_core(in_landmark)
         while article and article not in landmarks:
             article = article.parent
         self._article = self._with_descendants({article}) if article else None
@@ -134,6 +135,7 @@ class Layout:
             math.log(block.text.count(" ") + 2),
             block.link_share,
             block.text[-1] in ".!?。\"”",
+            len(block.text) <= _MAX_NOTICE_CHARS and bool(_NOTICE.search(block.text.lower())),
             tag == "p",
             tag in HEADINGS,
             tag == "h1",
@@ -157,17 +159,30 @@ class Layout:
                 yield [*map(float, self.features(block)), float(is_content)]
 
     def ties(self) -> Iterator[tuple[int, int, float]]:
-        """``(a, b, strength)`` for neighbours, the stronger the closer they are in the tree, and for siblings."""
+        """``(a, b, strength)`` for siblings, and for neighbours by how alike and how close in the tree they are."""
         last_child = {}
         for at, block in enumerate(self.blocks):
             element = block.element.block
             if at:
-                distance = _tree_distance(self.blocks[at - 1].element.block, element)
-                yield at - 1, at, _NEIGHBOUR_TIE / max(distance - 1, 1) ** 2
+                previous = self.blocks[at - 1].element.block
+                likeness = 1 if previous.tag == element.tag else 1 / 3
+                yield at - 1, at, _NEIGHBOUR_TIE * likeness / max(_tree_distance(previous, element) - 1, 1) ** 2
             if element.parent in last_child:
                 yield last_child[element.parent], at, _SIBLING_TIE
             last_child[element.parent] = at
 
+    def _find_core(self, in_landmark: set[Element]) -> Element:
+        """Text counts for more inside ``<article>`` or ``<main>``, and beside the page's title."""
+        n_blocks, sizes = Counter(block.element.block for block in self.blocks), Counter()
+        for block in self.blocks:
+            if block.element not in self._boilerplate:
+                holder = block.element.block
+                if n_blocks[holder] == 1 and holder.tag not in ("article", "body", "main"):
+                    holder = holder.parent
+                weight = (8 if holder in in_landmark else 1) * (3 if holder in self._titled else 1)
+                sizes[holder] += weight * _plain_size(block)
+        return max(sizes, key=sizes.get, default=self._elements[0])
+
     def _find_boilerplate(self, landmarks: set[Element], in_landmark: set[Element]) -> set[Element]:
         """The marked regions, other than wrappers around the whole article and the article's own header."""
         sizes = Counter()
@@ -179,7 +194,9 @@ class Layout:
         wrappers |= {e for e in self._titled if e.tag not in ("h1", "header") and 2 * sizes[e] > sizes[None]}
 
         def is_marked(element: Element) -> bool:
-            marks = element.labels & _BOILERPLATE_LABELS | {element.tag} & _BOILERPLATE_TAGS
+            marks = {element.tag} & _BOILERPLATE_TAGS
+            if element.labels.isdisjoint(_DESCRIBING_LABELS):
+                marks |= element.labels & _BOILERPLATE_LABELS
             is_own_header = marks == {"header"} and element in in_landmark and element in self._titled
             return bool(marks) and element not in wrappers and not is_own_header
 
