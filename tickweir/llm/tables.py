@@ -6,19 +6,12 @@ from pyspark.sql import functions as F
 from tickweir.session import broadcast_if_small, work_folder
 from tickweir.sources.dataset import table_path
 
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "benchmark": "item_id BIGINT, text STRING",
-    "pages": "page_id BIGINT, url STRING, html STRING",
-    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
-}
-
 MAX_BROADCAST_BYTES = 16 * 2**20
 SALTS = 1024
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of the corpus. It has at least the columns that ``SCHEMAS`` lists."""
+    """Read one table of the corpus with all its columns, since filters hand on those that they do not use."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
