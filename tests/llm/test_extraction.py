@@ -66,6 +66,7 @@ def test_the_cut_is_the_cheapest_of_all_labellings(preferences, edges):
         ("<P title='a > b'>one <B>t</B>wo\n 3<p>&lt;b&gt; &amp;amp; &#233;&nbsp;x", ["one two 3", "<b> &amp; é x"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style>a<!-- <p>b --> < c", ["a < c"]),
         ("a<br>b<br> <br>c", ["a b", "c"]),
+        pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless reference"),
         ("<p hidden>a</p><p style='display: none'>b</p><svg/><b><p>c</b>d</p></div>e<a href='cut", ["cd", "e"]),
         ("<button><div>press</button>a<script>never closed", ["a"]),
     ],

@@ -56,9 +56,14 @@ def pseudonym_of(rewritten):
 
 def test_the_network_is_a_permutation_that_can_be_undone(spark):
     vectors = [list(vector) for vector in product(range(3), range(10), range(7))]
-    radices, digits = F.lit([3, 10, 7]), spark.createDataFrame([(vector,) for vector in vectors], ["digits"])
-    forth = digits.select("digits", *(pseudonyms.permute(F.col("digits"), radices, F.lit(k)).alias(k) for k in "ab"))
-    found = forth.withColumn("back", pseudonyms.permute(F.col("a"), radices, F.lit("a"), undo=True)).collect()
+
+    def permuted(name: str, key: str, undo: bool = False):
+        pairs = F.arrays_zip(name, F.lit([3, 10, 7])).cast("ARRAY<STRUCT<digit BIGINT, radix BIGINT>>")
+        return pseudonyms.permute(pairs, F.lit(key), undo)
+
+    digits = spark.createDataFrame([(vector,) for vector in vectors], ["digits"])
+    forth = digits.withColumns({key: permuted("digits", key) for key in "ab"})
+    found = forth.withColumn("back", permuted("a", "a", undo=True)).collect()
     assert sorted(row.a for row in found) == vectors
     assert all(row.back == row.digits for row in found)
     assert sum(row.a in (row.digits, row.b) for row in found) < 10
@@ -97,7 +102,7 @@ def test_the_key_restores_every_text_and_odd_rows_stay_as_they_are(spark):
         (100 + n, f"{n + 1:03}-{n % 99 + 1:02}-{n + 1:04} {date.fromordinal(693596 + 81 * n)} 10.{n % 256}.0.{n // 4}")
         for n in range(0, 899, 7)
     ]
-    texts = [*ODD_DOCUMENTS, *crowded, (99, "; ".join(value for _, value in VALUES * 20))]
+    texts = [*ODD_DOCUMENTS, *crowded, (99, "; ".join(value for _, value in VALUES * 20)), (98, "a1" * 20_000)]
     docs = documents(spark, texts)
     hidden = pseudonyms.pseudonymize(docs, KEY)
     assert hidden.columns == docs.columns

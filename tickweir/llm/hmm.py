@@ -28,7 +28,7 @@ class Sequences:
         step, rank = expand(running)
         self._count, self._owner = len(lengths), order[rank]
         self._symbols = symbols[offsets_of(lengths)[self._owner] + step].astype(np.intp)
-        self._steps = list(pairwise(offsets_of(running).tolist()))
+        self._bounds = offsets_of(running).tolist()
 
     def log10_likelihoods(self, model: Parameters) -> np.ndarray:
         """The probability of each sequence, summed over all paths through the states."""
@@ -42,7 +42,7 @@ class Sequences:
         emitted /= scales
         pairs = np.zeros_like(model.transition)
         # Going back, ``emitted`` takes up beta, and ``posterior`` turns from alpha into alpha times beta.
-        for (low, high), (earlier, _) in pairwise(reversed(self._steps)):
+        for (high, low), (_, earlier) in pairwise(pairwise(reversed(self._bounds))):
             before, ahead = slice(earlier, earlier + high - low), emitted[:, low:high]
             pairs += posterior[:, before] @ ahead.T
             beta = model.transition @ ahead
@@ -55,7 +55,7 @@ class Sequences:
         """Alpha, scaled to sum to one at each step, and the scales, whose product is the likelihood."""
         alpha, scales = np.empty_like(emitted), np.empty(emitted.shape[1])
         predicted, onward = model.start[:, None], model.transition.T.copy()
-        for low, high in self._steps:
+        for low, high in pairwise(self._bounds):
             joint = predicted[:, : high - low] * emitted[:, low:high]
             joint /= np.add.reduce(joint, out=scales[low:high])
             alpha[:, low:high] = joint

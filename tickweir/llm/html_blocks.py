@@ -32,6 +32,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Python refuses to read numbers of thousands of digits, and none of them is a character.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _LABEL = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -74,7 +76,7 @@ class Page:
         self._stretches: list[tuple[str, Element]] = []
         self._after_break = False
 
-        at = 0
+        html, at = _ENDLESS_REFERENCE.sub("\ufffd", html), 0
         while markup := _MARKUP.search(html, at):
             self._add_text(html[at : markup.start()])
             at, (is_end, tag, attributes) = markup.end(), markup.groups("")

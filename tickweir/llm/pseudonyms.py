@@ -50,9 +50,9 @@ def replacements(docs: DataFrame, key: str, kinds: Collection[str] | None = None
     return docs.select("doc_id", unpack(_rewritten(F.col("text"), key, kinds, undo=False)))
 
 
-def permute(digits: Column, radices: Column, secret: Column, undo: bool = False) -> Column:
-    """A Feistel network on digit vectors: each round adds to one half a keyed hash of the other."""
-    half = F.shiftright(F.size(digits), 1)
+def permute(pairs: Column, secret: Column, undo: bool = False) -> Column:
+    """New digits for ``(digit, radix)`` pairs, by a Feistel network: each half in turn gets a hash of the other."""
+    half = F.shiftright(F.size(pairs), 1)
 
     def one_round(state: Column, number: Column) -> Column:
         changes_left = number % 2 == 0
@@ -61,16 +61,16 @@ def permute(digits: Column, radices: Column, secret: Column, undo: bool = False)
         def add_noise(seed: Column) -> Column:
             def shift(digit: Column, at: Column) -> Column:
                 noise = F.conv(F.substring(F.sha2(F.concat_ws(":", seed, at), 256), 1, 15), 16, 10).cast("long")
-                shifted = F.pmod(digit - noise if undo else digit + noise, radices[at])
+                shifted = F.pmod(digit - noise if undo else digit + noise, pairs[at]["radix"])
                 return F.when((at < half) == changes_left, shifted).otherwise(digit)
 
             return F.transform(state, shift)
 
-        message = F.concat_ws(":", secret, radices.cast("string"), number, fixed.cast("string"))
+        message = F.concat_ws(":", secret, pairs["radix"].cast("string"), number, fixed.cast("string"))
         return let(F.sha2(message, 256), add_noise)
 
     rounds = F.sequence(F.lit(1), F.lit(ROUNDS))
-    return F.aggregate(F.reverse(rounds) if undo else rounds, digits.cast("array<bigint>"), one_round)
+    return F.aggregate(F.reverse(rounds) if undo else rounds, pairs["digit"].cast("array<bigint>"), one_round)
 
 
 def _rewritten(text: Column, key: str, kinds: Collection[str] | None, undo: bool) -> Column:
@@ -98,11 +98,9 @@ def _replace(value: Column, formats: list[Format], secret: str, undo: bool) -> C
         def select(part: Callable[[Format], Column]) -> Column:
             return F.coalesce(*(F.when(chosen == number, part(form)) for number, form in enumerate(formats)))
 
-        def permuted(pairs: Column) -> Column:
-            return permute(pairs["digit"], pairs["radix"], F.concat(F.lit(secret), kind), undo)
-
         kind = select(lambda form: F.lit(form.kind))
-        digits = let(select(lambda form: form.read(value)), permuted)
+        own_secret = F.concat(F.lit(secret), kind)
+        digits = let(select(lambda form: form.read(value)), lambda pairs: permute(pairs, own_secret, undo))
         pseudonym = let(digits, lambda new: select(lambda form: form.write(value, new)))
         return F.struct(kind.alias("kind"), F.when(chosen.isNull(), value).otherwise(pseudonym).alias("pseudonym"))
 
@@ -230,7 +228,7 @@ def _date(pattern: str, layout: str) -> Format:
 
 
 def _hexadecimal_secret() -> Format:
-    """Keys and tokens of 128 bits or more, in one case."""
+    """Keys and tokens of 128 bits or more, which mix digits with letters of one case."""
 
     def read(value: Column) -> Column:
         return F.transform(_find(value, "."), lambda character: _pair(F.conv(character, 16, 10), 16))
@@ -239,7 +237,7 @@ def _hexadecimal_secret() -> Format:
         capitals = F.array_join(F.transform(digits, lambda digit: F.hex(digit)), "")
         return F.when(value.rlike("[A-F]"), capitals).otherwise(F.lower(capitals))
 
-    return Format("secret", r"[\da-f]{32,}+|[\dA-F]{32,}+", read, write, lambda value: value.rlike(r"\d"))
+    return Format("secret", r"[\da-f]{32,}+|[\dA-F]{32,}+", read, write, lambda value: value.rlike(r"\d\D|\D\d"))
 
 
 FORMATS = (
