@@ -6,7 +6,9 @@ minute or per distinct trade time. So they do not grow with the number of trades
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import accumulate
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,14 +144,16 @@ def moving_averages(ticks: DataFrame, lengths: Sequence[int] = (12, 26)) -> Data
         weighted = F.sum(F.expr("close_price - opening") / F.pow(share, "place")).over(in_block)
         minutes = minutes.withColumn(name, F.col("opening") + (1 - share) * F.pow(share, "place") * weighted)
 
-    def continued(name: str, start: Column, row: Column) -> Column:
-        return row[name] + (F.coalesce(start, row["opening"]) - row["opening"]) * F.pow(keep[name], row["place"])
-
     def starts(name: str) -> Column:
-        def extend(found: Column, end: Column) -> Column:
-            return F.array_append(found, continued(name, F.element_at(found, -1), end))
+        def extend(start: float, end: dict) -> float:
+            return end[name] + (start - end["opening"]) * keep[name] ** end["place"]
+
+        # Spark has no running fold of an array that does not copy the array at every step.
+        @F.pandas_udf("ARRAY<DOUBLE>")
+        def chain(symbols: pd.Series) -> pd.Series:
+            return symbols.map(lambda ends: list(accumulate(ends[:-1], extend, initial=ends[0]["opening"])))
 
-        return F.aggregate("ends", F.expr("array(double(NULL))"), extend).alias(f"{name}_start")
+        return chain("ends").alias(f"{name}_start")
 
     row = F.struct("block", "place", "opening", *keep)
     block_starts = (
@@ -159,7 +163,7 @@ def moving_averages(ticks: DataFrame, lengths: Sequence[int] = (12, 26)) -> Data
         .agg(F.sort_array(F.collect_list("end")).alias("ends"))
         .select("symbol", F.inline(F.arrays_zip(F.col("ends.block").alias("block"), *map(starts, keep))))
     )
-    averages = [continued(name, F.col(f"{name}_start"), row).alias(name) for name in keep]
+    averages = [F.expr(f"{name} + ({name}_start - opening) * pow({keep[name]}D, place) AS {name}") for name in keep]
     return minutes.join(block_starts, ["block", "symbol"]).select("symbol", "minute_start", "close_price", *averages)
 
 
