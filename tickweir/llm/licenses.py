@@ -12,7 +12,7 @@ from tickweir.functions import let, once
 from tickweir.llm import tables
 from tickweir.llm.license_templates import TEMPLATES
 from tickweir.llm.tables import attach, stored
-from tickweir.session import broadcast_if_small
+from tickweir.session import broadcast_if_small, shuffle_partitions
 
 UNRECOGNIZED = "NOASSERTION"
 
@@ -76,6 +76,8 @@ def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     postings = terms.join(rarities, "term").selectExpr("term", "template", "weight * rarity AS template_weight")
     postings = _kept_at_hand(postings.withColumn("template_norm", F.round(norm, 9)))
 
+    # All that follows is grouped by passage, so this one shuffle of the texts spares any of their terms.
+    passages = passages.repartition(shuffle_partitions(passages.sparkSession), "passage")
     vectors = _term_weights(passages).join(rarities, "term", "left")
     vectors = vectors.withColumn("weight", F.expr("weight * coalesce(rarity, 1)"))
     norms = vectors.groupBy("passage").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
