@@ -22,6 +22,11 @@ def ids_of():
     return lambda text: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return tokens.Encoder(Tokenizer.from_file(tokens.default_tokenizer_file()).to_str())
+
+
 def whole(doc_id: int, length: int) -> Piece:
     return Piece(doc_id, 0, length, np.arange(length, dtype="<u4").tobytes())
 
@@ -85,6 +90,12 @@ def test_encoding_matches_the_tokenizer_whatever_is_remembered(name, memory, mon
         assert encoder.encode(pa.array(texts)[some]) == expected[some]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"aSt1é.,'!#| \n\u0301\u00a0", "<|endoftext|>"])).map("".join), min_size=1))
+def test_encoding_word_by_word_changes_no_id(encoder, ids_of, texts):
+    assert encoder.encode(pa.array(texts)) == [ids_of(text)[:-1].tobytes() for text in texts]
+
+
 def test_odd_rows_survive_packing_and_assembly(spark, ids_of):
     packed = packing.pack(documents(spark, ODD_DOCUMENTS), capacity=96)
     pieces = packed.collect()

@@ -2,6 +2,7 @@
 
 import json
 import os
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ ID = np.dtype("<u4")
 
 _MAX_REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 512
+_MARKS = ".,:;!?#$%&*"
 
 
 def default_tokenizer_file() -> str:
@@ -25,7 +27,8 @@ class Encoder:
     """A tokenizer, given as the JSON of the ``tokenizers`` library, that adds no special tokens.
 
     A vocabulary that marks word ends drops white space, so a text's ids are those of its words. Each
-    distinct word is then encoded once and remembered. Other vocabularies encode text by text.
+    distinct word is then encoded once and remembered, apart from any punctuation that the tokenizer
+    would split off it anyway. Other vocabularies encode text by text.
     """
 
     def __init__(self, definition: str):
@@ -33,6 +36,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
+        self._marks = "".join(filter(self._splits_off, _MARKS))
         self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -40,11 +44,16 @@ class Encoder:
         if not self._by_word:
             encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in _decoded(texts))
             return [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
-        words = split_words(texts, lower=False)
+        words = split_words(_spaced(texts, self._marks), lower=False)
         coded = words.values.dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
+    def _splits_off(self, mark: str) -> bool:
+        joined, apart = (self._tokenizer.encode(f"word{gap}{mark}more").ids for gap in ("", " "))
+        special = self._tokenizer.get_added_tokens_decoder().values()
+        return joined == apart and not any(mark in token.content for token in special)
+
     def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
         # Probing the few words of a batch with the many remembered ones spares hashing the latter into a table.
         wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -65,6 +74,18 @@ class Encoder:
         return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
 
 
+def _spaced(texts: pa.Array, marks: str) -> pa.StringArray:
+    """The texts with a space between each ASCII letter and any of the marks."""
+    texts = pc.fill_null(texts, "").cast(pa.string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data, bounds = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    is_mark, is_letter = (np.isin(range(256), list(some.encode())) for some in (marks, ascii_letters))
+    gaps = np.flatnonzero(is_mark[data[1:]]) + 1
+    gaps = gaps[is_letter[data[gaps - 1]]]
+    buffers = (bounds + np.searchsorted(gaps, bounds)).astype(np.int32), np.insert(data, gaps, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+
+
 def _decoded(values: pa.Array) -> list[str]:
     raw = values.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
     return [value.decode(errors="replace") for value in raw]
