@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweir.session import materialize
+from tickweir.session import materialize, shuffle_partitions
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,7 +47,10 @@ def shortest_products(links: DataFrame, origin: str) -> DataFrame:
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("node").agg(F.min("root").alias("least")), "node")
+    """A hub's links are salted, so that only their minimum per salt meets in one task."""
+    salted = links.withColumn("salt", F.pmod(F.xxhash64("root"), shuffle_partitions(links.sparkSession)))
+    least = F.min(F.min("root")).over(Window.partitionBy("node")).alias("least")
+    return salted.join(salted.groupBy("node", "salt").agg(least), ["node", "salt"])
 
 
 def _are_stars(links: DataFrame) -> bool:
