@@ -24,6 +24,9 @@ TURN_TEMPLATE = r"""
 TURN_MARKERS = {"turn_start": "<turn>", "text_start": "<say>", "turn_end": "</turn>"}
 
 _TURN = re.compile("{turn_start}(.*?){text_start}(.*?){turn_end}\n".format(**TURN_MARKERS), re.DOTALL)
+_FORMATTED = """
+    conv_id BIGINT, first_turn BIGINT, total_turns BIGINT, text STRING,
+    loss_spans ARRAY<STRUCT<start BIGINT, end BIGINT>>"""
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -66,7 +69,7 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def format_conversations(turns: DataFrame, chat_format: ChatFormat | None = None, part_turns: int = 256) -> DataFrame:
-    """Render ``(conv_id, turn, role, text)`` rows as ``(conv_id, first_turn, text, loss_spans)``.
+    """Render ``(conv_id, turn, role, text)`` rows as ``(conv_id, first_turn, total_turns, text, loss_spans)``.
 
     A conversation of up to ``part_turns`` turns is one row. A longer one is rendered by many tasks, in parts that
     give its text when joined in order of ``first_turn``, the number of turns before them. ``loss_spans`` holds the
@@ -80,21 +83,20 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat | None = None
 
     def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = [], []
-            for first, total, runs in zip(batch["first_turn"].to_pylist(), batch["total"].to_pylist(), batch["runs"]):
+            parts, texts, spans = batch.drop_columns("runs"), [], []
+            for part, runs in zip(parts.to_pylist(), batch["runs"]):
                 said = [(run["role"], run["text"]) for run in runs.as_py() for _ in range(run["start"], run["stop"])]
-                text, marked = chat_format.render(said, first, total)
+                text, marked = chat_format.render(said, part["first_turn"], part["total_turns"])
                 texts.append(text)
                 spans.append(marked)
-            rendered = {"text": pa.array(texts, pa.string()), "loss_spans": pa.array(spans, _SPANS)}
-            yield pa.record_batch({"conv_id": batch["conv_id"], "first_turn": batch["first_turn"], **rendered})
+            written = parts.append_column("text", pa.array(texts, pa.string()))
+            yield written.append_column("loss_spans", pa.array(spans, _SPANS))
 
-    schema = "conv_id BIGINT, first_turn BIGINT, text STRING, loss_spans ARRAY<STRUCT<start BIGINT, end BIGINT>>"
-    return _parts(turns, part_turns).mapInArrow(render, schema)
+    return _parts(turns, part_turns).mapInArrow(render, _FORMATTED)
 
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Per part: its ``runs`` of equal turns, each from ``start`` to ``stop`` among the conversation's ``total``."""
+    """Per part: its ``runs`` of equal turns, each from ``start`` to ``stop`` among the ``total_turns``."""
     rows = turns.select(
         F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conversation"),
         F.coalesce("turn", F.lit(2**63 - 1)).alias("turn"),
@@ -114,5 +116,5 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
         .groupBy(*keys, "seen_total")
         .agg(F.sort_array(F.collect_list(F.struct(start, stop, "role", "text"))).alias("runs"))
         .selectExpr("try_cast(conversation AS BIGINT)", "runs[0].start", "seen_total", "runs")
-        .toDF("conv_id", "first_turn", "total", "runs")
+        .toDF("conv_id", "first_turn", "total_turns", "runs")
     )

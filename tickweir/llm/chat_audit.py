@@ -2,17 +2,19 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from tickweir.llm.batches import pieces
 from tickweir.llm.chat import read_turns, unescape
 
-_CHECKSUMS = pa.schema(
+_CHECKSUMS = pa.struct(
     {
         "conv_id": pa.int64(),
         "n_turns": pa.int64(),
@@ -29,30 +31,45 @@ def checksums(formatted: DataFrame) -> DataFrame:
     """One row per conversation that ``format_conversations`` wrote in the default format.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 cannot be split, so the parts of a
-    conversation stream through one task, which holds one at a time.
+    ``loss_sha256`` cover the unescaped text under the loss mask. A conversation in one part is read where it lies.
+    SHA-256 cannot be split, so the parts of a longer one stream through one task, which holds few at a time.
     """
+    schema = from_arrow_type(_CHECKSUMS)
+    reduced = formatted.mapInArrow(_digest_whole, StructType([*formatted.schema]).add("checksums", schema))
+    return reduced.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(_digest_rest, schema)
 
-    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in pieces(batches, "text") for part in batch.to_pylist())
-        rows = (_digest(conv_id, own) for conv_id, own in groupby(parts, itemgetter("conv_id")))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=_CHECKSUMS)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return ordered.mapInArrow(digest, from_arrow_schema(_CHECKSUMS))
+def _digest_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts, those that are a whole conversation with checksums in place of their text."""
+    for batch in pieces(batches, "text"):
+        digests = pa.array([_digest([part]) for part in batch.to_pylist()], _CHECKSUMS)
+        is_whole = pc.equal(digests.field("n_turns"), batch["total_turns"])
+        rest = batch.set_column(batch.column_names.index("text"), "text", pc.if_else(is_whole, "", batch["text"]))
+        yield rest.append_column("checksums", pc.if_else(is_whole, digests, None))
 
 
-def _digest(conv_id: int | None, parts: Iterable[dict]) -> tuple:
+def _digest_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_conversation(own: Iterator[dict]) -> dict:
+        first = next(own)
+        return first["checksums"] or _digest(chain([first], own))
+
+    parts = (part for batch in pieces(batches, "text") for part in batch.to_pylist())
+    rows = (of_conversation(own) for _, own in groupby(parts, itemgetter("conv_id")))
+    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, _CHECKSUMS))
+
+
+def _digest(parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
+    row = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     for part in parts:
-        formatted_chars += len(part["text"])
+        row["conv_id"] = part["conv_id"]
+        row["formatted_chars"] += len(part["text"])
         for role, text in read_turns(part["text"]):
             turns.update(f"{role}\n{text}\n".encode())
-            n_turns += 1
+            row["n_turns"] += 1
         for span in part["loss_spans"]:
             learnt = unescape(part["text"][span["start"] : span["end"]])
             loss.update(learnt.encode())
-            loss_chars += len(learnt)
-    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+            row["loss_chars"] += len(learnt)
+    return {**row, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
