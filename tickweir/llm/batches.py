@@ -37,6 +37,8 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = PIEC
     for batch in batches:
         for run in bounded_runs(byte_lengths(batch[column]), max_bytes):
             yield batch[run]
+        # Arrow keeps the memory that it has freed, and NumPy's needs would come on top of it.
+        pa.default_memory_pool().release_unused()
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
