@@ -46,6 +46,18 @@ def test_the_application_runs_until_told_to_stop(spark, run, capture, tmp_path,
     assert rows(Table.open(spark, home / "prices").read(), "symbol", "price") == [("A", 2.0)]
     run("show", home / "lost_frames")
     assert "bad_json" in capsys.readouterr().out
+    run("health", home, "--output", tmp_path / "health")
+    assert rows(spark.read.parquet(str(tmp_path / "health")).drop("minute_start")) == [(0, 2, 2, 0, 1)]
+
+
+def test_recovered_ticks_reach_the_keyed_topic(spark, run, capture, tmp_path):
+    home, topic = tmp_path / "home", tmp_path / "topic"
+    (capture / "2.txt").write_text((trade_frame({"s": "B", "p": "4", "v": 1, "t": 4}) + "\n") * 2)
+    run("publish", capture, topic, home, "--format", "text")
+    run("recover", topic, home)
+    run("repartition", topic, tmp_path / "keyed", home, "--partitions", 2, "--output", tmp_path / "written")
+    written = rows(spark.read.parquet(str(tmp_path / "written")), "partition_id", "record_key")
+    assert written == [(0, b"B")] * 3 + [(1, b"A")] * 2
 
 
 def test_publish_backfill_and_compact(spark, run, capture, tmp_path):

@@ -189,6 +189,29 @@ def test_the_producer_reads_each_frame_once_and_repeats_nothing_after_a_crash(sp
     assert rows(producer.batches.read(), "batch_no", "records", "rejects") == [(0, 1, 1), (1, 2, 2)]
 
 
+def test_the_producers_counts_agree_with_topic_and_quarantine_across_crashes(spark, tmp_path, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tickweir.sources.table.APPENDS_BEFORE_FOLDING", 1)
+    inbox, producer = Inbox(spark, tmp_path, "feed_frames"), Producer(spark, tmp_path, now=AS_OF)
+    crashes = [("lost_frames", False), ("producer_counts", False), ("producer_counts", True)]
+    for data, crash in zip(thirds("feed_frames"), crashes):
+        inbox.deliver(data)
+        crash_at_commit(monkeypatch, lambda: producer.start(inbox.stream), *crash)
+        with producer.start(inbox.stream) as service:
+            service.drain()
+    assert_same(producer.health(), run_sql("producer_health_stream", awkward_dir))
+    totals = producer.health().selectExpr("sum(sent_records)", "sum(lost_elements + lost_frames)")
+    assert rows(totals) == [(producer.published().count(), producer.lost_frames.read().count())]
+
+
+def test_a_redone_batch_keeps_its_arrival_time_and_counts_only_listed_symbols(spark, tmp_path, monkeypatch):
+    inbox, producer = Inbox(spark, tmp_path, "feed_frames"), Producer(spark, tmp_path, symbols=["A"])
+    inbox.deliver([(1, 7, trade_frame(*({"s": symbol, "p": 1, "v": 1, "t": 1} for symbol in "AB"), None), None)])
+    crash_at_commit(monkeypatch, lambda: producer.start(inbox.stream), "lost_frames")
+    inbox.feed(lambda: producer.start(inbox.stream), [])
+    assert rows(producer.published(), "sent_at") == rows(producer.lost_frames.read(), "received_at")
+    assert rows(producer.health().drop("minute_start")) == [(7, 1, 1, 1, 0)]
+
+
 def test_the_application_alerts_on_a_silent_feed_across_a_restart(spark, tmp_path):
     inbox, parts = Inbox(spark, tmp_path, "feed_frames"), Application(Producer(spark, tmp_path), timedelta(seconds=3))
     inbox.feed(lambda: parts.start(inbox.stream), [(1, 7, trade_frame({"s": "A", "p": 1, "v": 1, "t": 1}), None)])

@@ -9,9 +9,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweir import schemas
-from tickweir.defaults import STALL_GAP, TICK_TOPIC
+from tickweir.defaults import KEYED_PARTITIONS, KEYED_TOPIC, STALL_GAP, TICK_TOPIC
 from tickweir.operators.wire import decode_capture
 from tickweir.sources.captures import read_files, read_frames, spread
+from tickweir.sources.keyed_topic import KeyedTopic
 from tickweir.sources.stores import TARGET_FILE_BYTES
 from tickweir.sources.table import Table
 from tickweir.sources.topic import broker_options, read_topic
@@ -19,6 +20,7 @@ from tickweir.streaming.bars import RevisedBars
 from tickweir.streaming.consumers import Application, HistoryConsumer, PriceConsumer
 from tickweir.streaming.dashboard import Dashboard, wall_clock
 from tickweir.streaming.producer import Producer
+from tickweir.streaming.recovery import Recovery
 from tickweir.streaming.service import Service
 from tickweir.streaming.sessions import FeedSessions
 from tickweir.streaming.watchdog import Watchdog
@@ -114,6 +116,37 @@ def panels(spark: SparkSession, home: str) -> DataFrame:
     return Dashboard(spark, home).panels(wall_clock()).orderBy("panel", "ts", ascending=[True, False])
 
 
+def health(spark: SparkSession, home: str) -> DataFrame:
+    """Show what the running producer has received, sent and lost per feed and minute, newest first."""
+    return Producer(spark, home).health().orderBy("minute_start", "feed_id", ascending=[False, True])
+
+
+def recover(
+    spark: SparkSession, target: str, home: str, topic: str = TICK_TOPIC, symbols: Sequence[str] | None = None
+) -> DataFrame:
+    """Publish the quarantined trades that can be saved, and list all that have been so far."""
+    recovery = Recovery(Producer(spark, home, target, topic, symbols))
+    recovery.run()
+    return recovery.recovered.read()
+
+
+def repartition(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    home: str,
+    partitions: int = KEYED_PARTITIONS,
+    topic: str = TICK_TOPIC,
+    new_topic: str = KEYED_TOPIC,
+) -> DataFrame:
+    """Copy a topic's ticks into a new, balanced topic folder keyed by symbol, and show its records."""
+    if f"{target}/".startswith(f"{str(source).rstrip('/')}/"):
+        raise ValueError("The new topic must lie outside the old one.")
+    keyed = KeyedTopic(spark, target, home, new_topic)
+    keyed.fill(spread(read_topic(spark, source, topic)), partitions)
+    return keyed.read()
+
+
 def backfill(spark: SparkSession, source: str, home: str, topic: str = TICK_TOPIC) -> None:
     """Add to the history the ticks of a topic or a capture that it lacks."""
     HistoryConsumer(spark, home).backfill(decode_capture(read_topic(spark, source, topic)))

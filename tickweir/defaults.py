@@ -11,6 +11,10 @@ TICK_TOPIC = "price_ticks"
 TOPIC_MAX_AGE = timedelta(minutes=15)
 TOPIC_MAX_BYTES = 268_435_456
 
+# The topic that holds the same ticks keyed by symbol, and its number of partitions.
+KEYED_TOPIC = "price_ticks_by_symbol"
+KEYED_PARTITIONS = 16
+
 # A feed is stalled after this long without a completed trade frame.
 STALL_GAP = timedelta(seconds=60)
 

@@ -4,7 +4,7 @@ A trade frame is ``{"type": "trade", "data": [{"s": symbol, "p": price, "v": vol
 Every element of it ends as exactly one tick or one reject. An element that lacks a key or a usable
 time ends its frame: what came before it is kept, and the rest is lost.
 
-Apart from ``schema_drift`` nothing here keeps state, so it serves batches and streams alike.
+Apart from ``schema_drift`` and the counts nothing here keeps state, so it serves batches and streams alike.
 """
 
 from collections.abc import Sequence
@@ -14,14 +14,22 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweir.functions import let, unpack
-from tickweir.functions.instants import MAX_MILLIS, MIN_MILLIS
+from tickweir.defaults import MINUTE
+from tickweir.functions import let, once, unpack
+from tickweir.functions.instants import MAX_MILLIS, MIN_MILLIS, floor_to
 from tickweir.functions.strict_json import is_sound, member_kinds, parse_document, parse_members, value_kind
 from tickweir.operators.wire import with_event_time
 from tickweir.schemas import TICK_COLUMNS
 
+DELIVERY_COUNTS = ("frames", "sent_records", "lost_elements", "lost_frames")
+
 _TRADE = "s STRING, p DOUBLE, v DOUBLE, t BIGINT"
 _FATAL_FAULTS = ("missing_key", "bad_time")
+_IS_LOST_FRAME = "corrupt OR (is_trade AND data IS NULL)"
+
+# Whole texts that are one integer, or one number, in JSON's grammar.
+_JSON_INTEGER = r"\A-?(0|[1-9][0-9]*)\z"
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def stamp_arrival(frames: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -56,24 +64,76 @@ def explode_trades(parsed: DataFrame) -> DataFrame:
     return elements.select("frame_id", "received_at", "pos", "element.*")
 
 
-def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_rejects(parsed: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
     """The trade elements that become ticks, and what is lost as ``(frame_id, pos, reason, raw)``.
 
     Whole frames have no ``pos`` and are ``bad_json``, or ``no_data`` for a trade frame without a
     list. ``missing_key`` and ``bad_time`` end a frame, making the rest ``after_bad_element``.
-    ``bad_type``, an amount that is no number, spoils only its own element.
+    ``bad_type``, an amount that is no number, spoils only its own element. The frame's ``carried``
+    columns are added to its rejects.
     """
     accepted = explode_trades(keep_trades(parsed)).where("fault IS NULL").drop("fault", "raw")
-    losses = """
-        CASE WHEN corrupt OR (is_trade AND data IS NULL)
+    losses = f"""
+        CASE WHEN {_IS_LOST_FRAME}
              THEN array(struct(int(NULL) AS pos, if(corrupt, 'bad_json', 'no_data') AS reason, raw))
              WHEN is_trade AND array_max(data.fault) IS NOT NULL
              THEN transform(data, (e, i) -> struct(i AS pos, e.fault AS reason, e.raw AS raw))
         END"""
-    rejects = parsed.select("frame_id", F.inline(F.expr(losses))).where("reason IS NOT NULL")
+    rejects = parsed.select("frame_id", F.inline(F.expr(losses)), *carried).where("reason IS NOT NULL")
     return accepted, rejects
 
 
+def repair_rejects(rejects: DataFrame) -> DataFrame:
+    """Judge each lost element by itself, reading a quoted ``p``, ``v`` or ``t`` as the number that it spells.
+
+    Adds ``is_tick``, and for ticks their columns and ``repaired``, whether anything was unquoted. Text
+    counts only if it is exactly one JSON number. Whole frames and rejects without a ``received_at``
+    are never ticks.
+    """
+    texts = {key: F.col("texts")[key] for key in "spvt"}
+    kinds = _trade_kinds(F.reverse("members"))
+    millis = F.when(texts["t"].rlike(_JSON_INTEGER), texts["t"].try_cast("bigint"))
+    is_priced, is_sized = (texts[key].isNull() | texts[key].rlike(_JSON_NUMBER) for key in "pv")
+    is_tick = F.concat(*kinds.values()).isNotNull() & millis.between(MIN_MILLIS, MAX_MILLIS) & is_priced & is_sized
+    element = F.expr("if(pos IS NOT NULL AND received_at IS NOT NULL, raw, NULL)")
+    judged = (
+        rejects.withColumn("texts", once(parse_members(element, "s STRING, p STRING, v STRING, t STRING")))
+        .withColumn("members", once(member_kinds(element)))
+        .select(
+            *rejects.columns,
+            is_tick.eqNullSafe(True).alias("is_tick"),
+            millis.alias("timestamp_ms"),
+            texts["s"].alias("symbol"),
+            texts["p"].try_cast("double").alias("price"),
+            texts["v"].try_cast("double").alias("volume"),
+            F.lit("string").isin(*(kinds[key] for key in "pvt")).alias("repaired"),
+        )
+    )
+    return with_event_time(judged)
+
+
+def delivery_counts(parsed: DataFrame, symbols: DataFrame | Sequence[str] | None = None) -> DataFrame:
+    """The ``DELIVERY_COUNTS`` of each feed and minute of arrival. Unlisted symbols are neither sent nor lost."""
+    timed = parsed.withColumn("minute_start", floor_to("received_at", MINUTE))
+    received = timed.selectExpr(
+        "feed_id",
+        "minute_start",
+        "1 AS frames",
+        "if(is_trade, array_size(array_compact(data.fault)), 0) AS lost_elements",
+        f"int({_IS_LOST_FRAME}) AS lost_frames",
+    )
+    elements = keep_trades(timed).select("feed_id", "minute_start", F.inline("data"))
+    ticks = elements.where("fault IS NULL").selectExpr("feed_id", "minute_start", "s AS symbol", "1 AS sent_records")
+    sent = ticks if symbols is None else keep_subscribed(ticks, symbols)
+    return total_counts(received.unionByName(sent.drop("symbol"), allowMissingColumns=True))
+
+
+def total_counts(counts: DataFrame) -> DataFrame:
+    """Add up rows of ``delivery_counts``, such as those of several batches. No total is null."""
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in DELIVERY_COUNTS)
+    return counts.groupBy("feed_id", "minute_start").agg(*totals)
+
+
 def project_ticks(elements: DataFrame) -> DataFrame:
     """Name the accepted elements' fields as ticks. ``frame_id`` and ``pos`` travel along but are never sent."""
     named = elements.withColumnsRenamed({"t": "timestamp_ms", "s": "symbol", "p": "price", "v": "volume"})
@@ -172,13 +232,18 @@ def _element_texts(raw: Column) -> Column:
     return F.when(raw.contains("\\"), restored).otherwise(texts)
 
 
+def _trade_kinds(members: Column) -> dict[str, Column]:
+    """The kind of value under each key of a trade, or null if it is absent. The first member of a name counts."""
+    places = {key: F.array_position(members["key"], key).cast("int") for key in "spvt"}
+    return {key: F.get(members["kind"], place - 1) for key, place in places.items()}
+
+
 def _examine_element(text: Column) -> Column:
     """One element as ``(s, p, v, t, fault, raw)``, judged by itself."""
 
     def judge(trade: Column) -> Column:
         def fault(members: Column) -> Column:
-            places = {key: F.array_position(members["key"], key).cast("int") for key in "spvt"}
-            kinds = {key: F.get(members["kind"], place - 1) for key, place in places.items()}
+            kinds = _trade_kinds(members)
             return (
                 F.when(F.concat(*kinds.values()).isNull(), "missing_key")
                 .when((kinds["t"] != "number") | ~_is_timed(trade), "bad_time")

@@ -86,10 +86,13 @@ def split_ticks(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
 def decode_capture(records: DataFrame) -> DataFrame:
     """``decode_records`` for a capture of one topic, in which repeated rows are one record.
 
-    Copies are dropped after decoding, so the shuffle carries raw values only for records that are no
-    ticks. Records without an offset cannot be told from their copies and all stay.
+    Copies are dropped after decoding, so the shuffle carries raw values only for records that are no ticks.
     """
     decoded = decode_records(records.drop("topic", "record_key"))
-    decoded = decoded.withColumn("record_value", F.when(~F.col("is_tick"), F.col("record_value")))
-    counted = decoded.groupBy(*decoded.columns).agg(F.expr("if(record_offset IS NULL, count(*), 1) AS copies"))
+    return without_copies(decoded.withColumn("record_value", F.when(~F.col("is_tick"), F.col("record_value"))))
+
+
+def without_copies(records: DataFrame) -> DataFrame:
+    """Each repeated row once. Records without an offset cannot be told from their copies and all stay."""
+    counted = records.groupBy(*records.columns).agg(F.expr("if(record_offset IS NULL, count(*), 1) AS copies"))
     return repeat_rows(counted, "copies", share_out=False)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweir import commands
-from tickweir.defaults import STALL_GAP, TICK_TOPIC
+from tickweir.defaults import MINUTE, STALL_GAP, TICK_TOPIC
+from tickweir.functions.instants import floor_to
 from tickweir.operators import frames, liveness, wire
 from tickweir.plans import AS_OF
 from tickweir.session import work_folder
 from tickweir.sources import captures
 from tickweir.sources.dataset import load, table_path
 from tickweir.sources.stores import frame_quarantine
+from tickweir.sources.table import Batch
 from tickweir.sources.topic import broker_options, read_topic
 from tickweir.streaming.consumers import Application
 from tickweir.streaming.producer import Producer
@@ -64,12 +66,21 @@ def project_ticks(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return frames.normalize_ticks(_frames(spark, data_dir), now=now)
 
 
-def split_rejects(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def split_rejects(spark: SparkSession, data_dir: str, home: str | None = None, now: datetime = AS_OF) -> DataFrame:
     """Quarantine every frame and element that the producer loses, and list them with the reason."""
     quarantine = frame_quarantine(spark, home or work_folder(spark, "rejects"))
-    _, rejects = frames.split_rejects(frames.parse_frames(_frames(spark, data_dir)))
-    quarantine.replace(rejects)
-    return quarantine.read().drop("raw")
+    quarantine.replace(_rejects(spark, data_dir, now))
+    return quarantine.read().select("frame_id", "pos", "reason")
+
+
+def recover_lost_ticks(spark: SparkSession, data_dir: str, home: str | None = None, now: datetime = AS_OF) -> DataFrame:
+    """Publish, from quarantine, the trades that were lost only to an earlier bad element or a quoted number.
+
+    Run again with the same ``home``, this finishes what was left undone and publishes nothing twice.
+    """
+    home = home or work_folder(spark, "recovery")
+    frame_quarantine(spark, home).append(_rejects(spark, data_dir, now), Batch(table_path(data_dir, "feed_frames"), 0))
+    return commands.recover(spark, f"{home}/topic", home).drop("trade_ts", "recovery")
 
 
 def frame_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +122,15 @@ def publish_ticks_stream(spark: SparkSession, data_dir: str, now: datetime = AS_
     return _published(spark, f"{home}/topic", TICK_TOPIC)
 
 
+def producer_health_stream(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Run the producer, and return its own account of what it received, sent and lost per feed and minute."""
+    home = work_folder(spark, "producer")
+    replay = _replay(read_frames(spark, data_dir), home)
+    producer = Producer(spark, home, now=now)
+    replay.play(lambda: producer.start(replay.stream("frames")))
+    return producer.health()
+
+
 def feed_to_consumers_stream(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run producer, watchdog and consumers as one application, and give each symbol's count and latest price."""
     home = work_folder(spark, "application")
@@ -123,6 +143,20 @@ def feed_to_consumers_stream(spark: SparkSession, data_dir: str, now: datetime =
     return history.groupBy("symbol").agg(F.count("*").alias("history_ticks")).join(latest, "symbol", "left")
 
 
+def supervised_feed_stream(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Run the application with its watchdog on the feeds' own time, and count stored ticks and alerts per minute."""
+    home = work_folder(spark, "application")
+    replay = _replay(read_frames(spark, data_dir), home)
+    application = Application(Producer(spark, home, symbols=load(spark, data_dir, "subscriptions"), now=now))
+    watchdog = application.watchdog
+    replay.play(lambda: application.start_recorded(replay.stream("frames")), at_end=lambda: watchdog.clock.advance(now))
+    ticks = application.history_consumer.history.read().selectExpr("received_at AS instant", "true AS is_tick")
+    events = ticks.union(watchdog.alerts.read().selectExpr("fired_at", "false"))
+    return events.groupBy(floor_to("instant", MINUTE).alias("minute_start")).agg(
+        F.expr("count_if(is_tick) AS history_ticks"), F.expr("count_if(NOT is_tick) AS alerts")
+    )
+
+
 def detect_stalls(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Every silence of more than 60 seconds on a feed, including those at its start and its end."""
     return liveness.detect_stalls(frames.mark_beats(_frames(spark, data_dir)), now)
@@ -175,6 +209,12 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.spread(read_frames(spark, data_dir))
 
 
+def _rejects(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
+    parsed = frames.parse_frames(frames.stamp_arrival(_frames(spark, data_dir), now))
+    _, rejects = frames.split_rejects(parsed, "received_at")
+    return rejects
+
+
 def _replay(captured: DataFrame, home: str) -> Replay:
     return Replay(f"{home}/replay", frames=(captured, "received_at"))
 

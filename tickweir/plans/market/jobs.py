@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickweir import commands
 from tickweir.models import clusters, direction, factors, forecasts
-from tickweir.operators import bars, correlation, markets, moves, prices
+from tickweir.operators import backtest, bars, correlation, markets, moves, prices
 from tickweir.plans import CASH
 from tickweir.session import work_folder
 from tickweir.sources.dataset import load
@@ -91,6 +91,13 @@ def price_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.moving_averages(_ticks(spark, data_dir))
 
 
+def strategy_backtest(
+    spark: SparkSession, data_dir: str, margin: float = backtest.MARGIN, fee: float = backtest.FEE
+) -> DataFrame:
+    """The trades of a moving-average rule at three settings, without looking ahead, and its equity after fees."""
+    return backtest.crossover_trades(_ticks(spark, data_dir), margin=margin, fee=fee)
+
+
 def price_downsampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Few points that still trace each symbol's price within half a percent, for charts and archives."""
     return prices.downsample(_ticks(spark, data_dir))

@@ -6,15 +6,15 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweir import schemas
-from tickweir.defaults import DASHBOARD_SPAN, TICK_TOPIC, TOPIC_MAX_AGE, TOPIC_MAX_BYTES
+from tickweir import commands, schemas
+from tickweir.defaults import DASHBOARD_SPAN, KEYED_PARTITIONS, TICK_TOPIC, TOPIC_MAX_AGE, TOPIC_MAX_BYTES
 from tickweir.models import forecasts
 from tickweir.operators import offsets, retention, wire
 from tickweir.plans import AS_OF
 from tickweir.session import materialize, work_folder
 from tickweir.sources import topic
 from tickweir.sources.captures import spread
-from tickweir.sources.dataset import load, load_decoded
+from tickweir.sources.dataset import load, load_decoded, table_path
 from tickweir.sources.table import Table
 
 
@@ -97,6 +97,21 @@ def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.partition_balance(_records(spark, data_dir))
 
 
+def repartition_topic(
+    spark: SparkSession, data_dir: str, home: str | None = None, partitions: int = KEYED_PARTITIONS
+) -> DataFrame:
+    """Copy the ticks into a balanced topic keyed by symbol, and give each one's old and new place as written."""
+    home = home or work_folder(spark, "keyed")
+    written = commands.repartition(spark, table_path(data_dir, "topic_records"), f"{home}/topic", home, partitions)
+    return written.select(
+        F.col("source_partition").alias("partition_id"),
+        F.col("source_offset").alias("record_offset"),
+        F.col("record_key").cast("string").alias("symbol"),
+        F.col("partition_id").cast("int").alias("new_partition"),
+        F.col("record_offset").alias("new_offset"),
+    )
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each consumer was behind the end of the log at each of its commits."""
     return offsets.consumer_lag(load(spark, data_dir, "consumer_commits"), _records(spark, data_dir))

@@ -7,6 +7,7 @@ RECORDS = (
     "topic STRING, partition_id BIGINT, record_offset BIGINT, record_key BINARY, record_value BINARY, "
     "sent_at TIMESTAMP"
 )
+MOVED_RECORDS = f"{RECORDS}, source_partition BIGINT, source_offset BIGINT"
 COMMITS = (
     "consumer_group STRING, topic STRING, partition_id BIGINT, next_offset BIGINT, committed_at TIMESTAMP"
 )

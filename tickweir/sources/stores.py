@@ -17,11 +17,12 @@ TARGET_FILE_ROWS = 5_000_000
 
 _PLACE = "partition_id BIGINT, record_offset BIGINT"
 _PLACED_TICKS = f"{_PLACE}, {schemas.TICKS}"
+_LOST_FRAMES = "frame_id BIGINT, pos INT, reason STRING, raw STRING, received_at TIMESTAMP"
 
 
 def frame_quarantine(spark: SparkSession, home: str) -> SideTable:
-    """Frames and trade elements that could not be published."""
-    return SideTable(spark, f"{home}/lost_frames", "frame_id BIGINT, pos INT, reason STRING, raw STRING")
+    """Frames and trade elements that could not be published, with all that is needed to publish them later."""
+    return SideTable(spark, f"{home}/lost_frames", _LOST_FRAMES)
 
 
 def record_quarantine(spark: SparkSession, home: str) -> Table:

@@ -1,6 +1,6 @@
 """The topic's consumers, and the application that runs them together with the producer."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +67,17 @@ class Application:
         self.watchdog = Watchdog(producer.spark, producer.home, gap)
 
     def start(self, frames: DataFrame, expected_feeds: Sequence[int] = ()) -> Service:
-        """Start all four parts, each from where it last stopped."""
+        """Start all four parts, each from where it last stopped. The watchdog goes by the wall clock."""
+        return self._start(frames, lambda: self.watchdog.start_live(frames, expected_feeds))
+
+    def start_recorded(self, frames: DataFrame) -> Service:
+        """Like ``start``, for recorded frames: the watchdog goes by their arrival times, as far as its clock says."""
+        return self._start(frames, lambda: self.watchdog.start(frames))
+
+    def _start(self, frames: DataFrame, start_watchdog: Callable[[], Service]) -> Service:
         return Service.of(
             lambda: self.producer.start(frames),
             lambda: self.history_consumer.start(self.producer.published(streaming=True)),
             lambda: self.price_consumer.start(self.producer.published(streaming=True)),
-            lambda: self.watchdog.start_live(frames, expected_feeds),
+            start_watchdog,
         )

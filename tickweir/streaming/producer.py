@@ -7,17 +7,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickweir.defaults import TICK_TOPIC
-from tickweir.operators.frames import keep_subscribed, parse_frames, project_ticks, split_rejects, stamp_arrival
+from tickweir.defaults import HOUR, TICK_TOPIC
+from tickweir.operators.frames import (
+    DELIVERY_COUNTS,
+    delivery_counts,
+    keep_subscribed,
+    parse_frames,
+    project_ticks,
+    split_rejects,
+    stamp_arrival,
+    total_counts,
+)
 from tickweir.operators.wire import encode_ticks
 from tickweir.session import cached
 from tickweir.sources.files import Folder
 from tickweir.sources.stores import frame_quarantine
-from tickweir.sources.table import Batch, Table
+from tickweir.sources.table import Batch, PeriodTable, Table
 from tickweir.sources.topic import broker_options, read_topic, write_topic_once
 from tickweir.streaming.service import Service, each_batch
 
 _REPORT = "batch_no BIGINT, finished_at TIMESTAMP, records BIGINT, value_bytes BIGINT, rejects BIGINT"
+_COUNTS = "feed_id BIGINT, minute_start TIMESTAMP, " + ", ".join(f"{name} BIGINT" for name in DELIVERY_COUNTS)
 
 
 class Producer:
@@ -43,35 +53,52 @@ class Producer:
         self.target = target or f"{home}/topic"
         self.lost_frames = frame_quarantine(spark, home)
         self.batches = Table(spark, f"{home}/producer_batches", _REPORT)
+        self.counts = PeriodTable(spark, f"{home}/producer_counts", _COUNTS, "minute_start", HOUR)
 
     def publish(self, frames: DataFrame, batch: Batch | None = None) -> dict[str, int]:
         """Publish frames, parsing each once. Returns the ``records``, their ``value_bytes`` and the ``rejects``."""
-        batch, sent = batch or Batch(uuid.uuid4().hex, 0), Observation()
-        totals = F.expr("count(*) AS records"), F.expr("coalesce(sum(octet_length(record_value)), 0) AS value_bytes")
-        # Only a frame that has no list is quarantined whole, so the text of the others need not be kept.
-        parsed = parse_frames(stamp_arrival(frames, self.now)).withColumn("raw", F.expr("if(data IS NULL, raw, NULL)"))
-        with cached(parsed):
-            accepted, rejects = split_rejects(parsed)
-            write_topic_once(self._records(accepted).observe(sent, *totals), self.target, batch.name)
-            lost = self.lost_frames.append(rejects, batch)
-        return {**sent.get, "rejects": lost}
+        with cached(_parsed(stamp_arrival(frames, self.now))) as parsed:
+            return self._send(parsed, batch or Batch(uuid.uuid4().hex, 0))
 
     def start(self, frames: DataFrame) -> Service:
-        """Publish frames as they arrive, and record in ``batches`` what each micro-batch sent and lost."""
+        """Publish frames as they arrive, and record in ``batches`` and ``counts`` what each batch sent and lost."""
         if not broker_options(self.target):
             Folder(self.spark, self.target).create()
-        return each_batch(frames, self._publish_and_report, f"{self.home}/checkpoints/producer")
+        # Stamped on the stream, a batch that is redone after a crash keeps the time of its first attempt.
+        stamped = stamp_arrival(frames, self.now)
+        return each_batch(stamped, self._publish_and_report, f"{self.home}/checkpoints/producer")
+
+    def health(self) -> DataFrame:
+        """What the running producer has received, sent and lost so far, per feed and minute of arrival."""
+        return total_counts(self.counts.read())
 
     def published(self, streaming: bool = False) -> DataFrame:
         """The topic's records, as a consumer reads them."""
         return read_topic(self.spark, self.target, self.topic, streaming)
 
     def _publish_and_report(self, frames: DataFrame, batch: Batch) -> None:
-        if not self.batches.has_applied(batch):
-            report = {"batch_no": batch.number, **self.publish(frames, batch), "finished_at": F.current_timestamp()}
-            columns = (F.lit(value).alias(name) for name, value in report.items())
-            self.batches.append(self.spark.range(1, numPartitions=1).select(*columns), batch)
+        if self.batches.has_applied(batch):
+            return
+        with cached(_parsed(frames)) as parsed:
+            report = {"batch_no": batch.number, **self._send(parsed, batch), "finished_at": F.current_timestamp()}
+            self.counts.append(delivery_counts(parsed, self.symbols), batch)
+        self.counts.fold(self.counts.periods()[-2:], total_counts)
+        columns = (F.lit(value).alias(name) for name, value in report.items())
+        self.batches.append(self.spark.range(1, numPartitions=1).select(*columns), batch)
+
+    def _send(self, parsed: DataFrame, batch: Batch) -> dict[str, int]:
+        sent = Observation()
+        totals = F.expr("count(*) AS records"), F.expr("coalesce(sum(octet_length(record_value)), 0) AS value_bytes")
+        accepted, rejects = split_rejects(parsed, "received_at")
+        write_topic_once(self._records(accepted).observe(sent, *totals), self.target, batch.name)
+        lost = self.lost_frames.append(rejects, batch)
+        return {**sent.get, "rejects": lost}
 
     def _records(self, accepted: DataFrame) -> DataFrame:
         ticks = project_ticks(accepted)
         return encode_ticks(ticks if self.symbols is None else keep_subscribed(ticks, self.symbols), self.topic)
+
+
+def _parsed(frames: DataFrame) -> DataFrame:
+    """Parsed frames. Only one that has no list is quarantined whole, so the text of the others is let go."""
+    return parse_frames(frames).withColumn("raw", F.expr("if(data IS NULL, raw, NULL)"))
