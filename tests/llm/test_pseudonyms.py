@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_DOCUMENTS, documents, recorded
-from tests.support import assert_rows, data_dir
+from tests.support import assert_rows, data_dir, rows
 from tickweir.llm import jobs, pseudonyms
 
 # The key and all personal data below are made up for the tests.
@@ -19,11 +19,16 @@ VALUES = [
     ("account", "9807915762804490"),
     ("iban", "GB82 WEST 1234 5698 7654 32"),
     ("iban", "DE89370400440532013000"),
+    ("iban", "BE68 5390 0754 7034"),
+    ("iban", "ES9121000418450200051332"),
     ("ssn", "667-01-0001"),
     ("ip", "203.0.113.25"),
     ("date", "2000-02-29"),
     ("date", "02/29/2000"),
     ("date", "29.02.2000"),
+    ("date", "2000/02/29"),
+    ("date", "29/02/2000"),
+    ("date", "13/01/2000"),
     ("phone", "+1 (202) 555-0143"),
     ("phone", "202.555.0143"),
     ("phone", "+44 20 7946 0958"),
@@ -31,8 +36,9 @@ VALUES = [
     ("email", "zoë.doe+7@mail.example.org"),
     ("secret", "0123456789abcdef0123456789abcdef01234567"),
 ]
-LOOK_ALIKES = """2001-02-29, 13/01/2000, 1899-12-31, 666-12-3456, 256.1.1.1, 1.2.3.4.5, 378282246310006, 1700000000000,
-3.1415926535897932, DE89370400440532013001, a@b, version 2.0, id4111111111111111, aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa"""
+LOOK_ALIKES = """2001-02-29, 31/04/2000, 1899-12-31, 666-12-3456, 256.1.1.1, 1.2.3.4.5, 378282246310006, 1700000000000,
+3.1415926535897932, DE89370400440532013001, a@b, version 2.0, id4111111111111111, aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa,
+13/13/2000, 29/02/1900, 2000-02-29Tab, 203.0.113.25T10:00, é4111111111111111"""
 
 
 def digits_of(value: str) -> str:
@@ -97,6 +103,31 @@ def test_equal_values_stay_linked_across_spellings(pseudonym_of):
     assert pseudonym_of["Zoë.Doe+7@mail.example.org"].lower() == pseudonym_of["zoë.doe+7@mail.example.org"]
 
 
+def test_what_stands_beside_a_value_does_not_hide_it(spark, pseudonym_of):
+    cases = [
+        ("born {}T10:15:00Z", "2000-02-29"),
+        ("pay to {} BANK", "BE68 5390 0754 7034"),
+        ("pay to {} 100 EUR", "ES9121000418450200051332"),
+        ("卡号{}电话{}邮箱{}。", "4111-1111-1111-1111", "202.555.0143", "zoë.doe+7@mail.example.org"),
+        ("生年月日は{}です", "2000/02/29"),
+    ]
+    docs = documents(spark, [(n, text.format(*values)) for n, (text, *values) in enumerate(cases)])
+    expected = [(n, text.format(*map(pseudonym_of.get, values))) for n, (text, *values) in enumerate(cases)]
+    assert_rows(pseudonyms.pseudonymize(docs, KEY).select("doc_id", "text"), expected)
+
+
+def test_dates_with_the_day_first_stay_valid_and_never_collide(spark):
+    days = {date.fromordinal(date(2001, 1, 1).toordinal() + n) for n in range(365)}
+    days |= {date(year, 2, 29) for year in range(1904, 2100, 4)}
+    texts = [(n, f"{day:%d/%m/%Y}") for n, day in enumerate(sorted(days))]
+    hidden = rows(pseudonyms.pseudonymize(documents(spark, texts), KEY, ["date"]), "doc_id", "text")
+    assert len({text for _, text in hidden}) == len(texts) and len(set(hidden) & set(texts)) < 5
+    for (_, old), (_, new) in zip(texts, hidden):
+        assert (old >= "13") == (new >= "13") and datetime.strptime(new, "%d/%m/%Y" if new >= "13" else "%m/%d/%Y")
+    restored = pseudonyms.pseudonymize(documents(spark, hidden), KEY, ["date"], undo=True)
+    assert rows(restored, "doc_id", "text") == texts
+
+
 def test_the_key_restores_every_text_and_odd_rows_stay_as_they_are(spark):
     crowded = [
         (100 + n, f"{n + 1:03}-{n % 99 + 1:02}-{n + 1:04} {date.fromordinal(693596 + 81 * n)} 10.{n % 256}.0.{n // 4}")

@@ -6,6 +6,7 @@ lookup table, different values never collide, and the key's holder can undo the
 """
 
 import hashlib
+from calendar import monthrange
 from collections.abc import Callable, Collection
 from datetime import date
 from typing import NamedTuple
@@ -21,9 +22,22 @@ ROUNDS = 10
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 _YEAR = r"(?:19|20)\d\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
+_EMAIL = r"[\p{LC}\p{N}][\p{LC}\p{N}._%+-]{0,63}+\p{Lo}{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14}(?!\.\d)"
 
+# A value may touch letters without case, since scripts such as Chinese leave no spaces, and a date may lead a time.
+_VALUE_START = r"(?<![\p{LC}\p{N}])"
+_VALUE_END = r"(?:(?![\p{LC}\p{N}])|(?<=\d{4}-\d\d-\d\d)(?=T\d\d))"
+
+# The countries whose IBANs end on a whole group of four characters, by length. Only the length tells their last
+# group from a number or a word in capitals that follows it.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+}
+
 
 class Format(NamedTuple):
     """A kind of value. ``read`` gives its ``(digit, radix)`` pairs, and ``write`` puts other digits in their place."""
@@ -80,7 +94,7 @@ def _rewritten(text: Column, key: str, kinds: Collection[str] | None, undo: bool
         raise ValueError(f"Give a key, and one or more of the kinds {sorted(known)}")
     formats = [form for form in FORMATS if form.kind in kinds]
     secret = hashlib.sha256(key.encode()).hexdigest()
-    pattern = r"(?<![\p{L}\p{N}])(?:" + "|".join(form.pattern for form in formats) + r")(?![\p{L}\p{N}])"
+    pattern = f"{_VALUE_START}(?:{'|'.join(form.pattern for form in formats)}){_VALUE_END}"
 
     def result(found: Column) -> Column:
         replaced = F.filter(found, lambda one: one["kind"].isNotNull())
@@ -161,7 +175,9 @@ def _luhn(kind: str, pattern: str, passes: bool) -> Format:
 
 def _iban() -> Format:
     """Bank accounts that pass the check modulo 97. They keep their letters and get fitting check digits."""
-    inner = _characters("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?", r"(?<=.{4})\d")
+    group = r"(?: ?[A-Z\d]{4})"
+    known = "|".join(rf"(?<=(?:{names})\d\d){group}{{{length // 4 - 1}}}" for length, names in _IBAN_COUNTRIES.items())
+    inner = _characters("iban", rf"[A-Z]{{2}}\d\d(?:{known}|{group}{{2,7}}(?: ?\d{{1,3}})?)", r"(?<=.{4})\d")
 
     def remainder(iban: Column, check: Column) -> Column:
         rotated = F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(2)), check)
@@ -227,6 +243,30 @@ def _date(pattern: str, layout: str) -> Format:
     return Format("date", pattern, read, write, lambda value: day(value).isNotNull())
 
 
+def _day_first_date() -> Format:
+    """Dates such as 25/12/2000, which cannot have the month first. They are permuted among themselves.
+
+    So none collides with a date that is read month first. The 49 leap days are a set of their own.
+    """
+    days = [f"{day}/{month:02}/" for month in range(1, 13) for day in range(13, monthrange(1900, month)[1] + 1)]
+    leap_day = "29/02/"
+
+    def read(value: Column) -> Column:
+        year = F.substring(value, 7, 4).cast("int") - _FIRST_DAY.year
+        leap = F.shiftright(year, 2) - 1
+        day = F.array_position(F.lit(days), F.substring(value, 1, 6)) - 1
+        usual = F.array(_pair(day, len(days)), _pair(year, 200))
+        return F.when(value.startswith(leap_day), F.array(_pair(leap / 7, 7), _pair(leap % 7, 7))).otherwise(usual)
+
+    def write(value: Column, digits: Column) -> Column:
+        leap = F.concat(F.lit(leap_day), _FIRST_DAY.year + 4 * (7 * digits[0] + digits[1] + 1))
+        usual = F.concat(F.lit(days)[digits[0]], _FIRST_DAY.year + digits[1])
+        return F.when(value.startswith(leap_day), leap).otherwise(usual)
+
+    pattern = rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}"
+    return Format("date", pattern, read, write, lambda value: F.try_to_date(value, "dd/MM/yyyy").isNotNull())
+
+
 def _hexadecimal_secret() -> Format:
     """Keys and tokens of 128 bits or more, which mix digits with letters of one case."""
 
@@ -251,7 +291,9 @@ FORMATS = (
     _social_security(),
     _ip_address(),
     _date(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd"),
+    _date(rf"{_YEAR}/\d\d/\d\d", "yyyy/MM/dd"),
     _date(rf"\d\d/\d\d/{_YEAR}", "MM/dd/yyyy"),
+    _day_first_date(),
     _date(rf"\d\d\.\d\d\.{_YEAR}", "dd.MM.yyyy"),
     _characters("phone", _PHONE, r"(?<!\+)\d"),
 )
