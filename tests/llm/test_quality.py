@@ -87,5 +87,13 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_spared(spark, no
     assert_rows(kept.select("doc_id", "text", "source"), expected)
 
 
+def test_a_document_stays_on_a_good_host_when_a_bad_one_mirrors_it(spark):
+    usual = [row for n in range(5) for row in hosted(f"site{n}.example", 18, 2, 100 * n)]
+    mirrored = [(doc_id, prose(60, 1), host) for doc_id in (9000, None) for host in ("site0.example", "spam.example")]
+    kept = quality.keep_good(documents(spark, usual + hosted("spam.example", 0, 40, 5000) + mirrored, SCHEMA))
+    found = kept.where("doc_id IS NULL OR doc_id = 9000").select("doc_id", "source")
+    assert_rows(found, [(9000, "site0.example"), (None, "site0.example")])
+
+
 def test_no_documents_give_no_rows(spark):
     assert quality.keep_good(documents(spark, [], SCHEMA)).collect() == []

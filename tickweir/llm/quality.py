@@ -61,7 +61,7 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
         *identity(),
-        F.nullif(F.regexp_extract(F.lower(host), _HOST, 1), F.lit("")).alias("host"),
+        _host_name(host).alias("host"),
         text.alias("text"),
         once(F.regexp_extract_all(text, F.lit(_WORD), 0)).alias("words"),
     ).withColumn("lines", once(F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))))
@@ -127,8 +127,12 @@ def judge(docs: DataFrame, rules: Rules = Rules(), host: str = "source") -> Data
 
 
 def keep_good(docs: DataFrame, rules: Rules = Rules(), host: str = "source") -> DataFrame:
-    """The rows that ``judge`` keeps, with all their columns."""
-    return without(docs, judge(docs, rules, host).where("NOT kept"))
+    """The rows that ``judge`` keeps, with all their columns. A document on several hosts is judged on each."""
+    return without(docs, judge(docs, rules, host).where("NOT kept"), host=_host_name(host))
+
+
+def _host_name(column: str) -> Column:
+    return F.nullif(F.regexp_extract(F.lower(column), _HOST, 1), F.lit(""))
 
 
 def _count_ascii(characters: str) -> Column:

@@ -40,14 +40,14 @@ def identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
-def without(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """The documents whose ``identity`` is not among ``marked``."""
-    return _match(docs, marked, "left_anti")
+def without(docs: DataFrame, marked: DataFrame, **also: Column) -> DataFrame:
+    """The documents that no row of ``marked`` equals in ``identity`` and, by name, in the values of ``also``."""
+    return _match(docs, marked, "left_anti", also)
 
 
 def among(docs: DataFrame, marked: DataFrame) -> DataFrame:
     """The documents whose ``identity`` is among ``marked``."""
-    return _match(docs, marked, "left_semi")
+    return _match(docs, marked, "left_semi", {})
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -64,8 +64,9 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return salted.join(repeated, [key, "salt"], "left").drop("salt")
 
 
-def _match(docs: DataFrame, marked: DataFrame, how: str) -> DataFrame:
+def _match(docs: DataFrame, marked: DataFrame, how: str, also: dict[str, Column]) -> DataFrame:
     """Texts are shuffled only if the marks measure too large to broadcast."""
     mark = unused_name(docs, "mark")
-    marks = stored(marked.select(F.struct("doc_id", "text_hash").alias(mark)).distinct(), "marks")
-    return docs.join(broadcast_if_small(marks, MAX_BROADCAST_BYTES), F.struct(*identity()) == F.col(mark), how)
+    marks = stored(marked.select(F.struct("doc_id", "text_hash", *also).alias(mark)).distinct(), "marks")
+    own_mark = F.struct(*identity(), *(value.alias(name) for name, value in also.items()))
+    return docs.join(broadcast_if_small(marks, MAX_BROADCAST_BYTES), own_mark == F.col(mark), how)
