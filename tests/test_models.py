@@ -158,6 +158,22 @@ def test_factors_are_the_principal_components(awkward_dir, awkward_ticks, subspa
     assert_rows(factors.market_factors(awkward_ticks, subspace=subspace), expected, tolerance=1e-6)
 
 
+def test_the_factor_model_does_not_grow_with_the_history(spark, monkeypatch):
+    shapes, sum_over_rows = [], factors.sum_over_rows
+
+    def recording(hours, contribution, shape):
+        shapes.append(shape)
+        return sum_over_rows(hours, contribution, shape)
+
+    monkeypatch.setattr(factors, "sum_over_rows", recording)
+    prices = np.random.default_rng(0).uniform(5, 6, (4, 1000))
+    ticks = [tick("ABCD"[row], hour * 3600, float(price)) for (row, hour), price in np.ndenumerate(prices)]
+    found = factors.market_factors(spark.createDataFrame(ticks, schemas.TICKS)).where("symbol = 'A'")
+    variances = np.linalg.eigvalsh(np.corrcoef(np.diff(np.log(prices))))
+    assert_rows(found.select("factor_no", "explained_share"), [(n, variances[-n] / 4) for n in (1, 2, 3)])
+    assert shapes == [(4, 4)]
+
+
 def test_factors_stay_orthonormal_when_symbols_move_as_one(spark):
     swings = {"A": 1, "B": 1, "flat": 0}
     ticks = [tick(name, hour * 3600, 5.0 + hour % 3 * swing) for name, swing in swings.items() for hour in range(30)]

@@ -1,25 +1,25 @@
 """The common factors behind all symbols' hourly returns: principal components of their correlations.
 
-The matrix of all symbols against all symbols is never formed. Each factor is found as a series over
-the hours, by subspace iteration with the symbols spread over the cluster. A symbol's loading is
-then the product of its own returns with that series.
+They are found by subspace iteration with the hours spread over the cluster. Only the model leaves the
+executors: a mean, a scale and a row of the subspace per symbol. None of it grows with the length of the history.
 """
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.models.arrays import sum_over_rows
-from tickweir.operators.correlation import MIN_HOURS, return_histories
+from tickweir.operators.correlation import MIN_HOURS, hourly_returns
 from tickweir.session import materialize
 
 LOADINGS = "symbol STRING, factor_no INT, loading DOUBLE, explained_share DOUBLE"
 
 _TOLERANCE = 1e-11
 _MAX_PASSES = 300
+_MAX_TILE_CELLS = 2**22
 
 
 def market_factors(ticks: DataFrame, factors: int = 3, min_hours: int = MIN_HOURS, subspace: int = 256) -> DataFrame:
@@ -28,62 +28,64 @@ def market_factors(ticks: DataFrame, factors: int = 3, min_hours: int = MIN_HOUR
     Missing returns count as 0 and constant symbols are left out. A factor's loadings have unit
     length, and the one of greatest magnitude is positive. A wider ``subspace`` needs fewer passes.
     """
-    histories = materialize(return_histories(ticks, min_hours))
-    hours = np.sort(histories.select(F.explode("hours")).distinct().toArrow()[0].to_numpy())
-    with_gaps = f"if(size(hours) < {len(hours)}, array_append(returns, 0D), returns)"
-    varying = histories.where(f"array_min({with_gaps}) < array_max({with_gaps})")
-    symbols = varying.count()
-    if not symbols:
+    returns = hourly_returns(ticks).withColumn("n_hours", F.count("*").over(Window.partitionBy("symbol")))
+    hours = materialize(
+        returns.where(F.col("n_hours") >= min_hours)
+        .groupBy("hour_start")
+        .agg(F.collect_list(F.struct("symbol", "log_return")).alias("moves"))
+    )
+    scales = _scales(hours)
+    if scales.empty:
         return ticks.sparkSession.createDataFrame([], LOADINGS)
 
-    factors = min(factors, symbols)
-    variances, series = _leading_series(varying, hours, factors, max(subspace, factors))
-    weights = series / np.sqrt(variances)
-    fillers = _empty_factors(varying, hours, weights, factors) if len(variances) < factors else {}
-    shares = np.r_[variances / symbols, np.zeros(factors - len(variances))]
-
-    def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rest = [fillers.get(symbol, np.zeros(factors - len(variances))) for symbol in batch["symbol"]]
-            for number, loading in enumerate(np.c_[_standardized(batch, hours) @ weights, rest].T):
-                yield batch[["symbol"]].assign(factor_no=number + 1, loading=loading, explained_share=shares[number])
-
-    loadings = varying.mapInPandas(load, LOADINGS)
-    signs = loadings.groupBy("factor_no").agg(F.expr("if(max(loading) < -min(loading), -1, 1)")).collect()
-    sign = F.element_at(F.lit([sign for _, sign in sorted(signs)]), F.col("factor_no"))
-    return loadings.withColumn("loading", F.col("loading") * sign)
-
-
-def _standardized(histories: pd.DataFrame, hours: np.ndarray) -> np.ndarray:
-    """One row per symbol over all hours, with mean 0 and length 1."""
-    values = np.zeros((len(histories), len(hours)))
-    for row, history in zip(values, histories.itertuples()):
-        row[np.searchsorted(hours, history.hours)] = history.returns
-    values -= values.mean(axis=1, keepdims=True)
-    return values / np.linalg.norm(values, axis=1, keepdims=True)
-
-
-def _leading_series(histories: DataFrame, hours: np.ndarray, factors: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The variances above zero among the leading factors, and each such factor as a column over the hours."""
-    image = np.random.default_rng(0).normal(size=(len(hours), min(width, len(hours))))
+    variances, vectors = _leading_components(hours, scales, factors, max(subspace, factors))
+    vectors *= np.where(vectors.max(axis=0) < -vectors.min(axis=0), -1, 1)
+    loadings = [
+        (symbol, number, loading, variance / len(scales))
+        for number, (variance, vector) in enumerate(zip(variances.tolist(), vectors.T.tolist()), 1)
+        for symbol, loading in zip(scales.index, vector)
+    ]
+    return ticks.sparkSession.createDataFrame(loadings, LOADINGS)
+
+
+def _scales(hours: DataFrame) -> pd.DataFrame:
+    """By symbol that varies: the ``mean`` of its returns over all hours, and their ``length`` around that mean."""
+    n_hours, n_returns, own_mean = hours.count(), F.count("*"), F.avg("log_return")
+    squares = n_returns * (F.var_pop("log_return") + own_mean**2 * (1 - n_returns / n_hours))
+    varies = (F.min("log_return") < F.max("log_return")) | ((n_returns < n_hours) & (own_mean != 0))
+    scales = (
+        hours.select(F.inline("moves"))
+        .groupBy("symbol")
+        .agg((F.sum("log_return") / n_hours).alias("mean"), F.sqrt(squares).alias("length"), varies.alias("varies"))
+    )
+    return scales.where("varies").toArrow().to_pandas().set_index("symbol").sort_index()
+
+
+def _leading_components(
+    hours: DataFrame, scales: pd.DataFrame, factors: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest eigenvalues of the correlation matrix, and their eigenvectors as columns."""
+    lists = hours.select("moves.symbol", "moves.log_return")
+    image = np.random.default_rng(0).normal(size=(len(scales), min(width, len(scales))))
     for _ in range(_MAX_PASSES):
         basis = np.linalg.qr(image)[0]
-
-        def apply(batch: pd.DataFrame) -> np.ndarray:
-            values = _standardized(batch, hours)
-            return values.T @ (values @ basis)
-
-        image = sum_over_rows(histories, apply, basis.shape)
+        image = sum_over_rows(lists, partial(_correlate, scales, basis), basis.shape)
         variances, rotation = (part[..., ::-1][..., :factors] for part in np.linalg.eigh(basis.T @ image))
-        series = basis @ rotation
-        if np.abs(image @ rotation - series * variances).max() <= _TOLERANCE * variances[0]:
-            real = variances > _TOLERANCE * variances[0]
-            return variances[real], series[:, real]
+        vectors = basis @ rotation
+        if np.abs(image @ rotation - vectors * variances).max() <= _TOLERANCE * variances[0]:
+            return variances.clip(0), vectors
     raise RuntimeError("The factors did not converge; try a wider subspace.")
 
 
-def _empty_factors(histories: DataFrame, hours: np.ndarray, weights: np.ndarray, factors: int) -> dict[str, np.ndarray]:
-    """Loadings for factors that explain nothing, which only have to be orthogonal to the real ones."""
-    few = histories.orderBy("symbol").limit(factors).toArrow().to_pandas()
-    basis = np.linalg.qr(_standardized(few, hours) @ weights, mode="complete")[0]
-    return dict(zip(few["symbol"], basis[:, weights.shape[1] :]))
+def _correlate(scales: pd.DataFrame, basis: np.ndarray, hours: pd.DataFrame) -> np.ndarray:
+    """What some hours add to the product of the correlation matrix and ``basis``."""
+    image, step = np.zeros_like(basis), max(_MAX_TILE_CELLS // len(scales), 1)
+    for first in range(0, len(hours), step):
+        tile = hours.iloc[first : first + step]
+        values = np.zeros((len(tile), len(scales)))
+        for row, hour in zip(values, tile.itertuples()):
+            places = scales.index.get_indexer(hour.symbol)
+            row[places[places >= 0]] = hour.log_return[places >= 0]
+        values = (values - scales["mean"].to_numpy()) / scales["length"].to_numpy()
+        image += values.T @ (values @ basis)
+    return image
