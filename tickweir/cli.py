@@ -21,8 +21,18 @@ from tickweir.streaming.service import Service
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    parser = session_parser("tickweir", "Ingest, store, monitor and analyze trade ticks.")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    add_commands(choices, {name.replace("_", "-"): function for name, function in public_functions(commands).items()})
+    job = choices.add_parser("job", help="Run a job over a data folder; 'job --help' lists them.")
+    add_commands(job.add_subparsers(required=True, metavar="JOB"), jobs())
+    run(parser.parse_args(argv))
+
+
+def run(command: argparse.Namespace) -> None:
     """Run one command. A service runs until SIGTERM or SIGINT and then finishes its pending writes."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = dict(vars(command))
     function = arguments.pop("function")
     output = arguments.pop("output", None)
     spark = get_session(arguments.pop("master"), dict(setting.split("=", 1) for setting in arguments.pop("conf")))
@@ -41,18 +51,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(result)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tickweir", description="Ingest, store, monitor and analyze trade ticks.")
+def session_parser(program: str, description: str) -> argparse.ArgumentParser:
+    """A parser with the options that set up the Spark session."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="the Spark master; by default that of Spark's own configuration")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    _add_commands(choices, {name.replace("_", "-"): function for name, function in public_functions(commands).items()})
-    job = choices.add_parser("job", help="Run a job over a data folder; 'job --help' lists them.")
-    _add_commands(job.add_subparsers(required=True, metavar="JOB"), jobs())
     return parser
 
 
-def _add_commands(choices, functions: Mapping[str, Callable]) -> None:
+def add_commands(choices, functions: Mapping[str, Callable]) -> None:
+    """Offer each function, whose first parameter is the session, as a subcommand."""
     for name, function in functions.items():
         purpose = inspect.getdoc(function)
         signature = inspect.signature(function)
