@@ -80,6 +80,22 @@ def test_the_article_is_found_in_many_layouts(weights, layout):
     assert extraction.main_text(LAYOUTS[layout], weights) == ARTICLE_TEXT
 
 
+@pytest.mark.parametrize(
+    ("part", "expected"),
+    [
+        ("<h2 id=market-share>Market share</h2>", ["Market share"]),
+        ("<h2><span id=Social_impact>Social impact</span></h2>", ["Social impact"]),
+        ("<pre><code>x = 1 <span class=comment># the first value</span></code></pre>", ["x = 1 # the first value"]),
+        ("<table><tr class=header><th>Year<tr><td>1999</table>", ["Year", "1999"]),
+        ("<h2 id=comments>Comments</h2><div id=related-posts><h3>More posts</h3></div>", []),
+    ],
+)
+def test_only_the_names_of_regions_mark_boilerplate(part, expected):
+    page = f"<article><p>{FIRST}</p>{part}<p>{SECOND}</p></article>"
+    prior = np.array(list(extraction.PRIOR_WEIGHTS.values()))
+    assert extraction.main_text(page, prior).split("\n\n") == [FIRST, *expected, SECOND]
+
+
 def test_neighbours_carry_a_block_that_the_classifier_alone_would_drop(weights):
     page = f"<div><p>{FIRST}</p><p>See also <a href=x>the report</a>.</p><p>{SECOND}</p></div>"
     layout = extraction.Layout(page)

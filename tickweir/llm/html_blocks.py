@@ -38,14 +38,13 @@ _LABEL = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    """A node of the tree. ``labels`` are the words of its class, id and role; ``block`` is the nearest block."""
+    """A node of the tree. ``labels`` are the words that name it as a region; ``block`` is the nearest block."""
 
-    __slots__ = ("tag", "parent", "depth", "block", "classes", "labels", "is_hidden", "is_link")
+    __slots__ = ("tag", "parent", "depth", "block", "classes", "labels", "is_hidden", "is_link", "is_code")
 
     def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None"):
         self.tag, self.parent, self.classes = tag, parent, attributes.get("class", "")
-        names = f"{self.classes} {attributes.get('id', '')} {attributes.get('role', '')}"
-        self.labels = {label.lower() for label in _LABEL.findall(names)}
+        self.is_code = tag in ("pre", "code")
         self.is_link = tag == "a" and "href" in attributes
         self.is_hidden = (
             tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
@@ -55,6 +54,18 @@ class Element:
             self.depth, self.block = parent.depth + 1, self if tag in _BLOCK else parent.block
             self.is_link |= parent.is_link
             self.is_hidden |= parent.is_hidden
+            self.is_code |= parent.is_code
+        self.labels = self._region_labels(attributes) if attributes else set()
+
+    def _region_labels(self, attributes: dict[str, str]) -> set[str]:
+        """The words of class, id and role, unless they colour code, spell out a heading or head a table."""
+        if self.is_code:
+            return set()
+        anchor = _LABEL.findall(attributes.get("id", ""))
+        if self.block.tag in HEADINGS and len(anchor) > 1:
+            anchor = []
+        labels = {label.lower() for label in anchor + _LABEL.findall(f"{self.classes} {attributes.get('role', '')}")}
+        return labels - {"header"} if self.tag in ("thead", "tr", "th") else labels
 
 
 class Block(NamedTuple):
