@@ -71,6 +71,29 @@ def test_files_state_their_licence_or_inherit_the_nearest(spark, no_broadcasts):
     assert_rows(found, [(doc_id, path, *verdict) for doc_id, path, _, verdict in cases])
 
 
+def test_a_wrapped_licence_is_found_wherever_it_stands(spark):
+    # The files and their copyright holder are made up for the test.
+    clauses = re.split(r" (?=\d\. |This software is)", TERMS["BSD-3-Clause"].replace("copyright holder", "author"))
+    bsd = "Copyright (c) A. Person\nAll rights reserved.\n\n" + "\n\n".join(commented(one, "") for one in clauses)
+    before, after = prose(40_000, 1), prose(500, 2)
+    cases = [
+        ("docstring.py", f'"""\n{bsd}\n"""\n{after}', "BSD-3-Clause"),
+        ("after_docstring.py", f'"""A module."""\n{textwrap.indent(bsd, "# ")}\n{after}', "BSD-3-Clause"),
+        ("page.php", f"<?php\n/*\n{textwrap.indent(bsd, ' * ')}\n */\n{after}", "BSD-3-Clause"),
+        ("end.txt", f"{before}\n\n{bsd}", "BSD-3-Clause"),
+        ("spaced.txt", f"{after}\n\n{bsd}".replace("\n\n", "\n\n\n\n").replace("\n", "\r\n"), "BSD-3-Clause"),
+        ("run_on.txt", f"{before}\n{bsd}\n{after}", "BSD-3-Clause"),
+        ("middle.txt", f"A licence\n{before}\n{commented(TERMS['MIT'], '')}\n{after}", "MIT"),
+        ("notice.txt", f"{after}\n\n{commented(TERMS['MPL-2.0'], '')}\n\n{after}", "MPL-2.0"),
+        ("script.sh", f"ls dir/*\n{commented(TERMS['GPL-3.0'], '# ')}\n{after}", "GPL-3.0"),
+        ("LICENSE", TERMS["ISC"], "ISC"),
+    ]
+    found = licenses.scan(documents(spark, [(1, path, text) for path, text, _ in cases], FILES))
+    assert {row.path: (row.license, row.origin) for row in found.collect()} == {
+        path: (name, "file") for path, _, name in cases
+    }
+
+
 def test_own_templates_and_a_licence_at_the_root(spark):
     templates = documents(spark, [("Tea", "Licensed for a cup of tea"), (None, None)], "license STRING, text STRING")
     files = documents(spark, [(1, "LICENSE", "Licensed for a cup of tea!"), (2, "a/b", ""), (3, "c", "")], FILES)

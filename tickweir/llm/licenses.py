@@ -18,8 +18,18 @@ UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][a-z\d-]+(?:\.\d+)?|\.lesser)?(?:\.(?:txt|md|rst))?$"
 _HEADER = r"\A(?:\s*+(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->|(?://|#|--|;|%).*))++"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-_LEGAL_WORDS = ("licen", "copyright", "rights reserved", "released", "permission", "redistribut", "commons")
+# Each kind is sought by itself, so that a stray opener, such as the one in "dir/*", hides no block of another kind.
+_BLOCKS = (
+    r"(?s)/\*.*?(?:\*/|\z)",
+    r"(?s)<!--.*?(?:-->|\z)",
+    r"(?s)(\"{3}|'{3}).*?(?:\1|\z)",
+    r"(?m)(?:^[ \t]*+(?://|#|--|;|%).*+\R?)++",
+)
+_PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
+_GRANT_WORDS = ("licen", "copyright", "rights reserved", "released", "permission", "redistribut", "commons")
+_LEGAL_WORDS = (*_GRANT_WORDS, "warrant", "liable", "liability", "damage")
+# Whole lines over which legal words follow each other as closely as they do in a licence.
+_LEGAL_STRETCH = r"(?im)^.*?(?:{0})(?:[\s\S]{{0,400}}?(?:{0}))*+.*".format("|".join(_LEGAL_WORDS))
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -94,27 +104,42 @@ def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
 def _list_passages(files: DataFrame) -> DataFrame:
     """Per file, its place and what may state a licence.
 
-    That is the whole of a licence file or the comment that opens another, each paragraph of it, and any line of the
-    whole text, as far as they use a legal word.
+    That is the whole of a licence file or the comment that opens another, every comment or docstring, the
+    ``_sections`` of these and of the whole text, and every line, as far as they use a legal word.
     """
-
-    def is_legal(passage: Column) -> Column:
-        return let(F.lower(passage), lambda lower: F.greatest(*(lower.contains(word) for word in _LEGAL_WORDS)))
-
     steps = F.filter(F.split("path", r"[/\\]"), lambda step: ~step.isin("", "."))
     is_license_file = F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
-    front = F.when(is_license_file, F.col("text")).otherwise(F.regexp_extract("text", _HEADER, 0))
-    candidates = F.concat(F.array(front), F.split(front, _PARAGRAPH_BREAK), F.split("text", "\n"))
+    text = F.col("text")
+    front = F.when(is_license_file, text).otherwise(F.regexp_extract(text, _HEADER, 0))
+    blocks = F.concat(F.array(front), *(F.regexp_extract_all(text, F.lit(block), 0) for block in _BLOCKS))
+    in_blocks = F.transform(F.filter(blocks, _is_legal), lambda block: F.array_append(_sections(block), block))
+    candidates = F.concat(F.flatten(in_blocks), _sections(text), F.split(text, "\n"))
     return files.select(
         F.monotonically_increasing_id().alias("row_id"),
         "doc_id",
         "path",
         F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/").alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.array_distinct(F.filter(candidates, is_legal)).alias("passages"),
+        F.when(_is_legal(text), F.array_distinct(F.filter(candidates, _is_legal))).alias("passages"),
     )
 
 
+def _sections(text: Column) -> Column:
+    """The paragraphs, each run of adjacent legal ones, and the legal stretches, which no blank line need set apart."""
+    paragraphs = F.split(text, _PARAGRAPH_BREAK)
+    # Legal paragraphs close up, while any other leaves a blank line.
+    closed_up = F.array_join(F.transform(paragraphs, lambda one: F.when(_is_legal(one), one).otherwise("")), "\n")
+    stretches = F.transform(
+        F.array_append(F.filter(paragraphs, _is_legal), text),
+        lambda part: F.regexp_extract_all(part, F.lit(_LEGAL_STRETCH), 0),
+    )
+    return F.concat(paragraphs, F.split(closed_up, _PARAGRAPH_BREAK), F.flatten(stretches))
+
+
+def _is_legal(passage: Column) -> Column:
+    return let(F.lower(passage), lambda lower: F.greatest(*(lower.contains(word) for word in _LEGAL_WORDS)))
+
+
 def _term_weights(texts: DataFrame) -> DataFrame:
     """``1 + ln(count)`` for each term of ``(key, text)`` rows."""
     key, words = texts.columns[0], F.col("words")
