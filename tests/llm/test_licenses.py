@@ -3,6 +3,7 @@ import re
 import textwrap
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_rows
@@ -94,6 +95,24 @@ def test_a_wrapped_licence_is_found_wherever_it_stands(spark):
     }
 
 
+def test_published_licence_files_are_recognized_and_told_from_their_relatives(spark):
+    folder = Path(licenses.__file__).with_name("license_texts")
+    published = {path.stem: path.read_text(encoding="utf-8") for path in folder.glob("*.txt")}
+    assert len(published) == 8
+    # These variants of the published texts are made up for the test.
+    variants = [
+        ("CC0-1.0", "CC0 1.0 Universal"),
+        ("CC0-1.0", published["CC0-1.0"].partition("Statement of Purpose")[2]),
+        ("GPL-3.0", " ".join(published["GPL-3.0"].split())),
+        ("AGPL-3.0", re.sub("(?i)GNU General", "GNU Affero General", published["GPL-3.0"])),
+        ("CC-BY-NC-4.0", published["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial")),
+    ]
+    cases = list(enumerate([*published.items(), *variants]))
+    files = [row for n, (_, text) in cases for row in ((n, f"{n}/LICENSE", text), (n, f"{n}/src/x.c", ""))]
+    found = licenses.scan(documents(spark, files, FILES)).select("doc_id", "license", "origin")
+    assert_rows(found, [(n, name, origin) for n, (name, _) in cases for origin in ("file", "directory")])
+
+
 def test_own_templates_and_a_licence_at_the_root(spark):
     templates = documents(spark, [("Tea", "Licensed for a cup of tea"), (None, None)], "license STRING, text STRING")
     files = documents(spark, [(1, "LICENSE", "Licensed for a cup of tea!"), (2, "a/b", ""), (3, "c", "")], FILES)

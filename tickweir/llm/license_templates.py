@@ -1,5 +1,7 @@
 """The standard wording of common licences and of the notices that invoke them, by SPDX identifier."""
 
+from importlib.resources import files
+
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
 list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
@@ -63,6 +65,17 @@ _NAMES = {
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"],
 }
 
+# These licences share most of their wording with one of the full texts, and their titles tell them from it.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    **{spdx: f"{_NAMES[spdx][1]} Public License" for spdx in ("CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0")},
+}
+
+FULL_TEXTS = {
+    spdx: files("tickweir.llm").joinpath("license_texts", f"{spdx}.txt").read_text(encoding="utf-8")
+    for spdx in ("Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0", "CC-BY-SA-4.0")
+}
+
 TEMPLATES = [
     ("MIT", _MIT),
     ("ISC", _ISC),
@@ -80,4 +93,6 @@ TEMPLATES = [
     *((spdx, f"Licensed under {name}") for spdx, names in _NAMES.items() for name in names),
     *((spdx, f"Released under {name}") for spdx, names in _NAMES.items() for name in names),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *_TITLES.items(),
+    *FULL_TEXTS.items(),
 ]

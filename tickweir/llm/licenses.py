@@ -30,6 +30,8 @@ _GRANT_WORDS = ("licen", "copyright", "rights reserved", "released", "permission
 _LEGAL_WORDS = (*_GRANT_WORDS, "warrant", "liable", "liability", "damage")
 # Whole lines over which legal words follow each other as closely as they do in a licence.
 _LEGAL_STRETCH = r"(?im)^.*?(?:{0})(?:[\s\S]{{0,400}}?(?:{0}))*+.*".format("|".join(_LEGAL_WORDS))
+# A template longer than this is the full text of a long licence, and any other a notice, title or short licence.
+_FULL_TEXT_CHARS = 4000
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -43,8 +45,10 @@ def scan(files: DataFrame, templates: DataFrame | None = None, min_similarity: f
 
     Returns ``doc_id``, ``path``, ``license``, its ``origin`` (``file`` or ``directory``), the ``similarity`` to the
     template and the ``license_path`` that states it; these four are null if nothing applies. Of several matches in
-    a file the most substantial wins, so the terms of a licence beat its "All rights reserved". Licence files side
-    by side are joined by ``AND``. One that matches no template is ``NOASSERTION`` and still ends the search upwards.
+    a file the most substantial wins, so the terms of a licence beat its "All rights reserved". Long licences of one
+    family share most of their wording, so a full text yields if the winner among the other templates fits closer.
+    Licence files side by side are joined by ``AND``. One that matches no template is ``NOASSERTION`` and still ends
+    the search upwards.
 
     A null text states nothing, and a row without a path neither inherits nor passes on. Null ids are carried along,
     and repeated rows give repeated results. Other columns are ignored, and no files give no rows.
@@ -52,14 +56,18 @@ def scan(files: DataFrame, templates: DataFrame | None = None, min_similarity: f
     listed = stored(_list_passages(files), "passages")
     passages = listed.select("row_id", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
     templates = standard_templates(files.sparkSession) if templates is None else templates
-    matches = closest_templates(passages.select("passage", "text").distinct(), templates)
+    distinct = stored(passages.select("passage", "text").distinct(), "distinct-passages")
+    # The full texts get term weights of their own, or their many words would count as rare in every short notice.
+    is_full = F.length("text") > _FULL_TEXT_CHARS
     weight = (F.col("similarity") ** 2 * F.col("template_norm")).alias("weight")
-    matches = matches.where(F.col("similarity") >= min_similarity).select("passage", weight, "license", "similarity")
-    stated = (
-        attach(passages.drop("text"), matches, "passage")
-        .groupBy("row_id")
-        .agg(F.max(F.struct("weight", "license", "similarity")).alias("match"))
-    )
+    matched = passages.drop("text")
+    for kind, chosen in {"brief": ~is_full, "full": is_full}.items():
+        matches = closest_templates(distinct, templates.where(chosen)).where(F.col("similarity") >= min_similarity)
+        match = F.struct(weight, "license", "similarity").alias(kind)
+        matched = attach(matched, matches.select("passage", match), "passage")
+    brief, full = F.max("brief"), F.max("full")
+    closer = F.when(brief["similarity"] > full["similarity"], brief).otherwise(F.coalesce(full, brief))
+    stated = matched.groupBy("row_id").agg(closer.alias("match"))
     own_license = F.coalesce("match.license", F.when(F.col("is_license_file"), UNRECOGNIZED)).alias("license")
     own = listed.join(stated, "row_id", "left").select(
         "row_id", "doc_id", "path", "directory", "is_license_file", own_license, "match.similarity"
@@ -105,14 +113,19 @@ def _list_passages(files: DataFrame) -> DataFrame:
     """Per file, its place and what may state a licence.
 
     That is the whole of a licence file or the comment that opens another, every comment or docstring, the
-    ``_sections`` of these and of the whole text, and every line, as far as they use a legal word.
+    ``_sections`` of these and of the whole text, and every line. All of them count in a licence file, and
+    elsewhere those that use a legal word.
     """
     steps = F.filter(F.split("path", r"[/\\]"), lambda step: ~step.isin("", "."))
     is_license_file = F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
     text = F.col("text")
     front = F.when(is_license_file, text).otherwise(F.regexp_extract(text, _HEADER, 0))
     blocks = F.concat(F.array(front), *(F.regexp_extract_all(text, F.lit(block), 0) for block in _BLOCKS))
-    in_blocks = F.transform(F.filter(blocks, _is_legal), lambda block: F.array_append(_sections(block), block))
+
+    def counts(passage: Column) -> Column:
+        return is_license_file | _is_legal(passage)
+
+    in_blocks = F.transform(F.filter(blocks, counts), lambda block: F.array_append(_sections(block), block))
     candidates = F.concat(F.flatten(in_blocks), _sections(text), F.split(text, "\n"))
     return files.select(
         F.monotonically_increasing_id().alias("row_id"),
@@ -120,7 +133,7 @@ def _list_passages(files: DataFrame) -> DataFrame:
         "path",
         F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/").alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.when(_is_legal(text), F.array_distinct(F.filter(candidates, _is_legal))).alias("passages"),
+        F.when(counts(text), F.array_distinct(F.filter(candidates, counts))).alias("passages"),
     )
 
 
