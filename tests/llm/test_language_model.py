@@ -85,6 +85,19 @@ def test_odd_rows_match_a_forward_pass_over_their_words(spark):
     assert_rows(scored, [(*row, forward(text)) for row, (_, _, text) in zip(expected, docs)])
 
 
+def test_every_frequent_word_is_a_symbol_however_many_there_are(spark):
+    words = [f"w{n:05d}" for n in range(70_000)]
+    docs = [(at, False, " ".join(words[at : at + 100])) for at in range(0, len(words), 100)] * 3
+    table = documents(spark, docs, "doc_id BIGINT, held_out BOOLEAN, text STRING")
+    vocabulary = language_model.count_words(table)
+    assert len(vocabulary.frequent_words) == len(words)
+
+    n_symbols = FIRST_WORD + len(words)
+    one_state = Parameters(np.ones(1), np.ones((1, 1)), np.full((1, n_symbols), 1 / n_symbols))
+    counts = language_model.expected_counts(language_model.encode(table, vocabulary), one_state)
+    np.testing.assert_allclose(counts.emission[0], [0] * END + [len(docs)] + [3] * len(words))
+
+
 def test_the_job_counts_exactly_and_beats_word_counts_on_held_out_documents(spark):
     docs = recorded("documents", "doc_id", "text")
     _, expected = counted([(doc_id, zlib.crc32(str(doc_id).encode()) % 7 == 2, text) for doc_id, text in docs])

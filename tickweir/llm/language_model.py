@@ -1,8 +1,8 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus by Baum-Welch.
 
-The states emit a fixed number of symbols, so the model's size is bounded whatever the vocabulary. The most
-frequent words are symbols of their own. Any other word is emitted in two steps: the symbol for its last byte,
-then the word among those with that ending, by its corpus count. Those counts stay in a table and are joined.
+Every word seen at least three times is a symbol of its own, so the model grows with the vocabulary. Any other
+word is emitted in two steps: the symbol for its last byte, then the word among those with that ending, by its
+corpus count. Those counts stay in a table and are joined.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from tickweir.llm.batches import byte_lengths, expand, offsets_of, pieces, split_words
 from tickweir.llm.hmm import Parameters, Sequences
 from tickweir.llm.tables import stored
+from tickweir.session import configured
 
 # Symbols below END are the endings of rare words; the frequent words follow it in order of their counts.
 END, FIRST_WORD = 256, 257
 
-_SYMBOL = np.dtype("<u2")
-_SYMBOL_BYTES_PER_PIECE = 2**20
+_SYMBOL = np.dtype("<u4")
+_SYMBOL_BYTES_PER_PIECE = 2**19 * _SYMBOL.itemsize
+_EVENTS_PER_BATCH = 2**16
 _MAX_TALLY_BYTES = 16 * 2**20
 _STAY, _TILT = 0.99, 0.5
 # Given symbols of their own, rarer words would let the states memorize single documents.
@@ -52,7 +54,7 @@ def score(
     docs: DataFrame,
     held_out: Column | None = None,
     n_states: int = 8,
-    n_symbols: int = 2**16,
+    n_symbols: int | None = None,
     iterations: int = 4,
     seed: int = 0,
 ) -> DataFrame:
@@ -61,6 +63,7 @@ def score(
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end. Returns ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, and two log10 probabilities
     of the text: ``base_score`` by add-one word counts and ``score`` by the model, with its ``perplexity``.
+    The number of symbols follows the vocabulary unless ``n_symbols`` bounds it.
 
     A null or empty text is the end alone. Repeated rows are each learnt from and scored, and null ids are carried
     along. Without training rows all symbols are equally likely. Other columns are ignored, and no documents give
@@ -74,14 +77,14 @@ def score(
     return likelihoods(encoded, vocabulary, model)
 
 
-def count_words(docs: DataFrame, n_symbols: int = 2**16) -> Vocabulary:
+def count_words(docs: DataFrame, n_symbols: int | None = None) -> Vocabulary:
     """Count every word. Only the words that become symbols, ties going to the lesser, reach the caller's memory."""
-    if not FIRST_WORD <= n_symbols <= 2**16:
-        raise ValueError(f"n_symbols must be between {FIRST_WORD} and {2**16}")
+    if n_symbols is not None and n_symbols < FIRST_WORD:
+        raise ValueError(f"n_symbols must be at least {FIRST_WORD}")
     tallies = docs.select("text").mapInArrow(_tally, "word BINARY, count BIGINT")
     counts = stored(tallies.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     ranked = counts.where(F.col("count") >= _MIN_WORD_COUNT).orderBy(F.desc("count"), "word")
-    frequent = ranked.limit(n_symbols - FIRST_WORD).toArrow()
+    frequent = (ranked if n_symbols is None else ranked.limit(n_symbols - FIRST_WORD)).toArrow()
     words, word_counts = frequent["word"].combine_chunks().cast(pa.binary()), frequent["count"].to_numpy()
 
     tokens, distinct = np.zeros((2, END), np.int64)
@@ -136,21 +139,33 @@ def expected_counts(encoded: DataFrame, model: Parameters) -> Parameters:
     """The expectation step over all rows. Tasks and the caller hold one table of the model's size."""
     shared = encoded.sparkSession.sparkContext.broadcast(tuple(model))
     states = [f"state_{state}" for state in range(len(model.start))]
-    shape = np.column_stack(model).shape
+    first_symbol = 1 + len(states)
+    shape = len(states), first_symbol + model.emission.shape[1]
 
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
+        start, transition, emission = shared.value
         for batch in pieces(batches, "symbols", _SYMBOL_BYTES_PER_PIECE):
-            total += np.column_stack(Sequences(*_unpacked(batch)).expected_counts(Parameters(*shared.value)))
+            # A piece works on just the symbols that it has, so its cost does not follow the vocabulary.
+            symbols, lengths = _unpacked(batch)
+            used, local = np.unique(symbols, return_inverse=True)
+            found = Sequences(local, lengths).expected_counts(Parameters(start, transition, emission.take(used, 1)))
+            total[:, :first_symbol] += np.column_stack([found.start, found.transition])
+            total[:, first_symbol + used] += found.emission
         events = np.flatnonzero(total.any(axis=0))
-        yield pa.record_batch([events, *total[:, events]], ["event", *states])
+        for at in range(0, len(events), _EVENTS_PER_BATCH):
+            some = events[at : at + _EVENTS_PER_BATCH]
+            yield pa.record_batch([some, *total[:, some]], ["event", *states])
 
     schema = ", ".join(["event BIGINT", *(f"{state} DOUBLE" for state in states)])
     partial = encoded.select("symbols").mapInArrow(expect, schema)
-    sums = partial.groupBy("event").agg(*(F.sum(state).alias(state) for state in states)).toArrow()
+    # Without this setting the shuffled counts of all passes stay on disk until they are garbage-collected.
+    with configured(encoded.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        sums = partial.groupBy("event").agg(*(F.sum(state).alias(state) for state in states)).toArrow()
     shared.destroy()
     counts = np.zeros(shape)
-    counts[:, sums["event"].to_numpy()] = [sums[state].to_numpy() for state in states]
+    for row, state in zip(counts, states):
+        row[sums["event"].to_numpy()] = sums[state].to_numpy()
     return Parameters(counts[:, 0], counts[:, 1 : 1 + len(states)], counts[:, 1 + len(states) :])
 
 
@@ -167,7 +182,7 @@ def likelihoods(encoded: DataFrame, vocabulary: Vocabulary, model: Parameters) -
             sums = {
                 "n_tokens": lengths,
                 "known": np.bincount(owner[own_counts[symbols] > 0], minlength=len(batch)),
-                "log_counts": np.bincount(owner, np.log10(own_counts + 1)[symbols]),
+                "log_counts": np.bincount(owner, np.log10(own_counts[symbols] + 1)),
                 "log_symbols": Sequences(symbols, lengths).log10_likelihoods(Parameters(*parameters)),
             }
             yield pa.record_batch({**{name: batch[name] for name in ("row_id", "doc_id", "held_out")}, **sums})
