@@ -9,11 +9,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweir.llm.batches import PIECE_BYTES, bounded_runs, expand, offsets_of, pieces, split_words
-from tickweir.llm.tables import identity, without
+from tickweir.llm.tables import identity, stored, without
 from tickweir.session import work_folder
 
 WINDOW_WORDS = 10
@@ -27,6 +27,7 @@ _POSITION = np.dtype("<u4")
 # Segments are large rows, so the writer must look at its size after each of them.
 _LAYOUT = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 _MAX_CANDIDATES = 2**19
+_BLOCKS_PER_SHARE = 16
 
 
 def build_index(docs: DataFrame, path: str | None = None, segment_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -57,25 +58,24 @@ def find_matches(
     one item make one row: the document, ``item_id`` as text, the word positions ``start`` and ``end`` (exclusive),
     and the numbers of occurrences, ``n_windows``, and of exact ones, ``n_exact``.
 
-    Items are broadcast in blocks of ``block_bytes``, each of which takes one pass over the index. An item without
-    words matches nothing, and a null ``item_id`` reads as the empty text.
+    Items are stored in blocks of about ``block_bytes``, and a task searches one part of the index for one block. An
+    item without words matches nothing, and a null ``item_id`` reads as the empty text.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")
-    spark = index.sparkSession
-    path = work_folder(spark, "matches")
-    for block in _blocks(items, block_bytes):
-        shared = spark.sparkContext.broadcast(block)
 
-        def search(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            windows = _Windows(shared.value, window)
-            for batch in batches:
-                for row in range(len(batch)):
-                    yield from _Search(batch.slice(row, 1), windows, slop).spans()
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = windows = None
+        for batch in batches:
+            for row, number in enumerate(batch["block"].to_pylist()):
+                pair = batch.slice(row, 1)
+                if number != block:
+                    block, windows = number, _Windows(pair["items"].flatten(), window)
+                yield from _Search(pair, windows, slop).spans()
 
-        index.mapInArrow(search, _MATCH).write.mode("append").parquet(path)
-        shared.destroy()
-    return spark.read.schema(_MATCH).parquet(path)
+    # Under this hint each task reads its block from the shared folder; a broadcast would first collect them all.
+    pairs = index.crossJoin(_blocks(items, block_bytes).hint("shuffle_replicate_nl"))
+    return stored(pairs.mapInArrow(search, _MATCH), "matches")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
@@ -118,32 +118,39 @@ def _invert(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({**segment, "positions": pa.array([postings.astype(_POSITION).tobytes()])})
 
 
-def _blocks(items: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
-    """At least one list of items, each of at most ``max_bytes`` unless it is a single item."""
-    distinct = items.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("item_id", "text")))
-    block, size = [], 0
-    for item in distinct.toDF("item_id", "text").distinct().toLocalIterator():
-        item_bytes = len(item.item_id.encode()) + len(item.text.encode())
-        if block and size + item_bytes > max_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += item_bytes
-    yield block
+def _blocks(items: DataFrame, max_bytes: int) -> DataFrame:
+    """``(block, items)`` rows, one to a partition. Without its last item, a block has less than ``max_bytes``.
+
+    Items are dealt into shares of a few blocks and numbered within these, so that no task sorts them all.
+    """
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("item_id", "text"))
+    distinct = stored(items.select(*texts).distinct(), "items")
+    size = F.octet_length("item_id").cast("long") + F.octet_length("text")
+    (total,) = distinct.select(F.sum(size)).first()
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit((total or 0) // (_BLOCKS_PER_SHARE * max_bytes) + 1))
+    before = F.sum(size).over(Window.partitionBy("share").orderBy("item_id", "text")) - size
+    grouped = (
+        distinct.withColumn("share", share)
+        .withColumn("number", F.floor(before / max_bytes))
+        .groupBy("share", "number")
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    )
+    blocks = stored(grouped.select(F.struct("share", "number").alias("block"), "items"), "item-blocks")
+    return blocks.repartitionByRange(max(blocks.count(), 1), "block")
 
 
 class _Windows:
     """The distinct windows of each item of a block, in order of item. A short window repeats its last word."""
 
-    def __init__(self, items: list[Row], width: int):
-        words = split_words(pa.array([item.text for item in items], pa.string()), separators=_SEPARATORS)
+    def __init__(self, items: pa.StructArray, width: int):
+        words = split_words(items.field("text"), separators=_SEPARATORS)
         coded = words.values.dictionary_encode()
         sizes = np.diff(words.offsets)
         item, first = expand(np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0))
         offsets = np.minimum(np.arange(width), sizes[item, None] - 1)
         terms = coded.indices.to_numpy()[(words.offsets[item] + first)[:, None] + offsets]
         distinct = np.unique(np.column_stack([item.astype(np.int32), terms]), axis=0)
-        self.item_ids = pa.array([item.item_id for item in items], pa.string())
+        self.item_ids = items.field("item_id")
         self.vocabulary = coded.dictionary
         self.item, self.terms = distinct[:, 0].astype(np.int64), distinct[:, 1:]
         self.length = np.minimum(sizes[self.item], width)
