@@ -36,13 +36,14 @@ class Slices:
     number follows ``spark.sql.shuffle.partitions``.
 
     Keys must not be null, and the order columns must be numbers or timestamps. Rows that are equal
-    in all of them share a slice, so pass them through ``combine`` or an aggregation first.
+    in all of them share a slice, so pass them through ``combine`` or an aggregation first. Columns of
+    any type, named as ``ties``, order such rows further.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()):
         self.keys = list(keys)
         self.order = list(order)
-        self.window = Window.partitionBy(*keys, SLICE).orderBy(*order)
+        self.window = Window.partitionBy(*keys, SLICE).orderBy(*order, *ties)
 
         types = dict(rows.dtypes)
         parts = [f"xxhash64({', '.join(keys) or 0}) AS key_hash"]
