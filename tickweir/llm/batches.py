@@ -1,6 +1,7 @@
 """Splitting Arrow batches of texts into words inside a task, in pieces of bounded size."""
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,8 @@ import pyarrow.compute as pc
 
 PIECE_BYTES = 4 * 2**20
 
+_ROWS_PER_BATCH = 4096
+
 
 class Words(NamedTuple):
     """The words of several texts, as bytes: those of text ``i`` are ``values[offsets[i]:offsets[i + 1]]``."""
@@ -41,6 +44,17 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = PIEC
         pa.default_memory_pool().release_unused()
 
 
+def as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of some batches, one by one."""
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows gathered into batches as they come."""
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
+
+
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that cover ``sizes``. Each sums to at most ``limit`` or has only one element."""
     totals, start = offsets_of(sizes), 0

@@ -1,9 +1,11 @@
 """Reading the corpus, keeping intermediate tables, and the joins that several operators share."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweir.session import broadcast_if_small, work_folder
+from tickweir.session import broadcast_if_small, configured, work_folder
 from tickweir.sources.dataset import table_path
 
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -22,6 +24,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def shuffles_released(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark drops a query's shuffle files as soon as it ends, which suits steps that are stored."""
+    return configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
