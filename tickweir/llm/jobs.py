@@ -1,11 +1,25 @@
-"""Jobs over the corpus tables of a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
+"""Jobs over the corpus tables of a data folder. Each takes ``(spark, data_dir)`` first."""
 
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweir.llm import decontamination, extraction, language_model, packing, pseudonyms, quality, sharding, simhash
+from tickweir.llm import (
+    chat,
+    chat_audit,
+    decontamination,
+    extraction,
+    language_model,
+    manifest,
+    packing,
+    prefix_trie,
+    pseudonyms,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+)
 from tickweir.llm.tables import load
 from tickweir.session import work_folder
 
@@ -82,3 +96,29 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     shard = F.col(written.columns[-1])
     depth = (F.instr(shard, "-") - 2).alias("depth")
     return written.select("doc_id", shard.alias("shard"), depth, sharding.row_bytes(docs).alias("n_bytes"))
+
+
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for training, and give checksums of what reads back from the text and loss mask."""
+    return chat_audit.checksums(chat.format_conversations(load(spark, data_dir, "conversations")))
+
+
+def share_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and how much text sharing it saves."""
+    return prefix_trie.summary(prefix_trie.build(load(spark, data_dir, "conversations")))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses for repeating 13 of an earlier one, and a digest of the rest."""
+    cleaned = substrings.remove_repeats(load(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def write_manifest(spark: SparkSession, data_dir: str, path: str) -> str | None:
+    """Store a Merkle manifest of the documents under a new path, and give its root."""
+    return manifest.write(load(spark, data_dir, "documents"), path).root()
+
+
+def audit_documents(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Whether each document of a stored manifest is still what it was."""
+    return manifest.summary(manifest.audit(manifest.Manifest.read(spark, path), load(spark, data_dir, "documents")))
