@@ -3,7 +3,7 @@
 import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -80,6 +80,21 @@ def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
     assert_rows(tables[0], rows(tables[1]), tolerance)
 
 
+def output_rows(result: DataFrame) -> list[tuple[str, int]]:
+    """The name and the number of rows of each step that counts them, from the top of a plan that has been run."""
+
+    def walk(node) -> Iterator[tuple[str, int]]:
+        name, children = node.nodeName(), node.children()
+        if node.metrics().contains("numOutputRows"):
+            yield name.split()[0], node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            yield from walk(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        for place in range(children.size()):
+            yield from walk(children.apply(place))
+
+    return list(walk(result._jdf.queryExecution().executedPlan()))
+
+
 def _in_utc(table: pa.Table) -> pa.Table:
     utc = pa.timestamp("us", "UTC")
     columns = [column.cast(utc) if pa.types.is_timestamp(column.type) else column for column in table.columns]

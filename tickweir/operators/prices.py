@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickweir.defaults import HOUR, MINUTE
 from tickweir.functions import once
 from tickweir.functions.instants import ceil_to, micros, micros_between, period_number, shifted
+from tickweir.operators.greatest import contenders, greatest_rows
 from tickweir.operators.temporal import greatest_as_of, micros_inside, trailing_sums, with_periods
 from tickweir.operators.ticks import closes, last_tick, priced, quoted, traded
 
@@ -36,9 +37,18 @@ def latest_price(ticks: DataFrame, order_by: Sequence[str] | None = None) -> Dat
     as they have those columns. The result can be merged with more ticks by calling this again.
     """
     order_by = order_by or [name for name in _RECENCY if name in ticks.columns]
-    others = [name for name in ticks.columns if name not in ("symbol", *order_by)]
-    latest = quoted(ticks).groupBy("symbol").agg(F.max(F.struct(*order_by, *others)).alias("tick"))
-    return latest.select("symbol", "tick.*").select(*ticks.columns)
+    return greatest_rows(contenders(quoted(ticks), ["symbol"], order_by[0]), ["symbol"], order_by)
+
+
+def price_changes(ticks: DataFrame) -> DataFrame:
+    """``latest_price`` of a stream, for update mode: a batch gives only the symbols whose latest tick it has changed.
+
+    Spark would repeat every symbol that the batch touches, even with a late tick or a redelivered one. So a tick carries
+    the time of its batch, negated to let the first of equal ticks win, and only winners from this batch come out.
+    """
+    batch_mark = -F.unix_micros(F.current_timestamp())
+    latest = latest_price(ticks.withColumn("batch_mark", batch_mark))
+    return latest.where(F.col("batch_mark") == batch_mark).drop("batch_mark")
 
 
 def price_as_of(lookups: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from tickweir.defaults import (
     SERIES_RANGE,
     TICK_TOPIC,
 )
+from tickweir.functions.amounts import is_number
 from tickweir.functions.instants import period_number
 from tickweir.operators import series
+from tickweir.operators.greatest import greatest_rows
 from tickweir.operators.retention import time_range
 
 PANEL = "topic STRING, ts TIMESTAMP, messages_per_second DOUBLE"
@@ -55,8 +57,7 @@ def carried_rate(samples: DataFrame, topic: str = TICK_TOPIC) -> DataFrame:
 
 def latest_reading(rates: DataFrame, now: datetime) -> DataFrame:
     """The last row of the last 24 hours, as a single-number panel shows it."""
-    recent = time_range(rates, now).withColumnRenamed("messages_per_second", "sample_value")
-    return series.last_not_null(recent).withColumnRenamed("sample_value", "messages_per_second")
+    return greatest_rows(time_range(rates, now).where(is_number("messages_per_second")), ["topic"], ["ts"])
 
 
 def current_throughput(samples: DataFrame, now: datetime, topic: str = TICK_TOPIC) -> DataFrame:
