@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, data_dir
+from tests.support import assert_same, data_dir, output_rows
+from tickweir.operators import greatest
 from tickweir.operators.ordered import SLICE, Slices
 from tickweir.operators.retention import fullest_spans
 from tickweir.operators.temporal import greatest_as_of
@@ -80,6 +81,24 @@ def test_costly_inputs_are_not_scanned_again(spark, capsys, name, scans):
     assert len(re.findall(r"\(\d+\) Scan parquet", plan(jobs()[name](spark, data_dir("sf0.001")), capsys))) == scans
 
 
+@pytest.mark.parametrize("name", ["latest_price", "last_not_null"])
+def test_only_the_rows_at_a_peak_are_sorted(spark, name):
+    result = jobs()[name](spark, data_dir("sf0.01"))
+    found, steps = result.toArrow().num_rows, output_rows(result)
+    before_sort = [count for (step, _), (_, count) in zip(steps, steps[1:]) if step == "SortAggregate"]
+    assert max(before_sort) < 2 * found < max(count for _, count in steps) / 10
+
+
+@pytest.mark.parametrize("max_peaks", [1, 1000])
+def test_keys_without_a_broadcast_peak_keep_their_greatest_row(spark, monkeypatch, max_peaks):
+    monkeypatch.setattr(greatest, "MAX_PEAKS", max_peaks)
+    key = "element_at(array('a', 'a', 'b', NULL, repeat('long', 99), 'unset'), int(id % 6 + 1)) AS key"
+    table = spark.range(600).selectExpr(key, "if(id % 6 = 5 OR id = 598, NULL, id % 7) AS lead", "id")
+    fewer = greatest.contenders(table, ["key"], "lead")
+    assert fewer.count() < 450
+    assert_same(*(greatest.greatest_rows(rows, ["key"], ["lead"]) for rows in (fewer, table)))
+
+
 def test_plain_frames_are_parsed_once(spark, capsys):
     text = plan(jobs()["normalize_ticks"](spark, data_dir("sf0.001")), capsys)
     assert text.count("from_json(StructField(type,StringType,true), StructField(data,ArrayType") == 1

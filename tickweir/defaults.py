@@ -23,6 +23,10 @@ SAMPLE_STEP = timedelta(seconds=60)
 SAMPLE_MAX_AGE = timedelta(hours=12)
 SAMPLE_BLOCK = timedelta(hours=2)
 
+# How long a range query on a stream waits for late samples, and the periods that the sample archive summarizes.
+SAMPLE_LATENESS = timedelta(minutes=5)
+ARCHIVE_PERIOD = timedelta(minutes=5)
+
 # The dashboard: the counter it reads, the ranges of its two panels, its period, refresh and red mark.
 OFFSET_METRIC = "kafka_topic_partition_current_offset"
 CURRENT_RANGE = timedelta(minutes=5)

@@ -3,6 +3,10 @@
 ``to_series`` turns stored samples into a series table: one ``sample_value`` per series and ``ts``,
 with every other column describing the series. The range operators take and return such tables, so
 they compose. They evaluate at every multiple ``T`` of ``step``, over the samples in ``(T - span, T]``.
+
+They also take streams, in append mode. ``ts`` is then the event time from one operator to the next, a
+step comes out once when the watermark reaches it, and a sample at or behind the watermark is dropped.
+Tell a stream's series apart by label columns, since ``with_names`` would have to keep all its results.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,10 +15,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweir.defaults import OFFSET_METRIC, SAMPLE_STEP
+from tickweir.defaults import OFFSET_METRIC, SAMPLE_LATENESS, SAMPLE_STEP
 from tickweir.functions.amounts import is_finite, is_number
-from tickweir.functions.instants import micros
+from tickweir.functions.instants import interval, micros, shifted
 from tickweir.functions.labels import label, label_set, series_text
+from tickweir.operators.greatest import contenders, greatest_rows
 from tickweir.operators.ordered import Slices
 
 SERIES_ID = ("series_high", "series_low")
@@ -22,6 +27,9 @@ SERIES_ID = ("series_high", "series_low")
 # A series is evaluated in blocks this many times as long as the range, each in a task of its own.
 _RANGES_PER_BLOCK = 12
 
+# The entry in a column's metadata by which Spark knows a stream's event time.
+_EVENT_TIME = "spark.watermarkDelayMs"
+
 
 def select_series(samples: DataFrame, metric: str, /, **labels: str) -> DataFrame:
     """Keep the samples of one metric whose labels have exactly the given values."""
@@ -32,8 +40,13 @@ def select_series(samples: DataFrame, metric: str, /, **labels: str) -> DataFram
 
 
 def select_counters(samples: DataFrame) -> DataFrame:
-    """Keep the metrics that only grow until they are reset: the end offsets and every ``*_total``."""
-    return samples.where((F.col("metric") == OFFSET_METRIC) | F.col("metric").endswith("_total"))
+    """Keep the samples of counters."""
+    return samples.where(is_counter())
+
+
+def is_counter() -> Column:
+    """Whether ``metric`` only grows until it is reset, as the end offsets and every ``*_total`` do."""
+    return (F.col("metric") == OFFSET_METRIC) | F.col("metric").endswith("_total")
 
 
 def name_series(samples: DataFrame) -> DataFrame:
@@ -46,19 +59,27 @@ def to_series(samples: DataFrame, *labels: str) -> DataFrame:
 
     Of several values at one time, the highest counts. A series is known by ``SERIES_ID``, a 128-bit
     fingerprint of its metric and labels, which is far cheaper to shuffle and compare than they are.
+    A stream without a watermark on ``ts`` gets one of ``SAMPLE_LATENESS``.
     """
+    finite = samples.where(is_finite("sample_value"))
+    if finite.isStreaming and _EVENT_TIME not in finite.schema["ts"].metadata:
+        finite = finite.withWatermark("ts", interval(SAMPLE_LATENESS))
     return (
-        samples.where(is_finite("sample_value"))
-        .select(*_fingerprint(label_set()), *(label(name).alias(name) for name in labels), "ts", "sample_value")
+        finite.select(*_fingerprint(label_set()), *(label(name).alias(name) for name in labels), "ts", "sample_value")
         .groupBy(*SERIES_ID, *labels, "ts")
         .agg(F.max("sample_value").alias("sample_value"))
     )
 
 
+def series_labels(samples: DataFrame) -> DataFrame:
+    """Each distinct series' ``SERIES_ID``, ``metric`` and sorted label ``entries``."""
+    series = samples.select("metric", label_set().alias("entries")).distinct()
+    return series.select(*_fingerprint(F.col("entries")), "metric", "entries")
+
+
 def with_names(results: DataFrame, samples: DataFrame) -> DataFrame:
     """Replace ``SERIES_ID`` by ``metric`` and the text ``series``, as found in the samples behind the results."""
-    series = samples.select("metric", label_set().alias("entries")).distinct()
-    names = series.select(*_fingerprint(F.col("entries")), "metric", series_text("entries").alias("series"))
+    names = series_labels(samples).select(*SERIES_ID, "metric", series_text("entries").alias("series"))
     return results.join(names, list(SERIES_ID)).select("metric", "series", *results.drop(*SERIES_ID).columns)
 
 
@@ -79,6 +100,8 @@ def range_windows(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_S
     zero after a drop, and is null for its first. Samples are shuffled to blocks of steps before they
     are repeated, so grouping by the series, ``block`` and ``ts`` needs no further shuffle.
     """
+    if series.isStreaming:
+        return _sliding_windows(series, span, step)
     keys = series_columns(series)
     span_us = micros(span)
     step_us = micros(step)
@@ -212,8 +235,33 @@ def subquery(
 def last_not_null(series: DataFrame) -> DataFrame:
     """Each series' last value that is neither null nor NaN; the highest if it has several then."""
     keys = series_columns(series)
-    last = F.max(F.struct("ts", "sample_value"))
-    return series.where(is_number("sample_value")).groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
+    return greatest_rows(contenders(series.where(is_number("sample_value")), keys, "ts"), keys, ["ts"])
+
+
+def _sliding_windows(series: DataFrame, span: timedelta, step: timedelta) -> DataFrame:
+    """``range_windows`` for a stream. The state of a range is its samples, until the watermark closes it.
+
+    Spark's windows include their start and these ranges their end, so samples are windowed an instant early.
+    """
+    keys, event_time = series_columns(series), series.schema["ts"].metadata
+    early = shifted("ts", -timedelta(microseconds=1)).alias("early", metadata=event_time)
+    whole_steps = -(-span // step) * step
+    ranges = (
+        series.select(*keys, early, F.expr("struct(unix_micros(ts) AS at, sample_value) AS sample"))
+        .groupBy(*keys, F.window("early", interval(whole_steps), interval(step)))
+        .agg(F.sort_array(F.collect_list("sample")).alias("samples"))
+        .withColumn("samples", F.expr(f"filter(samples, s -> s.at > unix_micros(window.end) - {micros(span)})"))
+    )
+    pairs = "inline(transform(samples, (s, i) -> struct(s.at, s.sample_value, get(samples, i - 1) AS previous)))"
+    return ranges.select(*keys, F.col("window.end").alias("ts", metadata=event_time), F.expr(pairs)).select(
+        *keys,
+        F.unix_micros("ts").alias("block"),
+        "ts",
+        F.timestamp_micros("at").alias("sampled_at"),
+        "sample_value",
+        growth(F.col("previous.sample_value")).alias("growth"),
+        F.expr("(at - previous.at) / 1e6 AS growth_seconds"),
+    )
 
 
 def _fingerprint(entries: Column) -> list[Column]:
