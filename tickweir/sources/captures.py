@@ -1,10 +1,16 @@
 """Files of captured input, read in one batch or as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tickweir import schemas
 from tickweir.operators.exposition import parse_scrapes, split_samples
+from tickweir.session import broadcast_if_small, materialize
 
+# A text file up to this size is read in one piece. Frames get the same ids either way.
+WHOLE_FILE_BYTES = 64 * 2**20
+
+_LINE_BREAK = r"\r\n|\n|\r"
 _JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -27,14 +33,20 @@ def read_frames(
 ) -> DataFrame:
     """Read captured frames from ``parquet``, ``json`` lines, or ``text`` with one bare message per line.
 
-    Bare messages belong to feed 0 and have neither an id nor an arrival time.
+    Bare messages belong to feed 0 and have no arrival time. Their id is a 62-bit hash of their file's path plus
+    their line number, so it rises within a file and is the same on every read, in batch and stream alike. A stream
+    takes each file in one piece, so its recorder should start a new one well before a gigabyte.
     """
     if format != "text":
         return read_files(spark, path, schemas.FRAMES, format, streaming, **options)
-    lines = read_files(spark, path, "value STRING", format, streaming, **options)
-    return lines.selectExpr(
-        "bigint(NULL) AS frame_id", "0L AS feed_id", "value AS raw", "timestamp(NULL) AS received_at"
-    )
+    files = read_files(spark, path, "value STRING", format, streaming, wholetext="true", **options)
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    lines = _lines_of_whole_files(files if streaming else files.where(~is_large))
+    if not streaming:
+        large = read_files(spark, path, "value STRING", format, **options).where(is_large)
+        lines = lines if large.isEmpty() else lines.union(_lines_of_split_files(large))
+    frame_id = "shiftrightunsigned(xxhash64(file_path), 2) + line_no AS frame_id"
+    return lines.selectExpr(frame_id, "0L AS feed_id", "raw", "timestamp(NULL) AS received_at")
 
 
 def write_frames(frames: DataFrame, path: str) -> None:
@@ -47,3 +59,23 @@ def read_samples(spark: SparkSession, path: str, targets: DataFrame, streaming:
     scrapes = read_files(spark, path, schemas.SCRAPES, streaming=streaming, **options)
     samples, _ = split_samples(parse_scrapes(scrapes if streaming else spread(scrapes), targets))
     return samples
+
+
+def _lines_of_whole_files(files: DataFrame) -> DataFrame:
+    """``(file_path, line_no, raw)``, cut as Spark's line reader cuts them."""
+    lines = F.split(F.regexp_replace("value", rf"\A\uFEFF|({_LINE_BREAK})\z", ""), _LINE_BREAK)
+    return files.select("_metadata.file_path", F.posexplode(lines).alias("line_no", "raw"))
+
+
+def _lines_of_split_files(lines: DataFrame) -> DataFrame:
+    """``(file_path, line_no, raw)``. Tasks count their own lines, and the counts of a file's earlier splits are added.
+
+    Spark need not split a file alike in two scans, so the lines are stored first.
+    """
+    split = "file_path", "file_block_start"
+    serial = F.monotonically_increasing_id().alias("serial")
+    counted = materialize(lines.select(*(f"_metadata.{name}" for name in split), serial, "value"))
+    splits = counted.groupBy(*split).agg(F.count("*").alias("lines"), F.min("serial").alias("lowest"))
+    earlier = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("lines")
+    shifts = broadcast_if_small(materialize(splits.select(*split, (earlier - F.col("lowest")).alias("shift"))))
+    return counted.join(shifts, list(split)).selectExpr("file_path", "serial + shift AS line_no", "value AS raw")
