@@ -149,7 +149,7 @@ def supervised_feed_stream(spark: SparkSession, data_dir: str, now: datetime = A
     replay = _replay(read_frames(spark, data_dir), home)
     application = Application(Producer(spark, home, symbols=load(spark, data_dir, "subscriptions"), now=now))
     watchdog = application.watchdog
-    replay.play(lambda: application.start_recorded(replay.stream("frames")), at_end=lambda: watchdog.clock.advance(now))
+    replay.play(lambda: application.start_recorded(replay.stream("frames")), watchdog.clock, now)
     ticks = application.history_consumer.history.read().selectExpr("received_at AS instant", "true AS is_tick")
     events = ticks.union(watchdog.alerts.read().selectExpr("fired_at", "false"))
     return events.groupBy(floor_to("instant", MINUTE).alias("minute_start")).agg(
@@ -177,7 +177,7 @@ def stall_alerts_stream(spark: SparkSession, data_dir: str, now: datetime = AS_O
     home = work_folder(spark, "watchdog")
     replay = _replay(read_frames(spark, data_dir).where(F.col("received_at") <= now), home)
     watchdog = Watchdog(spark, home)
-    replay.play(lambda: watchdog.start(replay.stream("frames")), at_end=lambda: watchdog.clock.advance(now))
+    replay.play(lambda: watchdog.start(replay.stream("frames")), watchdog.clock, now)
     return watchdog.alerts.read()
 
 

@@ -41,7 +41,7 @@ def closed_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     home = work_folder(spark, "bars")
     replay = Replay(f"{home}/replay", ticks=(_ticks(spark, data_dir), "received_at"))
     closed = ClosedBars(spark, home)
-    replay.play(lambda: closed.start(replay.stream("ticks")), at_end=closed.clock.finish)
+    replay.play(lambda: closed.start(replay.stream("ticks")), closed.clock)
     return closed.bars.read()
 
 

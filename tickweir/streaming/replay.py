@@ -2,14 +2,16 @@
 
 import math
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickweir.functions.instants import EPOCH
 from tickweir.sources.captures import read_files
 from tickweir.sources.files import Folder
-from tickweir.streaming.service import Service
+from tickweir.streaming.service import Clock, Service
 
 ROWS_PER_CORE = 10_000_000
 
@@ -36,6 +38,7 @@ class Replay:
         self.deliveries = max(math.ceil(size / ROWS_PER_CORE / cores), 2)
         places = (delivery * _QUANTILES // self.deliveries for delivery in range(1, self.deliveries))
         cuts = [quantiles[place] for place in places] if quantiles else [0]
+        self._cuts = [EPOCH + timedelta(microseconds=cut) for cut in cuts]
         rows_per_file = max(size // (self.deliveries * cores) + 1, _ROWS_WORTH_A_TASK)
         for name, (rows, at) in tables.items():
             cuts_passed = " + ".join(f"int(unix_micros({at}) > {cut})" for cut in cuts)
@@ -51,19 +54,22 @@ class Replay:
         """A table as it arrives; each delivery is one micro-batch."""
         return read_files(self._spark, self.inbox(name), self._tables[name].schema, streaming=True)
 
-    def play(self, start: Callable[[], Service], at_end: Callable[[], None] | None = None) -> None:
-        """Hand the deliveries to the service, restarting it once halfway. ``at_end`` runs when it has taken all."""
-        halfway = self.deliveries // 2
+    def play(self, start: Callable[[], Service], clock: Clock | None = None, end: datetime = Clock.END) -> None:
+        """Hand the deliveries to the service, restarting it once halfway.
+
+        Whenever the service has taken a whole delivery, its ``clock`` is advanced to the instant at which that was
+        cut, so results that wait for event time come out along the way. The clock goes no further than ``end``.
+        """
+        halfway, reached = self.deliveries // 2, [*(min(cut, end) for cut in self._cuts), end]
         for deliveries in (range(halfway), range(halfway, self.deliveries)):
             self._deliver(deliveries[0])
             with start() as service:
-                service.drain()
-                for delivery in deliveries[1:]:
+                for delivery in deliveries:
                     self._deliver(delivery)
                     service.drain()
-                if at_end and deliveries.stop == self.deliveries:
-                    at_end()
-                    service.drain()
+                    if clock:
+                        clock.advance(reached[delivery])
+                        service.drain()
 
     def deliver_all(self) -> None:
         """Let all files arrive at once."""

@@ -97,6 +97,8 @@ class Clock:
     forever. Services that close on event time read these announcements next to their input.
     """
 
+    END = datetime.max.replace(tzinfo=timezone.utc)
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -107,7 +109,7 @@ class Clock:
 
     def finish(self) -> None:
         """Announce that the input has ended for good."""
-        self.advance(datetime.max.replace(tzinfo=timezone.utc))
+        self.advance(self.END)
 
     def stream(self) -> DataFrame:
         """The announced instants as the column ``received_at``."""
@@ -116,9 +118,13 @@ class Clock:
 
 
 def each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint: str, every: timedelta | None = None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, Batch], None],
+    checkpoint: str,
+    every: timedelta | None = None,
+    mode: str = "append",
 ) -> Service:
-    """Call ``handle(rows, batch)`` for each micro-batch, at most ``every`` so often.
+    """Call ``handle(rows, batch)`` for each micro-batch of an output ``mode``, at most ``every`` so often.
 
     After a failure the last batch comes again under the same ``Batch``, which tables recognize.
     """
@@ -129,7 +135,7 @@ def each_batch(
 
     pause = interval(every) if every else stream.sparkSession.conf.get(TRIGGER_SETTING, "0 seconds")
     writer = stream.writeStream.foreachBatch(identified).trigger(processingTime=pause)
-    return Service(writer.start(checkpointLocation=str(checkpoint)))
+    return Service(writer.start(outputMode=mode, checkpointLocation=str(checkpoint)))
 
 
 def on_schedule(spark: SparkSession, chore: Callable[[], None], checkpoint: str, every: timedelta) -> Service:
@@ -137,7 +143,9 @@ def on_schedule(spark: SparkSession, chore: Callable[[], None], checkpoint: str,
     return each_batch(spark.readStream.format("rate").load(), lambda *_: chore(), checkpoint, every).as_timers()
 
 
-def append_results(stream: DataFrame, table: Table, checkpoint: str, every: timedelta | None = None) -> Service:
+def append_results(
+    stream: DataFrame, table: Table, checkpoint: str, every: timedelta | None = None, mode: str = "append"
+) -> Service:
     """Append a stateful query's output to a table exactly once.
 
     Every batch commits every partition of the state, which here is small and already aggregated. So
@@ -154,7 +162,7 @@ def append_results(stream: DataFrame, table: Table, checkpoint: str, every: time
     spark = stream.sparkSession
     usual = min(shuffle_partitions(spark), _USUAL_STATE_PARTITIONS)
     with configured(spark, "spark.sql.shuffle.partitions", spark.conf.get(STATE_PARTITIONS_SETTING, str(usual))):
-        return each_batch(stream, append, checkpoint, every)
+        return each_batch(stream, append, checkpoint, every, mode)
 
 
 def _is_writing(query: StreamingQuery) -> bool:

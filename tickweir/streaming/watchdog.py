@@ -7,7 +7,6 @@ not grow with its traffic. The state functions decide which alerts are due; Spar
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
-from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +42,7 @@ class Watchdog:
 
         An alert cannot be taken back, so it is written only once ``clock`` announces that all frames up
         to its time have come. Frames never move time themselves, and so their order does not matter.
+        A feed's state is its timer, and one entry for each silence that lies beyond the announced time.
         """
         gap_us = micros(self.gap)
         due = (
@@ -144,24 +144,29 @@ class _Timer:
             yield pd.DataFrame(self._due, columns=_DUE)
 
 
-def _one_per_period(spans: Iterable[Sequence[int]], gap_us: int) -> list[tuple[int, int, int]]:
-    """``(first, last, is_beat)`` spans in order, with those of the same period and kind merged."""
-    merged = {}
-    for first, last, is_beat in spans:
-        period = first // gap_us, is_beat
-        earliest, latest, _ = merged.get(period, (first, last, is_beat))
-        merged[period] = min(first, earliest), max(last, latest), is_beat
-    return sorted(merged.values())
+def _unbroken(spans: Iterable[Sequence[int]], gap_us: int) -> list[list[int]]:
+    """``[first, last, is_beat]`` spans in order, with beats joined wherever no alert fits between them.
+
+    Another frame matters only if it comes before all the rest, since it may then start the feed's clock.
+    """
+    joined = []
+    for first, last, is_beat in sorted(map(tuple, spans)):
+        if is_beat and joined and joined[-1][2] and first - joined[-1][1] <= gap_us:
+            joined[-1][1] = max(joined[-1][1], last)
+        elif is_beat or not joined:
+            joined.append([first, last, is_beat])
+    return joined
 
 
 def _follow_arrivals(
     feed_id: int | None, arrivals: Iterable[pd.DataFrame], state: GroupState, gap_us: int
 ) -> Iterator[pd.DataFrame]:
     """Run a feed's timer up to the watermark; spans beyond it wait in the state."""
-    last_seen, fired, waiting = state.getOption or (None, 0, [])
-    # The clock's announcements have no span; they only move the watermark.
-    arrived = (rows[["first_us", "last_us", "is_beat"]].dropna().to_numpy("int64").tolist() for rows in arrivals)
-    spans = _one_per_period(chain(waiting, chain.from_iterable(arrived)), gap_us)
+    last_seen, fired, spans = state.getOption or (None, 0, [])
+    for rows in arrivals:
+        # The clock's announcements have no span; they only move the watermark.
+        arrived = rows[["first_us", "last_us", "is_beat"]].dropna().to_numpy("int64").tolist()
+        spans = _unbroken([*spans, *arrived], gap_us)
     waiting = []
     if not spans and not state.exists:
         return
