@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.support import assert_rows, at, rows, run_sql, trade_frame
-from tickweir import schemas
+from tickweir import commands, schemas
 from tickweir.plans.feed.jobs import recover_lost_ticks
 from tickweir.sources.files import Folder
 from tickweir.sources.topic import read_ticks
@@ -51,7 +51,7 @@ def test_only_exact_numbers_are_unquoted(spark, tmp_path):
     assert producer.lost_frames.read().count() == len(hopeless) + 2
 
 
-@pytest.mark.parametrize("step", ["recovered_ticks/data", "topic/recovery-", "recovery/sent", "lost_frames/data"])
+@pytest.mark.parametrize("step", ["recovered_ticks/rec", "topic/recovery-", "recovery/sent", "lost_frames/swap"])
 def test_a_rerun_after_a_crash_publishes_nothing_twice(spark, tmp_path, monkeypatch, step):
     producer, rename = Producer(spark, tmp_path), Folder.publish
 
@@ -84,3 +84,13 @@ def test_the_job_can_be_repeated_in_one_home(spark, awkward_dir, tmp_path):
     counts = [recover_lost_ticks(spark, awkward_dir, str(tmp_path)).count() for _ in range(2)]
     published = read_ticks(spark, tmp_path / "topic").count()
     assert [*counts, published] == [run_sql("recover_lost_ticks", awkward_dir).num_rows] * 3
+
+
+def test_equal_elements_of_two_text_captures_are_both_recovered(spark, tmp_path):
+    home, topic = str(tmp_path / "home"), str(tmp_path / "topic")
+    for name in ("first", "second"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "frames.txt").write_text(trade_frame(trade(p="2")))
+        commands.publish(spark, tmp_path / name, topic, home, format="text", now=at(0))
+        commands.recover(spark, topic, home)
+    assert rows(read_ticks(spark, topic), "price") == [(2.0,), (2.0,)]

@@ -1,8 +1,11 @@
 """Stored tables: atomic changes, safe repeats, and upkeep that loses nothing."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
+import pyarrow.dataset
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +17,8 @@ from tickweir.plans.catalog import jobs
 from tickweir.sources import captures
 from tickweir.sources.dataset import load
 from tickweir.sources.files import Folder
-from tickweir.sources.stores import History, LatestPrices, sample_store
-from tickweir.sources.table import Batch, SideTable, Table
+from tickweir.sources.stores import CarriedRows, History, LatestPrices, sample_store
+from tickweir.sources.table import VERSIONS_FOR_READERS, Batch, SideTable, Table
 
 JOBS = jobs()
 
@@ -48,16 +51,54 @@ def test_a_batch_is_applied_once_per_query(spark, table):
 
 def test_replacing_a_partition_leaves_the_others_and_earlier_readers_alone(spark, table):
     table.append(numbers(spark, 4))
-    earlier, odd_folders = table.read(), table.folders([1])
+    earlier, odd_parts = table.read(), table.parts([1])
     table.replace(numbers(spark, 10, 11), [0])
     assert_rows(table.read(), [(1, 1), (3, 1), (10, 0)])
-    assert table.folders([1]) == odd_folders and earlier.count() == 4
-    assert [path.split("/")[-2] for path in table.unused() if "_drafts" not in path] == ["part=0"]
+    assert table.parts([1]) == odd_parts and earlier.count() == 4
+    assert [path.split("/")[-2] for path in table.unused() if "/_" not in path] == ["part=0"]
+
+
+def test_a_plain_append_is_left_to_spark(spark, table, tmp_path, monkeypatch):
+    for operation in ("publish", "publish_text", "create"):
+        monkeypatch.setattr(Folder, operation, interrupt)
+    table.append(numbers(spark, 2))
+    table.append(numbers(spark, 2, 3))
+    assert_rows(spark.read.parquet(table.path), [(0, 0), (1, 1), (2, 0)])
+    assert {path.parent.name for path in tmp_path.rglob("*.parquet")} == {"part=0", "part=1"}
+    assert not list(tmp_path.rglob("*.json")) and not (tmp_path / "table/_drafts").exists()
+
+
+def test_listings_do_not_grow_with_the_number_of_swaps(spark, table, monkeypatch):
+    draft, listed, names = table.stage(numbers(spark, 1)), [], Folder.names
+
+    def counted(folder, name=""):
+        listed[-1] += len(names(folder, name))
+        return names(folder, name)
+
+    monkeypatch.setattr(Folder, "names", counted)
+    for number in range(60):
+        listed.append(0)
+        shutil.copytree(f"{table.path}/{draft}", f"{table.path}/{draft}-copy")
+        table.commit(f"{draft}-copy", table.parts(), Batch("writer", number))
+    assert listed[-1] == listed[10] and rows(table.read()) == [(0, 0)]
+    assert len(list(Path(table.path, "part=0").iterdir())) == VERSIONS_FOR_READERS + 1
+    assert table.has_applied(Batch("writer", 3)) and not table.has_applied(Batch("writer", 60))
+
+
+def test_carried_rows_are_those_of_the_batch_before(spark, tmp_path):
+    carried = CarriedRows(spark, tmp_path, "id BIGINT")
+    for number in (0, 1, 1, 2, 3):
+        batch = Batch("writer", number)
+        carried.hand_on(carried.before(batch).union(spark.range(number, number + 1, numPartitions=1)), batch)
+    for path in carried.unused():
+        shutil.rmtree(path)
+    assert len(carried.partitions()) == 2
+    assert rows(carried.before(Batch("writer", 4))) == [(0,), (1,), (2,), (3,)]
 
 
 def test_staged_rows_are_invisible(spark, table):
     draft = table.stage(numbers(spark, 2))
-    assert table.read().isEmpty() and table.unused() == [f"{table.path}/{draft}"]
+    assert table.read().isEmpty() and table.unused() == [str(Path(table.path, draft).parent)]
 
 
 def test_appends_write_no_metadata_however_many_there_are(spark, table, tmp_path):
@@ -68,9 +109,7 @@ def test_appends_write_no_metadata_however_many_there_are(spark, table, tmp_path
     for number in range(100):
         shutil.copytree(f"{table.path}/{draft}", f"{table.path}/{draft}-copy")
         table.commit(f"{draft}-copy", batch=Batch("writer", number))
-        if number == 0:
-            after_one = metadata_bytes()
-    assert metadata_bytes() == after_one and table.read().count() == 100
+    assert metadata_bytes() == 0 and table.read().count() == 100
 
 
 def test_the_number_of_files_does_not_follow_the_number_of_tasks(spark, table):
@@ -83,7 +122,7 @@ def test_a_swap_that_fails_between_two_partitions_is_finished_by_its_repeat(spar
     publish, raised = Folder.publish, table.read().withColumn("id", F.col("id") + 10)
 
     def failing(folder, draft, name):
-        (interrupt if name.startswith("data/part=1") else publish)(folder, draft, name)
+        (interrupt if name.startswith("part=1") else publish)(folder, draft, name)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "publish", failing)
@@ -104,32 +143,29 @@ def test_removing_the_unused_folders_changes_nothing(spark, table):
 
 def test_two_writers_cannot_replace_the_same_rows(spark, table):
     table.append(numbers(spark, 2))
-    outdated = table.folders()
+    outdated = table.parts()
     table.replace(numbers(spark, 2))
     with pytest.raises(RuntimeError, match="Another writer"):
         table.commit(removed=outdated)
 
 
-def test_two_writers_can_create_and_append_to_a_table_at_once(spark, table, monkeypatch):
-    publish_text = Folder.publish_text
+def test_writers_can_create_and_append_to_a_table_at_once(spark, table):
+    def append(number):
+        batch = Batch(f"writer {number}", 0) if number % 3 == 0 else None
+        Table(spark, table.path, table.schema, "part").append(numbers(spark, 2 * number, 2 * number + 2), batch)
 
-    def after_a_rival(folder, name, text):
-        monkeypatch.undo()
-        Table(spark, table.path, table.schema, "part").append(numbers(spark, 1))
-        publish_text(folder, name, text)
-
-    monkeypatch.setattr(Folder, "publish_text", after_a_rival)
-    table.append(numbers(spark, 1, 2))
-    assert_rows(table.read(), [(0, 0), (1, 1)])
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(append, range(12)))
+    assert_rows(table.read(), [(number, number % 2) for number in range(24)])
 
 
 def test_a_side_table_skips_empty_appends_and_can_be_merged(spark, tmp_path):
     rejects = SideTable(spark, tmp_path, "id BIGINT")
     for count in (1, 0, 2):
         rejects.append(spark.range(count))
-    assert len(rejects.folders()) == 2
+    assert len(rejects.parts()) == 2
     rejects.rewrite()
-    assert len(rejects.folders()) == 1 and rows(rejects.read()) == [(0,), (0,), (1,)]
+    assert len(rejects.parts()) == 1 and rows(rejects.read()) == [(0,), (0,), (1,)]
 
 
 def test_a_table_can_be_opened_by_its_path_alone(spark, table, tmp_path):
@@ -148,11 +184,20 @@ def test_a_json_capture_returns_its_frames(spark, tmp_path, awkward_dir):
 def test_compaction_keeps_every_row_and_then_has_nothing_to_do(history, awkward_ticks):
     history.load_in_parts(awkward_ticks, 3)
     history.compact()
-    compacted = history.folders()
+    compacted = history.parts()
     assert_same(history.read().select(*schemas.TICK_COLUMNS), awkward_ticks, tolerance=0)
     assert set(rows(history.files(), "files")) == {(1,)}
     history.compact()
-    assert history.folders() == compacted
+    assert history.parts() == compacted
+
+
+def test_other_programs_read_the_history_before_and_after_compaction(spark, history, awkward_ticks):
+    history.add(awkward_ticks)
+    for step in (lambda: None, history.compact, lambda: history.add(awkward_ticks), history.compact):
+        step()
+        count = history.read().count()
+        assert spark.read.parquet(history.path).count() == pyarrow.dataset.dataset(history.path).count_rows() == count
+    assert count == 3 * awkward_ticks.count()
 
 
 def test_compaction_sizes_files_by_rows_too(history, awkward_ticks):
@@ -162,11 +207,11 @@ def test_compaction_sizes_files_by_rows_too(history, awkward_ticks):
 
 
 def test_compaction_refuses_files_that_lack_rows(history, monkeypatch):
-    before, stage = history.folders(), history.stage
+    before, stage = history.parts(), history.stage
     monkeypatch.setattr(history, "stage", lambda ticks: stage(ticks.where("symbol IS NOT NULL")))
     with pytest.raises(RuntimeError, match="row counts"):
         history.compact()
-    assert history.folders() == before
+    assert history.parts() == before
 
 
 def test_ticks_appended_during_compaction_stay(spark, tmp_path, history, awkward_ticks, monkeypatch):
@@ -194,13 +239,13 @@ def test_a_backfill_survives_interruption_and_repetition(spark, awkward_dir, tmp
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(History, "backfill", interrupt)
         JOBS["history_backfill_merge"](spark, awkward_dir, tmp_path)
-    loaded = History(spark, tmp_path / "history").folders()
+    loaded = History(spark, tmp_path / "history").parts()
 
     expected = run_sql("history_backfill_merge", awkward_dir)
     assert_same(JOBS["history_backfill_merge"](spark, awkward_dir, tmp_path), expected)
     again = JOBS["history_backfill_merge"](spark, awkward_dir, tmp_path)
     assert_rows(again, [(day, symbol, after, 0, after) for day, symbol, _, _, after in rows(expected)])
-    assert set(loaded) <= set(History(spark, tmp_path / "history").folders())
+    assert set(loaded) <= set(History(spark, tmp_path / "history").parts())
     bad_records = rows(run_sql("read_ticks", awkward_dir), "is_tick").count((False,))
     assert Table.open(spark, tmp_path / "bad_records").read().count() == bad_records
 

@@ -1,26 +1,37 @@
 """Limits on how much is kept, by age and by size. These operators select rows; they delete nothing."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import DASHBOARD_SPAN, TOPIC_MAX_AGE, TOPIC_MAX_BYTES
-from tickweir.functions.instants import shifted
+from tickweir.functions.instants import shifted, utc_date
 from tickweir.operators.offsets import PARTITION, record_sizes
 from tickweir.operators.ordered import Slices
 from tickweir.session import broadcast_if_small, materialize
 
+_DATE_COLUMN = "tickweir.dateColumn"
+
+
+def dated_by(rows: DataFrame, at: str, date: str) -> DataFrame:
+    """Declare that the column ``date``, by which a table is laid out, is the UTC date of the time ``at``.
+
+    ``time_range`` and ``retain_by_age`` then skip whole dates. The declaration is lost if ``at`` is computed anew.
+    """
+    return rows.withMetadata(at, {**rows.schema[at].metadata, _DATE_COLUMN: date})
+
 
 def time_range(rows: DataFrame, now: datetime, span: timedelta = DASHBOARD_SPAN, at: str = "ts") -> DataFrame:
     """Keep the rows from ``now - span`` to ``now``, both included."""
-    return rows.where(_is_young(at, now, span) & (F.col(at) <= now))
+    return _bounded(retain_by_age(rows, now, span, at), at, operator.le, F.lit(now))
 
 
 def retain_by_age(rows: DataFrame, now: datetime, max_age: timedelta, at: str) -> DataFrame:
     """Keep the rows that are at most ``max_age`` old, including any dated after ``now``."""
-    return rows.where(_is_young(at, now, max_age))
+    return _bounded(rows, at, operator.ge, shifted(F.lit(now), -max_age))
 
 
 def log_depths(records: DataFrame) -> DataFrame:
@@ -37,7 +48,7 @@ def retention_report(
     """What each partition keeps under each byte budget and, if ``now`` is given, the age limit too."""
     kept = F.col("depth") <= F.col("max_bytes")
     if now is not None:
-        kept &= _is_young("sent_at", now, max_age)
+        kept &= F.col("sent_at") >= shifted(F.lit(now), -max_age)
     return (
         log_depths(records)
         .withColumn("max_bytes", F.explode(F.lit(sorted(set(budgets))).cast("array<bigint>")))
@@ -95,5 +106,10 @@ def fullest_spans(
     )
 
 
-def _is_young(at: str, now: datetime, max_age: timedelta) -> Column:
-    return F.col(at) >= shifted(F.lit(now), -max_age)
+def _bounded(rows: DataFrame, at: str, compare: Callable[[Column, Column], Column], bound: Column) -> DataFrame:
+    """The rows whose time passes a comparison. Their date, if one is declared, must then pass it too."""
+    kept = rows.where(compare(F.col(at), bound))
+    (time,) = rows.select(at).schema
+    if (date := time.metadata.get(_DATE_COLUMN)) not in rows.columns:
+        return kept
+    return kept.where(compare(F.col(date), utc_date(bound)) | F.col(date).isNull())

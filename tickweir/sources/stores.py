@@ -1,5 +1,7 @@
 """The service's stored tables and their upkeep."""
 
+from collections.abc import Collection, Sequence
+from datetime import datetime, timezone
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +10,17 @@ from pyspark.sql import functions as F
 from tickweir import schemas
 from tickweir.defaults import SAMPLE_BLOCK
 from tickweir.functions.instants import utc_date
+from tickweir.operators.frames import keep_subscribed
 from tickweir.operators.prices import latest_price
 from tickweir.operators.quality import missing_ticks
-from tickweir.sources.table import Batch, PeriodTable, SideTable, Table
+from tickweir.operators.retention import dated_by, time_range
+from tickweir.sources.table import APPENDS_BEFORE_FOLDING, Batch, PeriodTable, SideTable, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 TARGET_FILE_ROWS = 5_000_000
+SYMBOL_BUCKETS = 16
+# A Bloom filter rules out whole row groups for a symbol, and short pages let the page index skip most of the others.
+SYMBOL_INDEX = {"parquet.bloom.filter.enabled#symbol": "true", "parquet.page.row.count.limit": "1000"}
 
 _PLACE = "partition_id BIGINT, record_offset BIGINT"
 _PLACED_TICKS = f"{_PLACE}, {schemas.TICKS}"
@@ -40,16 +47,34 @@ def sample_store(spark: SparkSession, home: str, schema: str = schemas.SAMPLES)
     return PeriodTable(spark, f"{home}/samples", schema, "ts", SAMPLE_BLOCK)
 
 
+def by_date_and_symbol(ticks: DataFrame) -> DataFrame:
+    """Ticks arranged for writing: each file gets few hash buckets of symbols, sorted. Spark splits a crowded bucket."""
+    bucketed = ticks.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)))
+    gathered = bucketed.hint("rebalance", "trade_date", "bucket").drop("bucket")
+    return gathered.sortWithinPartitions("trade_date", "symbol", "trade_ts")
+
+
 class History(Table):
     """Every tick, laid out by UTC trade date.
 
-    Symbols are not part of the layout: they arrive unchecked, and a folder name cannot tell an empty
-    symbol from a null one. Compaction sorts by symbol instead, so that scans can skip row groups.
+    Symbols get no folders: they arrive unchecked, and a folder name cannot tell an empty symbol from a
+    null one. Every write clusters and indexes them instead, so that a filter on symbols skips most data.
     """
 
+    write_options = SYMBOL_INDEX
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{_PLACED_TICKS}, trade_date DATE", "trade_date")
 
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        return dated_by(super().read_parts(parts), "trade_ts", "trade_date")
+
+    def during(self, start: datetime, end: datetime, symbols: Sequence[str] | None = None) -> DataFrame:
+        """The ticks traded from ``start`` to ``end``, of all symbols or some. No other date is opened."""
+        first, last = (str(instant.astimezone(timezone.utc).date()) for instant in (start, end))
+        ticks = self.read(date for date in self.partitions() if first <= date <= last)
+        return time_range(ticks if symbols is None else keep_subscribed(ticks, symbols), end, end - start, "trade_ts")
+
     def add(self, ticks: DataFrame, batch: Batch | None = None) -> None:
         """Append ticks, with or without their places in the log."""
         self.append(_placed(ticks).withColumn("trade_date", utc_date("trade_ts")), batch)
@@ -69,9 +94,9 @@ class History(Table):
         dates = [row[0] for row in ticks.select(utc_date("trade_ts").cast("string")).distinct().collect()]
         self.add(missing_ticks(ticks, self.read(dates)))
 
-    def files(self, folders: list[str] | None = None) -> DataFrame:
-        """``(trade_date, files, bytes, ticks)`` for the table, or for some of its folders."""
-        rows = self.read_folders(self.folders() if folders is None else folders)
+    def files(self, parts: list[str] | None = None) -> DataFrame:
+        """``(trade_date, files, bytes, ticks)`` for the table, or for some of its parts."""
+        rows = self.read_parts(self.parts() if parts is None else parts)
         return (
             rows.select("trade_date", "_metadata.file_path", "_metadata.file_size")
             .groupBy("trade_date", "file_path", "file_size")
@@ -84,31 +109,71 @@ class History(Table):
         """Rewrite each date that has more files than its bytes and rows need.
 
         The new files take over only after their row counts are confirmed. Ticks appended meanwhile stay.
+        The old files are then set aside, which fails any query that is still reading them.
         """
-        snapshot = self.folders()
+        self.set_aside()
+        snapshot = self.parts()
         needed = f"greatest(ceil(bytes / {file_bytes}), ceil(ticks / {file_rows})) AS needed"
         dates = self.files(snapshot).selectExpr("string(trade_date) AS name", "files", "ticks", needed)
         crowded = dates.where("files > needed").collect()
         if not crowded:
             return
 
-        outdated = sorted(set(snapshot) & set(self.folders(day.name for day in crowded)))
-        staged = self.stage(_deal_to_files(self.read_folders(outdated), {day.name: day.needed for day in crowded}))
+        outdated = sorted(set(snapshot) & set(self.parts(day.name for day in crowded)))
+        staged = self.stage(_deal_to_files(self.read_parts(outdated), {day.name: day.needed for day in crowded}))
         written = self.read_staged(staged).groupBy(F.expr("string(trade_date)")).count().collect()
         if dict(written) != {day.name: day.ticks for day in crowded}:
             raise RuntimeError("Compaction changed the row counts; the table was left as it was.")
         self.commit(staged, outdated)
+        self.set_aside(day.name for day in crowded)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return by_date_and_symbol(rows)
 
 
-class LatestPrices(Table):
-    """One row per symbol: its latest quoted tick."""
+class LatestPrices(SideTable):
+    """One row per symbol: its latest quoted tick.
+
+    A stream stores only the symbols that changed. Those rows are merged in on reading, and for good every so often.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _PLACED_TICKS)
 
-    def upsert(self, ticks: DataFrame, batch: Batch | None = None) -> None:
-        """Merge in ticks. Neither their order nor merging them twice changes the result."""
-        self.replace(latest_price(self.read().unionByName(_placed(ticks))), batch=batch)
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        return latest_price(super().read_parts(parts))
+
+    def upsert(self, ticks: DataFrame) -> None:
+        """Merge in ticks and store the whole table anew. Neither their order nor a repeat changes the result."""
+        parts = self.parts()
+        self.swap(parts, latest_price(super().read_parts(parts).unionByName(_placed(ticks))))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Merge in a few changed prices, without looking at the table, and return their number."""
+        count = super().append(_placed(rows), batch)
+        if batch and (batch.number + 1) % APPENDS_BEFORE_FOLDING == 0:
+            self.rewrite()
+        return count
+
+
+class CarriedRows(Table):
+    """What each batch of one writer hands on to the next, which finds it by name however many went before."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"{schema}, left_by STRING", "left_by")
+
+    def before(self, batch: Batch) -> DataFrame:
+        """The rows that the batch before has left; none for the first."""
+        return self.read([batch._replace(number=batch.number - 1).name]).drop("left_by")
+
+    def hand_on(self, rows: DataFrame, batch: Batch) -> None:
+        """Leave rows for the next batch, unless this one has done so before."""
+        self.append(rows.withColumn("left_by", F.lit(batch.name)), batch)
+
+    def unused(self) -> list[str]:
+        names = self.partitions()
+        passed = (name for name, later in zip(names, names[2:]) if name.split("-")[0] == later.split("-")[0])
+        return [*super().unused(), *(f"{self.path}/left_by={name}" for name in passed)]
 
 
 def _deal_to_files(stored: DataFrame, files_per_date: dict[str, int]) -> DataFrame:

@@ -1,22 +1,22 @@
-"""Parquet tables whose appends are safe to repeat, and whose partitions can be swapped at once.
+"""Partitioned Parquet folders, with what Spark's writer lacks: appends that are safe to repeat, and swaps.
 
-Every write is a folder of its own inside its partition, ``data/PARTITION/write_id=NAME``, which Spark's writer
-fills and one rename brings into view. An append needs nothing more, and is named after its batch. A swap is
-numbered and carries a note of the appends that it absorbs; a partition is its newest swap and the other appends.
+A partition consists of parts. A plain append is left to Spark, and each of its files is a part. A stream's batch is a
+subfolder that one rename brings into view. So is a swap, which also notes the parts whose place it takes.
 
-Nothing is deleted. ``Table.unused`` names the folders that an operator may remove.
+Nothing is deleted. Replaced parts move to ``_replaced``, and ``Table.unused`` names what an operator may remove.
 """
 
 import json
+import secrets
 import uuid
 from collections.abc import Callable, Collection, Iterable
-from contextlib import suppress
 from datetime import datetime, timedelta
 from itertools import groupby
-from posixpath import basename, dirname
+from posixpath import basename, dirname, join
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickweir.functions.instants import EPOCH, period_number
@@ -24,12 +24,14 @@ from tickweir.session import cached
 from tickweir.sources.files import Folder, new_draft
 
 APPENDS_BEFORE_FOLDING = 32
+# How many earlier versions of a partition stay in place, for queries that began before a swap.
+VERSIONS_FOR_READERS = 4
 
-_DESCRIPTION, _NOTE, _SWAP = "_table.json", "_swap.json", "write_id=swap-"
+_NOTE, _SWAP = "_swap.json", "swap-"
 
 
 class Batch(NamedTuple):
-    """One numbered batch of one writer, such as a streaming query. A table applies each at most once."""
+    """One batch of a writer that numbers them in rising order, such as a streaming query."""
 
     writer: str
     number: int
@@ -39,10 +41,17 @@ class Batch(NamedTuple):
         """What the batch's folders are called."""
         return f"{uuid.uuid5(uuid.NAMESPACE_URL, self.writer).hex}-{self.number:012d}"
 
+    @property
+    def receipt(self) -> str:
+        """The folder by which a table knows that it has taken the batch."""
+        return f"_applied/{self.name.replace('-', '/')}"
+
 
 class Table:
     """A table at ``path``, optionally laid out by one column."""
 
+    write_options: dict[str, str] = {}
+
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None):
         self.spark = spark
         self.path = str(path)
@@ -52,124 +61,154 @@ class Table:
 
     @staticmethod
     def open(spark: SparkSession, path: str) -> "Table":
-        """An existing table, with the schema and layout that it was first written with."""
-        root = Folder(spark, path)
-        if not root.exists(_DESCRIPTION):
-            raise FileNotFoundError(f"Nothing has been written to {path}")
-        schema, layout = json.loads(root.read_text(_DESCRIPTION))
-        return Table(spark, path, StructType.fromJson(schema), *layout)
+        """An existing table, with the schema and layout that its files have."""
+        layout = {name.partition("=")[0] for name in Folder(spark, path).names() if "=" in name}
+        if not (parts := Table(spark, path, StructType(), *layout).parts()):
+            raise FileNotFoundError(f"There are no rows at {path}")
+        return Table(spark, path, spark.read.option("basePath", path).parquet(f"{path}/{parts[-1]}").schema, *layout)
 
     def partitions(self) -> list[str]:
         """The values, as text, of the partitions that have been written to."""
-        return [name.partition("=")[2] for name in self._root.names("data")] if self._layout else []
+        return [name.partition("=")[2] for name in self._root.names() if "=" in name]
 
-    def folders(self, partitions: Iterable | None = None) -> list[str]:
-        """The folders that now make up the table, or the given partitions of it."""
-        return [folder for place in self._places(partitions) for folder in self._live(place, self._root.names(place))]
+    def parts(self, partitions: Iterable | None = None) -> list[str]:
+        """The files and folders that now make up the table, or the given partitions of it."""
+        return [join(place, name) for place in self._places(partitions) for name in self._live(place)[0]]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The table or some of its partitions as they are now; later writes do not change the result."""
-        return self.read_folders(self.folders(partitions))
+        return self.read_parts(self.parts(partitions))
 
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        """The rows of particular folders."""
-        reader = self.spark.read.schema(StructType([*self.schema]).add("write_id", "string"))
-        if folders:
-            reader = reader.option("basePath", self._root / "data")
-        return reader.parquet(*(self._root / folder for folder in folders)).select(*self.schema.names)
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        """The rows of particular parts."""
+        reader = self.spark.read.schema(self.schema)
+        if parts:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(self._root / part for part in parts)).select(*self.schema.names)
 
     def read_staged(self, draft: str) -> DataFrame:
         """The rows that ``stage`` has written."""
         return self.spark.read.schema(self.schema).parquet(self._root / f"{draft}/data")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, unless this batch has been applied before."""
-        self.replace(rows, (), batch)
+        """Add rows through Spark's partitioned writer or, if they are a batch, unless it has been applied before."""
+        if batch:
+            return self.swap((), rows, batch)
+        # Spark's appends to one folder share a working directory, which the first to end would clear.
+        own_directory = {
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+            "mapreduce.fileoutputcommitter.cleanup.skipped": True,
+        }
+        self._writer(self._arranged(rows)).options(**own_directory).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame, partitions: Iterable | None = None, batch: Batch | None = None) -> None:
-        """Swap the table, or the given partitions, for ``rows``, which may be computed from the table."""
+    def swap(self, parts: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
+        """Put ``rows``, which may be computed from the table, in the place of some parts."""
         if not self.has_applied(batch):
-            outdated = self.folders(partitions)
-            self.commit(self.stage(self._arranged(rows)), outdated, batch)
+            self.commit(self.stage(self._arranged(rows)), parts, batch)
+
+    def replace(self, rows: DataFrame, partitions: Iterable | None = None, batch: Batch | None = None) -> None:
+        """Swap the table, or the given partitions, for ``rows``."""
+        self.swap(self.parts(partitions), rows, batch)
 
     def rewrite(self, partitions: Iterable | None = None, merge: Callable = lambda rows: rows) -> None:
         """Join the files that many appends have left, and ``merge`` their rows. Rows appended meanwhile stay."""
-        outdated = self.folders(partitions)
-        self.commit(self.stage(self._arranged(merge(self.read_folders(outdated)).hint("rebalance"))), outdated)
+        parts = self.parts(partitions)
+        self.swap(parts, merge(self.read_parts(parts)).hint("rebalance"))
 
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether this batch is committed. If a failure kept some of its folders from view, they are moved in."""
-        if batch is None or not self._root.exists(applied := f"_applied/{batch.name}"):
+        if batch is None or basename(batch.receipt) > max(self._root.names(dirname(batch.receipt)), default=""):
             return False
-        self._move_in(applied)
+        self._move_in(batch.receipt, batch.name)
         return True
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows, task by task, where readers do not see them yet, and return the draft's name."""
         draft = new_draft()
-        writer = rows.select(*self.schema.names).to(self.schema).write.partitionBy(*self._layout)
-        writer.parquet(self._root / f"{draft}/data")
+        self._writer(rows).parquet(self._root / f"{draft}/data")
         return draft
 
     def commit(self, draft: str | None = None, removed: Collection[str] = (), batch: Batch | None = None) -> None:
-        """Bring a draft into view in place of the ``removed`` folders. Each partition changes in one step."""
+        """Bring a draft into view in place of the ``removed`` parts. Each partition changes in one step."""
         draft = draft or new_draft()
-        for place, folders in groupby(sorted(removed), dirname):
-            self._note_swap(draft, place, set(folders))
-        if not self._root.exists(_DESCRIPTION):
-            with suppress(FileExistsError):
-                self._root.publish_text(_DESCRIPTION, json.dumps([self.schema.jsonValue(), self._layout]))
+        swapped = {place: set(map(basename, parts)) for place, parts in groupby(sorted(removed), dirname)}
+        for place, names in swapped.items():
+            self._note_swap(draft, place, names)
         if batch:
-            self._root.publish(draft, draft := f"_applied/{batch.name}")
-        self._move_in(draft)
+            self._root.publish(draft, draft := batch.receipt)
+            self._retire(dirname(draft), self._root.names(dirname(draft))[:-1])
+        self._move_in(draft, batch.name if batch else basename(draft))
+        for place in swapped:
+            self._retire_versions(place, VERSIONS_FOR_READERS)
+
+    def set_aside(self, partitions: Iterable | None = None) -> None:
+        """Move all replaced parts away, so that any Parquet reader sees just the table. Queries still on them fail."""
+        for place in self._places(partitions):
+            self._retire_versions(place, 0)
 
     def unused(self) -> list[str]:
-        """Paths of the folders that were replaced or never committed. A running job may still use them."""
-        unused = [f"_drafts/{name}" for name in self._root.names("_drafts")]
+        """Paths of what was replaced or never committed. A running job may still use them."""
+        unused = [name for name in self._root.names() if name in ("_drafts", "_replaced", "_temporary")]
         for place in self._places():
-            names = self._root.names(place)
-            needed = {*map(basename, self._live(place, names)), _newest_swap(names)}
-            unused += [f"{place}/{name}" for name in names if name not in needed]
-        return [self._root / folder for folder in unused]
+            live, swaps, others = self._live(place)
+            unused += [join(place, name) for name in sorted({*swaps[:-1], *others} - set(live))]
+        return [self._root / name for name in unused]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows gathered by partition, so that the number of files follows their size and not the number of tasks."""
         return rows.hint("rebalance", *self._layout) if self._layout else rows
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        typed = rows.select(*self.schema.names).to(self.schema)
+        return typed.write.partitionBy(*self._layout).options(**self.write_options)
+
     def _places(self, partitions: Iterable | None = None) -> list[str]:
         if not self._layout:
-            return ["data"] if partitions is None else []
+            return [""]
         values = self.partitions() if partitions is None else sorted(set(map(str, partitions)))
-        return [f"data/{self._layout[0]}={value}" for value in values]
+        return [f"{self._layout[0]}={value}" for value in values]
+
+    def _live(self, place: str) -> tuple[list[str], list[str], set[str]]:
+        """The names in a partition that count, all of its swaps in order, and all of its other names."""
+        names = [name for name in self._root.names(place) if not name.startswith(("_", "."))]
+        swaps = [name for name in names if name.startswith(_SWAP)]
+        live = others = set(names) - set(swaps)
+        if swaps:
+            note = self._note(place, swaps[-1])
+            live = others - set(note["absorbed"]) | set(swaps[-1:] if note["has_rows"] else ())
+        return sorted(live), swaps, others
 
-    def _live(self, place: str, names: list[str]) -> list[str]:
-        live = {name for name in names if not name.startswith(_SWAP)}
-        if swap := _newest_swap(names):
-            note = json.loads(self._root.read_text(f"{place}/{swap}/{_NOTE}"))
-            live = live - set(note["absorbed"]) | ({swap} if note["has_rows"] else set())
-        return [f"{place}/{name}" for name in sorted(live)]
+    def _note(self, *folder: str) -> dict:
+        return json.loads(self._root.read_text(join(*folder, _NOTE)))
 
     def _note_swap(self, draft: str, place: str, removed: set[str]) -> None:
         """Two writers that both pass the check here choose the same name, and only one can take it."""
-        names = self._root.names(place)
-        live = set(self._live(place, names))
-        if not removed <= live:
+        live, swaps, others = self._live(place)
+        if not removed <= set(live):
             raise RuntimeError(f"Another writer has replaced the same rows of {self.path}")
-        staying = set(map(basename, live - removed))
         note = {
-            "name": f"{_SWAP}{int(_newest_swap(names).removeprefix(_SWAP) or 0) + 1:012d}",
-            "absorbed": [name for name in names if not name.startswith(_SWAP) and name not in staying],
-            "has_rows": self._root.exists(f"{draft}/{place}"),
+            "name": f"{_SWAP}{int(swaps[-1].removeprefix(_SWAP)) + 1 if swaps else 1:012d}",
+            "absorbed": sorted(others - (set(live) - removed)),
+            "has_rows": self._root.exists(join(draft, "data", place)),
         }
-        self._root.publish_text(f"{draft}/{place}/{_NOTE}", json.dumps(note))
+        self._root.publish_text(join(draft, "data", place, _NOTE), json.dumps(note))
+
+    def _move_in(self, draft: str, name: str) -> None:
+        names = self._root.names(f"{draft}/data")
+        for place in [place for place in names if "=" in place] if self._layout else [""] * bool(names):
+            source = join(draft, "data", place)
+            is_swap = self._root.exists(join(source, _NOTE))
+            self._root.publish(source, join(place, self._note(source)["name"] if is_swap else name))
+
+    def _retire_versions(self, place: str, kept: int) -> None:
+        _, swaps, others = self._live(place)
+        if len(swaps) > kept:
+            absorbed = self._note(place, swaps[-kept - 1])["absorbed"]
+            self._retire(place, [*swaps[: -kept - 1], *others.intersection(absorbed)])
 
-    def _move_in(self, draft: str) -> None:
-        places = [f"data/{name}" for name in self._root.names(f"{draft}/data") if "=" in name]
-        for place in places if self._layout else self._root.names(draft):
-            name = f"write_id={basename(draft)}"
-            if self._root.exists(note := f"{draft}/{place}/{_NOTE}"):
-                name = json.loads(self._root.read_text(note))["name"]
-            self._root.publish(f"{draft}/{place}", f"{place}/{name}")
+    def _retire(self, place: str, names: Iterable[str]) -> None:
+        for name in names:
+            self._root.publish(join(place, name), join("_replaced", place, name))
 
 
 class SideTable(Table):
@@ -194,27 +233,31 @@ class PeriodTable(Table):
         self.at = at
         self.width = width
 
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        return super().read_folders(folders).drop("period_no")
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        return super().read_parts(parts).drop("period_no")
 
     def periods(self) -> list[int]:
         """The numbers of the periods that have been written to."""
         return sorted(map(int, self.partitions()))
 
+    def period_of(self, instant: datetime) -> int:
+        """The number of the period that holds an instant."""
+        return (instant - EPOCH) // self.width
+
+    def during(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows from ``start`` to ``end``, both included. No other period is opened."""
+        wanted = range(self.period_of(start), self.period_of(end) + 1)
+        return self.read(filter(wanted.__contains__, self.periods())).where(F.col(self.at).between(start, end))
+
     def fold(self, periods: Iterable[int], merge: Callable = lambda rows: rows) -> None:
         """``rewrite`` those of some periods that many appends have piled up in."""
-        if crowded := [period for period in periods if len(self.folders([period])) > APPENDS_BEFORE_FOLDING]:
+        if crowded := [period for period in periods if len(self.parts([period])) > APPENDS_BEFORE_FOLDING]:
             self.rewrite(crowded, merge)
 
     def expire(self, now: datetime, max_age: timedelta) -> None:
         """Retire the periods whose rows are all older than ``max_age``, without reading any."""
-        oldest_kept = (now - EPOCH - max_age) // self.width
-        if expired := self.folders(period for period in self.periods() if period < oldest_kept):
+        if expired := self.parts(period for period in self.periods() if period < self.period_of(now - max_age)):
             self.commit(removed=expired)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return super()._arranged(rows.withColumn("period_no", period_number(self.at, self.width)))
-
-
-def _newest_swap(names: list[str]) -> str:
-    return max((name for name in names if name.startswith(_SWAP)), default="")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickweir.operators.alerts import MOVE_THRESHOLD, MOVES, last_moves, price_moves
 from tickweir.session import cached
-from tickweir.sources.table import Batch, SideTable, Table
+from tickweir.sources.stores import CarriedRows
+from tickweir.sources.table import Batch, SideTable
 from tickweir.streaming.service import Service, each_batch
 
 
@@ -19,7 +20,7 @@ class MoveAlerts:
         self.home = home
         self.threshold = threshold
         self.alerts = SideTable(spark, f"{home}/move_alerts", MOVES)
-        self.anchors = Table(spark, f"{home}/move_anchors", MOVES)
+        self.anchors = CarriedRows(spark, f"{home}/move_anchors", MOVES)
 
     def start(self, ticks: DataFrame) -> Service:
         """Consume ticks whose micro-batches come in order of ``received_at``."""
@@ -28,7 +29,7 @@ class MoveAlerts:
     def _advance(self, ticks: DataFrame, batch: Batch) -> None:
         # The anchors move last, so a batch that fails halfway is repeated from the same anchors.
         if not self.anchors.has_applied(batch):
-            anchors = self.anchors.read()
+            anchors = self.anchors.before(batch)
             with cached(price_moves(ticks, anchors, self.threshold)) as moves:
                 self.alerts.append(moves.where("alert_no > 0"), batch)
-                self.anchors.replace(last_moves(moves.unionByName(anchors)), batch=batch)
+                self.anchors.hand_on(last_moves(moves.unionByName(anchors)), batch)

@@ -12,7 +12,8 @@ from tickweir.operators.bars import bar_columns, bar_state, merged_bar_state
 from tickweir.operators.ticks import traded
 from tickweir.operators.wire import split_ticks
 from tickweir.session import cached
-from tickweir.sources.table import Batch, PeriodTable, SideTable, Table
+from tickweir.sources.stores import CarriedRows
+from tickweir.sources.table import Batch, PeriodTable, SideTable
 from tickweir.streaming.ledger import each_record_once
 from tickweir.streaming.revisions import reach_of
 from tickweir.streaming.service import Clock, Service, each_batch
@@ -67,7 +68,7 @@ class ClosedBars:
         self.home = home
         self.patience = patience
         self.bars = SideTable(spark, f"{home}/closed_bars", _CLOSED_BARS)
-        self.open_bars = Table(spark, f"{home}/open_bars", _PARTIAL_BARS.format(tick=_STORED_TICK))
+        self.open_bars = CarriedRows(spark, f"{home}/open_bars", _PARTIAL_BARS.format(tick=_STORED_TICK))
         self.late_ticks = SideTable(spark, f"{home}/late_ticks", schemas.TICKS)
         self.clock = Clock(spark, f"{home}/clocks/closed_bars")
 
@@ -81,7 +82,7 @@ class ClosedBars:
         # The open bars change last, so a batch that fails halfway is repeated from the same state.
         if self.open_bars.has_applied(batch):
             return
-        open_for, stored = MINUTE + self.patience, self.open_bars.read()
+        open_for, stored = MINUTE + self.patience, self.open_bars.before(batch)
         (before,) = stored.where("symbol IS NULL").selectExpr("max(unix_micros(bar_start))").first()
         (reached,) = rows.select(F.max(F.unix_micros(shifted("reached", -open_for)))).first()
         was_closed = F.timestamp_micros(F.lit(before).cast("long"))
@@ -94,7 +95,7 @@ class ClosedBars:
         with cached(_merged(parts.unionByName(stored.where("symbol IS NOT NULL")))) as bars:
             self.bars.append(bars.where(start <= is_closed).select("symbol", "bar_start", *bar_columns()), batch)
             mark = rows.sparkSession.range(1, numPartitions=1).select(is_closed.alias("bar_start"))
-            self.open_bars.replace(bars.where(start > is_closed).unionByName(mark, True), batch=batch)
+            self.open_bars.hand_on(bars.where(start > is_closed).unionByName(mark, True), batch)
 
 
 def _in_minutes(ticks: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweir.defaults import STALL_GAP
+from tickweir.operators.prices import price_changes
 from tickweir.operators.wire import decode_records, split_ticks
 from tickweir.session import cached
 from tickweir.sources.stores import History, LatestPrices, record_quarantine
 from tickweir.sources.table import Batch
 from tickweir.streaming.ledger import each_record_once
 from tickweir.streaming.producer import Producer
-from tickweir.streaming.service import Service, each_batch
+from tickweir.streaming.service import Service, append_results
 from tickweir.streaming.watchdog import Watchdog
 
 
@@ -52,9 +53,10 @@ class PriceConsumer:
         self.prices = LatestPrices(spark, f"{home}/prices")
 
     def start(self, records: DataFrame) -> Service:
-        """Upsert the prices of each micro-batch."""
+        """Hold each symbol's latest tick in Spark's keyed state, and upsert those that a micro-batch changes."""
         ticks, _ = split_ticks(decode_records(records))
-        return each_batch(ticks, self.prices.upsert, f"{self.home}/checkpoints/prices")
+        changes = price_changes(ticks.select(*self.prices.schema.names))
+        return append_results(changes, self.prices, f"{self.home}/checkpoints/price_state", mode="update")
 
 
 class Application:

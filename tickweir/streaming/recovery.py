@@ -34,8 +34,8 @@ class Recovery:
     def run(self) -> None:
         """Publish what can be recovered of the producer's symbols. All else stays in quarantine."""
         quarantine, symbols = self.producer.lost_frames, self.producer.symbols
-        snapshot = quarantine.folders()
-        with cached(repair_rejects(spread(quarantine.read_folders(snapshot)))) as judged:
+        snapshot = quarantine.parts()
+        with cached(repair_rejects(spread(quarantine.read_parts(snapshot)))) as judged:
             ticks = judged.where("is_tick")
             ticks = ticks if symbols is None else keep_subscribed(ticks, symbols)
             count, earliest = ticks.agg(F.count("*"), F.min(F.unix_micros("received_at"))).first()
