@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -175,4 +176,6 @@ def _samples(chance: random.Random) -> list[tuple]:
             rows.append((metric, chance.sample(list(labels.items()), len(labels)), at(time), shown))
             if metric == hosts.MEMORY_TOTAL and chance.random() < 0.9:
                 rows.append((hosts.MEMORY_AVAILABLE, list(labels.items()), at(time), 500.0))
-    return rows + rows[5:6] * 900
+    # These straddle the instants at which samples expire.
+    old = [(*row[:2], row[2] - timedelta(hours=back), row[3]) for back in (10, 16) for row in rows[::3]]
+    return rows + rows[5:6] * 900 + old
