@@ -68,6 +68,16 @@ def test_publish_backfill_and_compact(spark, run, capture, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "files")), "files", "ticks") == [(1, 3)]
 
 
+def test_export_and_a_look_at_recent_ticks(spark, run, capture, tmp_path, capsys):
+    home, topic = tmp_path / "home", tmp_path / "topic"
+    run("publish", capture, topic, home, "--format", "text")
+    run("backfill", topic, home)
+    run("export", home / "history", tmp_path / "export")
+    assert "1970-01-01" in capsys.readouterr().out and spark.read.parquet(str(tmp_path / "export")).count() == 3
+    run("ticks", home, "--symbols", "B", "--now", "1970-01-01T12:00", "--output", tmp_path / "recent")
+    assert rows(spark.read.parquet(str(tmp_path / "recent")), "symbol", "price") == [("B", 3.0)]
+
+
 def test_a_job_takes_its_parameters_as_options(spark, run, awkward_dir, tmp_path):
     run("job", "detect_stalls", awkward_dir, "--now", "2024-03-10T05:00", "--output", tmp_path / "stalls")
     assert_same(spark.read.parquet(str(tmp_path / "stalls")), detect_stalls(spark, awkward_dir, at(5 * 3600)))

@@ -16,14 +16,16 @@ from tickweir.operators.prices import latest_price
 from tickweir.operators.series import name_series
 from tickweir.plans import AS_OF
 from tickweir.plans.feed.jobs import live_stall_alerts
+from tickweir.sources.archive import SampleArchive
 from tickweir.sources.captures import read_files, read_samples
 from tickweir.sources.dataset import TABLES, load, table_path
-from tickweir.sources.table import Table
+from tickweir.sources.files import Folder
+from tickweir.sources.table import Batch, Table
 from tickweir.sources.topic import read_ticks, read_topic
 from tickweir.streaming import replay
 from tickweir.streaming.alerts import MoveAlerts
 from tickweir.streaming.bars import ClosedBars, RevisedBars
-from tickweir.streaming.consumers import Application, HistoryConsumer
+from tickweir.streaming.consumers import Application, HistoryConsumer, PriceConsumer
 from tickweir.streaming.dashboard import Dashboard, wall_clock
 from tickweir.streaming.lookups import NextPrices
 from tickweir.streaming.producer import Producer
@@ -105,9 +107,9 @@ def test_a_tick_against_a_full_day_of_bars_writes_one_row(spark, tmp_path):
     inbox, bars = Inbox(spark, tmp_path, "topic_records"), RevisedBars(spark, tmp_path)
     day = [record(0, minute, tick("A", 60 * minute, 1.0)) for minute in range(1440)]
     inbox.feed(lambda: bars.start(inbox.stream), day)
-    before = set(bars.table.folders())
+    before = set(bars.table.parts())
     inbox.feed(lambda: bars.start(inbox.stream), [record(0, 5000, tick("A", 630, 2.0))])
-    assert bars.table.read_folders(set(bars.table.folders()) - before).count() == 1
+    assert bars.table.read_parts(set(bars.table.parts()) - before).count() == 1
     assert_rows(bars.read().where("ticks > 1"), [("A", at(600), 1.0, 2.0, 1.0, 2.0, 2.0, 2)])
 
 
@@ -153,6 +155,65 @@ def test_the_watchdog_ignores_the_order_of_arrival(spark, tmp_path, awkward_dir,
     assert_same(watchdog.alerts.read(), run_sql("stall_alerts", awkward_dir))
 
 
+def watchdog_state(spark, home):
+    return spark.read.format("statestore").load(f"{home}/checkpoints/watchdog").select("value.groupState.*")
+
+
+def test_a_replayed_watchdog_alerts_on_both_sides_of_its_restart(spark, tmp_path, awkward_dir, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_CORE", 120 / spark.sparkContext.defaultParallelism)
+    frames = load(spark, awkward_dir, "feed_frames").where(F.col("received_at") <= AS_OF)
+    played, watchdog = replay.Replay(f"{tmp_path}/replay", frames=(frames, "received_at")), Watchdog(spark, tmp_path)
+    stored = []
+
+    def start():
+        stored.append(watchdog.alerts.read().count())
+        if stored[-1]:
+            assert watchdog_state(spark, tmp_path).where("size(waiting) > 1").isEmpty()
+        return watchdog.start(played.stream("frames"))
+
+    played.play(start, watchdog.clock, AS_OF)
+    expected = run_sql("stall_alerts", awkward_dir)
+    assert played.deliveries > 2 and stored[0] == 0 and expected.num_rows / 4 < stored[1] < expected.num_rows
+    assert_same(watchdog.alerts.read(), expected)
+
+
+def test_a_day_of_unannounced_beats_is_one_entry_for_each_silence(spark, tmp_path):
+    inbox, watchdog = Inbox(spark, tmp_path, "feed_frames"), Watchdog(spark, tmp_path)
+    beats = [(minute, 1, trade_frame(), at(60 * minute)) for minute in range(1440) if minute != 700]
+    pings = [(-minute, 1, '{"type":"ping"}', at(60 * minute + 1)) for minute in range(1, 1440)]
+    inbox.feed(lambda: watchdog.start(inbox.stream), beats[::2] + pings, beats[1::2])
+    assert rows(watchdog_state(spark, tmp_path).select(F.size("waiting"))) == [(2,)]
+
+
+def test_the_price_service_writes_only_the_symbols_that_change(spark, tmp_path, monkeypatch):
+    inbox, consumer = Inbox(spark, tmp_path, "topic_records"), PriceConsumer(spark, tmp_path)
+    many = [record(0, number, tick(f"S{number}", 10, 1.0)) for number in range(50)]
+    newer, late = record(0, 50, tick("S1", 20, 2.0)), record(0, 51, tick("S2", 5, 9.0, delay=99))
+    inbox.feed(lambda: consumer.start(inbox.stream), many)
+    inbox.deliver([newer, late, many[3]])
+    for committed in (False, True):
+        crash_at_commit(monkeypatch, lambda: consumer.start(inbox.stream), "prices", committed)
+    inbox.feed(lambda: consumer.start(inbox.stream), [newer, late])
+    assert Table.open(spark, consumer.prices.path).read().count() == 51 and len(consumer.prices.parts()) == 2
+    assert rows(consumer.prices.read(), "symbol", "price") == sorted((f"S{n}", 1.0 + (n == 1)) for n in range(50))
+
+
+def test_the_thousandth_batch_of_prices_costs_what_the_tenth_does(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickweir.sources.stores.APPENDS_BEFORE_FOLDING", 4)
+    prices, listed, names = PriceConsumer(spark, tmp_path).prices, {}, Folder.names
+    prices.upsert(spark.createDataFrame([tick(f"S{number}", 0, 0.0) for number in range(50)], TABLES["tick_history"]))
+    for number in (8, 9, 10, 11, 998, 999, 1000):
+        change = spark.createDataFrame([tick("S1", number, 1.0 * number)], TABLES["tick_history"]).coalesce(1)
+        before, seen = set(prices.parts()), listed.setdefault(number, [])
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "names", lambda *place: seen.extend(names(*place)) or names(*place))
+            prices.append(change, Batch("writer", number))
+        if number in (10, 1000):
+            assert prices.read_parts(set(prices.parts()) - before).count() == 1
+    assert len(listed[1000]) == len(listed[10]) and len(prices.parts()) == 2
+    assert rows(prices.read().selectExpr("count(*)", "sum(price)")) == [(50, 1000.0)]
+
+
 def test_beats_delivered_long_after_later_ones_raise_no_alert(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(STATE_PARTITIONS_SETTING, 3)
@@ -308,12 +369,23 @@ def test_panels_from_scrapes_equal_the_batch_queries_and_old_samples_expire(spar
 
     deadline = time.monotonic() + 60
     with starter(AS_OF + DAY)() as idle:
-        idle.run_until(lambda: not dashboard.samples.folders() or time.monotonic() > deadline)
+        idle.run_until(lambda: not dashboard.samples.parts() or time.monotonic() > deadline)
     assert dashboard.samples.read().isEmpty()
     inbox.feed(starter(AS_OF + DAY), [(999, 1, AS_OF + DAY, "up 1")])
     assert rows(dashboard.samples.read(), "metric") == [("up",)]
 
 
+def test_the_monitor_archives_samples_as_they_expire(spark, tmp_path, awkward_dir):
+    inbox, dashboard = Inbox(spark, tmp_path, "scrapes"), Dashboard(spark, tmp_path)
+    archive, targets = SampleArchive(spark, tmp_path / "archive"), load(spark, awkward_dir, "scrape_targets")
+    samples = [("up", {}, at(hour * awkward.HOUR), 1.0) for hour in range(4)]
+    dashboard.samples.append(spark.createDataFrame(samples, TABLES["metric_samples"]))
+    with dashboard.follow_scrapes(inbox.stream, targets, clock=lambda: at(15 * awkward.HOUR), archive=archive) as idle:
+        idle.drain()
+    assert rows(archive.read(), "period_start") + rows(dashboard.samples.read(), "ts") == [row[2:3] for row in samples]
+    assert dashboard.samples.read().count() == 2
+
+
 def test_readers_and_the_latest_price_work_on_streams(spark, tmp_path, awkward_dir):
     records, scrapes = Inbox(spark, tmp_path, "topic_records"), Inbox(spark, tmp_path, "scrapes")
     records.deliver(SHUFFLED["topic_records"])

@@ -9,16 +9,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweir import schemas
-from tickweir.defaults import KEYED_PARTITIONS, KEYED_TOPIC, STALL_GAP, TICK_TOPIC
+from tickweir.defaults import DAY, KEYED_PARTITIONS, KEYED_TOPIC, SAMPLE_LATENESS, SAMPLE_MAX_AGE, STALL_GAP, TICK_TOPIC
 from tickweir.operators.wire import decode_capture
-from tickweir.sources.captures import read_files, read_frames, spread
+from tickweir.sources.archive import SampleArchive
+from tickweir.sources.captures import read_files, read_frames, read_samples, spread
+from tickweir.sources.export import HistoryExport
 from tickweir.sources.keyed_topic import KeyedTopic
-from tickweir.sources.stores import TARGET_FILE_BYTES
+from tickweir.sources.stores import TARGET_FILE_BYTES, History, sample_store
 from tickweir.sources.table import Table
 from tickweir.sources.topic import broker_options, read_topic
 from tickweir.streaming.bars import RevisedBars
 from tickweir.streaming.consumers import Application, HistoryConsumer, PriceConsumer
-from tickweir.streaming.dashboard import Dashboard, wall_clock
+from tickweir.streaming.dashboard import ClosedThroughput, Dashboard, wall_clock
 from tickweir.streaming.producer import Producer
 from tickweir.streaming.recovery import Recovery
 from tickweir.streaming.service import Service
@@ -106,9 +108,53 @@ def watch(
 
 
 def monitor(spark: SparkSession, source: str, targets: str, home: str, topic: str = TICK_TOPIC) -> Service:
-    """Take in scrapes, keep 12 hours of samples and refresh the throughput panels every ten seconds."""
+    """Take in scrapes, refresh the throughput panels every ten seconds, and archive samples after 12 hours."""
     scrapes = read_files(spark, source, schemas.SCRAPES, streaming=True, **FILE_BATCH)
-    return Dashboard(spark, home, topic).follow_scrapes(scrapes, read_files(spark, targets, schemas.TARGETS))
+    known, summaries = read_files(spark, targets, schemas.TARGETS), SampleArchive(spark, f"{home}/sample_archive")
+    return Dashboard(spark, home, topic).follow_scrapes(scrapes, known, archive=summaries)
+
+
+def keep_throughput(
+    spark: SparkSession,
+    source: str,
+    targets: str,
+    home: str,
+    topic: str = TICK_TOPIC,
+    lateness: timedelta = SAMPLE_LATENESS,
+) -> Service:
+    """Take in scrapes and append each minute's throughput once it is final."""
+    samples = read_samples(spark, source, read_files(spark, targets, schemas.TARGETS), streaming=True, **FILE_BATCH)
+    return ClosedThroughput(spark, home, topic, lateness).start(samples)
+
+
+def archive(
+    spark: SparkSession,
+    home: str,
+    target: str | None = None,
+    now: datetime | None = None,
+    max_age: timedelta = SAMPLE_MAX_AGE,
+) -> DataFrame:
+    """Move the expired samples into an archive of five-minute summaries, as ``monitor`` does, and show that."""
+    summaries = SampleArchive(spark, target or f"{home}/sample_archive")
+    summaries.run(sample_store(spark, home), now or wall_clock(), max_age)
+    return summaries.read()
+
+
+def prices(spark: SparkSession, home: str) -> DataFrame:
+    """Show each symbol's latest price."""
+    return PriceConsumer(spark, home).prices.read().orderBy("symbol")
+
+
+def ticks(
+    spark: SparkSession,
+    home: str,
+    symbols: Sequence[str] | None = None,
+    now: datetime | None = None,
+    span: timedelta = DAY,
+) -> DataFrame:
+    """Show the history's ticks of the last 24 hours, reading only their dates and symbols."""
+    now = now or wall_clock()
+    return HistoryConsumer(spark, home).history.during(now - span, now, symbols)
 
 
 def panels(spark: SparkSession, home: str) -> DataFrame:
@@ -159,6 +205,11 @@ def compact(spark: SparkSession, home: str, file_bytes: int = TARGET_FILE_BYTES)
     return history.files()
 
 
+def export(spark: SparkSession, history: str, target: str) -> list[str]:
+    """Bring a folder of plain Parquet files up to date with a history table, and list the dates written."""
+    return HistoryExport(spark, target).update(History(spark, history))
+
+
 def show(spark: SparkSession, table: str) -> DataFrame:
     """Read any stored table."""
     return Table.open(spark, table).read()
@@ -170,7 +221,7 @@ def rewrite(spark: SparkSession, table: str) -> None:
 
 
 def unused(spark: SparkSession, table: str) -> str:
-    """List the folders that a table no longer needs."""
+    """List the files and folders that a table no longer needs."""
     return "\n".join(Table.open(spark, table).unused())
 
 

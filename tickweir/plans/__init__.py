@@ -10,3 +10,6 @@ from datetime import datetime, timezone
 # The defaults that describe the recorded data set: the instant at which it ends, and its cash asset.
 AS_OF = datetime(2024, 3, 10, 6, tzinfo=timezone.utc)
 CASH = "DOLQ"
+# Its history ends a day earlier, and this instant leaves about a quarter of it still to come.
+HISTORY_END = datetime(2024, 3, 9, 6, tzinfo=timezone.utc)
+FIRST_EXPORT = datetime(2024, 3, 8, tzinfo=timezone.utc)

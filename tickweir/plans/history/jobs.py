@@ -1,14 +1,19 @@
 """Jobs that build tables from ``tick_history`` and ``topic_records``."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweir import commands
+from tickweir.defaults import DAY
 from tickweir.operators import frames, prices
 from tickweir.operators.wire import split_ticks, with_event_time
+from tickweir.plans import FIRST_EXPORT, HISTORY_END
 from tickweir.schemas import PLACE_COLUMNS, TICK_COLUMNS
-from tickweir.session import work_folder
+from tickweir.session import materialize, work_folder
 from tickweir.sources.dataset import load, load_decoded
+from tickweir.sources.export import HistoryExport
 from tickweir.sources.stores import History, LatestPrices
 from tickweir.sources.table import Batch
 from tickweir.streaming.consumers import HistoryConsumer, PriceConsumer
@@ -46,11 +51,11 @@ def history_backfill_merge(spark: SparkSession, data_dir: str, home: str | None
     consumer = HistoryConsumer(spark, home or work_folder(spark, "backfill"))
     history = consumer.history
     history.add(with_event_time(load(spark, data_dir, "tick_history")), Batch("initial-load", 0))
-    before = set(history.folders())
+    before = set(history.parts())
     consumer.backfill(load_decoded(spark, data_dir))
 
-    old = history.read_folders(before).withColumn("added", F.lit(False))
-    new = history.read_folders(set(history.folders()) - before).withColumn("added", F.lit(True))
+    old = history.read_parts(before).withColumn("added", F.lit(False))
+    new = history.read_parts(set(history.parts()) - before).withColumn("added", F.lit(True))
     counts = ("count_if(NOT added) AS ticks_before", "count_if(added) AS ticks_added", "count(*) AS ticks_after")
     return old.union(new).groupBy("trade_date", "symbol").agg(*map(F.expr, counts))
 
@@ -59,20 +64,36 @@ def history_compaction(spark: SparkSession, data_dir: str, home: str | None = No
     """Load the history in several appends, compact it, and report each date's contents and files."""
     history = History(spark, f"{home or work_folder(spark, 'compaction')}/history")
     history.load_in_parts(load(spark, data_dir, "tick_history"), appends)
-    before = history.files().selectExpr("trade_date", "files AS files_before")
+    before = materialize(history.files().selectExpr("trade_date", "files AS files_before"))
     history.compact()
     after = history.files().selectExpr("trade_date", "files AS files_after")
-    contents = (
-        history.read()
-        .groupBy("trade_date")
-        .agg(
-            F.count("*").alias("ticks"),
-            F.count_distinct("symbol").alias("symbols"),
-            F.min("trade_ts").alias("first_ts"),
-            F.max("trade_ts").alias("last_ts"),
-        )
-    )
-    return contents.join(before, "trade_date").join(after, "trade_date")
+    return _contents_by_date(history.read()).join(before, "trade_date").join(after, "trade_date")
+
+
+def history_export(spark: SparkSession, data_dir: str, first_export: datetime = FIRST_EXPORT) -> DataFrame:
+    """Export the history as plain files, and again once it has grown and been compacted.
+
+    Returns what another program finds in the folder after each export, and which dates that export wrote.
+    """
+    home, ticks = work_folder(spark, "export"), load(spark, data_dir, "tick_history")
+    history, export = History(spark, f"{home}/history"), HistoryExport(spark, f"{home}/export")
+
+    def exported(number: int) -> DataFrame:
+        written = F.col("trade_date").cast("string").isin(export.update(history)).alias("written")
+        return _contents_by_date(export.read()).select(F.lit(number).alias("export_no"), "*", written)
+
+    history.add(ticks.where(F.col("received_at") < first_export))
+    first = materialize(exported(1))
+    history.add(ticks.where(F.col("received_at") >= first_export))
+    history.compact()
+    return first.union(exported(2))
+
+
+def recent_ticks(spark: SparkSession, data_dir: str, now: datetime = HISTORY_END, span: timedelta = DAY) -> DataFrame:
+    """Store the history, and read back the ticks of the last 24 hours without opening any other date."""
+    home = work_folder(spark, "history")
+    write_history(spark, data_dir, home)
+    return commands.ticks(spark, home, now=now, span=span).drop(*PLACE_COLUMNS)
 
 
 def latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +124,14 @@ def latest_price_upsert(spark: SparkSession, data_dir: str, home: str | None = N
     return after.join(before, "symbol", "left").selectExpr("symbol", "new.*", outcome)
 
 
+def _contents_by_date(ticks: DataFrame) -> DataFrame:
+    return ticks.groupBy("trade_date").agg(
+        F.count("*").alias("ticks"),
+        F.count_distinct("symbol").alias("symbols"),
+        F.min("trade_ts").alias("first_ts"),
+        F.max("trade_ts").alias("last_ts"),
+    )
+
+
 def _replay(spark: SparkSession, data_dir: str, home: str) -> Replay:
     return Replay(f"{home}/replay", records=(load(spark, data_dir, "topic_records"), "sent_at"))

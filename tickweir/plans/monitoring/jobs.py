@@ -5,8 +5,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweir import schemas
-from tickweir.defaults import CURRENT_RANGE, DASHBOARD_SPAN, OFFSET_METRIC, SAMPLE_MAX_AGE, SERIES_RANGE, TICK_TOPIC
+from tickweir import commands, schemas
+from tickweir.defaults import (
+    CURRENT_RANGE,
+    DASHBOARD_SPAN,
+    OFFSET_METRIC,
+    SAMPLE_LATENESS,
+    SAMPLE_MAX_AGE,
+    SERIES_RANGE,
+    TICK_TOPIC,
+)
 from tickweir.functions.labels import label_set, series_text
 from tickweir.models import anomalies, forecasts
 from tickweir.operators import exposition, hosts, offsets, retention, series, throughput
@@ -15,7 +23,7 @@ from tickweir.session import cached, work_folder
 from tickweir.sources import captures
 from tickweir.sources.dataset import load, table_path
 from tickweir.sources.stores import sample_store, scrape_quarantine
-from tickweir.streaming.dashboard import Dashboard
+from tickweir.streaming.dashboard import ClosedThroughput, Dashboard
 from tickweir.streaming.replay import Replay
 
 
@@ -51,6 +59,20 @@ def sample_retention(
     return hosts.block_contents(store.read())
 
 
+def sample_archive(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    max_age: timedelta = SAMPLE_MAX_AGE,
+    every: timedelta = timedelta(hours=6),
+) -> DataFrame:
+    """Store the samples, move the expired ones into five-minute summaries in two runs, and return the archive."""
+    home = work_folder(spark, "samples")
+    sample_store(spark, home).append(_samples(spark, data_dir))
+    commands.archive(spark, home, now=now - every, max_age=max_age)
+    return commands.archive(spark, home, now=now, max_age=max_age)
+
+
 def time_range(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The raw samples of all metrics in the dashboard's 24 hours."""
     return series.name_series(retention.time_range(_samples(spark, data_dir), now))
@@ -157,6 +179,15 @@ def throughput_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.line.read()
 
 
+def closed_throughput_stream(spark: SparkSession, data_dir: str, lateness: timedelta = SAMPLE_LATENESS) -> DataFrame:
+    """Emit each minute of the dashboard's line once, five minutes after it ends, from Spark's state alone."""
+    home = work_folder(spark, "throughput")
+    replay = Replay(f"{home}/replay", samples=(_samples(spark, data_dir), "ts"))
+    closed = ClosedThroughput(spark, home, lateness=lateness)
+    replay.play(lambda: closed.start(replay.stream("samples")))
+    return closed.line.read()
+
+
 def scrapes_to_dashboard_stream(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run monitoring as one service from raw scrapes, and return both panels as they stand at ``now``."""
     home = work_folder(spark, "dashboard")

@@ -5,9 +5,19 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickweir.defaults import DASHBOARD_REFRESH, DASHBOARD_SPAN, SAMPLE_BLOCK, SAMPLE_MAX_AGE, TICK_TOPIC
+from tickweir.defaults import (
+    DASHBOARD_REFRESH,
+    DASHBOARD_SPAN,
+    DAY,
+    SAMPLE_BLOCK,
+    SAMPLE_LATENESS,
+    SAMPLE_MAX_AGE,
+    TICK_TOPIC,
+)
+from tickweir.functions.amounts import is_finite
+from tickweir.functions.instants import EPOCH, interval
 from tickweir.operators.exposition import parse_scrapes, split_samples
-from tickweir.operators.retention import retain_by_age, time_range
+from tickweir.operators.retention import retain_by_age
 from tickweir.operators.throughput import (
     LOOKBACK,
     PANEL,
@@ -17,10 +27,11 @@ from tickweir.operators.throughput import (
     throughput_line,
 )
 from tickweir.session import cached
+from tickweir.sources.archive import SampleArchive
 from tickweir.sources.stores import sample_store, scrape_quarantine
 from tickweir.sources.table import Batch, PeriodTable
 from tickweir.streaming.revisions import reach_of
-from tickweir.streaming.service import Service, each_batch, on_schedule
+from tickweir.streaming.service import Service, append_results, each_batch, on_schedule
 
 
 def wall_clock() -> datetime:
@@ -59,8 +70,12 @@ class Dashboard:
         every: timedelta = DASHBOARD_REFRESH,
         max_age: timedelta = SAMPLE_MAX_AGE,
         clock: Callable[[], datetime] = wall_clock,
+        archive: SampleArchive | None = None,
     ) -> Service:
-        """Take in raw scrapes and refresh both panels ``every`` so often. Samples expire even while none arrive."""
+        """Take in raw scrapes and refresh both panels ``every`` so often.
+
+        Samples expire a block at a time, even while none arrive. With an ``archive`` they are summarized first.
+        """
 
         def take(rows: DataFrame, batch: Batch) -> None:
             with cached(parse_scrapes(rows, targets)) as parsed:
@@ -73,9 +88,13 @@ class Dashboard:
 
         def expire() -> None:
             # The oldest sample that is still accepted needs its lookback to revise its minutes.
-            self.samples.expire(clock(), max_age + LOOKBACK)
+            now, age = clock(), max_age + LOOKBACK
+            if archive:
+                archive.run(self.samples, now, age + (now - age - EPOCH) % SAMPLE_BLOCK)
+            else:
+                self.samples.expire(now, age)
             for table in (self.line, self.number):
-                table.expire(clock(), max(DASHBOARD_SPAN, max_age + LOOKBACK))
+                table.expire(now, max(DASHBOARD_SPAN, age))
 
         return Service.of(
             lambda: each_batch(scrapes, take, f"{self.home}/checkpoints/scrapes", every),
@@ -84,8 +103,9 @@ class Dashboard:
 
     def panels(self, now: datetime) -> DataFrame:
         """What the dashboard shows at ``now``: the ``line`` of the last 24 hours and the ``current`` number."""
-        line = time_range(self.line.read(), now).selectExpr("'line' AS panel", "*")
-        return line.unionByName(latest_reading(self.number.read(), now).selectExpr("'current' AS panel", "*"))
+        line, rates = (table.during(now - DASHBOARD_SPAN, now) for table in (self.line, self.number))
+        current = latest_reading(rates, now).selectExpr("'current' AS panel", "*")
+        return line.selectExpr("'line' AS panel", "*").unionByName(current)
 
     def _refresh(self, offsets: DataFrame, panels: dict[PeriodTable, Callable], batch: Batch) -> None:
         reach = reach_of(offsets, "ts", SAMPLE_BLOCK, ahead=LOOKBACK)
@@ -97,3 +117,23 @@ class Dashboard:
         for table, compute in panels.items():
             kept = table.read(reach.periods).where(~affected)
             table.replace(compute(inputs, self.topic).where(affected).unionByName(kept), reach.periods, batch)
+
+
+class ClosedThroughput:
+    """The dashboard's line for consumers that cannot take a value back, such as alerting rules.
+
+    Each minute is appended once, when a sample has arrived that is ``lateness`` newer. No sample is stored: Spark's
+    state holds the open ranges, and its progress reports count the samples that came too late.
+    """
+
+    def __init__(self, spark: SparkSession, home: str, topic: str = TICK_TOPIC, lateness: timedelta = SAMPLE_LATENESS):
+        self.home = home
+        self.topic = topic
+        self.lateness = lateness
+        self.line = PeriodTable(spark, f"{home}/closed_throughput", PANEL, "ts", DAY)
+
+    def start(self, samples: DataFrame) -> Service:
+        """Consume samples that arrive in order of time, give or take less than ``lateness``."""
+        offsets = select_offsets(samples, self.topic).where(is_finite("sample_value"))
+        line = throughput_line(offsets.withWatermark("ts", interval(self.lateness)), self.topic)
+        return append_results(line, self.line, f"{self.home}/checkpoints/closed_throughput")
