@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.samples import ODD_DOCUMENTS, documents, recorded
 from tests.support import data_dir
 from tickweir.llm import jobs, packing, tokens
-from tickweir.llm.packing import LevelArray, Piece, fill_windows
+from tickweir.llm.packing import LevelArray, Piece, moved, place_documents
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +27,16 @@ def encoder():
     return tokens.Encoder(Tokenizer.from_file(tokens.default_tokenizer_file()).to_str())
 
 
-def whole(doc_id: int, length: int) -> Piece:
-    return Piece(doc_id, 0, length, np.arange(length, dtype="<u4").tobytes())
+def counting(length: int) -> bytes:
+    return np.arange(length, dtype="<u4").tobytes()
+
+
+def packed_lengths(lengths: list[int], capacity: int, min_gap: int) -> list[Piece]:
+    levels, moves = LevelArray(capacity), defaultdict(list)
+    placed = list(place_documents(enumerate(map(counting, lengths)), levels))
+    for move in levels.drain(min_gap):
+        moves[move.donor].append(move)
+    return [new for old in placed for new in moved(old, moves[old.sequence_id])]
 
 
 def fill_levels(pieces) -> list[int]:
@@ -52,31 +60,35 @@ def test_each_placement_minimizes_the_sum_of_squared_counts(lengths):
     for length in lengths:
         choices = [level for level in range(12 - length + 1) if level == 0 or levels.counts[level]]
         assert levels.best_level(length) == min(choices, key=lambda level: (squares_after(level, length), -level))
-        levels.place(whole(0, length))
+        levels.place(length)
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 50), max_size=40), st.integers(1, 16), st.integers(1, 20))
-def test_every_id_lies_in_exactly_one_piece(lengths, min_gap, max_open):
-    windows = list(fill_windows((whole(*item) for item in enumerate(lengths)), 16, min_gap, max_open))
-    assert all(0 < sum(piece.length for piece in window) <= 16 for window in windows)
+@given(st.lists(st.integers(1, 50), max_size=40), st.integers(1, 16))
+def test_every_id_lies_in_exactly_one_piece(lengths, min_gap):
+    pieces = packed_lengths(lengths, 16, min_gap)
+    assert all(0 < level <= 16 for level in fill_levels(pieces))
     found = defaultdict(bytes)
-    for piece in sorted(piece for window in windows for piece in window):
-        assert piece.start * 4 == len(found[piece.doc_id]) and piece.length
+    for piece in sorted(pieces):
+        assert piece.start * 4 == len(found[piece.doc_id]) and piece.length * 4 == len(piece.ids)
         found[piece.doc_id] += piece.ids
-    assert found == {doc_id: whole(doc_id, length).ids for doc_id, length in enumerate(lengths)}
+    assert found == dict(enumerate(map(counting, lengths)))
 
 
 def test_the_rule_alone_leaves_little_padding():
     lengths = random.Random(0).choices(range(1, 65), k=5000)
-    windows = list(fill_windows((whole(*item) for item in enumerate(lengths)), 100, min_gap=100, max_open=10_000))
-    assert sum(map(len, windows)) == len(lengths)
-    assert sum(lengths) > 0.99 * 100 * len(windows)
+    pieces = packed_lengths(lengths, 100, min_gap=100)
+    assert len(pieces) == len(lengths)
+    assert sum(lengths) > 0.99 * 100 * len(fill_levels(pieces))
+
+
+def test_any_number_of_windows_wait_for_the_documents_that_fill_them():
+    pieces = packed_lengths([1100] * 9000 + [948] * 9000, 2048, min_gap=16)
+    assert len(pieces) == 18_000 and fill_levels(pieces) == [2048] * 9000
 
 
 def test_copies_that_never_fit_together_are_cut_to_fill_the_windows():
-    windows = list(fill_windows((whole(doc_id, 60) for doc_id in range(1000)), 100, min_gap=1, max_open=50))
-    assert len(windows) == 600
+    assert fill_levels(packed_lengths([60] * 1000, 100, min_gap=1)) == [100] * 600
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -4,8 +4,10 @@ The rule is that of Csirik et al., "On the Sum-of-Squares Algorithm for Bin Pack
 partly filled windows spread over all fill levels, so that most documents find a gap that they close exactly.
 """
 
+from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,45 +16,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweir.llm.batches import pieces
+from tickweir.llm.batches import as_batches, as_rows, pieces
 from tickweir.llm.tokens import ID, Encoder, default_tokenizer_file
 
 SEQUENCE_TOKENS = 2048
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
-_ROWS_PER_BATCH = 2048
+_PIECES = ", ".join(f"{name} BIGINT" for name in _NUMBERS) + ", ids BINARY"
+_ARROW_PIECES = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary()})
 
 
 class Piece(NamedTuple):
-    """Consecutive ids of a document, after its first ``start``."""
+    """Consecutive ids of a document, after its first ``start``, and where in which sequence they lie."""
 
     doc_id: int | None
     start: int
+    length: int
     doc_tokens: int
+    sequence_id: int
+    offset: int
     ids: bytes
 
-    @property
-    def length(self) -> int:
-        """The number of ids."""
-        return len(self.ids) // ID.itemsize
 
-    def part(self, start: int, stop: int) -> "Piece":
-        """The ids from ``start`` up to ``stop``, counted within this piece."""
-        ids = self.ids[start * ID.itemsize : stop * ID.itemsize]
-        return Piece(self.doc_id, self.start + start, self.doc_tokens, ids)
+class Move(NamedTuple):
+    """The ids of one window from ``start`` on go to another, at ``offset``."""
 
-
-Window = list[Piece]
+    donor: int
+    start: int
+    receiver: int
+    offset: int
 
 
 class LevelArray:
-    """The partly filled windows by fill level. Empty and full windows are not counted."""
+    """The numbers of the partly filled windows by fill level. Empty and full windows are not counted."""
 
     def __init__(self, capacity: int):
         self.capacity = capacity
         self.counts = np.zeros(capacity + 1, np.int32)
-        self.n_open = 0
-        self._windows: list[list[Window]] = [[] for _ in range(capacity)]
+        self._windows = [array("q") for _ in range(capacity)]
+        self._numbers = count()
 
     def best_level(self, length: int) -> int:
         """The level at which ``length`` more ids leave the least sum of squared counts; the fullest of equals.
@@ -66,51 +68,54 @@ class LevelArray:
         leaving[0] = arriving[-1] = 0
         return highest - int((leaving + arriving)[::-1].argmin())
 
-    def place(self, piece: Piece) -> Window | None:
-        """Put a piece where it belongs, and return its window if that is now full."""
-        level = self.best_level(piece.length)
-        window = self._take(level) if level else []
-        window.append(piece)
-        level += piece.length
-        if level == self.capacity:
-            return window
-        self._windows[level].append(window)
-        self.counts[level] += 1
-        self.n_open += 1
-        return None
-
-    def drain(self, min_gap: int) -> Iterator[Window]:
-        """Close every window, cutting up the emptiest to fill the others' gaps of ``min_gap`` ids or more."""
-        levels = np.repeat(np.arange(self.capacity + 1), self.counts)[::-1]
+    def place(self, length: int) -> tuple[int, int]:
+        """Make room for ``length`` ids, and return their window's number and their offset in it."""
+        level = self.best_level(length)
+        window = self._take(level) if level else next(self._numbers)
+        if level + length < self.capacity:
+            self._windows[level + length].append(window)
+            self.counts[level + length] += 1
+        return window, level
+
+    def drain(self, min_gap: int) -> Iterator[Move]:
+        """Close every window, cutting the ends off the emptiest to fill the others' gaps of ``min_gap`` or more."""
+        levels = np.repeat(np.arange(self.capacity + 1), self.counts)[::-1].tolist()
         windows = [self._take(level) for level in levels]
-        for done, window in enumerate(windows, 1):
-            gap = self.capacity - sum(piece.length for piece in window)
-            while gap >= min_gap and len(windows) > done:
-                piece = windows[-1].pop()
-                if piece.length > gap:
-                    windows[-1].append(piece.part(gap, piece.length))
-                elif not windows[-1]:
-                    windows.pop()
-                window.append(piece.part(0, gap))
-                gap -= window[-1].length
-            yield window
-
-    def _take(self, level: int) -> Window:
+        for done, (window, level) in enumerate(zip(windows, levels), 1):
+            while self.capacity - level >= min_gap and len(levels) > done:
+                taken = min(self.capacity - level, levels[-1])
+                levels[-1] -= taken
+                yield Move(windows[len(levels) - 1], levels[-1], window, level)
+                level += taken
+                if not levels[-1]:
+                    levels.pop()
+
+    def _take(self, level: int) -> int:
         self.counts[level] -= 1
-        self.n_open -= 1
         return self._windows[level].pop()
 
 
-def fill_windows(documents: Iterable[Piece], capacity: int, min_gap: int, max_open: int) -> Iterator[Window]:
-    """Pack a stream of whole documents, holding at most ``max_open`` windows at a time."""
-    levels = LevelArray(capacity)
-    for document in documents:
-        for start in range(0, document.length, capacity):
-            if full := levels.place(document.part(start, start + capacity)):
-                yield full
-        if levels.n_open >= max_open:
-            yield from levels.drain(min_gap)
-    yield from levels.drain(min_gap)
+def place_documents(documents: Iterable[tuple[int | None, bytes]], levels: LevelArray) -> Iterator[Piece]:
+    """The pieces of a stream of ``(doc_id, ids)``, each as soon as it has its place."""
+    for doc_id, ids in documents:
+        doc_tokens = len(ids) // ID.itemsize
+        for start in range(0, doc_tokens, levels.capacity):
+            length = min(levels.capacity, doc_tokens - start)
+            own = ids[start * ID.itemsize : (start + length) * ID.itemsize]
+            yield Piece(doc_id, start, length, doc_tokens, *levels.place(length), own)
+
+
+def moved(piece: Piece, moves: Iterable[Move]) -> Iterator[Piece]:
+    """What becomes of a piece under the moves out of its window, in their order."""
+    for move in moves:
+        staying = max(move.start - piece.offset, 0)
+        if staying < piece.length:
+            place = move.receiver, move.offset + piece.offset + staying - move.start
+            head, tail = piece.ids[: staying * ID.itemsize], piece.ids[staying * ID.itemsize :]
+            yield Piece(piece.doc_id, piece.start + staying, piece.length - staying, piece.doc_tokens, *place, tail)
+            piece = piece._replace(length=staying, ids=head)
+    if piece.length:
+        yield piece
 
 
 def pack(
@@ -119,20 +124,19 @@ def pack(
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = 1,
     min_gap: int = 16,
-    max_open: int = 8192,
 ) -> DataFrame:
     """Tokenize ``(doc_id, text)`` rows and pack them into sequences of at most ``capacity`` ids.
 
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` (in the sequence) and ``ids``. Every id lies in exactly one piece. A document is
-    cut only if it is longer than a sequence, or to fill a gap of ``min_gap`` or more that no later document can
-    fill, because the partition ends or ``max_open`` windows wait. A ``min_gap`` of ``capacity`` turns that off.
+    cut only if it is longer than a sequence, or to fill a gap of ``min_gap`` or more that is left when its
+    partition ends. A ``min_gap`` of ``capacity`` turns that off.
 
     Each partition is packed by itself in order of id, so nothing is shuffled and a repeated task gives the same
-    sequences. Sequence ids are unique but not consecutive.
+    sequences. A task remembers one number for each open window. Sequence ids are unique but not consecutive.
 
-    A null or empty text is just ``end_id``. Null ids and repeated rows are packed like any other row. Other
-    columns are ignored, and no documents give no pieces.
+    A null or empty text is just ``end_id``, and a very long one fills many sequences. Null ids and repeated rows
+    are packed like any other row. Other columns are ignored, and no documents give no pieces.
     """
     if capacity < 1 or min_gap < 1:
         raise ValueError("capacity and min_gap must be positive")
@@ -141,23 +145,24 @@ def pack(
     per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     end = np.array([end_id], ID).tobytes()
 
-    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
+    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
         held = per_worker.value
         if "encoder" not in held:
             held["encoder"] = Encoder(held["definition"])
         for batch in pieces(batches, "text"):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), held["encoder"].encode(batch["text"])):
-                yield Piece(doc_id, 0, len(ids) // ID.itemsize + 1, ids + end)
+                yield doc_id, ids + end
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _rows(fill_windows(tokenize(batches), capacity, min_gap, max_open))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            *numbers, ids = zip(*chunk)
-            columns = [*(pa.array(values, pa.int64()) for values in numbers), pa.array(ids, pa.binary())]
-            yield pa.record_batch(columns, [*_NUMBERS, "ids"])
+        levels = LevelArray(capacity)
+        yield from as_batches(place_documents(tokenize(batches), levels), _ARROW_PIECES)
+        moves = np.array(list(levels.drain(min_gap)), np.int64).tobytes()
+        yield from as_batches(iter([Piece(None, 0, 0, 0, -1, 0, moves)]), _ARROW_PIECES)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
-    packed = ordered.mapInArrow(pack_partition, ", ".join(f"{name} BIGINT" for name in _NUMBERS) + ", ids BINARY")
+    # The last row carries the closing moves. Spark's sort, which can spill, brings it before the pieces it concerns.
+    placed = ordered.mapInArrow(pack_partition, _PIECES).sortWithinPartitions("sequence_id")
+    packed = placed.mapInArrow(_fill_gaps, _PIECES)
     return packed.withColumn("sequence_id", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("sequence_id"))
 
 
@@ -177,9 +182,16 @@ def assemble(packed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0
     )
 
 
-def _rows(windows: Iterable[Window]) -> Iterator[tuple]:
-    for sequence_id, window in enumerate(windows):
-        offset = 0
-        for piece in window:
-            yield piece.doc_id, piece.start, piece.length, piece.doc_tokens, sequence_id, offset, piece.ids
-            offset += piece.length
+def _fill_gaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry out the moves that a partition's first row lists."""
+    moves = defaultdict(list)
+    for number, batch in enumerate(batches):
+        if number == 0:
+            listed = np.frombuffer(batch["ids"][0].as_py(), np.int64).reshape(-1, len(Move._fields))
+            for move in map(Move._make, listed.tolist()):
+                moves[move.donor].append(move)
+            batch = batch[1:]
+        gives = np.array([window in moves for window in batch["sequence_id"].to_pylist()], bool)
+        yield batch.filter(~gives)
+        donated = (Piece(**row) for row in as_rows([batch.filter(gives)]))
+        yield from as_batches((new for old in donated for new in moved(old, moves[old.sequence_id])), _ARROW_PIECES)
