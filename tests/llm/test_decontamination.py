@@ -67,16 +67,30 @@ def test_a_stored_index_gives_phrases_and_near_phrases_whatever_its_segments_and
         assert found == [(1, "1", 1, 5, 2, 2), (2, "1", 0, 4, 1, 0), (4, "2", 2, 4, 1, 1)]
 
 
-def test_items_of_many_blocks_stay_on_the_executors(spark, monkeypatch):
+def test_many_blocks_of_items_take_one_pass_and_no_loop_in_the_caller(spark, monkeypatch):
     texts = [(n, f"question {n} has answer {n}") for n in range(20)]
     index, items = decontamination.build_index(documents(spark, texts)), documents(spark, texts, ITEMS)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
     with monkeypatch.context() as patch:
         for owner, name in [(type(items), "toLocalIterator"), (type(spark.sparkContext), "broadcast")]:
-            patch.setattr(owner, name, lambda *_: pytest.fail("The items left the executors"))
-        matches = decontamination.find_matches(index, items, block_bytes=30)
+            patch.setattr(owner, name, lambda *_: pytest.fail("The items passed through the caller's process"))
+        matches = decontamination.find_matches(index.mapInArrow(counted, index.schema), items, block_bytes=30)
+    assert reads.value == index.count()
     assert_rows(matches.select("doc_id", "item_id", "start", "end"), [(n, str(n), 0, 5) for n, _ in texts])
 
 
+def test_a_suite_too_large_for_one_pass_loses_no_match(spark):
+    texts = [(n, f"question {n} has answer {n}") for n in range(20)]
+    index, items = decontamination.build_index(documents(spark, texts)), documents(spark, texts, ITEMS)
+    assert rows(decontamination.find_matches(index, items, block_bytes=6), "doc_id") == [(n,) for n, _ in texts]
+
+
 def test_only_the_contaminated_rows_go_even_if_ids_repeat(spark):
     clean = [(1, "another text"), (None, "fine"), (2, None)]
     docs = documents(spark, [(1, "the leaked answer"), (None, "Leaked answer!"), *clean])

@@ -5,6 +5,8 @@ by document, not by term: building and searching it shuffle nothing, and a frequ
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,17 @@ _POSITION = np.dtype("<u4")
 # Segments are large rows, so the writer must look at its size after each of them.
 _LAYOUT = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 _MAX_CANDIDATES = 2**19
-_BLOCKS_PER_SHARE = 16
+# A share of the items is meant to fit one pass over the index, with room for chance.
+_BLOCKS_PER_SHARE, _BLOCKS_PER_PASS = 30, 32
+_SEGMENTS_AT_HAND = 8
 
 
 def build_index(docs: DataFrame, path: str | None = None, segment_bytes: int = PIECE_BYTES) -> DataFrame:
     """Store the postings of every word of ``(doc_id, text)`` rows at ``path``, or else in the shared folder.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Null has no words.
-    Each row is a document of its own under a ``row_id``, also if its ``doc_id`` is null or repeated.
+    Each row is a document of its own under a ``row_id``, also if its ``doc_id`` is null or repeated. A text longer
+    than ``segment_bytes`` is indexed whole, in a segment of its own.
     """
     path = path or work_folder(docs.sparkSession, "postings")
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), *identity(), "text")
@@ -58,24 +63,26 @@ def find_matches(
     one item make one row: the document, ``item_id`` as text, the word positions ``start`` and ``end`` (exclusive),
     and the numbers of occurrences, ``n_windows``, and of exact ones, ``n_exact``.
 
-    Items are stored in blocks of about ``block_bytes``, and a task searches one part of the index for one block. An
-    item without words matches nothing, and a null ``item_id`` reads as the empty text.
+    Items are cut into blocks of about ``block_bytes``. A task decodes its segments once and runs up to 32 blocks past
+    them, which Spark sends along with the task; only a suite larger than that takes further passes. An item without
+    words matches nothing, and a null ``item_id`` reads as the empty text.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = windows = None
-        for batch in batches:
-            for row, number in enumerate(batch["block"].to_pylist()):
-                pair = batch.slice(row, 1)
-                if number != block:
-                    block, windows = number, _Windows(pair["items"].flatten(), window)
-                yield from _Search(pair, windows, slop).spans()
+        rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        for first in islice(rows, 1):
+            segments = map(_Segment, chain([first], rows))
+            while at_hand := list(islice(segments, _SEGMENTS_AT_HAND)):
+                for block in first["blocks"].flatten():
+                    windows = _Windows(block.values, window)
+                    for segment in at_hand:
+                        yield from _Search(segment, windows, slop).spans()
 
-    # Under this hint each task reads its block from the shared folder; a broadcast would first collect them all.
-    pairs = index.crossJoin(_blocks(items, block_bytes).hint("shuffle_replicate_nl"))
-    return stored(pairs.mapInArrow(search, _MATCH), "matches")
+    opens_task = F.monotonically_increasing_id() % 2**33 == 0
+    passes = (index.withColumn("blocks", F.when(opens_task, some.scalar())) for some in _passes(items, block_bytes))
+    return stored(reduce(DataFrame.union, (rows.mapInArrow(search, _MATCH) for rows in passes)), "matches")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
@@ -118,8 +125,8 @@ def _invert(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({**segment, "positions": pa.array([postings.astype(_POSITION).tobytes()])})
 
 
-def _blocks(items: DataFrame, max_bytes: int) -> DataFrame:
-    """``(block, items)`` rows, one to a partition. Without its last item, a block has less than ``max_bytes``.
+def _passes(items: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """For each pass, one row with its blocks of items. Without its last item, a block has less than ``max_bytes``.
 
     Items are dealt into shares of a few blocks and numbered within these, so that no task sorts them all.
     """
@@ -135,8 +142,10 @@ def _blocks(items: DataFrame, max_bytes: int) -> DataFrame:
         .groupBy("share", "number")
         .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
     )
-    blocks = stored(grouped.select(F.struct("share", "number").alias("block"), "items"), "item-blocks")
-    return blocks.repartitionByRange(max(blocks.count(), 1), "block")
+    pass_name = F.expr(f"concat_ws('-', share, number DIV {_BLOCKS_PER_PASS}) AS pass")
+    blocks = stored(grouped.select(pass_name, "items"), "item-blocks")
+    names = [name for (name,) in blocks.select("pass").distinct().collect()]
+    return [blocks.where(F.col("pass") == name).agg(F.collect_list("items")) for name in names or [""]]
 
 
 class _Windows:
@@ -156,19 +165,26 @@ class _Windows:
         self.length = np.minimum(sizes[self.item], width)
 
 
+class _Segment:
+    """A decoded segment. A posting has its term in the upper half and its position in the lower, so all ascend."""
+
+    def __init__(self, row: pa.RecordBatch):
+        self.terms, self.frequencies = row["terms"].flatten(), row["frequencies"].flatten().to_numpy()
+        positions = np.frombuffer(row["positions"][0].as_buffer(), _POSITION)
+        self.postings = np.append(np.repeat(np.arange(len(self.terms)) << 32, self.frequencies) | positions, 2**62)
+        self.docs = pa.RecordBatch.from_struct_array(row["docs"].flatten())
+
+
 class _Search:
     """The search of one segment for the windows of which it has every word."""
 
-    def __init__(self, segment: pa.RecordBatch, windows: _Windows, slop: int):
-        frequencies = segment["frequencies"].flatten().to_numpy()
-        positions = np.frombuffer(segment["positions"][0].as_buffer(), _POSITION)
-        self._postings = np.append(np.repeat(np.arange(len(frequencies)) << 32, frequencies) | positions, 2**62)
+    def __init__(self, segment: _Segment, windows: _Windows, slop: int):
+        frequencies, self._postings, self._docs = segment.frequencies, segment.postings, segment.docs
         self._list_starts = offsets_of(frequencies)
-        self._docs = pa.RecordBatch.from_struct_array(segment["docs"].flatten())
         self._doc_starts = offsets_of(self._docs["n_words"].to_numpy())
         self._item_ids, self._slop = windows.item_ids, slop
 
-        terms = pc.index_in(windows.vocabulary, segment["terms"].flatten()).fill_null(-1).to_numpy()[windows.terms]
+        terms = pc.index_in(windows.vocabulary, segment.terms).fill_null(-1).to_numpy()[windows.terms]
         possible = (terms >= 0).all(axis=1)
         self._terms = terms[possible].astype(np.int64)
         self._item, self._length = windows.item[possible], windows.length[possible]
