@@ -104,7 +104,17 @@ def anchors(words: Words, window: int) -> Anchors:
         level, begins = level.join_pairs(is_left)
         parent = np.cumsum(begins) - 1
         climbing, first, last = climbing[rising], parent[inner_first[rising]], parent[inner_last[rising]]
+    return _stretches(names, text, place)
 
+
+def whole_windows(words: Words, window: int) -> Anchors:
+    """Like ``anchors``, with all of a window's words joined into its anchor: more names, but few needless matches."""
+    text, place = expand(np.maximum(np.diff(words.offsets) - window + 1, 0))
+    first = words.offsets[text] + place
+    return _stretches(_leading_names(Level.of(words), first, first + window - 1, window), text, place)
+
+
+def _stretches(names: np.ndarray, text: np.ndarray, place: np.ndarray) -> Anchors:
     is_new = place == 0
     is_new[1:] |= names[1:] != names[:-1]
     heads = np.flatnonzero(is_new)

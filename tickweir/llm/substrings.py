@@ -1,15 +1,14 @@
 """Removing the passages that a document repeats from an earlier one, exactly, through shared recompression symbols.
 
-1. Every window of words has an anchor made of its interior symbols. A window whose anchor occurs once is unique.
+1. Every window of words has an anchor made of its interior symbols. It is unique if no other text has that anchor.
 2. What is left is recompressed further and cut into pieces at its high-level symbols. The copies of a long repeat
    fall into the same pieces, which are compared by their words and removed whole from all but their first document.
-3. The distinct pieces go through the first step again. The few windows that they still share, at the edges of
-   repeats, are compared one by one.
+3. At the edges of repeats, distinct pieces still share windows. Those are found by name and compared one by one.
 
 Names only nominate and words decide, so names that collide cost time and never change the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,11 +58,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     texts = docs.select(rank.alias("key"), *identity(), "text")
     piece_id = F.unhex(F.sha2("text", 256)).alias("piece")
     with shuffles_released(docs.sparkSession):
-        found = stored(_pieces(_with_suspects(texts, window), window), "pieces")
-        distinct = stored(found.groupBy("text").agg(F.min(rank).alias("owner")), "distinct-pieces")
-        suspects = _with_suspects(distinct.withColumn("key", F.xxhash64("text")), window)
-        edges = _repeated_windows(stored(suspects.select(piece_id, "owner", "text", "spans"), "edges"), window)
-        verdicts = distinct.select(piece_id, "owner").join(edges, "piece", "left")
+        found = stored(_pieces(_with_suspects(texts, recompression.anchors, window), window), "pieces")
+        distinct = found.groupBy("text").agg(F.min(rank).alias("owner"))
+        distinct = stored(distinct.withColumn("key", F.monotonically_increasing_id()), "distinct-pieces")
+        edges = stored(_with_suspects(distinct, recompression.whole_windows, window), "edges")
+        verdicts = distinct.select("key", piece_id, "owner").join(_repeated_windows(edges, window), "key", "left")
 
         judged = attach(found.select("doc_id", "text_hash", "offset", "length", piece_id), verdicts, "piece")
         whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))
@@ -72,8 +71,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         return stored(_merged(removed, ["doc_id", "text_hash"], *bounds), "repeats")
 
 
-def _with_suspects(texts: DataFrame, window: int) -> DataFrame:
-    """The texts that have windows whose anchor occurs again, with the ``spans`` in which those windows start.
+def _with_suspects(texts: DataFrame, anchors: Callable[[Words, int], recompression.Anchors], window: int) -> DataFrame:
+    """The texts that have windows whose anchor occurs under another key, with the ``spans`` in which those start.
 
     Texts with the same ``key`` get each other's spans too, which only adds suspects.
     """
@@ -82,7 +81,7 @@ def _with_suspects(texts: DataFrame, window: int) -> DataFrame:
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            found = recompression.anchors(split_words(batch["text"], lower=False), window)
+            found = anchors(split_words(batch["text"], lower=False), window)
             if len(found.name):
                 yield _postings(found, batch["key"].to_numpy(), buckets)
 
@@ -96,18 +95,16 @@ def _with_suspects(texts: DataFrame, window: int) -> DataFrame:
 def _postings(found: recompression.Anchors, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
     """The anchors of a batch as one row of packed columns for each bucket of names.
 
-    A name that repeats within the batch is sent to its bucket once, without windows. Its windows are suspect already,
+    A name that texts of the batch share is sent to its bucket once, without windows. Its windows are suspect already,
     and travel in a negative bucket chosen by their text. So a passage in every document crowds no bucket.
     """
-    ordered = np.sort(found.name)
-    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    is_repeated = pc.is_in(pa.array(found.name), pa.array(repeated)).to_numpy(False)
+    repeated = _under_several_keys(found.name, keys[found.text])
     names = np.concatenate([found.name, repeated])
     key, start, count = (
         np.pad(values, (0, len(repeated))) for values in (keys[found.text], found.first, found.end - found.first)
     )
     bucket = (names >> np.uint64(32)).astype(np.int64) % buckets
-    known = np.flatnonzero(is_repeated)
+    known = np.flatnonzero(_is_in(found.name, repeated))
     bucket[known] = -1 - key[known] % (2**31 - 1) % buckets
 
     order = np.argsort(bucket.astype(np.min_scalar_type(-buckets)), kind="stable")
@@ -122,15 +119,26 @@ def _postings(found: recompression.Anchors, keys: np.ndarray, buckets: int) -> p
 
 
 def _shared(bucket: pa.Table) -> pa.Table:
-    """The stretches of windows in one bucket whose anchor occurs more than once."""
+    """The stretches of windows in one bucket whose anchor another text has too."""
     name, key, start, count = (np.frombuffer(b"".join(bucket[n].to_pylist()), kind) for n, kind in _POSTINGS.items())
     wanted = count > 0
     if bucket["bucket"][0].as_py() >= 0:
-        ordered = np.sort(name)
-        wanted &= pc.is_in(pa.array(name), pa.array(ordered[1:][ordered[1:] == ordered[:-1]])).to_numpy(False)
+        wanted &= _is_in(name, np.concatenate([_under_several_keys(name, key), name[count == 0]]))
     return pa.table({"key": key[wanted], "start": start[wanted], "end": start[wanted] + count[wanted]})
 
 
+def _under_several_keys(names: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(names)
+    repeats = np.flatnonzero(_is_in(names, ordered[1:][ordered[1:] == ordered[:-1]]))
+    repeats = repeats[np.argsort(names[repeats])]
+    names, keys = names[repeats], keys[repeats]
+    return np.unique(names[1:][(names[1:] == names[:-1]) & (keys[1:] != keys[:-1])])
+
+
+def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(False)
+
+
 def _pieces(suspects: DataFrame, window: int) -> DataFrame:
     """One row for each high-level symbol of the suspect passages, with the words of all windows that start in it."""
 
@@ -159,17 +167,17 @@ def _pieces(suspects: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_windows(suspects: DataFrame, window: int) -> DataFrame:
-    """``(piece, spans)``: the suspect windows whose very words also stand in a piece with an earlier owner."""
+    """``(key, spans)``: the suspect windows whose very words also stand in a piece with an earlier owner."""
     starts = "flatten(transform(spans, span -> sequence(span.start, span.end - 1)))"
     windows = (
         suspects.withColumn("words", F.split("text", " "))
         .withColumn("start", F.explode(F.expr(starts)))
         .where(f"start + {window} <= size(words)")
-        .selectExpr("piece", "owner", "start", f"array_join(slice(words, start + 1, {window}), ' ') AS phrase")
+        .selectExpr("key", "owner", "start", f"array_join(slice(words, start + 1, {window}), ' ') AS phrase")
     )
     owners = windows.groupBy("phrase").agg(F.min("owner").alias("earliest"), F.max("owner").alias("latest"))
     repeated = windows.join(owners.where("earliest < latest"), "phrase").where("earliest < owner")
-    return _merged(repeated, ["piece"], F.col("start"), F.col("start") + window)
+    return _merged(repeated, ["key"], F.col("start"), F.col("start") + window)
 
 
 def _merged(rows: DataFrame, keys: list[str], start: Column, end: Column) -> DataFrame:
