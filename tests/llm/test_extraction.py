@@ -19,6 +19,7 @@ PAGES = "page_id BIGINT, url STRING, html STRING"
 FIRST, SECOND, CHATTER = (" ".join(prose(n, n).split()) + "." for n in (60, 45, 25))
 ARTICLE = f"<h1>A title</h1><p>{FIRST}</p><p>Short.</p><h2>More</h2><ul><li>one<li>two</ul><p>{SECOND}</p>"
 ARTICLE_TEXT = "\n\n".join(["A title", FIRST, "Short.", "More", "one", "two", SECOND])
+SUBTITLED = ARTICLE.replace("h1>", "h2>")
 LINKS = "<ul>" + "<li><a href='/x'>Another page</a></li>" * 5 + "</ul>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{ARTICLE}</main><footer>{CHATTER}</footer>",
@@ -33,6 +34,16 @@ LAYOUTS = {
     "own header": "<article><header>" + ARTICLE.replace("</h1>", "</h1></header>") + "<footer>Filed under x</footer>",
     "teasers": f"<article><p>{CHATTER}</article><article>{ARTICLE}</article><article><p>{CHATTER}</article>",
     "sections": "<div><section>" + ARTICLE.replace("<h2>", "</section><section><h2>") + f"</section></div>{LINKS}",
+    "topic as a class": f'<nav>{LINKS}</nav><article class="post category-social-media">{SUBTITLED}</article>',
+    "named wrapper": f'<div class="content-sidebar-wrap"><article>{SUBTITLED}</article><div class=sidebar><p>{CHATTER}',
+    "all in a form": f"<form>{LINKS}<div>{SUBTITLED}</div><div id=footer>{CHATTER}</div></form>",
+    "page builder": "<article>" + ARTICLE.replace("</h1>", '</h1><div class="elementor-widget-container">'),
+    "title outside": "<main>" + ARTICLE.replace("</h1>", '</h1><article class="post tag-cookies">'),
+    **{
+        f"{name} in {tag}": f"<{tag}>{ARTICLE}<div {name}>{f'<p>{CHATTER}</p>' * 12}</div></{tag}>"
+        for name in ('class="comments no-print"', 'class="ad no-print"', 'class="commentlist"', 'id="disqus_thread"')
+        for tag in ("article", "main")
+    },
 }
 
 
@@ -67,6 +78,7 @@ def test_the_cut_is_the_cheapest_of_all_labellings(preferences, edges):
         ("<title>t</title><script>'</p>'</script><style>p{}</style>a<!-- <p>b --> < c", ["a < c"]),
         ("a<br>b<br> <br>c", ["a b", "c"]),
         pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless reference"),
+        pytest.param(f"&#{'0' * 5000}65;", ["A"], id="padded reference"),
         ("<p hidden>a</p><p style='display: none'>b</p><svg/><b><p>c</b>d</p></div>e<a href='cut", ["cd", "e"]),
         ("<button><div>press</button>a<script>never closed", ["a"]),
     ],
@@ -103,6 +115,21 @@ def test_neighbours_carry_a_block_that_the_classifier_alone_would_drop(weights):
     assert extraction.main_text(page, weights) == f"{FIRST}\n\nSee also the report.\n\n{SECOND}"
 
 
+@pytest.mark.parametrize("wrapper", ["article", "main", "div", "td"])
+@pytest.mark.parametrize("doubtful", ["<p class=share-price>{}</p>", "<p class=editor-reply-quote>{}</p>"])
+def test_the_ties_overrule_a_name_that_only_sounds_like_boilerplate(weights, monkeypatch, wrapper, doubtful):
+    page = f"<{wrapper}><p>{FIRST}</p>{doubtful.format(CHATTER)}<p>{SECOND}</p><p class=ad>{CHATTER}</p><p>{FIRST}</p>"
+    assert extraction.main_text(page, weights).split("\n\n") == [FIRST, CHATTER, SECOND, FIRST]
+    monkeypatch.setattr(extraction.Layout, "ties", lambda _: ())
+    assert CHATTER not in extraction.main_text(page, weights)
+
+
+@pytest.mark.parametrize("rest", ["<footer>{}</footer>", "<div class=ad>{}</div>", "<div id=comments><p>{}</div>"])
+def test_boilerplate_does_not_stand_in_for_a_missing_article(weights, rest):
+    for page, expected in [("{}", ""), ("<article></article>{}", ""), ("<article><h1>Video</h1>{}</article>", "Video")]:
+        assert extraction.main_text(page.format(rest.format(FIRST)), weights) == expected
+
+
 def test_held_out_pages_are_extracted_without_their_telling_markup(weights):
     pages = [page for (page,) in recorded("pages", "html", scale="sf0.01")[100:]]
     bare = (re.sub(r"(</?)(?:nav|article|footer|div[^>]*)>", r"\1div>", page) for page in pages)

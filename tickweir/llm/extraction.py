@@ -2,14 +2,15 @@
 
 A logistic classifier gives each text block its log odds of being content, which become its capacity to the source
 or the sink. Blocks that follow each other or are siblings in the tree are tied by edges, so that a doubtful block
-goes the way of its neighbours. Where markup names a region, such as ``<nav>`` or ``<article>``, that adds to the
-odds; pages with such markup also teach the classifier how the blocks of pages without it look.
+goes the way of its neighbours. Markup that names a region, such as ``<nav>`` or ``class="comments"``, is evidence like
+any other, and the ties can outweigh it. Pages with such markup also teach the classifier how those without it look.
 """
 
 import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -32,31 +33,41 @@ PRIOR_WEIGHTS = {
     "is_title": 2.5,
     "in_core": 4.0,
     "far_from_core": -1.5,
+    "in_article": 4.0,
+    "outside_article": -4.0,
+    "is_set_apart": -1.5,
+    "mark_strength": -3.5,
 }
+_MARKUP_FEATURES = 4
 
 # The tags, and the words in classes, ids and roles, by which pages commonly mark what is not their article.
 _BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _BOILERPLATE_LABELS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split()
+    popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe thread widget""".split()
 )
-# A class such as "has-sidebar" says what lies beside the article, not what the element is.
-_DESCRIBING_LABELS = frozenset(["has", "no", "with", "without"])
+# Words that say how a region is laid out and nothing of what it holds, whether they stand apart or are joined on.
+_LAYOUT_WORDS = re.compile("(?:area|block|box|container|form|inner|list|section|wrap|wrapper)$")
+# A region that may be boilerplate needs this much running text, after its discount, to be taken for the core.
+_MIN_MARKED_CORE = 20
 _NOTICE = re.compile("©|all rights reserved|privacy policy|cookies|subscribe|newsletter|advertisement|sponsored")
 _MAX_NOTICE_CHARS = 300
-_BOILERPLATE_ODDS, _ARTICLE_ODDS = -30.0, 4.0
+_MIN_RUNNING_CHARS = 150
 _NEIGHBOUR_TIE, _SIBLING_TIE, _MAX_TREE_DISTANCE = 1.5, 0.5, 8
 _CAPACITY_PER_ODDS = 1000
 _EXAMPLES_WEIGHT = 20
 
+Marks = dict[tuple[str, ...], float]
+
 
 def extract(pages: DataFrame, weights: Sequence[float] | None = None) -> DataFrame:
     """Per ``(page_id, url, html)`` row: ``page_id``, ``url`` and the main ``text``, by given or fitted weights.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an
     empty line. Null, empty or all-boilerplate HTML gives the empty text, and broken markup is read as far as it
-    goes. Null ids and repeated rows are treated like any other. Other columns are ignored, and no pages give no rows.
+    goes. A very long page is cut whole. Null ids and repeated rows are treated like any other. Other columns are
+    ignored, and no pages give no rows.
     """
     weights = fit_classifier(pages) if weights is None else np.array(weights)
 
@@ -103,33 +114,44 @@ def main_text(html: str, weights: np.ndarray) -> str:
     if not layout.blocks:
         return ""
     odds = np.array([layout.features(block) for block in layout.blocks]) @ weights
-    odds += [layout.markup_odds(block) for block in layout.blocks]
     ties = ((a, b, round(strength * _CAPACITY_PER_ODDS)) for a, b, strength in layout.ties())
     is_content = source_side(np.rint(odds * _CAPACITY_PER_ODDS).astype(int).tolist(), ties)
     return "\n\n".join(block.text for block, kept in zip(layout.blocks, is_content) if kept)
 
 
 class Layout:
-    """The regions of a page. Its core is the element with the most running text, and its article that around it."""
+    """The regions of a page. Its core is the element with the most running text, and its article that around it.
+
+    A mark is a tag or name that sounds like boilerplate. It sets a block apart only if the core does not bear it too,
+    since a name on a wrapper around everything tells no block from another.
+    """
 
     def __init__(self, html: str):
         page = Page(html)
         self.blocks, self._elements = page.blocks, page.elements
-        self._titled = _with_ancestors(element for element in page.elements if element.tag == "h1")
         landmarks = {e for e in page.elements if e.tag in ("article", "main")}
         in_landmark = self._with_descendants(landmarks)
-        self._boilerplate = self._find_boilerplate(landmarks, in_landmark)
-
-        core = article = self._find_core(in_landmark)
-        while article and article not in landmarks:
-            article = article.parent
-        self._article = self._with_descendants({article}) if article else None
+        marks = {element: found for element in page.elements if (found := _marks(element))}
+        titles = self._find_titles(marks)
+        self._titled = _with_ancestors(titles)
+        marks = self._without_wrappers(marks, landmarks, in_landmark)
+
+        core = article = self._find_core(marks, in_landmark)
+        shared = {name for element in _with_ancestors([core]) for name in marks.get(element, ())}
+        self._apartness = {None: 0.0}
+        for element in page.elements:
+            own = (strength for name, strength in marks.get(element, {}).items() if name not in shared)
+            self._apartness[element] = max((self._apartness[element.parent], *own))
         self._near_core = self._with_descendants({core.parent or core})
         self._core = self._with_descendants({e for e in page.elements if e is core or _is_twin(e, core)})
+        while article and article not in landmarks:
+            article = article.parent
+        lent_titles = set() if article in self._titled else titles & in_landmark
+        self._article = self._with_descendants({article} | lent_titles) if article else set()
 
     def features(self, block: Block) -> list[float]:
         """What the classifier sees of a block, in the order of ``PRIOR_WEIGHTS``."""
-        tag = block.element.block.tag
+        tag, apartness = block.element.block.tag, self._apartness[block.element]
         return [
             1.0,
             math.log(block.text.count(" ") + 2),
@@ -139,24 +161,25 @@ class Layout:
             tag == "p",
             tag in HEADINGS,
             tag == "h1",
-            block.element in self._core,
+            block.element in self._core and not apartness,
             block.element not in self._near_core,
+            block.element in self._article and not apartness,
+            bool(self._article) and block.element not in self._article,
+            apartness > 0,
+            apartness,
         ]
 
-    def markup_odds(self, block: Block) -> float:
-        """What the markup around a block adds to its log odds of being content."""
-        if block.element in self._boilerplate:
-            return _BOILERPLATE_ODDS
-        if self._article is None:
-            return 0.0
-        return _ARTICLE_ODDS if block.element in self._article else -_ARTICLE_ODDS
-
     def examples(self) -> Iterator[list[float]]:
-        """Features and, last, the label of each block of a page that marks its article, lists of links aside."""
+        """Features and, last, the label of each block of a page that marks its article, lists of links aside.
+
+        Each comes once more without the features of that markup, or they alone would explain every label.
+        """
         for block in self.blocks if self._article else ():
-            is_content = self.markup_odds(block) > 0
+            is_content = block.element in self._article and not self._apartness[block.element]
             if not is_content or block.link_share < 0.5:
-                yield [*map(float, self.features(block)), float(is_content)]
+                features = list(map(float, self.features(block)))
+                yield [*features, float(is_content)]
+                yield [*features[:-_MARKUP_FEATURES], *[0.0] * _MARKUP_FEATURES, float(is_content)]
 
     def ties(self) -> Iterator[tuple[int, int, float]]:
         """``(a, b, strength)`` for siblings, and for neighbours by how alike and how close in the tree they are."""
@@ -171,36 +194,44 @@ class Layout:
                 yield last_child[element.parent], at, _SIBLING_TIE
             last_child[element.parent] = at
 
-    def _find_core(self, in_landmark: set[Element]) -> Element:
-        """Text counts for more inside ``<article>`` or ``<main>``, and beside the page's title."""
-        n_blocks, sizes = Counter(block.element.block for block in self.blocks), Counter()
-        for block in self.blocks:
-            if block.element not in self._boilerplate:
-                holder = block.element.block
-                if n_blocks[holder] == 1 and holder.tag not in ("article", "body", "main"):
-                    holder = holder.parent
-                weight = (8 if holder in in_landmark else 1) * (3 if holder in self._titled else 1)
-                sizes[holder] += weight * _plain_size(block)
-        return max(sizes, key=sizes.get, default=self._elements[0])
-
-    def _find_boilerplate(self, landmarks: set[Element], in_landmark: set[Element]) -> set[Element]:
-        """The marked regions, other than wrappers around the whole article and the article's own header."""
+    def _find_titles(self, marks: dict[Element, Marks]) -> set[Element]:
+        """Every ``<h1>``, and the highest other heading that comes before the running text of the page."""
+        named = self._with_descendants({element for element, own in marks.items() if max(own.values()) == 1})
+        unnamed = (block for block in self.blocks if block.element not in named)
+        opening = takewhile(lambda block: _plain_size(block) < _MIN_RUNNING_CHARS, unnamed)
+        headings = (block.element.block for block in opening if block.element.block.tag in HEADINGS)
+        return {e for e in self._elements if e.tag == "h1"} | set(sorted(headings, key=lambda e: e.tag)[:1])
+
+    def _without_wrappers(
+        self, marks: dict[Element, Marks], landmarks: set[Element], in_landmark: set[Element]
+    ) -> dict[Element, Marks]:
+        """The marks, other than those around the whole article and that of the article's own header."""
         sizes = Counter()
         for block in self.blocks:
             sizes[block.element] += _plain_size(block)
         for element in reversed(self._elements):
             sizes[element.parent] += sizes[element]
         wrappers = _with_ancestors(e for e in landmarks if e.tag == "main" or e in self._titled)
-        wrappers |= {e for e in self._titled if e.tag not in ("h1", "header") and 2 * sizes[e] > sizes[None]}
-
-        def is_marked(element: Element) -> bool:
-            marks = {element.tag} & _BOILERPLATE_TAGS
-            if element.labels.isdisjoint(_DESCRIBING_LABELS):
-                marks |= element.labels & _BOILERPLATE_LABELS
-            is_own_header = marks == {"header"} and element in in_landmark and element in self._titled
-            return bool(marks) and element not in wrappers and not is_own_header
-
-        return self._with_descendants(set(filter(is_marked, self._elements)))
+        wrappers |= {e for e in self._titled if e.tag not in (*HEADINGS, "header") and 2 * sizes[e] > sizes[None]}
+        headed = _with_ancestors(e for e in in_landmark if e.tag in HEADINGS) & in_landmark
+        wrappers |= {e for e in headed if all("header" in name for name in marks.get(e, ()))}
+        return {element: own for element, own in marks.items() if element not in wrappers}
+
+    def _find_core(self, marks: dict[Element, Marks], in_landmark: set[Element]) -> Element:
+        """Text counts for more inside ``<article>`` or ``<main>`` and beside the title, and for less under a mark."""
+        strength = {None: 0.0}
+        for element in self._elements:
+            strength[element] = max((strength[element.parent], *marks.get(element, {}).values()))
+        n_blocks, sizes = Counter(block.element.block for block in self.blocks), Counter()
+        for block in self.blocks:
+            holder = block.element.block
+            size = 1 if holder.tag in HEADINGS else _plain_size(block)
+            if n_blocks[holder] == 1 and holder.tag not in ("article", "body", "main") and holder not in marks:
+                holder = holder.parent
+            weight = (8 if holder in in_landmark else 1) * (3 if holder in self._titled else 1)
+            sizes[holder] += weight * (1 - strength[block.element]) ** 3 * size
+        eligible = (holder for holder, size in sizes.items() if size > _MIN_MARKED_CORE * (strength[holder] > 0))
+        return max(eligible, key=sizes.get, default=self._elements[0])
 
     def _with_descendants(self, elements: set[Element]) -> set[Element]:
         found = set(elements)
@@ -212,6 +243,19 @@ def _sources(batch: pa.RecordBatch) -> Iterator[str]:
     return ((html or b"").decode(errors="replace") for html in batch["html"].cast(pa.binary()).to_pylist())
 
 
+def _marks(element: Element) -> Marks:
+    """An element's names that sound like boilerplate, each with the share of its words that do.
+
+    Some sites wrap whole pages in a form, so that tag counts half.
+    """
+    marks = {(element.tag,): 0.5 if element.tag == "form" else 1.0} if element.tag in _BOILERPLATE_TAGS else {}
+    for name in element.labels:
+        words = [stem for word in name if (stem := _LAYOUT_WORDS.sub("", word))]
+        if telling := sum(word in _BOILERPLATE_LABELS for word in words):
+            marks[name] = telling / len(words)
+    return marks
+
+
 def _plain_size(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 

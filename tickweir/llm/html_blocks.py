@@ -32,13 +32,13 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-# Python refuses to read numbers of thousands of digits, and none of them is a character.
-_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+# Python refuses to read numbers of thousands of digits. Without leading zeros, eight are already beyond every character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _LABEL = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    """A node of the tree. ``labels`` are the words that name it as a region; ``block`` is the nearest block."""
+    """A node of the tree. ``labels`` are its names as a region, each as words; ``block`` is the nearest block."""
 
     __slots__ = ("tag", "parent", "depth", "block", "classes", "labels", "is_hidden", "is_link", "is_code")
 
@@ -57,15 +57,15 @@ class Element:
             self.is_code |= parent.is_code
         self.labels = self._region_labels(attributes) if attributes else set()
 
-    def _region_labels(self, attributes: dict[str, str]) -> set[str]:
-        """The words of class, id and role, unless they colour code, spell out a heading or head a table."""
+    def _region_labels(self, attributes: dict[str, str]) -> set[tuple[str, ...]]:
+        """Its classes, id and role, unless they colour code, spell out a heading or head a table."""
         if self.is_code:
             return set()
-        anchor = _LABEL.findall(attributes.get("id", ""))
-        if self.block.tag in HEADINGS and len(anchor) > 1:
-            anchor = []
-        labels = {label.lower() for label in anchor + _LABEL.findall(f"{self.classes} {attributes.get('role', '')}")}
-        return labels - {"header"} if self.tag in ("thead", "tr", "th") else labels
+        names = f"{self.classes} {attributes.get('role', '')}".split()
+        if self.block.tag not in HEADINGS or len(_LABEL.findall(attributes.get("id", ""))) == 1:
+            names.append(attributes.get("id", ""))
+        labels = {tuple(word.lower() for word in _LABEL.findall(name)) for name in names} - {()}
+        return labels - {("header",)} if self.tag in ("thead", "tr", "th") else labels
 
 
 class Block(NamedTuple):
@@ -87,7 +87,7 @@ class Page:
         self._stretches: list[tuple[str, Element]] = []
         self._after_break = False
 
-        html, at = _ENDLESS_REFERENCE.sub("\ufffd", html), 0
+        html, at = _LONG_REFERENCE.sub(r"&#\1", html), 0
         while markup := _MARKUP.search(html, at):
             self._add_text(html[at : markup.start()])
             at, (is_end, tag, attributes) = markup.end(), markup.groups("")
