@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_DOCUMENTS, WORD, ascii_lower, documents, recorded
 from tests.support import assert_rows, data_dir
-from tickweir.llm import jobs, language_model
+from tickweir.llm import jobs, language_model, lexicon
 from tickweir.llm.hmm import Parameters, Sequences
-from tickweir.llm.language_model import END, FIRST_WORD
+from tickweir.llm.language_model import END, FIRST_WORD, WEIGHT
 
 
 def tokens_of(text: str | None) -> list[bytes | None]:
@@ -29,7 +29,15 @@ def counted(docs: list[tuple]) -> tuple[Counter, list[tuple]]:
     return counts, expected
 
 
-def test_the_recursions_match_a_sum_over_all_paths():
+def word_emissions(corpus: lexicon.Corpus, model: language_model.Model) -> dict[bytes, np.ndarray]:
+    """Each frequent word's probability in each state."""
+    shards = corpus.shards.select("shard", "words").join(model.words, "shard").collect()
+    weights = np.frombuffer(b"".join(shard.weights for shard in shards), WEIGHT).reshape(-1, len(model.totals))
+    return dict(zip((word for shard in shards for word in shard.words), weights / model.totals))
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 5])
+def test_the_recursions_match_a_sum_over_all_paths(chunk):
     rng = np.random.default_rng(0)
     model = Parameters(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 4, 3))
     texts = [[2], [0, 3, 3, 1, 2], [1, 0], [3, 1], [0, 0, 2, 1]]
@@ -47,7 +55,7 @@ def test_the_recursions_match_a_sum_over_all_paths():
                 for cell in cells:
                     table[cell] += probability / likelihoods[-1]
 
-    sequences = Sequences(np.concatenate(texts), np.array([len(text) for text in texts]))
+    sequences = Sequences(np.concatenate(texts), np.array([len(text) for text in texts]), chunk)
     np.testing.assert_allclose(sequences.log10_likelihoods(model), np.log10(likelihoods))
     for found, expected in zip(sequences.expected_counts(model), counts):
         np.testing.assert_allclose(found, expected)
@@ -56,46 +64,69 @@ def test_the_recursions_match_a_sum_over_all_paths():
 def test_odd_rows_match_a_forward_pass_over_their_words(spark):
     docs = [(doc_id, doc_id in (5, 6, 2**62), text) for doc_id, text in ODD_DOCUMENTS]
     table = documents(spark, docs, "doc_id BIGINT, held_out BOOLEAN, text STRING")
-    vocabulary = language_model.count_words(table.where("NOT held_out"), FIRST_WORD + 20)
-    encoded = language_model.encode(table, vocabulary)
-    model = language_model.train(encoded.where("NOT held_out"), vocabulary, n_states=3, iterations=1)
+    corpus = lexicon.encode(table, min_count=12, block_tokens=100)
+    model = language_model.train(corpus, n_states=3, iterations=1)
 
     counts, expected = counted(docs)
-    by_count = sorted(counts.keys() - {None}, key=lambda word: (-counts[word], word))
-    symbols = {None: END} | {word: FIRST_WORD + rank for rank, word in enumerate(by_count[:20])}
+    symbols = {None: model.common.emission[:, END]} | word_emissions(corpus, model)
+    assert symbols.keys() == {None} | {word for word in counts if counts[word] >= 12}
     ending_totals = np.ones(END)
-    for word in by_count[20:]:
+    for word in counts.keys() - symbols.keys():
         ending_totals[word[-1]] += counts[word] + 1
 
     def emitted(token: bytes | None) -> np.ndarray:
         if token in symbols:
-            return model.emission[:, symbols[token]]
-        return model.emission[:, token[-1]] * (counts[token] + 1) / ending_totals[token[-1]]
+            return symbols[token]
+        return model.common.emission[:, token[-1]] * (counts[token] + 1) / ending_totals[token[-1]]
 
     def forward(text: str | None) -> float:
-        state, total = model.start, 0
+        state, total = model.common.start, 0
         for token in tokens_of(text):
             joint = state * emitted(token)
-            state, total = joint / joint.sum() @ model.transition, total + math.log10(joint.sum())
+            state, total = joint / joint.sum() @ model.common.transition, total + math.log10(joint.sum())
         return total
 
     unseen = [b"unseen" + bytes([ending]) for ending in range(END)]
     assert sum(map(emitted, [*counts, *unseen])) == pytest.approx([1, 1, 1])
-    scored = language_model.likelihoods(encoded, vocabulary, model).drop("perplexity")
+    scored = language_model.likelihoods(corpus, model).drop("perplexity")
     assert_rows(scored, [(*row, forward(text)) for row, (_, _, text) in zip(expected, docs)])
 
 
-def test_every_frequent_word_is_a_symbol_however_many_there_are(spark):
+def test_an_iteration_over_many_blocks_equals_one_in_a_single_array(spark):
+    docs = [(doc_id, False, text) for doc_id, text in recorded("documents", "doc_id", "text")]
+    corpus = lexicon.encode(documents(spark, docs, "doc_id BIGINT, held_out BOOLEAN, text STRING").repartition(5))
+    before = language_model.train(corpus, n_states=2, iterations=0)
+    after, (counts, _) = language_model.improve(corpus, before), counted(docs)
+    symbols = {word: number for number, word in enumerate(sorted(word_emissions(corpus, before)), FIRST_WORD)}
+
+    def whole(model: language_model.Model) -> Parameters:
+        words = [probabilities for _, probabilities in sorted(word_emissions(corpus, model).items())]
+        return model.common._replace(emission=np.column_stack([model.common.emission, *words]))
+
+    texts = [[symbols.get(token, token[-1] if token else END) for token in tokens_of(text)] for _, _, text in docs]
+    expected = Sequences(np.concatenate(texts), np.array(list(map(len, texts)))).expected_counts(whole(before))
+    seen = np.bincount(np.concatenate(texts))
+    imagined = 1, 1, (seen + 1) / (seen + 1).sum() * np.count_nonzero(seen) / 2
+    assert corpus.blocks.count() == 5 and corpus.n_tokens == counts.total()
+    for found, sums, more in zip(whole(after), expected, imagined):
+        np.testing.assert_allclose(found, (sums + more) / (sums + more).sum(axis=-1, keepdims=True), rtol=1e-6)
+
+
+def test_every_frequent_word_is_a_symbol_and_none_is_collected_or_broadcast(spark, monkeypatch):
     words = [f"w{n:05d}" for n in range(70_000)]
     docs = [(at, False, " ".join(words[at : at + 100])) for at in range(0, len(words), 100)] * 3
     table = documents(spark, docs, "doc_id BIGINT, held_out BOOLEAN, text STRING")
-    vocabulary = language_model.count_words(table)
-    assert len(vocabulary.frequent_words) == len(words)
-
-    n_symbols = FIRST_WORD + len(words)
-    one_state = Parameters(np.ones(1), np.ones((1, 1)), np.full((1, n_symbols), 1 / n_symbols))
-    counts = language_model.expected_counts(language_model.encode(table, vocabulary), one_state)
-    np.testing.assert_allclose(counts.emission[0], [0] * END + [len(docs)] + [3] * len(words))
+    collect, collected = type(table).collect, []
+    with monkeypatch.context() as patch:
+        patch.setattr(type(table), "collect", lambda rows: collected.append(collect(rows)) or collected[-1])
+        for owner, name in [(type(table), "toArrow"), (type(spark.sparkContext), "broadcast")]:
+            patch.setattr(owner, name, lambda *_: pytest.fail("The vocabulary left the executors"))
+        corpus = lexicon.encode(table)
+        model = language_model.train(corpus, n_states=1, iterations=1)
+    assert max(len(repr(rows)) for rows in collected) < 20_000
+    emissions = word_emissions(corpus, model)
+    assert sorted(emissions) == [word.encode() for word in words]
+    np.testing.assert_allclose(list(emissions.values()), 3 / corpus.n_tokens, rtol=1e-3)
 
 
 def test_the_job_counts_exactly_and_beats_word_counts_on_held_out_documents(spark):

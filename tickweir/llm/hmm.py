@@ -10,6 +10,8 @@ import numpy as np
 
 from tickweir.llm.batches import expand, offsets_of
 
+CHUNK_SYMBOLS = 8192
+
 
 class Parameters(NamedTuple):
     """Probabilities or expected counts. A row of ``transition`` or ``emission`` belongs to one state."""
@@ -20,44 +22,82 @@ class Parameters(NamedTuple):
 
 
 class Sequences:
-    """Non-empty sequences laid out step by step, the longest first, so that a step of all is one slice."""
+    """Non-empty sequences laid out step by step, the longest first, so that a step of all is one slice.
+
+    A long sequence is cut into chunks that advance side by side. What each chunk needs to know of the others comes
+    from the products of their transition and emission matrices, so the results are those of the uncut sequence.
+    """
 
-    def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
-        order = np.argsort(-lengths, kind="stable")
-        running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray, chunk: int = CHUNK_SYMBOLS):
+        sequence, place = expand(-(-lengths // chunk))
+        sizes = np.minimum(lengths[sequence] - place * chunk, chunk)
+        order = np.argsort(-sizes, kind="stable")
+        running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
         step, rank = expand(running)
-        self._count, self._owner = len(lengths), order[rank]
-        self._symbols = symbols[offsets_of(lengths)[self._owner] + step].astype(np.intp)
+        self._owner, self._is_first = sequence[order][rank], place[order] == 0
+        self._symbols = symbols[offsets_of(sizes)[order][rank] + step].astype(np.intp)
         self._bounds = offsets_of(running).tolist()
+        # The ranks of each chunk that is continued and of the one that continues it, in the order of the text.
+        ranks, later = np.argsort(order), np.flatnonzero(place)
+        self._links = np.column_stack([ranks[later - 1], ranks[later]])
 
     def log10_likelihoods(self, model: Parameters) -> np.ndarray:
         """The probability of each sequence, summed over all paths through the states."""
-        _, scales = self._forward(model, model.emission.take(self._symbols, axis=1))
-        return np.bincount(self._owner, np.log10(scales), self._count)
+        emitted = model.emission.take(self._symbols, axis=1)
+        _, scales = self._forward(model, emitted, self._across_chunks(model, emitted)[0])
+        return np.bincount(self._owner, np.log10(scales))
 
     def expected_counts(self, model: Parameters) -> Parameters:
         """How often the model expects each start, transition and emission, given the sequences."""
         emitted = model.emission.take(self._symbols, axis=1)
-        posterior, scales = self._forward(model, emitted)
+        entering, following = self._across_chunks(model, emitted)
+        posterior, scales = self._forward(model, emitted, entering)
         emitted /= scales
+        # A chunk that is continued has full length, so it ends in the last step.
+        ends, ahead = self._bounds[-2] + self._links[:, 0], following[:, self._links[:, 0]]
+        ahead /= (posterior[:, ends] * (model.transition @ ahead)).sum(axis=0)
         pairs = np.zeros_like(model.transition)
-        # Going back, ``emitted`` takes up beta, and ``posterior`` turns from alpha into alpha times beta.
-        for (high, low), (_, earlier) in pairwise(pairwise(reversed(self._bounds))):
-            before, ahead = slice(earlier, earlier + high - low), emitted[:, low:high]
-            pairs += posterior[:, before] @ ahead.T
+
+        def step_back(before: np.ndarray | slice, ahead: np.ndarray) -> None:
+            """``emitted`` takes up beta, and ``posterior`` turns from alpha into alpha times beta."""
+            pairs[:] += posterior[:, before] @ ahead.T
             beta = model.transition @ ahead
             posterior[:, before] *= beta
             emitted[:, before] *= beta
+
+        step_back(ends, ahead)
+        for (high, low), (_, earlier) in pairwise(pairwise(reversed(self._bounds))):
+            step_back(slice(earlier, earlier + high - low), emitted[:, low:high])
         emission = np.array([np.bincount(self._symbols, state, model.emission.shape[1]) for state in posterior])
-        return Parameters(posterior[:, : self._count].sum(axis=1), pairs * model.transition, emission)
+        return Parameters(posterior[:, np.flatnonzero(self._is_first)].sum(axis=1), pairs * model.transition, emission)
+
+    def _across_chunks(self, model: Parameters, emitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each chunk, the states' probabilities at its start, and how likely they make all after its end."""
+        n_states, linked = len(model.start), np.unique(self._links)
+        entering = np.repeat(model.start[:, None], len(self._is_first), axis=1)
+        following = np.ones_like(entering)
+        products = np.tile(np.eye(n_states), (len(linked), 1, 1))
+        for low, high in pairwise(self._bounds if len(linked) else ()):
+            running = linked[: linked.searchsorted(high - low)]
+            joint = products[: len(running)] * emitted[:, low + running].T[:, None, :]
+            products[: len(running)] = joint / joint.sum(axis=(1, 2), keepdims=True) @ model.transition
+        product = dict(zip(linked, products))
+        for earlier, later in self._links:
+            entering[:, later] = _normalized(entering[:, earlier] @ product[earlier])
+        for earlier, later in self._links[::-1]:
+            following[:, earlier] = _normalized(product[later] @ following[:, later])
+        return entering, following
 
-    def _forward(self, model: Parameters, emitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, model: Parameters, emitted: np.ndarray, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Alpha, scaled to sum to one at each step, and the scales, whose product is the likelihood."""
-        alpha, scales = np.empty_like(emitted), np.empty(emitted.shape[1])
-        predicted, onward = model.start[:, None], model.transition.T.copy()
+        alpha, scales, onward = np.empty_like(emitted), np.empty(emitted.shape[1]), model.transition.T.copy()
         for low, high in pairwise(self._bounds):
             joint = predicted[:, : high - low] * emitted[:, low:high]
             joint /= np.add.reduce(joint, out=scales[low:high])
             alpha[:, low:high] = joint
             predicted = onward @ joint
         return alpha, scales
+
+
+def _normalized(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum()

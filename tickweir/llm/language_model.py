@@ -1,257 +1,244 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus by Baum-Welch.
 
-Every word seen at least three times is a symbol of its own, so the model grows with the vocabulary. Any other
-word is emitted in two steps: the symbol for its last byte, then the word among those with that ending, by its
-corpus count. Those counts stay in a table and are joined.
+Every frequent word is a symbol of its own, so the model grows with the vocabulary. Any other word is emitted in two
+steps: the symbol for its last byte, then the word among those with that ending, by its corpus count.
+
+The words' emissions stay in a table, shard by shard. In each pass the shards send every block of documents the weights
+of just its words, and the blocks send their expected counts back. Only sums of a fixed size are ever collected.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweir.llm.batches import byte_lengths, expand, offsets_of, pieces, split_words
+from tickweir.llm import lexicon
+from tickweir.llm.batches import bounded_runs, expand, offsets_of
 from tickweir.llm.hmm import Parameters, Sequences
-from tickweir.llm.tables import stored
-from tickweir.session import configured
+from tickweir.llm.lexicon import Corpus, unpacked
+from tickweir.llm.tables import shuffles_released, stored
 
-# Symbols below END are the endings of rare words; the frequent words follow it in order of their counts.
-END, FIRST_WORD = 256, 257
+# Symbols below END are the endings of rare words. Within a block, its frequent words follow.
+END, FIRST_WORD = lexicon.ENDINGS, lexicon.ENDINGS + 1
+WEIGHT = np.float32
 
-_SYMBOL = np.dtype("<u4")
-_SYMBOL_BYTES_PER_PIECE = 2**19 * _SYMBOL.itemsize
-_EVENTS_PER_BATCH = 2**16
-_MAX_TALLY_BYTES = 16 * 2**20
+_TOKENS_PER_PIECE = 2**19
 _STAY, _TILT = 0.99, 0.5
-# Given symbols of their own, rarer words would let the states memorize single documents.
-_MIN_WORD_COUNT = 3
-
+_EMISSIONS = "shard BIGINT, counts BINARY, weights BINARY, totals ARRAY<DOUBLE>, common ARRAY<DOUBLE>"
 
-class Vocabulary(NamedTuple):
-    """The training tokens: a table of all ``(word, count)``, and summaries by symbol."""
 
-    counts: DataFrame
-    frequent_words: pa.Array
-    symbol_counts: np.ndarray
-    words_by_ending: np.ndarray
+class Model(NamedTuple):
+    """``common`` has the start, the transitions and the emission of the endings and the end.
 
-    @property
-    def n_tokens(self) -> int:
-        """The number of training tokens, ends included."""
-        return int(self.symbol_counts.sum())
+    ``words`` has for each shard the packed ``weights`` of its words, one for each state. Divided by the state's
+    entry of ``totals``, a weight is the probability of emitting the word.
+    """
 
-    @property
-    def n_distinct(self) -> int:
-        """The number of different training tokens, the end included."""
-        return int(self.words_by_ending.sum() + np.count_nonzero(self.symbol_counts[END:]))
+    common: Parameters
+    words: DataFrame
+    totals: np.ndarray
 
 
 def score(
-    docs: DataFrame,
-    held_out: Column | None = None,
-    n_states: int = 8,
-    n_symbols: int | None = None,
-    iterations: int = 4,
-    seed: int = 0,
+    docs: DataFrame, held_out: Column | None = None, n_states: int = 8, iterations: int = 4, seed: int = 0
 ) -> DataFrame:
     """Train on all ``(doc_id, text)`` rows for which ``held_out`` is not true, and score every row.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end. Returns ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, and two log10 probabilities
     of the text: ``base_score`` by add-one word counts and ``score`` by the model, with its ``perplexity``.
-    The number of symbols follows the vocabulary unless ``n_symbols`` bounds it.
 
-    A null or empty text is the end alone. Repeated rows are each learnt from and scored, and null ids are carried
-    along. Without training rows all symbols are equally likely. Other columns are ignored, and no documents give
-    no rows.
+    A null or empty text is the end alone, and a very long one is scored whole, in chunks that are chained exactly.
+    Repeated rows are each learnt from and scored, and null ids are carried along. Without training rows all symbols
+    are equally likely. Other columns are ignored, and no documents give no rows.
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
-    rows = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
-    vocabulary = count_words(rows.where("NOT held_out"), n_symbols)
-    encoded = encode(rows, vocabulary)
-    model = train(encoded.where("NOT held_out"), vocabulary, n_states, iterations, seed)
-    return likelihoods(encoded, vocabulary, model)
-
-
-def count_words(docs: DataFrame, n_symbols: int | None = None) -> Vocabulary:
-    """Count every word. Only the words that become symbols, ties going to the lesser, reach the caller's memory."""
-    if n_symbols is not None and n_symbols < FIRST_WORD:
-        raise ValueError(f"n_symbols must be at least {FIRST_WORD}")
-    tallies = docs.select("text").mapInArrow(_tally, "word BINARY, count BIGINT")
-    counts = stored(tallies.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    ranked = counts.where(F.col("count") >= _MIN_WORD_COUNT).orderBy(F.desc("count"), "word")
-    frequent = (ranked if n_symbols is None else ranked.limit(n_symbols - FIRST_WORD)).toArrow()
-    words, word_counts = frequent["word"].combine_chunks().cast(pa.binary()), frequent["count"].to_numpy()
-
-    tokens, distinct = np.zeros((2, END), np.int64)
-    for ending, n_tokens, n_words in counts.groupBy(_ending()).agg(F.sum("count"), F.count("*")).collect():
-        tokens[ending], distinct[ending] = n_tokens, n_words
-    np.subtract.at(tokens, _endings(words), word_counts)
-    np.subtract.at(distinct, _endings(words), 1)
-    return Vocabulary(counts, words, np.concatenate([tokens, [docs.count()], word_counts]), distinct)
-
-
-def encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Store ``(doc_id, held_out, text)`` rows as their ``symbols`` and ``rare_words``, for the passes to come."""
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.frequent_words)
-
-    def to_symbols(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            words = split_words(batch["text"])
-            ranks = pc.index_in(words.values, shared.value).fill_null(-1).to_numpy()
-            symbols, rare = ranks + FIRST_WORD, words.values.filter(ranks < 0)
-            symbols[ranks < 0] = _endings(rare)
-            symbols = np.insert(symbols, words.offsets[1:], END).astype(_SYMBOL)
-            bounds = (offsets_of(np.diff(words.offsets) + 1) * _SYMBOL.itemsize).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(bounds), pa.py_buffer(symbols)])
-            rare_words = pa.ListArray.from_arrays(offsets_of(ranks < 0)[words.offsets], rare)
-            yield batch.drop_columns("text").append_column("symbols", packed).append_column("rare_words", rare_words)
-
-    schema = "doc_id BIGINT, held_out BOOLEAN, symbols BINARY, rare_words ARRAY<BINARY>"
-    encoded = rows.select("doc_id", "held_out", "text").mapInArrow(to_symbols, schema)
-    # The recursions take as many steps as the longest sequence of a batch, so like lengths are kept together.
-    by_length = encoded.withColumn("row_id", F.monotonically_increasing_id()).sortWithinPartitions(F.length("symbols"))
-    return stored(by_length, "symbols")
-
-
-def train(encoded: DataFrame, vocabulary: Vocabulary, n_states: int, iterations: int, seed: int = 0) -> Parameters:
-    """Baum-Welch: each iteration sums the expected counts of all partitions and makes them the new model.
-
-    States begin as random tilts of the word frequencies and tend to last, which lets them part in a few passes.
-    """
-    background = _normalized(vocabulary.symbol_counts + 1.0)
-    tilts = np.random.default_rng(seed).lognormal(sigma=_TILT, size=(n_states, len(background)))
+    corpus = lexicon.encode(docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text"))
+    return likelihoods(corpus, train(corpus, n_states, iterations, seed))
+
+
+def train(corpus: Corpus, n_states: int, iterations: int, seed: int = 0) -> Model:
+    """States begin as random tilts of the word frequencies and tend to last, which lets them part in a few passes."""
+
+    def tilted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+            tilts = _tilts(shard["words"][0].as_py(), n_states, seed)
+            yield from _emissions(shard, (unpacked(shard["counts"], np.int64)[:, None] + 1) * tilts, []).to_batches()
+
+    words = stored(corpus.shards.mapInArrow(tilted, _EMISSIONS), "emissions")
+    tilts = np.random.default_rng(seed).lognormal(sigma=_TILT, size=(n_states, FIRST_WORD))
     transition = _STAY * np.eye(n_states) + (1 - _STAY) / n_states
-    model = Parameters(np.full(n_states, 1 / n_states), transition, _normalized(background * tilts))
-    # Together the states get one imagined token per symbol in use, so that nothing has probability zero.
-    smoothing = background * max(np.count_nonzero(vocabulary.symbol_counts), 1) / n_states
+    model = _model(Parameters(np.ones(n_states), transition, (_common_counts(corpus) + 1) * tilts), words)
     for _ in range(iterations):
-        counts = expected_counts(encoded, model)
-        model = Parameters(*map(_normalized, (counts.start + 1, counts.transition + 1, counts.emission + smoothing)))
+        model = improve(corpus, model)
     return model
 
 
-def expected_counts(encoded: DataFrame, model: Parameters) -> Parameters:
-    """The expectation step over all rows. Tasks and the caller hold one table of the model's size."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tuple(model))
-    states = [f"state_{state}" for state in range(len(model.start))]
-    first_symbol = 1 + len(states)
-    shape = len(states), first_symbol + model.emission.shape[1]
-
-    def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        start, transition, emission = shared.value
-        for batch in pieces(batches, "symbols", _SYMBOL_BYTES_PER_PIECE):
-            # A piece works on just the symbols that it has, so its cost does not follow the vocabulary.
-            symbols, lengths = _unpacked(batch)
-            used, local = np.unique(symbols, return_inverse=True)
-            found = Sequences(local, lengths).expected_counts(Parameters(start, transition, emission.take(used, 1)))
-            total[:, :first_symbol] += np.column_stack([found.start, found.transition])
-            total[:, first_symbol + used] += found.emission
-        events = np.flatnonzero(total.any(axis=0))
-        for at in range(0, len(events), _EVENTS_PER_BATCH):
-            some = events[at : at + _EVENTS_PER_BATCH]
-            yield pa.record_batch([some, *total[:, some]], ["event", *states])
-
-    schema = ", ".join(["event BIGINT", *(f"{state} DOUBLE" for state in states)])
-    partial = encoded.select("symbols").mapInArrow(expect, schema)
-    # Without this setting the shuffled counts of all passes stay on disk until they are garbage-collected.
-    with configured(encoded.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
-        sums = partial.groupBy("event").agg(*(F.sum(state).alias(state) for state in states)).toArrow()
-    shared.destroy()
-    counts = np.zeros(shape)
-    for row, state in zip(counts, states):
-        row[sums["event"].to_numpy()] = sums[state].to_numpy()
-    return Parameters(counts[:, 0], counts[:, 1 : 1 + len(states)], counts[:, 1 + len(states) :])
-
-
-def likelihoods(encoded: DataFrame, vocabulary: Vocabulary, model: Parameters) -> DataFrame:
-    """The result of ``score`` for encoded rows under a trained model."""
-    shared = encoded.sparkSession.sparkContext.broadcast((tuple(model), vocabulary.symbol_counts))
-
-    def forward(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, symbol_counts = shared.value
-        own_counts = np.where(np.arange(len(symbol_counts)) >= END, symbol_counts, 0)
-        for batch in pieces(batches, "symbols", _SYMBOL_BYTES_PER_PIECE):
-            symbols, lengths = _unpacked(batch)
-            owner, _ = expand(lengths)
-            sums = {
-                "n_tokens": lengths,
-                "known": np.bincount(owner[own_counts[symbols] > 0], minlength=len(batch)),
-                "log_counts": np.bincount(owner, np.log10(own_counts[symbols] + 1)),
-                "log_symbols": Sequences(symbols, lengths).log10_likelihoods(Parameters(*parameters)),
+def improve(corpus: Corpus, model: Model) -> Model:
+    """One iteration of Baum-Welch: the expected counts of all training blocks are summed and become the model."""
+    n_states, n_shards = len(model.totals), corpus.n_shards
+    # Together the states get one imagined token per symbol in use, so that nothing has probability zero.
+    in_use = max(corpus.frequent_words + np.count_nonzero(_common_counts(corpus)), 1)
+    smoothing = in_use / n_states / (corpus.n_tokens + corpus.frequent_words + FIRST_WORD)
+
+    def expect(block: _Block) -> pa.Table:
+        total = Parameters(*map(np.zeros_like, block.model))
+        for _, sequences in block.pieces():
+            for sums, found in zip(total, sequences.expected_counts(block.model)):
+                sums += found
+        by_shard = np.split(total.emission[:, FIRST_WORD:].T, offsets_of(list(map(len, block.slots)))[1:])
+        common = np.column_stack([total.start, total.transition, total.emission[:, :FIRST_WORD]])
+        # The counts that belong to no word are summed by some shard too, so that they do not all meet in one task.
+        return pa.table(
+            {
+                "shard": [*block.shards, xxhash.xxh3_64_intdigest(str(block.number).encode()) % n_shards],
+                "block": [block.number] * len(by_shard),
+                "slots": [*(slots.tobytes() for slots in block.slots), b""],
+                "expected": [counts.astype(WEIGHT).tobytes() for counts in by_shard],
+                "common": [b""] * len(block.shards) + [common.tobytes()],
             }
-            yield pa.record_batch({**{name: batch[name] for name in ("row_id", "doc_id", "held_out")}, **sums})
+        )
+
+    def maximize(found: pa.Table, shard: pa.Table) -> pa.Table:
+        found, counts = found.sort_by("block"), unpacked(shard["counts"], np.int64)
+        slots, expected = unpacked(found["slots"], np.int32), unpacked(found["expected"], WEIGHT).reshape(-1, n_states)
+        sums = np.column_stack([np.bincount(slots, state, len(counts)) for state in expected.T])
+        common = unpacked(found["common"], np.float64).reshape(-1, n_common).sum(axis=0)
+        return _emissions(shard, sums + smoothing * (counts[:, None] + 1), common)
+
+    n_common = n_states * (1 + n_states + FIRST_WORD)
+    training = corpus._replace(blocks=corpus.blocks.where("NOT held_out"), codes=corpus.codes.where("NOT held_out"))
+    schema = "shard BIGINT, block BIGINT, slots BINARY, expected BINARY, common BINARY"
+    found = _each_block(training, model._replace(words=model.words.drop("counts")), expect, schema)
+    with shuffles_released(found.sparkSession):
+        shards = found.groupBy("shard").cogroup(corpus.shards.drop("words").groupBy("shard"))
+        words = stored(shards.applyInArrow(maximize, _EMISSIONS), "emissions")
+    sums = lexicon.summed(words, "common", n_common).reshape(n_states, -1)
+    start, transition, emission = np.split(sums, [1, 1 + n_states], axis=1)
+    emission = emission + smoothing * (_common_counts(corpus) + 1)
+    return _model(Parameters(start[:, 0] + 1, transition + 1, emission), words)
+
+
+def likelihoods(corpus: Corpus, model: Model) -> DataFrame:
+    """The result of ``score`` for a corpus under a model that was trained on it."""
+    # A rare word has its count plus one out of its ending's total, which leaves room for one unseen word.
+    ending_totals, n_docs = corpus.rare_tokens + corpus.rare_words + 1, corpus.n_docs
+
+    def forward(block: _Block) -> pa.Table:
+        counts, endings = lexicon.rare_facts(block.codes)
+        is_rare, owner = block.codes < 0, np.repeat(np.arange(len(block.lengths)), block.lengths)
+        counts = counts.astype(np.int64)
+        counts[~is_rare] = unpacked(block.received["counts"], np.int64)[block.codes[~is_rare]]
+
+        def per_document(by_word: np.ndarray) -> np.ndarray:
+            return np.bincount(owner, by_word[block.tokens], len(block.lengths)).astype(np.float64)
+
+        scores = per_document(np.where(is_rare, np.log10((counts + 1) / ending_totals[endings]), 0))
+        for docs, sequences in block.pieces():
+            scores[docs] += sequences.log10_likelihoods(block.model)
+        return pa.table(
+            {
+                "doc_id": block.doc_ids,
+                "held_out": np.full(len(scores), block.held_out),
+                "n_tokens": block.lengths + 1,
+                "n_known": per_document(counts > 0).astype(np.int64) + (n_docs > 0),
+                "log_counts": per_document(np.log10(counts + 1)) + np.log10(n_docs + 1),
+                "score": scores,
+            }
+        )
 
-    by_symbols = encoded.drop("rare_words").mapInArrow(
-        forward,
-        "row_id BIGINT, doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, known BIGINT, "
-        "log_counts DOUBLE, log_symbols DOUBLE",
-    )
-    sums = by_symbols.join(_rare_word_sums(encoded, vocabulary), "row_id", "left")
-    log_total = np.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1).item()
-    scored = sums.fillna(0, ["rare_known", "rare_log_counts", "rare_log_totals"]).select(
+    schema = "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, score DOUBLE"
+    log_total = np.log10(corpus.n_tokens + corpus.n_distinct + 1).item()
+    return _each_block(corpus, model, forward, schema).select(
         "doc_id",
         "held_out",
         "n_tokens",
-        F.expr("known + rare_known AS n_known"),
-        F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
-        (F.expr("log_counts + rare_log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
-        F.expr("log_symbols + rare_log_counts - rare_log_totals AS score"),
+        "n_known",
+        F.lit(corpus.n_tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+        "score",
+        F.expr("pow(10, -score / n_tokens) AS perplexity"),
     )
-    return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
-
 
-def _rare_word_sums(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A rare word has its count plus one out of its ending's total, which leaves room for one unseen word.
 
-    The words that would skew this join are frequent, and so are not in it.
-    """
-    log_totals = F.lit(np.log10(vocabulary.symbol_counts[:END] + vocabulary.words_by_ending + 1))
-    rare = encoded.select("row_id", F.explode("rare_words").alias("word")).join(vocabulary.counts, "word", "left")
-    return rare.groupBy("row_id").agg(
-        F.count("count").alias("rare_known"),
-        F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
-        F.sum(log_totals[_ending()]).alias("rare_log_totals"),
+class _Block:
+    """A block of documents with the model of just its words. A frequent word's code is its place among those."""
+
+    def __init__(self, row: pa.Table, received: pa.Table, common: Parameters, totals: np.ndarray):
+        self.number, self.held_out = row["block"][0].as_py(), row["held_out"][0].as_py()
+        self.doc_ids, self.received = row["doc_ids"][0].values, received.sort_by("shard")
+        self.shards = self.received["shard"].to_pylist()
+        by_shard = (np.frombuffer(codes, np.int32) for codes in self.received["codes"].to_pylist())
+        self.slots = [codes[codes >= 0] for codes in by_shard]
+        codes = unpacked(self.received["codes"], np.int32)
+        codes = np.where(codes < 0, codes, np.cumsum(codes >= 0, dtype=np.int32) - 1)
+        self.lengths, self.tokens, self.codes = lexicon.read_block(row, codes)
+        weights = unpacked(self.received["weights"], WEIGHT).reshape(-1, len(totals))
+        self.model = common._replace(emission=np.ascontiguousarray(np.hstack([common.emission, (weights / totals).T])))
+
+    def pieces(self) -> Iterator[tuple[np.ndarray, Sequences]]:
+        """Some documents at a time with their symbols. A recursion steps through the longest, so like lengths meet."""
+        symbol = np.where(self.codes < 0, lexicon.rare_facts(self.codes)[1], self.codes + FIRST_WORD)
+        symbols, sizes = np.insert(symbol[self.tokens], offsets_of(self.lengths)[1:], END), self.lengths + 1
+        by_length, starts = np.argsort(sizes, kind="stable"), offsets_of(sizes)
+        for run in bounded_runs(sizes[by_length], _TOKENS_PER_PIECE):
+            docs = by_length[run]
+            doc, place = expand(sizes[docs])
+            yield docs, Sequences(symbols[starts[docs][doc] + place], sizes[docs])
+
+
+def _each_block(corpus: Corpus, model: Model, work: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
+    """Bring every block the weights of its words, and their counts if the model lists them, and do some work on it."""
+    common, totals = model.common, model.totals
+    kinds = {"weights": np.dtype((WEIGHT, (len(totals),))), "counts": np.int64}
+    kinds = {name: kind for name, kind in kinds.items() if name in model.words.columns}
+
+    def send(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        by_block = [np.frombuffer(codes, np.int32) for codes in asked["codes"].to_pylist()]
+        for name, kind in kinds.items():
+            values = unpacked(shard[name], kind)
+            packed = [values[codes[codes >= 0]].tobytes() for codes in by_block]
+            asked = asked.append_column(name, pa.array(packed, pa.binary()))
+        return asked
+
+    shards = corpus.codes.drop("held_out").groupBy("shard").cogroup(model.words.groupBy("shard"))
+    sent = shards.applyInArrow(send, f"shard BIGINT, block BIGINT, codes BINARY, {' BINARY, '.join(kinds)} BINARY")
+    blocks = corpus.blocks.groupBy("block").cogroup(sent.groupBy("block"))
+    return blocks.applyInArrow(lambda row, received: work(_Block(row, received, common, totals)), schema)
+
+
+def _emissions(shard: pa.Table, weights: np.ndarray, common: np.ndarray | list) -> pa.Table:
+    """The row of the emission table for a shard, which may have no words."""
+    weights, doubles = weights.astype(WEIGHT), pa.list_(pa.float64())
+    return pa.table(
+        {
+            "shard": pa.array(shard["shard"].to_pylist() or [None], pa.int64()),
+            "counts": [b"".join(shard["counts"].to_pylist())],
+            "weights": [weights.tobytes()],
+            "totals": pa.array([weights.sum(axis=0, dtype=np.float64)], doubles),
+            "common": pa.array([common], doubles),
+        }
     )
 
 
-def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts, summed inside the task as far as a bounded table allows."""
-
-    def summed(tallies: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        sums = pa.Table.from_batches(tallies).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return sums.select(["values", "counts_sum"]).rename_columns(["word", "count"]).to_batches()
-
-    held = []
-    for batch in pieces(batches, "text"):
-        held.append(pa.RecordBatch.from_struct_array(split_words(batch["text"]).values.value_counts()))
-        if sum(tally.nbytes for tally in held) > _MAX_TALLY_BYTES:
-            yield from summed(held)
-            held = []
-    if held:
-        yield from summed(held)
-
-
-def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all rows, and how many each has."""
-    symbols = np.frombuffer(b"".join(batch["symbols"].to_pylist()), _SYMBOL)
-    return symbols, byte_lengths(batch["symbols"]).astype(np.int64) // _SYMBOL.itemsize
-
-
-def _ending() -> Column:
-    return F.conv(F.hex(F.substring("word", -1, 1)), 16, 10).cast("int")
+def _model(weights: Parameters, words: DataFrame) -> Model:
+    totals = weights.emission.sum(axis=1) + lexicon.summed(words, "totals", len(weights.start))
+    start, transition = (counts / counts.sum(axis=-1, keepdims=True) for counts in weights[:2])
+    words = words.where("shard IS NOT NULL").select("shard", "counts", "weights")
+    return Model(Parameters(start, transition, weights.emission / totals[:, None]), words, totals)
 
 
-def _endings(words: pa.BinaryArray) -> np.ndarray:
-    _, bounds, data = words.buffers()
-    ends = np.frombuffer(bounds, np.int32)[words.offset + 1 : words.offset + len(words) + 1]
-    return np.frombuffer(data or b"", np.uint8)[ends - 1]
+def _common_counts(corpus: Corpus) -> np.ndarray:
+    return np.append(corpus.rare_tokens, corpus.n_docs)
 
 
-def _normalized(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(axis=-1, keepdims=True)
+def _tilts(words: list[bytes], n_states: int, seed: int) -> np.ndarray:
+    """Log-normal factors drawn from the words' hashes, so that they do not depend on how the corpus is divided."""
+    seeds = range(seed * n_states, (seed + 1) * n_states)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(word, own) for word in words for own in seeds), np.uint64)
+    radius, angle = (hashes.view(np.uint32).reshape(-1, 2).T + 0.5) / 2**32
+    return np.exp(_TILT * np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle)).reshape(-1, n_states)
