@@ -24,8 +24,8 @@ def greatest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def contenders(rows: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
     """The rows that can be their key's greatest in an order that begins with the number or time ``lead``.
 
-    The first scan reads only the keys and ``lead``, and no raw row is shuffled. If there are too many keys to broadcast,
-    those with the fewest rows keep them all. A stream, which cannot be scanned twice, is left as it is.
+    The first scan reads only the keys and ``lead``, and no raw row is shuffled. If there are too many keys to
+    broadcast, those with the fewest rows keep them all. A stream, which cannot be scanned twice, is left as it is.
     """
     if rows.isStreaming or not keys:
         return rows

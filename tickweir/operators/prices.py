@@ -43,8 +43,8 @@ def latest_price(ticks: DataFrame, order_by: Sequence[str] | None = None) -> Dat
 def price_changes(ticks: DataFrame) -> DataFrame:
     """``latest_price`` of a stream, for update mode: a batch gives only the symbols whose latest tick it has changed.
 
-    Spark would repeat every symbol that the batch touches, even with a late tick or a redelivered one. So a tick carries
-    the time of its batch, negated to let the first of equal ticks win, and only winners from this batch come out.
+    Spark would repeat every symbol that the batch touches, even with a late tick or a redelivered one. So a tick
+    carries its batch's time, negated to let the first of equal ticks win, and only winners from this batch come out.
     """
     batch_mark = -F.unix_micros(F.current_timestamp())
     latest = latest_price(ticks.withColumn("batch_mark", batch_mark))

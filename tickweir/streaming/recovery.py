@@ -11,7 +11,7 @@ from tickweir.operators.wire import encode_ticks
 from tickweir.session import cached
 from tickweir.sources.captures import spread
 from tickweir.sources.files import Folder
-from tickweir.sources.table import Table
+from tickweir.sources.table import Batch, Table
 from tickweir.sources.topic import write_topic_once
 from tickweir.streaming.producer import Producer
 
@@ -50,8 +50,9 @@ class Recovery:
         """Add the ticks that ``recovered`` lacks. Frames may have no id, so whole rows are compared and counted."""
         known = self.recovered.read().where(F.col("received_at") >= F.timestamp_micros(F.lit(earliest_us)))
         known = known.drop("recovery")
-        fresh = ticks.select(*known.columns).exceptAll(known)
-        self.recovered.append(fresh.withColumn("recovery", F.lit(f"recovery-{uuid.uuid4().hex}")))
+        fresh, name = ticks.select(*known.columns).exceptAll(known), f"recovery-{uuid.uuid4().hex}"
+        # As a batch the entry appears whole, so it is never marked as sent while some of its files are still to come.
+        self.recovered.append(fresh.withColumn("recovery", F.lit(name)), Batch(name, 0))
 
     def _send_pending(self) -> None:
         for name in set(self.recovered.partitions()) - set(self._receipts.names("sent")):
