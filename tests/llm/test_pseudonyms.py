@@ -1,5 +1,8 @@
+import hashlib
 import ipaddress
+import random
 import re
+import unicodedata
 from datetime import date, datetime
 from itertools import product
 
@@ -34,6 +37,9 @@ VALUES = [
     ("phone", "+44 20 7946 0958"),
     ("email", "Zoë.Doe+7@mail.example.org"),
     ("email", "zoë.doe+7@mail.example.org"),
+    ("email", "иван.петров@пример.рф"),
+    ("email", "Иван.Петров@пример.рф"),
+    ("email", "łucja.żółć.δοκιμή7用户@例え.jp"),
     ("secret", "0123456789abcdef0123456789abcdef01234567"),
 ]
 LOOK_ALIKES = """2001-02-29, 31/04/2000, 1899-12-31, 666-12-3456, 256.1.1.1, 1.2.3.4.5, 378282246310006, 1700000000000,
@@ -45,8 +51,12 @@ def digits_of(value: str) -> str:
     return re.sub(r"\D", "", value)
 
 
+def luhn_sum(value: str) -> int:
+    return sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(digits_of(value)[::-1])) % 10
+
+
 def passes_luhn(value: str) -> bool:
-    return sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(digits_of(value)[::-1])) % 10 == 0
+    return luhn_sum(value) == 0
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +107,8 @@ def test_pseudonyms_are_valid_where_the_values_were(pseudonym_of):
 def test_equal_values_stay_linked_across_spellings(pseudonym_of):
     day = date.fromisoformat(pseudonym_of["2000-02-29"])
     assert datetime.strptime(pseudonym_of["02/29/2000"], "%m/%d/%Y").date() == day
+    assert datetime.strptime(pseudonym_of["29/02/2000"], "%d/%m/%Y").date() == day
+    assert pseudonym_of["Иван.Петров@пример.рф"].lower() == pseudonym_of["иван.петров@пример.рф"]
     assert datetime.strptime(pseudonym_of["29.02.2000"], "%d.%m.%Y").date() == day
     assert digits_of(pseudonym_of["4111 1111 1111 1111"]) == digits_of(pseudonym_of["4111-1111-1111-1111"])
     assert digits_of(pseudonym_of["+1 (202) 555-0143"]) == "1" + digits_of(pseudonym_of["202.555.0143"])
@@ -105,6 +117,9 @@ def test_equal_values_stay_linked_across_spellings(pseudonym_of):
 
 def test_what_stands_beside_a_value_does_not_hide_it(spark, pseudonym_of):
     cases = [
+        ("5,{},{},bob", "378282246310005", "9807915762804490"),
+        ("ref AB12 {}", "4111 1111 1111 1111"),
+        ("order 2024 {} and {} 2024", "4111 1111 1111 1111", "4111 1111 1111 1111"),
         ("born {}T10:15:00Z", "2000-02-29"),
         ("pay to {} BANK", "BE68 5390 0754 7034"),
         ("pay to {} 100 EUR", "ES9121000418450200051332"),
@@ -114,6 +129,56 @@ def test_what_stands_beside_a_value_does_not_hide_it(spark, pseudonym_of):
     docs = documents(spark, [(n, text.format(*values)) for n, (text, *values) in enumerate(cases)])
     expected = [(n, text.format(*map(pseudonym_of.get, values))) for n, (text, *values) in enumerate(cases)]
     assert_rows(pseudonyms.pseudonymize(docs, KEY).select("doc_id", "text"), expected)
+    restored = pseudonyms.pseudonymize(documents(spark, expected), KEY, undo=True)
+    assert rows(restored, "text") == rows(docs, "text")
+
+
+def test_letters_change_within_their_script(pseudonym_of):
+    def kind(character: str) -> tuple:
+        return unicodedata.name(character).split()[0], unicodedata.category(character)
+
+    for value in ("Иван.Петров@пример.рф", "łucja.żółć.δοκιμή7用户@例え.jp"):
+        assert list(map(kind, pseudonym_of[value])) == list(map(kind, value))
+        assert sum(old == new for old, new in zip(value[:-3], pseudonym_of[value]) if old.isalnum()) < 5
+
+
+def feistel(digits: list[int], secret: str) -> list[int]:
+    def digest(*parts) -> str:
+        return hashlib.sha256(":".join(map(str, parts)).encode()).hexdigest()
+
+    half = len(digits) // 2
+    for number in range(1, pseudonyms.ROUNDS + 1):
+        fixed, changing = (digits[:half], range(half, len(digits))) if number % 2 else (digits[half:], range(half))
+        seed = digest(secret, [10] * len(digits), number, fixed)
+        digits = [(digit + int(digest(seed, at)[:15], 16) * (at in changing)) % 10 for at, digit in enumerate(digits)]
+    return digits
+
+
+def with_numbers_replaced(text: str) -> str:
+    """A text whose only values have sixteen digits, after every position has been tried and validated."""
+    readings, characters, covered = [], list(text), 0
+    for start in range(len(text)):
+        if found := re.compile(r"(?<![A-Za-z\d])\d{4}([ -]?\d{4}){3}(?![A-Za-z\d])").match(text, start):
+            doubt = 2 if not passes_luhn(found[0]) else 0 if found[0][0] in "3456" else 1
+            if not (doubt and re.search(r"\d\.$", text[:start])):
+                readings.append((start, found.end(), doubt))
+    for start, end, doubt in readings:
+        if start >= covered and not any(start < other < end and less < doubt for other, _, less in readings):
+            places, covered = [at for at in range(start, end) if text[at].isdigit()], end
+            secret = hashlib.sha256(KEY.encode()).hexdigest() + ("account" if doubt == 2 else "card")
+            stem = text[start] + "".join(map(str, feistel([int(text[at]) for at in places[1:-1]], secret)))
+            last = next(digit for digit in "0123456789" if luhn_sum(stem + digit) == luhn_sum(text[start:end]))
+            for at, digit in zip(places, stem + last):
+                characters[at] = digit
+    return "".join(characters)
+
+
+def test_crowded_numbers_equal_a_scan_of_every_position_and_a_plain_network(spark):
+    rng = random.Random(0)
+    parts = ["4111 1111 1111 1111", "4012888888881881", "5500-0000-0000-0004", "2024", "5", "bob", "7310 0042"]
+    texts = ["".join(rng.choice(parts) + rng.choice("   ,.-\n") for _ in range(8)) for _ in range(300)]
+    hidden = pseudonyms.pseudonymize(documents(spark, list(enumerate(texts))), KEY, ["card", "account"])
+    assert rows(hidden, "doc_id", "text") == list(enumerate(map(with_numbers_replaced, texts)))
 
 
 def test_dates_with_the_day_first_stay_valid_and_never_collide(spark):
@@ -152,8 +217,9 @@ def test_only_the_chosen_kinds_change(spark):
 
 def test_the_job_hides_all_recorded_values_and_leaves_clean_documents_alone(spark):
     personal = re.compile(r"\S+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b(?:\d+(?:\.\d+){3}|\d{16}|[0-9a-fA-F]{40})\b")
-    with pytest.warns(UserWarning, match="anyone can undo"):
-        found = {row.doc_id: row for row in jobs.pseudonymize_documents(spark, data_dir("sf0.01")).collect()}
+    with pytest.raises(ValueError, match="secret key"):
+        jobs.pseudonymize_documents(spark, data_dir("sf0.01"))
+    found = {row.doc_id: row for row in jobs.preview_pseudonyms(spark, data_dir("sf0.01")).collect()}
     assert sum(row.n_replaced for row in found.values()) > 50
     for doc_id, text in recorded("documents", "doc_id", "text", scale="sf0.01"):
         values, row = personal.findall(text), found[doc_id]

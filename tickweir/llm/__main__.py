@@ -10,8 +10,7 @@ from tickweir.plans.catalog import public_functions
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job over a data folder, and show or store its result."""
     parser = cli.session_parser("tickweir.llm", "Clean, score and pack a corpus for training language models.")
-    choices = {name: job for name, job in public_functions(jobs).items() if job is not jobs.pseudonym_key}
-    cli.add_commands(parser.add_subparsers(required=True, metavar="JOB"), choices)
+    cli.add_commands(parser.add_subparsers(required=True, metavar="JOB"), public_functions(jobs))
     cli.run(parser.parse_args(argv))
 
 

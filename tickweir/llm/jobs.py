@@ -1,7 +1,5 @@
 """Jobs over the corpus tables of a data folder. Each takes ``(spark, data_dir)`` first."""
 
-import warnings
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from tickweir.llm import (
     decontamination,
     extraction,
     language_model,
+    licenses,
     manifest,
     packing,
     prefix_trie,
@@ -24,14 +23,8 @@ from tickweir.llm.tables import load
 from tickweir.session import work_folder
 
 KEY_SETTING = "spark.tickweir.pseudonyms.secret"
-
-
-def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms. Without one, a public key for trying things out is used, with a warning."""
-    if key := spark.conf.get(KEY_SETTING, None):
-        return key
-    warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms.", stacklevel=2)
-    return "public trial key"
+# Anyone can undo what this key has replaced.
+TRIAL_KEY = "public trial key"
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +70,21 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text with its personal data replaced, how many values that were, and of which kinds."""
-    rewritten = pseudonyms.replacements(load(spark, data_dir, "documents"), pseudonym_key(spark))
-    kinds = F.array_join(F.sort_array(F.array_distinct("replaced.kind")), ",").alias("kinds")
-    return rewritten.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), kinds)
+    """Each document's text with its personal data replaced under the session's key, and what was replaced."""
+    if not (key := spark.conf.get(KEY_SETTING, None)):
+        raise ValueError(f"Set {KEY_SETTING} to a secret key.")
+    return _pseudonymized(load(spark, data_dir, "documents"), key)
+
+
+def preview_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``pseudonymize_documents`` would replace, under a public key. The result protects nobody."""
+    return _pseudonymized(load(spark, data_dir, "documents"), TRIAL_KEY)
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states, or else inherits along its ``path`` if the table has that column."""
+    docs = load(spark, data_dir, "documents")
+    return licenses.scan(docs if "path" in docs.columns else docs.withColumn("path", F.lit(None).cast("string")))
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +126,9 @@ def write_manifest(spark: SparkSession, data_dir: str, path: str) -> str | None:
 def audit_documents(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Whether each document of a stored manifest is still what it was."""
     return manifest.summary(manifest.audit(manifest.Manifest.read(spark, path), load(spark, data_dir, "documents")))
+
+
+def _pseudonymized(docs: DataFrame, key: str) -> DataFrame:
+    kinds = F.array_join(F.sort_array(F.array_distinct("replaced.kind")), ",").alias("kinds")
+    n_replaced = F.size("replaced").cast("long").alias("n_replaced")
+    return pseudonyms.replacements(docs, key).select("doc_id", "text", n_replaced, kinds)

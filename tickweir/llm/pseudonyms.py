@@ -8,19 +8,21 @@ lookup table, different values never collide, and the key's holder can undo the
 import hashlib
 from calendar import monthrange
 from collections.abc import Callable, Collection
-from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.functions import let, unpack
+from tickweir.llm import alphabets
 
 ROUNDS = 10
 
-# The 73,049 days of the years 1900 to 2099 are numbered by two digits.
-_FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
-_YEAR = r"(?:19|20)\d\d"
+_FIRST_YEAR, _YEARS = 1900, 201
+_YEAR = r"(?:(?:19|20)\d\d|2100)"
+# These years have 44,470 days after the 12th of a month, which are numbered by two digits.
+_LATE_DAY_RADICES = 10, 4447
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _EMAIL = r"[\p{LC}\p{N}][\p{LC}\p{N}._%+-]{0,63}+\p{Lo}{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14}(?!\.\d)"
@@ -28,6 +30,10 @@ _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\
 # A value may touch letters without case, since scripts such as Chinese leave no spaces, and a date may lead a time.
 _VALUE_START = r"(?<![\p{LC}\p{N}])"
 _VALUE_END = r"(?:(?![\p{LC}\p{N}])|(?<=\d{4}-\d\d-\d\d)(?=T\d\d))"
+# From a value's start on, this reaches past every reading that can overlap it.
+_ZONE = r"[\p{L}\p{N}._%+@/()-]++(?: (?=[A-Z\d(])[\p{L}\p{N}._%+@/()-]++)*+"
+# At most this many other readings begin inside a doubtful value.
+_MAX_RIVALS = 3
 
 # The countries whose IBANs end on a whole group of four characters, by length. Only the length tells their last
 # group from a number or a word in capitals that follows it.
@@ -40,21 +46,28 @@ _IBAN_COUNTRIES = {
 
 
 class Format(NamedTuple):
-    """A kind of value. ``read`` gives its ``(digit, radix)`` pairs, and ``write`` puts other digits in their place."""
+    """A kind of value. ``read`` gives its ``(digit, radix)`` pairs, and ``write`` puts other digits in their place.
+
+    Of two valid readings that overlap, the one with less ``doubt`` wins, and otherwise the one that begins first.
+    """
 
     kind: str
     pattern: str
     read: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
     is_valid: Callable[[Column], Column] = F.isnotnull
+    doubt: int = 0
 
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] | None = None, undo: bool = False) -> DataFrame:
     """The same rows and columns, with the values of all or some ``kinds`` of ``FORMATS`` replaced in ``text``.
 
     Texts keep their length, and all else in them stays, look-alikes that fail validation included. Null and empty
-    texts stay as they are. Every row is treated by itself, so ids and repeats do not matter. ``undo`` restores
-    what the same key replaced. A digest of the key is part of the query plan, so guard the event logs.
+    texts stay as they are, and very long ones are scanned whole. Every row is treated by itself, so ids and repeats do
+    not matter, and an empty table stays empty. A digest of the key is part of the query plan, so guard the event logs.
+
+    ``undo`` restores what the same key replaced. It can err where a value overlaps an invalid reading, as a card does
+    among further groups of four digits, since the pseudonym may pass that reading's check by chance.
     """
     return docs.withColumn("text", _rewritten(F.col("text"), key, kinds, undo)["text"])
 
@@ -94,35 +107,93 @@ def _rewritten(text: Column, key: str, kinds: Collection[str] | None, undo: bool
         raise ValueError(f"Give a key, and one or more of the kinds {sorted(known)}")
     formats = [form for form in FORMATS if form.kind in kinds]
     secret = hashlib.sha256(key.encode()).hexdigest()
-    pattern = f"{_VALUE_START}(?:{'|'.join(form.pattern for form in formats)}){_VALUE_END}"
+    start = f"{_VALUE_START}(?=(?:{'|'.join(form.pattern for form in formats)}){_VALUE_END})"
+    # A zone takes in a decimal point before it, which some formats look back at.
+    zone = rf"(?:\d\.)?{start}{_ZONE}"
 
-    def result(found: Column) -> Column:
-        replaced = F.filter(found, lambda one: one["kind"].isNotNull())
-        return F.struct(_splice(text, pattern, found["pseudonym"]).alias("text"), replaced.alias("replaced"))
+    def result(zones: Column) -> Column:
+        replaced = F.flatten(zones["replaced"]).alias("replaced")
+        return F.struct(_splice(text, zone, zones["text"]).alias("text"), replaced)
 
-    found = F.transform(_find(text, pattern), lambda value: _replace(value, formats, secret, undo))
+    def rewrite(padded: Column) -> Column:
+        return let(_readings(padded, start, formats), lambda found: _rewrite_zone(padded, found, formats, secret, undo))
+
+    zones = F.transform(_find(text, zone), lambda found: let(F.concat(F.lit(" "), found), rewrite))
     untouched = F.struct(text.alias("text"), F.array().alias("replaced"))
-    return F.when(text.rlike("[0-9@]"), let(found, result)).otherwise(untouched)
+    return F.when(text.rlike("[0-9@]"), let(zones, result)).otherwise(untouched)
 
 
-def _replace(value: Column, formats: list[Format], secret: str, undo: bool) -> Column:
-    """``(kind, pseudonym)`` by the first format that accepts the value, or no kind and the value itself."""
+def _readings(zone: Column, start: str, formats: list[Format]) -> Column:
+    """For each place in a zone where any pattern matches, the ``stretch`` up to the next such place and its reading.
 
-    def in_format(chosen: Column) -> Column:
-        def select(part: Callable[[Format], Column]) -> Column:
-            return F.coalesce(*(F.when(chosen == number, part(form)) for number, form in enumerate(formats)))
+    That is the first ``format`` whose match there is valid, with its ``doubt`` and the ``value``, or null if none is.
+    """
 
-        kind = select(lambda form: F.lit(form.kind))
-        own_secret = F.concat(F.lit(secret), kind)
-        digits = let(select(lambda form: form.read(value)), lambda pairs: permute(pairs, own_secret, undo))
-        pseudonym = let(digits, lambda new: select(lambda form: form.write(value, new)))
-        return F.struct(kind.alias("kind"), F.when(chosen.isNull(), value).otherwise(pseudonym).alias("pseudonym"))
+    def reading(matches: Column, number: int, form: Format) -> Column:
+        value = matches[f"match_{number}"]
+        found = F.struct(F.lit(number).alias("format"), F.lit(form.doubt).alias("doubt"), value.alias("value"))
+        return F.when(value != "", F.when(form.is_valid(value), found))
 
-    accepted = (
-        F.when(value.rlike(f"^(?:{form.pattern})$"), F.when(form.is_valid(value), number))
+    def first_valid(matches: Column) -> Column:
+        chosen = F.coalesce(*(reading(matches, number, form) for number, form in enumerate(formats)))
+        return F.struct(matches["stretch"].alias("stretch"), chosen.alias("reading"))
+
+    matches = (
+        F.regexp_extract_all(zone, F.lit(f"{start}(?=((?:{form.pattern}){_VALUE_END}|))"), 1).alias(f"match_{number}")
         for number, form in enumerate(formats)
     )
-    return let(F.coalesce(*accepted), in_format)
+    stretches = F.filter(F.split(zone, start), lambda _, at: at > 0)
+    return F.transform(F.arrays_zip(stretches.alias("stretch"), *matches), first_valid)
+
+
+def _rewrite_zone(zone: Column, places: Column, formats: list[Format], secret: str, undo: bool) -> Column:
+    """``(text, replaced)`` for a zone after one leading blank, given its ``_readings``."""
+
+    def rewrite(place: Column, verdict: Column) -> Column:
+        new = F.when(verdict > 0, _replace(place["reading"], formats, secret, undo))
+        return F.struct(new.alias("new"), F.substr(place["stretch"], F.abs(verdict) + 1).alias("rest"))
+
+    def joined(parts: Column) -> Column:
+        pieces = F.transform(parts, lambda part: F.concat_ws("", part["new"]["pseudonym"], part["rest"]))
+        tail = F.array_join(pieces, "")
+        text = let(tail, lambda new: F.concat(F.substr(zone, F.lit(2), F.length(zone) - F.length(new) - 1), new))
+        return F.struct(text.alias("text"), F.filter(parts["new"], F.isnotnull).alias("replaced"))
+
+    return let(F.zip_with(places, _verdicts(places), rewrite), joined)
+
+
+def _verdicts(places: Column) -> Column:
+    """For each place, the length of the value to replace there, or else minus what an earlier one covers."""
+
+    def claim(place: Column, at: Column) -> Column:
+        length, passed, is_beaten = F.length(place["reading"]["value"]), F.length(place["stretch"]), F.lit(False)
+        for ahead in range(1, _MAX_RIVALS + 1):
+            rival = F.get(places, at + ahead)
+            is_beaten |= ((passed < length) & (rival["reading"]["doubt"] < place["reading"]["doubt"])).eqNullSafe(True)
+            passed += F.length(rival["stretch"])
+        claimed = F.coalesce(F.when(~is_beaten, length), F.lit(0))
+        return F.struct(claimed.alias("length"), F.length(place["stretch"]).alias("stride"))
+
+    def decide(state: Column, place: Column) -> Column:
+        verdict = F.when(state["covered"] > 0, -state["covered"]).otherwise(place["length"])
+        return F.struct(F.concat(state["log"], F.lit(" "), verdict), F.abs(verdict) - place["stride"]).cast(progress)
+
+    progress = "STRUCT<log STRING, covered INT>"
+    decided = F.aggregate(F.transform(places, claim), F.struct(F.lit(""), F.lit(0)).cast(progress), decide)
+    return _find(decided["log"], r"\S+").cast("ARRAY<INT>")
+
+
+def _replace(reading: Column, formats: list[Format], secret: str, undo: bool) -> Column:
+    """``(kind, pseudonym)`` for a valid reading."""
+
+    def select(part: Callable[[Format], Column]) -> Column:
+        return F.coalesce(*(F.when(reading["format"] == number, part(form)) for number, form in enumerate(formats)))
+
+    kind, value = select(lambda form: F.lit(form.kind)), reading["value"]
+    own_secret = F.concat(F.lit(secret), kind)
+    digits = let(select(lambda form: form.read(value)), lambda pairs: permute(pairs, own_secret, undo))
+    pseudonym = let(digits, lambda new: select(lambda form: form.write(value, new)))
+    return F.struct(kind.alias("kind"), pseudonym.alias("pseudonym"))
 
 
 def _find(text: Column, pattern: str) -> Column:
@@ -138,28 +209,34 @@ def _pair(digit: Column, radix: Column | int) -> Column:
     return F.struct(digit.cast("long").alias("digit"), F.lit(radix).cast("long").alias("radix"))
 
 
-def _characters(kind: str, pattern: str, changing: str) -> Format:
-    """A format in which the ``changing`` characters stay digits, small letters or capitals."""
+def _digits(kind: str, pattern: str, changing: str) -> Format:
+    """A format in which the ``changing`` decimal digits are permuted."""
+    return Format(
+        kind,
+        pattern,
+        lambda value: F.transform(_find(value, changing), lambda digit: _pair(digit, 10)),
+        lambda value, digits: _splice(value, changing, digits.cast("array<string>")),
+    )
 
-    def read(value: Column) -> Column:
-        def pair(character: Column) -> Column:
-            code = F.conv(character, 36, 10).cast("int")
-            return F.when(code < 10, _pair(code, 10)).otherwise(_pair(code - 10, 26))
 
-        return F.transform(_find(value, changing), pair)
+def _email() -> Format:
+    """Addresses in any script. Up to the top-level domain, each letter and digit changes within its alphabet."""
+    changing = r"[\p{L}\p{N}](?=.*\.)"
 
-    def write(value: Column, digits: Column) -> Column:
-        def character(old: Column, digit: Column) -> Column:
-            return F.char(F.when(old >= "a", ord("a")).when(old >= "A", ord("A")).otherwise(ord("0")) + digit)
+    def places(value: Column) -> Column:
+        return F.transform(_find(value, changing), alphabets.locate)
 
-        return _splice(value, changing, F.zip_with(_find(value, changing), digits, character))
-
-    return Format(kind, pattern, read, write)
+    return Format(
+        "email",
+        _EMAIL,
+        lambda value: F.transform(places(value), lambda place: _pair(place["digit"], place["radix"])),
+        lambda value, digits: _splice(value, changing, F.zip_with(places(value), digits, alphabets.spell)),
+    )
 
 
-def _luhn(kind: str, pattern: str, passes: bool) -> Format:
+def _luhn(kind: str, pattern: str, passes: bool, doubt: int = 0) -> Format:
     """Numbers that pass or fail the Luhn check. They keep their first digit and their Luhn remainder."""
-    inner = _characters(kind, pattern, r"(?<=.)\d(?=.)")
+    inner = _digits(kind, pattern, r"(?<=.)\d(?=.)")
 
     def remainder(number: Column) -> Column:
         digits = F.reverse(_find(number, r"\d")).cast("array<int>")
@@ -170,14 +247,14 @@ def _luhn(kind: str, pattern: str, passes: bool) -> Format:
         stem = F.left(inner.write(value, digits), F.length(value) - 1)
         return F.concat(stem, F.pmod(remainder(value) - remainder(F.concat(stem, F.lit("0"))), 10))
 
-    return inner._replace(write=write, is_valid=lambda value: (remainder(value) == 0) == passes)
+    return inner._replace(write=write, is_valid=lambda value: (remainder(value) == 0) == passes, doubt=doubt)
 
 
 def _iban() -> Format:
     """Bank accounts that pass the check modulo 97. They keep their letters and get fitting check digits."""
     group = r"(?: ?[A-Z\d]{4})"
     known = "|".join(rf"(?<=(?:{names})\d\d){group}{{{length // 4 - 1}}}" for length, names in _IBAN_COUNTRIES.items())
-    inner = _characters("iban", rf"[A-Z]{{2}}\d\d(?:{known}|{group}{{2,7}}(?: ?\d{{1,3}})?)", r"(?<=.{4})\d")
+    inner = _digits("iban", rf"[A-Z]{{2}}\d\d(?:{known}|{group}{{2,7}}(?: ?\d{{1,3}})?)", r"(?<=.{4})\d")
 
     def remainder(iban: Column, check: Column) -> Column:
         rotated = F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(2)), check)
@@ -226,45 +303,44 @@ def _ip_address() -> Format:
     return Format("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", read, write)
 
 
-def _date(pattern: str, layout: str) -> Format:
-    """Days of the calendar. A day gets the same pseudonym in every layout."""
-    high, low = _DAY_RADICES
+def _date(layouts: dict[str, str]) -> Format:
+    """Days of the calendar in any of some layouts, each given with its pattern. A day has one pseudonym in all.
 
-    def day(value: Column) -> Column:
-        return F.try_to_date(value, layout)
-
-    def read(value: Column) -> Column:
-        number = F.datediff(day(value), F.lit(_FIRST_DAY))
-        return F.array(_pair(F.floor(number / low), high), _pair(number % low, low))
-
-    def write(_: Column, digits: Column) -> Column:
-        return F.date_format(F.date_add(F.lit(_FIRST_DAY), (digits[0] * low + digits[1]).cast("int")), layout)
-
-    return Format("date", pattern, read, write, lambda value: day(value).isNotNull())
-
-
-def _day_first_date() -> Format:
-    """Dates such as 25/12/2000, which cannot have the month first. They are permuted among themselves.
-
-    So none collides with a date that is read month first. The 49 leap days are a set of their own.
+    Days after the 12th are permuted among themselves. So 25/12/2000 can be read with the day first and 03/04/2000 with
+    the month first, and each pseudonym is again read as its value was.
     """
-    days = [f"{day}/{month:02}/" for month in range(1, 13) for day in range(13, monthrange(1900, month)[1] + 1)]
-    leap_day = "29/02/"
-
-    def read(value: Column) -> Column:
-        year = F.substring(value, 7, 4).cast("int") - _FIRST_DAY.year
-        leap = F.shiftright(year, 2) - 1
-        day = F.array_position(F.lit(days), F.substring(value, 1, 6)) - 1
-        usual = F.array(_pair(day, len(days)), _pair(year, 200))
-        return F.when(value.startswith(leap_day), F.array(_pair(leap / 7, 7), _pair(leap % 7, 7))).otherwise(usual)
+    late_before = [0, *accumulate(monthrange(_FIRST_YEAR, month)[1] - 12 for month in range(1, 13))]
+    per_year, (high, low) = late_before[-1], _LATE_DAY_RADICES
+    first_leap_day = _YEARS * per_year
+
+    def read_day(day: Column) -> Column:
+        year, month, date = F.year(day) - _FIRST_YEAR, F.month(day) - 1, F.day(day)
+        usual = year * per_year + F.lit(late_before)[month] + date - 13
+        late = F.when((month == 1) & (date == 29), first_leap_day + F.shiftright(year, 2) - 1).otherwise(usual)
+        early = F.array(_pair(12 * month + date - 1, 144), _pair(year, _YEARS))
+        return F.when(date <= 12, early).otherwise(F.array(_pair(F.floor(late / low), high), _pair(late % low, low)))
+
+    def late_day(number: Column) -> Column:
+        year, place = _FIRST_YEAR + F.floor(number / per_year).cast("int"), number % per_year
+        month = F.size(F.filter(F.lit(late_before), lambda earlier: earlier <= place))
+        usual = F.make_date(year, month, place - F.lit(late_before)[month - 1] + 13)
+        leap = F.make_date(_FIRST_YEAR + 4 * (number - first_leap_day + 1), F.lit(2), F.lit(29))
+        return F.when(number < first_leap_day, usual).otherwise(leap)
+
+    def in_own_layout(value: Column, use: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(value.rlike(f"^{pattern}"), use(layout)) for layout, pattern in layouts.items()))
+
+    def day_of(value: Column) -> Column:
+        return in_own_layout(value, lambda layout: F.try_to_date(value, layout))
 
     def write(value: Column, digits: Column) -> Column:
-        leap = F.concat(F.lit(leap_day), _FIRST_DAY.year + 4 * (7 * digits[0] + digits[1] + 1))
-        usual = F.concat(F.lit(days)[digits[0]], _FIRST_DAY.year + digits[1])
-        return F.when(value.startswith(leap_day), leap).otherwise(usual)
+        first, second = digits[0].cast("int"), digits[1].cast("int")
+        early = F.make_date(_FIRST_YEAR + second, F.floor(first / 12).cast("int") + 1, first % 12 + 1)
+        day = F.when(F.day(day_of(value)) <= 12, early).otherwise(let(first * low + second, late_day))
+        return let(day, lambda new: in_own_layout(value, lambda layout: F.date_format(new, layout)))
 
-    pattern = rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}"
-    return Format("date", pattern, read, write, lambda value: F.try_to_date(value, "dd/MM/yyyy").isNotNull())
+    pattern = "|".join(layouts.values())
+    return Format("date", pattern, lambda value: let(day_of(value), read_day), write, lambda v: day_of(v).isNotNull())
 
 
 def _hexadecimal_secret() -> Format:
@@ -281,19 +357,24 @@ def _hexadecimal_secret() -> Format:
 
 
 FORMATS = (
-    _characters("email", _EMAIL, r"[A-Za-z\d](?=.*\.)"),
+    _email(),
     _hexadecimal_secret(),
     _iban(),
-    _luhn("card", r"(?<!\d[.,])[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", passes=True),
-    _luhn("card", r"(?<!\d[.,])\d{4}(?:[ -]?\d{4}){3}", passes=True),
+    _luhn("card", r"[3-6]\d{3}(?:\d{9,15}|(?:[ -]?\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", passes=True),
+    # Few cards begin otherwise, but years and decimal fractions do.
+    _luhn("card", r"(?<!\d\.)(?:2\d{12,18}|\d{4}(?:[ -]?\d{4}){3})", passes=True, doubt=1),
     # Sixteen digits that fail the check are a mistyped card or another account, and just as personal.
-    _luhn("account", r"(?<!\d[.,])\d{4}(?:[ -]?\d{4}){3}", passes=False),
+    _luhn("account", r"(?<!\d\.)\d{4}(?:[ -]?\d{4}){3}", passes=False, doubt=2),
     _social_security(),
     _ip_address(),
-    _date(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd"),
-    _date(rf"{_YEAR}/\d\d/\d\d", "yyyy/MM/dd"),
-    _date(rf"\d\d/\d\d/{_YEAR}", "MM/dd/yyyy"),
-    _day_first_date(),
-    _date(rf"\d\d\.\d\d\.{_YEAR}", "dd.MM.yyyy"),
-    _characters("phone", _PHONE, r"(?<!\+)\d"),
+    _date(
+        {
+            "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
+            "yyyy/MM/dd": rf"{_YEAR}/\d\d/\d\d",
+            "MM/dd/yyyy": rf"(?:0\d|1[0-2])/\d\d/{_YEAR}",
+            "dd/MM/yyyy": rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}",
+            "dd.MM.yyyy": rf"\d\d\.\d\d\.{_YEAR}",
+        }
+    ),
+    _digits("phone", _PHONE, r"(?<!\+)\d"),
 )

@@ -113,9 +113,9 @@ def judge_hosts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def judge(docs: DataFrame, rules: Rules = Rules(), host: str = "source") -> DataFrame:
     """Per row: the columns of ``measure``, the ``failed_rules``, ``host_rate``, ``host_kept`` and ``kept``.
 
-    A document is kept if it breaks no rule and its host is kept. A null text has no words. A row without a host
-    is judged by its text alone, and its host columns are null. Repeated rows each count, and null ids are carried
-    along. Other columns are ignored, and no documents give no rows.
+    A document is kept if it breaks no rule and its host is kept. A null text has no words, and a very long one is
+    counted to its end. A row without a host is judged by its text alone, and its host columns are null. Repeated rows
+    each count, and null ids are carried along. Other columns are ignored, and no documents give no rows.
     """
     measured = stored(measure(docs, host), "quality")
     verdicts = judge_hosts(measured, rules).select("host", "host_rate", "host_kept")

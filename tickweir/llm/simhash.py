@@ -28,6 +28,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     Words are split at ASCII white space, with A-Z lower-cased. A bit is set if it is set in the XXH64 of over half
     of the shingles. A text of too few words is one shingle, and one without words, or null, has the fingerprint 0.
+    Every shingle counts, however long the text.
     """
 
     def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
