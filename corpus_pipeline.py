@@ -1,37 +1,57 @@
 """From raw documents to packed training sequences.
 
-Each stage takes all that the one before kept, and is stored as Parquet before the next begins.
+Each stage takes all that the one before kept, and is stored as Parquet before the next begins. Every stage reads
+whole texts of any length, hands on columns that it does not know, and turns an empty table into an empty one.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweir.llm import decontamination, packing, pseudonyms, quality, simhash
-from tickweir.llm.jobs import pseudonym_key
+from tickweir.llm.jobs import KEY_SETTING, TRIAL_KEY
 from tickweir.llm.tables import load, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule or come from a host on which most do."""
+    """Drop the documents that break a quality rule or come from a host on which most do.
+
+    Null and empty texts are too short and go. Repeated rows share their verdict, and a null source is no host.
+    """
     return quality.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints of three-word shingles are within three bits."""
+    """Keep one document of each group whose fingerprints of three-word shingles are within three bits.
+
+    The least id stays. Texts without words form one group, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Null and empty texts share nothing and stay. Rows with the same id are each judged by their own text.
+    """
     return decontamination.drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. These are as long as the values, so ``n_chars`` stays true."""
-    return pseudonyms.pseudonymize(docs, pseudonym_key(spark))
+    """Replace personal data by pseudonyms. These are as long as the values, so ``n_chars`` stays true.
+
+    No row goes, and null and empty texts stay as they are. Without a key in the session this is only a trial run.
+    """
+    if not (key := spark.conf.get(KEY_SETTING, None)):
+        warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms.", stacklevel=2)
+    return pseudonyms.pseudonymize(docs, key or TRIAL_KEY)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 ids."""
+    """Tokenize the documents and place their pieces in sequences of 2,048 ids.
+
+    A null or empty text is just the end id, and repeated rows are each packed.
+    """
     return packing.pack(docs)
 
 
