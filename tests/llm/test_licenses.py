@@ -1,14 +1,18 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
-from tests.support import assert_rows
-from tickweir.llm import licenses
-from tickweir.llm.license_templates import TEMPLATES
+from tests.support import assert_rows, rows
+from tickweir.llm import jobs, licenses
+from tickweir.llm.license_matching import Matcher
+from tickweir.llm.license_templates import FULL_TEXTS, TEMPLATES
 
 FILES = "doc_id BIGINT, path STRING, text STRING"
 TERMS = dict(reversed(TEMPLATES))
@@ -36,8 +40,8 @@ def test_similarities_match_a_direct_cosine(spark):
 
     texts = [TERMS["MIT"][:700], f"(c) 2020 A. Person {TERMS['BSD-3-Clause']}", "under the Apache license, I think"]
     passages = spark.createDataFrame([*enumerate(texts), (9, "zzz")], ["passage", "text"])
-    found = licenses.closest_templates(passages, licenses.standard_templates(spark))
-    assert_rows(found.drop("template_norm"), [(n, *closest(text)) for n, text in enumerate(texts)], 1e-7)
+    found = Matcher(licenses.standard_templates(spark)).closest(passages).select("passage", "similarity", "license")
+    assert_rows(found, [(n, *closest(text)) for n, text in enumerate(texts)], 1e-7)
 
 
 def test_files_state_their_licence_or_inherit_the_nearest(spark, no_broadcasts):
@@ -113,6 +117,58 @@ def test_published_licence_files_are_recognized_and_told_from_their_relatives(sp
     assert_rows(found, [(n, name, origin) for n, (name, _) in cases for origin in ("file", "directory")])
 
 
+def test_no_file_reads_as_more_permissive_than_it_is(spark):
+    # The files are made up for the test.
+    notices = {
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+        "Licensed under the GNU General Public License": "NOASSERTION",
+        "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT": "GPL-2.0 AND MIT",
+        "/* SPDX-License-Identifier: MIT AND BUSL-1.1 */": "MIT AND NOASSERTION",
+        **{f"# SPDX-License-Identifier: {name}": "NOASSERTION" for name in ("BUSL-1.1", "SSPL-1.0", "EPL-2.0")},
+    }
+    folders = [
+        ("LICENSE", f"{TERMS['MIT']}\n\n{FULL_TEXTS['GPL-3.0']}", "GPL-3.0 AND MIT"),
+        ("LICENSE", f"{FULL_TEXTS['MPL-2.0']}\n\n{TERMS['BSD-2-Clause']}", "BSD-2-Clause AND MPL-2.0"),
+        ("LICENSE", f"{TERMS['MIT']}\n\n{TERMS['GPL-2.0']}", "GPL-2.0 AND MIT"),
+        *((name, TERMS["ISC"], "ISC") for name in ("ISC-LICENSE", "LICENSE.ISC", "mit-license.txt")),
+        ("license_check.py", TERMS["ISC"], "MIT"),
+    ]
+    cases = [("LICENSE", TERMS["MIT"], "MIT"), *(("x.c", text, name) for text, name in notices.items())]
+    cases += [(f"{n}/x.c", "", name) for n, (_, _, name) in enumerate(folders)]
+    files = [(n, path, text) for n, (path, text, _) in enumerate(cases)]
+    files += [(None, f"{n}/{name}", text) for n, (name, text, _) in enumerate(folders)]
+    found = licenses.scan(documents(spark, files, FILES)).dropna(subset="doc_id")
+    assert rows(found, "doc_id", "license") == [(n, name) for n, (_, _, name) in enumerate(cases)]
+
+
+def test_the_bound_loses_no_match_and_spares_ordinary_text(spark):
+    rng, matcher = random.Random(0), Matcher(licenses.standard_templates(spark), 0.7)
+    damaged = [[word for word in text.split() if rng.random() < share] for _, text in TEMPLATES for share in (0.5, 0.8)]
+    texts = [*map(" ".join, damaged), *(f"It is in the {prose(80, seed)} and of a kind." for seed in range(50))]
+    passages = spark.createDataFrame(list(enumerate(texts)), ["passage", "text"])
+    judged = passages.withColumn("hopeful", matcher.may_reach(F.col("text")))
+    hopeful = set(rows(judged.where("hopeful"), "passage"))
+    matching = set(rows(matcher.closest(passages), "passage"))
+    assert len(matching) > 50 and matching <= hopeful and max(hopeful) < (len(damaged),)
+
+
+def test_a_notice_needs_no_english_word(spark):
+    notice = "Dieses Werk darf frei kopiert und weitergegeben werden"
+    files = [(1, "a.c", f"// {notice}.\nint x;"), (2, "b.txt", f"{prose(500, 1)}\n{notice}\n{prose(500, 2)}")]
+    templates = spark.createDataFrame([("Frei", notice)], ["license", "text"])
+    found = licenses.scan(documents(spark, files, FILES), templates)
+    assert rows(found, "doc_id", "license") == [(1, "Frei"), (2, "Frei")]
+
+
+def test_the_job_follows_paths_if_the_documents_have_them(spark, tmp_path):
+    files = documents(spark, [(1, "LICENSE", "Released under the MIT License."), (2, "a.c", "")], FILES)
+    for name, docs, inherited in [("with", files, "MIT"), ("without", files.drop("path"), None)]:
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        found = jobs.scan_licenses(spark, f"{tmp_path}/{name}")
+        assert rows(found, "doc_id", "license") == [(1, "MIT"), (2, inherited)]
+
+
 def test_own_templates_and_a_licence_at_the_root(spark):
     templates = documents(spark, [("Tea", "Licensed for a cup of tea"), (None, None)], "license STRING, text STRING")
     files = documents(spark, [(1, "LICENSE", "Licensed for a cup of tea!"), (2, "a/b", ""), (3, "c", "")], FILES)

@@ -2,6 +2,8 @@
 
 from importlib.resources import files
 
+RESERVED = "LicenseRef-Proprietary"
+
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
 list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
@@ -45,7 +47,18 @@ _GNU = """This program is free software: you can redistribute it and/or modify i
 License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
 version."""
 
-# What the licences are called in a one-line notice or a title.
+# The terms that Creative Commons licences add to attribution.
+_COMMONS_TERMS = {
+    "": "",
+    "-SA": "-ShareAlike",
+    "-NC": "-NonCommercial",
+    "-ND": "-NoDerivatives",
+    "-NC-SA": "-NonCommercial-ShareAlike",
+    "-NC-ND": "-NonCommercial-NoDerivatives",
+}
+
+# How a one-line notice begins, and what the licences are called in it or in a title.
+_GRANTS = ("Licensed", "Released", "This work is licensed")
 _NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
@@ -59,16 +72,16 @@ _NAMES = {
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"],
+    **{
+        f"CC-BY{code}-4.0": [f"CC BY{code} 4.0", f"Creative Commons Attribution{terms} 4.0 International"]
+        for code, terms in _COMMONS_TERMS.items()
+    },
 }
 
 # These licences share most of their wording with one of the full texts, and their titles tell them from it.
 _TITLES = {
     "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
-    **{spdx: f"{_NAMES[spdx][1]} Public License" for spdx in ("CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0")},
+    **{spdx: f"{_NAMES[spdx][1]} Public License" for spdx in _NAMES if spdx.startswith("CC-BY")},
 }
 
 FULL_TEXTS = {
@@ -89,10 +102,8 @@ TEMPLATES = [
     ("LGPL-3.0", _GNU.format("Lesser General", 3)),
     ("AGPL-3.0", _GNU.format("Affero General", 3)),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-Proprietary", "Copyright (c). All rights reserved."),
-    *((spdx, f"Licensed under {name}") for spdx, names in _NAMES.items() for name in names),
-    *((spdx, f"Released under {name}") for spdx, names in _NAMES.items() for name in names),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    (RESERVED, "Copyright (c). All rights reserved."),
+    *((spdx, f"{grant} under {name}") for grant in _GRANTS for spdx, names in _NAMES.items() for name in names),
     *_TITLES.items(),
     *FULL_TEXTS.items(),
 ]

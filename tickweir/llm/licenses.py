@@ -1,22 +1,21 @@
 """Which licence each file is under, in built-in functions only.
 
-Headers, licence files and notices are compared with templates by the cosine of their TF-IDF vectors. A vector is
-a set of rows, one per term, so the products come from a join on the term. A file that states no licence inherits
-that of the nearest directory above it that has a licence file.
+Headers, licence files and notices are compared with templates by the cosine of their TF-IDF vectors. A file that
+states no licence inherits that of the nearest directory above it that has a licence file.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweir.functions import let, once
-from tickweir.llm import tables
-from tickweir.llm.license_templates import TEMPLATES
+from tickweir.functions import let
+from tickweir.llm.license_matching import UNRECOGNIZED, Matcher
+from tickweir.llm.license_templates import RESERVED, TEMPLATES
 from tickweir.llm.tables import attach, stored
-from tickweir.session import broadcast_if_small, shuffle_partitions
 
-UNRECOGNIZED = "NOASSERTION"
-
-_LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][a-z\d-]+(?:\.\d+)?|\.lesser)?(?:\.(?:txt|md|rst))?$"
+_FAMILY = r"(?:(?:mit|bsd|isc|apache|mpl|[al]?gpl|lesser|(?-i:[A-Z]{3,}))(?:-?v?\d+(?:\.\d+)?)?)"
+_VARIANT = rf"(?:[-_][a-z\d-]+(?:\.\d+)?|\.{_FAMILY})"
+_LICENSE_FILE = rf"(?i)^(?:{_FAMILY}[-_.])?(?:(?:un)?licen[cs]e|copying){_VARIANT}?(?:\.(?:txt|md|rst))?$"
+_TAG = r"SPDX-License-Identifier:[ \t(]*+([\w.+-]++(?:[ \t()]++(?i:AND|OR|WITH)[ \t()]++[\w.+-]++)*+)"
 _HEADER = r"\A(?:\s*+(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->|(?://|#|--|;|%).*))++"
 # Each kind is sought by itself, so that a stray opener, such as the one in "dir/*", hides no block of another kind.
 _BLOCKS = (
@@ -27,11 +26,11 @@ _BLOCKS = (
 )
 _PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
 _GRANT_WORDS = ("licen", "copyright", "rights reserved", "released", "permission", "redistribut", "commons")
+# These words only suggest further places to cut passages out of running text; no passage needs one to be scored.
 _LEGAL_WORDS = (*_GRANT_WORDS, "warrant", "liable", "liability", "damage")
 # Whole lines over which legal words follow each other as closely as they do in a licence.
 _LEGAL_STRETCH = r"(?im)^.*?(?:{0})(?:[\s\S]{{0,400}}?(?:{0}))*+.*".format("|".join(_LEGAL_WORDS))
-# A template longer than this is the full text of a long licence, and any other a notice, title or short licence.
-_FULL_TEXT_CHARS = 4000
+_NO_TEXT = "\uffff"
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -43,142 +42,118 @@ def standard_templates(spark: SparkSession) -> DataFrame:
 def scan(files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.7) -> DataFrame:
     """The licence of each ``(doc_id, path, text)`` row.
 
-    Returns ``doc_id``, ``path``, ``license``, its ``origin`` (``file`` or ``directory``), the ``similarity`` to the
-    template and the ``license_path`` that states it; these four are null if nothing applies. Of several matches in
-    a file the most substantial wins, so the terms of a licence beat its "All rights reserved". Long licences of one
-    family share most of their wording, so a full text yields if the winner among the other templates fits closer.
-    Licence files side by side are joined by ``AND``. One that matches no template is ``NOASSERTION`` and still ends
-    the search upwards.
+    Returns ``doc_id``, ``path``, ``license``, its ``origin`` (``file`` or ``directory``), the least ``similarity`` to a
+    template and the ``license_path`` that states it; these four are null if nothing applies. All licences of a file, or
+    of licence files side by side, are joined by ``AND``. A match yields only to a closer one that overlaps it and has
+    kindred wording, and "All rights reserved" yields to any licence. Doubt gives ``NOASSERTION``, which also ends the
+    search upwards: a tie between licences, an SPDX tag that names no template, or a licence file that matches none.
 
-    A null text states nothing, and a row without a path neither inherits nor passes on. Null ids are carried along,
-    and repeated rows give repeated results. Other columns are ignored, and no files give no rows.
+    A null text states nothing, a very long one is searched to its end, and a row without a path neither inherits nor
+    passes on. Null ids are carried along, and repeated rows give repeated results. Other columns are ignored, and no
+    files give no rows.
     """
-    listed = stored(_list_passages(files), "passages")
-    passages = listed.select("row_id", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
-    templates = standard_templates(files.sparkSession) if templates is None else templates
-    distinct = stored(passages.select("passage", "text").distinct(), "distinct-passages")
-    # The full texts get term weights of their own, or their many words would count as rare in every short notice.
-    is_full = F.length("text") > _FULL_TEXT_CHARS
-    weight = (F.col("similarity") ** 2 * F.col("template_norm")).alias("weight")
-    matched = passages.drop("text")
-    for kind, chosen in {"brief": ~is_full, "full": is_full}.items():
-        matches = closest_templates(distinct, templates.where(chosen)).where(F.col("similarity") >= min_similarity)
-        match = F.struct(weight, "license", "similarity").alias(kind)
-        matched = attach(matched, matches.select("passage", match), "passage")
-    brief, full = F.max("brief"), F.max("full")
-    closer = F.when(brief["similarity"] > full["similarity"], brief).otherwise(F.coalesce(full, brief))
-    stated = matched.groupBy("row_id").agg(closer.alias("match"))
-    own_license = F.coalesce("match.license", F.when(F.col("is_license_file"), UNRECOGNIZED)).alias("license")
-    own = listed.join(stated, "row_id", "left").select(
-        "row_id", "doc_id", "path", "directory", "is_license_file", own_license, "match.similarity"
-    )
-    own = stored(own, "stated-licenses")
-    in_file = F.struct("license", F.lit("file").alias("origin"), "similarity", F.col("path").alias("license_path"))
-    verdict = F.when(F.isnotnull("license"), in_file).otherwise(F.col("inherited")).alias("verdict")
+    matcher = Matcher(standard_templates(files.sparkSession) if templates is None else templates, min_similarity)
+    listed = stored(_list_passages(files, matcher), "passages")
+    passages = listed.select("row_id", F.inline("passages")).withColumn("passage", F.md5("text"))
+    fits = matcher.closest(passages.select("passage", "text").distinct())
+    placed = passages.selectExpr("row_id", "passage", "start", "start + length(text) AS end")
+    stated = _unbeaten(attach(placed, fits, "passage").dropna(subset="license")).unionByName(_tagged(listed, matcher))
+    stated = stated.groupBy("row_id").agg(*map(F.expr, ["collect_set(license) AS found", "min(similarity) AS least"]))
+
+    granted = F.when(F.size("found") > 1, F.array_remove("found", RESERVED)).otherwise(F.col("found"))
+    names = F.coalesce(granted, F.when(F.col("is_license_file"), F.lit([UNRECOGNIZED]))).alias("names")
+    own = listed.join(stated.withColumnRenamed("least", "similarity"), "row_id", "left")
+    own = stored(own.select("doc_id", "path", "directory", "is_license_file", names, "similarity"), "stated-licenses")
+    in_file = _verdict(F.col("names"), "file", F.col("similarity"), F.col("path"))
+    verdict = F.when(F.isnotnull("names"), in_file).otherwise(F.col("inherited")).alias("verdict")
     decided = attach(own, _inherited(own), "directory").select("doc_id", "path", verdict)
     return decided.select("doc_id", "path", "verdict.*")
 
 
-def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """The nearest template's ``license``, ``similarity`` and ``template_norm`` for ``(passage, text)`` rows.
-
-    Terms are words and pairs of words, weighted by ``1 + ln(count)`` times ``1 + ln((1 + n) / (1 + d))`` if ``d`` of
-    the ``n`` templates have them. Other terms, such as names and years, get the least weight. Ties go to the
-    licence that sorts last, and a passage that shares no term with any template has no row.
-    """
-    templates = templates.select("license", "text").dropna().distinct()
-    terms = _term_weights(templates.select(F.struct("license", F.md5("text").alias("id")).alias("template"), "text"))
-    rarity = (1 + F.log((1 + templates.count()) / (1 + F.count("*")))).alias("rarity")
-    rarities = _kept_at_hand(terms.groupBy("term").agg(rarity))
-    norm = F.sqrt(F.sum(F.col("template_weight") ** 2).over(Window.partitionBy("template")))
-    postings = terms.join(rarities, "term").selectExpr("term", "template", "weight * rarity AS template_weight")
-    postings = _kept_at_hand(postings.withColumn("template_norm", F.round(norm, 9)))
-
-    # All that follows is grouped by passage, so this one shuffle of the texts spares any of their terms.
-    passages = passages.repartition(shuffle_partitions(passages.sparkSession), "passage")
-    vectors = _term_weights(passages).join(rarities, "term", "left")
-    vectors = vectors.withColumn("weight", F.expr("weight * coalesce(rarity, 1)"))
-    norms = vectors.groupBy("passage").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    products = (
-        vectors.join(postings, "term")
-        .groupBy("passage", "template", "template_norm")
-        .agg(F.expr("sum(weight * template_weight) AS product"))
-    )
-    match = F.expr("struct(round(product / norm / template_norm, 9) AS similarity, template.license, template_norm)")
-    best = products.join(norms, "passage").groupBy("passage").agg(F.max(match).alias("best"))
-    return best.select("passage", "best.*")
-
-
-def _list_passages(files: DataFrame) -> DataFrame:
-    """Per file, its place and what may state a licence.
+def _list_passages(files: DataFrame, matcher: Matcher) -> DataFrame:
+    """Per file, its place, its SPDX ``tags`` and the ``passages`` that could match a template, with their starts.
 
-    That is the whole of a licence file or the comment that opens another, every comment or docstring, the
-    ``_sections`` of these and of the whole text, and every line. All of them count in a licence file, and
-    elsewhere those that use a legal word.
+    A passage is the whole of a licence file or the comment that opens another, any comment or docstring, one of the
+    ``_sections`` of these or of the whole text, or a line.
     """
     steps = F.filter(F.split("path", r"[/\\]"), lambda step: ~step.isin("", "."))
     is_license_file = F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
     text = F.col("text")
     front = F.when(is_license_file, text).otherwise(F.regexp_extract(text, _HEADER, 0))
     blocks = F.concat(F.array(front), *(F.regexp_extract_all(text, F.lit(block), 0) for block in _BLOCKS))
-
-    def counts(passage: Column) -> Column:
-        return is_license_file | _is_legal(passage)
-
-    in_blocks = F.transform(F.filter(blocks, counts), lambda block: F.array_append(_sections(block), block))
-    candidates = F.concat(F.flatten(in_blocks), _sections(text), F.split(text, "\n"))
+    in_blocks = F.transform(F.array_remove(blocks, ""), lambda block: F.array_append(_sections(block), block))
+    candidates = F.array_distinct(F.concat(F.flatten(in_blocks), _sections(text), F.split(text, "\n")))
+    hopeful = F.filter(candidates, matcher.may_reach)
+    placed = F.transform(hopeful, lambda own: F.struct(own.alias("text"), F.instr(text, own).alias("start")))
     return files.select(
         F.monotonically_increasing_id().alias("row_id"),
         "doc_id",
         "path",
         F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/").alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.when(counts(text), F.array_distinct(F.filter(candidates, counts))).alias("passages"),
+        F.regexp_extract_all(text, F.lit(_TAG), 1).alias("tags"),
+        # A text has all terms of its passages, so if it falls short of the bound, they all do.
+        F.when(matcher.may_reach(text), placed).alias("passages"),
     )
 
 
 def _sections(text: Column) -> Column:
     """The paragraphs, each run of adjacent legal ones, and the legal stretches, which no blank line need set apart."""
-    paragraphs = F.split(text, _PARAGRAPH_BREAK)
-    # Legal paragraphs close up, while any other leaves a blank line.
-    closed_up = F.array_join(F.transform(paragraphs, lambda one: F.when(_is_legal(one), one).otherwise("")), "\n")
-    stretches = F.transform(
-        F.array_append(F.filter(paragraphs, _is_legal), text),
-        lambda part: F.regexp_extract_all(part, F.lit(_LEGAL_STRETCH), 0),
-    )
-    return F.concat(paragraphs, F.split(closed_up, _PARAGRAPH_BREAK), F.flatten(stretches))
+
+    def with_legal_ones(paragraphs: Column) -> Column:
+        def kept(paragraph: Column, blank: Column) -> Column:
+            return F.when(_is_legal(paragraph), F.concat_ws("", paragraph, blank)).otherwise(_NO_TEXT)
+
+        blanks = F.regexp_extract_all(text, F.lit(_PARAGRAPH_BREAK), 0)
+        runs = F.split(F.array_join(F.zip_with(paragraphs, blanks, kept), ""), f"{_NO_TEXT}+")
+        legal = F.array_distinct(F.array_append(F.filter(paragraphs, _is_legal), text))
+        stretches = F.transform(legal, lambda part: F.regexp_extract_all(part, F.lit(_LEGAL_STRETCH), 0))
+        return F.when(_is_legal(text), F.concat(paragraphs, runs, F.flatten(stretches))).otherwise(paragraphs)
+
+    return let(F.split(text, _PARAGRAPH_BREAK), with_legal_ones)
 
 
 def _is_legal(passage: Column) -> Column:
     return let(F.lower(passage), lambda lower: F.greatest(*(lower.contains(word) for word in _LEGAL_WORDS)))
 
 
-def _term_weights(texts: DataFrame) -> DataFrame:
-    """``1 + ln(count)`` for each term of ``(key, text)`` rows."""
-    key, words = texts.columns[0], F.col("words")
-    spelling = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-    return (
-        texts.select(key, once(F.regexp_extract_all(spelling, F.lit(r"[\p{L}\p{N}]+"), 0)).alias("words"))
-        .select(key, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
-        .groupBy(key, "term")
-        .agg((1 + F.log(F.count("*"))).alias("weight"))
-    )
+def _unbeaten(matches: DataFrame) -> DataFrame:
+    """The matches of each file that no closer one overlaps and resembles; of equally close ones, the weightier.
 
+    So part of a licence is not taken for a shorter relative, nor is a licence that it merely mentions, while another
+    licence in the same passage stands.
+    """
+    beats = """
+        other.start < own.end AND own.start < other.end
+        AND struct(other.similarity, other.weight) > struct(own.similarity, own.weight)
+        AND (other.template = own.template OR array_contains(own.akin, other.template)
+             OR array_contains(other.akin, own.template))"""
+    match = F.struct(*matches.drop("row_id", "passage").columns)
+    by_file = matches.groupBy("row_id").agg(F.collect_list(match).alias("matches"))
+    kept = by_file.selectExpr("row_id", f"inline(filter(matches, own -> NOT exists(matches, other -> {beats})))")
+    return kept.select("row_id", "license", "similarity")
 
-def _kept_at_hand(rows: DataFrame) -> DataFrame:
-    return broadcast_if_small(stored(rows, "templates"), tables.MAX_BROADCAST_BYTES)
+
+def _tagged(listed: DataFrame, matcher: Matcher) -> DataFrame:
+    """The licences that SPDX tags name. An identifier is exact, so only a template of the same name will do."""
+    names = F.split(F.regexp_replace(F.lower("tag"), r"\s+with\s+[\w.+-]+", ""), r"[ \t()]+(?:and|or)[ \t()]+")
+    tags = listed.select("row_id", F.explode("tags").alias("tag")).select("row_id", F.explode(names).alias("name"))
+    is_named = F.regexp_replace("name", r"(?:-only|-or-later)?[.+-]*$", "") == F.lower("license")
+    found = tags.join(matcher.licenses, is_named, "left")
+    similarity = F.when(F.isnotnull("license"), 1.0).alias("similarity")
+    return found.select("row_id", F.coalesce("license", F.lit(UNRECOGNIZED)).alias("license"), similarity)
+
+
+def _verdict(names: Column, origin: str, similarity: Column, path: Column) -> Column:
+    values = F.array_join(F.sort_array(names), " AND "), F.lit(origin), similarity, path
+    return F.struct(*values).cast("STRUCT<license STRING, origin STRING, similarity DOUBLE, license_path STRING>")
 
 
 def _inherited(files: DataFrame) -> DataFrame:
     """What each directory inherits from the nearest licence files, its own included."""
-    verdict = F.struct(
-        F.array_join(F.sort_array(F.collect_set("license")), " AND ").alias("license"),
-        F.lit("directory").alias("origin"),
-        F.min("similarity").alias("similarity"),
-        F.min("path").alias("license_path"),
-    )
-    declared = files.where("is_license_file").groupBy(F.col("directory").alias("above")).agg(verdict.alias("verdict"))
+    verdict = _verdict(F.collect_set("name"), "directory", F.min("similarity"), F.min("path")).alias("verdict")
+    stated = files.where("is_license_file").withColumn("name", F.explode("names"))
+    declared = stated.groupBy(F.col("directory").alias("above")).agg(verdict)
     steps = F.split("directory", "/")
     upwards = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
     ancestors = files.select("directory").dropna().distinct().select("*", F.posexplode(upwards).alias("depth", "above"))
