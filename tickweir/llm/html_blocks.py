@@ -32,7 +32,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-# Python refuses to read numbers of thousands of digits. Without leading zeros, eight are already beyond every character.
+# Python refuses to read numbers of thousands of digits. Without leading zeros, eight are beyond every character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _LABEL = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
