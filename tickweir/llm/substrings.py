@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.llm import recompression, tables
@@ -27,6 +27,8 @@ BUCKET_TEXT_BYTES = 16 * 2**20
 
 # After this many rounds a symbol spans about 18 words.
 _PIECE_ROUNDS = 10
+# The windows of a batch are spelled out up to about this size at a time.
+_PHRASE_BYTES = 32 * 2**20
 _LAST_RANK = 2**63 - 1
 _POSTINGS = {"name": np.uint32, "key": np.int64, "start": np.int32, "count": np.int32}
 
@@ -61,7 +63,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         found = stored(_pieces(_with_suspects(texts, recompression.anchors, window), window), "pieces")
         distinct = found.groupBy("text").agg(F.min(rank).alias("owner"))
         distinct = stored(distinct.withColumn("key", F.monotonically_increasing_id()), "distinct-pieces")
-        edges = stored(_with_suspects(distinct, recompression.whole_windows, window), "edges")
+        edges = _with_suspects(distinct, recompression.whole_windows, window)
         verdicts = distinct.select("key", piece_id, "owner").join(_repeated_windows(edges, window), "key", "left")
 
         judged = attach(found.select("doc_id", "text_hash", "offset", "length", piece_id), verdicts, "piece")
@@ -153,13 +155,12 @@ def _pieces(suspects: DataFrame, window: int) -> DataFrame:
 
             row, first = row[passage[symbols.starts]], openers[symbols.starts]
             length = np.diff(symbols.starts, append=len(openers)) + window - 1
-            piece, place = expand(length)
             columns = {
                 "doc_id": batch["doc_id"].take(row),
                 "text_hash": batch["text_hash"].take(row),
                 "offset": (first - words.offsets[row]).astype(np.int32),
                 "length": length.astype(np.int32),
-                "text": _joined(Words(words.values.take(first[piece] + place), offsets_of(length))),
+                "text": _excerpts(words, first, length),
             }
             yield pa.record_batch(columns)
 
@@ -167,17 +168,30 @@ def _pieces(suspects: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_windows(suspects: DataFrame, window: int) -> DataFrame:
-    """``(key, spans)``: the suspect windows whose very words also stand in a piece with an earlier owner."""
-    starts = "flatten(transform(spans, span -> sequence(span.start, span.end - 1)))"
-    windows = (
-        suspects.withColumn("words", F.split("text", " "))
-        .withColumn("start", F.explode(F.expr(starts)))
-        .where(f"start + {window} <= size(words)")
-        .selectExpr("key", "owner", "start", f"array_join(slice(words, start + 1, {window}), ' ') AS phrase")
-    )
-    owners = windows.groupBy("phrase").agg(F.min("owner").alias("earliest"), F.max("owner").alias("latest"))
-    repeated = windows.join(owners.where("earliest < latest"), "phrase").where("earliest < owner")
-    return _merged(repeated, ["key"], F.col("start"), F.col("start") + window)
+    """``(key, spans)``: the suspect windows whose very words also stand in a piece with an earlier owner.
+
+    A window that has an earlier owner within its batch is settled there, and goes on without its phrase. So the most
+    frequent phrase is shuffled no more often than there are batches.
+    """
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", _PHRASE_BYTES // window):
+            words = split_words(batch["text"], lower=False)
+            row, start, end = _flat_spans(batch["spans"])
+            span, place = expand(end - start)
+            row, start = row[span], start[span] + place
+            phrases = _excerpts(words, words.offsets[row] + start, np.full(len(row), window))
+            phrase, owner = phrases.dictionary_encode().indices.to_numpy(), batch["owner"].to_numpy()[row]
+            earliest = np.full(len(row), _LAST_RANK)
+            np.minimum.at(earliest, phrase, owner)
+            unsettled = pc.if_else(pa.array(owner == earliest[phrase]), phrases, None)
+            yield pa.record_batch({"key": batch["key"].take(row), "start": start, "owner": owner, "phrase": unsettled})
+
+    windows = suspects.mapInArrow(spell_out, "key BIGINT, start BIGINT, owner BIGINT, phrase STRING")
+    is_settled = F.col("phrase").isNull()
+    earliest = F.min("owner").over(Window.partitionBy("phrase", F.when(is_settled, F.col("key"))))
+    repeated = windows.withColumn("earliest", earliest).where(is_settled | F.expr("earliest < owner"))
+    return _merged(repeated, ["key"], F.expr("int(start)"), F.expr(f"int(start) + {window}"))
 
 
 def _merged(rows: DataFrame, keys: list[str], start: Column, end: Column) -> DataFrame:
@@ -219,6 +233,11 @@ def _flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return row, start.to_numpy(), end.to_numpy()
 
 
+def _excerpts(words: Words, first: np.ndarray, length: np.ndarray) -> pa.StringArray:
+    excerpt, place = expand(length)
+    return _joined(Words(words.values.take(first[excerpt] + place), offsets_of(length)))
+
+
 def _joined(words: Words) -> pa.StringArray:
     lists = pa.ListArray.from_arrays(words.offsets.astype(np.int32), words.values)
     return pc.binary_join(lists, b" ").view(pa.string())
