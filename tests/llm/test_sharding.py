@@ -58,6 +58,12 @@ def test_written_shards_hold_every_row_and_a_key_is_read_from_one_file(spark, tm
         assert len(found.inputFiles()) == 1 and rows(found, "doc_id", "text") == [(key, text)]
 
 
+def test_the_number_of_writers_follows_the_number_of_shards(spark, tmp_path):
+    written = sharding.write_shards(spark.range(4000).toDF("doc_id"), str(tmp_path), 500)
+    by_task = Counter(path.rpartition("/")[2].split("-")[1] for path in written.inputFiles())
+    assert len(by_task) > 40 and max(by_task.values()) <= 2
+
+
 def test_no_rows_give_no_shards(spark, tmp_path):
     assert sharding.write_shards(documents(spark, []), str(tmp_path)).collect() == []
     assert sharding.read_key(spark, str(tmp_path), 1) is None

@@ -82,7 +82,9 @@ def write_shards(rows: DataFrame, path: str, max_bytes: int = SHARD_BYTES, key:
     """
     directory, shard = build_directory(rows, max_bytes, key), unused_name(rows, "shard")
     flat = assign(rows, directory, max_bytes, key).select("row.*", F.col("shard").alias(shard))
-    ordered = flat.repartition(shard).sortWithinPartitions(shard, named(key))
+    (n_shards,) = directory.select(F.sum(F.ceil(F.col("n_bytes") / max_bytes))).first()
+    bits = (n_shards or 1).bit_length()
+    ordered = flat.repartitionById(2**bits, _task(F.col(shard), bits)).sortWithinPartitions(shard, named(key))
     ordered.write.partitionBy(shard).parquet(f"{path}/shards", compression="zstd")
     directory.write.parquet(f"{path}/directory")
     return rows.sparkSession.read.schema(flat.schema).parquet(f"{path}/shards")
@@ -116,6 +118,12 @@ def _name() -> Column:
     return F.overlay(F.bin("bucket"), F.lit("h"), 1)
 
 
+def _task(shard: Column, bits: int) -> Column:
+    """One of ``2**bits`` writers, by the leading bits of a shard's prefix and its page. Few shards share one."""
+    prefix = F.rpad(F.regexp_extract(shard, "h([01]*)", 1), bits, "0")
+    return ((F.conv(prefix, 2, 10).cast("long") + F.substring_index(shard, "-", -1).cast("long")) % 2**bits).cast("int")
+
+
 def _grow(addresses: DataFrame, first: int, last: int, max_bytes: int) -> DataFrame:
     """The buckets of the depths ``first`` to ``last`` that exist because their parent splits, and whether they do."""
     cells = addresses.groupBy(F.shiftright("address", _ADDRESS_BITS - last).alias("cell")).agg(
