@@ -121,11 +121,13 @@ def delivery_counts(parsed: DataFrame, symbols: DataFrame | Sequence[str] | None
         "1 AS frames",
         "if(is_trade, array_size(array_compact(data.fault)), 0) AS lost_elements",
         f"int({_IS_LOST_FRAME}) AS lost_frames",
+        "if(is_trade, array_size(data), 0) AS elements",
     )
+    if symbols is None:
+        return total_counts(received.withColumn("sent_records", F.expr("elements - lost_elements")))
     elements = keep_trades(timed).select("feed_id", "minute_start", F.inline("data"))
     ticks = elements.where("fault IS NULL").selectExpr("feed_id", "minute_start", "s AS symbol", "1 AS sent_records")
-    sent = ticks if symbols is None else keep_subscribed(ticks, symbols)
-    return total_counts(received.unionByName(sent.drop("symbol"), allowMissingColumns=True))
+    return total_counts(received.unionByName(keep_subscribed(ticks, symbols).drop("symbol"), allowMissingColumns=True))
 
 
 def total_counts(counts: DataFrame) -> DataFrame:
