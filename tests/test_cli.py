@@ -4,8 +4,9 @@ import signal
 
 import pytest
 
+from tests import awkward
 from tests.support import assert_same, at, rows, trade_frame
-from tickweir import cli
+from tickweir import cli, schemas
 from tickweir.plans.catalog import jobs
 from tickweir.plans.feed.jobs import detect_stalls
 from tickweir.sources.table import Table
@@ -78,6 +79,13 @@ def test_export_and_a_look_at_recent_ticks(spark, run, capture, tmp_path, capsys
     assert rows(spark.read.parquet(str(tmp_path / "recent")), "symbol", "price") == [("B", 3.0)]
 
 
+def test_a_recorded_feed_raises_alerts_as_far_as_it_is_announced(spark, run, tmp_path):
+    awkward.write_file(tmp_path / "inbox/1.parquet", schemas.FRAMES, [(1, 7, trade_frame(), at(0))])
+    run("announce", tmp_path, "--until", "2024-03-10T00:02:30")
+    run("watch-recorded", tmp_path / "inbox", tmp_path)
+    assert rows(Table.open(spark, tmp_path / "stall_alerts").read(), "fired_at") == [(at(60),), (at(120),)]
+
+
 def test_a_job_takes_its_parameters_as_options(spark, run, awkward_dir, tmp_path):
     run("job", "detect_stalls", awkward_dir, "--now", "2024-03-10T05:00", "--output", tmp_path / "stalls")
     assert_same(spark.read.parquet(str(tmp_path / "stalls")), detect_stalls(spark, awkward_dir, at(5 * 3600)))

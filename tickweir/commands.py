@@ -107,6 +107,19 @@ def watch(
     return Watchdog(spark, home, gap).start_live(_arriving_frames(spark, source, format), feeds)
 
 
+def watch_recorded(
+    spark: SparkSession, source: str, home: str, format: str = "parquet", gap: timedelta = STALL_GAP
+) -> Service:
+    """Alert by the arrival times in recorded frames, as far as ``announce`` has said that they are complete."""
+    # Without a limit on its batches, the service cannot take an announcement before the files that it follows.
+    return Watchdog(spark, home, gap).start(read_frames(spark, source, format, streaming=True))
+
+
+def announce(spark: SparkSession, home: str, until: datetime | None = None) -> None:
+    """Tell ``watch-recorded`` that all frames up to an instant, by default the present, have been delivered."""
+    Watchdog(spark, home).clock.advance(until or wall_clock())
+
+
 def monitor(spark: SparkSession, source: str, targets: str, home: str, topic: str = TICK_TOPIC) -> Service:
     """Take in scrapes, refresh the throughput panels every ten seconds, and archive samples after 12 hours."""
     scrapes = read_files(spark, source, schemas.SCRAPES, streaming=True, **FILE_BATCH)
