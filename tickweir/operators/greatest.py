@@ -32,9 +32,10 @@ def contenders(rows: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
     peaks = (
         rows.groupBy(*keys)
         .agg(F.max(lead).alias("lead_peak"), F.count("*").alias("key_rows"))
-        .where(F.octet_length(F.to_json(F.struct(*keys))) <= _MAX_KEY_BYTES)
         .orderBy(F.desc("key_rows"))
         .limit(MAX_PEAKS)
+        # Before the limit, Spark would move this test down to every raw row.
+        .where(F.octet_length(F.to_json(F.struct(*keys))) <= _MAX_KEY_BYTES)
     )
     compared = rows.join(F.broadcast(peaks), list(keys), "left")
     return compared.where(F.col("lead_peak").isNull() | (F.col(lead) == F.col("lead_peak"))).select(*rows.columns)

@@ -233,9 +233,16 @@ def subquery(
 
 
 def last_not_null(series: DataFrame) -> DataFrame:
-    """Each series' last value that is neither null nor NaN; the highest if it has several then."""
-    keys = series_columns(series)
-    return greatest_rows(contenders(series.where(is_number("sample_value")), keys, "ts"), keys, ["ts"])
+    """Each series' last value that is neither null nor NaN; the highest if it has several then.
+
+    Stored samples may stand in for a series table. They are compared by ``SERIES_ID`` and come back named.
+    """
+    numbers = series.where(is_number("sample_value"))
+    if "labels" in series.columns:
+        newest = name_series(contenders(numbers.select("*", *_fingerprint(label_set())), SERIES_ID, "ts"))
+    else:
+        newest = contenders(numbers, series_columns(series), "ts")
+    return greatest_rows(newest, series_columns(newest), ["ts"])
 
 
 def _sliding_windows(series: DataFrame, span: timedelta, step: timedelta) -> DataFrame:

@@ -149,7 +149,7 @@ def subquery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' last real value, as a single-number panel shows it."""
-    return series.last_not_null(series.name_series(_samples(spark, data_dir)))
+    return series.last_not_null(_samples(spark, data_dir))
 
 
 def current_throughput(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
