@@ -49,18 +49,21 @@ class Matcher:
         part that it would supply of what is then lacking. Unless a passage's charges add up to one, it cannot match.
         """
 
-        def probes(term: Column) -> list[Column]:
-            return [self._charges[slot] for slot in _slots(term)]
+        def terms(hashes: Column) -> Column:
+            return F.concat(hashes, F.transform(hashes, lambda word, at: _pair_hash(word, F.get(hashes, at + 1))))
 
-        def is_charged(term: Column) -> Column:
-            return reduce(operator.and_, (charge > 0 for charge in probes(term)))
+        def total(table: Column) -> Column:
+            def is_charged(term: Column) -> Column:
+                return reduce(operator.and_, (table[slot] > 0 for slot in _slots(term)))
 
-        def terms(found: Column) -> Column:
-            pairs = F.transform(found, lambda word, at: F.xxhash64(word, F.get(found, at + 1)))
-            return F.concat(F.transform(found, lambda word: F.xxhash64(word)), pairs)
+            def add(rest: Column, term: Column) -> Column:
+                return rest + F.least(*(table[slot] for slot in _slots(term)))
 
-        charged = F.array_distinct(F.filter(let(words(passage), terms), is_charged))
-        return F.aggregate(charged, F.lit(0.0), lambda rest, term: rest + F.least(*probes(term))) >= _WHOLE
+            hashes = F.transform(words(passage), lambda word: F.xxhash64(word))
+            return F.aggregate(F.array_distinct(F.filter(let(hashes, terms), is_charged)), F.lit(0.0), add)
+
+        # Every mention of the table would be another copy of it in the plan.
+        return let(self._charges, total) >= _WHOLE
 
     def closest(self, passages: DataFrame) -> DataFrame:
         """For ``(passage, text)`` rows, the nearest template's ``license``, ``similarity``, ``weight`` and id.
@@ -101,11 +104,13 @@ class Matcher:
         of_template, share = Window.partitionBy("template"), F.expr("pow(template_weight / template_norm, 2)")
         is_granted = F.sum(share).over(of_template.orderBy(*commonest_first)) <= _GRANTED * needed
         lacking = needed - F.sum(F.when(F.col("is_granted"), share).otherwise(0)).over(of_template)
+        first, second = F.xxhash64(parts[0]), F.xxhash64(F.get(parts, 1))
+        term_hash = F.when(F.size(parts) == 1, first).otherwise(_pair_hash(first, second))
         charges = (
             self._postings.withColumn("is_granted", is_granted)
             .withColumn("charge", F.least(F.floor(share / lacking * _WHOLE) + 1, F.lit(_WHOLE)))
             .where("NOT is_granted")
-            .withColumn("slot", F.explode(F.array(*_slots(F.xxhash64(parts[0], F.get(parts, 1))))))
+            .withColumn("slot", F.explode(F.array(*_slots(term_hash))))
         )
         table = dict(charges.groupBy("slot").agg(F.max("charge")).collect())
         return F.from_json(F.lit(str([table.get(slot, 0) for slot in range(_SLOTS)])), "ARRAY<INT>")
@@ -113,11 +118,15 @@ class Matcher:
 
 def words(text: Column) -> Column:
     """The words of a text in small letters, with one spelling of "licence"."""
-    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.array_remove(F.split(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), r"[^\p{L}\p{N}]+"), "")
+
+
+def _pair_hash(first: Column, second: Column) -> Column:
+    return F.shiftleft(first, 1).bitwiseXOR(second)
 
 
 def _slots(term_hash: Column) -> list[Column]:
-    return [F.shiftright(term_hash, 20 * probe).bitwiseAND(_SLOTS - 1).cast("int") for probe in range(_PROBES)]
+    return [F.shiftright(term_hash, 20 * probe + 1).bitwiseAND(_SLOTS - 1).cast("int") for probe in range(_PROBES)]
 
 
 def _term_weights(texts: DataFrame) -> DataFrame:
