@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from tickweir.llm.batches import offsets_of, pieces, split_words
 from tickweir.llm.tables import shuffles_released, stored
-from tickweir.session import shuffle_partitions
 
 BLOCK_TOKENS = 2**23
 SHARD_TEXT_BYTES = 32 * 2**20
@@ -65,7 +64,7 @@ def encode(rows: DataFrame, min_count: int = MIN_WORD_COUNT, block_tokens: int =
     """Store ``(doc_id, held_out, text)`` rows as a corpus. Only the words of those not held out are counted."""
     spark = rows.sparkSession
     n_bytes, n_docs = rows.select(F.sum(F.octet_length("text")), F.count_if(~F.col("held_out"))).first()
-    n_shards = max((n_bytes or 0) // SHARD_TEXT_BYTES, shuffle_partitions(spark))
+    n_shards = max((n_bytes or 0) // SHARD_TEXT_BYTES, spark.sparkContext.defaultParallelism)
     encoded_schema, sharded_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_ENCODED, _SHARDED))
 
     def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
