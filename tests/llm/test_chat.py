@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_DOCUMENTS, documents, recorded
 from tests.support import assert_rows, data_dir
-from tickweir.llm import chat, chat_audit
+from tickweir.llm import chat, chat_audit, jobs
 from tickweir.llm.templates import Node, Template, TemplateError, fold, parse
 
 # All conversations in this file are made up for the tests.
@@ -123,5 +123,5 @@ def test_recorded_conversations_read_back_unchanged(spark):
     expected = defaultdict(list)
     for conv_id, _, role, text in sorted(recorded("conversations", "conv_id", "turn", "role", "text")):
         expected[conv_id].append((role, text))
-    formatted = chat.format_conversations(spark.read.parquet(f"{data_dir('sf0.001')}/conversations.parquet"))
-    assert_rows(chat_audit.checksums(formatted), [checksums_of(*item) for item in expected.items()])
+    checksums = jobs.format_conversations(spark, data_dir("sf0.001"))
+    assert_rows(checksums, [checksums_of(*item) for item in expected.items()])
