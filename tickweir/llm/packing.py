@@ -133,7 +133,8 @@ def pack(
     partition ends. A ``min_gap`` of ``capacity`` turns that off.
 
     Each partition is packed by itself in order of id, so nothing is shuffled and a repeated task gives the same
-    sequences. A task remembers one number for each open window. Sequence ids are unique but not consecutive.
+    sequences. Pieces that may yet be cut wait compressed, in less memory than their partition takes as Parquet.
+    Sequence ids are unique but not consecutive.
 
     A null or empty text is just ``end_id``, and a very long one fills many sequences. Null ids and repeated rows
     are packed like any other row. Other columns are ignored, and no documents give no pieces.
@@ -154,15 +155,17 @@ def pack(
                 yield doc_id, ids + end
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = LevelArray(capacity)
-        yield from as_batches(place_documents(tokenize(batches), levels), _ARROW_PIECES)
-        moves = np.array(list(levels.drain(min_gap)), np.int64).tobytes()
-        yield from as_batches(iter([Piece(None, 0, 0, 0, -1, 0, moves)]), _ARROW_PIECES)
+        levels, held = LevelArray(capacity), []
+        for batch in as_batches(place_documents(tokenize(batches), levels), _ARROW_PIECES):
+            closes_window = batch["offset"].to_numpy() + batch["length"].to_numpy() == capacity
+            yield batch.filter(closes_window)
+            may_be_cut = batch.filter(~closes_window).serialize()
+            held.append((pa.compress(may_be_cut, "zstd", asbytes=True), len(may_be_cut)))
+        waiting = (pa.ipc.read_record_batch(pa.decompress(*one, "zstd"), _ARROW_PIECES) for one in held)
+        yield from _fill_gaps(waiting, levels.drain(min_gap))
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
-    # The last row carries the closing moves. Spark's sort, which can spill, brings it before the pieces it concerns.
-    placed = ordered.mapInArrow(pack_partition, _PIECES).sortWithinPartitions("sequence_id")
-    packed = placed.mapInArrow(_fill_gaps, _PIECES)
+    packed = ordered.mapInArrow(pack_partition, _PIECES)
     return packed.withColumn("sequence_id", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("sequence_id"))
 
 
@@ -182,15 +185,12 @@ def assemble(packed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0
     )
 
 
-def _fill_gaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Carry out the moves that a partition's first row lists."""
+def _fill_gaps(batches: Iterable[pa.RecordBatch], planned: Iterable[Move]) -> Iterator[pa.RecordBatch]:
+    """The pieces after some moves."""
     moves = defaultdict(list)
-    for number, batch in enumerate(batches):
-        if number == 0:
-            listed = np.frombuffer(batch["ids"][0].as_py(), np.int64).reshape(-1, len(Move._fields))
-            for move in map(Move._make, listed.tolist()):
-                moves[move.donor].append(move)
-            batch = batch[1:]
+    for move in planned:
+        moves[move.donor].append(move)
+    for batch in batches:
         gives = np.array([window in moves for window in batch["sequence_id"].to_pylist()], bool)
         yield batch.filter(~gives)
         donated = (Piece(**row) for row in as_rows([batch.filter(gives)]))
