@@ -24,7 +24,7 @@ from tickweir.llm.batches import as_batches, as_rows
 from tickweir.llm.tables import attach, stored
 from tickweir.operators.ordered import Slices
 
-CONTAINER_TURNS = 4096
+CONTAINER_TURNS = 256
 TIER_DEPTH = 256
 
 _ID_BYTES = 16
