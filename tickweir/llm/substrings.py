@@ -27,8 +27,8 @@ BUCKET_TEXT_BYTES = 16 * 2**20
 
 # After this many rounds a symbol spans about 18 words.
 _PIECE_ROUNDS = 10
-# The windows of a batch are spelled out up to about this size at a time.
-_PHRASE_BYTES = 32 * 2**20
+# A task recompresses this much text at a time, and spells out windows of about this size in all.
+_BATCH_BYTES, _PHRASE_BYTES = 2 * 2**20, 8 * 2**20
 _LAST_RANK = 2**63 - 1
 _POSTINGS = {"name": np.uint32, "key": np.int64, "start": np.int32, "count": np.int32}
 
@@ -82,7 +82,7 @@ def _with_suspects(texts: DataFrame, anchors: Callable[[Words, int], recompressi
     buckets = max((n_bytes or 0) // BUCKET_TEXT_BYTES, shuffle_partitions(texts.sparkSession))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", _BATCH_BYTES):
             found = anchors(split_words(batch["text"], lower=False), window)
             if len(found.name):
                 yield _postings(found, batch["key"].to_numpy(), buckets)
@@ -145,7 +145,7 @@ def _pieces(suspects: DataFrame, window: int) -> DataFrame:
     """One row for each high-level symbol of the suspect passages, with the words of all windows that start in it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", _BATCH_BYTES):
             words = split_words(batch["text"], lower=False)
             row, start, end = _flat_spans(batch["spans"])
             n_windows = np.maximum(np.minimum(end, np.diff(words.offsets)[row] - window + 1) - start, 0)
