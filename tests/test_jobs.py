@@ -14,8 +14,8 @@ WITH_SQL = [name for name in JOBS if plain_sql(name)]
 # These jobs cut large keys into slices, which the recorded data is too small to bring about by itself.
 SLICED = """
     consumer_lag consumer_retention_risk counter_resets host_cpu_usage ingest_latency max_drawdown offset_gaps
-    order_flow out_of_order_ticks price_asof price_spikes retain_by_size retention_sizing strategy_backtest
-    symbol_silences target_outages volume_bars
+    order_flow out_of_order_ticks price_asof price_spikes retain_by_size retention_sizing rolling_vwap
+    strategy_backtest symbol_silences target_outages twap volume_bars
 """.split()
 
 TOTALS_OF_NOTHING = {

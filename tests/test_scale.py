@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, data_dir, output_rows
-from tickweir.operators import greatest
+from tickweir.operators import greatest, ordered, prices
 from tickweir.operators.ordered import SLICE, Slices
 from tickweir.operators.retention import fullest_spans
 from tickweir.operators.temporal import greatest_as_of
@@ -31,6 +31,20 @@ def plan(result, capsys) -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def slice_sizes(monkeypatch):
+    """The number of rows in every slice that is made during the test."""
+    sizes, assign = [], Slices.assign
+
+    def measured(slices, rows):
+        sliced = assign(slices, rows)
+        sizes.extend(row["count"] for row in sliced.groupBy(*slices.keys, SLICE).count().collect())
+        return sliced
+
+    monkeypatch.setattr(Slices, "assign", measured)
+    return sizes
+
+
 @pytest.mark.parametrize("spot", HOT_SPOTS)
 def test_no_slice_is_large(spark, spot):
     rows = spark.range(ROWS).selectExpr(*HOT_SPOTS[spot]).toDF("key", "second", "price")
@@ -54,6 +68,32 @@ def test_sliced_scans_equal_whole_windows(spark, fine_slices):
     assert_same(found, rows.select("place", previous.alias("previous")))
 
 
+def test_sliced_scans_look_ahead_like_whole_windows(spark, fine_slices):
+    rows = spark.range(3000).selectExpr("id % 7 % 4 AS key", "id * 7919 % 3001 AS place", "id % 97 AS amount")
+    slices, whole = Slices(rows, ["key"], ["place"]), Window.partitionBy("key").orderBy("place")
+    sums = {"head": F.sum("place").over(whole), "tail": F.sum("amount").over(whole.orderBy(F.desc("place")))}
+    found = slices.sums_both_ways(rows, {"head": F.col("place")}, {"tail": F.col("amount")})
+    assert_same(found.drop(SLICE), rows.withColumns(sums))
+    around = F.lag("amount").over(whole).alias("before"), F.lead("amount").over(whole).alias("after")
+    found = slices.with_neighbours(rows, "amount").select("place", "previous.amount", "next.amount")
+    assert_same(found.toDF("place", "before", "after"), rows.select("place", *around))
+
+
+@pytest.mark.parametrize("operator", [prices.rolling_vwap, prices.twap, prices.downsample])
+def test_a_burst_of_one_symbol_is_priced_in_many_slices(spark, monkeypatch, slice_sizes, operator):
+    # A third of the ticks fall into one second just before the hour, each at an instant of its own.
+    instant = "timestamp_micros(if(id % 3 = 0, 3599000000 + id, id * 600000))"
+    symbol = "string(if(id % 3 = 0, 0, id % 20)) AS symbol"
+    amounts = "100D + id * 7919 % 13 / 10D AS price", "1D + id % 5 AS volume"
+    ticks = spark.range(30_000).selectExpr(f"{instant} AS trade_ts", f"{instant} AS received_at", symbol, *amounts)
+    uncut = operator(ticks).toArrow()
+    assert max(slice_sizes) >= 10_000
+    slice_sizes.clear()
+    monkeypatch.setattr(ordered, "MAX_UNCUT_ROWS", 1000)
+    assert_same(operator(ticks), uncut)
+    assert max(slice_sizes) < 1000
+
+
 def test_every_copy_of_a_probe_is_answered(spark):
     probes = spark.range(60_000).selectExpr("1 AS key", "5 AS second")
     events = spark.range(10).selectExpr("1 AS key", "int(id) AS second", "id AS amount")

@@ -3,13 +3,14 @@
 ``Window.partitionBy("symbol")`` sorts all of a symbol's rows in one task, and fixed time buckets
 only help until a burst fills one of them. Here large keys are cut into slices of about equal size,
 wherever their rows happen to be dense. Each slice is windowed by itself, and what it needs from
-earlier slices comes from a summary with one row per key and slice.
+other slices comes from a summary with one row per key and slice.
 """
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -28,6 +29,14 @@ _MAX_PROBES = 131_072
 _COPIES_PER_LOT = 100_000
 
 
+class _Beyond(NamedTuple):
+    """What a row needs from outside its slice: an aggregate of a value over some of its key's slices."""
+
+    aggregate: Callable
+    value: Column | str
+    reach: Literal["earlier", "later", "total"]
+
+
 class Slices:
     """A way to cut rows, ordered by ``order`` within ``keys``, into consecutive slices.
 
@@ -44,6 +53,7 @@ class Slices:
         self.keys = list(keys)
         self.order = list(order)
         self.window = Window.partitionBy(*keys, SLICE).orderBy(*order, *ties)
+        self._backwards = self.window.orderBy(*map(F.desc, (*order, *ties)))
 
         types = dict(rows.dtypes)
         parts = [f"xxhash64({', '.join(keys) or 0}) AS key_hash"]
@@ -87,55 +97,75 @@ class Slices:
 
     def running_sum(self, rows: DataFrame, **amounts: Column | str) -> DataFrame:
         """For each amount add ``NAME``, its sum up to and including the row, and ``NAME_total``, the key's."""
-        scanned = self._scan(rows, F.sum, amounts, self._so_far(F.sum))
-        sums = {name: F.expr(f"{name} + coalesce({name}_earlier, 0)") for name in amounts}
-        return scanned.withColumns(sums).drop(*(f"{name}_earlier" for name in amounts))
+        totals = {f"{name}_total": _Beyond(F.sum, amount, "total") for name, amount in amounts.items()}
+        return self._sums(rows, amounts, {}, totals)
+
+    def sums_both_ways(self, rows: DataFrame, up_to: Mapping[str, Column], onward: Mapping[str, Column]) -> DataFrame:
+        """Add, by name, the sums of some amounts ``up_to`` the row and of others from it ``onward``, itself included."""
+        return self._sums(rows, up_to, onward, {})
 
     def running_max(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
         """Add ``name``, the greatest non-null value up to and including the row."""
-        scanned = self._scan(rows, F.max, {name: value}, self._so_far(F.max))
-        greatest = F.greatest(name, f"{name}_earlier")
-        return scanned.withColumn(name, greatest).drop(f"{name}_earlier", f"{name}_total")
+        earlier = f"{name}_earlier"
+        in_slice = {name: F.max(value).over(_so_far(self.window))}
+        scanned = self._scan(rows, in_slice, {earlier: _Beyond(F.max, value, "earlier")})
+        return scanned.withColumn(name, F.greatest(name, earlier)).drop(earlier)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, a struct of the order columns and ``columns`` of the key's preceding row."""
+        return self._neighbours(rows, columns, "previous")
+
+    def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``next``, a struct of the order columns and ``columns`` of the key's following row."""
+        return self._neighbours(rows, columns, "next")
+
+    def with_neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add both ``previous`` and ``next`` in one pass."""
+        return self._neighbours(rows, columns, "previous", "next")
+
+    def _neighbours(self, rows: DataFrame, columns: Sequence[str], *sides: str) -> DataFrame:
         row = F.struct(*self.order, *columns)
-        scanned = self._scan(rows, F.max, {"previous": row}, lambda value: F.lag(value).over(self.window))
-        previous = F.coalesce("previous", "previous_earlier")
-        return scanned.withColumn("previous", previous).drop("previous_earlier", "previous_total")
-
-    def _so_far(self, aggregate: Callable) -> Callable:
-        frame = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return lambda value: aggregate(value).over(frame)
-
-    def _scan(
-        self, rows: DataFrame, aggregate: Callable, values: Mapping[str, Column | str], in_slice: Callable
-    ) -> DataFrame:
-        """Window each value within its slice, and attach its aggregate over earlier and over all slices."""
+        near = {"previous": F.lag(row), "next": F.lead(row)}
+        far = {"previous": _Beyond(F.max, row, "earlier"), "next": _Beyond(F.min, row, "later")}
+        beyond = {f"{side}_beyond": far[side] for side in sides}
+        scanned = self._scan(rows, {side: near[side].over(self.window) for side in sides}, beyond)
+        return scanned.withColumns({side: F.coalesce(side, f"{side}_beyond") for side in sides}).drop(*beyond)
+
+    def _sums(self, rows: DataFrame, up_to: Mapping, onward: Mapping, also: Mapping[str, _Beyond]) -> DataFrame:
+        in_slice, beyond = {}, {}
+        for amounts, window, reach in ((up_to, self.window, "earlier"), (onward, self._backwards, "later")):
+            for name, amount in amounts.items():
+                in_slice[name] = F.sum(amount).over(_so_far(window))
+                beyond[f"{name}_beyond"] = _Beyond(F.sum, amount, reach)
+        sums = {name: F.expr(f"{name} + coalesce({name}_beyond, 0)") for name in in_slice}
+        return self._scan(rows, in_slice, {**beyond, **also}).withColumns(sums).drop(*beyond)
+
+    def _scan(self, rows: DataFrame, in_slice: Mapping[str, Column], beyond: Mapping[str, _Beyond]) -> DataFrame:
+        """Add columns that are windowed within the row's slice, and aggregates over other slices."""
         sliced = self.assign(rows)
-        windowed = {name: in_slice(value) for name, value in values.items()}
+        everything = Window.unboundedPreceding, Window.unboundedFollowing
         if not self._levels:
-            whole_slice = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            for name, value in values.items():
-                windowed |= {f"{name}_earlier": F.lit(None), f"{name}_total": aggregate(value).over(whole_slice)}
-            return sliced.withColumns(windowed)
+            alone = {
+                name: aggregate(value).over(self.window.rowsBetween(*everything)) if reach == "total" else F.lit(None)
+                for name, (aggregate, value, reach) in beyond.items()
+            }
+            return sliced.withColumns({**in_slice, **alone})
 
-        slices_of_key = Window.partitionBy(*self.keys).orderBy(SLICE)
+        of_key = Window.partitionBy(*self.keys)
         frames = {
-            "earlier": slices_of_key.rowsBetween(Window.unboundedPreceding, -1),
-            "total": slices_of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+            "earlier": of_key.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1),
+            "later": of_key.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1),
+            "total": of_key.orderBy(SLICE).rowsBetween(*everything),
         }
-        carried = [
-            aggregate(name).over(frame).alias(f"{name}_{reach}") for name in values for reach, frame in frames.items()
-        ]
+        carried = [need.aggregate(name).over(frames[need.reach]).alias(name) for name, need in beyond.items()]
         summary = (
             sliced.groupBy(SLICE, *self.keys)
-            .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+            .agg(*(need.aggregate(need.value).alias(name) for name, need in beyond.items()))
             .select(*self.keys, SLICE, *carried)
             # Keeping the join's null filters out of this branch lets both branches share their shuffles.
             .select(unpack(F.struct("*")))
         )
-        return sliced.withColumns(windowed).join(summary, [*self.keys, SLICE], "left")
+        return sliced.withColumns(dict(in_slice)).join(summary, [*self.keys, SLICE], "left")
 
 
 def repeat_rows(rows: DataFrame, copies: str, share_out: bool = True) -> DataFrame:
@@ -149,6 +179,10 @@ def repeat_rows(rows: DataFrame, copies: str, share_out: bool = True) -> DataFra
     return lots.withColumn(copies, F.expr(f"explode(sequence(1, least({copies}, {_COPIES_PER_LOT})))")).drop(copies)
 
 
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _probe(positions: DataFrame, cells: int) -> list[Row]:
     """At most ``cells`` positions in order, each standing for ``weight`` rows.
 

@@ -1,7 +1,8 @@
 """A symbol's price at a moment, on a grid, and averaged over time.
 
 Windows here hold one block of a symbol's time, after its ticks have been reduced to one row per
-minute or per distinct trade time. So they do not grow with the number of trades or with history.
+minute or per distinct trade time. A block that a burst has filled with trade times is cut into
+slices. So windows grow neither with the number of trades nor with history.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from tickweir.defaults import HOUR, MINUTE
 from tickweir.functions import once
 from tickweir.functions.instants import ceil_to, micros, micros_between, period_number, shifted
 from tickweir.operators.greatest import contenders, greatest_rows
+from tickweir.operators.ordered import SLICE, Slices
 from tickweir.operators.temporal import greatest_as_of, micros_inside, trailing_sums, with_periods
 from tickweir.operators.ticks import closes, last_tick, priced, quoted, traded
 
@@ -123,11 +125,15 @@ def price_points(ticks: DataFrame) -> DataFrame:
 
 def twap(ticks: DataFrame, max_carry: timedelta = MAX_CARRY) -> DataFrame:
     """Each symbol's hourly mean price, weighting a price by how long it held, for at most ``max_carry``."""
-    points = price_points(ticks).withColumn("stale_at", shifted("trade_ts", max_carry))
-    replaced_at = F.lead("trade_ts").over(Window.partitionBy("hour_start", "symbol").orderBy("trade_ts"))
+    stale_at = shifted("trade_ts", max_carry)
+
+    def in_hours(timed: DataFrame) -> DataFrame:
+        return with_periods(timed, "hour_start", "trade_ts", stale_at, HOUR)
+
     return (
-        with_periods(points, "hour_start", "trade_ts", "stale_at", HOUR)
-        .withColumn("held_us", micros_inside("trade_ts", F.least(replaced_at, "stale_at"), "hour_start", HOUR))
+        Slices(in_hours(priced(ticks)), ["hour_start", "symbol"], ["trade_ts"])
+        .with_next(in_hours(price_points(ticks)))
+        .withColumn("held_us", micros_inside("trade_ts", F.least("next.trade_ts", stale_at), "hour_start", HOUR))
         .where("held_us > 0")
         .groupBy("symbol", "hour_start")
         .agg(F.sum("held_us").alias("covered_us"), F.expr("sum(price * held_us) / sum(held_us) AS twap"))
@@ -183,15 +189,13 @@ def downsample(ticks: DataFrame, band_width: float = 0.004) -> DataFrame:
     Bands are ``band_width`` wide in log price, so every omitted price is within about that share of
     the latest point kept before it.
     """
-    band = F.floor(F.log("price") / band_width)
-    piece = ["hour", "symbol"]
-    hour = period_number("trade_ts", HOUR)
-    ends = priced(ticks).groupBy("symbol").agg(F.max(hour).alias("hour"), F.max("trade_ts").alias("last_ts"))
+    band, previous_band = (F.floor(F.log(price) / band_width) for price in ("price", "previous.price"))
+    hour = {"hour": period_number("trade_ts", HOUR)}
+    slices = Slices(priced(ticks).withColumns(hour), ["hour", "symbol"], ["trade_ts"])
+    ends = priced(ticks).groupBy("symbol").agg(F.max("trade_ts").alias("trade_ts")).withColumns(hour)
     return (
-        price_points(ticks)
-        .withColumn("hour", hour)
-        .withColumn("moved", ~band.eqNullSafe(F.lag(band).over(Window.partitionBy(*piece).orderBy("trade_ts"))))
-        .join(ends, piece, "left")
-        .where("moved OR trade_ts = last_ts")
+        slices.with_previous(price_points(ticks).withColumns(hour), "price")
+        .join(slices.assign(ends).withColumnRenamed("trade_ts", "last_ts"), [*slices.keys, SLICE], "left")
+        .where(~band.eqNullSafe(previous_band) | F.expr("trade_ts = last_ts"))
         .select("symbol", "trade_ts", "price")
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.functions.instants import micros, period_number, period_start, shifted
@@ -36,26 +36,24 @@ def trailing_sums(rows: DataFrame, keys: Sequence[str], at: str, span: timedelta
 
     With time cut into periods of ``span``, such a range is the head of one period and the tail of
     the one before. Both are running sums, so nothing is subtracted and one huge amount cannot spoil
-    later results. A window holds at most the distinct instants of two periods.
+    later results. A period that a burst has filled is cut into slices.
     """
+
+    def in_two_periods(timed: DataFrame) -> DataFrame:
+        return (
+            timed.withColumn("is_own", F.explode(F.array(F.lit(True), F.lit(False))))
+            .withColumn("period", period_number(at, span) + (~own).cast("int"))
+            .withColumn("phase", F.pmod(F.unix_micros(at), micros(span)))
+        )
+
+    own = F.col("is_own")
+    # The row exactly one span back sorts before the period's own, and so stays out of its tail.
+    slices = Slices(in_two_periods(rows), ["period", *keys], ["phase"], ties=["is_own"])
     instants = rows.groupBy(at, *keys).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    twice = (
-        instants.withColumn("carried", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("period", period_number(at, span) + F.col("carried").cast("int"))
-        .withColumn("phase", F.pmod(F.unix_micros(at), micros(span)))
-    )
-    period = Window.partitionBy("period", *keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    head = period.orderBy("phase")
-    tail = period.orderBy(F.desc("phase"), "carried")
-    carried = F.col("carried")
-    sums = [
-        (
-            F.sum(F.when(carried, 0).otherwise(F.col(name))).over(head)
-            + F.sum(F.when(carried, F.col(name)).otherwise(0)).over(tail)
-        ).alias(name)
-        for name in amounts
-    ]
-    return twice.select(*keys, at, "carried", *sums).where(~carried).drop("carried")
+    heads = {f"{name}_head": F.when(own, F.col(name)).otherwise(0) for name in amounts}
+    tails = {f"{name}_tail": F.when(own, 0).otherwise(F.col(name)) for name in amounts}
+    sums = (F.expr(f"{name}_head + {name}_tail AS {name}") for name in amounts)
+    return slices.sums_both_ways(in_two_periods(instants), heads, tails).where(own).select(*keys, at, *sums)
 
 
 def with_periods(rows: DataFrame, name: str, start: Column | str, end: Column | str, width: timedelta) -> DataFrame:
