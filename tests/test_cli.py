@@ -49,6 +49,8 @@ def test_the_application_runs_until_told_to_stop(spark, run, capture, tmp_path,
     assert "bad_json" in capsys.readouterr().out
     run("health", home, "--output", tmp_path / "health")
     assert rows(spark.read.parquet(str(tmp_path / "health")).drop("minute_start")) == [(0, 2, 2, 0, 1)]
+    run("batches", home, "--output", tmp_path / "batches")
+    assert rows(spark.read.parquet(str(tmp_path / "batches")), "batch_no", "records", "rejects") == [(0, 2, 1)]
 
 
 def test_recovered_ticks_reach_the_keyed_topic(spark, run, capture, tmp_path):

@@ -243,11 +243,11 @@ def test_the_producer_reads_each_frame_once_and_repeats_nothing_after_a_crash(sp
     inbox.feed(start, frames)
     assert reads.value == 2
     inbox.deliver(frames * 2)
-    crash_at_commit(monkeypatch, start, "producer_batches")
+    crash_at_commit(monkeypatch, start, "producer_counts")
     with start() as service:
         service.drain()
     assert producer.published().count() == producer.lost_frames.read().count() == 3
-    assert rows(producer.batches.read(), "batch_no", "records", "rejects") == [(0, 1, 1), (1, 2, 2)]
+    assert rows(producer.batches(), "batch_no", "records", "rejects") == [(0, 1, 1), (1, 2, 2)]
 
 
 def test_the_producers_counts_agree_with_topic_and_quarantine_across_crashes(spark, tmp_path, awkward_dir, monkeypatch):
@@ -262,6 +262,10 @@ def test_the_producers_counts_agree_with_topic_and_quarantine_across_crashes(spa
     assert_same(producer.health(), run_sql("producer_health_stream", awkward_dir))
     totals = producer.health().selectExpr("sum(sent_records)", "sum(lost_elements + lost_frames)")
     assert rows(totals) == [(producer.published().count(), producer.lost_frames.read().count())]
+    assert rows(producer.batches(), "batch_no") == [(0,), (1,), (2,)]
+    assert rows(producer.batches().selectExpr("sum(records)", "sum(rejects)")) == rows(totals)
+    value_bytes = producer.published().selectExpr("sum(octet_length(record_value))")
+    assert rows(producer.batches().selectExpr("sum(value_bytes)")) == rows(value_bytes)
 
 
 def test_a_redone_batch_keeps_its_arrival_time_and_counts_only_listed_symbols(spark, tmp_path, monkeypatch):

@@ -180,6 +180,11 @@ def health(spark: SparkSession, home: str) -> DataFrame:
     return Producer(spark, home).health().orderBy("minute_start", "feed_id", ascending=[False, True])
 
 
+def batches(spark: SparkSession, home: str) -> DataFrame:
+    """Show how much each batch of the running producer has sent and rejected, newest first."""
+    return Producer(spark, home).batches().orderBy("finished_at", ascending=False)
+
+
 def recover(
     spark: SparkSession, target: str, home: str, topic: str = TICK_TOPIC, symbols: Sequence[str] | None = None
 ) -> DataFrame:

@@ -130,10 +130,10 @@ def delivery_counts(parsed: DataFrame, symbols: DataFrame | Sequence[str] | None
     return total_counts(received.unionByName(keep_subscribed(ticks, symbols).drop("symbol"), allowMissingColumns=True))
 
 
-def total_counts(counts: DataFrame) -> DataFrame:
-    """Add up rows of ``delivery_counts``, such as those of several batches. No total is null."""
+def total_counts(counts: DataFrame, *apart: str) -> DataFrame:
+    """Add up rows of ``delivery_counts`` that agree in feed, minute and the columns ``apart``. No total is null."""
     totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in DELIVERY_COUNTS)
-    return counts.groupBy("feed_id", "minute_start").agg(*totals)
+    return counts.groupBy("feed_id", "minute_start", *apart).agg(*totals)
 
 
 def project_ticks(elements: DataFrame) -> DataFrame:

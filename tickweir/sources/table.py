@@ -104,7 +104,7 @@ class Table:
     def swap(self, parts: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
         """Put ``rows``, which may be computed from the table, in the place of some parts."""
         if not self.has_applied(batch):
-            self.commit(self.stage(self._arranged(rows)), parts, batch)
+            self.commit(self.prepare(rows), parts, batch)
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None, batch: Batch | None = None) -> None:
         """Swap the table, or the given partitions, for ``rows``."""
@@ -128,6 +128,10 @@ class Table:
         self._writer(rows).parquet(self._root / f"{draft}/data")
         return draft
 
+    def prepare(self, rows: DataFrame) -> str:
+        """``stage`` rows after gathering them into the table's usual files."""
+        return self.stage(self._arranged(rows))
+
     def commit(self, draft: str | None = None, removed: Collection[str] = (), batch: Batch | None = None) -> None:
         """Bring a draft into view in place of the ``removed`` parts. Each partition changes in one step."""
         draft = draft or new_draft()

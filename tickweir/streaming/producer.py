@@ -19,15 +19,16 @@ from tickweir.operators.frames import (
     total_counts,
 )
 from tickweir.operators.wire import encode_ticks
-from tickweir.session import cached
+from tickweir.session import cached, meanwhile
 from tickweir.sources.files import Folder
 from tickweir.sources.stores import frame_quarantine
-from tickweir.sources.table import Batch, PeriodTable, Table
+from tickweir.sources.table import Batch, PeriodTable
 from tickweir.sources.topic import broker_options, read_topic, write_topic_once
 from tickweir.streaming.service import Service, each_batch
 
 _REPORT = "batch_no BIGINT, finished_at TIMESTAMP, records BIGINT, value_bytes BIGINT, rejects BIGINT"
 _COUNTS = "feed_id BIGINT, minute_start TIMESTAMP, " + ", ".join(f"{name} BIGINT" for name in DELIVERY_COUNTS)
+_ACCOUNT = f"{_COUNTS}, report STRUCT<{_REPORT}>"
 
 
 class Producer:
@@ -52,16 +53,17 @@ class Producer:
         self.now = now
         self.target = target or f"{home}/topic"
         self.lost_frames = frame_quarantine(spark, home)
-        self.batches = Table(spark, f"{home}/producer_batches", _REPORT)
-        self.counts = PeriodTable(spark, f"{home}/producer_counts", _COUNTS, "minute_start", HOUR)
+        self.counts = PeriodTable(spark, f"{home}/producer_counts", _ACCOUNT, "minute_start", HOUR)
 
     def publish(self, frames: DataFrame, batch: Batch | None = None) -> dict[str, int]:
         """Publish frames, parsing each once. Returns the ``records``, their ``value_bytes`` and the ``rejects``."""
+        batch = batch or Batch(uuid.uuid4().hex, 0)
         with cached(_parsed(stamp_arrival(frames, self.now))) as parsed:
-            return self._send(parsed, batch or Batch(uuid.uuid4().hex, 0))
+            accepted, rejects = split_rejects(parsed, "received_at")
+            return {**self._send(accepted, batch), "rejects": self.lost_frames.append(rejects, batch)}
 
     def start(self, frames: DataFrame) -> Service:
-        """Publish frames as they arrive, and record in ``batches`` and ``counts`` what each batch sent and lost."""
+        """Publish frames as they arrive, and record in ``counts`` what each batch sent and lost."""
         if not broker_options(self.target):
             Folder(self.spark, self.target).create()
         # Stamped on the stream, a batch that is redone after a crash keeps the time of its first attempt.
@@ -70,35 +72,51 @@ class Producer:
 
     def health(self) -> DataFrame:
         """What the running producer has received, sent and lost so far, per feed and minute of arrival."""
-        return total_counts(self.counts.read())
+        return total_counts(self.counts.read().where("report IS NULL"))
+
+    def batches(self) -> DataFrame:
+        """Each batch of the running producer: when it finished, its records, their bytes and its rejects."""
+        return self.counts.read().where("report IS NOT NULL").select("report.*")
 
     def published(self, streaming: bool = False) -> DataFrame:
         """The topic's records, as a consumer reads them."""
         return read_topic(self.spark, self.target, self.topic, streaming)
 
     def _publish_and_report(self, frames: DataFrame, batch: Batch) -> None:
-        if self.batches.has_applied(batch):
+        """Ticks go out first. The account is committed last, so it is there only if the whole batch is."""
+        if self.counts.has_applied(batch):
             return
         with cached(_parsed(frames)) as parsed:
-            report = {"batch_no": batch.number, **self._send(parsed, batch), "finished_at": F.current_timestamp()}
-            self.counts.append(delivery_counts(parsed, self.symbols), batch)
-        self.counts.fold(self.counts.periods()[-2:], total_counts)
-        columns = (F.lit(value).alias(name) for name, value in report.items())
-        self.batches.append(self.spark.range(1, numPartitions=1).select(*columns), batch)
-
-    def _send(self, parsed: DataFrame, batch: Batch) -> dict[str, int]:
+            accepted, rejects = split_rejects(parsed, "received_at")
+            sent = self._send(accepted, batch)
+            with meanwhile(frames.sparkSession, lambda: self.lost_frames.append(rejects, batch)):
+                account = self.counts.prepare(_with_report(delivery_counts(parsed, self.symbols), batch, sent))
+        self.counts.commit(account, batch=batch)
+        self.counts.fold(self.counts.periods()[-2:], lambda counts: total_counts(counts, "report"))
+
+    def _send(self, accepted: DataFrame, batch: Batch) -> dict[str, int]:
         sent = Observation()
         totals = F.expr("count(*) AS records"), F.expr("coalesce(sum(octet_length(record_value)), 0) AS value_bytes")
-        accepted, rejects = split_rejects(parsed, "received_at")
         write_topic_once(self._records(accepted).observe(sent, *totals), self.target, batch.name)
-        lost = self.lost_frames.append(rejects, batch)
-        return {**sent.get, "rejects": lost}
+        return sent.get
 
     def _records(self, accepted: DataFrame) -> DataFrame:
         ticks = project_ticks(accepted)
         return encode_ticks(ticks if self.symbols is None else keep_subscribed(ticks, self.symbols), self.topic)
 
 
+def _with_report(counts: DataFrame, batch: Batch, sent: dict[str, int]) -> DataFrame:
+    """A batch's counts and one more row, filed under its last minute, that holds the ``report`` on all of it."""
+    report = F.struct(
+        F.lit(batch.number).alias("batch_no"),
+        F.current_timestamp().alias("finished_at"),
+        *(F.lit(value).alias(name) for name, value in sent.items()),
+        F.expr("coalesce(sum(lost_elements + lost_frames), 0) AS rejects"),
+    )
+    last_minute = F.expr("coalesce(max(minute_start), current_timestamp()) AS minute_start")
+    return counts.unionByName(counts.agg(last_minute, report.alias("report")), allowMissingColumns=True)
+
+
 def _parsed(frames: DataFrame) -> DataFrame:
     """Parsed frames. Only one that has no list is quarantined whole, so the text of the others is let go."""
     return parse_frames(frames).withColumn("raw", F.expr("if(data IS NULL, raw, NULL)"))
