@@ -1,6 +1,7 @@
 import pytest
 
 from tests import awkward
+from tests.support import FINE_SLICE_WIDTH
 from tickweir import schemas
 from tickweir.operators import ordered
 from tickweir.session import get_session
@@ -30,6 +31,7 @@ def spark(tmp_path_factory):
 def fine_slices(monkeypatch):
     """Cut even tiny keys into slices, so that every boundary case occurs in a few hundred rows."""
     monkeypatch.setattr(ordered, "MAX_UNCUT_ROWS", 0)
+    monkeypatch.setattr(ordered, "SLICE_WIDTH", FINE_SLICE_WIDTH)
 
 
 @pytest.fixture(scope="session")

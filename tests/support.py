@@ -17,6 +17,7 @@ from tickweir.plans.catalog import plain_sql
 from tickweir.sources.dataset import TABLES, table_path
 
 START = datetime(2024, 3, 10, tzinfo=timezone.utc)
+FINE_SLICE_WIDTH = timedelta(seconds=150)
 
 
 def at(seconds: float) -> datetime:

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same, data_dir, rows, run_sql
+from tests.support import FINE_SLICE_WIDTH, assert_same, data_dir, rows, run_sql
 from tickweir.operators import ordered
 from tickweir.plans.catalog import jobs, plain_sql
 
@@ -13,9 +13,9 @@ WITH_SQL = [name for name in JOBS if plain_sql(name)]
 
 # These jobs cut large keys into slices, which the recorded data is too small to bring about by itself.
 SLICED = """
-    consumer_lag consumer_retention_risk counter_resets host_cpu_usage ingest_latency max_drawdown offset_gaps
-    order_flow out_of_order_ticks price_asof price_spikes retain_by_size retention_sizing rolling_vwap
-    strategy_backtest symbol_silences target_outages twap volume_bars
+    consumer_lag consumer_retention_risk counter_resets detect_stalls feed_availability high_throughput_episodes
+    host_cpu_usage ingest_latency max_drawdown offset_gaps order_flow out_of_order_ticks price_asof price_spikes
+    retain_by_size retention_sizing rolling_vwap strategy_backtest symbol_silences target_outages twap volume_bars
 """.split()
 
 TOTALS_OF_NOTHING = {
@@ -32,6 +32,8 @@ def run_all(spark, folder, names, max_uncut_rows=ordered.MAX_UNCUT_ROWS):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(ordered, "MAX_UNCUT_ROWS", max_uncut_rows)
+        if not max_uncut_rows:
+            patch.setattr(ordered, "SLICE_WIDTH", FINE_SLICE_WIDTH)
         return {name: pool.submit(run, name) for name in names}
 
 

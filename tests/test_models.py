@@ -20,7 +20,9 @@ from tickweir.plans.topic.jobs import throughput_forecast
 from tickweir.sources.dataset import load
 
 
-def test_throughput_forecast_is_the_least_squares_fit(spark, awkward_dir):
+@pytest.mark.parametrize("block", [4, 4096])
+def test_throughput_forecast_is_the_least_squares_fit(spark, awkward_dir, monkeypatch, block):
+    monkeypatch.setattr("tickweir.models.forecasts.PERIODS_PER_BLOCK", block)
     records = rows(run_sql("read_ticks", awkward_dir), "partition_id", "sent_at")
     counts = Counter((partition, int((sent - at(0)).total_seconds() // 600)) for partition, sent in records)
     partitions, periods = map(set, zip(*counts))
@@ -73,7 +75,7 @@ def test_volatility_forecast_does_not_look_ahead(awkward_ticks):
     assert_same(calm, changed, tolerance=1e-6)
 
 
-def test_price_direction_is_the_penalized_logistic_fit(awkward_dir, awkward_ticks):
+def test_price_direction_is_the_penalized_logistic_fit(awkward_dir, awkward_ticks, fine_slices):
     minutes = defaultdict(lambda: defaultdict(list))
     for symbol, _, time, price in rows(run_sql("priced_ticks", awkward_dir), "symbol", "tick_no", "trade_ts", "price"):
         minutes[symbol][time.replace(second=0, microsecond=0)].append(price)

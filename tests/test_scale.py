@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, data_dir, output_rows
 from tickweir.operators import greatest, ordered, prices
-from tickweir.operators.ordered import SLICE, Slices
+from tickweir.operators.ordered import SLICE, Slices, TimeSlices
 from tickweir.operators.retention import fullest_spans
 from tickweir.operators.temporal import greatest_as_of
 from tickweir.plans.catalog import jobs
@@ -79,6 +79,24 @@ def test_sliced_scans_look_ahead_like_whole_windows(spark, fine_slices):
     assert_same(found.toDF("place", "before", "after"), rows.select("place", *around))
 
 
+def test_a_long_history_is_scanned_by_the_week_across_gaps_and_null_keys(spark):
+    # Every third stretch of 25,000 minutes is missing, so some weeks are empty.
+    minutes = spark.range(120_000).where("id DIV 25000 % 3 != 1")
+    rows = minutes.selectExpr("if(id % 9 = 0, NULL, 'busy') AS key", "timestamp_seconds(id * 60) AS ts", "id")
+    slices, whole = TimeSlices(["key"], "ts"), Window.partitionBy("key").orderBy("ts")
+    assert slices.assign(rows).groupBy(SLICE).count().agg(F.max("count")).first()[0] <= 7 * 24 * 60
+    around = F.lag("id").over(whole).alias("before"), F.lead("id").over(whole).alias("after")
+    found = slices.with_neighbours(rows, "id").selectExpr("id", "previous.id AS before", "next.id AS after")
+    assert_same(found, rows.select("id", *around))
+
+
+@pytest.mark.parametrize("name", ["detect_stalls", "feed_availability", "high_throughput_episodes"])
+def test_slices_of_time_and_their_summary_share_one_scan(spark, name):
+    result = jobs()[name](spark, data_dir("sf0.01"))
+    assert result.toArrow().num_rows
+    assert [step for step, _ in output_rows(result)].count("Scan") == 1
+
+
 @pytest.mark.parametrize("operator", [prices.rolling_vwap, prices.twap, prices.downsample])
 def test_a_burst_of_one_symbol_is_priced_in_many_slices(spark, monkeypatch, slice_sizes, operator):
     # A third of the ticks fall into one second just before the hour, each at an instant of its own.

@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import MINUTE
 from tickweir.functions.instants import floor_to
 from tickweir.models.linear import linear_term, logistic_fit
+from tickweir.operators.ordered import TimeSlices
 from tickweir.operators.ticks import last_tick, priced
 from tickweir.session import materialize
 
@@ -16,8 +17,7 @@ FEATURES = ("last_move", "place_in_range", "log_ticks")
 
 def direction_examples(ticks: DataFrame) -> DataFrame:
     """Every minute bar with one before and one after it: its features, ``went_up`` and ``next_start``."""
-    in_order = Window.partitionBy("symbol").orderBy("minute_start")
-    return (
+    bars = (
         priced(ticks)
         .groupBy(floor_to("trade_ts", MINUTE).alias("minute_start"), "symbol")
         .agg(
@@ -26,14 +26,18 @@ def direction_examples(ticks: DataFrame) -> DataFrame:
             F.max("price").alias("high"),
             F.log(F.count("*")).alias("log_ticks"),
         )
+    )
+    return (
+        TimeSlices(["symbol"], "minute_start")
+        .with_neighbours(bars, "close")
         .select(
             "symbol",
             "minute_start",
-            F.signum(F.col("close") - F.lag("close").over(in_order)).alias("last_move"),
+            F.expr("signum(close - previous.close) AS last_move"),
             F.expr("if(high = low, 0.5, (close - low) / (high - low)) AS place_in_range"),
             "log_ticks",
-            (F.lead("close").over(in_order) > F.col("close")).alias("went_up"),
-            F.lead("minute_start").over(in_order).alias("next_start"),
+            F.expr("next.close > close AS went_up"),
+            F.expr("next.minute_start AS next_start"),
         )
         .where("last_move IS NOT NULL AND went_up IS NOT NULL")
     )

@@ -23,6 +23,9 @@ _STRAY_CLOSE = 0.04
 _MAX_UNREST = 4
 _RECENT_HOURS = 5
 
+# A partition's periods are windowed in blocks of this many, each with the few before it that it remembers.
+PERIODS_PER_BLOCK = 4096
+
 
 def throughput_forecast(
     records: DataFrame, test_from: datetime, period: timedelta = timedelta(minutes=10), memory: int = 6
@@ -99,14 +102,21 @@ def _period_counts(records: DataFrame, period: timedelta) -> DataFrame:
 def _count_features(counts: DataFrame, memory: int) -> DataFrame:
     """Every period with ``memory`` before it: its count, the ``previous`` one, and the ``recent`` ones' sum."""
     first, last = counts.selectExpr("coalesce(min(period), 0)", "coalesce(max(period), 0)").first()
-    grid = counts.select("partition_id").distinct().selectExpr("*", f"explode(sequence({first}L, {last}L)) AS period")
-    in_order = Window.partitionBy("partition_id").orderBy("period")
+    grid = (
+        counts.select("partition_id")
+        .distinct()
+        .selectExpr("*", f"explode(sequence({first}L, {last}L, {PERIODS_PER_BLOCK})) AS block")
+        .selectExpr("*", f"explode(sequence(block - {memory}, block + {PERIODS_PER_BLOCK - 1})) AS period")
+        .where(F.col("period") <= last)
+    )
+    in_order = Window.partitionBy("block", "partition_id").orderBy("period")
     return (
         grid.join(counts, ["partition_id", "period"], "left")
         .fillna(0, "records")
         .withColumn("previous", F.lag("records").over(in_order))
         .withColumn("recent", F.sum("records").over(in_order.rowsBetween(-memory, -1)))
-        .where(F.col("period") >= first + memory)
+        .where(F.col("period") >= F.greatest("block", F.lit(first + memory)))
+        .drop("block")
     )
 
 

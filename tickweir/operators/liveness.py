@@ -2,7 +2,7 @@
 
 No stall fits inside a period as long as the gap, so only the first and last beat of each such
 period matter. Every operator reduces to those first. The per-feed windows that follow then hold one
-row per period, however busy a feed is.
+row per period, however busy a feed is, and those over a whole capture are cut into slices of time.
 """
 
 from datetime import datetime, timedelta
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickweir.defaults import HOUR, STALL_GAP
 from tickweir.functions.instants import micros, micros_between, period_number, shifted
+from tickweir.operators.ordered import TimeSlices
 from tickweir.operators.temporal import micros_inside, with_periods
 
 
@@ -55,7 +56,6 @@ def detect_stalls(marks: DataFrame, now: datetime, gap: timedelta = STALL_GAP) -
     lasts until ``now`` has no ``resumed_at``.
     """
     beat_time = F.when(F.col("is_beat"), F.col("received_at"))
-    in_order = Window.partitionBy("feed_id").orderBy("period")
     periods = (
         marks.where(F.col("received_at") <= now)
         .groupBy("feed_id", period_number("received_at", gap).alias("period"))
@@ -63,11 +63,16 @@ def detect_stalls(marks: DataFrame, now: datetime, gap: timedelta = STALL_GAP) -
             F.min(beat_time).alias("first_beat"),
             F.coalesce(F.max(beat_time), F.min("received_at")).alias("last_seen"),
         )
-        .withColumn("starts_up", F.row_number().over(in_order) == 1)
+        .drop("period")
+    )
+    start_ups = periods.groupBy("feed_id").agg(
+        F.min_by("first_beat", "last_seen").alias("first_beat"), F.min("last_seen").alias("last_seen")
     )
+    restarts = periods.where("first_beat IS NOT NULL").unionByName(start_ups.where("first_beat IS NULL"))
     return (
-        periods.where("starts_up OR first_beat IS NOT NULL")
-        .withColumn("resumed_at", F.lead("first_beat").over(in_order))
+        TimeSlices(["feed_id"], "last_seen")
+        .with_next(restarts, "first_beat")
+        .withColumn("resumed_at", F.col("next.first_beat"))
         .withColumn("silence", micros_between("last_seen", F.coalesce("resumed_at", F.lit(now))))
         .where(F.col("silence") > micros(gap))
         .selectExpr("feed_id", "last_seen", "resumed_at", "silence DIV 1000 AS gap_ms")
@@ -91,8 +96,8 @@ def number_alerts(silences: DataFrame, gap: timedelta = STALL_GAP) -> DataFrame:
 
 def availability(marks: DataFrame, gap: timedelta = STALL_GAP) -> DataFrame:
     """Hourly uptime of each feed between its first and last beat; it is down from ``gap`` after a beat."""
-    next_beat = F.lead("started_at").over(Window.partitionBy("feed_id").orderBy("started_at"))
-    spans = beat_spans(marks, gap).withColumn("until", F.coalesce(next_beat, "ended_at"))
+    spans = TimeSlices(["feed_id"], "started_at").with_next(beat_spans(marks, gap))
+    spans = spans.withColumn("until", F.coalesce("next.started_at", "ended_at"))
     return (
         with_periods(spans, "hour_start", "started_at", "until", HOUR)
         .groupBy("feed_id", "hour_start")

@@ -6,8 +6,10 @@ wherever their rows happen to be dense. Each slice is windowed by itself, and wh
 other slices comes from a summary with one row per key and slice.
 """
 
+from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickweir.functions import column, once, unpack
+from tickweir.functions.instants import period_number
 from tickweir.session import shuffle_partitions
 
 SLICE = "slice_no"
@@ -23,6 +26,9 @@ SLICE = "slice_no"
 MAX_UNCUT_ROWS = 50_000
 _MAX_UNCUT_SHARE = 1 / 8
 
+# About ten thousand rows of a key, at one a minute.
+SLICE_WIDTH = timedelta(weeks=1)
+
 _PROBES_PER_TASK = 64
 _PROBES_PER_SLICE = 2
 _MAX_PROBES = 131_072
@@ -37,63 +43,21 @@ class _Beyond(NamedTuple):
     reach: Literal["earlier", "later", "total"]
 
 
-class Slices:
-    """A way to cut rows, ordered by ``order`` within ``keys``, into consecutive slices.
+class _Scans(ABC):
+    """Ordered scans of keys that are cut into slices. The columns of ``place`` tell all slices apart."""
 
-    The cuts are chosen in one scan of ``rows``. They decide only how evenly the work spreads, never
-    the result, so they also serve any table derived from ``rows`` that has the same columns. Their
-    number follows ``spark.sql.shuffle.partitions``.
-
-    Keys must not be null, and the order columns must be numbers or timestamps. Rows that are equal
-    in all of them share a slice, so pass them through ``combine`` or an aggregation first. Columns of
-    any type, named as ``ties``, order such rows further.
-    """
+    _has_cuts = True
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()):
+    def __init__(self, keys: Sequence[str], order: Sequence[str], place: Sequence[str], ties: Sequence[str] = ()):
         self.keys = list(keys)
         self.order = list(order)
-        self.window = Window.partitionBy(*keys, SLICE).orderBy(*order, *ties)
+        self.window = Window.partitionBy(*place).orderBy(*order, *ties)
         self._backwards = self.window.orderBy(*map(F.desc, (*order, *ties)))
+        self._place = list(place)
 
-        types = dict(rows.dtypes)
-        parts = [f"xxhash64({', '.join(keys) or 0}) AS key_hash"]
-        parts += [f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in order]
-        self._position = F.expr(f"struct({', '.join(parts)})")
-
-        positions = rows.selectExpr(*parts)
-        cells = min(_PROBES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_PROBES)
-        probes = _probe(positions, cells)
-        key_sizes = Counter()
-        for probe in probes:
-            key_sizes[probe.position.key_hash] += probe.weight
-        task_load = key_sizes.total() / cells * _PROBES_PER_TASK
-        limit = max(task_load * _MAX_UNCUT_SHARE, MAX_UNCUT_ROWS)
-
-        cuts = [probe.text for probe in probes[::_PROBES_PER_SLICE] if key_sizes[probe.position.key_hash] > limit]
-        self._levels = _search_levels(cuts, ArrayType(positions.schema))
-        self.has_many_copies = any(probe.weight > limit for probe in probes)
-
-    def combine(self, rows: DataFrame, merge: Callable = F.sum, /, **values: Column | str) -> DataFrame:
-        """The keys, the order columns and ``values``, with equal positions merged if one could swamp a task.
-
-        Merging costs a shuffle, so it is skipped when the scan saw no such position. Callers must get
-        the same result either way.
-        """
-        narrow = rows.select(*self.keys, *self.order, *(column(value).alias(name) for name, value in values.items()))
-        if not self.has_many_copies:
-            return narrow
-        merged = [merge(name).alias(name) for name in values]
-        return narrow.groupBy(*self.keys, *self.order).agg(*merged) if merged else narrow.distinct()
-
+    @abstractmethod
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``: how many cuts lie at or before the row, found by binary search."""
-        if SLICE in rows.columns:
-            return rows
-        search = rows.withColumns({"position": self._position, SLICE: F.lit(0)})
-        for level in self._levels:
-            passed = F.when(F.get(level, SLICE) <= F.col("position"), 1).otherwise(0)
-            search = search.withColumn(SLICE, F.col(SLICE) * 2 + passed)
-        return search.withColumn(SLICE, once(F.col(SLICE))).drop("position")
+        """Add ``SLICE``, which never falls along a key's order."""
 
     def running_sum(self, rows: DataFrame, **amounts: Column | str) -> DataFrame:
         """For each amount add ``NAME``, its sum up to and including the row, and ``NAME_total``, the key's."""
@@ -101,7 +65,7 @@ class Slices:
         return self._sums(rows, amounts, {}, totals)
 
     def sums_both_ways(self, rows: DataFrame, up_to: Mapping[str, Column], onward: Mapping[str, Column]) -> DataFrame:
-        """Add, by name, the sums of some amounts ``up_to`` the row and of others from it ``onward``, itself included."""
+        """Add, by name, sums of some amounts ``up_to`` the row and of others from it ``onward``, itself included."""
         return self._sums(rows, up_to, onward, {})
 
     def running_max(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
@@ -144,7 +108,7 @@ class Slices:
         """Add columns that are windowed within the row's slice, and aggregates over other slices."""
         sliced = self.assign(rows)
         everything = Window.unboundedPreceding, Window.unboundedFollowing
-        if not self._levels:
+        if not self._has_cuts:
             alone = {
                 name: aggregate(value).over(self.window.rowsBetween(*everything)) if reach == "total" else F.lit(None)
                 for name, (aggregate, value, reach) in beyond.items()
@@ -161,11 +125,85 @@ class Slices:
         summary = (
             sliced.groupBy(SLICE, *self.keys)
             .agg(*(need.aggregate(need.value).alias(name) for name, need in beyond.items()))
-            .select(*self.keys, SLICE, *carried)
+            .select(*self._place, *carried)
             # Keeping the join's null filters out of this branch lets both branches share their shuffles.
             .select(unpack(F.struct("*")))
         )
-        return sliced.withColumns(dict(in_slice)).join(summary, [*self.keys, SLICE], "left")
+        return sliced.withColumns(dict(in_slice)).join(summary, self._place, "left")
+
+
+class Slices(_Scans):
+    """A way to cut rows, ordered by ``order`` within ``keys``, into consecutive slices.
+
+    The cuts are chosen in one scan of ``rows``. They decide only how evenly the work spreads, never
+    the result, so they also serve any table derived from ``rows`` that has the same columns. Their
+    number follows ``spark.sql.shuffle.partitions``.
+
+    Keys must not be null, and the order columns must be numbers or timestamps. Rows that are equal
+    in all of them share a slice, so pass them through ``combine`` or an aggregation first. Columns of
+    any type, named as ``ties``, order such rows further.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()):
+        super().__init__(keys, order, [*keys, SLICE], ties)
+
+        types = dict(rows.dtypes)
+        parts = [f"xxhash64({', '.join(keys) or 0}) AS key_hash"]
+        parts += [f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in order]
+        self._position = F.expr(f"struct({', '.join(parts)})")
+
+        positions = rows.selectExpr(*parts)
+        cells = min(_PROBES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_PROBES)
+        probes = _probe(positions, cells)
+        key_sizes = Counter()
+        for probe in probes:
+            key_sizes[probe.position.key_hash] += probe.weight
+        task_load = key_sizes.total() / cells * _PROBES_PER_TASK
+        limit = max(task_load * _MAX_UNCUT_SHARE, MAX_UNCUT_ROWS)
+
+        cuts = [probe.text for probe in probes[::_PROBES_PER_SLICE] if key_sizes[probe.position.key_hash] > limit]
+        self._levels = _search_levels(cuts, ArrayType(positions.schema))
+        self._has_cuts = bool(cuts)
+        self.has_many_copies = any(probe.weight > limit for probe in probes)
+
+    def combine(self, rows: DataFrame, merge: Callable = F.sum, /, **values: Column | str) -> DataFrame:
+        """The keys, the order columns and ``values``, with equal positions merged if one could swamp a task.
+
+        Merging costs a shuffle, so it is skipped when the scan saw no such position. Callers must get
+        the same result either way.
+        """
+        narrow = rows.select(*self.keys, *self.order, *(column(value).alias(name) for name, value in values.items()))
+        if not self.has_many_copies:
+            return narrow
+        merged = [merge(name).alias(name) for name in values]
+        return narrow.groupBy(*self.keys, *self.order).agg(*merged) if merged else narrow.distinct()
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``: how many cuts lie at or before the row, found by binary search."""
+        if SLICE in rows.columns:
+            return rows
+        search = rows.withColumns({"position": self._position, SLICE: F.lit(0)})
+        for level in self._levels:
+            passed = F.when(F.get(level, SLICE) <= F.col("position"), 1).otherwise(0)
+            search = search.withColumn(SLICE, F.col(SLICE) * 2 + passed)
+        return search.withColumn(SLICE, once(F.col(SLICE))).drop("position")
+
+
+class TimeSlices(_Scans):
+    """Slices of ``SLICE_WIDTH`` in the time ``at``, which orders a key's rows. Keys may be null.
+
+    They need no scan, and suit rows that are already reduced to a few per key and minute, so that no burst can
+    crowd them. A window then holds the same number of rows however long the history is.
+    """
+
+    def __init__(self, keys: Sequence[str], at: str):
+        super().__init__(keys, [at], place=[SLICE])
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``: the keys and the slice's number, as a struct so that null keys join too."""
+        # If no reader can prune a column, the slices and their summary share the shuffle that reduced the rows.
+        whole = rows.select(unpack(F.struct("*")))
+        return whole.withColumn(SLICE, F.struct(*self.keys, period_number(self.order[0], SLICE_WIDTH).alias(SLICE)))
 
 
 def repeat_rows(rows: DataFrame, copies: str, share_out: bool = True) -> DataFrame:

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import HOUR, MINUTE, STALL_GAP
 from tickweir.functions.amounts import is_positive
 from tickweir.functions.instants import floor_to, micros, micros_between, period_number, utc_date
-from tickweir.operators.ordered import Slices, repeat_rows
+from tickweir.operators.ordered import Slices, TimeSlices, repeat_rows
 from tickweir.operators.wire import with_event_time
 from tickweir.schemas import TICK_COLUMNS
 from tickweir.session import materialize
@@ -41,11 +41,10 @@ def symbol_silences(ticks: DataFrame, subscriptions: DataFrame, gap: timedelta =
 
     That count is the difference of two running totals, so pauses are never joined with their ticks.
     """
-    resumed_at = F.lead("first_at").over(Window.partitionBy("symbol").orderBy("first_at"))
     pauses = (
-        _arrival_spans(ticks, gap)
-        .join(subscriptions, "symbol", "left_semi")
-        .select("symbol", F.col("last_at").alias("last_seen"), resumed_at.alias("resumed_at"))
+        TimeSlices(["symbol"], "first_at")
+        .with_next(_arrival_spans(ticks, gap).join(subscriptions, "symbol", "left_semi"))
+        .selectExpr("symbol", "last_at AS last_seen", "next.first_at AS resumed_at")
         .where(micros_between("last_seen", "resumed_at") > micros(gap))
     )
     totals = Slices(ticks, [], ["received_at"]).running_sum(ticks.groupBy("received_at").count(), arrived="count")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import (
@@ -18,6 +18,7 @@ from tickweir.functions.amounts import is_number
 from tickweir.functions.instants import period_number
 from tickweir.operators import series
 from tickweir.operators.greatest import greatest_rows
+from tickweir.operators.ordered import TimeSlices
 from tickweir.operators.retention import time_range
 
 PANEL = "topic STRING, ts TIMESTAMP, messages_per_second DOUBLE"
@@ -70,9 +71,10 @@ def high_throughput_episodes(
 ) -> DataFrame:
     """The unbroken runs of steps in which an instance's rate, to six decimals, reaches the threshold."""
     high = throughput_line(samples, topic, by="instance").where(F.round("messages_per_second", 6) >= threshold)
-    place = F.row_number().over(Window.partitionBy("instance").orderBy("ts"))
     return (
-        high.withColumn("episode", period_number("ts", SAMPLE_STEP) - place)
+        TimeSlices(["instance"], "ts")
+        .running_sum(high, place=F.lit(1))
+        .withColumn("episode", period_number("ts", SAMPLE_STEP) - F.col("place"))
         .groupBy("instance", "episode")
         .agg(
             F.min("ts").alias("started_at"),
