@@ -65,14 +65,19 @@ def detect_stalls(marks: DataFrame, now: datetime, gap: timedelta = STALL_GAP) -
         )
         .drop("period")
     )
-    start_ups = periods.groupBy("feed_id").agg(
-        F.min_by("first_beat", "last_seen").alias("first_beat"), F.min("last_seen").alias("last_seen")
-    )
-    restarts = periods.where("first_beat IS NOT NULL").unionByName(start_ups.where("first_beat IS NULL"))
+    slices, is_edge = TimeSlices(["feed_id"], "last_seen"), F.col("is_edge")
+    # Stalls inside a slice are settled there. Only the first and last rows of a feed's slices have to meet.
+    edges = Window.partitionBy("feed_id", F.when(~is_edge, F.col("last_seen"))).orderBy("last_seen")
     return (
-        TimeSlices(["feed_id"], "last_seen")
-        .with_next(restarts, "first_beat")
-        .withColumn("resumed_at", F.col("next.first_beat"))
+        slices.assign(periods)
+        .withColumn("opens_slice", F.row_number().over(slices.window) == 1)
+        .where("opens_slice OR first_beat IS NOT NULL")
+        .withColumn("resumed_at", F.lead("first_beat").over(slices.window))
+        .withColumn("is_edge", F.lag("first_beat").over(slices.window).isNull() | F.isnull("resumed_at"))
+        .where(is_edge | (micros_between("last_seen", "resumed_at") > micros(gap)))
+        .withColumn("starts_up", F.row_number().over(edges) == 1)
+        .where("starts_up OR first_beat IS NOT NULL")
+        .withColumn("resumed_at", F.coalesce("resumed_at", F.lead("first_beat").over(edges)))
         .withColumn("silence", micros_between("last_seen", F.coalesce("resumed_at", F.lit(now))))
         .where(F.col("silence") > micros(gap))
         .selectExpr("feed_id", "last_seen", "resumed_at", "silence DIV 1000 AS gap_ms")
