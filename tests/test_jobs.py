@@ -15,7 +15,8 @@ WITH_SQL = [name for name in JOBS if plain_sql(name)]
 SLICED = """
     consumer_lag consumer_retention_risk counter_resets detect_stalls feed_availability high_throughput_episodes
     host_cpu_usage ingest_latency max_drawdown offset_gaps order_flow out_of_order_ticks price_asof price_spikes
-    retain_by_size retention_sizing rolling_vwap strategy_backtest symbol_silences target_outages twap volume_bars
+    retain_by_size retention_sizing return_correlation rolling_vwap strategy_backtest symbol_silences target_outages
+    twap volume_bars
 """.split()
 
 TOTALS_OF_NOTHING = {
@@ -24,8 +25,10 @@ TOTALS_OF_NOTHING = {
 }
 
 
-def run_all(spark, folder, names, max_uncut_rows=ordered.MAX_UNCUT_ROWS):
-    """Each job's finished future. On so little data a job cannot fill the cores, so several run at once."""
+def run_all(request, spark, folder, names, max_uncut_rows=ordered.MAX_UNCUT_ROWS):
+    """The finished future of each job that a selected test needs. One cannot fill the cores, so several run at once."""
+    users = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    selected = {test.callspec.params["name"] for test in users}
 
     def run(name):
         return JOBS[name](spark.newSession(), folder).toArrow()
@@ -34,27 +37,27 @@ def run_all(spark, folder, names, max_uncut_rows=ordered.MAX_UNCUT_ROWS):
         patch.setattr(ordered, "MAX_UNCUT_ROWS", max_uncut_rows)
         if not max_uncut_rows:
             patch.setattr(ordered, "SLICE_WIDTH", FINE_SLICE_WIDTH)
-        return {name: pool.submit(run, name) for name in names}
+        return {name: pool.submit(run, name) for name in names if name in selected}
 
 
 @pytest.fixture(scope="module")
-def on_recorded_data(spark):
-    return run_all(spark, data_dir("sf0.001"), WITH_SQL)
+def on_recorded_data(request, spark):
+    return run_all(request, spark, data_dir("sf0.001"), WITH_SQL)
 
 
 @pytest.fixture(scope="module")
-def in_slices(spark):
-    return run_all(spark, data_dir("sf0.01"), SLICED, max_uncut_rows=0)
+def in_slices(request, spark):
+    return run_all(request, spark, data_dir("sf0.01"), SLICED, max_uncut_rows=0)
 
 
 @pytest.fixture(scope="module")
-def on_awkward_data(spark, awkward_dir):
-    return run_all(spark, awkward_dir, WITH_SQL, max_uncut_rows=0)
+def on_awkward_data(request, spark, awkward_dir):
+    return run_all(request, spark, awkward_dir, WITH_SQL, max_uncut_rows=0)
 
 
 @pytest.fixture(scope="module")
-def on_no_data(spark, empty_dir):
-    return run_all(spark, empty_dir, JOBS)
+def on_no_data(request, spark, empty_dir):
+    return run_all(request, spark, empty_dir, JOBS)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
