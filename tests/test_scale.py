@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, data_dir, output_rows
+from tickweir.defaults import HOUR
 from tickweir.operators import greatest, ordered, prices
 from tickweir.operators.ordered import SLICE, Slices, TimeSlices
 from tickweir.operators.retention import fullest_spans
@@ -90,6 +91,34 @@ def test_a_long_history_is_scanned_by_the_week_across_gaps_and_null_keys(spark):
     assert_same(found, rows.select("id", *around))
 
 
+@pytest.fixture
+def hours(spark):
+    """A year of hours: a busy key with gaps, a null one, and one so rare that its last five rows span many weeks."""
+    key = "CASE WHEN id % 401 = 0 THEN 'rare' WHEN id % 50 > 2 THEN 'busy' END AS key"
+    return spark.range(-4000, 4760).selectExpr(key, "timestamp_seconds(id * 3600) AS ts", "id")
+
+
+def test_the_period_before_is_found_across_slices(hours):
+    found = ordered.with_period_before(hours, ["key"], "ts", HOUR).selectExpr("id", "before.id AS before")
+    expected = hours.select("id", F.lag("id").over(Window.partitionBy("key").orderBy("ts")).alias("before"))
+    assert_same(found, expected.where("before = id - 1"))
+
+
+def test_recent_values_are_carried_across_slices(hours):
+    found = TimeSlices(["key"], "ts").with_recent(hours, "recent", "id", 5)
+    recent = F.reverse(F.collect_list("id").over(Window.partitionBy("key").orderBy("ts").rowsBetween(-5, -1)))
+    assert dict(found.select("id", "recent").collect()) == dict(hours.select("id", recent).collect())
+
+
+def test_medians_are_exact_and_found_in_slices(spark, monkeypatch, slice_sizes):
+    monkeypatch.setattr(ordered, "MAX_UNCUT_ROWS", 1000)
+    key = "if(id % 3 = 0, -1, int(sqrt(id))) AS key"
+    rows = spark.range(30_000).selectExpr(key, "double(id * 7919 % if(id % 3 = 0, 20011, 6)) AS amount")
+    expected = rows.groupBy("key").agg(F.median("amount").alias("median"), F.count("*").alias("count"))
+    assert_same(ordered.medians(rows, ["key"], "amount"), expected)
+    assert max(slice_sizes) < 1000
+
+
 @pytest.mark.parametrize("name", ["detect_stalls", "feed_availability", "high_throughput_episodes"])
 def test_slices_of_time_and_their_summary_share_one_scan(spark, name):
     result = jobs()[name](spark, data_dir("sf0.01"))

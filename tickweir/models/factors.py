@@ -8,12 +8,12 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.models.arrays import sum_over_rows
 from tickweir.operators.correlation import MIN_HOURS, hourly_returns
-from tickweir.session import materialize
+from tickweir.session import broadcast_if_small, materialize
 
 LOADINGS = "symbol STRING, factor_no INT, loading DOUBLE, explained_share DOUBLE"
 
@@ -28,9 +28,10 @@ def market_factors(ticks: DataFrame, factors: int = 3, min_hours: int = MIN_HOUR
     Missing returns count as 0 and constant symbols are left out. A factor's loadings have unit
     length, and the one of greatest magnitude is positive. A wider ``subspace`` needs fewer passes.
     """
-    returns = hourly_returns(ticks).withColumn("n_hours", F.count("*").over(Window.partitionBy("symbol")))
+    returns = materialize(hourly_returns(ticks))
+    established = returns.groupBy("symbol").count().where(F.col("count") >= min_hours)
     hours = materialize(
-        returns.where(F.col("n_hours") >= min_hours)
+        returns.join(broadcast_if_small(established), "symbol", "left_semi")
         .groupBy("hour_start")
         .agg(F.collect_list(F.struct("symbol", "log_return")).alias("moves"))
     )

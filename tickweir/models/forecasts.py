@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweir.defaults import DAY, HOUR
-from tickweir.functions.instants import micros, micros_between, period_number, period_start
+from tickweir.functions.instants import floor_to, micros, micros_between, period_number, period_start
 from tickweir.models.linear import exact_least_squares, least_absolute_error, linear_term
 from tickweir.operators.correlation import MIN_HOURS
 from tickweir.operators.hosts import DISK_AVAILABLE
 from tickweir.operators.offsets import offset_bit, offset_word
+from tickweir.operators.ordered import TimeSlices, medians, with_period_before
 from tickweir.operators.series import SERIES_ID, select_series, to_series, with_names
 from tickweir.operators.ticks import last_tick, priced
-from tickweir.session import materialize
+from tickweir.session import broadcast_if_small, materialize
 
 # A close this far in log price from its hour's mean is taken for a misprint that will be undone.
 _STRAY_CLOSE = 0.04
@@ -122,36 +123,35 @@ def _count_features(counts: DataFrame, memory: int) -> DataFrame:
 
 def _move_sizes(ticks: DataFrame) -> DataFrame:
     """The ``actual`` size of each hourly return, and how far the close before it had strayed from its hour."""
-    in_order = Window.partitionBy("symbol").orderBy("hour")
-    return (
+    hours = (
         priced(ticks)
-        .groupBy(period_number("trade_ts", HOUR).alias("hour"), "symbol")
+        .groupBy(floor_to("trade_ts", HOUR).alias("hour_start"), "symbol")
         .agg(last_tick()["price"].alias("close"), F.avg(F.log("price")).alias("level"))
-        .withColumn("before", F.lag(F.struct("hour", "close", "level")).over(in_order))
-        .where("before.hour = hour - 1")
-        .selectExpr(
-            "symbol", "hour", "abs(ln(close / before.close)) AS actual", "abs(ln(before.close) - before.level) AS stray"
-        )
+    )
+    return with_period_before(hours, ["symbol"], "hour_start", HOUR).select(
+        "symbol",
+        "hour_start",
+        period_number("hour_start", HOUR).alias("hour"),
+        F.expr("abs(ln(close / before.close)) AS actual"),
+        F.expr("abs(ln(before.close) - before.level) AS stray"),
     )
 
 
 def _move_features(sizes: DataFrame, trained: Column, min_hours: int) -> DataFrame:
     """What was known before each return, for symbols with at least ``min_hours`` returns in training."""
-    symbol = Window.partitionBy("symbol")
-    known = sizes.select(
-        "*",
-        F.percentile(F.when(trained, F.col("actual")), 0.5).over(symbol).alias("typical"),
-        F.count_if(trained).over(symbol).alias("trained_hours"),
-        F.percentile("actual", 0.5).over(symbol.orderBy("hour").rowsBetween(-_RECENT_HOURS, -1)).alias("recent"),
-    ).where(F.col("trained_hours") >= min_hours)
+    usual = medians(sizes.where(trained & F.col("actual").isNotNull()), ["symbol"], "actual")
+    usual = materialize(usual.where(F.col("count") >= min_hours).selectExpr("symbol", "median AS typical"))
+    known = sizes.join(broadcast_if_small(usual), "symbol")
+    remembering = TimeSlices(["symbol"], "hour_start").with_recent(known, "last", "actual", _RECENT_HOURS)
+    remembering = remembering.withColumn("last", F.sort_array(F.array_compact("last")))
     unrest = F.expr(f"avg(if(typical > 0, least(actual / typical, {_MAX_UNREST}), NULL)) AS unrest")
     market = known.groupBy(F.expr("hour + 1 AS hour")).agg(unrest)
-    return known.join(market, "hour", "left").selectExpr(
+    return remembering.join(market, "hour", "left").selectExpr(
         "symbol",
         "hour",
         "actual",
         "typical",
-        "coalesce(recent, typical) AS recent",
+        "coalesce((get(last, (size(last) - 1) DIV 2) + get(last, size(last) DIV 2)) / 2, typical) AS recent",
         "typical * coalesce(unrest, 1) AS market",
         f"if(stray > {_STRAY_CLOSE}, stray, 0) AS rebound",
     )

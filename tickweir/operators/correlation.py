@@ -4,12 +4,13 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweir.defaults import HOUR
-from tickweir.functions.instants import period_number, shifted
+from tickweir.functions.instants import period_number
 from tickweir.operators.graph import connected_components
+from tickweir.operators.ordered import with_period_before
 from tickweir.operators.ticks import closes, priced
 from tickweir.session import materialize
 
@@ -22,11 +23,9 @@ _BAND_RETURNS = 2_000_000
 
 def hourly_returns(ticks: DataFrame) -> DataFrame:
     """``(symbol, hour_start, log_return)`` wherever an hour and the one before it both have a close."""
-    in_order = Window.partitionBy("symbol").orderBy("hour_start")
-    follows = F.lag("hour_start").over(in_order) == shifted("hour_start", -HOUR)
-    log_return = F.when(follows, F.log(F.col("close_price") / F.lag("close_price").over(in_order)))
-    hours = closes(ticks, HOUR, "hour_start")
-    return hours.select("symbol", "hour_start", log_return.alias("log_return")).where("log_return IS NOT NULL")
+    hours = with_period_before(closes(ticks, HOUR, "hour_start"), ["symbol"], "hour_start", HOUR)
+    returns = hours.selectExpr("symbol", "hour_start", "ln(close_price / before.close_price) AS log_return")
+    return returns.where("log_return IS NOT NULL")
 
 
 def return_histories(ticks: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:

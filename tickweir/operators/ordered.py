@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickweir.functions import column, once, unpack
-from tickweir.functions.instants import period_number
+from tickweir.functions.instants import period_number, shifted
 from tickweir.session import shuffle_partitions
 
 SLICE = "slice_no"
@@ -205,6 +205,45 @@ class TimeSlices(_Scans):
         whole = rows.select(unpack(F.struct("*")))
         return whole.withColumn(SLICE, F.struct(*self.keys, period_number(self.order[0], SLICE_WIDTH).alias(SLICE)))
 
+    def with_recent(self, rows: DataFrame, name: str, value: str, count: int) -> DataFrame:
+        """Add ``name``, the values of up to ``count`` preceding rows, newest first, however far back those lie."""
+
+        def newest(dated_values: Column) -> Column:
+            return F.slice(F.sort_array(dated_values, asc=False), 1, count)
+
+        sliced, dated = self.assign(rows), F.struct(*self.order, value)
+        # A slice has at least one row, so as many slices as rows reach far enough.
+        earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(-count, -1)
+        carried = (
+            sliced.groupBy(SLICE, *self.keys)
+            .agg(newest(F.collect_list(dated)).alias(name))
+            .select(SLICE, newest(F.flatten(F.collect_list(name).over(earlier))).alias(name))
+        )
+        in_slice = F.collect_list(dated).over(self.window.rowsBetween(-count, -1))
+        return sliced.join(carried, SLICE).withColumn(name, newest(F.concat(in_slice, name))[value])
+
+
+def with_period_before(rows: DataFrame, keys: Sequence[str], at: str, width: timedelta) -> DataFrame:
+    """Of one row per key and period, those whose key also has the period just before, with that row as ``before``.
+
+    The last period of a slice of time is lent to the next slice, so that no window needs more than one.
+    """
+    own, following = (period_number(time, SLICE_WIDTH) for time in (at, shifted(at, width)))
+    return (
+        rows.withColumn(SLICE, F.explode(F.array_distinct(F.array(own, following))))
+        .withColumn("before", F.lag(F.struct(*rows.columns)).over(Window.partitionBy(SLICE, *keys).orderBy(at)))
+        .where(F.col("before")[at] == shifted(at, -width))
+        .drop(SLICE)
+    )
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's exact ``median`` of a number that is never null, and its ``count``. No task holds a large key."""
+    counted = rows.groupBy(*keys, value).count()
+    ranked = Slices(rows, keys, [value]).running_sum(counted, rank="count")
+    middle = ranked.where("rank_total BETWEEN 2 * (rank - count) AND 2 * rank")
+    return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max("rank_total").alias("count"))
+
 
 def repeat_rows(rows: DataFrame, copies: str, share_out: bool = True) -> DataFrame:
     """Each row as many times as its positive count ``copies`` says, without that column.
