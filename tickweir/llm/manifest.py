@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tickweir.llm import merkle
 from tickweir.llm.batches import as_batches, as_rows
-from tickweir.llm.tables import attach, stored
+from tickweir.llm.tables import attach, join_spread, stored
 from tickweir.session import work_folder
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -111,12 +111,10 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
     """
     present = stored(docs.select(_doc_id(), leaf_digest().alias("digest")).distinct(), "present")
     key = F.struct("doc_id").alias("key")
-    changed = present.join(manifest.leaves, "digest", "left_anti").groupBy(key).agg(F.min("digest").alias("changed"))
-    checked = (
-        manifest.leaves.join(present.selectExpr("digest", "true AS intact"), "digest", "left")
-        .withColumn("key", key)
-        .join(changed, "key", "left")
-        .selectExpr(*_BLOCK, "position", "height", "doc_id", "digest", "if(intact, digest, changed) AS found")
+    changed = present.join(_listed(manifest), "digest", "left_anti").groupBy(key).agg(F.min("digest").alias("changed"))
+    matched = join_spread(manifest.leaves.withColumn("key", key), changed, "key", "left")
+    checked = join_spread(matched, present.selectExpr("digest", "true AS intact"), "digest", "left").selectExpr(
+        *_BLOCK, "position", "height", "doc_id", "digest", "if(intact, digest, changed) AS found"
     )
     schema = to_arrow_schema(StructType.fromDDL(_AUDIT))
     blocks = checked.groupBy(*_BLOCK).cogroup(manifest.blocks.groupBy(*_BLOCK))
@@ -128,7 +126,8 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
 
 def unlisted(manifest: Manifest, docs: DataFrame) -> DataFrame:
     """``(doc_id, digest)`` for each row of a copy that is no leaf of the manifest, being new or changed."""
-    return docs.select(leaf_digest().alias("digest"), _doc_id()).join(manifest.leaves, "digest", "left_anti")
+    present = stored(docs.select(leaf_digest().alias("digest"), _doc_id()), "present")
+    return join_spread(present, _listed(manifest), "digest", "left_anti")
 
 
 def summary(audited: DataFrame) -> DataFrame:
@@ -141,6 +140,10 @@ def _doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def _listed(manifest: Manifest) -> DataFrame:
+    return manifest.leaves.select("digest").distinct()
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     """The rows with their ``position``, from 0, in the order of all their columns."""
     ordered = stored(rows.sort(*rows.columns).withColumn("serial", F.monotonically_increasing_id()), "ordered")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweir.llm import tables
-from tickweir.llm.tables import named, stored, unused_name
+from tickweir.llm.tables import join_spread, named, stored, unused_name
 from tickweir.session import broadcast_if_small
 
 SHARD_BYTES = 64 * 2**20
@@ -68,7 +68,7 @@ def assign(rows: DataFrame, directory: DataFrame, max_bytes: int = SHARD_BYTES,
     else:
         # Only the addresses are tried at every depth, so that the rows themselves are shuffled once.
         located = addressed.select("address").distinct().withColumn("bucket", bucket).join(buckets, "bucket")
-        placed = addressed.join(located, "address")
+        placed = join_spread(addressed, located, "address", "inner")
     paged = placed.where("NOT overflows").select("bucket", F.lit(0).alias("page"), "n_bytes", "row")
     if (largest or 0) > max_bytes:
         paged = paged.union(_overflow_pages(placed.where("overflows"), max_bytes))

@@ -5,11 +5,16 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweir.session import broadcast_if_small, configured, work_folder
+from tickweir.session import broadcast_if_small, configured, shuffle_partitions, work_folder
 from tickweir.sources.dataset import table_path
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 SALTS = 1024
+COPIES_PER_SALT = 256
+
+# This bounds the broadcast of crowded keys at a few megabytes. No other key can have more than such a part of the rows.
+_MAX_CROWDS = 2**16
+_SALTS_PER_TASK = 4
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,9 +76,30 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return salted.join(repeated, [key, "salt"], "left").drop("salt")
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Join a large table of one row per key to ``rows`` of any width, most of which may be copies of one row.
+
+    Nothing in copies tells them apart, so they are salted by the partition that they come from, which a repeated task
+    does alike. Only crowded keys are salted, and only their lookup rows are repeated. ``how`` is inner or a left kind.
+    """
+    crowd, salt = (unused_name(rows, name) for name in ("crowd", "salt"))
+    most = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(F.xxhash64(key).alias(crowd)).agg(F.ceil(F.count("*") / COPIES_PER_SALT).alias(salt))
+    crowds = stored(sizes.where(F.col(salt) > 1).orderBy(F.desc(salt)).limit(_MAX_CROWDS), "crowds")
+    if crowds.isEmpty():
+        return rows.join(lookup, key, how)
+    rows, lookup = (side.join(F.broadcast(crowds), F.xxhash64(key) == F.col(crowd), "left") for side in (rows, lookup))
+    salts = F.least(F.coalesce(salt, F.lit(1)), F.lit(most))
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts).drop(crowd)
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))).drop(crowd)
+    return salted.join(repeated, [key, salt], how).drop(salt)
+
+
 def _match(docs: DataFrame, marked: DataFrame, how: str, also: dict[str, Column]) -> DataFrame:
     """Texts are shuffled only if the marks measure too large to broadcast."""
     mark = unused_name(docs, "mark")
     marks = stored(marked.select(F.struct("doc_id", "text_hash", *also).alias(mark)).distinct(), "marks")
     own_mark = F.struct(*identity(), *(value.alias(name) for name, value in also.items()))
-    return docs.join(broadcast_if_small(marks, MAX_BROADCAST_BYTES), own_mark == F.col(mark), how)
+    if (hinted := broadcast_if_small(marks, MAX_BROADCAST_BYTES)) is not marks:
+        return docs.join(hinted, own_mark == F.col(mark), how)
+    return join_spread(docs.withColumn(mark, own_mark), marks, mark, how).drop(mark)
