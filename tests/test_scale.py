@@ -1,15 +1,17 @@
 """Work stays spread out when one key, instant or row dominates, and scans read only what they need."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, data_dir, output_rows
+from tests import awkward
+from tests.support import assert_same, at, data_dir, output_rows, run_sql
 from tickweir.defaults import HOUR
-from tickweir.operators import greatest, ordered, prices
+from tickweir.operators import greatest, ordered, prices, series
 from tickweir.operators.ordered import SLICE, Slices, TimeSlices
 from tickweir.operators.retention import fullest_spans
 from tickweir.operators.temporal import greatest_as_of
@@ -163,6 +165,28 @@ def test_a_burst_on_one_partition_is_sized_in_many_slices(spark, monkeypatch):
     assert sizes and max(sizes) < sum(sizes) / 30
 
 
+def write_counters(folder, hosts: int) -> str:
+    """A data folder with four hours of one counter per host, sampled every minute."""
+    samples = [
+        ("requests_total", {"instance": str(place // 240)}, at(place % 240 * 60), float(place * 7919 % 100_003))
+        for place in range(hosts * 240)
+    ]
+    return awkward.write_tables(folder, {"metric_samples": samples})
+
+
+@pytest.mark.parametrize("name", ["counter_increase", "range_windows"])
+def test_more_series_make_more_tasks_for_their_ranges_and_not_larger_ones(spark, tmp_path_factory, monkeypatch, name):
+    monkeypatch.setattr(series, "TASK_BYTES", 4000, raising=False)
+    largest = []
+    for hosts in (40, 160):
+        folder = write_counters(tmp_path_factory.mktemp("counters"), hosts)
+        result = jobs()[name](spark, folder).withColumn("task", F.spark_partition_id()).toArrow()
+        largest.append(max(Counter(result["task"].to_pylist()).values()))
+        assert_same(result.drop_columns("task"), run_sql(name, folder))
+    assert largest[1] < 2 * largest[0]
+    assert largest[1] < result.num_rows / 16
+
+
 @pytest.mark.parametrize("name, scans", [("read_ticks", 1), ("topic_history_reconcile", 1), ("counter_increase", 2)])
 def test_costly_inputs_are_not_scanned_again(spark, capsys, name, scans):
     assert len(re.findall(r"\(\d+\) Scan parquet", plan(jobs()[name](spark, data_dir("sf0.001")), capsys))) == scans

@@ -21,12 +21,16 @@ from tickweir.functions.instants import interval, micros, shifted
 from tickweir.functions.labels import label, label_set, series_text
 from tickweir.operators.greatest import contenders, greatest_rows
 from tickweir.operators.ordered import Slices
+from tickweir.session import repartition_by_size
 
 SERIES_ID = ("series_high", "series_low")
 
 # A series is evaluated in blocks this many times as long as the range, each in a task of its own.
 _RANGES_PER_BLOCK = 12
 
+# The stored samples for one task. A sample takes a few bytes in a file, but its steps take hundreds in an aggregation.
+TASK_BYTES = 2 * 2**20
+
 # The entry in a column's metadata by which Spark knows a stream's event time.
 _EVENT_TIME = "spark.watermarkDelayMs"
 
@@ -98,7 +102,8 @@ def range_windows(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_S
 
     ``growth`` is the rise in the ``growth_seconds`` since the range's previous sample, counted from
     zero after a drop, and is null for its first. Samples are shuffled to blocks of steps before they
-    are repeated, so grouping by the series, ``block`` and ``ts`` needs no further shuffle.
+    are repeated, so grouping by the series, ``block`` and ``ts`` needs no further shuffle. The number
+    of tasks follows the size of the samples' files, so that each has about as many steps at any size.
     """
     if series.isStreaming:
         return _sliding_windows(series, span, step)
@@ -108,7 +113,7 @@ def range_windows(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_S
     block_us = -(-span_us // step_us) * step_us * _RANGES_PER_BLOCK
     in_block = Window.partitionBy(*keys, "block").orderBy("sampled_at")
     in_some_range = F.expr("first_step <= last_step")
-    blocks = (
+    placed = (
         series.withColumnRenamed("ts", "sampled_at")
         .withColumn("at", F.unix_micros("sampled_at"))
         .selectExpr(
@@ -118,8 +123,9 @@ def range_windows(series: DataFrame, span: timedelta, step: timedelta = SAMPLE_S
         )
         .withColumn("first_block", F.expr(f"first_step - pmod(first_step, {block_us})"))
         .withColumn("block", F.explode(F.when(in_some_range, F.sequence("first_block", "last_step", F.lit(block_us)))))
-        .repartition(*keys, "block")
-        .withColumns({"previous_at": F.lag("at").over(in_block), "before": F.lag("sample_value").over(in_block)})
+    )
+    blocks = repartition_by_size(placed, TASK_BYTES, *keys, "block").withColumns(
+        {"previous_at": F.lag("at").over(in_block), "before": F.lag("sample_value").over(in_block)}
     )
     steps = f"sequence(greatest(first_step, block), least(last_step, block + {block_us - 1}), {step_us})"
     return blocks.selectExpr("*", f"explode({steps}) AS step").select(

@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Only ``spark.sql.shuffle.partitions`` can ask for more tasks than this.
+_MAX_SIZED_TASKS = 2**14
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library's results do not depend on any of ``SETTINGS``."""
@@ -99,3 +102,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session allots to a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def repartition_by_size(rows: DataFrame, task_bytes: int, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into a task for every ``task_bytes`` of the files that the rows come from.
+
+    For steps that hold far more than they read: Spark sizes tasks by their compressed input, and would overfill these.
+    The number is left to Spark if the files are too small to occupy all cores, or if there are none.
+    """
+    spark, tasks = rows.sparkSession, -(-_file_bytes(rows) // task_bytes)
+    allotted = shuffle_partitions(spark)
+    if tasks <= min(allotted, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(min(tasks, max(allotted, _MAX_SIZED_TASKS)), *keys)
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``. Spark has listed them already, so none is opened."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    tables = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(table.sizeInBytes() for table in tables if table.getClass().getSimpleName() == "HadoopFsRelation")
