@@ -4,12 +4,13 @@ import json
 import math
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickweir.defaults import TICK_TOPIC
 from tickweir.functions.instants import EPOCH
@@ -96,6 +97,29 @@ def output_rows(result: DataFrame) -> list[tuple[str, int]]:
     return list(walk(result._jdf.queryExecution().executedPlan()))
 
 
+@contextmanager
+def writing_tasks(spark: SparkSession, folder: Path) -> Iterator[list[tuple[int, int]]]:
+    """After the block, the rows written and the peak bytes held by each task that wrote any, from an event log."""
+    folder.mkdir()
+    jvm, context, tasks = spark._jvm, spark._jsc.sc(), []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        if (task := event.get("Task Metrics")) and (written := task["Output Metrics"]["Records Written"]):
+            tasks.append((written, task["Peak Execution Memory"]))
+
+
 def _in_utc(table: pa.Table) -> pa.Table:
     utc = pa.timestamp("us", "UTC")
     columns = [column.cast(utc) if pa.types.is_timestamp(column.type) else column for column in table.columns]

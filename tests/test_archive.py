@@ -1,9 +1,11 @@
 """Archiving samples before they expire: nothing is lost or counted twice, wherever a run is cut or interrupted."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same, at, rows
+from tests.support import assert_rows, assert_same, at, rows, writing_tasks
 from tickweir import schemas
 from tickweir.defaults import HOUR, SAMPLE_MAX_AGE
 from tickweir.operators.series import name_series
@@ -32,6 +34,27 @@ def test_runs_cut_inside_a_period_equal_one_run(spark, tmp_path, awkward_dir, fi
     assert_same(archives[1].read(), archives[0].read())
 
 
+def test_samples_and_summaries_are_written_without_being_held(spark, tmp_path):
+    store, archive = sample_store(spark, tmp_path), SampleArchive(spark, tmp_path / "archive")
+    with writing_tasks(spark, tmp_path / "log") as tasks:
+        add(store, *((minute * 60, float(minute)) for minute in range(360)))
+        archive.run(store, at(0) + 4 * HOUR, HOUR)
+    # All samples, the summaries of three hours, the counter's last sample, and the rest of the block that was cut.
+    assert sum(written for written, _ in tasks) == 360 + 36 + 1 + 60
+    assert max(held for _, held in tasks) == 0
+
+
+def test_a_large_archive_is_merged_by_many_tasks(spark, tmp_path, monkeypatch):
+    store, archive = sample_store(spark, tmp_path), SampleArchive(spark, tmp_path / "archive")
+    add(store, *((minute * 60, float(minute)) for minute in range(2000)))
+    archive.run(store, at(0) + 48 * HOUR, HOUR)
+    whole = archive.read().toArrow()
+    monkeypatch.setattr("tickweir.sources.archive.TASK_BYTES", 100, raising=False)
+    shared = archive.read().withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same(shared.drop_columns("task"), whole)
+    assert max(Counter(shared["task"].to_pylist()).values()) < whole.num_rows / 16
+
+
 def test_growth_reaches_back_to_a_removed_sample(spark, tmp_path):
     store, archive = sample_store(spark, tmp_path), SampleArchive(spark, tmp_path / "archive")
     add(store, (0, 10.0), (60, 12.0), (60, 15.0), (60, None), (90_000, 18.0), (90_060, 4.0), (99_000, 7.0))

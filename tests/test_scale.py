@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -16,7 +17,7 @@ from tickweir.operators.ordered import SLICE, Slices, TimeSlices
 from tickweir.operators.retention import fullest_spans
 from tickweir.operators.temporal import greatest_as_of
 from tickweir.plans.catalog import jobs
-from tickweir.session import broadcast_if_small, shared_folder, work_folder
+from tickweir.session import broadcast_if_small, configured, shared_folder, work_folder
 
 ROWS = 600_000
 
@@ -243,6 +244,15 @@ def test_a_broadcast_is_hinted_only_below_the_size_limit(spark, capsys):
         assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
 
 
+def test_overlapping_writers_leave_the_session_as_it_was(spark):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first:
+        first.enter_context(configured(session, setting, 32))
+        with configured(session, setting, 32):
+            first.close()
+    assert session.conf.get(setting) == "0"
+
+
 def test_work_goes_to_the_shared_folder(spark):
     assert work_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 

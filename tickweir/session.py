@@ -70,6 +70,10 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = 32 * 2**20) -> DataFram
 def configured(spark: SparkSession, setting: str, value: str | int | bool) -> Iterator[None]:
     """Change one setting of the session for the duration of a block."""
     usual = spark.conf.get(setting)
+    if usual.lower() == str(value).lower():
+        # The value may be that of another thread's block, and restoring it would then make it permanent.
+        yield
+        return
     spark.conf.set(setting, value)
     try:
         yield

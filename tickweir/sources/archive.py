@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from tickweir.defaults import ARCHIVE_PERIOD, DAY, SAMPLE_MAX_AGE
 from tickweir.functions.labels import label_set, series_text
 from tickweir.operators import rollups
-from tickweir.session import broadcast_if_small, cached
+from tickweir.session import broadcast_if_small, cached, repartition_by_size
 from tickweir.sources.files import Folder
 from tickweir.sources.stores import CarriedRows
 from tickweir.sources.table import Batch, PeriodTable
 
+# The stored summaries that one task merges. It sorts them with their series' names, at ten times this size.
+TASK_BYTES = 8 * 2**20
+
 
 class SampleArchive:
     """Summaries by series and ``period`` of the samples that have left a store.
@@ -45,7 +48,8 @@ class SampleArchive:
     def read(self) -> DataFrame:
         """One row for each ``metric``, ``series`` and ``period_start``, with the figures of ``rollups.merged``."""
         named = self.summaries.read().withColumn("series", series_text(label_set()))
-        return rollups.merged(named, "metric", "series", "period_start")
+        keys = "metric", "series", "period_start"
+        return rollups.merged(repartition_by_size(named, TASK_BYTES, *keys), *keys)
 
     def _finish(self, store: PeriodTable, number: int) -> None:
         note = json.loads(self._folder.read_text(f"runs/{number}.json"))

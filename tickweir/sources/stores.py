@@ -62,6 +62,8 @@ class History(Table):
     """
 
     write_options = SYMBOL_INDEX
+    # Ticks reach the writer sorted by date, so it can finish one file after the other.
+    open_files = 0
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{_PLACED_TICKS}, trade_date DATE", "trade_date")

@@ -10,17 +10,18 @@ import json
 import secrets
 import uuid
 from collections.abc import Callable, Collection, Iterable
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 from itertools import groupby
 from posixpath import basename, dirname, join
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickweir.functions.instants import EPOCH, period_number
-from tickweir.session import cached
+from tickweir.session import cached, configured
 from tickweir.sources.files import Folder, new_draft
 
 APPENDS_BEFORE_FOLDING = 32
@@ -28,6 +29,7 @@ APPENDS_BEFORE_FOLDING = 32
 VERSIONS_FOR_READERS = 4
 
 _NOTE, _SWAP = "_swap.json", "swap-"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class Batch(NamedTuple):
@@ -51,6 +53,8 @@ class Table:
     """A table at ``path``, optionally laid out by one column."""
 
     write_options: dict[str, str] = {}
+    # A task streams its rows into the files of this many partitions. With 0 it holds them all, to sort by partition.
+    open_files = 32
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None):
         self.spark = spark
@@ -99,7 +103,7 @@ class Table:
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
             "mapreduce.fileoutputcommitter.cleanup.skipped": True,
         }
-        self._writer(self._arranged(rows)).options(**own_directory).mode("append").parquet(self.path)
+        self._write(self._arranged(rows), self.path, "append", **own_directory)
 
     def swap(self, parts: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
         """Put ``rows``, which may be computed from the table, in the place of some parts."""
@@ -125,7 +129,7 @@ class Table:
     def stage(self, rows: DataFrame) -> str:
         """Write rows, task by task, where readers do not see them yet, and return the draft's name."""
         draft = new_draft()
-        self._writer(rows).parquet(self._root / f"{draft}/data")
+        self._write(rows, self._root / f"{draft}/data")
         return draft
 
     def prepare(self, rows: DataFrame) -> str:
@@ -162,9 +166,10 @@ class Table:
         """Rows gathered by partition, so that the number of files follows their size and not the number of tasks."""
         return rows.hint("rebalance", *self._layout) if self._layout else rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, path: str, mode: str = "error", **options: int | bool) -> None:
         typed = rows.select(*self.schema.names).to(self.schema)
-        return typed.write.partitionBy(*self._layout).options(**self.write_options)
+        with configured(rows.sparkSession, _OPEN_FILES, self.open_files) if self._layout else nullcontext():
+            typed.write.partitionBy(*self._layout).options(**self.write_options, **options).mode(mode).parquet(path)
 
     def _places(self, partitions: Iterable | None = None) -> list[str]:
         if not self._layout:
