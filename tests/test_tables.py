@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_rows, assert_same, at, rows, run_sql, tick
+from tests.support import assert_rows, assert_same, at, rows, run_sql, tick, writing_tasks
 from tickweir import schemas
 from tickweir.defaults import SAMPLE_MAX_AGE
 from tickweir.plans.catalog import jobs
@@ -275,6 +275,13 @@ def test_sample_retention_is_repeatable_and_blocks_expire_whole(spark, awkward_d
     assert 0 < store.read().count() == newer
 
 
+def test_sample_retention_writes_its_blocks_without_holding_them(spark, awkward_dir, tmp_path):
+    with writing_tasks(spark, tmp_path / "log") as tasks:
+        blocks = JOBS["sample_retention"](spark, awkward_dir, tmp_path)
+    assert sum(written for written, _ in tasks) == blocks.agg(F.sum("samples")).first()[0]
+    assert max(held for _, held in tasks) == 0
+
+
 def test_topic_retention_stores_what_it_reports(spark, awkward_dir, tmp_path):
     report = JOBS["topic_retention"](spark, awkward_dir, tmp_path, max_bytes=3000).where("max_bytes = 3000")
     kept = Table.open(spark, tmp_path / "kept_records").read().groupBy("topic", "partition_id").count()
