@@ -282,6 +282,39 @@ def test_sample_retention_writes_its_blocks_without_holding_them(spark, awkward_
     assert max(held for _, held in tasks) == 0
 
 
+def test_more_series_make_more_tasks_for_a_block_and_not_larger_ones(spark, tmp_path_factory, monkeypatch):
+    monkeypatch.setattr("tickweir.sources.stores.SAMPLE_TASK_BYTES", 4000, raising=False)
+    # A wrong clock, made up for the test, dates samples in more blocks than a task keeps files open for.
+    ahead = [("up", {"instance": "fast"}, at(block * 2 * awkward.HOUR), 1.0) for block in range(Table.open_files + 8)]
+    largest = []
+    for hosts in (80, 320):
+        samples = ahead + [
+            ("requests_total", {"instance": str(place % hosts)}, at(place // hosts * 60), float(place * 7919 % 100_003))
+            for place in range(hosts * 120)
+        ]
+        folder = awkward.write_tables(tmp_path_factory.mktemp("samples"), {"metric_samples": samples})
+        home = tmp_path_factory.mktemp("home")
+        with writing_tasks(spark, home / "log") as tasks:
+            blocks = JOBS["sample_retention"](spark, folder, home)
+        largest.append(max(written for written, _ in tasks))
+        assert_same(blocks, run_sql("sample_retention", folder))
+        store = sample_store(spark, home)
+        assert_same(store.read(), load(spark, folder, "metric_samples"))
+        assert len(store.read().inputFiles()) < len(tasks) + len(store.periods())
+    assert largest[1] < 2 * largest[0]
+    assert largest[1] < len(samples) / 16
+
+
+def test_copies_of_one_sample_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickweir.sources.stores.SAMPLE_TASK_BYTES", 1000, raising=False)
+    sample = spark.createDataFrame([("up", {"instance": "a"}, at(0), None)], schemas.SAMPLES)
+    spark.range(0, 8000, 1, 8).crossJoin(F.broadcast(sample)).drop("id").write.parquet(str(tmp_path / "copies"))
+    with writing_tasks(spark, tmp_path / "log") as tasks:
+        sample_store(spark, tmp_path).append(spark.read.parquet(str(tmp_path / "copies")).repartition(8))
+    assert sum(written for written, _ in tasks) == 8000
+    assert max(written for written, _ in tasks) < 8000 / 3
+
+
 def test_topic_retention_stores_what_it_reports(spark, awkward_dir, tmp_path):
     report = JOBS["topic_retention"](spark, awkward_dir, tmp_path, max_bytes=3000).where("max_bytes = 3000")
     kept = Table.open(spark, tmp_path / "kept_records").read().groupBy("topic", "partition_id").count()

@@ -108,17 +108,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_by_size(rows: DataFrame, task_bytes: int) -> int:
+    """How many tasks of ``task_bytes`` the files behind ``rows`` fill; 0 if they come from no files."""
+    return min(-(-_file_bytes(rows) // task_bytes), max(shuffle_partitions(rows.sparkSession), _MAX_SIZED_TASKS))
+
+
 def repartition_by_size(rows: DataFrame, task_bytes: int, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into a task for every ``task_bytes`` of the files that the rows come from.
 
     For steps that hold far more than they read: Spark sizes tasks by their compressed input, and would overfill these.
     The number is left to Spark if the files are too small to occupy all cores, or if there are none.
     """
-    spark, tasks = rows.sparkSession, -(-_file_bytes(rows) // task_bytes)
-    allotted = shuffle_partitions(spark)
-    if tasks <= min(allotted, spark.sparkContext.defaultParallelism):
+    spark, tasks = rows.sparkSession, tasks_by_size(rows, task_bytes)
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
         return rows.repartition(*keys)
-    return rows.repartition(min(tasks, max(allotted, _MAX_SIZED_TASKS)), *keys)
+    return rows.repartition(tasks, *keys)
 
 
 def _file_bytes(rows: DataFrame) -> int:

@@ -14,6 +14,7 @@ from tickweir.operators.frames import keep_subscribed
 from tickweir.operators.prices import latest_price
 from tickweir.operators.quality import missing_ticks
 from tickweir.operators.retention import dated_by, time_range
+from tickweir.session import tasks_by_size
 from tickweir.sources.table import APPENDS_BEFORE_FOLDING, Batch, PeriodTable, SideTable, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -21,6 +22,8 @@ TARGET_FILE_ROWS = 5_000_000
 SYMBOL_BUCKETS = 16
 # A Bloom filter rules out whole row groups for a symbol, and short pages let the page index skip most of the others.
 SYMBOL_INDEX = {"parquet.bloom.filter.enabled#symbol": "true", "parquet.page.row.count.limit": "1000"}
+# The sample files whose rows one task writes. If it has to sort them by block, they take some fifty times this size.
+SAMPLE_TASK_BYTES = 8 * 2**20
 
 _PLACE = "partition_id BIGINT, record_offset BIGINT"
 _PLACED_TICKS = f"{_PLACE}, {schemas.TICKS}"
@@ -44,7 +47,7 @@ def scrape_quarantine(spark: SparkSession, home: str) -> Table:
 
 def sample_store(spark: SparkSession, home: str, schema: str = schemas.SAMPLES) -> PeriodTable:
     """Monitoring samples in blocks of two hours, which begin at even UTC hours."""
-    return PeriodTable(spark, f"{home}/samples", schema, "ts", SAMPLE_BLOCK)
+    return SampleBlocks(spark, f"{home}/samples", schema, "ts", SAMPLE_BLOCK)
 
 
 def by_date_and_symbol(ticks: DataFrame) -> DataFrame:
@@ -54,6 +57,21 @@ def by_date_and_symbol(ticks: DataFrame) -> DataFrame:
     return gathered.sortWithinPartitions("trade_date", "symbol", "trade_ts")
 
 
+class SampleBlocks(PeriodTable):
+    """Monitoring samples, laid out by block of time.
+
+    A block grows with the number of series, so a large write is cut into even ranges of block and series. More series
+    then make more tasks, not larger ones, and sparse blocks still get one file each.
+    """
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if (tasks := tasks_by_size(rows, SAMPLE_TASK_BYTES)) <= 1:
+            return super()._arranged(rows)
+        # The hash only chooses a file, so the labels need no sorting. The last key parts copies of one sample.
+        series = F.xxhash64("metric", F.map_values("labels"))
+        return self._numbered(rows).repartitionByRange(tasks, "period_no", series, self.at, F.spark_partition_id())
+
+
 class History(Table):
     """Every tick, laid out by UTC trade date.
 

@@ -269,4 +269,7 @@ class PeriodTable(Table):
             self.commit(removed=expired)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return super()._arranged(rows.withColumn("period_no", period_number(self.at, self.width)))
+        return super()._arranged(self._numbered(rows))
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period_no", period_number(self.at, self.width))
