@@ -12,7 +12,7 @@ from tests import awkward
 from tests.support import assert_rows, assert_same, at, record, rows, run_sql, tick, trade_frame
 from tickweir.defaults import DAY
 from tickweir.operators import throughput
-from tickweir.operators.prices import latest_price
+from tickweir.operators.prices import latest_price, next_price
 from tickweir.operators.series import name_series
 from tickweir.plans import AS_OF
 from tickweir.plans.feed.jobs import live_stall_alerts
@@ -61,6 +61,13 @@ def thirds(table):
     return [SHUFFLED[table][part::3] for part in range(3)]
 
 
+def rows_read(start):
+    """Run the service over what has arrived. For each query, the rows taken from its sources, every rereading too."""
+    with start() as service:
+        service.drain()
+    return [sum(progress["numInputRows"] for progress in query.recentProgress) for query in service.queries]
+
+
 def crash_at_commit(monkeypatch, start, table_name, committed=False):
     """Run the service and fail it just before, or just after, it commits to the named table."""
     commit = Table.commit
@@ -350,6 +357,43 @@ def test_a_tick_revises_only_the_requests_just_before_it(spark, tmp_path):
     assert rows(matcher.read().dropna(), "lookup_id", "price") == [(10, 2.0)]
 
 
+def test_requests_and_ticks_are_read_once_and_only_earlier_prices_are_read_back(spark, tmp_path, monkeypatch):
+    lookups, ticks = Inbox(spark, tmp_path, "price_lookups"), Inbox(spark, tmp_path, "tick_history")
+    matcher, stored_files = NextPrices(spark, tmp_path), []
+
+    def watched(asked, arrivals, max_wait):
+        stored_files.append(len(arrivals.inputFiles()))
+        return next_price(asked, arrivals, max_wait)
+
+    monkeypatch.setattr("tickweir.streaming.lookups.next_price", watched)
+    for number, second in enumerate((30, 40)):
+        lookups.deliver([(number, None, "A", at(number))])
+        ticks.deliver([tick("A", second, 1.0 + number), tick("B", second, 9.0)])
+        assert rows_read(lambda: matcher.start(lookups.stream, ticks.stream)) == [3]
+    assert stored_files == [0, 1]
+    assert rows(matcher.read(), "lookup_id", "price") == [(0, 1.0), (1, 1.0)]
+
+
+def test_odd_and_repeated_requests_and_ticks_keep_their_answers_in_a_redone_batch(spark, tmp_path, monkeypatch):
+    lookups, ticks = Inbox(spark, tmp_path, "price_lookups"), Inbox(spark, tmp_path, "tick_history")
+    matcher = NextPrices(spark, tmp_path)
+
+    def start():
+        return matcher.start(lookups.stream, ticks.stream)
+
+    ticks.feed(start, [])
+    assert matcher.read().isEmpty()
+    asked = [(1, None, "A", at(0)), (1, None, "A", at(10)), (2, None, None, at(0)), (3, None, "A", None)]
+    untimed = (*tick("A", 1, 7.0)[:-1], None)
+    lookups.deliver(asked * 2)
+    ticks.deliver([tick("A", 10, 2.0), tick("A", 5, None), tick(None, 5, 3.0), untimed] * 2)
+    crash_at_commit(monkeypatch, start, "answers")
+    ticks.feed(start, [])
+    unanswered = [(1, "A", at(10), None, None, None), (2, None, at(0), None, None, None)]
+    assert_rows(matcher.read(), [(1, "A", at(0), 2.0, at(10), 10_000_000), *unanswered])
+    assert rows(matcher.arrivals.read(), "price") == [(None,), (None,), (2.0,), (2.0,), (7.0,), (7.0,)]
+
+
 def test_late_samples_revise_the_line(spark, tmp_path, awkward_dir):
     inbox, dashboard = Inbox(spark, tmp_path, "metric_samples"), Dashboard(spark, tmp_path)
     late = [row for row in SHUFFLED["metric_samples"] if at(14_000) < row[2] < at(14_400)]

Read each batch of next_tick_stream once

Symptom: next_tick_stream scanned every micro-batch three times, then read the prices it had just stored back three more times, through a filter with one range per hour.
Evidence: On 3.04 million ticks and 200,000 requests it read 25,605,390 rows in 103 CPU seconds (111 in a repeat); its four costliest stages were scans of those stored prices.
Fix: Persist the narrow micro-batch while it is handled and answer from its own prices, so that only earlier batches' prices are read back. It takes about 30 bytes a row, can move to disk and is released after the batch.
Effect: at 1 GB of input CPU 2261 -> 1075 s, shuffle 1.70 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 7.15 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 11752 -> 3547 s, shuffle 10.07 -> 10.10 GB, spill 1.50 -> 0.75 GB, read 19.36 -> 40.12 GB, longest task 192 -> 26 s, peak JVM execution memory of a task 940 -> 805 MB; with hot keys, at 1 GB of input CPU 2307 -> 1012 s, shuffle 1.70 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 7.15 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,7 +10,7 @@ from tickweir.operators.prices import MAX_WAIT, next_price
 from tickweir.operators.ticks import TRADE_ORDER, priced
 from tickweir.session import cached
 from tickweir.sources.table import Batch, PeriodTable
-from tickweir.streaming.revisions import reach_of
+from tickweir.streaming.revisions import Reach, reach_of
 from tickweir.streaming.service import Service, each_batch
 
 _LOOKUP = ("lookup_id", "symbol", "asked_at")
@@ -45,21 +45,29 @@ class NextPrices:
         return _newest(self.answers.read()).drop("revision")
 
     def _match(self, rows: DataFrame, batch: Batch) -> None:
-        times = rows.select(F.coalesce("asked_at", "received_at").alias("at"))
-        reach = reach_of(times, "at", self.answers.width, back=self.max_wait)
-        if not reach:
-            return
-        self.arrivals.append(rows.where("asked_at IS NULL"), batch)
+        # No filter reaches a micro-batch's sources, so each use of it would read both of them whole again.
+        with cached(rows):
+            times = rows.select(F.coalesce("asked_at", "received_at").alias("at"))
+            reach = reach_of(times, "at", self.answers.width, back=self.max_wait)
+            if not reach:
+                return
+            self._revise(rows, reach, batch)
+        self.arrivals.fold(reach.periods)
+        self.answers.fold(reach.periods, _newest)
+
+    def _revise(self, rows: DataFrame, reach: Reach, batch: Batch) -> None:
+        """Only earlier batches' prices are read back. A redone batch meets its own twice, which changes no answer."""
+        earlier = self.arrivals.read(reach.periods | {period + 1 for period in reach.periods})
+        earlier = earlier.where(reach.covers("received_at", ahead=self.max_wait))
+        fresh = rows.where("asked_at IS NULL").select(*earlier.columns)
+        self.arrivals.append(fresh, batch)
 
         affected = self.answers.read(reach.periods).where(reach.covers("asked_at"))
         lookups = rows.where("asked_at IS NOT NULL").select(*_LOOKUP).union(affected.select(*_LOOKUP)).distinct()
-        arrivals = self.arrivals.read(reach.periods | {period + 1 for period in reach.periods})
-        arrivals = arrivals.where(reach.covers("received_at", ahead=self.max_wait))
+        arrivals = earlier.union(fresh.where("received_at IS NOT NULL"))
         with cached(lookups):
             answers = next_price(lookups, arrivals, self.max_wait)
             self.answers.append(answers.withColumn("revision", F.lit(batch.number)), batch)
-        self.arrivals.fold(reach.periods)
-        self.answers.fold(reach.periods, _newest)
 
 
 def _newest(answers: DataFrame) -> DataFrame:
