@@ -101,6 +101,26 @@ def test_history_counts_redelivered_records_once_across_crashes(spark, tmp_path,
     assert consumer.bad_records.read().count() == run_sql("read_ticks", awkward_dir).num_rows - expected.num_rows
 
 
+@pytest.mark.parametrize(("offsets", "copies"), [((0, 1, 2, 3), 1), ((None,) * 4, 4)])
+def test_history_reads_each_batch_once_with_or_without_offsets(spark, tmp_path, offsets, copies):
+    inbox, consumer = Inbox(spark, tmp_path, "topic_records"), HistoryConsumer(spark, tmp_path)
+    records = [record(0, offset, tick("A", second, 1.0)) for second, offset in enumerate(offsets)]
+    for _ in range(2):
+        inbox.deliver(records * 2)
+        assert rows_read(lambda: consumer.start(inbox.stream)) == [8]
+    assert consumer.history.read().count() == 4 * copies
+
+
+def test_history_keeps_odd_records_and_every_copy_that_has_no_offset(spark, tmp_path):
+    inbox, consumer = Inbox(spark, tmp_path, "topic_records"), HistoryConsumer(spark, tmp_path)
+    # The cut-off value is made up for the test.
+    unplaced = [record(None, None, value) for value in (tick(None, 0, None), b'{"symbol":', b"", None)]
+    placed = record(0, 7, tick("A", 1, 2.0))
+    inbox.feed(lambda: consumer.start(inbox.stream), [], unplaced * 2, [placed] * 2, unplaced)
+    assert rows(consumer.history.read(), "symbol", "price") == [(None, None)] * 3 + [("A", 2.0)]
+    assert_rows(consumer.bad_records.read().select("record_value"), [(b'{"symbol":',), (b"",), (None,)] * 3)
+
+
 def test_a_late_tick_revises_its_bar_and_a_repeated_record_does_not(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tickweir.sources.table.APPENDS_BEFORE_FOLDING", 1)
     inbox, bars = Inbox(spark, tmp_path, "topic_records"), RevisedBars(spark, tmp_path)

Read the topic once for the history of feed_to_consumers_stream

Symptom: The history consumer of feed_to_consumers_stream read each batch of the topic twice, once to look for offsets and once to decode it, and cached every tick together with its JSON text.
Evidence: On 300,000 frames the query read 4,128,536 rows, of which 2,195,334 were three passes over the topic's 731,778 records, made by two consumers.
Fix: Decode the batch once, cache it without the ticks' JSON text and look for offsets there. A batch that has offsets is also read once, and keeps its unseen records in a second cache of the same narrow rows until it is stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1200 -> 1210 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 10.34 -> 5.93 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4138 -> 3820 s, shuffle 1.48 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 60.47 -> 34.68 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1260 -> 1144 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 10.34 -> 5.93 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -83,13 +83,18 @@ def split_ticks(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ticks, decoded.where("NOT is_tick").select(*PLACE_COLUMNS, "sent_at", "record_value")
 
 
+def decode_compactly(records: DataFrame) -> DataFrame:
+    """``decode_records`` for one topic, without keys and with raw values only for the records that are no ticks."""
+    decoded = decode_records(records.drop("topic", "record_key"))
+    return decoded.withColumn("record_value", F.when(~F.col("is_tick"), F.col("record_value")))
+
+
 def decode_capture(records: DataFrame) -> DataFrame:
     """``decode_records`` for a capture of one topic, in which repeated rows are one record.
 
     Copies are dropped after decoding, so the shuffle carries raw values only for records that are no ticks.
     """
-    decoded = decode_records(records.drop("topic", "record_key"))
-    return without_copies(decoded.withColumn("record_value", F.when(~F.col("is_tick"), F.col("record_value"))))
+    return without_copies(decode_compactly(records))
 
 
 def without_copies(records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickweir.defaults import HOUR
 from tickweir.functions.instants import period_number
 from tickweir.operators.offsets import offset_bit, offset_word
-from tickweir.operators.wire import decode_capture, decode_records
+from tickweir.operators.wire import decode_capture, decode_compactly
 from tickweir.session import cached
 from tickweir.sources.table import Batch, PeriodTable
 from tickweir.streaming.revisions import Reach, reach_of
@@ -41,12 +41,15 @@ def each_record_once(
     def consume(rows: DataFrame, batch: Batch) -> None:
         if ledger.has_applied(batch):
             return
-        reach = reach_of(rows.where("record_offset IS NOT NULL"), "sent_at", period)
-        with cached(unseen(decode_capture(rows), reach) if reach else decode_records(rows)) as fresh:
-            handle(fresh, batch)
-            if reach:
+        with cached(decode_compactly(rows)) as decoded:
+            reach = reach_of(decoded.where("record_offset IS NOT NULL"), "sent_at", period)
+            if not reach:
+                return handle(decoded, batch)
+            # ``decode_capture`` begins with the cached plan, so Spark neither reads nor decodes the batch again.
+            with cached(unseen(decode_capture(rows), reach)) as fresh:
+                handle(fresh, batch)
                 ledger.append(_entries(fresh, period), batch)
-                ledger.fold(reach.periods)
+        ledger.fold(reach.periods)
 
     return each_batch(records, consume, f"{checkpoint}/progress")
 
