@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_rows, assert_same, at, record, rows, run_sql, tick, trade_frame
+from tests.support import assert_rows, assert_same, at, output_rows, record, rows, run_sql, tick, trade_frame
 from tickweir.defaults import DAY
 from tickweir.operators import throughput
 from tickweir.operators.prices import latest_price, next_price
@@ -295,6 +295,31 @@ def test_the_producers_counts_agree_with_topic_and_quarantine_across_crashes(spa
     assert rows(producer.batches().selectExpr("sum(value_bytes)")) == rows(value_bytes)
 
 
+def test_the_producers_report_is_summed_from_its_counts_and_not_from_the_frames_again(spark, tmp_path, monkeypatch):
+    inbox, producer = Inbox(spark, tmp_path, "feed_frames"), Producer(spark, tmp_path, symbols=["A"])
+    prepare, scanned = producer.counts.prepare, []
+
+    def measured(account):
+        account.collect()
+        scanned.extend(count for step, count in output_rows(account) if "Scan" in step)
+        return prepare(account)
+
+    monkeypatch.setattr(producer.counts, "prepare", measured)
+    frames = [(second, 1, trade_frame({"s": "A", "p": 1, "v": 1, "t": 1}), at(second)) for second in range(120)]
+    inbox.feed(lambda: producer.start(inbox.stream), frames)
+    assert scanned == [2, 2]
+    assert rows(producer.health(), "minute_start", "sent_records") == [(at(0), 60), (at(60), 60)]
+
+
+def test_the_producer_accounts_for_empty_batches_and_for_odd_and_repeated_frames(spark, tmp_path):
+    symbols = spark.createDataFrame([("A",), ("A",), (None,)], TABLES["subscriptions"])
+    inbox, producer = Inbox(spark, tmp_path, "feed_frames"), Producer(spark, tmp_path, symbols=symbols, now=at(60))
+    trades = trade_frame(*({"s": symbol, "p": 1, "v": 1, "t": 1} for symbol in ("A", "B", None)), None)
+    inbox.feed(lambda: producer.start(inbox.stream), [], [(1, None, trades, None), (2, 7, None, at(0))] * 2)
+    assert_rows(producer.health(), [(None, at(60), 2, 2, 2, 0), (7, at(0), 2, 0, 0, 2)])
+    assert rows(producer.batches(), "batch_no", "records", "rejects") == [(0, 0, 0), (1, 2, 4)]
+
+
 def test_a_redone_batch_keeps_its_arrival_time_and_counts_only_listed_symbols(spark, tmp_path, monkeypatch):
     inbox, producer = Inbox(spark, tmp_path, "feed_frames"), Producer(spark, tmp_path, symbols=["A"])
     inbox.deliver([(1, 7, trade_frame(*({"s": symbol, "p": 1, "v": 1, "t": 1} for symbol in "AB"), None), None)])
@@ -316,6 +341,12 @@ def test_the_application_alerts_on_a_silent_feed_across_a_restart(spark, tmp_pat
     assert parts.history_consumer.history.read().count() == parts.price_consumer.prices.read().count() == 1
 
 
+def test_each_part_of_the_application_reads_its_input_once(spark, tmp_path):
+    inbox, parts = Inbox(spark, tmp_path, "feed_frames"), Application(Producer(spark, tmp_path))
+    inbox.deliver([(1, 7, trade_frame(*({"s": symbol, "p": 1, "v": 1, "t": 1} for symbol in "ABC")), at(0))])
+    assert rows_read(lambda: parts.start_recorded(inbox.stream)) == [1, 3, 3, 1]
+
+
 def test_a_replay_restarts_once_and_cuts_evenly_at_any_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(replay, "ROWS_PER_CORE", 201 / spark.sparkContext.defaultParallelism)
     times = spark.range(1000).selectExpr("timestamp_seconds(if(id = 0, -1e9, id)) AS at")

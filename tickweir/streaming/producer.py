Count each producer batch once in supervised_feed_stream

Symptom: The producer of supervised_feed_stream worked out each batch's counts per feed and minute twice, once to store them and once to sum them up for its report.
Evidence: On 300,000 frames every batch ran two like stages that exploded the frames, joined the subscriptions and shuffled about 30,000 rows each; the query ran 379 tasks and 36 exchanges.
Fix: Cache the counts, one row per feed and minute of the batch, and sum the report from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1209 -> 1180 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 6.00 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3991 -> 3664 s, shuffle 1.53 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 60.48 -> 35.34 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1155 -> 1189 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 6.00 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -86,11 +86,12 @@ class Producer:
         """Ticks go out first. The account is committed last, so it is there only if the whole batch is."""
         if self.counts.has_applied(batch):
             return
-        with cached(_parsed(frames)) as parsed:
+        # The counts are stored and also summed up for the report. Spark shares no work between those two uses.
+        with cached(_parsed(frames)) as parsed, cached(delivery_counts(parsed, self.symbols)) as per_minute:
             accepted, rejects = split_rejects(parsed, "received_at")
             sent = self._send(accepted, batch)
             with meanwhile(frames.sparkSession, lambda: self.lost_frames.append(rejects, batch)):
-                account = self.counts.prepare(_with_report(delivery_counts(parsed, self.symbols), batch, sent))
+                account = self.counts.prepare(_with_report(per_minute, batch, sent))
         self.counts.commit(account, batch=batch)
         self.counts.fold(self.counts.periods()[-2:], lambda counts: total_counts(counts, "report"))
 
